@@ -1,0 +1,141 @@
+"""Tickers that are held together. A basket is the set of a portfolio's tickers."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotwise.functions.numbers import or_zero
+from lotwise.operators.holdings import distinct_tickers
+from lotwise.operators.tiles import TILE_SIZE, cut_into_tiles, items_after, pairs_between_tiles, pairs_inside_tiles
+from lotwise.session import shuffle_partitions
+from lotwise.workspace import materialize
+
+MIN_TOGETHER = 5
+
+# A set is frequent if it is in this many baskets, and in one of every so many.
+MIN_BASKETS = 20
+ONE_BASKET_IN = 500
+
+# A set in at most this many baskets has its supersets mined in one task; a more common one is split further.
+BASKETS_PER_TASK = 100_000
+
+
+def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
+    """The pairs of tickers held together by at least `min_together` portfolios, with their exact lift.
+
+    Counting is kept small in four ways. Tickers with too few holders are dropped first. Equal baskets are
+    counted once, with a weight. Large baskets are cut into tiles. And the very largest, one fewer than
+    `min_together`, are never paired up: a pair that matters also occurs elsewhere, and then looks them up.
+    """
+    held = materialize(distinct_tickers(positions))
+    holders = held.groupBy("ticker").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_together)
+    members = held.join(holders, "ticker", "left_semi")
+    sizes = materialize(members.groupBy("portfolio_id").agg(F.count("*").alias("size")))
+    oversized = sizes.where(F.col("size") > TILE_SIZE).orderBy(F.desc("size"), "portfolio_id")
+    largest = [row.portfolio_id for row in oversized.take(min_together - 1)]
+    is_largest = F.col("portfolio_id").isin(largest)
+
+    counted = members.join(sizes.where(~is_largest), "portfolio_id")
+    tiles = materialize(cut_into_tiles(counted, ["portfolio_id"], "ticker", "size"))
+    weighted = tiles.groupBy("members").agg(F.count("*").alias("weight"))
+    between = pairs_between_tiles(tiles, ["portfolio_id"]).select(F.lit(1).alias("weight"), "first", "second")
+    pairs = (
+        pairs_inside_tiles(weighted.repartition(shuffle_partitions(positions.sparkSession), F.hash("members")))
+        .unionByName(between)
+        .groupBy(F.col("first").alias("ticker_a"), F.col("second").alias("ticker_b"))
+        .agg(F.sum("weight").alias("together"))
+        .where(F.col("together") + len(largest) >= min_together)
+    )
+
+    in_largest = members.where(is_largest).groupBy("ticker").agg(F.collect_list("portfolio_id").alias("largest"))
+    tickers = holders.join(in_largest, "ticker", "left")
+    portfolios = held.agg(F.count_distinct("portfolio_id").cast("double")).scalar()
+    together = F.col("together")
+    return (
+        pairs.join(tickers.toDF("ticker_a", "holders_a", "largest_a"), "ticker_a")
+        .join(tickers.toDF("ticker_b", "holders_b", "largest_b"), "ticker_b")
+        .withColumn("together", together + or_zero(F.array_size(F.array_intersect("largest_a", "largest_b"))))
+        .where(together >= min_together)
+        .select("ticker_a", "ticker_b", together, "holders_a", "holders_b")
+        .withColumn("lift", together * portfolios / (F.col("holders_a").cast("double") * F.col("holders_b")))
+    )
+
+
+def frequent_ticker_sets(
+    positions: DataFrame, min_baskets: int = MIN_BASKETS, baskets_per_task: int = BASKETS_PER_TASK
+) -> DataFrame:
+    """All sets of two or more tickers that many baskets contain, by pattern growth.
+
+    Sets grow from their rarest ticker towards the most common. Each `stem` is paired with the `rest` of every
+    basket that holds it, so the most held tickers have the least left to search. While a stem is in too many
+    baskets for one task, Spark extends it by another ticker; after that a task finishes it with bitmaps.
+    """
+    held = materialize(distinct_tickers(positions))
+    baskets = held.select("portfolio_id").distinct().count()
+    threshold = max(min_baskets, -(-baskets // ONE_BASKET_IN))
+    holders = held.groupBy("ticker").agg(F.count("*").alias("holders")).where(F.col("holders") >= threshold)
+    # At most ONE_BASKET_IN times the mean basket size of tickers can be frequent, which bounds these arrays.
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "ticker")))["ticker"]
+    growing = (
+        held.join(holders, "ticker")
+        .groupBy("portfolio_id")
+        .agg(rarest_first.alias("rest"))
+        .select(F.array().cast("array<string>").alias("stem"), "rest")
+    )
+
+    found = []
+    while True:
+        grown = materialize(
+            growing.select("*", F.posexplode("rest").alias("place", "ticker")).select(
+                F.array_append("stem", F.col("ticker")).alias("stem"), items_after("rest", F.col("place")).alias("rest")
+            )
+        )
+        counts = grown.groupBy("stem").agg(F.count("*").alias("portfolios"))
+        stems = materialize(counts.where(F.col("portfolios") >= threshold))
+        common = stems.where(F.col("portfolios") > baskets_per_task)
+        open_ended = grown.where(F.array_size("rest") > 0)
+        fitting = open_ended.join(stems.where(F.col("portfolios") <= baskets_per_task), "stem", "left_semi")
+        found += [stems, _mine_supersets(fitting, threshold)]
+        if common.isEmpty():
+            break
+        growing = open_ended.join(common, "stem", "left_semi")
+
+    return (
+        reduce(DataFrame.union, found)
+        .select(F.sort_array("stem").alias("tickers"), F.array_size("stem").alias("size"), "portfolios")
+        .where(F.col("size") >= 2)
+        .withColumn("support", F.try_divide("portfolios", F.lit(baskets)))
+    )
+
+
+def _mine_supersets(rests: DataFrame, threshold: int) -> DataFrame:
+    """The frequent sets that extend each stem by tickers from the rests of its baskets."""
+
+    def mine(group: pa.Table) -> pa.Table:
+        rows_of = defaultdict(list)
+        for row, rest in enumerate(group["rest"].to_pylist()):
+            for ticker in rest:
+                rows_of[ticker].append(row)
+        bitmaps = [(ticker, _bitmap(rows)) for ticker, rows in rows_of.items() if len(rows) >= threshold]
+        sets = list(_supersets(group["stem"][0].as_py(), bitmaps, threshold))
+        return pa.Table.from_pylist(sets, pa.schema({"stem": pa.list_(pa.string()), "portfolios": pa.int64()}))
+
+    by_stem = rests.repartition(shuffle_partitions(rests.sparkSession), "stem").groupBy("stem")
+    return by_stem.applyInArrow(mine, "stem ARRAY<STRING>, portfolios BIGINT")
+
+
+def _bitmap(rows: list[int]) -> int:
+    return int.from_bytes(np.packbits(np.bincount(rows), bitorder="little").tobytes(), "little")
+
+
+def _supersets(stem: list[str], bitmaps: list[tuple[str, int]], threshold: int) -> Iterator[dict]:
+    for place, (ticker, bitmap) in enumerate(bitmaps):
+        yield {"stem": [*stem, ticker], "portfolios": bitmap.bit_count()}
+        narrowed = ((other, bitmap & bits) for other, bits in bitmaps[place + 1 :])
+        frequent = [(other, bits) for other, bits in narrowed if bits.bit_count() >= threshold]
+        yield from _supersets([*stem, ticker], frequent, threshold)
