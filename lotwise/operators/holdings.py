@@ -11,6 +11,11 @@ def held_tickers(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("ticker").isNotNull())
 
 
+def clean_lots(positions: DataFrame) -> DataFrame:
+    """The lots that have a ticker, with a quantity of NaN or infinity made null."""
+    return held_tickers(positions).withColumn("quantity", finite("quantity"))
+
+
 def distinct_tickers(positions: DataFrame) -> DataFrame:
     """Who holds what: the distinct `portfolio_id, ticker` pairs."""
     return held_tickers(positions).select("portfolio_id", "ticker").distinct()

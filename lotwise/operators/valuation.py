@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_of, ratio
 from lotwise.operators.bars import by_ticker, drop_incomplete_bars
-from lotwise.operators.holdings import held_tickers, merge_lots
+from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
 from lotwise.operators.market import Market
 
 REPORT_KEY = ["portfolio_id", "week_start"]
@@ -24,7 +24,7 @@ def weekly_market(bars: DataFrame, *measures: str) -> Market:
 
 def join_returns(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per lot and week in which its ticker has a bar, with the bar's `return_pct`."""
-    return Market(by_ticker(bars).select("ticker", "week_start", "return_pct")).join(positions)
+    return Market(by_ticker(bars).select("ticker", "week_start", "return_pct")).join(clean_lots(positions))
 
 
 def join_close(lot_weeks: DataFrame, bars: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def join_dividends(lot_weeks: DataFrame, bars: DataFrame) -> DataFrame:
 
 def enrich_positions(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per lot and week, with return, close and dividends from a single join."""
-    lots = positions.withColumn("quantity", finite("quantity"))
-    return weekly_market(bars, "dividends").join(lots).select(*LOT_COLUMNS, "return_pct", "close", "dividends")
+    enriched = weekly_market(bars, "dividends").join(clean_lots(positions))
+    return enriched.select(*LOT_COLUMNS, "return_pct", "close", "dividends")
 
 
 def position_value(enriched: DataFrame) -> DataFrame:
@@ -111,8 +111,7 @@ def position_weights(positions: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy("portfolio_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("week_start", "total_value"))).alias("totals"))
     )
-    lots = held_tickers(positions).withColumn("quantity", finite("quantity"))
-    valued = position_value(market.join(lots.join(totals.hint("merge"), "portfolio_id")))
+    valued = position_value(market.join(clean_lots(positions).join(totals.hint("merge"), "portfolio_id")))
     weighted = valued.withColumn("total_value", F.try_element_at("totals", "week_start")).withColumn(
         "weight", ratio("market_value", "total_value")
     )
