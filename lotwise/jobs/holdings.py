@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import finite
 from lotwise.jobs.outputs import Outputs
-from lotwise.operators.exports import holdings_history, newer_snapshots, typed_lots
+from lotwise.operators.exports import LOT_KEY, holdings_history, newer_snapshots, parse_lots, typed_lots
 from lotwise.sources.tables import POSITIONS, SHEET_ROWS, WORKBOOKS
 from lotwise.sources.workbooks import read_workbook_folder, scan_workbooks
 
@@ -27,9 +27,9 @@ def import_workbooks(spark: SparkSession, data_dir: str, output_dir: str, workbo
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store exported sheet rows as typed lots, and record those that are not `ok` with their raw cells."""
     outputs = Outputs(spark, output_dir)
-    lots = typed_lots(SHEET_ROWS.read(spark, data_dir))
-    outputs.rejected_lots.upsert(lots.where(F.col("status") != "ok"))
-    outputs.lots.upsert(lots)
+    lots = parse_lots(SHEET_ROWS.read(spark, data_dir))
+    outputs.rejected_lots.upsert(lots.where(F.col("status") != "ok").dropDuplicates(LOT_KEY))
+    outputs.lots.upsert(lots.dropDuplicates(LOT_KEY))
     return outputs.lots.read()
 
 
@@ -50,7 +50,7 @@ def update_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     """
     outputs = Outputs(spark, output_dir)
     sheet_rows = SHEET_ROWS.read(spark, data_dir)
-    outputs.lots.upsert(typed_lots(sheet_rows))
+    outputs.lots.upsert(parse_lots(sheet_rows).dropDuplicates(LOT_KEY))
     portfolios = sheet_rows.select("portfolio_id").distinct()
     history = holdings_history(outputs.lots.read().join(portfolios, "portfolio_id", "left_semi"))
     outputs.holdings_history.upsert(history, replacing=portfolios)

@@ -17,8 +17,8 @@ class Outputs:
     """Each attribute is a table in the subfolder of the same name."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        def weekly(name: str, columns: str, *key: str) -> WeeklyTable:
-            return WeeklyTable(spark, f"{output_dir}/{name}", columns, (WEEK, *key))
+        def weekly(name: str, columns: str, *key: str, gather_weeks: bool = True) -> WeeklyTable:
+            return WeeklyTable(spark, f"{output_dir}/{name}", columns, (WEEK, *key), gather_weeks)
 
         def keyed(name: str, columns: str, *key: str) -> KeyedTable:
             return KeyedTable(spark, f"{output_dir}/{name}", columns, key)
@@ -29,6 +29,7 @@ class Outputs:
             "content_type STRING, heading STRING, table_rows BIGINT, return_pct DOUBLE, upload_id BIGINT, "
             "html STRING",
             "portfolio_id",
+            gather_weeks=False,
         )
         self.portfolio_values = weekly(
             "portfolio_values",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotwise.models.series import standard_series, to_lists, to_matrix
 from lotwise.operators.copies import extend_to_copies, group_copies
+from lotwise.operators.skew import join_lookup
 from lotwise.operators.tiles import cut_into_tiles, pairs_between_tiles, pairs_inside_tiles
 from lotwise.workspace import materialize
 
@@ -69,7 +70,7 @@ def _candidates(series: DataFrame, symbols: int, threshold: float, seed: int) ->
     bucket = ["table", "code"]
     entries = hashed.select(F.struct("symbol", "sketch").alias("entry"), F.posexplode("codes").alias(*bucket))
     shared = entries.groupBy(bucket).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    tiles = materialize(cut_into_tiles(entries.join(shared, bucket), bucket, "entry", "size"))
+    tiles = materialize(cut_into_tiles(join_lookup(entries, shared, bucket), bucket, "entry", "size"))
     pairs = pairs_inside_tiles(tiles.select("members")).union(pairs_between_tiles(tiles, bucket).select("first", "second"))
     distance = F.expr(
         " + ".join(f"bit_count(first.sketch[{word}] ^ second.sketch[{word}])" for word in range(SKETCH_WORDS))

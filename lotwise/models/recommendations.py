@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.bars import by_ticker
-from lotwise.operators.holdings import distinct_tickers
+from lotwise.operators.holdings import count_holders, distinct_tickers
 from lotwise.operators.market import Market
 from lotwise.operators.ranking import running_totals
 from lotwise.operators.tiles import cut_into_tiles, pairs_inside_tiles
@@ -49,8 +49,8 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     affinity and the `n` most popular ones that the portfolio does not hold; no other needs to be scored.
     """
     sizes = held.groupBy("portfolio_id").agg(F.count("*").alias("size"))
-    holders = held.groupBy("ticker").agg(F.count("*").alias("holders"))
-    tickers = materialize(holders.withColumn("popularity", F.col("holders") / sizes.agg(F.count("*")).scalar()))
+    portfolios = sizes.agg(F.count("*")).scalar()
+    tickers = materialize(count_holders(held).withColumn("popularity", F.col("holders") / portfolios))
 
     ranked = running_totals(tickers.withColumn("one", F.lit(1)), [], [F.desc("holders"), "ticker"], {"place": "one"})
     by_place = Market(ranked.select("place", F.col("ticker").alias("candidate"), "popularity"))

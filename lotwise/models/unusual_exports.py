@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
-from lotwise.operators.exports import EXPORT, export_calendar
+from lotwise.operators.exports import EXPORT, export_calendar, typed_lots
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.prices import latest_prices
 from lotwise.workspace import materialize
@@ -30,9 +30,9 @@ PRIOR_EXPORTS = 6
 PRIOR_ROWS = 1
 
 
-def unusual_exports(lots: DataFrame, quotes: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
+def unusual_exports(sheet_rows: DataFrame, quotes: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Every export with its `score`, whether it is `suspect`, and the `reasons`, strongest first."""
-    signals = materialize(export_signals(lots, quotes))
+    signals = materialize(export_signals(sheet_rows, quotes))
     common = F.greatest(F.percentile_approx("size", USUAL_QUANTILE), F.lit(MIN_USUAL))
     norms = signals.groupBy("signal").agg(common.alias("common"))
 
@@ -51,7 +51,7 @@ def unusual_exports(lots: DataFrame, quotes: DataFrame, suspect_score: float = S
     )
 
 
-def export_signals(lots: DataFrame, quotes: DataFrame) -> DataFrame:
+def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per export and `signal`, with its `size`: 0 for an export just like the ones before.
 
     `new_tickers` and `new_accounts` are the shares of rows with a value that the portfolio never had.
@@ -60,7 +60,7 @@ def export_signals(lots: DataFrame, quotes: DataFrame) -> DataFrame:
     moves do not count. `unreadable_rows` is the share without ticker or quantity, and the only signal that a
     first export has.
     """
-    lots = materialize(lots.select(*EXPORT, "asset_type", "ticker", "quantity", "account_no", "status"))
+    lots = materialize(typed_lots(sheet_rows, "account_no", "status"))
     calendar = export_calendar(lots)
     counts = lots.groupBy(EXPORT).agg(F.count("*").alias("rows"), F.count_if(F.col("status") != "ok").alias("unreadable"))
     values = (

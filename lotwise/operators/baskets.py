@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
-from lotwise.operators.holdings import distinct_tickers
+from lotwise.operators.holdings import count_holders, distinct_tickers
+from lotwise.operators.skew import join_lookup
 from lotwise.operators.tiles import TILE_SIZE, cut_into_tiles, items_after, pairs_between_tiles, pairs_inside_tiles
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
@@ -33,7 +34,7 @@ def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER) -> D
     `min_together`, are never paired up: a pair that matters also occurs elsewhere, and then looks them up.
     """
     held = materialize(distinct_tickers(positions))
-    holders = held.groupBy("ticker").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_together)
+    holders = materialize(count_holders(held).where(F.col("holders") >= min_together))
     members = held.join(holders, "ticker", "left_semi")
     sizes = materialize(members.groupBy("portfolio_id").agg(F.count("*").alias("size")))
     oversized = sizes.where(F.col("size") > TILE_SIZE).orderBy(F.desc("size"), "portfolio_id")
@@ -54,12 +55,12 @@ def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER) -> D
 
     in_largest = members.where(is_largest).groupBy("ticker").agg(F.collect_list("portfolio_id").alias("largest"))
     tickers = holders.join(in_largest, "ticker", "left")
+    for side in "ab":
+        pairs = join_lookup(pairs, tickers.toDF(*(f"{column}_{side}" for column in tickers.columns)), f"ticker_{side}")
     portfolios = held.agg(F.count_distinct("portfolio_id").cast("double")).scalar()
     together = F.col("together")
     return (
-        pairs.join(tickers.toDF("ticker_a", "holders_a", "largest_a"), "ticker_a")
-        .join(tickers.toDF("ticker_b", "holders_b", "largest_b"), "ticker_b")
-        .withColumn("together", together + or_zero(F.array_size(F.array_intersect("largest_a", "largest_b"))))
+        pairs.withColumn("together", together + or_zero(F.array_size(F.array_intersect("largest_a", "largest_b"))))
         .where(together >= min_together)
         .select("ticker_a", "ticker_b", together, "holders_a", "holders_b")
         .withColumn("lift", together * portfolios / (F.col("holders_a").cast("double") * F.col("holders_b")))
@@ -78,11 +79,12 @@ def frequent_ticker_sets(
     held = materialize(distinct_tickers(positions))
     baskets = held.select("portfolio_id").distinct().count()
     threshold = max(min_baskets, -(-baskets // ONE_BASKET_IN))
-    holders = held.groupBy("ticker").agg(F.count("*").alias("holders")).where(F.col("holders") >= threshold)
+    holders = count_holders(held).where(F.col("holders") >= threshold)
     # At most ONE_BASKET_IN times the mean basket size of tickers can be frequent, which bounds these arrays.
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "ticker")))["ticker"]
     growing = (
-        held.join(holders, "ticker")
+        join_lookup(held, holders, "ticker")
+        .repartition(shuffle_partitions(positions.sparkSession), "portfolio_id")
         .groupBy("portfolio_id")
         .agg(rarest_first.alias("rest"))
         .select(F.array().cast("array<string>").alias("stem"), "rest")

@@ -7,12 +7,13 @@ from lotwise.functions.numbers import or_zero
 from lotwise.functions.text import is_filled, tidy_address
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.exports import AMOUNT_DECIMALS
-from lotwise.operators.holdings import held_tickers, merge_lots
+from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
 from lotwise.operators.prices import latest_prices
 from lotwise.operators.ranking import MOVERS, top_gainers, top_losers
-from lotwise.operators.valuation import REPORT_KEY, pooled_return, sum_returns, value_holdings, weekly_market
+from lotwise.operators.skew import join_lookup
+from lotwise.operators.valuation import pooled_return, position_value, sum_returns, weekly_market
 
-LEVELS = ["broker_type", "broker", "type", "all"]
+MAX_WEEKS_IN_YEAR = 53
 
 # 2 ** 14 registers give a standard error of 0.8%; small groups are counted exactly.
 HLL_BITS = 14
@@ -54,26 +55,38 @@ def market_movers(positions: DataFrame, bars: DataFrame, n: int = MOVERS) -> Dat
 def broker_asset_totals(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Weekly lots, portfolios, value and return by broker and asset type, with all subtotals.
 
-    Subtotals are first formed within each portfolio, so that counting portfolios is counting rows.
+    No portfolio is multiplied by weeks. Values need only each group's total of a ticker. For the count of
+    portfolios, the weeks in which a ticker has a bar are bits, and a portfolio's weeks are the OR of its tickers'.
     """
-    cell = ["broker", "asset_type"]
-    cells = sum_returns(value_holdings(merge_lots(positions, *cell), weekly_market(bars)), [*REPORT_KEY, *cell])
-    level = F.col("level")
-    # Unlike `cube`, a generator keeps the partitioning by portfolio that the rows may have.
-    at_levels = cells.withColumn("level", F.explode(F.lit(LEVELS))).withColumns(
-        {
-            "broker": F.when(level.isin("broker_type", "broker"), F.col("broker")),
-            "asset_type": F.when(level.isin("broker_type", "type"), F.col("asset_type")),
-        }
+    market = weekly_market(bars)
+    group = ["level", "broker", "asset_type"]
+    quantities = (
+        clean_lots(positions)
+        .groupBy("broker", "asset_type", "ticker")
+        .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("lots"))
+    )
+    values = _at_all_levels(sum_returns(position_value(market.join(quantities)), ["week_start", *group[1:]]))
+
+    week_bits = market.rows.groupBy("ticker", F.trunc("week_start", "year").alias("year")).agg(
+        F.expr("bit_or(shiftleft(1L, int((dayofyear(week_start) - 1) div 7)))").alias("weeks")
+    )
+    first_monday = F.next_day(F.date_sub("year", 1), "Monday")
+    counts = (
+        _at_all_levels(join_lookup(positions, week_bits, "ticker"))
+        .groupBy("portfolio_id", *group, "year")
+        .agg(F.bit_or("weeks").alias("weeks"))
+        .groupBy(*group, "year", "weeks")
+        .agg(F.count("*").alias("portfolios"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MAX_WEEKS_IN_YEAR - 1))))
+        .where(F.bit_get("weeks", "bit") == 1)
+        .select(F.date_add(first_monday, 7 * F.col("bit")).alias("week_start"), *group, "portfolios")
     )
-    group = ["week_start", "level", *cell]
-    sums = [F.sum(name).alias(name) for name in ("lots", "total_value", "gain")]
     return (
-        at_levels.groupBy("portfolio_id", *group)
-        .agg(*sums)
-        .groupBy(group)
-        .agg(F.count("*").alias("portfolios"), *sums)
-        .select(*group, "lots", "portfolios", "total_value", pooled_return().alias("return_pct"))
+        values.unionByName(counts, allowMissingColumns=True)
+        .groupBy("week_start", *group)
+        .agg(*(F.sum(name).alias(name) for name in ("lots", "portfolios", "total_value", "gain")))
+        .withColumn("return_pct", pooled_return())
+        .drop("gain")
     )
 
 
@@ -123,3 +136,12 @@ def popular_tickers(positions: DataFrame, share: float = POPULAR_SHARE) -> DataF
     counts = held_tickers(positions).groupBy("ticker").agg(F.count("*").alias("lots"))
     with_total = counts.withColumn("total_lots", counts.agg(F.sum("lots")).scalar())
     return with_total.where(F.col("lots") >= share * F.col("total_lots"))
+
+
+def _at_all_levels(rows: DataFrame) -> DataFrame:
+    """Each row once per `level` of subtotal, with null in the columns that the level does not group by."""
+    levels = F.expr(
+        "stack(4, 'broker_type', broker, asset_type, 'broker', broker, NULL, "
+        "'type', NULL, asset_type, 'all', NULL, NULL)"
+    )
+    return rows.select(*rows.drop("broker", "asset_type").columns, levels.alias("level", "broker", "asset_type"))

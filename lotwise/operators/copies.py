@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import finite
 from lotwise.operators.holdings import held_tickers
+from lotwise.operators.skew import join_lookup
 from lotwise.operators.tiles import cut_into_tiles, pairs_across, pairs_inside_tiles
 from lotwise.workspace import materialize
 
@@ -23,7 +24,7 @@ def fingerprint(*columns: Column | str) -> list[Column]:
 def group_copies(rows: DataFrame, member: str, content: Sequence[str]) -> DataFrame:
     """Add `original`, the smallest member with the same `content`, and `copies`, how many have it."""
     groups = rows.groupBy(*content).agg(F.min(member).alias("original"), F.count("*").alias("copies"))
-    return rows.join(groups, list(content))
+    return join_lookup(rows, groups, content)
 
 
 def duplicate_portfolios(positions: DataFrame) -> DataFrame:

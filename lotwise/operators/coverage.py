@@ -7,6 +7,7 @@ from lotwise.functions.numbers import or_zero
 from lotwise.functions.text import INDICES, is_deliverable, is_filled, tidy_ticker, to_symbol
 from lotwise.operators.bars import adjust_prices, by_ticker, resample_weeks
 from lotwise.operators.holdings import held_tickers, merge_lots
+from lotwise.operators.skew import join_lookup
 
 
 def held_symbols(positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def unpriced_holdings(
         .join(quoted.select(F.col("ticker").alias("tidied"), found.alias("is_misspelt")), "tidied", "left")
         .select("ticker", reason.alias("reason"))
     )
-    return merge_lots(positions).join(reasons, "ticker").select("portfolio_id", "ticker", "lots", "reason")
+    return join_lookup(merge_lots(positions), reasons, "ticker").select("portfolio_id", "ticker", "lots", "reason")
 
 
 def undeliverable_portfolios(positions: DataFrame, recipients: DataFrame) -> DataFrame:

@@ -77,18 +77,22 @@ def project_columns(rows: DataFrame, headers: Mapping[str, str] = HEADERS) -> Da
     return rows.withColumns({name: F.try_element_at("cells", F.lit(header)) for name, header in headers.items()})
 
 
-def typed_lots(sheet_rows: DataFrame) -> DataFrame:
-    """One lot per distinct sheet row, with a `status`, its raw `cells` and the `other_cells` not parsed."""
-    lots = project_columns(tag_asset_type(sheet_rows)).withColumn("quantity", parse_quantity("quantity"))
-    status = (
-        F.when(F.col("ticker").isNull(), "no_ticker").when(F.col("quantity").isNull(), "no_quantity").otherwise("ok")
-    )
+def parse_lots(sheet_rows: DataFrame) -> DataFrame:
+    """Add the lot's typed columns and its `status` to every sheet row, and the `other_cells` that they leave."""
+    status = F.when(F.isnull("ticker"), "no_ticker").when(F.isnull("quantity"), "no_quantity").otherwise("ok")
     other_cells = F.map_filter("cells", lambda header, _: ~header.isin(*HEADERS.values()))
-    return lots.dropDuplicates(LOT_KEY).select(
-        *LOT_KEY, *HEADERS, status.alias("status"), other_cells.alias("other_cells"), "cells"
+    return (
+        project_columns(tag_asset_type(sheet_rows))
+        .withColumn("quantity", parse_quantity("quantity"))
+        .withColumns({"status": status, "other_cells": other_cells})
     )
 
 
+def typed_lots(sheet_rows: DataFrame, *also: str) -> DataFrame:
+    """One lot per distinct sheet row, with ticker, quantity and the columns of `parse_lots` named in `also`."""
+    return parse_lots(sheet_rows).select(*LOT_KEY, "ticker", "quantity", *also).distinct()
+
+
 def sheet_header_profile(sheet_rows: DataFrame) -> DataFrame:
     """Per sheet name and header: the exports that have it, and how full, numeric and long its cells are."""
     rows = sheet_rows.dropDuplicates(SHEET_ROW)

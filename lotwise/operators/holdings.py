@@ -21,6 +21,11 @@ def distinct_tickers(positions: DataFrame) -> DataFrame:
     return held_tickers(positions).select("portfolio_id", "ticker").distinct()
 
 
+def count_holders(held: DataFrame) -> DataFrame:
+    """`ticker, holders` from distinct `portfolio_id, ticker` pairs."""
+    return held.groupBy("ticker").agg(F.count("*").alias("holders"))
+
+
 def merge_lots(positions: DataFrame, *by: str) -> DataFrame:
     """One holding per portfolio, ticker and `by`, with its `lots` and the sum of their known quantities.
 

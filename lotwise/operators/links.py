@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
 from lotwise.operators.book import addresses
+from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
 # How many links a task shortens at a time: some tens of megabytes of arrays.
@@ -69,7 +70,7 @@ def linked_portfolio_groups(positions: DataFrame, recipients: DataFrame) -> Data
     links = _links_to_first(accounts, ["broker", "account_no"]).union(_links_to_first(addresses(recipients), ["address"]))
     components = connected_components(links)
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    members = components.join(groups, "component").withColumnRenamed("node", "portfolio_id")
+    members = join_lookup(components, groups, "component").withColumnRenamed("node", "portfolio_id")
     portfolios = positions.select("portfolio_id").union(recipients.select("portfolio_id")).distinct()
     return portfolios.join(members, "portfolio_id", "left").select(
         "portfolio_id",
@@ -115,7 +116,7 @@ def _links_to_first(sharers: DataFrame, shared: list[str]) -> DataFrame:
     """Link each portfolio to the first one that shares a value with it: one link per portfolio, not per pair."""
     firsts = sharers.groupBy(shared).agg(F.min("portfolio_id").alias("neighbour"), F.count("*").alias("sharers"))
     return (
-        sharers.join(firsts.where(F.col("sharers") > 1), shared)
+        join_lookup(sharers, firsts.where(F.col("sharers") > 1), shared)
         .where(F.col("portfolio_id") != F.col("neighbour"))
         .select(F.col("portfolio_id").alias("node"), "neighbour")
     )

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lotwise.functions.numbers import or_zero
+from lotwise.operators.skew import join_lookup
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
 BROADCAST_LIMIT = "spark.lotwise.marketBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+# Packing costs a shuffle of its own, which pays from about this many rows per ticker.
+MIN_ROWS_TO_PACK = 4
+
 WORD_BYTES = 8
 HASH_ENTRY_BYTES = 64
 
@@ -34,15 +38,28 @@ class Market:
         return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on), how)
 
     def join_by_portfolio(self, holdings: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
-        """An inner join for work that continues per portfolio.
+        """An inner join for work that continues per portfolio. Lots must be merged per ticker first.
 
-        With a small market the holdings are gathered by portfolio before they multiply, so that the sums and
-        ranks that follow need no shuffle. Lots must be merged per ticker first: the market's size then also
-        bounds the work of the largest portfolio.
+        A portfolio's holdings are brought together before they multiply, so that its sums shrink inside the task.
+        With a small market nothing needs a shuffle after that, and the market's size bounds the work of the
+        largest portfolio.
         """
+        partitions = shuffle_partitions(holdings.sparkSession)
         if self.is_small:
-            holdings = holdings.repartition(shuffle_partitions(holdings.sparkSession), "portfolio_id")
-        return self.join(holdings, on)
+            return self.join(holdings.repartition(partitions, "portfolio_id"), on)
+        rows, keys = self.rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*on))).first()
+        if rows < MIN_ROWS_TO_PACK * keys:
+            return self.join(holdings, on)
+
+        # A ticker's history travels as one row of arrays. Ranges keep a portfolio together, yet cut a huge one.
+        measures = [column for column in self.rows.columns if column not in on]
+        histories = self.rows.groupBy(*on).agg(F.collect_list(F.struct(*measures)).alias("history"))
+        return (
+            join_lookup(holdings, histories.select(*on, *(f"history.{measure}" for measure in measures)), on)
+            .repartitionByRange(partitions, "portfolio_id", *on)
+            .sortWithinPartitions("portfolio_id")
+            .select(*holdings.columns, F.inline(F.arrays_zip(*measures)))
+        )
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

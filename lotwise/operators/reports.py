@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import classify_return, finite, or_zero, percent_of, ratio
+from lotwise.operators.bars import by_ticker
 from lotwise.operators.holdings import merge_lots
+from lotwise.operators.market import Market
 from lotwise.operators.ranking import MOVERS, best_first, rank_by_return
+from lotwise.operators.skew import join_lookup
 from lotwise.operators.valuation import REPORT_KEY, value_holdings, weekly_market
+from lotwise.workspace import materialize
 
 # The name of the portfolio's own row among the indices.
 PORTFOLIO_LABEL = "CARTEIRA"
@@ -82,13 +86,26 @@ def movers_report(holdings: DataFrame, n: int = MOVERS) -> DataFrame:
     )
 
 
-def holdings_collapsed_by_value(holdings: DataFrame) -> DataFrame:
-    """One line per asset type and return, named after its smallest ticker, with how many tickers it hides."""
-    line = [*REPORT_KEY, "asset_type", "return_pct"]
-    by_price = holdings.groupBy(*line, "close").agg(F.min("ticker").alias("ticker"), F.count("*").alias("tickers"))
+def holdings_collapsed_by_value(positions: DataFrame, bars: DataFrame) -> DataFrame:
+    """One line per asset type and return, named after its smallest ticker, with how many tickers it hides.
+
+    Most returns are unique in the whole market that week. Only holdings with one of the others need grouping.
+    """
+    # Inside a struct, null returns join one another.
+    moves = materialize(by_ticker(bars).select("ticker", "close", F.struct("week_start", "return_pct").alias("move")))
+    ties = moves.groupBy("move").count().where(F.col("count") > 1)
+    holdings = merge_lots(positions, "asset_type")
+    unique, tied = (
+        Market(join_lookup(moves, ties, "move", how).select("ticker", "close", "move.*")).join_by_portfolio(holdings)
+        for how in ("left_anti", "left_semi")
+    )
+    line, smallest = [*REPORT_KEY, "asset_type", "return_pct"], F.min("ticker").alias("ticker")
     return (
-        by_price.groupBy(*line)
-        .agg(F.min("ticker").alias("ticker"), F.sum("tickers").alias("tickers"), F.count("*").alias("prices"))
+        tied.groupBy(*line, "close")
+        .agg(smallest, F.count("*").alias("tickers"))
+        .groupBy(*line)
+        .agg(smallest, F.sum("tickers").alias("tickers"), F.count("*").alias("prices"))
+        .union(unique.select(*line, "ticker", F.lit(1), F.lit(1)))
         .select(*REPORT_KEY, "asset_type", "ticker", "return_pct", "tickers", "prices")
     )
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.copies import FINGERPRINT, extend_to_copies, fingerprint, group_copies
-from lotwise.operators.holdings import distinct_tickers
+from lotwise.operators.holdings import count_holders, distinct_tickers
+from lotwise.operators.skew import join_lookup
 from lotwise.operators.tiles import items_after
 from lotwise.workspace import materialize
 
@@ -55,11 +56,10 @@ def similar_portfolios(positions: DataFrame) -> DataFrame:
 
 def _rarest_tickers(held: DataFrame, sets: DataFrame) -> DataFrame:
     """For each set, as many of its `rarest` tickers, in order, as a signature can draw on."""
-    holders = held.groupBy("ticker").agg(F.count("*").alias("holders"))
     place = F.row_number().over(Window.partitionBy("portfolio_id").orderBy("holders", "ticker"))
     widest = max(width for _, _, width in SIGNATURE_WIDTHS)
     return materialize(
-        held.join(holders, "ticker")
+        join_lookup(held, count_holders(held), "ticker")
         .join(sets, "portfolio_id")
         .withColumn("place", place)
         .where(F.col("place") <= _own_tickers(LARGER_SLACK) + widest)

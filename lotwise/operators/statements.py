@@ -15,7 +15,6 @@ from lotwise.operators.holdings import merge_lots, sized_holdings
 from lotwise.operators.market import Market
 from lotwise.operators.prices import payments, prices_as_of, trading_days
 from lotwise.operators.valuation import REPORT_KEY, position_value, sum_returns, value_holdings, weekly_market
-from lotwise.workspace import materialize
 
 # The weekly rate is looked for between minus and plus this bound, if the balance at the two ends is at least
 # a cent away from zero on opposite sides.

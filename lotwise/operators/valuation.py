@@ -12,6 +12,7 @@ from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_of, ra
 from lotwise.operators.bars import by_ticker, drop_incomplete_bars
 from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
 from lotwise.operators.market import Market
+from lotwise.operators.skew import join_around_hot_keys
 
 REPORT_KEY = ["portfolio_id", "week_start"]
 LOT_COLUMNS = [*REPORT_KEY, "ticker", "asset_type", "quantity"]
@@ -111,7 +112,7 @@ def position_weights(positions: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy("portfolio_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("week_start", "total_value"))).alias("totals"))
     )
-    valued = position_value(market.join(clean_lots(positions).join(totals.hint("merge"), "portfolio_id")))
+    valued = position_value(market.join(join_around_hot_keys(clean_lots(positions), totals, "portfolio_id")))
     weighted = valued.withColumn("total_value", F.try_element_at("totals", "week_start")).withColumn(
         "weight", ratio("market_value", "total_value")
     )

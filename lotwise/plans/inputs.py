@@ -22,6 +22,13 @@ def positions_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return positions, weekly_bars(quotes)
 
 
+def spread_lots_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The same, for queries that multiply lots by weeks without a shuffle. A small table is spread over all cores."""
+    positions, bars = positions_and_bars(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return positions.repartition(cores) if 2 * positions.rdd.getNumPartitions() <= cores else positions, bars
+
+
 def weekly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's value and return in every week."""
     return portfolio_returns(*positions_and_bars(spark, data_dir))

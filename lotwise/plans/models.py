@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.models import asset_types, correlation, factors, recommendations, risk_parity, segments, volatility
 from lotwise.models import unusual_exports as anomalies
-from lotwise.plans.inputs import exported_lots, positions_and_quotes
-from lotwise.sources.tables import DAILY_QUOTES, POSITIONS
+from lotwise.plans.inputs import positions_and_quotes
+from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, SHEET_ROWS
 
 FIRST_FORECAST_WEEK = date(2024, 5, 6)
 
@@ -50,4 +50,4 @@ def asset_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export scored by how unlike the portfolio's earlier ones it is."""
-    return anomalies.unusual_exports(exported_lots(spark, data_dir), DAILY_QUOTES.read(spark, data_dir))
+    return anomalies.unusual_exports(SHEET_ROWS.read(spark, data_dir), DAILY_QUOTES.read(spark, data_dir))

@@ -9,7 +9,13 @@ from lotwise.operators import coverage, rendering, reports, statements, valuatio
 from lotwise.operators.bars import quotes_in_window
 from lotwise.operators.valuation import REPORT_KEY
 from lotwise.plans import RUN_DATE, SENDER
-from lotwise.plans.inputs import positions_and_bars, positions_and_quotes, returns_and_index_bars, window_lines
+from lotwise.plans.inputs import (
+    positions_and_bars,
+    positions_and_quotes,
+    returns_and_index_bars,
+    spread_lots_and_bars,
+    window_lines,
+)
 from lotwise.sources.tables import POSITIONS, RECIPIENTS, REPORT_RUNS, TICKER_CHANGES
 from lotwise.workspace import scratch_folder
 
@@ -41,7 +47,7 @@ def report_table_rows(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def enrich_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot with each week's return, close and dividends."""
-    return valuation.enrich_positions(*positions_and_bars(spark, data_dir))
+    return valuation.enrich_positions(*spread_lots_and_bars(spark, data_dir))
 
 
 def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def dividends_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdings_collapsed_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings listed once per asset type and return instead of per ticker, and how many tickers that hides."""
-    return reports.holdings_collapsed_by_value(reports.priced_holdings(*positions_and_bars(spark, data_dir)))
+    return reports.holdings_collapsed_by_value(*positions_and_bars(spark, data_dir))
 
 
 def requested_run_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,12 @@ from lotwise.plans.inputs import (
     positions_and_bars,
     positions_and_quotes,
     returns_and_index_bars,
+    spread_lots_and_bars,
     weekly_returns,
     window_lines,
 )
-from lotwise.sources import panels, workbooks
-from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, PRICE_PANELS, REPORT_RUNS, SHEET_ROWS, WORKBOOKS
+from lotwise.sources import workbooks
+from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, REPORT_RUNS, SHEET_ROWS, WORKBOOKS
 from lotwise.workspace import scratch_folder
 
 
@@ -113,26 +114,26 @@ def dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot with each week's return."""
-    return valuation.join_returns(*positions_and_bars(spark, data_dir)).select(*LOT_COLUMNS, "return_pct")
+    return valuation.join_returns(*spread_lots_and_bars(spark, data_dir)).select(*LOT_COLUMNS, "return_pct")
 
 
 def join_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot with each week's return, and then its close."""
-    positions, weekly = positions_and_bars(spark, data_dir)
+    positions, weekly = spread_lots_and_bars(spark, data_dir)
     joined = valuation.join_close(valuation.join_returns(positions, weekly), weekly)
     return joined.select(*LOT_COLUMNS, "return_pct", "close")
 
 
 def join_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot with each week's return, and then its dividends."""
-    positions, weekly = positions_and_bars(spark, data_dir)
+    positions, weekly = spread_lots_and_bars(spark, data_dir)
     joined = valuation.join_dividends(valuation.join_returns(positions, weekly), weekly)
     return joined.select(*LOT_COLUMNS, "return_pct", "dividends")
 
 
 def position_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot's value at each week's close."""
-    enriched = valuation.enrich_positions(*positions_and_bars(spark, data_dir))
+    enriched = valuation.enrich_positions(*spread_lots_and_bars(spark, data_dir))
     return valuation.position_value(enriched).select(*LOT_COLUMNS, "market_value")
 
 

@@ -1,8 +1,9 @@
 """A plain Parquet table with one partition folder per week, readable by any engine."""
 
 import secrets
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotwise.sinks import files
@@ -13,8 +14,14 @@ WEEK = "week_start"
 APPLIED = "_APPLIED"
 
 
+@dataclass
 class WeeklyTable(Table):
-    """A table partitioned by `week_start`, which must be part of its key."""
+    """A table partitioned by `week_start`, which must be part of its key.
+
+    With `gather_weeks`, rows are shuffled so that a week gets a few large files and not one from every task.
+    """
+
+    gather_weeks: bool = True
 
     def exists(self) -> bool:
         """Whether any week has been written."""
@@ -28,13 +35,13 @@ class WeeklyTable(Table):
 
     def read_weeks_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the weeks that occur in `rows`. Other partitions are not opened."""
-        return self.read().where(F.col(WEEK).isin(_weeks(rows)))
+        return self.read().where(F.col(WEEK).isin(_weeks(rows))) if self.exists() else self._empty()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at what is stored."""
         # With the default attempt id, this write would also publish the task files that a killed one left.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        self._conform(rows).write.options(**attempt).mode("append").partitionBy(WEEK).parquet(self.path)
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def replace_weeks(self, rows: DataFrame, covered: DataFrame) -> None:
         """Make `rows` the whole content of the weeks in `covered`, and keep all other weeks.
@@ -44,7 +51,7 @@ class WeeklyTable(Table):
         self._finish_rewrites()
         folders = [f"{self.path}/{WEEK}={week}" for week in _weeks(covered)] if self.exists() else []
         before = {folder: files.glob(self.spark, f"{folder}/*.parquet") for folder in folders}
-        self._overwrite_weeks(self._conform(rows))
+        self._overwrite_weeks(rows)
         for folder, old_files in before.items():
             if old_files and old_files == files.glob(self.spark, f"{folder}/*.parquet"):
                 self._clear(folder)
@@ -76,8 +83,11 @@ class WeeklyTable(Table):
         return rows.select(*self.key, F.sha2(F.to_json(F.struct(*self.schema.names)), 256))
 
     def _overwrite_weeks(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(WEEK).parquet(self.path)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self._conform(rows)
+        return (rows.hint("rebalance", WEEK) if self.gather_weeks else rows).write.partitionBy(WEEK)
 
     def _clear(self, folder: str) -> None:
         self._empty().drop(WEEK).write.mode("overwrite").parquet(folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import parse_number
 from lotwise.operators.bars import weekly_return
+from lotwise.session import shuffle_partitions
 
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -21,7 +22,9 @@ def parse_panels(downloads: DataFrame) -> DataFrame:
     text_lines = F.array_remove(F.split("body", r"\r?\n"), "")
     # As the output of a generator the grid is built once; as a plain column it is inlined into every check.
     grid = F.explode(F.array(F.transform(text_lines, lambda line: F.split(line, ","))))
-    split = downloads.select("download_id", "portfolio_id", grid.alias("grid")).withColumns(
+    # Moving the text is cheaper than moving its cells, which later steps group within a download.
+    spread = downloads.repartition(shuffle_partitions(downloads.sparkSession), "download_id")
+    split = spread.select("download_id", "portfolio_id", grid.alias("grid")).withColumns(
         {
             "field": _skip(F.get("grid", 0), 1),
             "symbol": _skip(F.get("grid", 1), 1),

@@ -15,6 +15,19 @@ from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WEEK, WeeklyTable
 
 
+class Journal(WeeklyTable):
+    """An append-only table of input rows by week. A replayed batch is in it twice, which its readers must tolerate."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        super().__init__(spark, path, f"{columns}, {WEEK} DATE", (WEEK,))
+
+    def record(self, arrived: DataFrame, weeks_of: DataFrame | None = None) -> DataFrame:
+        """Append `arrived`, and return it with the earlier rows of its weeks, or of the weeks in `weeks_of`."""
+        earlier = self.read_weeks_of(arrived if weeks_of is None else weeks_of)
+        self.append(arrived)
+        return earlier.union(self._conform(arrived))
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its result, its state and its checkpoint under one shared `folder`."""
 
@@ -60,7 +73,3 @@ class UpsertJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.merge)
-
-    def _journal(self, name: str, columns: str) -> WeeklyTable:
-        """An append-only table of input rows. Its readers must tolerate repeated rows."""
-        return WeeklyTable(self.spark, f"{self.folder}/{name}", f"{columns}, {WEEK} DATE", (WEEK,))

@@ -13,7 +13,7 @@ from lotwise.operators.prices import has_usable
 from lotwise.operators.quote_feed import QUOTE_KEY, has_quote_key, latest_closes, touched_bars, winning_messages
 from lotwise.operators.valuation import REPORT_KEY, sum_returns, value_holdings, weekly_market
 from lotwise.sources.tables import QUOTE_FEED
-from lotwise.streaming.base import UpsertJob
+from lotwise.streaming.base import Journal, UpsertJob
 from lotwise.workspace import materialize
 
 
@@ -22,13 +22,12 @@ class QuoteJob(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self._journal("messages", QUOTE_FEED.schema())
+        self.journal = Journal(spark, f"{folder}/messages", QUOTE_FEED.schema())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         winners = winning_messages(batch.where(is_weekday("trade_date")))
         arrived = materialize(winners.withColumn("week_start", week_of("trade_date")))
-        self.journal.append(arrived)
-        self.update(arrived, self.journal.read_weeks_of(arrived))
+        self.update(arrived, self.journal.record(arrived))
 
     @abstractmethod
     def update(self, arrived: DataFrame, known: DataFrame) -> None:
@@ -125,8 +124,9 @@ class FeedHealth(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self._journal(
-            "deliveries",
+        self.journal = Journal(
+            spark,
+            f"{folder}/deliveries",
             "received_date DATE, received_hour INT, message_id BIGINT, is_broken BOOLEAN, delay INT, "
             "batch_id BIGINT, deliveries BIGINT",
         )
@@ -144,9 +144,8 @@ class FeedHealth(UpsertJob):
             .agg(F.count("*").alias("deliveries"))
             .withColumns({"batch_id": F.lit(batch_id), "week_start": week_of("received_date")})
         )
-        self.journal.append(arrived)
         # A redelivery differs from the first one in its batch; the rows of a replayed batch differ in nothing.
-        known = self.journal.read_weeks_of(arrived).join(F.broadcast(arrived.select(hour).distinct()), hour).distinct()
+        known = self.journal.record(arrived).join(F.broadcast(arrived.select(hour).distinct()), hour).distinct()
         messages = known.groupBy(*hour, "message_id", "is_broken", "delay").agg(F.sum("deliveries").alias("deliveries"))
         self.table.upsert(
             messages.groupBy(hour).agg(

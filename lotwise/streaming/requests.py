@@ -7,7 +7,7 @@ from lotwise.functions.dates import report_window, runs_that_see, week_of
 from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.requests import REQUEST, outdated_runs, run_queue, with_run_date
 from lotwise.sources.tables import REPORT_RUNS
-from lotwise.streaming.base import UpsertJob
+from lotwise.streaming.base import Journal, UpsertJob
 from lotwise.workspace import materialize
 
 RUN_COLUMNS = f"{REPORT_RUNS.schema()}, run_date DATE"
@@ -25,12 +25,11 @@ class RunQueue(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, recipients: DataFrame):
         super().__init__(spark, folder)
         self.recipients = recipients
-        self.runs = self._journal("runs", RUN_COLUMNS)
+        self.runs = Journal(spark, f"{folder}/runs", RUN_COLUMNS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_in_week(with_run_date(batch.distinct()), "run_date"))
-        self.runs.append(arrived)
-        known = self.runs.read_weeks_of(arrived).join(arrived.select(REQUEST).distinct(), REQUEST, "left_semi")
+        known = self.runs.record(arrived).join(arrived.select(REQUEST).distinct(), REQUEST, "left_semi")
         self.table.upsert(run_queue(known, self.recipients))
 
 
@@ -43,9 +42,9 @@ class OutdatedRuns(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, positions: DataFrame):
         super().__init__(spark, folder)
         self.held = materialize(distinct_tickers(positions))
-        self.runs = self._journal("runs", RUN_COLUMNS)
-        self.messages = self._journal(
-            "messages", "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
+        self.runs = Journal(spark, f"{folder}/runs", RUN_COLUMNS)
+        self.messages = Journal(
+            spark, f"{folder}/messages", "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
         )
 
     @staticmethod
@@ -58,16 +57,15 @@ class OutdatedRuns(UpsertJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         is_run, received_date = F.col("run_id").isNotNull(), F.col("received_at").cast("date")
         arrived = materialize(with_run_date(batch.where(is_run | (received_date > F.col("trade_date"))).distinct()))
-        self.runs.append(_in_week(arrived.where(is_run), "run_date"))
-        self.messages.append(_in_week(arrived.where(~is_run), "trade_date"))
 
         already_due = F.filter(runs_that_see("trade_date"), lambda run_date: run_date <= received_date)
         affected = F.explode(F.when(is_run, F.array("run_date")).otherwise(already_due))
         run_dates = materialize(arrived.select(affected.alias("run_date")).distinct())
-        runs = self.runs.read_weeks_of(_in_week(run_dates, "run_date")).join(F.broadcast(run_dates), "run_date")
         window_ends = run_dates.select(F.explode(F.array(*report_window("run_date"))).alias("day"))
-        messages = self.messages.read_weeks_of(_in_week(window_ends, "day"))
-        self.table.upsert(outdated_runs(runs, messages, self.held))
+
+        runs = self.runs.record(_in_week(arrived.where(is_run), "run_date"), _in_week(run_dates, "run_date"))
+        messages = self.messages.record(_in_week(arrived.where(~is_run), "trade_date"), _in_week(window_ends, "day"))
+        self.table.upsert(outdated_runs(runs.join(F.broadcast(run_dates), "run_date"), messages, self.held))
 
 
 def _in_week(rows: DataFrame, day: str) -> DataFrame:

@@ -15,7 +15,6 @@ from lotwise.models.segments import portfolio_segments
 from lotwise.models.unusual_exports import unusual_exports
 from lotwise.models.volatility import volatility_forecast
 from lotwise.operators import tiles
-from lotwise.operators.exports import typed_lots
 from lotwise.plans import models
 from lotwise.plans.inputs import positions_and_quotes
 from lotwise.plans.inputs_sql import CLOSES, DAILY_RETURNS
@@ -222,7 +221,7 @@ def test_planted_faults_in_exports_are_flagged_for_the_right_reason(spark):
     rows = [row for owner in range(30) for month in (-90, -60, -30) for row in usual(owner, day(month), units=200 + month)]
     rows += [row for owner in range(30) for row in usual(owner, MONDAY, **faults.get(owner, {"first_ticker": 1}))]
     quotes = [quote(f"{sheet}{n}.SA", MONDAY, 10) for sheet in ("Acoes", "FII") for n in range(12)]
-    scored = unusual_exports(typed_lots(frame(spark, "sheet_rows", rows)), frame(spark, "daily_quotes", quotes)).collect()
+    scored = unusual_exports(frame(spark, "sheet_rows", rows), frame(spark, "daily_quotes", quotes)).collect()
     assert len(scored) == 120
     assert {(row.portfolio_id, row.export_date): set(row.reasons) for row in scored if row.suspect} == {
         (1, MONDAY): {"new_accounts", "new_tickers"},
