@@ -1,14 +1,21 @@
-"""The command line: one subcommand per job, plus `stream`, `query` and `list`."""
+"""The command line: one subcommand per batch or streaming job, plus `query` and `list`."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from lotwise.jobs import holdings, market_data, reporting
 from lotwise.plans.catalog import named_queries
 from lotwise.session import build_session
 from lotwise.sources.tables import MissingColumnsError
+from lotwise.streaming.closed_weeks import ClosedWeekBars
+from lotwise.streaming.feed_health import FeedHealth
+from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
+from lotwise.streaming.requests import OutdatedRuns, RunQueue
+from lotwise.streaming.uploads import WorkbookPositions
 
 JOBS = {
     "weekly-report": reporting.run_weekly_report,
@@ -25,6 +32,17 @@ JOBS = {
     "screen-quotes": market_data.screen_quotes,
     "import-panels": market_data.import_price_panels,
 }
+STREAMS = {
+    "stream-bars": WeeklyBars,
+    "stream-closed-bars": ClosedWeekBars,
+    "stream-prices": LatestPrices,
+    "stream-returns": PortfolioReturns,
+    "stream-dividends": DividendNotices,
+    "stream-health": FeedHealth,
+    "stream-workbooks": WorkbookPositions,
+    "stream-queue": RunQueue,
+    "stream-outdated": OutdatedRuns,
+}
 
 # The option for each parameter that a job can have.
 OPTIONS = {
@@ -33,17 +51,20 @@ OPTIONS = {
     "run_date": {"required": True, "type": date.fromisoformat, "help": "date of the run, usually a Saturday"},
     "sender": {"required": True, "help": "address that the reports come from"},
     "workbook_dir": {"help": "folder of <portfolio_id>.xlsx files, to read instead of the uploads table"},
+    "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "most input files to take into one batch"},
 }
 
-STREAM_PREFIX = "stream_"
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, or else the process's own, name."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
+    function = options.pop("function")
+    if "spark" in inspect.signature(function).parameters:
+        options["spark"] = build_session()
     try:
-        options.pop("run")(**options)
+        function(**options)
     except MissingColumnsError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
@@ -52,33 +73,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotwise", description="Weekly portfolio reports and analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, described: Callable, run: Callable) -> argparse.ArgumentParser:
+    def add(name: str, function: Callable, described: object = None) -> argparse.ArgumentParser:
+        described = described or function
         command = commands.add_parser(name, help=_summary(described), description=inspect.getdoc(described))
-        command.set_defaults(run=run)
-        for parameter in inspect.signature(described).parameters:
+        command.set_defaults(function=function)
+        for parameter in inspect.signature(function).parameters:
             if parameter in OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **OPTIONS[parameter])
         return command
 
     for name, job in JOBS.items():
-        add(name, job, lambda job=job, **options: job(build_session(), **options))
-    streams = [name.removeprefix(STREAM_PREFIX) for name in named_queries() if name.startswith(STREAM_PREFIX)]
-    add("stream", _stream, _stream).add_argument("name", choices=streams)
-    query = add("query", _query, _query)
+        add(name, job)
+    for name, stream in STREAMS.items():
+        add(name, stream.run, described=stream)
+    query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--save-to", help="new folder for the result, as Parquet")
-    add("list", _list, _list)
+    add("list", _list)
     return parser
 
 
-def _stream(name: str, data_dir: str, output_dir: str) -> None:
-    """Let a streaming job process the files that have arrived since its last run."""
-    named_queries()[STREAM_PREFIX + name](build_session(), data_dir, output_dir)
-
-
-def _query(name: str, data_dir: str, save_to: str | None) -> None:
+def _query(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> None:
     """Run a named query, and save its result or show its first rows."""
-    result = named_queries()[name](build_session(), data_dir)
+    result = named_queries()[name](spark, data_dir)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -45,7 +45,9 @@ class Outputs:
         )
         self.quote_history = keyed("quote_history", MESSAGE, "trade_date", "symbol")
         self.rejected_messages = keyed("rejected_messages", f"{MESSAGE}, reason STRING", "message_id")
-        self.panel_bars = keyed("panel_bars", f"download_id BIGINT, week_start DATE, symbol STRING, {BAR}", "download_id")
+        self.panel_bars = keyed(
+            "panel_bars", f"download_id BIGINT, week_start DATE, symbol STRING, {BAR}", "download_id"
+        )
         self.rejected_panels = keyed(
             "rejected_panels", "download_id BIGINT, portfolio_id BIGINT, reason STRING", "download_id"
         )

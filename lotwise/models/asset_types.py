@@ -1,6 +1,6 @@
 """A ticker's asset type, told from how it trades and pays, never from how it is spelt."""
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ HOLD_OUT_EVERY = 5
 MAX_MOVE = 0.1
 
 
-def classify_asset_types(positions: DataFrame, quotes: DataFrame, seed: int = 0) -> DataFrame:
-    """Each ticker's commonest type as `label`, and the type `predicted` by a random forest.
+def classify_asset_types(positions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each ticker's commonest type as `label`, and the type `predicted` by a logistic regression.
 
-    Every fifth ticker is `held_out`: the forest never sees its label, so those rows measure its accuracy.
+    Every fifth ticker is `held_out`: the model never sees its label, so those rows measure its accuracy.
     """
     tickers = materialize(_labels(positions).join(trading_features(quotes), "ticker").withColumn("one", F.lit(1)))
     numbered = running_totals(tickers, [], ["ticker"], {"place": "one"})
@@ -33,8 +33,8 @@ def classify_asset_types(positions: DataFrame, quotes: DataFrame, seed: int = 0)
     if examples.isEmpty():
         predicted = examples.withColumn("prediction", F.col("label"))
     else:
-        forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=seed)
-        predicted = forest.fit(examples.where("NOT held_out")).transform(examples)
+        classifier = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30)
+        predicted = classifier.fit(examples.where("NOT held_out")).transform(examples)
     return predicted.select("ticker", _name("label").alias("label"), "held_out", _name("prediction").alias("predicted"))
 
 
@@ -64,7 +64,7 @@ def trading_features(quotes: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(
             F.avg(F.abs(move)).alias("mean_move"),
-            *(ratio(F.covar_pop(move, index), F.stddev_pop(move) * F.stddev_pop(index)).alias(index) for index in INDICES),
+            *(_correlation("move", index).alias(index) for index in INDICES),
         )
         .withColumn("home_bias", F.col("bvsp") - F.col("dji"))
     )
@@ -80,5 +80,10 @@ def _labels(positions: DataFrame) -> DataFrame:
     return counted.select("ticker", (F.array_position("votes", F.array_max("votes")) - 1).alias("label"))
 
 
+def _correlation(x: str, y: str) -> Column:
+    """Like `corr`, but null instead of an error for a constant series."""
+    return ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def _name(place: str) -> Column:
     return F.get(F.lit(LABELS), F.col(place).cast("int"))

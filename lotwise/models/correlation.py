@@ -71,15 +71,17 @@ def _candidates(series: DataFrame, symbols: int, threshold: float, seed: int) ->
     entries = hashed.select(F.struct("symbol", "sketch").alias("entry"), F.posexplode("codes").alias(*bucket))
     shared = entries.groupBy(bucket).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     tiles = materialize(cut_into_tiles(join_lookup(entries, shared, bucket), bucket, "entry", "size"))
-    pairs = pairs_inside_tiles(tiles.select("members")).union(pairs_between_tiles(tiles, bucket).select("first", "second"))
+    between = pairs_between_tiles(tiles, bucket).select("first", "second")
+    pairs = pairs_inside_tiles(tiles.select("members")).union(between)
     distance = F.expr(
         " + ".join(f"bit_count(first.sketch[{word}] ^ second.sketch[{word}])" for word in range(SKETCH_WORDS))
     )
-    return pairs.where(distance <= max_distance).select("first.symbol", "second.symbol").toDF("first", "second").distinct()
+    return pairs.where(distance <= max_distance).selectExpr("first.symbol first", "second.symbol second").distinct()
 
 
 def _hash_series(series: DataFrame, tables: int, planes: int, seed: int) -> DataFrame:
     """Each symbol's bucket in every table as `codes`, and its `sketch`. Tasks draw the same planes from `seed`."""
+    columns = ["symbol", "sketch", "codes"]
     projections = SKETCH_BITS + tables * planes
     rows_per_chunk = max(1, PROJECTIONS_PER_CHUNK // projections)
 
@@ -94,6 +96,6 @@ def _hash_series(series: DataFrame, tables: int, planes: int, seed: int) -> Data
                 sides = matrix @ normals > 0
                 sketches = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
                 codes = sides[:, SKETCH_BITS:].reshape(-1, tables, planes) @ (1 << np.arange(planes))
-                yield pa.record_batch({"symbol": chunk["symbol"], "sketch": to_lists(sketches), "codes": to_lists(codes)})
+                yield pa.record_batch([chunk["symbol"], to_lists(sketches), to_lists(codes)], names=columns)
 
     return series.mapInArrow(hash_rows, "symbol STRING, sketch ARRAY<BIGINT>, codes ARRAY<BIGINT>")

@@ -21,7 +21,7 @@ MIN_TICKERS_TO_HIDE = 5
 
 # Imaginary holders with average taste, added to every ticker so that a few holders prove little.
 PRIOR_HOLDERS = 20
-MIN_AFFINITY = 0.03
+MIN_AFFINITY = 0.08
 
 
 def hide_one_holding(positions: DataFrame, quotes: DataFrame) -> DataFrame:

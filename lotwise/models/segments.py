@@ -33,7 +33,7 @@ def asset_mix(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 def portfolio_segments(mix: DataFrame, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
     """Add `segment`, from 1, to an `asset_mix`. K-means can settle badly, so the best of some starts is kept."""
     shares = [column for column in mix.columns if column != "portfolio_id"]
-    points = materialize(mix.withColumn("features", array_to_vector(F.array(*shares))).hint("rebalance", "portfolio_id"))
+    points = materialize(mix.withColumn("features", array_to_vector(F.array(shares))))
     if points.isEmpty():
         return mix.withColumn("segment", F.lit(1))
     models = (KMeans(k=segments, seed=seed, maxIter=100, tol=SETTLED).fit(points) for seed in range(starts))

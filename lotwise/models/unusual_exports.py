@@ -40,7 +40,8 @@ def unusual_exports(sheet_rows: DataFrame, quotes: DataFrame, suspect_score: flo
     own_past = own_past.rowsBetween(Window.unboundedPreceding, -1)
     # An earlier export can widen the norm, but a suspect one no more than a barely acceptable one.
     excess = F.least(F.greatest(F.col("size") / F.col("common"), F.lit(1.0)), F.lit(suspect_score)) - 1
-    usual = F.col("common") * (1 + or_zero(F.sum(excess).over(own_past)) / (PRIOR_EXPORTS + F.count("*").over(own_past)))
+    habit = or_zero(F.sum(excess).over(own_past)) / (PRIOR_EXPORTS + F.count("*").over(own_past))
+    usual = F.col("common") * (1 + habit)
     findings = F.collect_list(F.when(F.col("score") >= suspect_score, F.struct("score", "signal")))
     return (
         signals.join(F.broadcast(norms), "signal")
@@ -62,14 +63,14 @@ def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     lots = materialize(typed_lots(sheet_rows, "account_no", "status"))
     calendar = export_calendar(lots)
-    counts = lots.groupBy(EXPORT).agg(F.count("*").alias("rows"), F.count_if(F.col("status") != "ok").alias("unreadable"))
+    unreadable = F.count_if(F.col("status") != "ok").alias("unreadable")
+    exports = lots.groupBy(EXPORT).agg(F.count("*").alias("rows"), unreadable)
     values = (
         merge_lots(lots, "export_date")
         .join(latest_prices(quotes), "ticker")
         .groupBy(EXPORT)
         .agg(F.sum(F.abs("quantity") * F.col("price")).alias("worth"))
     )
-    exports = counts
     for facts in (values, _first_seen(lots, "ticker"), _first_seen(lots, "account_no"), _lost_rows(lots, calendar)):
         exports = exports.join(facts, EXPORT, "left")
 

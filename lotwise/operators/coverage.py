@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
-from lotwise.functions.text import INDICES, is_deliverable, is_filled, tidy_ticker, to_symbol
+from lotwise.functions.text import INDICES, is_deliverable, is_filled, tidy_ticker, to_symbol, to_ticker
 from lotwise.operators.bars import adjust_prices, by_ticker, resample_weeks
 from lotwise.operators.holdings import held_tickers, merge_lots
 from lotwise.operators.skew import join_lookup
 
+# The exchange lists odd lots under the ticker with an F after its final digit.
+ODD_LOT_MARK = r"(?<=[0-9])F\z"
+
 
 def held_symbols(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The one download list for all portfolios: held symbols and the indices, with where each history ends."""
@@ -58,6 +61,37 @@ def unpriced_holdings(
     return join_lookup(merge_lots(positions), reasons, "ticker").select("portfolio_id", "ticker", "lots", "reason")
 
 
+def ticker_repairs(positions: DataFrame, quotes: DataFrame, resolved_changes: DataFrame) -> DataFrame:
+    """The quoted ticker that each held but never quoted one stands for, and how many lots that would recover.
+
+    Three repairs are tried, each on top of the one before: `spelling` (spaces, case, the provider's suffix),
+    `odd_lot` and `renamed`. The first to reach a quoted ticker counts. They are proposals: reports match tickers
+    exactly until the holdings are corrected.
+    """
+    quoted = by_ticker(quotes.select("symbol").distinct())
+    successors = resolved_changes.select(F.col("old_ticker").alias("odd_lot"), F.col("final_ticker").alias("renamed"))
+    repairs = ["spelling", "odd_lot", "renamed"]
+    attempts = (
+        merge_lots(positions)
+        .groupBy("ticker")
+        .agg(F.sum("lots").alias("lots"), F.count("*").alias("portfolios"))
+        .join(quoted, "ticker", "left_anti")
+        .withColumn("spelling", to_ticker(tidy_ticker("ticker")))
+        .withColumn("odd_lot", F.regexp_replace("spelling", ODD_LOT_MARK, ""))
+        .join(successors, "odd_lot", "left")
+        .select("ticker", "lots", "portfolios", F.posexplode(F.array(repairs)).alias("attempt", "quoted_ticker"))
+    )
+    return (
+        join_lookup(attempts, quoted.toDF("quoted_ticker"), "quoted_ticker")
+        .groupBy("ticker", "lots", "portfolios")
+        .agg(
+            F.min_by("quoted_ticker", "attempt").alias("quoted_ticker"),
+            F.get(F.lit(repairs), F.min("attempt")).alias("repair"),
+        )
+        .select("ticker", "quoted_ticker", "repair", "lots", "portfolios")
+    )
+
+
 def undeliverable_portfolios(positions: DataFrame, recipients: DataFrame) -> DataFrame:
     """The portfolios of either table whose report cannot arrive, with the first problem found."""
     held = positions.groupBy("portfolio_id").agg(F.count("*").alias("lots"), F.count("ticker").alias("tickers"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import PLAIN_NUMBER, or_zero, parse_number, parse_quantity
 from lotwise.operators.holdings import merge_lots
+from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
 # The exchange's column headers, by the name that the column has here.
@@ -155,6 +156,20 @@ def newer_snapshots(lots: DataFrame, stored: DataFrame) -> DataFrame:
     return lots.join(newer, EXPORT, "left_semi")
 
 
+def stale_positions(positions: DataFrame, lots: DataFrame) -> DataFrame:
+    """The tickers of which a portfolio's stored amount differs from that in its latest export."""
+    latest = lots.groupBy("portfolio_id").agg(F.max("export_date").alias("export_date"))
+    stored = join_lookup(merge_lots(positions), latest, "portfolio_id").withColumnRenamed("quantity", "stored_quantity")
+    exported = merge_lots(lots, "export_date").join(latest, EXPORT).withColumnRenamed("quantity", "exported_quantity")
+    sides = ["stored_quantity", "exported_quantity"]
+    return (
+        stored.unionByName(exported, allowMissingColumns=True)
+        .groupBy(*EXPORT, "ticker")
+        .agg(*(F.round(or_zero(F.sum(side)), AMOUNT_DECIMALS).alias(side) for side in sides))
+        .where(F.col("stored_quantity") != F.col("exported_quantity"))
+    )
+
+
 def holdings_changes(lots: DataFrame) -> DataFrame:
     """What was opened, closed, increased or reduced between a portfolio's consecutive exports.
 

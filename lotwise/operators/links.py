@@ -67,7 +67,8 @@ def with_affected_lots(resolved: DataFrame, positions: DataFrame) -> DataFrame:
 def linked_portfolio_groups(positions: DataFrame, recipients: DataFrame) -> DataFrame:
     """Every portfolio with the group that shared accounts and addresses connect it to, and the group's size."""
     accounts = positions.select("portfolio_id", "broker", "account_no").dropna().distinct()
-    links = _links_to_first(accounts, ["broker", "account_no"]).union(_links_to_first(addresses(recipients), ["address"]))
+    by_account = _links_to_first(accounts, ["broker", "account_no"])
+    links = by_account.union(_links_to_first(addresses(recipients), ["address"]))
     components = connected_components(links)
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = join_lookup(components, groups, "component").withColumnRenamed("node", "portfolio_id")

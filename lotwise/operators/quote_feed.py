@@ -74,7 +74,8 @@ def touched_bars(messages: DataFrame) -> DataFrame:
 
 def quotes_of_bars(quotes: DataFrame, bar_keys: DataFrame) -> DataFrame:
     """The quotes of the symbols and weeks in `bar_keys`."""
-    return quotes.withColumn("week_start", week_of("trade_date")).join(bar_keys, BAR_KEY, "left_semi").drop("week_start")
+    dated = quotes.withColumn("week_start", week_of("trade_date"))
+    return dated.join(bar_keys, BAR_KEY, "left_semi").drop("week_start")
 
 
 def corrected_bars(quotes: DataFrame, winners: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def restated_portfolio_returns(positions: DataFrame, quotes: DataFrame, messages
         .join(corrected_bars(quotes, winners).select(*BAR_KEY, measures.alias("new")), BAR_KEY, "full")
         .withColumn("new", F.coalesce("new", F.when(F.col("is_touched").isNull(), F.col("old"))))
     )
-    flat = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("old", "new") for name in ("return_pct", "close"))
-    market = Market(by_ticker(versions).select("ticker", "week_start", *flat))
+    flat = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in ("return_pct", "close"))
+    market = Market(by_ticker(versions).selectExpr("ticker", "week_start", *flat))
     return (
         market.join_by_portfolio(merge_lots(positions))
         .groupBy(REPORT_KEY)

@@ -1,20 +1,17 @@
-"""Requests for a report: the jobs that they ask for, and which of their answers later quotes made stale."""
+"""Requests for a report: the jobs that they ask for, and their answers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import epoch_micros, report_window, runs_that_see
-from lotwise.functions.text import is_filled
-from lotwise.operators.bars import by_ticker
-from lotwise.operators.ranking import running_totals
-from lotwise.workspace import materialize
+from lotwise.functions.dates import report_window, runs_that_see
+from lotwise.functions.display import format_period
+from lotwise.functions.text import INDICES, is_filled
+from lotwise.operators.bars import index_bars, indices_side_by_side, weekly_bars
+from lotwise.operators.holdings import merge_lots
+from lotwise.operators.valuation import position_value, sum_returns, weekly_market
 
 REQUEST = ["portfolio_id", "run_date"]
 
-# A quote that comes later than this after a request no longer counts against its report.
-STALE_WITHIN_HOURS = 168
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def with_run_date(runs: DataFrame) -> DataFrame:
     """Add `run_date`, the day on which the report was requested."""
@@ -26,7 +23,7 @@ def run_queue(runs: DataFrame, recipients: DataFrame) -> DataFrame:
     first = F.min(F.struct("requested_at", "run_id", "sender")).alias("first")
     jobs = with_run_date(runs).distinct().groupBy(REQUEST).agg(first, F.count("*").alias("requests"))
     start, end = report_window("run_date")
-    status = F.when(~is_filled("recipient"), "no_recipient").when(~is_filled("first.sender"), "no_sender").otherwise("ready")
+    problem = F.when(~is_filled("recipient"), "no_recipient").when(~is_filled("first.sender"), "no_sender")
     return jobs.join(recipients, "portfolio_id", "left").select(
         *REQUEST,
         "first.run_id",
@@ -35,51 +32,34 @@ def run_queue(runs: DataFrame, recipients: DataFrame) -> DataFrame:
         end.alias("period_end"),
         "first.sender",
         "recipient",
-        status.alias("status"),
+        problem.otherwise("ready").alias("status"),
     )
 
 
-def outdated_runs(runs: DataFrame, messages: DataFrame, held: DataFrame) -> DataFrame:
-    """The runs for whose window and holdings a quote arrived in the week after the request.
+def requested_run_returns(runs: DataFrame, positions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Portfolio and index returns over the five-day window of each request, per week that it touches.
 
-    `held` has the distinct `portfolio_id, ticker` pairs. A popular ticker has many holders and many messages,
-    so runs are not joined to messages. A quote's messages are counted along time instead, and each run reads
-    that count twice: at its request and a week later.
+    Bars are built once per run date, and a portfolio is valued once per run date however often it asks.
     """
-    quote = ["ticker", "trade_date"]
-    horizon = STALE_WITHIN_HOURS * MICROS_PER_HOUR
-    # A window ends before the run date, so a message received on its own trade date precedes every request.
-    arrivals = (
-        by_ticker(messages.where(F.col("received_at").cast("date") > F.col("trade_date")))
-        .select(*quote, epoch_micros("received_at").alias("at"), F.col("message_id").alias("id"))
-        .distinct()
-    )
-    updated = (
-        arrivals.groupBy(quote)
-        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-        .withColumn("run_date", F.explode(runs_that_see("trade_date")))
-    )
-    runs = with_run_date(runs).select(*REQUEST, F.col("run_id").alias("id"), epoch_micros("requested_at").alias("at"))
-    at = F.col("at")
-    readings = (
-        held.join(runs.select(REQUEST).distinct(), "portfolio_id")
-        .join(updated, ["ticker", "run_date"])
-        .join(runs.distinct(), REQUEST)
-        .where((F.col("last_at") > at) & (F.col("first_at") <= at + horizon))
-        .select(*quote, "id", "portfolio_id", F.stack(F.lit(2), at, F.lit(-1), at + horizon, F.lit(1)).alias("at", "sign"))
+    view = ["run_date", "week_start"]
+    runs = with_run_date(runs).select("run_id", *REQUEST)
+    seen = quotes.withColumn("run_date", F.explode(runs_that_see("trade_date"))).join(
+        F.broadcast(runs.select("run_date").distinct()), "run_date", "left_semi"
     )
-    timeline = arrivals.unionByName(readings, allowMissingColumns=True)
-    timeline = materialize(timeline.withColumn("arrived", F.col("sign").isNull().cast("int")))
+    market = weekly_market(weekly_bars(seen, by=["run_date"]), "run_date")
+    holdings = merge_lots(positions).join(runs.select(REQUEST).distinct(), "portfolio_id")
+    valued = position_value(market.join(holdings, ["ticker", "run_date"]))
+    indices = indices_side_by_side(index_bars(seen, by=["run_date"]), view, "return_pct")
     return (
-        running_totals(timeline, quote, ["at", F.desc("arrived"), "id"], {"so_far": "arrived"})
-        .where(F.col("arrived") == 0)
-        .groupBy(F.col("id").alias("run_id"), "portfolio_id", *quote)
-        .agg(F.sum(F.col("sign") * F.col("so_far")).alias("messages"))
-        .where(F.col("messages") > 0)
-        .groupBy("run_id", "portfolio_id")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.count_distinct("ticker").alias("symbols"),
-            F.min("trade_date").alias("first_trade_date"),
+        runs.distinct()
+        .join(sum_returns(valued, [*REQUEST, "week_start"]), REQUEST)
+        .join(F.broadcast(indices), view, "left")
+        .select(
+            "run_id",
+            "week_start",
+            "portfolio_id",
+            format_period(*report_window("run_date")).alias("period"),
+            "return_pct",
+            *(F.col(index).alias(f"{index}_pct") for index in INDICES),
         )
     )

@@ -5,16 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import report_window, runs_that_see
-from lotwise.functions.display import format_period
 from lotwise.functions.numbers import or_zero
-from lotwise.functions.text import INDICES
-from lotwise.operators.bars import by_ticker, index_bars, indices_side_by_side, weekly_bars
+from lotwise.operators.bars import by_ticker
 from lotwise.operators.exports import dated_holdings
-from lotwise.operators.holdings import merge_lots, sized_holdings
+from lotwise.operators.holdings import sized_holdings
 from lotwise.operators.market import Market
 from lotwise.operators.prices import payments, prices_as_of, trading_days
-from lotwise.operators.valuation import REPORT_KEY, position_value, sum_returns, value_holdings, weekly_market
+from lotwise.operators.valuation import REPORT_KEY, sum_returns, value_holdings, weekly_market
 
 # The weekly rate is looked for between minus and plus this bound, if the balance at the two ends is at least
 # a cent away from zero on opposite sides.
@@ -23,36 +20,6 @@ MIN_BALANCE = 0.01
 BISECTIONS = 32
 
 
-def requested_run_returns(runs: DataFrame, positions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Portfolio and index returns over the five-day window of each request, per week that it touches.
-
-    Bars are built once per run date, and a portfolio is valued once per run date however often it asks.
-    """
-    request = ["portfolio_id", "run_date"]
-    view = ["run_date", "week_start"]
-    runs = runs.select("run_id", "portfolio_id", F.col("requested_at").cast("date").alias("run_date"))
-    seen = quotes.withColumn("run_date", F.explode(runs_that_see("trade_date"))).join(
-        F.broadcast(runs.select("run_date").distinct()), "run_date", "left_semi"
-    )
-    market = weekly_market(weekly_bars(seen, by=["run_date"]), "run_date")
-    holdings = merge_lots(positions).join(runs.select(request).distinct(), "portfolio_id")
-    valued = position_value(market.join(holdings, ["ticker", "run_date"]))
-    indices = indices_side_by_side(index_bars(seen, by=["run_date"]), view, "return_pct")
-    return (
-        runs.distinct()
-        .join(sum_returns(valued, [*request, "week_start"]), request)
-        .join(F.broadcast(indices), view, "left")
-        .select(
-            "run_id",
-            "week_start",
-            "portfolio_id",
-            format_period(*report_window("run_date")).alias("period"),
-            "return_pct",
-            *(F.col(index).alias(f"{index}_pct") for index in INDICES),
-        )
-    )
-
-
 def point_in_time_returns(lots: DataFrame, bars: DataFrame) -> DataFrame:
     """Weekly returns from the export that was the portfolio's latest when each week began."""
     week = F.col("week_start")

@@ -34,7 +34,7 @@ def rolling_volatility(quotes: DataFrame) -> DataFrame:
     The fading variance is a recurrence. Divided by `FADE ** day` it is a plain running sum, which a window can
     compute. The count of days starts again with every era so that the divisor stays in range.
     """
-    recent = by_date().rowsBetween(1 - VOLATILITY_DAYS, Window.currentRow)
+    deviation = F.stddev_samp("daily_return").over(by_date().rowsBetween(1 - VOLATILITY_DAYS, Window.currentRow))
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     era_so_far = Window.partitionBy("symbol", "era").orderBy("trade_date")
     day, fade = F.col("day"), F.pow(FADE, "day_of_era")
@@ -42,7 +42,7 @@ def rolling_volatility(quotes: DataFrame) -> DataFrame:
     era_before = F.last(F.when(F.col("day_of_era") == ERA_DAYS - 1, F.col("within_era")), ignorenulls=True)
     return (
         daily_returns(quotes)
-        .withColumns({"day": F.row_number().over(by_date()) - 1, "deviation": F.stddev_samp("daily_return").over(recent)})
+        .withColumns({"day": F.row_number().over(by_date()) - 1, "deviation": deviation})
         .withColumns({"era": F.floor(day / ERA_DAYS), "day_of_era": day % ERA_DAYS})
         .withColumn("within_era", fade * F.sum(weighted_square / fade).over(era_so_far))
         .withColumn("variance", F.col("within_era") + FADE * fade * or_zero(era_before.over(earlier)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import holdings as jobs
-from lotwise.operators import exports, links
-from lotwise.plans.inputs import exported_lots
+from lotwise.operators import coverage, exports, links
+from lotwise.plans.inputs import exported_lots, positions_and_quotes
 from lotwise.sources.tables import POSITIONS, SHEET_ROWS, TICKER_CHANGES
 from lotwise.workspace import scratch_folder
 
@@ -43,3 +43,14 @@ def resolve_ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's code for every retired ticker, and how many lots still carry the old one."""
     resolved = links.resolve_ticker_changes(TICKER_CHANGES.read(spark, data_dir))
     return links.with_affected_lots(resolved, POSITIONS.read(spark, data_dir))
+
+
+def ticker_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quoted ticker that each misspelt, odd-lot or renamed one stands for, so that its lots can be priced."""
+    resolved = links.resolve_ticker_changes(TICKER_CHANGES.read(spark, data_dir))
+    return coverage.ticker_repairs(*positions_and_quotes(spark, data_dir), resolved)
+
+
+def stale_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored holdings, on which reports rest, disagree with the portfolio's latest export."""
+    return exports.stale_positions(POSITIONS.read(spark, data_dir), exported_lots(spark, data_dir))

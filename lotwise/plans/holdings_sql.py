@@ -36,7 +36,8 @@ WITH {EXPORTS}
 SELECT portfolio_id, ticker, sheet AS asset_type, quantity, export_date
 FROM export_lots JOIN exports USING (portfolio_id, export_date) WHERE next_date IS NULL
 UNION ALL
-SELECT portfolio_id, ticker, asset_type, {finite("quantity")}, NULL FROM positions ANTI JOIN exports USING (portfolio_id)"""
+SELECT portfolio_id, ticker, asset_type, {finite("quantity")}, NULL
+FROM positions ANTI JOIN exports USING (portfolio_id)"""
 
 HOLDINGS_CHANGES_SQL = f"""
 WITH {_AMOUNTS}
@@ -75,3 +76,36 @@ SELECT old_ticker, CASE WHEN loops THEN 'cycle' WHEN reached IS NULL THEN 'delis
        CASE WHEN NOT loops THEN len(visited)::INTEGER END AS hops,
        (SELECT count(*) FROM positions WHERE ticker = old_ticker) AS lots
 FROM ends"""
+
+TICKER_REPAIRS_SQL = rf"""
+WITH quoted AS (SELECT DISTINCT symbol FROM daily_quotes),
+unknown AS (
+    SELECT ticker, count(*) AS lots, count(DISTINCT portfolio_id) AS portfolios,
+           translate(ticker, 'abcdefghijklmnopqrstuvwxyz ' || chr(160), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidied,
+           regexp_replace(tidied, '[.]SA$', '') AS spelling, regexp_replace(spelling, '([0-9])F$', '\1') AS odd_lot
+    FROM positions WHERE ticker || '.SA' NOT IN (FROM quoted) GROUP BY ticker
+)
+SELECT ticker,
+       CASE WHEN spelling || '.SA' IN (FROM quoted) THEN spelling WHEN odd_lot || '.SA' IN (FROM quoted) THEN odd_lot
+            WHEN final_ticker || '.SA' IN (FROM quoted) THEN final_ticker END AS quoted_ticker,
+       CASE WHEN spelling || '.SA' IN (FROM quoted) THEN 'spelling'
+            WHEN odd_lot || '.SA' IN (FROM quoted) THEN 'odd_lot' ELSE 'renamed' END AS repair,
+       unknown.lots, portfolios
+FROM unknown LEFT JOIN ({RESOLVE_TICKER_CHANGES_SQL}) ON old_ticker = odd_lot
+WHERE quoted_ticker IS NOT NULL"""
+
+STALE_POSITIONS_SQL = f"""
+WITH {EXPORTS},
+latest AS (SELECT portfolio_id, export_date FROM exports WHERE next_date IS NULL),
+kept AS (
+    SELECT portfolio_id, export_date, ticker, sum({finite("quantity")}) AS amount
+    FROM positions JOIN latest USING (portfolio_id) GROUP BY ALL
+),
+sent AS (
+    SELECT portfolio_id, export_date, ticker, sum(quantity) AS amount
+    FROM export_lots JOIN latest USING (portfolio_id, export_date) GROUP BY ALL
+)
+SELECT portfolio_id, export_date, ticker, round(coalesce(kept.amount, 0), 6) AS stored_quantity,
+       round(coalesce(sent.amount, 0), 6) AS exported_quantity
+FROM kept FULL JOIN sent USING (portfolio_id, export_date, ticker)
+WHERE ticker IS NOT NULL AND stored_quantity <> exported_quantity"""

@@ -94,7 +94,8 @@ worst AS (
     SELECT portfolio_id, -sum(exposure * coalesce(daily_return, 0)) AS loss
     FROM exposures CROSS JOIN history LEFT JOIN daily_returns USING (symbol, trade_date)
     GROUP BY portfolio_id, trade_date
-    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY loss DESC) <= (SELECT ceil(count(*) / 20) FROM history)
+    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY loss DESC)
+        <= (SELECT ceil(count(*) / 20) FROM history)
 )
 SELECT * FROM (SELECT portfolio_id, sum(exposure) AS exposure FROM exposures GROUP BY ALL)
 LEFT JOIN (SELECT portfolio_id, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall FROM worst GROUP BY ALL)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import reporting
-from lotwise.operators import coverage, rendering, reports, statements, valuation
+from lotwise.operators import coverage, rendering, reports, requests, valuation
 from lotwise.operators.bars import quotes_in_window
 from lotwise.operators.valuation import REPORT_KEY
 from lotwise.plans import RUN_DATE, SENDER
@@ -78,7 +78,7 @@ def holdings_collapsed_by_value(spark: SparkSession, data_dir: str) -> DataFrame
 
 def requested_run_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio and index returns over each report request's own five-day window."""
-    return statements.requested_run_returns(REPORT_RUNS.read(spark, data_dir), *positions_and_quotes(spark, data_dir))
+    return requests.requested_run_returns(REPORT_RUNS.read(spark, data_dir), *positions_and_quotes(spark, data_dir))
 
 
 def unpriced_holdings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

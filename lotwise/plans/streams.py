@@ -2,68 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.sources.tables import POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS, WORKBOOKS
 from lotwise.streaming.closed_weeks import ClosedWeekBars
-from lotwise.streaming.quotes import DividendNotices, FeedHealth, LatestPrices, PortfolioReturns, WeeklyBars
+from lotwise.streaming.feed_health import FeedHealth
+from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
 from lotwise.streaming.requests import OutdatedRuns, RunQueue
 from lotwise.streaming.uploads import WorkbookPositions
 from lotwise.workspace import scratch_folder
 
 
-def stream_weekly_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly bars kept current from the quote feed, the open week included."""
-    job = WeeklyBars(spark, _folder(spark, output_dir, "current_bars"))
-    return job.catch_up(QUOTE_FEED.stream(spark, data_dir))
+    return WeeklyBars.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_closed_week_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_closed_week_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly bars published once, as final, after a day's grace for late quotes."""
-    job = ClosedWeekBars(spark, _folder(spark, output_dir, "closed_week_bars"))
-    return job.catch_up(QUOTE_FEED.stream(spark, data_dir))
+    return ClosedWeekBars.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest close and daily change."""
-    job = LatestPrices(spark, _folder(spark, output_dir, "latest_prices"))
-    return job.catch_up(QUOTE_FEED.stream(spark, data_dir))
+    return LatestPrices.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_portfolio_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's week-to-date value and return."""
-    job = PortfolioReturns(spark, _folder(spark, output_dir, "current_returns"), POSITIONS.read(spark, data_dir))
-    return job.catch_up(QUOTE_FEED.stream(spark, data_dir))
+    return PortfolioReturns.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_dividend_notices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dividend_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice to each holder of each dividend in the feed."""
-    job = DividendNotices(spark, _folder(spark, output_dir, "dividend_notices"), POSITIONS.read(spark, data_dir))
-    return job.catch_up(QUOTE_FEED.stream(spark, data_dir))
+    return DividendNotices.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's redeliveries, broken messages and lateness, hour by hour."""
-    job = FeedHealth(spark, _folder(spark, output_dir, "feed_health"))
-    return job.catch_up(QUOTE_FEED.stream(spark, data_dir))
+    return FeedHealth.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_workbook_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_workbook_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current holdings from each portfolio's newest readable workbook."""
-    job = WorkbookPositions(spark, _folder(spark, output_dir, "workbook_positions"))
-    return job.catch_up(WORKBOOKS.stream(spark, data_dir))
+    return WorkbookPositions.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_run_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_run_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report requests as a queue with one addressed job per portfolio and run date."""
-    job = RunQueue(spark, _folder(spark, output_dir, "run_queue"), RECIPIENTS.read(spark, data_dir))
-    return job.catch_up(REPORT_RUNS.stream(spark, data_dir))
+    return RunQueue.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
-def stream_outdated_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_outdated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that went stale because quotes for their window came after the request."""
-    job = OutdatedRuns(spark, _folder(spark, output_dir, "outdated_runs"), POSITIONS.read(spark, data_dir))
-    return job.catch_up(job.both_streams(REPORT_RUNS.stream(spark, data_dir), QUOTE_FEED.stream(spark, data_dir)))
-
-
-def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Under `output_dir` a job resumes where it stopped; without one it starts from nothing."""
-    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
+    return OutdatedRuns.run(spark, data_dir, scratch_folder(spark, "stream"))

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one key compress far better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Holdings are narrow rows that multiply by weeks, so a partition of few bytes can be a lot of work.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,8 +28,8 @@ class InputTable:
         return spark.read.schema(self.schema(*also)).parquet(self._path(data_dir)).select(*self._needed(also))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read the table's files as a stream, oldest first."""
-        self._check(spark, data_dir, ())
+        """Read the table's files as a stream, oldest first. Its folder need not hold any yet."""
+        self._check(spark, data_dir, (), may_be_empty=True)
         reader = spark.readStream.schema(self.schema())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,10 +42,15 @@ class InputTable:
     def _needed(self, also: tuple[str, ...]) -> list[str]:
         return [column for column in self.columns if column not in self.optional or column in also]
 
-    def _check(self, spark: SparkSession, data_dir: str, also: tuple[str, ...]) -> None:
+    def _check(self, spark: SparkSession, data_dir: str, also: tuple[str, ...], may_be_empty: bool = False) -> None:
         """Fail early: Spark would fill a declared column that the files lack with nulls."""
         path = self._path(data_dir)
-        stored = {column.lower() for column in spark.read.parquet(path).columns}
+        try:
+            stored = {column.lower() for column in spark.read.parquet(path).columns}
+        except AnalysisException as error:
+            if may_be_empty and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
         missing = [column for column in self._needed(also) if column not in stored]
         if missing:
             raise MissingColumnsError(f"Table {self.name} at {path} has no column {', '.join(missing)}")

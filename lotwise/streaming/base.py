@@ -1,39 +1,62 @@
 """How a streaming job is started and resumed.
 
-Most jobs here must accept a message however late it comes, so no watermark could ever shrink their state. They
-keep it in tables instead of Spark's state store: a batch is appended to a journal that is partitioned by week,
-the results that it touches are computed anew from the journal, and they are upserted by key. Repeating any of
-these steps changes nothing, so the batch that Spark replays after a stop is neither lost nor counted twice.
+Most jobs here must accept a message however late it comes, so no watermark could ever shrink their state. They keep
+it in tables instead of Spark's state store: a batch is appended to a journal that is partitioned by week, the results
+that it touches are computed anew from those weeks, and they are upserted by key. Repeating any of these steps changes
+nothing, so the batch that Spark replays after a stop is neither lost nor counted twice.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotwise.functions.dates import week_of
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WEEK, WeeklyTable
+from lotwise.sources.tables import InputTable
 
 
-class Journal(WeeklyTable):
-    """An append-only table of input rows by week. A replayed batch is in it twice, which its readers must tolerate."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        super().__init__(spark, path, f"{columns}, {WEEK} DATE", (WEEK,))
-
-    def record(self, arrived: DataFrame, weeks_of: DataFrame | None = None) -> DataFrame:
-        """Append `arrived`, and return it with the earlier rows of its weeks, or of the weeks in `weeks_of`."""
-        earlier = self.read_weeks_of(arrived if weeks_of is None else weeks_of)
-        self.append(arrived)
-        return earlier.union(self._conform(arrived))
+class StreamJob(ABC):
+    """A streaming job that keeps its result, its state and its checkpoint in `<output_dir>/<NAME>`.
 
+    A subclass declares its result's `COLUMNS`, the tables that are `STREAMED`, and the `FIXED` tables that its
+    constructor takes after the output folder.
+    """
 
-class StreamJob(ABC):
-    """A streaming job that keeps its result, its state and its checkpoint under one shared `folder`."""
+    NAME: str
+    COLUMNS: str
+    STREAMED: tuple[InputTable, ...]
+    FIXED: tuple[InputTable, ...] = ()
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{output_dir}/{self.NAME}"
+
+    @classmethod
+    def run(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str,
+        every: str | None = None,
+        files_per_batch: int | None = None,
+    ) -> DataFrame:
+        """Process the files of `data_dir` that arrived since the last run, and return the result.
+
+        With `every`, such as "1 minute", the job keeps looking for new files until it is stopped. Several streamed
+        tables are read as one stream, so that one checkpoint covers them all.
+        """
+        job = cls(spark, output_dir, *(table.read(spark, data_dir) for table in cls.FIXED))
+        streams = (table.stream(spark, data_dir, files_per_batch) for table in cls.STREAMED)
+        job.start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), every).awaitTermination()
+        return job.result()
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint, on any streaming source that has the columns of the streamed tables."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,26 +66,15 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream's transformation and sink."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Runs a batch `every` so often, or else ends when the input is used up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all input that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
-
 
 class UpsertJob(StreamJob):
-    """A job that merges each batch into a keyed table, declared by `COLUMNS` and `KEY`."""
+    """A job that merges each batch into a table by its `KEY`."""
 
-    COLUMNS: str
     KEY: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.COLUMNS, self.KEY)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.table = KeyedTable(spark, f"{self.folder}/table", self.COLUMNS, self.KEY)
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,3 +85,24 @@ class UpsertJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.merge)
+
+
+class Journal:
+    """An append-only table of input rows, by the week of the date column `dated_by`.
+
+    A replayed batch is in it twice, so whoever reads it must tolerate repeated rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, dated_by: str):
+        self.table = WeeklyTable(spark, path, f"{columns}, {WEEK} DATE", (WEEK,))
+        self.dated_by = dated_by
+
+    def record(self, arrived: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """Append `arrived` and return it with the earlier rows of its weeks, or of the weeks of `wanted`."""
+        arrived = self._in_week(arrived).select(self.table.schema.names)
+        earlier = self.table.read_weeks_of(arrived if wanted is None else self._in_week(wanted))
+        self.table.append(arrived)
+        return earlier.union(arrived)
+
+    def _in_week(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(WEEK, week_of(self.dated_by))

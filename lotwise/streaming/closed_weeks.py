@@ -8,6 +8,7 @@ from lotwise.functions.dates import WEEKDAYS, epoch_micros, is_weekday, week_of
 from lotwise.functions.numbers import or_zero
 from lotwise.operators.bars import BAR_KEY, BAR_MEASURES, adjust_prices, drop_incomplete_bars, weekly_return
 from lotwise.operators.quote_feed import VERSION, has_quote_key, null_non_finite
+from lotwise.sources.tables import QUOTE_FEED
 from lotwise.streaming.base import StreamJob
 
 # A week closes at midnight, this many days after its Monday: a day's grace after its Sunday.
@@ -50,8 +51,10 @@ def closed_week_bars(messages: DataFrame) -> DataFrame:
 
 
 class ClosedWeekBars(StreamJob):
-    """Appends `closed_week_bars` to a Parquet table, exactly once. Its state holds the open weeks only."""
+    """Append each final weekly bar to a plain Parquet table, exactly once. The state holds open weeks only."""
 
+    NAME = "closed_week_bars"
+    STREAMED = (QUOTE_FEED,)
     COLUMNS = "symbol STRING, week_start DATE, open DOUBLE, close DOUBLE, dividends DOUBLE, return_pct DOUBLE"
 
     def result(self) -> DataFrame:

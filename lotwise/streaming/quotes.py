@@ -5,14 +5,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import is_weekday, week_of
-from lotwise.functions.numbers import is_positive
+from lotwise.functions.dates import is_weekday
 from lotwise.operators.bars import BAR_KEY, by_ticker, weekly_bars
 from lotwise.operators.holdings import long_holdings, merge_lots
 from lotwise.operators.prices import has_usable
-from lotwise.operators.quote_feed import QUOTE_KEY, has_quote_key, latest_closes, touched_bars, winning_messages
+from lotwise.operators.quote_feed import QUOTE_KEY, latest_closes, touched_bars, winning_messages
 from lotwise.operators.valuation import REPORT_KEY, sum_returns, value_holdings, weekly_market
-from lotwise.sources.tables import QUOTE_FEED
+from lotwise.sources.tables import POSITIONS, QUOTE_FEED
 from lotwise.streaming.base import Journal, UpsertJob
 from lotwise.workspace import materialize
 
@@ -20,13 +19,14 @@ from lotwise.workspace import materialize
 class QuoteJob(UpsertJob):
     """A job whose table derives from the winning message of every weekday quote."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.journal = Journal(spark, f"{folder}/messages", QUOTE_FEED.schema())
+    STREAMED = (QUOTE_FEED,)
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.journal = Journal(spark, f"{self.folder}/messages", QUOTE_FEED.schema(), dated_by="trade_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        winners = winning_messages(batch.where(is_weekday("trade_date")))
-        arrived = materialize(winners.withColumn("week_start", week_of("trade_date")))
+        arrived = materialize(winning_messages(batch.where(is_weekday("trade_date"))))
         self.update(arrived, self.journal.record(arrived))
 
     @abstractmethod
@@ -35,52 +35,59 @@ class QuoteJob(UpsertJob):
 
 
 class WeeklyBars(QuoteJob):
-    """Weekly bars, the open week included. A correction that leaves a bar incomplete removes it."""
+    """Keep weekly bars current, the open week included. A correction that leaves a bar incomplete removes it."""
 
-    COLUMNS = "symbol STRING, week_start DATE, open DOUBLE, close DOUBLE, dividends DOUBLE, return_pct DOUBLE, days INT"
+    NAME = "current_bars"
     KEY = ("week_start", "symbol")
+    COLUMNS = "symbol STRING, week_start DATE, open DOUBLE, close DOUBLE, dividends DOUBLE, return_pct DOUBLE, days INT"
 
     def update(self, arrived: DataFrame, known: DataFrame) -> None:
-        self.table.upsert(weekly_bars(winning_messages(known.join(arrived, BAR_KEY, "left_semi"))), replacing=arrived)
+        touched = touched_bars(arrived)
+        self.table.upsert(weekly_bars(winning_messages(known.join(touched, BAR_KEY, "left_semi"))), replacing=touched)
 
 
 class LatestPrices(QuoteJob):
-    """Every symbol's latest usable close and its change from the one before."""
+    """Keep every symbol's latest usable close and its change from the one before."""
 
+    NAME = "latest_prices"
+    KEY = ("symbol",)
     COLUMNS = (
-        "symbol STRING, trade_date DATE, close DOUBLE, message_id BIGINT, previous_close DOUBLE, "
-        "change_pct DOUBLE, previous_date DATE"
+        "symbol STRING, trade_date DATE, close DOUBLE, message_id BIGINT, previous_close DOUBLE, change_pct DOUBLE, "
+        "previous_date DATE"
     )
-    KEY = ("symbol",)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("previous_date")
 
     def update(self, arrived: DataFrame, known: DataFrame) -> None:
-        """A symbol's two stored days and the arrived ones decide, unless one of the two was withdrawn."""
+        """A symbol's two stored days and the arrived ones decide. Its history is read only if one was withdrawn."""
         day = [*QUOTE_KEY, "close", "message_id"]
         fresh = materialize(winning_messages(known.join(arrived, QUOTE_KEY, "left_semi")).select(day))
-        stored = self.table.read().join(arrived, "symbol", "left_semi").selectExpr(
-            "symbol", "stack(2, trade_date, close, message_id, previous_date, previous_close, NULL)"
+        stored = (
+            self.table.read()
+            .join(arrived, "symbol", "left_semi")
+            .selectExpr("symbol", "stack(2, trade_date, close, message_id, previous_date, previous_close, NULL)")
+            .toDF(*day)
         )
-        stored = stored.toDF(*day)
         days = stored.join(fresh, QUOTE_KEY, "left_anti").union(fresh)
 
         withdrawn = stored.join(fresh.where(~has_usable("close").eqNullSafe(True)), QUOTE_KEY, "left_semi")
         if not withdrawn.isEmpty():
-            histories = winning_messages(self.journal.read().join(withdrawn, "symbol", "left_semi"))
+            histories = winning_messages(self.journal.table.read().join(withdrawn, "symbol", "left_semi"))
             days = days.join(withdrawn, "symbol", "left_anti").union(histories.select(day))
         self.table.upsert(latest_closes(days), replacing=withdrawn)
 
 
 class PortfolioReturns(QuoteJob):
-    """Every portfolio's week-to-date value and return. Only the holders of a touched bar are written again."""
+    """Keep every portfolio's week-to-date value and return. Only the holders of a touched bar are written again."""
 
-    COLUMNS = "portfolio_id BIGINT, week_start DATE, lots BIGINT, total_value DOUBLE, return_pct DOUBLE"
+    NAME = "current_returns"
+    FIXED = (POSITIONS,)
     KEY = ("week_start", "portfolio_id")
+    COLUMNS = "portfolio_id BIGINT, week_start DATE, lots BIGINT, total_value DOUBLE, return_pct DOUBLE"
 
-    def __init__(self, spark: SparkSession, folder: str, positions: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
+        super().__init__(spark, output_dir)
         self.holdings = materialize(merge_lots(positions))
 
     def update(self, arrived: DataFrame, known: DataFrame) -> None:
@@ -95,64 +102,19 @@ class PortfolioReturns(QuoteJob):
 
 
 class DividendNotices(QuoteJob):
-    """A notice to each holder of each dividend. A correction replaces, or withdraws, all notices of its day."""
+    """Keep a notice for each holder of each dividend. A correction replaces or withdraws all notices of its day."""
 
-    COLUMNS = "portfolio_id BIGINT, ticker STRING, trade_date DATE, quantity DOUBLE, dividends DOUBLE, cash DOUBLE"
+    NAME = "dividend_notices"
+    FIXED = (POSITIONS,)
     KEY = ("trade_date", "ticker")
+    COLUMNS = "portfolio_id BIGINT, ticker STRING, trade_date DATE, quantity DOUBLE, dividends DOUBLE, cash DOUBLE"
 
-    def __init__(self, spark: SparkSession, folder: str, positions: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
+        super().__init__(spark, output_dir)
         self.holdings = materialize(long_holdings(positions))
 
     def update(self, arrived: DataFrame, known: DataFrame) -> None:
         paying = winning_messages(known.join(arrived, QUOTE_KEY, "left_semi")).where(has_usable("dividends"))
-        notices = self.holdings.join(by_ticker(paying), "ticker")
-        self.table.upsert(notices.withColumn("cash", F.col("quantity") * F.col("dividends")), by_ticker(arrived))
-
-
-class FeedHealth(UpsertJob):
-    """Deliveries, distinct messages, broken ones and late ones, by the hour of receipt."""
-
-    COLUMNS = (
-        "received_date DATE, received_hour INT, deliveries BIGINT, messages BIGINT, broken BIGINT, late BIGINT, "
-        "max_delay_days INT"
-    )
-    KEY = ("received_date", "received_hour")
-
-    # A message may come this many days after its trade date without being late.
-    GRACE_DAYS = 1
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.journal = Journal(
-            spark,
-            f"{folder}/deliveries",
-            "received_date DATE, received_hour INT, message_id BIGINT, is_broken BOOLEAN, delay INT, "
-            "batch_id BIGINT, deliveries BIGINT",
-        )
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        hour, received_date = list(self.KEY), F.col("received_at").cast("date")
-        arrived = materialize(
-            batch.groupBy(
-                received_date.alias("received_date"),
-                F.hour("received_at").alias("received_hour"),
-                "message_id",
-                (~(has_quote_key() & is_positive("close")).eqNullSafe(True)).alias("is_broken"),
-                F.datediff(received_date, "trade_date").alias("delay"),
-            )
-            .agg(F.count("*").alias("deliveries"))
-            .withColumns({"batch_id": F.lit(batch_id), "week_start": week_of("received_date")})
-        )
-        # A redelivery differs from the first one in its batch; the rows of a replayed batch differ in nothing.
-        known = self.journal.record(arrived).join(F.broadcast(arrived.select(hour).distinct()), hour).distinct()
-        messages = known.groupBy(*hour, "message_id", "is_broken", "delay").agg(F.sum("deliveries").alias("deliveries"))
-        self.table.upsert(
-            messages.groupBy(hour).agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count("*").alias("messages"),
-                F.count_if("is_broken").alias("broken"),
-                F.count_if(F.col("delay") > self.GRACE_DAYS).alias("late"),
-                F.max("delay").alias("max_delay_days"),
-            )
-        )
+        cash = F.col("quantity") * F.col("dividends")
+        notices = self.holdings.join(by_ticker(paying), "ticker").withColumn("cash", cash)
+        self.table.upsert(notices, replacing=by_ticker(arrived))

@@ -3,70 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import report_window, runs_that_see, week_of
+from lotwise.functions.dates import report_window, runs_that_see
 from lotwise.operators.holdings import distinct_tickers
-from lotwise.operators.requests import REQUEST, outdated_runs, run_queue, with_run_date
-from lotwise.sources.tables import REPORT_RUNS
+from lotwise.operators.outdated_runs import outdated_runs
+from lotwise.operators.requests import REQUEST, run_queue, with_run_date
+from lotwise.sources.tables import POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS
 from lotwise.streaming.base import Journal, UpsertJob
 from lotwise.workspace import materialize
 
 RUN_COLUMNS = f"{REPORT_RUNS.schema()}, run_date DATE"
+ARRIVAL_COLUMNS = "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
 
 
 class RunQueue(UpsertJob):
-    """One addressed job per portfolio and run date, however often it was requested."""
+    """Keep one addressed job per portfolio and run date, however often it was requested."""
 
+    NAME = "run_queue"
+    STREAMED = (REPORT_RUNS,)
+    FIXED = (RECIPIENTS,)
+    KEY = ("run_date", "portfolio_id")
     COLUMNS = (
         "portfolio_id BIGINT, run_date DATE, run_id BIGINT, requests BIGINT, period_start DATE, period_end DATE, "
         "sender STRING, recipient STRING, status STRING"
     )
-    KEY = ("run_date", "portfolio_id")
 
-    def __init__(self, spark: SparkSession, folder: str, recipients: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output_dir: str, recipients: DataFrame):
+        super().__init__(spark, output_dir)
         self.recipients = recipients
-        self.runs = Journal(spark, f"{folder}/runs", RUN_COLUMNS)
+        self.runs = Journal(spark, f"{self.folder}/runs", RUN_COLUMNS, dated_by="run_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_in_week(with_run_date(batch.distinct()), "run_date"))
+        arrived = materialize(with_run_date(batch.distinct()))
         known = self.runs.record(arrived).join(arrived.select(REQUEST).distinct(), REQUEST, "left_semi")
         self.table.upsert(run_queue(known, self.recipients))
 
 
 class OutdatedRuns(UpsertJob):
-    """The runs that later quotes made stale. Its input is `both_streams`; either may run ahead of the other."""
+    """Keep the list of runs that later quotes made stale. Either stream may run ahead of the other."""
 
-    COLUMNS = "run_id BIGINT, portfolio_id BIGINT, messages BIGINT, symbols BIGINT, first_trade_date DATE"
+    NAME = "outdated_runs"
+    STREAMED = (REPORT_RUNS, QUOTE_FEED)
+    FIXED = (POSITIONS,)
     KEY = ("run_id",)
+    COLUMNS = "run_id BIGINT, portfolio_id BIGINT, messages BIGINT, symbols BIGINT, first_trade_date DATE"
 
-    def __init__(self, spark: SparkSession, folder: str, positions: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
+        super().__init__(spark, output_dir)
         self.held = materialize(distinct_tickers(positions))
-        self.runs = Journal(spark, f"{folder}/runs", RUN_COLUMNS)
-        self.messages = Journal(
-            spark, f"{folder}/messages", "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
-        )
-
-    @staticmethod
-    def both_streams(runs: DataFrame, messages: DataFrame) -> DataFrame:
-        """Requests and feed messages as one stream, so that one checkpoint covers both."""
-        return runs.unionByName(
-            messages.select("message_id", "received_at", "symbol", "trade_date"), allowMissingColumns=True
-        )
+        self.runs = Journal(spark, f"{self.folder}/runs", RUN_COLUMNS, dated_by="run_date")
+        self.messages = Journal(spark, f"{self.folder}/messages", ARRIVAL_COLUMNS, dated_by="trade_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Look again at the run dates that got a request, or that had begun when a quote of their window came."""
         is_run, received_date = F.col("run_id").isNotNull(), F.col("received_at").cast("date")
         arrived = materialize(with_run_date(batch.where(is_run | (received_date > F.col("trade_date"))).distinct()))
 
-        already_due = F.filter(runs_that_see("trade_date"), lambda run_date: run_date <= received_date)
-        affected = F.explode(F.when(is_run, F.array("run_date")).otherwise(already_due))
-        run_dates = materialize(arrived.select(affected.alias("run_date")).distinct())
-        window_ends = run_dates.select(F.explode(F.array(*report_window("run_date"))).alias("day"))
-
-        runs = self.runs.record(_in_week(arrived.where(is_run), "run_date"), _in_week(run_dates, "run_date"))
-        messages = self.messages.record(_in_week(arrived.where(~is_run), "trade_date"), _in_week(window_ends, "day"))
-        self.table.upsert(outdated_runs(runs.join(F.broadcast(run_dates), "run_date"), messages, self.held))
-
+        begun = F.filter(runs_that_see("trade_date"), lambda run_date: run_date <= received_date)
+        affected = F.explode(F.when(is_run, F.array("run_date")).otherwise(begun))
+        run_dates = arrived.select(affected.alias("run_date")).distinct()
+        window_ends = run_dates.select(F.explode(F.array(*report_window("run_date"))).alias("trade_date"))
 
-def _in_week(rows: DataFrame, day: str) -> DataFrame:
-    return rows.withColumn("week_start", week_of(day))
+        runs = self.runs.record(arrived.where(is_run), wanted=run_dates).join(F.broadcast(run_dates), "run_date")
+        messages = self.messages.record(arrived.where(~is_run), wanted=window_ends)
+        self.table.upsert(outdated_runs(runs, messages, self.held))

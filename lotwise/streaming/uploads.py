@@ -5,24 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.jobs.outputs import Outputs
 from lotwise.operators.exports import LOT_HEADERS, latest_uploads, workbook_lots
 from lotwise.sinks.keyed_table import KeyedTable
+from lotwise.sources.tables import WORKBOOKS
 from lotwise.sources.workbooks import scan_workbooks
 from lotwise.streaming.base import UpsertJob
 from lotwise.workspace import materialize
 
 
 class WorkbookPositions(UpsertJob):
-    """The lots of each portfolio's newest readable upload. Unreadable uploads go to `quarantine`."""
+    """Keep the lots of each portfolio's newest readable upload, and quarantine unreadable uploads."""
 
-    COLUMNS = "portfolio_id BIGINT, asset_type STRING, row_no INT, upload_id BIGINT, ticker STRING, quantity DOUBLE"
+    NAME = "workbook_positions"
+    STREAMED = (WORKBOOKS,)
     KEY = ("portfolio_id",)
+    COLUMNS = "portfolio_id BIGINT, asset_type STRING, row_no INT, upload_id BIGINT, ticker STRING, quantity DOUBLE"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.quarantine = Outputs(spark, folder).unreadable_uploads
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.quarantine = Outputs(spark, self.folder).unreadable_uploads
         # Kept apart from the lots, because an upload without lots must still outrank older ones.
-        self.in_force = KeyedTable(
-            spark, f"{folder}/in_force", "portfolio_id BIGINT, uploaded_at TIMESTAMP_NTZ, upload_id BIGINT", self.KEY
-        )
+        upload = "portfolio_id BIGINT, uploaded_at TIMESTAMP_NTZ, upload_id BIGINT"
+        self.in_force = KeyedTable(spark, f"{self.folder}/in_force", upload, self.KEY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         scanned = scan_workbooks(batch, LOT_HEADERS)

@@ -11,10 +11,10 @@ from pathlib import Path
 
 from tests.builders import QUANTITY, TICKER, day, moment, write_tables
 
-LISTED = ["AAAA3", "BBBB4", "CCCC11", "DDDD34", "ITSA4", "EEEE3", "FFFF3", "GGGG3", "", "X.SA", "Ａ", "\U0001d400"]
-TICKERS = [*LISTED, "TWIN3", "FLAT3", "ONCE3", "GONE3", " aaaa3", "BBBB 4", "OLD1", "^BVSP", "straße", None]
+LISTED = ["AAAA3", "BBBB4", "CCCC11", "DDDD34", "ITSA4", "EEEE3", "FFFF3", "GGGG3", "", "X.SA", "\uff21", "\U0001d400"]
+TICKERS = [*LISTED, "TWIN3", "FLAT3", "ONCE3", "GONE3", " aaaa3", "BBBB\u00a04", "OLD1", "^BVSP", "straße", None]
 TYPES = ["Acoes", "Acoes", "FII", "BDR", "ETF", "A&B <c>", "Ações"]
-ADDRESSES = ["ana@example.com", " ANA@example.com ", "bia@example.com\n", "É@example.com", "é@example.com", "", " ", None]
+ADDRESSES = ["an@example.com", " AN@example.com ", "b@example.com\n", "É@example.com", "é@example.com", "", " ", None]
 QUANTITY_TEXTS = ["10", "10", "10", " 25 ", "0.1", "-10", "0", "12,00", "NaN", "-", "1e3", "7\n", "\t7", None]
 PANEL_BODIES = [
     "F,Open,Close,Dividends\r\nS,AAAA3.SA,AAAA3.SA,AAAA3.SA\r\n\r\n2023-11-06,10,11,0.5\r\n2023-11-13,0,9,0\r\n",
@@ -50,20 +50,21 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             (portfolio, chance.choice([*ADDRESSES, *[f"p{portfolio}@example.com"] * 8]), chance.choice([None, day(-7)]))
             for portfolio in range(0, 48)
         ],
-        report_runs=_with_copies(
-            chance,
-            [
-                (run, chance.randrange(-4, 8), moment(chance.randrange(-4, 12), chance.choice([0, 12])), chance.choice(ADDRESSES))
-                for run in range(150)
-            ],
-        ),
-        ticker_changes=[
-            (f"OLD{chance.randrange(30)}", chance.choice([None, *(f"OLD{n}" for n in range(33))]), day(-chance.randrange(3)))
-            for _ in range(60)
-        ],
+        report_runs=_with_copies(chance, [_run(chance, run_id) for run_id in range(150)]),
+        ticker_changes=[_notice(chance) for _ in range(60)],
     )
 
 
+def _run(chance: random.Random, run_id: int) -> tuple:
+    portfolio = chance.randrange(-4, 8)
+    return run_id, portfolio, moment(chance.randrange(-4, 12), chance.choice([0, 12])), chance.choice(ADDRESSES)
+
+
+def _notice(chance: random.Random) -> tuple:
+    successors = [None, *(f"OLD{number}" for number in range(33))]
+    return f"OLD{chance.randrange(30)}", chance.choice(successors), day(-chance.randrange(3))
+
+
 def _with_copies(chance: random.Random, rows: list) -> list:
     rows = rows + chance.choices(rows, k=len(rows) // 5)
     chance.shuffle(rows)
@@ -107,7 +108,8 @@ def _messages(chance: random.Random) -> list[dict]:
     for message_id in chance.sample(range(-500, 500), 500):
         received_at = moment(chance.randrange(-7, 16), chance.choice([0, 12, 23.99]))
         trade_date = received_at.date() - timedelta(chance.choice([-1, 0, 0, 0, 1, 1, 2, 4, 8, 30]))
-        body = _quote(chance, chance.choice(symbols), chance.choice([trade_date] * 20 + [None]), chance.randrange(9, 12))
+        symbol, trade_date = chance.choice(symbols), chance.choice([trade_date] * 20 + [None])
+        body = _quote(chance, symbol, trade_date, chance.randrange(9, 12))
         rows.append({"message_id": message_id, "received_at": received_at, **body})
     return rows
 

@@ -122,7 +122,8 @@ def workbook(sheets: dict[str, list[list] | str], shared_strings: str = "") -> b
     }
     for number, rows in zip(numbers, sheets.values()):
         markup = rows if isinstance(rows, str) else "".join(f"<row>{''.join(map(_cell, row))}</row>" for row in rows)
-        parts[f"xl/worksheets/sheet{number}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{markup}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{markup}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{number}.xml"] = sheet
     return zipped(parts)
 
 
@@ -141,7 +142,7 @@ def zipped(parts: dict[str, str]) -> bytes:
 
 
 def _links(targets: dict[str, tuple[str, str]]) -> str:
-    links = (f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{path}"/>' for key, (kind, path) in targets.items())
+    links = (f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
     return f"<Relationships>{''.join(links)}</Relationships>"
 
 

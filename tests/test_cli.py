@@ -23,7 +23,7 @@ def test_a_job_takes_its_settings_as_options(spark, tmp_path, data_dir):
 
 
 def test_a_stream_keeps_its_checkpoint_in_the_output_folder(tmp_path, data_dir):
-    cli.main(["stream", "feed_health", "--data-dir", data_dir, "--output-dir", str(tmp_path / "out")])
+    cli.main(["stream-health", "--data-dir", data_dir, "--output-dir", str(tmp_path / "out")])
     assert (tmp_path / "out" / "feed_health" / "checkpoint" / "commits" / "0").exists()
 
 
@@ -35,7 +35,8 @@ def test_a_query_can_be_listed_and_saved(spark, tmp_path, data_dir, capsys):
 
 
 def test_a_missing_column_ends_with_a_plain_message(spark, tmp_path, data_dir, capsys):
-    frame(spark, "report_runs", [(1, 1, moment(0))]).drop("requested_at").write.parquet(f"{data_dir}/report_runs.parquet")
+    runs = frame(spark, "report_runs", [(1, 1, moment(0))])
+    runs.drop("requested_at").write.parquet(f"{data_dir}/report_runs.parquet")
     with pytest.raises(SystemExit, match="1"):
         cli.main(["query", "report_window", "--data-dir", data_dir])
     assert "has no column requested_at" in capsys.readouterr().err

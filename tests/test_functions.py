@@ -46,7 +46,7 @@ def test_undefined_arithmetic_is_null(spark, settings, ansi):
 
 
 def test_only_plain_numbers_are_quantities(spark):
-    rejected = ["-", "NaN", "12,00", "12 cotas", "1e3", ".5", "5.", "+5", "5\n", "\t5", "٥", "", "9" * 400, None]
+    rejected = ["-", "NaN", "12,00", "12 cotas", "1e3", ".5", "5.", "+5", "5\n", "\t5", "\u0665", "", "9" * 400, None]
     check(spark, numbers.parse_quantity, "string", [(" 12 ", 12.0), ("-0.5", -0.5), *((bad, None) for bad in rejected)])
 
 
@@ -56,7 +56,7 @@ def test_only_one_final_suffix_is_removed(spark):
 
 
 def test_tidying_touches_ascii_letters_only(spark):
-    check(spark, text.tidy_ticker, "string", [(" aa b3 ", "AAB3"), ("ßé", "ßé")])
+    check(spark, text.tidy_ticker, "string", [(" aa\u00a0b3 ", "AAB3"), ("ßé", "ßé")])
     check(spark, text.tidy_address, "string", [(" ÉVA@Example.com ", "Éva@example.com")])
 
 
@@ -65,7 +65,8 @@ def test_deliverable_addresses(spark):
     good = [" A.b+c@mail.example.com ", "a" * 242 + "@example.com"]
     bad = ["a@example", "a@example.com\n", "é@example.com", "a@example.com,b@example.com", "a" * 243 + "@example.com"]
     endless = "a@b" + ".c" * 50_000
-    check(spark, text.is_deliverable, "string", [(address, address in good) for address in [*good, *bad, endless, None]])
+    cases = [(address, address in good) for address in [*good, *bad, endless, None]]
+    check(spark, text.is_deliverable, "string", cases)
 
 
 def test_the_weeks_of_a_window():

@@ -52,8 +52,9 @@ def test_late_and_repeated_exports_give_the_result_of_one_run(spark, tmp_path, a
 @pytest.mark.parametrize("job", [market_data.store_weekly_bars, store_portfolio_values])
 def test_a_rerun_replaces_the_weeks_that_its_quotes_cover(spark, tmp_path, output_dir, job):
     def run(name, closes):
-        quotes = [row for offset, close in closes.items() for row in week_of_quotes("A.SA", 10, close, monday=day(offset))]
-        return job(spark, write_tables(tmp_path / name, daily_quotes=quotes, positions=[(1, "A", "FII", 1)]), output_dir)
+        quotes = [row for n, close in closes.items() for row in week_of_quotes("A.SA", 10, close, monday=day(n))]
+        data_dir = write_tables(tmp_path / name, daily_quotes=quotes, positions=[(1, "A", "FII", 1)])
+        return job(spark, data_dir, output_dir)
 
     run("first", {0: 11, 7: 12, 14: 13})
     assert rows_of(run("second", {7: 15, 14: None}), "week_start", "return_pct") == [(day(0), 10.0), (day(7), 50.0)]
@@ -80,7 +81,8 @@ def test_the_order_of_feed_messages_does_not_matter(spark, tmp_path, awkward_dir
     assert_same_rows(merged.drop("action"), run_sql(MERGE_QUOTE_FEED_SQL, awkward_dir).drop_columns("action"))
 
     keyless = "SELECT DISTINCT message_id FROM quote_feed WHERE symbol IS NULL OR trade_date IS NULL"
-    assert_same_rows(Outputs(spark, output_dir).rejected_messages.read().select("message_id"), run_sql(keyless, awkward_dir))
+    quarantine = Outputs(spark, output_dir).rejected_messages.read()
+    assert_same_rows(quarantine.select("message_id"), run_sql(keyless, awkward_dir))
 
 
 def test_screening_divides_the_quotes(spark, tmp_path, output_dir):

@@ -36,7 +36,8 @@ def return_matrix(data_dir, min_returns):
 
 
 def quotes_of(spark, series):
-    return frame(spark, "daily_quotes", [row for symbol, returns in series.items() for row in quotes_from_returns(symbol, returns)])
+    quotes = [row for symbol, returns in series.items() for row in quotes_from_returns(symbol, returns)]
+    return frame(spark, "daily_quotes", quotes)
 
 
 def test_factors_are_the_eigenvectors_of_the_correlation_matrix(spark, data_dir):
@@ -205,11 +206,8 @@ def test_asset_types_are_learned_from_behaviour(spark, data_dir):
 
 def test_planted_faults_in_exports_are_flagged_for_the_right_reason(spark):
     def usual(owner, when, account=None, first_ticker=0, units=100, sheets=("Acoes", "FII")):
-        return [
-            row
-            for sheet in sheets
-            for row in export(owner, when, [(f"{sheet}{first_ticker + n}", units) for n in range(6)], sheet, Conta=account or str(owner))
-        ]
+        lots = {sheet: [(f"{sheet}{first_ticker + n}", units) for n in range(6)] for sheet in sheets}
+        return [row for sheet in sheets for row in export(owner, when, lots[sheet], sheet, Conta=account or str(owner))]
 
     # The faults are made up for the test.
     faults = {
@@ -218,7 +216,7 @@ def test_planted_faults_in_exports_are_flagged_for_the_right_reason(spark):
         3: {"units": 100_000},
         4: {"units": "100,00"},
     }
-    rows = [row for owner in range(30) for month in (-90, -60, -30) for row in usual(owner, day(month), units=200 + month)]
+    rows = [row for owner in range(30) for ago in (90, 60, 30) for row in usual(owner, day(-ago), units=200 - ago)]
     rows += [row for owner in range(30) for row in usual(owner, MONDAY, **faults.get(owner, {"first_ticker": 1}))]
     quotes = [quote(f"{sheet}{n}.SA", MONDAY, 10) for sheet in ("Acoes", "FII") for n in range(12)]
     scored = unusual_exports(frame(spark, "sheet_rows", rows), frame(spark, "daily_quotes", quotes)).collect()

@@ -8,12 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators import baskets, tiles
+from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.links import connected_components, resolve_ticker_changes
+from lotwise.operators.outdated_runs import outdated_runs
 from lotwise.operators.performance import portfolio_peer_ranks
 from lotwise.operators.ranking import running_totals
 from lotwise.operators.similarity import similar_portfolios
+from lotwise.plans.streams_sql import STREAM_OUTDATED_RUNS_SQL
+from lotwise.sources.tables import POSITIONS, QUOTE_FEED, REPORT_RUNS
+from tests.awkward import write_awkward_tables
 from tests.builders import day, frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -36,7 +41,8 @@ def test_co_held_counts_include_tiled_and_set_aside_baskets(spark, small_tiles):
     sets = random_sets(1, 30, [30, 29, 28, 27, 20, 20, 12, *[3] * 40]) + [{"T1", "T2"}] * 9
     together = Counter(pair for tickers in sets for pair in combinations(sorted(tickers), 2))
     result = baskets.co_held_tickers(positions_of(spark, sets))
-    assert rows_of(result, "ticker_a", "ticker_b", "together") == sorted((*pair, n) for pair, n in together.items() if n >= 5)
+    expected = sorted((*pair, count) for pair, count in together.items() if count >= 5)
+    assert rows_of(result, "ticker_a", "ticker_b", "together") == expected
 
 
 @pytest.mark.parametrize("baskets_per_task", [12, 1000])
@@ -52,7 +58,8 @@ def test_no_similar_pair_is_missed_at_any_size(spark, small_tiles):
     for model in random_sets(3, 150, [4, 5, 6, 9, 10, 15, 16, 17, 20, 21, 40, 64, 66, 80, 82, 120]):
         for _ in range(12):
             dropped, added = (chance.randrange(len(model) // 5 + 2) for _ in range(2))
-            sets.append(model - set(chance.sample(sorted(model), dropped)) | {f"X{chance.randrange(999)}" for _ in range(added // 2)})
+            kept = model - set(chance.sample(sorted(model), dropped))
+            sets.append(kept | {f"X{chance.randrange(999)}" for _ in range(added // 2)})
     sets += [sets[30]] * 15
     expected = [
         (a, b, len(first & second))
@@ -74,7 +81,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, links_per_chunk):
 
 def test_chains_of_notices_end_in_a_code_a_delisting_or_a_cycle(spark):
     notices = [(f"L{n}", f"L{n + 1}", day(-n)) for n in range(70)]
-    notices += [(old, new, day(0)) for old, new in [("TAIL", "A"), ("A", "B"), ("B", "C"), ("C", "A"), ("SELF", "SELF")]]
+    notices += [(*pair, day(0)) for pair in [("TAIL", "A"), ("A", "B"), ("B", "C"), ("C", "A"), ("SELF", "SELF")]]
     notices += [("X", "Y", day(0)), ("X", None, day(0)), ("X", "ZZ", day(-1)), ("Y", "Z", day(-1)), ("Y", None, day(0))]
     expected = [(f"L{n}", "renamed", "L70", 70 - n) for n in range(70)]
     expected += [(ticker, "cycle", None, None) for ticker in ("TAIL", "A", "B", "C", "SELF")]
@@ -98,3 +105,10 @@ def test_peer_ranks_with_a_mass_of_ties_and_a_ladder_of_near_ties(spark):
     ranks = portfolio_peer_ranks(spark.createDataFrame(rows, "portfolio_id long, week_start date, return_pct double"))
     expected = [(number, 1 + sum(other - value > 1e-9 for other in returns)) for number, _, value in rows]
     assert rows_of(ranks, "portfolio_id", "rank") == expected
+
+
+def test_outdated_runs_are_the_same_when_counted_on_both_timelines(spark, tmp_path):
+    data_dir = write_awkward_tables(tmp_path)
+    runs, messages, positions = (table.read(spark, data_dir) for table in (REPORT_RUNS, QUOTE_FEED, POSITIONS))
+    stale = outdated_runs(runs, messages, distinct_tickers(positions), few_requests=0)
+    assert_same_rows(stale, run_sql(STREAM_OUTDATED_RUNS_SQL, data_dir))

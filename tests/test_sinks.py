@@ -79,7 +79,8 @@ def test_a_failed_replacement_keeps_the_week(weekly):
 def test_an_upsert_rewrites_only_the_weeks_that_change(weekly, tmp_path):
     untouched = set((tmp_path / "table" / f"week_start={SECOND}").glob("*.parquet"))
     weekly.upsert(rows(weekly, [(FIRST, 1, None), (SECOND, 1, "c"), (SECOND, 2, "d"), (THIRD, 1, "e")]))
-    assert rows_of(weekly.read()) == [(FIRST, 1, None), (FIRST, 2, "b"), (SECOND, 1, "c"), (SECOND, 2, "d"), (THIRD, 1, "e")]
+    expected = [(FIRST, 1, None), (FIRST, 2, "b"), (SECOND, 1, "c"), (SECOND, 2, "d"), (THIRD, 1, "e")]
+    assert rows_of(weekly.read()) == expected
     assert all(path.exists() for path in untouched)
 
 

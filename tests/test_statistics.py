@@ -26,8 +26,9 @@ def test_distinct_holders_of_the_sample_are_close(spark, sample_dir):
 
 
 def test_distinct_holders_of_a_large_group_are_close(spark):
-    lots = spark.range(600_000).selectExpr("id div 3 AS portfolio_id", "'A' AS ticker", "'FII' AS asset_type", "string(NULL) AS broker")
-    assert [row.holders for row in book.approx_distinct_holders(lots).collect()] == pytest.approx([200_000] * 3, rel=0.03)
+    columns = ["id div 3 AS portfolio_id", "'A' AS ticker", "'FII' AS asset_type", "string(NULL) AS broker"]
+    estimates = book.approx_distinct_holders(spark.range(600_000).selectExpr(*columns)).collect()
+    assert [row.holders for row in estimates] == pytest.approx([200_000] * 3, rel=0.03)
 
 
 def test_return_quantiles_are_within_half_a_percentile(spark, sample_dir):
@@ -54,11 +55,13 @@ def test_index_sensitivity_is_exact_or_null(spark, foreign_index):
     series = {"^BVSP": local, "^DJI": foreign[foreign_index], "A.SA": 0.002 + 1.5 * local - 0.5 * other}
     quotes = [row for symbol, returns in series.items() for row in quotes_from_returns(symbol, returns)]
     (fit,) = symbol_stats.index_sensitivity(frame(spark, "daily_quotes", quotes)).collect()
-    assert fit[2:] == (pytest.approx((0.002, 1.5, -0.5, 0), abs=1e-8) if foreign_index == "independent" else (None,) * 4)
+    expected = (0.002, 1.5, -0.5, 0) if foreign_index == "independent" else (None,) * 4
+    assert fit[2:] == pytest.approx(expected, abs=1e-8)
 
 
 def test_value_at_risk_without_any_history_is_null(spark):
-    positions, quotes = frame(spark, "positions", [(1, "A", "FII", 3)]), frame(spark, "daily_quotes", [quote("A.SA", MONDAY, 2)])
+    positions = frame(spark, "positions", [(1, "A", "FII", 3)])
+    quotes = frame(spark, "daily_quotes", [quote("A.SA", MONDAY, 2)])
     assert rows_of(risk.portfolio_value_at_risk(positions, quotes)) == [(1, 6.0, None, None)]
 
 

@@ -5,12 +5,13 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lotwise.plans import streams
-from lotwise.plans.catalog import equivalent_sql
+from lotwise.plans import streams_sql
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import QUOTE_FEED
 from lotwise.streaming.closed_weeks import ClosedWeekBars
+from lotwise.streaming.feed_health import FeedHealth
 from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
+from lotwise.streaming.requests import OutdatedRuns, RunQueue
 from lotwise.streaming.uploads import WorkbookPositions
 from tests.awkward import write_awkward_tables
 from tests.builders import MONDAY, day, frame, lots_workbook, message, moment, write_tables
@@ -34,31 +35,32 @@ def run_until_stopped(monkeypatch, run, after_writing):
 
 
 @pytest.mark.parametrize(
-    "query, after_writing",
+    "job, sql, after_writing",
     [
-        (streams.stream_weekly_bars, False),
-        (streams.stream_latest_prices, True),
-        (streams.stream_portfolio_returns, False),
-        (streams.stream_dividend_notices, True),
-        (streams.stream_feed_health, True),
-        (streams.stream_run_queue, True),
-        (streams.stream_outdated_runs, False),
+        (WeeklyBars, streams_sql.STREAM_WEEKLY_BARS_SQL, False),
+        (LatestPrices, streams_sql.STREAM_LATEST_PRICES_SQL, True),
+        (PortfolioReturns, streams_sql.STREAM_PORTFOLIO_RETURNS_SQL, False),
+        (DividendNotices, streams_sql.STREAM_DIVIDEND_NOTICES_SQL, True),
+        (FeedHealth, streams_sql.STREAM_FEED_HEALTH_SQL, True),
+        (RunQueue, streams_sql.STREAM_RUN_QUEUE_SQL, True),
+        (OutdatedRuns, streams_sql.STREAM_OUTDATED_RUNS_SQL, False),
     ],
+    ids=lambda value: getattr(value, "NAME", ""),
 )
-def test_any_order_and_a_stop_give_the_batch_result(spark, tmp_path, monkeypatch, query, after_writing):
+def test_any_order_and_a_stop_give_the_batch_result(spark, tmp_path, monkeypatch, job, sql, after_writing):
     whole = write_awkward_tables(tmp_path / "whole")
     names = ("positions", "recipients", "quote_feed", "report_runs")
     positions, recipients, feed, runs = (run_sql(f"SELECT * FROM {name}", whole).to_pylist() for name in names)
     data_dir = write_tables(tmp_path / "in", positions=positions, recipients=recipients)
 
     def run():
-        return query(spark, data_dir, str(tmp_path / "out"))
+        return job.run(spark, data_dir, str(tmp_path / "out"))
 
     write_tables(tmp_path / "in", quote_feed=feed[0::2], report_runs=runs[0::2])
     run()
     write_tables(tmp_path / "in", quote_feed=feed[1::2], report_runs=runs[1::2])
     run_until_stopped(monkeypatch, run, after_writing)
-    assert_same_rows(run(), run_sql(equivalent_sql(query), whole))
+    assert_same_rows(run(), run_sql(sql, whole))
 
 
 def test_closed_weeks_read_in_order_give_the_batch_result(spark, tmp_path):
@@ -69,10 +71,10 @@ def test_closed_weeks_read_in_order_give_the_batch_result(spark, tmp_path):
         for start in starts:
             data_dir = write_tables(tmp_path / "in", quote_feed=feed[start : start + 150])
             os.utime(max((tmp_path / "in").glob("*/part-*")), (start, start))
-        bars = ClosedWeekBars(spark, str(tmp_path / "out")).catch_up(QUOTE_FEED.stream(spark, data_dir, files_per_batch=1))
+        bars = ClosedWeekBars.run(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
         published.append(set(rows_of(bars)))
     assert set() < published[0] < published[1]
-    assert_same_rows(bars, run_sql(equivalent_sql(streams.stream_closed_week_bars), whole))
+    assert_same_rows(bars, run_sql(streams_sql.STREAM_CLOSED_WEEK_BARS_SQL, whole))
 
 
 def test_a_week_closes_exactly_at_its_deadline_and_stays_closed(spark, tmp_path):
@@ -88,6 +90,19 @@ def test_a_week_closes_exactly_at_its_deadline_and_stays_closed(spark, tmp_path)
     assert deliver(message(4, moment(8), "A", MONDAY, 12), message(5, moment(1), "A", day(1), 13)) == ([(11.0,)], 0)
 
 
+def test_a_running_stream_picks_up_the_first_file_of_an_empty_folder(spark, tmp_path):
+    (tmp_path / "in" / "quote_feed.parquet").mkdir(parents=True)
+    job = WeeklyBars(spark, str(tmp_path / "out"))
+    query = job.start(QUOTE_FEED.stream(spark, str(tmp_path / "in")), every="100 milliseconds")
+    try:
+        write_tables(tmp_path / "new", quote_feed=[message(1, moment(0), "A", MONDAY, 10)])
+        (tmp_path / "in/quote_feed.parquet/first.parquet").hardlink_to(next(tmp_path.glob("new/*/*")))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "symbol", "close") == [("A", 10.0)]
+
+
 def merge(spark, job, *messages):
     job.merge(frame(spark, "quote_feed", messages), batch_id=0)
     return job.result()
@@ -119,7 +134,7 @@ def test_the_newest_readable_upload_replaces_a_portfolio(spark, tmp_path, monkey
         write_tables(tmp_path / "in", workbooks=rows)
 
     def run():
-        lots = streams.stream_workbook_positions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        lots = WorkbookPositions.run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         return rows_of(lots, "portfolio_id", "upload_id", "ticker")
 
     upload((1, 1, 1, lots_workbook(("A", 1), ("A", 1))), (2, 2, 1, lots_workbook(("B", 1))))
@@ -129,5 +144,5 @@ def test_the_newest_readable_upload_replaces_a_portfolio(spark, tmp_path, monkey
     assert run() == [(1, 3, "C")]
     upload((6, 1, 0, lots_workbook(("D", 1))), (7, 2, 2, lots_workbook(("E", 1))))
     assert run() == [(1, 3, "C")]
-    quarantine = WorkbookPositions(spark, str(tmp_path / "out" / "workbook_positions")).quarantine
+    quarantine = WorkbookPositions(spark, str(tmp_path / "out")).quarantine
     assert rows_of(quarantine.read(), "upload_id", "reason") == [(4, "not_xlsx")]

@@ -42,7 +42,8 @@ def test_a_gap_at_either_end_is_not_filled_from_another_day(spark):
 def test_a_scan_includes_both_bounds(spark):
     quotes = frame(spark, "daily_quotes", [quote(symbol, day(n), 1) for symbol in "AB" for n in range(5)])
     wanted = spark.createDataFrame([("A",), ("A",)], "symbol string")
-    assert rows_of(scan_quotes(quotes, wanted, day(1), day(2)), "symbol", "trade_date") == [("A", day(1)), ("A", day(2))]
+    scanned = scan_quotes(quotes, wanted, day(1), day(2))
+    assert rows_of(scanned, "symbol", "trade_date") == [("A", day(1)), ("A", day(2))]
 
 
 def test_closing_weights_overstate_what_was_earned(spark):
@@ -52,7 +53,8 @@ def test_closing_weights_overstate_what_was_earned(spark):
 
 
 def test_movers_ignore_the_sign_and_may_overlap(spark):
-    bars = bars_from(spark, week_of_quotes("A.SA", 10, 9) + week_of_quotes("B.SA", 10, 8) + week_of_quotes("C.SA", 0, 8))
+    quotes = week_of_quotes("A.SA", 10, 9) + week_of_quotes("B.SA", 10, 8) + week_of_quotes("C.SA", 0, 8)
+    bars = bars_from(spark, quotes)
     positions = frame(spark, "positions", [(1, ticker, "Acoes", None) for ticker in "ABBC"])
     movers = reports.movers_report(reports.priced_holdings(positions, bars))
     expected = [("gainer", 1, "A"), ("gainer", 2, "B"), ("loser", 1, "B"), ("loser", 2, "A")]
@@ -115,6 +117,7 @@ def test_money_weighted_rates_balance_payments_worked_out_one_by_one(spark, samp
         assert (row.paid_in, row.final_value) == pytest.approx((sum(payments), final_value), abs=1e-6)
 
         rate = row.weekly_rate or 0
-        low, high, below, above = (payments @ (1 + r) ** weeks - final_value for r in (-0.2, 0.2, rate - 1e-7, rate + 1e-7))
+        trials = (-0.2, 0.2, rate - 1e-7, rate + 1e-7)
+        low, high, below, above = (payments @ (1 + trial) ** weeks - final_value for trial in trials)
         assert (row.weekly_rate is not None) == (min(low, high) < -0.01 and max(low, high) > 0.01)
         assert row.weekly_rate is None or below * above <= 0

@@ -24,10 +24,14 @@ def cells_of(content):
 
 
 def test_every_way_of_storing_text_reads_the_same():
-    shared = "<si><t>plain</t></si><si><r><rPr><b/></rPr><t>in </t></r><r><t>runs</t></r><rPh><t>hint</t></rPh></si><si/>"
+    shared = (
+        "<si><t>plain</t></si><si><r><rPr><b/></rPr><t>in </t></r><r><t>runs</t></r><rPh><t>hint</t></rPh></si><si/>"
+    )
     rows = (
-        '<row r="3"><c r="B3" t="s"><v>1</v></c><c t="s"><v>0</v></c><c t="s"><v>2</v></c><c r="AB3"><v>1.50E-2</v></c></row>'
-        '<row><c t="str"><f>A1</f><v>a_x000D_&amp;_x005F_x0041_</v></c><c t="inlineStr"><is><t> </t></is></c><c t="s"/></row>'
+        '<row r="3"><c r="B3" t="s"><v>1</v></c><c t="s"><v>0</v></c><c t="s"><v>2</v></c>'
+        '<c r="AB3"><v>1.50E-2</v></c></row>'
+        '<row><c t="str"><f>A1</f><v>a_x000D_&amp;_x005F_x0041_</v></c>'
+        '<c t="inlineStr"><is><t> </t></is></c><c t="s"/></row>'
     )
     assert cells_of(workbook({"A&B": rows, "Empty": []}, shared)) == [
         ("A&B", 3, 2, "in runs", False),
@@ -47,9 +51,9 @@ def test_any_text_survives_escaping(text):
 
 def test_random_workbooks_read_back_cell_for_cell(spark):
     chance = random.Random(5)
-    values = [None, None, "", " ", "Ação", "Ação", "<&>", "x" * 3000, 0, -2.5]
+    values = [None, None, "", " ", "Ação", "Ac\u0327a\u0303o", "<&>", "x" * 3000, 0, -2.5]
     books = [
-        {f"Sheet {n}": [chance.choices(values, k=chance.randrange(30)) for _ in range(chance.randrange(6))] for n in range(3)}
+        {name: [chance.choices(values, k=chance.randrange(30)) for _ in range(chance.randrange(6))] for name in "ABC"}
         for _ in range(12)
     ]
     books.append({"Large": [["n"], *([number] for number in range(ROWS_PER_BATCH + 5))]})
@@ -111,7 +115,8 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
     (folder / "notes.txt").write_text("not a workbook")
     os.utime(folder / "12.xlsx", (86_400, 86_400))
 
-    assert read_workbook_folder(spark, str(folder)).where("portfolio_id = 12").first().uploaded_at == datetime(1970, 1, 2)
+    upload = read_workbook_folder(spark, str(folder)).where("portfolio_id = 12").first()
+    assert upload.uploaded_at == datetime(1970, 1, 2)
     cells = import_workbooks(spark, "unused", str(tmp_path / "out"), str(folder))
     assert rows_of(cells, "portfolio_id", "value") == [(12, "1"), (12, "AAAA3"), (34, "2"), (34, "BBBB4")]
     quarantine = Outputs(spark, str(tmp_path / "out")).unreadable_uploads.read()
