@@ -60,4 +60,4 @@ def running_totals(
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: or_zero(name) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return cut.join(carried, piece, "left").withColumns(sums).drop("_range")
+    return cut.repartitionById(ranges, "_range").join(carried, piece, "left").withColumns(sums).drop("_range")
