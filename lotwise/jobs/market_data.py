@@ -34,7 +34,8 @@ def store_weekly_bars(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 def refresh_bars(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Rebuild the stored bars that the feed touches, and return those that changed.
 
-    The bars table is built from the daily quotes first if there is none.
+    The feed must hold all messages that are not yet merged into the daily quotes. If there is no bars table, it is
+    built from the daily quotes first.
     """
     table = Outputs(spark, output_dir).weekly_bars
     if not table.exists():

@@ -9,7 +9,7 @@ from lotwise.functions.numbers import finite, is_positive, or_zero, ratio
 from lotwise.functions.text import INDICES
 from lotwise.operators.bars import by_ticker, indices_side_by_side, scan_benchmark_quotes
 from lotwise.operators.prices import daily_returns
-from lotwise.operators.ranking import running_totals
+from lotwise.operators.ranking import number_rows
 from lotwise.workspace import materialize
 
 # The sheet names that serve as labels, in the order that settles ties.
@@ -27,9 +27,8 @@ def classify_asset_types(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Every fifth ticker is `held_out`: the model never sees its label, so those rows measure its accuracy.
     """
-    tickers = materialize(_labels(positions).join(trading_features(quotes), "ticker").withColumn("one", F.lit(1)))
-    numbered = running_totals(tickers, [], ["ticker"], {"place": "one"})
-    examples = materialize(numbered.withColumn("held_out", F.col("place") % HOLD_OUT_EVERY == 0))
+    tickers = materialize(_labels(positions).join(trading_features(quotes), "ticker"))
+    examples = materialize(number_rows(tickers, "ticker").withColumn("held_out", F.col("place") % HOLD_OUT_EVERY == 0))
     if examples.isEmpty():
         predicted = examples.withColumn("prediction", F.col("label"))
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.holdings import count_holders, distinct_tickers
 from lotwise.operators.market import Market
-from lotwise.operators.ranking import running_totals
+from lotwise.operators.ranking import number_rows
 from lotwise.operators.tiles import cut_into_tiles, pairs_inside_tiles
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
@@ -48,11 +48,11 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     A ticker without an affinity scores its popularity alone. So the true best are always among those with an
     affinity and the `n` most popular ones that the portfolio does not hold; no other needs to be scored.
     """
-    sizes = held.groupBy("portfolio_id").agg(F.count("*").alias("size"))
+    sizes = materialize(held.groupBy("portfolio_id").agg(F.count("*").alias("size")))
     portfolios = sizes.agg(F.count("*")).scalar()
     tickers = materialize(count_holders(held).withColumn("popularity", F.col("holders") / portfolios))
 
-    ranked = running_totals(tickers.withColumn("one", F.lit(1)), [], [F.desc("holders"), "ticker"], {"place": "one"})
+    ranked = number_rows(tickers, F.desc("holders"), "ticker")
     by_place = Market(ranked.select("place", F.col("ticker").alias("candidate"), "popularity"))
     places = sizes.select("portfolio_id", F.explode(F.sequence(F.lit(1), F.col("size") + n)).alias("place"))
     popular = by_place.join_by_portfolio(places, ["place"])

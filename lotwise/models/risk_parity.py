@@ -124,9 +124,9 @@ def _per_block(blocks: DataFrame, searches: DataFrame, task, schema: str) -> Dat
     """Run `task` on each block of the portfolios in `searches`, together with the portfolio's search."""
     key = ["portfolio_id", "block"]
     rows = blocks.join(searches, "portfolio_id", "left_semi")
-    states = materialize(blocks.select(key).distinct().join(searches, "portfolio_id"))
-    states = states.toDF(*states.columns)
-    return rows.groupBy(key).cogroup(states.groupBy(key)).applyInArrow(task, schema)
+    states = blocks.select(key).distinct().join(searches, "portfolio_id")
+    # Both sides stem from the same rows; naming the columns anew lets Spark tell them apart.
+    return rows.groupBy(key).cogroup(states.toDF(*states.columns).groupBy(key)).applyInArrow(task, schema)
 
 
 def _respond(rows: pa.Table, search: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

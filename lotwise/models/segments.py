@@ -31,11 +31,18 @@ def asset_mix(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def portfolio_segments(mix: DataFrame, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
-    """Add `segment`, from 1, to an `asset_mix`. K-means can settle badly, so the best of some starts is kept."""
+    """Add `segment` to an `asset_mix`, from 1 for the style with the most stocks.
+
+    K-means can settle badly, so the best of several starts is kept.
+    """
     shares = [column for column in mix.columns if column != "portfolio_id"]
-    points = materialize(mix.withColumn("features", array_to_vector(F.array(shares))))
+    # The points are read on every iteration, so they are kept in partitions that suit their own size.
+    points = materialize(mix.hint("rebalance", "portfolio_id").withColumn("features", array_to_vector(F.array(shares))))
     if points.isEmpty():
         return mix.withColumn("segment", F.lit(1))
     models = (KMeans(k=segments, seed=seed, maxIter=100, tol=SETTLED).fit(points) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*mix.columns, (F.col("prediction") + 1).alias("segment"))
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    in_order = sorted(range(len(centres)), key=centres.__getitem__, reverse=True)
+    segment = F.array_position(F.lit(in_order), F.col("prediction")).cast("int")
+    return best.transform(points).select(*mix.columns, segment.alias("segment"))

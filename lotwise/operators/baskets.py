@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ ONE_BASKET_IN = 500
 
 # A set in at most this many baskets has its supersets mined in one task; a more common one is split further.
 BASKETS_PER_TASK = 100_000
+SETS_PER_BATCH = 10_000
 
 
 def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
@@ -118,14 +120,15 @@ def frequent_ticker_sets(
 def _mine_supersets(rests: DataFrame, threshold: int) -> DataFrame:
     """The frequent sets that extend each stem by tickers from the rests of its baskets."""
 
-    def mine(group: pa.Table) -> pa.Table:
+    def mine(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows_of = defaultdict(list)
-        for row, rest in enumerate(group["rest"].to_pylist()):
+        for row, rest in enumerate(rest for batch in batches for rest in batch["rest"].to_pylist()):
             for ticker in rest:
                 rows_of[ticker].append(row)
         bitmaps = [(ticker, _bitmap(rows)) for ticker, rows in rows_of.items() if len(rows) >= threshold]
-        sets = list(_supersets(group["stem"][0].as_py(), bitmaps, threshold))
-        return pa.Table.from_pylist(sets, pa.schema({"stem": pa.list_(pa.string()), "portfolios": pa.int64()}))
+        sets = _supersets(key[0].as_py(), bitmaps, threshold)
+        while chunk := list(islice(sets, SETS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)
 
     by_stem = rests.repartition(shuffle_partitions(rests.sparkSession), "stem").groupBy("stem")
     return by_stem.applyInArrow(mine, "stem ARRAY<STRING>, portfolios BIGINT")

@@ -66,7 +66,7 @@ def prices_as_of(quotes: DataFrame, days: DataFrame) -> DataFrame:
     """
     days = days.toDF("day").distinct()
     closes = priced_days(quotes, "close").withColumn("last_day", days.agg(F.max("day")).scalar())
-    valid_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_date()), 1), "last_day")
+    valid_until = F.least(F.date_sub(F.lead("trade_date").over(by_date()), 1), "last_day")
     carried = (
         closes.where(F.col("trade_date") <= F.col("last_day"))
         .withColumn("valid_until", valid_until)

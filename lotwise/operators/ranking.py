@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
-from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
 MOVERS = 3
@@ -44,8 +43,7 @@ def running_totals(
     gathered in earlier ranges. End `order` with a column that tells rows apart, so that ties can be cut too.
     Finding the ranges reads `rows` once more; materialize them first if they are costly.
     """
-    ranges = shuffle_partitions(rows.sparkSession)
-    cut = materialize(rows.repartitionByRange(ranges, *group, *order).withColumn("_range", F.spark_partition_id()))
+    cut = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
 
     pieces = cut.groupBy(*piece).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
@@ -60,4 +58,9 @@ def running_totals(
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: or_zero(name) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return cut.repartitionById(ranges, "_range").join(carried, piece, "left").withColumns(sums).drop("_range")
+    return cut.join(carried, piece, "left").withColumns(sums).drop("_range")
+
+
+def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `place`, counting all rows from 1 along `order`, without bringing them into one task."""
+    return running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, {"place": "_one"}).drop("_one")

@@ -77,10 +77,11 @@ def dividends_report(holdings: DataFrame) -> DataFrame:
 
 def movers_report(holdings: DataFrame, n: int = MOVERS) -> DataFrame:
     """The `n` best and `n` worst priced holdings, from one sort. The two sides of a short list overlap."""
-    sides = F.create_map(F.lit("gainer"), "gainer_rank", F.lit("loser"), "loser_rank")
+    sides = F.expr("stack(2, 'gainer', gainer_rank, 'loser', loser_rank)").alias("side", "rank")
     return (
         _with_mover_ranks(holdings, n)
-        .select(*REPORT_KEY, F.explode(sides).alias("side", "rank"), *HOLDING, "return_pct")
+        .where("gainer_rank IS NOT NULL OR loser_rank IS NOT NULL")
+        .select(*REPORT_KEY, sides, *HOLDING, "return_pct")
         .where(F.col("rank").isNotNull())
         .withColumn("trend", classify_return("return_pct"))
     )

@@ -93,7 +93,10 @@ class WeeklyTable(Table):
         self._empty().drop(WEEK).write.mode("overwrite").parquet(folder)
 
     def _stage_rewrite(self, rows: DataFrame, weeks: list) -> None:
-        """Store the new content of whole weeks before the old goes, since it holds rows of earlier runs."""
+        """Store the new content of whole weeks before the old goes, since it holds rows of earlier runs.
+
+        Readers skip the folder because of its underscore. Once it is marked as applied, nothing needs it.
+        """
         parent = f"{self.path}/_rewrites"
         staged = f"{parent}/{files.next_number(self.spark, parent):08d}"
         rows.write.parquet(f"{staged}/rows")

@@ -27,6 +27,11 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(baskets, "TILE_SIZE", 4)
 
 
+@pytest.fixture
+def many_ranges(settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def positions_of(spark, sets):
     lots = [(number, ticker, "Acoes", 1.0) for number, tickers in enumerate(sets) for ticker in [*tickers, None]]
     return frame(spark, "positions", lots + lots[::3])
@@ -89,7 +94,7 @@ def test_chains_of_notices_end_in_a_code_a_delisting_or_a_cycle(spark):
     assert rows_of(resolve_ticker_changes(frame(spark, "ticker_changes", notices))) == sorted(expected)
 
 
-def test_running_totals_carry_across_ranges(spark):
+def test_running_totals_carry_across_ranges(spark, many_ranges):
     chance = random.Random(5)
     groups = {"a": 3, "hot": 500, "z": 40}
     values = {group: [chance.randrange(-5, 9) for _ in range(size)] for group, size in groups.items()}
@@ -99,7 +104,7 @@ def test_running_totals_carry_across_ranges(spark):
     assert rows_of(totals, "g", "place", "total") == expected
 
 
-def test_peer_ranks_with_a_mass_of_ties_and_a_ladder_of_near_ties(spark):
+def test_peer_ranks_with_a_mass_of_ties_and_a_ladder_of_near_ties(spark, many_ranges):
     returns = [0.0] * 100 + [1 + step * 0.4e-9 for step in range(60)] + [-3.5, 7.0]
     rows = [(number, day(0), value) for number, value in enumerate(returns)]
     ranks = portfolio_peer_ranks(spark.createDataFrame(rows, "portfolio_id long, week_start date, return_pct double"))

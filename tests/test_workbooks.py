@@ -1,17 +1,23 @@
+import html
+import io
 import os
 import random
+import re
+import zipfile
 from datetime import datetime
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lotwise.jobs.holdings import import_workbooks
 from lotwise.jobs.outputs import Outputs
 from lotwise.operators.exports import LOT_HEADERS, union_sheets, workbook_lots
+from lotwise.plans import holdings, reports, streams
 from lotwise.sources import xlsx
 from lotwise.sources.workbooks import ROWS_PER_BATCH, read_workbook_folder, scan_workbooks
 from tests.builders import QUANTITY, TICKER, frame, lots_workbook, moment, workbook, write_tables, zipped
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 def scan(spark, *contents, headers=None):
@@ -130,3 +136,55 @@ def test_a_repaired_upload_leaves_the_quarantine(spark, tmp_path):
         cells = import_workbooks(spark, data_dir, output_dir)
     assert rows_of(cells, "value") == [("1",), ("A",)]
     assert Outputs(spark, output_dir).unreadable_uploads.read().isEmpty()
+
+
+def cells_by_pattern(content):
+    """A second reader, good only for the sample files: `{(sheet, row_no, col_no): text}`."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.rpartition("/")[2]: archive.read(name).decode() for name in archive.namelist()}
+
+    def text(markup):
+        return html.unescape(re.sub("<[^>]*>", "", markup))
+
+    shared = [text(item) for item in re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)]
+    files = dict(re.findall(r'Id="(\w+)"[^>]*/([\w.]+)"/>', parts["workbook.xml.rels"]))
+    cells = {}
+    for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["workbook.xml"]):
+        for letters, row, kind, body in re.findall(r'(?s)<c r="(\D+)(\d+)"([^>/]*)>(.*?)</c>', parts[files[link]]):
+            column = sum(26**place * (ord(letter) - 64) for place, letter in enumerate(reversed(letters)))
+            cells[html.unescape(name), int(row), column] = shared[int(text(body))] if '"s"' in kind else text(body)
+    return {place: value for place, value in cells.items() if value}
+
+
+@pytest.fixture(scope="module")
+def sample_uploads(sample_dir):
+    uploads = run_sql("SELECT * FROM workbooks ORDER BY uploaded_at, upload_id", sample_dir).to_pylist()
+    readable = [upload for upload in uploads if zipfile.is_zipfile(io.BytesIO(upload["content"]))]
+    return [(upload["upload_id"], upload["portfolio_id"], cells_by_pattern(upload["content"])) for upload in readable]
+
+
+def test_the_sample_uploads_read_as_a_second_reader_reads_them(spark, sample_dir, sample_uploads):
+    assert rows_of(holdings.scan_workbooks(spark, sample_dir)) == sorted(
+        (upload_id, portfolio_id, sheet, row_no, col_no, cells.get((sheet, 1, col_no)), value)
+        for upload_id, portfolio_id, cells in sample_uploads
+        for (sheet, row_no, col_no), value in cells.items()
+        if row_no > 1
+    )
+
+
+def test_the_latest_sample_uploads_give_the_lots_and_their_reports(spark, tmp_path, sample_dir, sample_uploads):
+    lots = []
+    for upload_id, portfolio_id, cells in {upload[1]: upload for upload in sample_uploads}.values():
+        columns = {(sheet, header): col for (sheet, row, col), header in reversed(cells.items()) if row == 1}
+        for (sheet, row_no, col_no), ticker in cells.items():
+            if row_no > 1 and col_no == columns.get((sheet, TICKER)):
+                text = cells.get((sheet, row_no, columns.get((sheet, QUANTITY))), "")
+                quantity = float(text) if re.fullmatch(r" *-?[0-9]+(\.[0-9]+)? *", text) else None
+                lots.append((portfolio_id, sheet, row_no, upload_id, ticker, quantity))
+    assert rows_of(streams.stream_workbook_positions(spark, sample_dir)) == sorted(lots)
+
+    others = {name: run_sql(f"FROM {name}", sample_dir).to_pylist() for name in ("daily_quotes", "recipients")}
+    positions = [(portfolio_id, ticker, sheet, quantity) for portfolio_id, sheet, _, _, ticker, quantity in lots]
+    from_tables = reports.weekly_report_outbox(spark, write_tables(tmp_path, positions=positions, **others))
+    from_files = reports.workbooks_to_outbox(spark, sample_dir).drop("upload_id", "return_pct")
+    assert_same_rows(from_files, from_tables.select(from_files.columns))
