@@ -13,7 +13,6 @@ from lotwise.operators.holdings import count_holders, distinct_tickers
 from lotwise.operators.market import Market
 from lotwise.operators.ranking import number_rows
 from lotwise.operators.tiles import cut_into_tiles, pairs_inside_tiles
-from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
 RECOMMENDATIONS = 10
@@ -81,8 +80,7 @@ def _affinities(held: DataFrame, tickers: DataFrame) -> DataFrame:
     A very large portfolio is learned from as several baskets, one per tile. All its holdings count, and the
     work stays in proportion to their number.
     """
-    baskets = cut_into_tiles(held, ["portfolio_id"], "ticker", "size")
-    baskets = baskets.repartition(shuffle_partitions(held.sparkSession), "portfolio_id", "tile").select("members")
+    baskets = cut_into_tiles(held, ["portfolio_id"], "ticker", "size").select("members")
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("ticker", "candidate")
     excess = F.col("together") - F.col("holders") * F.col("popularity")
     return (

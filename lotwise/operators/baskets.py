@@ -48,7 +48,7 @@ def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER) -> D
     weighted = tiles.groupBy("members").agg(F.count("*").alias("weight"))
     between = pairs_between_tiles(tiles, ["portfolio_id"]).select(F.lit(1).alias("weight"), "first", "second")
     pairs = (
-        pairs_inside_tiles(weighted.repartition(shuffle_partitions(positions.sparkSession), F.hash("members")))
+        pairs_inside_tiles(weighted)
         .unionByName(between)
         .groupBy(F.col("first").alias("ticker_a"), F.col("second").alias("ticker_b"))
         .agg(F.sum("weight").alias("together"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lotwise.operators.copies import FINGERPRINT, extend_to_copies, fingerprint, group_copies
 from lotwise.operators.holdings import count_holders, distinct_tickers
 from lotwise.operators.skew import join_lookup
-from lotwise.operators.tiles import items_after
+from lotwise.operators.tiles import cut_into_tiles, items_after
+from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -76,15 +77,22 @@ def _candidates(sets: DataFrame) -> DataFrame:
         as_smaller.append(_signatures(sets.where(size.between(least, most)), width, SMALLER_SLACK))
         partners = sets.where(size.between(least, float(most / MIN_SIMILARITY)))
         as_larger.append(_signatures(partners, width, LARGER_SLACK))
-    smaller = reduce(DataFrame.union, as_smaller).toDF("first", "first_size", "signature")
-    larger = reduce(DataFrame.union, as_larger).toDF("second", "second_size", "signature")
-    first_size, second_size = F.col("first_size"), F.col("second_size")
-    in_order = (first_size < second_size) | ((first_size == second_size) & (F.col("first") < F.col("second")))
+    smaller = materialize(reduce(DataFrame.union, as_smaller))
+    larger = reduce(DataFrame.union, as_larger).withColumnRenamed("set", "larger")
+
+    # The followers of one model all share signatures. They meet tile by tile, on as many tasks as that takes.
+    sharers = smaller.groupBy("signature").count()
+    tiles = cut_into_tiles(join_lookup(smaller, sharers, "signature"), ["signature"], "set", "count")
+    first, second = F.col("smaller"), F.col("larger")
     return (
-        smaller.join(larger.hint("merge"), "signature")
-        .where(in_order & _at_least(first_size, MIN_SIMILARITY, second_size))
-        .select("first", "second", (first_size + second_size).alias("sizes"))
+        join_lookup(larger, tiles, "signature")
+        .repartition(shuffle_partitions(sets.sparkSession), "larger")
+        .withColumn("smaller", F.explode("members"))
+        .where((first < second) & _at_least(first["size"], MIN_SIMILARITY, second["size"]))
+        .select("smaller", "larger")
         .distinct()
+        .select(first.portfolio_id, second.portfolio_id, first["size"] + second["size"])
+        .toDF("first", "second", "sizes")
     )
 
 
@@ -100,7 +108,7 @@ def _signatures(sets: DataFrame, width: int, slack: Fraction) -> DataFrame:
             items_after("rarest", F.col("place")).alias("rarest"),
             F.xxhash64("signature", "id").alias("signature"),
         )
-    return chosen.select("portfolio_id", "size", "signature")
+    return chosen.select(F.struct("size", "portfolio_id").alias("set"), "signature")
 
 
 def _own_tickers(slack: Fraction) -> Column:

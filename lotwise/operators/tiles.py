@@ -29,7 +29,8 @@ def cut_into_tiles(members: DataFrame, group: Sequence[str], member: str, size:
 def pairs_inside_tiles(tiles: DataFrame) -> DataFrame:
     """The members of each tile in twos, as `first` and `second` in sort order, beside the other columns."""
     return (
-        tiles.select("*", F.posexplode("members").alias("place", "first"))
+        _spread(tiles, "members")
+        .select("*", F.posexplode("members").alias("place", "first"))
         .withColumn("second", F.explode(items_after("members", F.col("place"))))
         .drop("members", "place")
     )
@@ -45,11 +46,9 @@ def pairs_between_tiles(tiles: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def pairs_across(tile_pairs: DataFrame) -> DataFrame:
     """Each of `members` with each of `others`, as `first` and `second` in sort order."""
-    spread = tile_pairs.repartition(
-        shuffle_partitions(tile_pairs.sparkSession), F.col("members")[0], F.col("others")[0]
-    )
     return (
-        spread.withColumn("members", F.explode("members"))
+        _spread(tile_pairs, "members", "others")
+        .withColumn("members", F.explode("members"))
         .withColumn("others", F.explode("others"))
         .withColumns({"first": F.least("members", "others"), "second": F.greatest("members", "others")})
         .drop("members", "others")
@@ -59,3 +58,8 @@ def pairs_across(tile_pairs: DataFrame) -> DataFrame:
 def items_after(items: str, place: Column) -> Column:
     """The part of an array that follows the zero-based `place`."""
     return F.slice(items, place + 2, F.array_size(items))
+
+
+def _spread(tiles: DataFrame, *arrays: str) -> DataFrame:
+    """Tiles are few bytes but much work, so adaptive execution must not merge their partitions."""
+    return tiles.repartition(shuffle_partitions(tiles.sparkSession), *arrays)

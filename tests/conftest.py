@@ -11,7 +11,8 @@ def spark(tmp_path_factory):
         "lotwise-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -8,27 +10,42 @@ from tests.awkward import write_awkward_tables
 from tests.comparing import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
-COMPOSITE = [name for name, query in STATED.items() if not query.__module__.endswith("steps")]
+
+
+def compare_all(request, test, spark, data_dir):
+    """The outcome for each selected case of `test`. Small queries leave most cores idle, so several run at once."""
+
+    def compare(name):
+        expected = run_sql(equivalent_sql(STATED[name]), data_dir)
+        assert expected.num_rows
+        assert_same_rows(STATED[name](spark, data_dir), expected)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def on_sample(request, spark, sample_dir):
+    return compare_all(request, test_on_sample_tables, spark, sample_dir)
 
 
-@pytest.mark.parametrize("name", COMPOSITE)
-def test_on_sample_tables(spark, sample_dir, name):
-    expected = run_sql(equivalent_sql(STATED[name]), sample_dir)
-    assert expected.num_rows
-    assert_same_rows(STATED[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, tmp_path_factory):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return compare_all(request, test_on_awkward_tables_without_broadcasts, session, data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, settings, awkward_dir, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    expected = run_sql(equivalent_sql(STATED[name]), awkward_dir)
-    assert expected.num_rows
-    assert_same_rows(STATED[name](spark, awkward_dir), expected)
+def test_on_awkward_tables_without_broadcasts(on_awkward, name):
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize(
