@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from lotwise.jobs import holdings, market_data, reporting
+from lotwise.plans import RUN_DATE
 from lotwise.plans.catalog import named_queries
 from lotwise.session import build_session
 from lotwise.sources.tables import MissingColumnsError
@@ -88,14 +89,18 @@ def _parser() -> argparse.ArgumentParser:
         add(name, stream.run, described=stream)
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
+    query.add_argument("--as-of", type=date.fromisoformat, help=f"run date, if the query has one (default {RUN_DATE})")
     query.add_argument("--save-to", help="new folder for the result, as Parquet")
     add("list", _list)
     return parser
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> None:
+def _query(spark: SparkSession, name: str, data_dir: str, as_of: date | None, save_to: str | None) -> None:
     """Run a named query, and save its result or show its first rows."""
-    result = named_queries()[name](spark, data_dir)
+    query = named_queries()[name]
+    if as_of and "run_date" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{name} covers the whole history and takes no run date")
+    result = query(spark, data_dir, run_date=as_of) if as_of else query(spark, data_dir)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import finite, is_positive, or_zero, ratio
 from lotwise.functions.text import INDICES
 from lotwise.operators.bars import by_ticker, indices_side_by_side, scan_benchmark_quotes
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.prices import daily_returns
 from lotwise.operators.ranking import number_rows
 from lotwise.workspace import materialize
@@ -59,7 +60,7 @@ def trading_features(quotes: DataFrame) -> DataFrame:
     moves = (
         daily_returns(quotes)
         .withColumn("move", F.greatest(F.least("daily_return", F.lit(MAX_MOVE)), F.lit(-MAX_MOVE)))
-        .join(F.broadcast(indices), "trade_date", "left")
+        .join(broadcast_calendar(indices), "trade_date", "left")
         .groupBy("symbol")
         .agg(
             F.avg(F.abs(move)).alias("mean_move"),

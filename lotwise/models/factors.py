@@ -39,6 +39,7 @@ def return_factors(quotes: DataFrame, factors: int = FACTORS) -> DataFrame:
         "symbol", F.posexplode("loadings").alias("place", "loading")
     )
     signs = loadings.groupBy("place").agg(F.signum(F.max_by("loading", F.abs("loading"))).alias("sign"))
+    # One row per factor.
     return loadings.join(F.broadcast(signs), "place").select(
         "symbol",
         (F.col("place") + 1).alias("factor"),

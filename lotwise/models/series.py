@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.prices import daily_returns, numbered_days
+from lotwise.operators.calendar import numbered_days
+from lotwise.operators.prices import daily_returns
 from lotwise.workspace import materialize
 
 # Correlations from a shorter history are mostly noise.

@@ -15,13 +15,13 @@ from lotwise.operators.prices import latest_prices
 from lotwise.workspace import materialize
 
 # An export is suspect when a signal is this many times as large as is usual.
-SUSPECT_SCORE = 3.0
+SUSPECT_SCORE = 2.5
 
 # What is usual for all portfolios is this quantile of a signal, so that the suspect exports do not shape it.
-USUAL_QUANTILE = 0.9
+USUAL_QUANTILE = 0.95
 
 # No signal is expected to stay below this, or any change at all in a calm signal would be suspect.
-MIN_USUAL = 0.15
+MIN_USUAL = 0.1
 
 # The experience of all portfolios weighs as much as this many exports of the portfolio itself.
 PRIOR_EXPORTS = 6
@@ -29,12 +29,15 @@ PRIOR_EXPORTS = 6
 # Shares are taken of this many more rows than there are, because one row of two proves little.
 PRIOR_ROWS = 1
 
+# Totals and bonds have no ticker, so this share of a first export's rows may be unreadable without a fault.
+FIRST_UNREADABLE = 0.5
+
 
 def unusual_exports(sheet_rows: DataFrame, quotes: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Every export with its `score`, whether it is `suspect`, and the `reasons`, strongest first."""
     signals = materialize(export_signals(sheet_rows, quotes))
     common = F.greatest(F.percentile_approx("size", USUAL_QUANTILE), F.lit(MIN_USUAL))
-    norms = signals.groupBy("signal").agg(common.alias("common"))
+    norm_per_signal = F.broadcast(signals.groupBy("signal").agg(common.alias("common")))
 
     own_past = Window.partitionBy("portfolio_id", "signal").orderBy("export_date")
     own_past = own_past.rowsBetween(Window.unboundedPreceding, -1)
@@ -44,7 +47,7 @@ def unusual_exports(sheet_rows: DataFrame, quotes: DataFrame, suspect_score: flo
     usual = F.col("common") * (1 + habit)
     findings = F.collect_list(F.when(F.col("score") >= suspect_score, F.struct("score", "signal")))
     return (
-        signals.join(F.broadcast(norms), "signal")
+        signals.join(norm_per_signal, "signal")
         .withColumn("score", F.col("size") / usual)
         .groupBy(EXPORT)
         .agg(F.max("score").alias("score"), F.sort_array(findings, asc=False)["signal"].alias("reasons"))
@@ -58,8 +61,8 @@ def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
     `new_tickers` and `new_accounts` are the shares of rows with a value that the portfolio never had.
     `lost_sheets` is the share of the previous export's rows on sheets that are gone. `row_count` and `value`
     are the orders of magnitude by which these changed; both exports are valued at the same prices, so market
-    moves do not count. `unreadable_rows` is the share without ticker or quantity, and the only signal that a
-    first export has.
+    moves do not count. `unreadable_rows` is the rise in the share without ticker or quantity, and the only
+    signal that a first export has.
     """
     lots = materialize(typed_lots(sheet_rows, "account_no", "status"))
     calendar = export_calendar(lots)
@@ -80,17 +83,18 @@ def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
     def magnitudes(column: str) -> Column:
         return F.abs(F.log10((F.col(column) + 1) / (previous(column) + 1)))
 
-    rows = F.col("rows") + PRIOR_ROWS
+    rows, rows_before = F.col("rows") + PRIOR_ROWS, previous("rows") + PRIOR_ROWS
     changes = {
         "new_tickers": F.col("new_ticker") / rows,
         "new_accounts": F.col("new_account_no") / rows,
-        "lost_sheets": F.col("lost") / (previous("rows") + PRIOR_ROWS),
+        "lost_sheets": F.col("lost") / rows_before,
         "row_count": magnitudes("rows"),
         "value": magnitudes("worth"),
     }
+    unreadable_before = F.coalesce(previous("unreadable") / rows_before, F.lit(FIRST_UNREADABLE))
     wide = exports.fillna(0).select(
         *EXPORT,
-        (F.col("unreadable") / rows).alias("unreadable_rows"),
+        F.greatest(F.col("unreadable") / rows - unreadable_before, F.lit(0.0)).alias("unreadable_rows"),
         *(F.when(previous("rows").isNotNull(), size).alias(signal) for signal, size in changes.items()),
     )
     return wide.unpivot(EXPORT, None, "signal", "size").dropna()

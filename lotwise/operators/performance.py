@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, ratio
 from lotwise.functions.text import INDICES
 from lotwise.operators.bars import indices_side_by_side
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.ranking import running_totals
 from lotwise.operators.valuation import REPORT_KEY
 from lotwise.workspace import materialize
@@ -22,7 +23,7 @@ QUANTILE_ERROR = 0.001
 def growth_against_indices(returns: DataFrame, index_bars: DataFrame) -> DataFrame:
     """What one unit grew to in the portfolio and in each index, over the portfolio's own weeks."""
     indices = indices_side_by_side(index_bars, ["week_start"], "return_pct")
-    return returns.join(F.broadcast(indices), "week_start", "left").select(
+    return returns.join(broadcast_calendar(indices), "week_start", "left").select(
         *REPORT_KEY,
         _compounded("return_pct").alias("growth"),
         *(_compounded(index).alias(f"{index}_growth") for index in INDICES),
@@ -100,7 +101,7 @@ def portfolio_peer_ranks(returns: DataFrame) -> DataFrame:
     peers = returns.groupBy("week_start").agg(F.count("*").alias("peers"))
     return (
         counted.where(F.col("competes") == 0)
-        .join(F.broadcast(peers), "week_start")
+        .join(broadcast_calendar(peers), "week_start")
         .select(
             *REPORT_KEY,
             "return_pct",
@@ -129,7 +130,7 @@ def _against_indices(returns: DataFrame, index_bars: DataFrame) -> DataFrame:
     indices = index_bars.select(
         "week_start", F.col("symbol").alias("index_symbol"), F.col("return_pct").alias("index_pct")
     )
-    return returns.join(F.broadcast(indices.where(F.col("index_pct").isNotNull())), "week_start")
+    return returns.join(broadcast_calendar(indices.where(F.col("index_pct").isNotNull())), "week_start")
 
 
 def _weeks_so_far(*by: str) -> WindowSpec:

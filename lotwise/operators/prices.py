@@ -7,6 +7,7 @@ from lotwise.functions.dates import is_weekday
 from lotwise.functions.numbers import is_positive
 from lotwise.functions.text import LOCAL_INDEX
 from lotwise.operators.bars import by_ticker
+from lotwise.operators.calendar import broadcast_calendar
 
 
 def by_date() -> WindowSpec:
@@ -51,13 +52,6 @@ def trading_days(quotes: DataFrame) -> DataFrame:
     return quotes.where((F.col("symbol") == LOCAL_INDEX) & is_weekday("trade_date")).select("trade_date").distinct()
 
 
-def numbered_days(days: DataFrame) -> DataFrame:
-    """The distinct values of `trade_date` with their `day_no`, from 0, and the `day_count`; for broadcast."""
-    dates = days.select("trade_date").distinct().agg(F.sort_array(F.collect_list("trade_date")).alias("dates"))
-    numbered = F.posexplode("dates").alias("day_no", "trade_date")
-    return F.broadcast(dates.select(numbered, F.array_size("dates").alias("day_count")))
-
-
 def prices_as_of(quotes: DataFrame, days: DataFrame) -> DataFrame:
     """Each ticker's latest close on or before every date in the one column of `days`.
 
@@ -72,7 +66,7 @@ def prices_as_of(quotes: DataFrame, days: DataFrame) -> DataFrame:
         .withColumn("valid_until", valid_until)
         .withColumn("day", F.explode(F.sequence(F.unix_date("trade_date"), F.unix_date("valid_until"))))
         .withColumn("day", F.date_from_unix_date("day"))
-        .join(F.broadcast(days), "day", "left_semi")
+        .join(broadcast_calendar(days), "day", "left_semi")
     )
     is_stale = F.col("trade_date") < F.col("day")
     return by_ticker(carried).select("ticker", "day", F.col("close").alias("price"), is_stale.alias("is_stale"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import is_weekday, week_of
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_change, ratio
 from lotwise.operators.bars import BAR_KEY, BAR_MEASURES, by_ticker, weekly_bars
+from lotwise.operators.calendar import distinct_weeks
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
 from lotwise.operators.prices import by_date, has_usable
@@ -104,8 +105,7 @@ def restated_portfolio_returns(positions: DataFrame, quotes: DataFrame, messages
     """
     winners = materialize(winning_messages(messages))
     touched = touched_bars(winners)
-    weeks = [row.week_start for row in touched.select("week_start").distinct().collect()]
-    quotes = quotes.where(week_of("trade_date").isin(weeks))
+    quotes = quotes.where(week_of("trade_date").isin(distinct_weeks(touched)))
     measures = F.struct("return_pct", "close")
     versions = (
         weekly_bars(quotes)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import is_weekday
 from lotwise.functions.numbers import finite
 from lotwise.functions.text import MARKET_SUFFIX
-from lotwise.operators.prices import by_date, daily_returns, numbered_days, priced_days, trading_days
+from lotwise.operators.calendar import numbered_days
+from lotwise.operators.prices import by_date, daily_returns, priced_days, trading_days
 
 REPEATED = "repeated"
 

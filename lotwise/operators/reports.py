@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import classify_return, finite, or_zero, percent_of, ratio
 from lotwise.operators.bars import by_ticker
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
 from lotwise.operators.ranking import MOVERS, best_first, rank_by_return
@@ -169,9 +170,9 @@ def _with_mover_ranks(holdings: DataFrame, n: int) -> DataFrame:
 
 
 def _with_indices(rows: DataFrame, index_bars: DataFrame) -> DataFrame:
-    """Add `indices`, the week's index entries. The broadcast has one row per week."""
+    """Add `indices`, the week's index entries."""
     entries = F.collect_list(_entry(F.col("symbol"), F.col("return_pct"))).alias("indices")
-    return rows.join(F.broadcast(index_bars.groupBy("week_start").agg(entries)), "week_start", "left")
+    return rows.join(broadcast_calendar(index_bars.groupBy("week_start").agg(entries)), "week_start", "left")
 
 
 def _comparison(portfolio_return: Column) -> Column:

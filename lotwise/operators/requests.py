@@ -7,6 +7,7 @@ from lotwise.functions.dates import report_window, runs_that_see
 from lotwise.functions.display import format_period
 from lotwise.functions.text import INDICES, is_filled
 from lotwise.operators.bars import index_bars, indices_side_by_side, weekly_bars
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.valuation import position_value, sum_returns, weekly_market
 
@@ -44,7 +45,7 @@ def requested_run_returns(runs: DataFrame, positions: DataFrame, quotes: DataFra
     view = ["run_date", "week_start"]
     runs = with_run_date(runs).select("run_id", *REQUEST)
     seen = quotes.withColumn("run_date", F.explode(runs_that_see("trade_date"))).join(
-        F.broadcast(runs.select("run_date").distinct()), "run_date", "left_semi"
+        broadcast_calendar(runs.select("run_date").distinct()), "run_date", "left_semi"
     )
     market = weekly_market(weekly_bars(seen, by=["run_date"]), "run_date")
     holdings = merge_lots(positions).join(runs.select(REQUEST).distinct(), "portfolio_id")
@@ -53,7 +54,7 @@ def requested_run_returns(runs: DataFrame, positions: DataFrame, quotes: DataFra
     return (
         runs.distinct()
         .join(sum_returns(valued, [*REQUEST, "week_start"]), REQUEST)
-        .join(F.broadcast(indices), view, "left")
+        .join(broadcast_calendar(indices), view, "left")
         .select(
             "run_id",
             "week_start",

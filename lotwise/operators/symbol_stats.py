@@ -13,6 +13,7 @@ from lotwise.operators.bars import (
     resample_weeks,
     scan_benchmark_quotes,
 )
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.prices import by_date, daily_returns
 
 VOLATILITY_DAYS = 20
@@ -92,7 +93,7 @@ def index_sensitivity(quotes: DataFrame) -> DataFrame:
     products = ["yy", "yb", "yd", "bb", "bd", "dd"]
     moments = (
         daily_returns(quotes.where(F.col("symbol").endswith(MARKET_SUFFIX)))
-        .join(F.broadcast(indices.dropna()), "trade_date")
+        .join(broadcast_calendar(indices.dropna()), "trade_date")
         .groupBy("symbol")
         .agg(
             F.count("*").cast("int").alias("days"),

@@ -4,29 +4,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Checkpoint files go once the DataFrame that reads them is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Split the join partition of a popular ticker or a huge portfolio, even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skew is judged by compressed size, and the rows of one key compress far better than the others.
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Holdings are narrow rows that multiply by weeks, so a partition of few bytes can be a lot of work.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Checkpoint files go once the DataFrame that reads them is no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "lotwise", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `SETTINGS`, overridden by `settings`. Sizing is left to the deployment."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session. `SQL_DEFAULTS` apply where neither `settings` nor the deployment say otherwise."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

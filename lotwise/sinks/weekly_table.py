@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from lotwise.operators.calendar import distinct_weeks
 from lotwise.sinks import files
 from lotwise.sinks.table import Table
 from lotwise.workspace import materialize
@@ -35,7 +36,7 @@ class WeeklyTable(Table):
 
     def read_weeks_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the weeks that occur in `rows`. Other partitions are not opened."""
-        return self.read().where(F.col(WEEK).isin(_weeks(rows))) if self.exists() else self._empty()
+        return self.read().where(F.col(WEEK).isin(distinct_weeks(rows))) if self.exists() else self._empty()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at what is stored."""
@@ -49,7 +50,7 @@ class WeeklyTable(Table):
         A covered week for which there are no rows any more ends up empty.
         """
         self._finish_rewrites()
-        folders = [f"{self.path}/{WEEK}={week}" for week in _weeks(covered)] if self.exists() else []
+        folders = [f"{self.path}/{WEEK}={week}" for week in distinct_weeks(covered)] if self.exists() else []
         before = {folder: files.glob(self.spark, f"{folder}/*.parquet") for folder in folders}
         self._overwrite_weeks(rows)
         for folder, old_files in before.items():
@@ -70,7 +71,7 @@ class WeeklyTable(Table):
         touched = rows.select(key) if replacing is None else rows.select(key).union(replacing.select(key))
         stored = self.read_weeks_of(touched)
         replaced = stored.join(touched, key, "left_semi")
-        changed_weeks = _weeks(self._digests(replaced).exceptAll(self._digests(rows)))
+        changed_weeks = distinct_weeks(self._digests(replaced).exceptAll(self._digests(rows)))
         in_changed_week = F.col(WEEK).isin(changed_weeks)
         self.append(rows.where(~in_changed_week).join(stored, key, "left_anti"))
         if changed_weeks:
@@ -114,11 +115,6 @@ class WeeklyTable(Table):
             rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
             self._overwrite_weeks(rows)
             weeks = {marker.rpartition("/")[2] for marker in files.glob(self.spark, f"{staged}/weeks/*")}
-            for week in weeks - set(map(str, _weeks(rows))):
+            for week in weeks - set(map(str, distinct_weeks(rows))):
                 self._clear(f"{self.path}/{WEEK}={week}")
             files.touch(self.spark, f"{staged}/{APPLIED}")
-
-
-def _weeks(rows: DataFrame) -> list:
-    """The distinct weeks of `rows`: 52 values for each year of history."""
-    return [row[WEEK] for row in rows.select(WEEK).distinct().collect()]

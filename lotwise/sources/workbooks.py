@@ -53,7 +53,10 @@ class ScannedWorkbooks:
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files under `folder` in the shape of the uploads table, dated by their last change."""
+    """The xlsx files under `folder` in the shape of the uploads table, dated by their last change.
+
+    Spark skips files of zero bytes, so those do not even reach the quarantine.
+    """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
     name = F.substring_index("path", "/", -1)
     return files.select(

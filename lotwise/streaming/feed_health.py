@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_positive
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.quote_feed import has_quote_key
 from lotwise.sources.tables import QUOTE_FEED
 from lotwise.streaming.base import Journal, UpsertJob
@@ -36,7 +37,7 @@ class FeedHealth(UpsertJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_deliveries(batch).withColumn("batch_id", F.lit(batch_id)))
-        touched_hours = F.broadcast(arrived.select(HOUR).distinct())
+        touched_hours = broadcast_calendar(arrived.select(HOUR).distinct())
         # A redelivery differs from the first one in its batch; the rows of a replayed batch differ in nothing.
         self.table.upsert(_hourly_counts(self.journal.record(arrived).join(touched_hours, HOUR).distinct()))
 

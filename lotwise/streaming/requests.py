@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import report_window, runs_that_see
+from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.outdated_runs import outdated_runs
 from lotwise.operators.requests import REQUEST, run_queue, with_run_date
@@ -63,6 +64,6 @@ class OutdatedRuns(UpsertJob):
         run_dates = arrived.select(affected.alias("run_date")).distinct()
         window_ends = run_dates.select(F.explode(F.array(*report_window("run_date"))).alias("trade_date"))
 
-        runs = self.runs.record(arrived.where(is_run), wanted=run_dates).join(F.broadcast(run_dates), "run_date")
+        runs = self.runs.record(arrived.where(is_run), wanted=run_dates).join(broadcast_calendar(run_dates), "run_date")
         messages = self.messages.record(arrived.where(~is_run), wanted=window_ends)
         self.table.upsert(outdated_runs(runs, messages, self.held))

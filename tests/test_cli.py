@@ -13,6 +13,7 @@ def data_dir(spark, tmp_path, monkeypatch):
         daily_quotes=week_of_quotes("A.SA", 10, 11),
         quote_feed=[message(1, moment(0), "A.SA", MONDAY, 10)],
         recipients=[(1, "made-up@example.com")],
+        ticker_changes=[],
     )
 
 
@@ -34,6 +35,13 @@ def test_a_query_can_be_listed_and_saved(spark, tmp_path, data_dir, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).first().asset == "CARTEIRA"
 
 
+def test_only_a_query_of_one_run_takes_a_run_date(data_dir, capsys):
+    cli.main(["query", "unpriced_holdings", "--data-dir", data_dir, "--as-of", "2024-06-22"])
+    assert "not_traded" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no run date"):
+        cli.main(["query", "weekly_bars", "--data-dir", data_dir, "--as-of", "2024-06-22"])
+
+
 def test_a_missing_column_ends_with_a_plain_message(spark, tmp_path, data_dir, capsys):
     runs = frame(spark, "report_runs", [(1, 1, moment(0))])
     runs.drop("requested_at").write.parquet(f"{data_dir}/report_runs.parquet")

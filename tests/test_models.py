@@ -223,7 +223,7 @@ def test_planted_faults_in_exports_are_flagged_for_the_right_reason(spark):
     assert len(scored) == 120
     assert {(row.portfolio_id, row.export_date): set(row.reasons) for row in scored if row.suspect} == {
         (1, MONDAY): {"new_accounts", "new_tickers"},
-        (2, MONDAY): {"lost_sheets"},
+        (2, MONDAY): {"lost_sheets", "row_count"},
         (3, MONDAY): {"value"},
         (4, MONDAY): {"unreadable_rows", "value"},
     }
