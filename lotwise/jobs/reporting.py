@@ -85,7 +85,7 @@ def write_outbox(messages: DataFrame, outbox: WeeklyTable, weeks: list[date]) ->
     """Make `messages` the whole outbox of the given weeks, and return them as stored."""
     covered = outbox.spark.range(1).select(F.explode(F.lit(weeks)).alias("week_start"))
     outbox.replace_weeks(messages, covered)
-    return outbox.read().where(F.col("week_start").isin(weeks))
+    return outbox.read(weeks)
 
 
 def _report_window(

@@ -115,17 +115,22 @@ def recipient_digest(returns: DataFrame, recipients: DataFrame) -> DataFrame:
 def approx_distinct_holders(positions: DataFrame) -> DataFrame:
     """Estimated numbers of portfolios behind each ticker, asset type and broker, and behind them all.
 
-    One pass: only HyperLogLog sketches of a few kilobytes are shuffled, never portfolio ids.
+    Only HyperLogLog sketches of a few kilobytes are shuffled, never portfolio ids. Tickers are sketched apart from
+    the rest: their many groups make Spark sort its rows, which the few large groups can do without.
     """
-    dimensions = ["ticker", "asset_type", "broker"]
-    members = F.map_from_arrays(F.lit([*dimensions, "all"]), F.array(*dimensions, F.lit("all")))
-    return (
-        held_tickers(positions)
-        .select("portfolio_id", F.explode(members).alias("dimension", "member"))
-        .where(F.col("member").isNotNull())
-        .groupBy("dimension", "member")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("portfolio_id", HLL_BITS)).alias("holders"))
-    )
+    lots = held_tickers(positions)
+
+    def estimate(members: str) -> DataFrame:
+        return (
+            lots.selectExpr("portfolio_id", f"{members} AS (dimension, member)")
+            .where(F.col("member").isNotNull())
+            .groupBy("member", "dimension")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("portfolio_id", HLL_BITS)).alias("holders"))
+            .select("dimension", "member", "holders")
+        )
+
+    others = "stack(3, 'asset_type', asset_type, 'broker', broker, 'all', 'all')"
+    return estimate("stack(1, 'ticker', ticker)").union(estimate(others))
 
 
 def popular_tickers(positions: DataFrame, share: float = POPULAR_SHARE) -> DataFrame:

@@ -9,6 +9,7 @@ The filter loses no pair, and every candidate is then compared in full.
 import math
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ LARGER_SLACK = 1 - MIN_SIMILARITY
 # of popular tickers and need several; large ones have rare tickers and would have too many combinations.
 SIGNATURE_WIDTHS = [(MIN_TICKERS, 16, 4), (17, 64, 2), (65, math.inf, 1)]
 
+# How many of the largest sets are looked at for a partner of their size. All others simply take part.
+GIANTS_TO_CHECK = 100
+
 
 def similar_portfolios(positions: DataFrame) -> DataFrame:
     """All pairs of portfolios, of five tickers or more, that share at least four fifths of their union."""
@@ -39,7 +43,7 @@ def similar_portfolios(positions: DataFrame) -> DataFrame:
     grouped = materialize(group_copies(sets, "portfolio_id", FINGERPRINT).drop(*FINGERPRINT[1:]))
     originals = grouped.where(F.col("portfolio_id") == F.col("original"))
 
-    candidates = _candidates(_rarest_tickers(held, originals.select("portfolio_id", "size")))
+    candidates = _candidates(_rarest_tickers(held, _without_lone_giants(originals.select("portfolio_id", "size"))))
     shared = F.col("shared")
     matches = (
         candidates.join(held.toDF("first", "ticker"), "first")
@@ -55,6 +59,13 @@ def similar_portfolios(positions: DataFrame) -> DataFrame:
     )
 
 
+def _without_lone_giants(sets: DataFrame) -> DataFrame:
+    """Drop the sets that are too much larger than all others to be similar to any, so that they are never sorted."""
+    sizes = [row["size"] for row in sets.orderBy(F.desc("size")).take(GIANTS_TO_CHECK)]
+    partnered = (size for size, next_size in pairwise(sizes) if next_size >= MIN_SIMILARITY * size)
+    return sets.where(F.col("size") <= next(partnered, min(sizes, default=0)))
+
+
 def _rarest_tickers(held: DataFrame, sets: DataFrame) -> DataFrame:
     """For each set, as many of its `rarest` tickers, in order, as a signature can draw on."""
     place = F.row_number().over(Window.partitionBy("portfolio_id").orderBy("holders", "ticker"))

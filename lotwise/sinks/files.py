@@ -11,6 +11,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def total_bytes(spark: SparkSession, folders: list[str]) -> int:
+    """The size of all files in the folders."""
+    resolved = (_resolve(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in resolved)
+
+
 def touch(spark: SparkSession, marker: str) -> None:
     """Create an empty file."""
     file_system, path = _resolve(spark, marker)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lotwise.sinks import files
 from lotwise.sinks.table import Table
 
-# Reading joins the deltas to the last full folder; after this many they are folded into a new one.
-MAX_DELTAS = 16
+# Reading joins the deltas to the last full folder. After every so many they are measured, and folded into a new full
+# folder if they have reached this share of it. Rewriting the table thus costs a fixed multiple of what was upserted.
+DELTAS_PER_CHECK = 16
+COMPACTION_SHARE = 0.25
 
 
 class KeyedTable(Table):
@@ -56,8 +58,10 @@ class KeyedTable(Table):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         number = files.next_number(self.spark, self.path)
         self._write(changes.withColumn("_write", F.lit(number)), number, "delta")
-        if len(folders) >= MAX_DELTAS:
-            self.overwrite(self.read())
+        if len(folders) % DELTAS_PER_CHECK == 0:
+            full, *deltas = self._live_folders()
+            if files.total_bytes(self.spark, deltas) >= COMPACTION_SHARE * files.total_bytes(self.spark, [full]):
+                self.overwrite(self.read())
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. The table deletes nothing; retention is up to its owner."""

@@ -1,7 +1,9 @@
 """A plain Parquet table with one partition folder per week, readable by any engine."""
 
 import secrets
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -26,17 +28,18 @@ class WeeklyTable(Table):
 
     def exists(self) -> bool:
         """Whether any week has been written."""
-        return bool(files.glob(self.spark, f"{self.path}/{WEEK}=*"))
+        return bool(self._folders())
 
-    def read(self) -> DataFrame:
-        """The stored rows. A filter on `week_start` prunes partitions."""
-        if not self.exists():
+    def read(self, weeks: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows, or those of the given weeks, in which case no other week's files are even listed."""
+        folders = self._folders(weeks)
+        if not folders:
             return self._empty()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).to(self.schema)
 
     def read_weeks_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the weeks that occur in `rows`. Other partitions are not opened."""
-        return self.read().where(F.col(WEEK).isin(distinct_weeks(rows))) if self.exists() else self._empty()
+        """The stored rows of the weeks that occur in `rows`."""
+        return self.read(distinct_weeks(rows)) if self.exists() else self._empty()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at what is stored."""
@@ -50,7 +53,7 @@ class WeeklyTable(Table):
         A covered week for which there are no rows any more ends up empty.
         """
         self._finish_rewrites()
-        folders = [f"{self.path}/{WEEK}={week}" for week in distinct_weeks(covered)] if self.exists() else []
+        folders = self._folders(distinct_weeks(covered)) if self.exists() else []
         before = {folder: files.glob(self.spark, f"{folder}/*.parquet") for folder in folders}
         self._overwrite_weeks(rows)
         for folder, old_files in before.items():
@@ -79,6 +82,11 @@ class WeeklyTable(Table):
             self._stage_rewrite(merged.where(in_changed_week), changed_weeks)
             self._finish_rewrites()
 
+    def _folders(self, weeks: Iterable[date] | None = None) -> list[str]:
+        """The partition folders that exist, of all weeks or of the given ones."""
+        stored = {folder.rpartition("=")[2]: folder for folder in files.glob(self.spark, f"{self.path}/{WEEK}=*")}
+        return [stored[week] for week in (stored if weeks is None else map(str, weeks)) if week in stored]
+
     def _digests(self, rows: DataFrame) -> DataFrame:
         """Keys with a digest of the row, so that comparing reports does not shuffle their text."""
         return rows.select(*self.key, F.sha2(F.to_json(F.struct(*self.schema.names)), 256))
@@ -93,7 +101,7 @@ class WeeklyTable(Table):
     def _clear(self, folder: str) -> None:
         self._empty().drop(WEEK).write.mode("overwrite").parquet(folder)
 
-    def _stage_rewrite(self, rows: DataFrame, weeks: list) -> None:
+    def _stage_rewrite(self, rows: DataFrame, weeks: list[date]) -> None:
         """Store the new content of whole weeks before the old goes, since it holds rows of earlier runs.
 
         Readers skip the folder because of its underscore. Once it is marked as applied, nothing needs it.
@@ -114,7 +122,8 @@ class WeeklyTable(Table):
                 continue
             rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
             self._overwrite_weeks(rows)
-            weeks = {marker.rpartition("/")[2] for marker in files.glob(self.spark, f"{staged}/weeks/*")}
-            for week in weeks - set(map(str, distinct_weeks(rows))):
-                self._clear(f"{self.path}/{WEEK}={week}")
+            markers = files.glob(self.spark, f"{staged}/weeks/*")
+            weeks = {date.fromisoformat(marker.rpartition("/")[2]) for marker in markers}
+            for folder in self._folders(weeks.difference(distinct_weeks(rows))):
+                self._clear(folder)
             files.touch(self.spark, f"{staged}/{APPLIED}")

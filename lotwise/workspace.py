@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        if not in_use or urlsplit(configured).path.rstrip("/") + "/" not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lotwise-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotwise-"))
     return context.getCheckpointDir()
 
 

@@ -65,7 +65,7 @@ def test_no_similar_pair_is_missed_at_any_size(spark, small_tiles):
             dropped, added = (chance.randrange(len(model) // 5 + 2) for _ in range(2))
             kept = model - set(chance.sample(sorted(model), dropped))
             sets.append(kept | {f"X{chance.randrange(999)}" for _ in range(added // 2)})
-    sets += [sets[30]] * 15
+    sets += [sets[30]] * 15 + random_sets(4, 900, [300, 500, 900]) * 2
     expected = [
         (a, b, len(first & second))
         for (a, first), (b, second) in combinations(enumerate(sets), 2)

@@ -44,7 +44,7 @@ def test_an_unwritten_table_is_empty(spark, keyed, tmp_path):
 
 
 def test_upserts_behave_like_a_dictionary_through_compactions(keyed, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 3)
+    monkeypatch.setattr(keyed_table, "DELTAS_PER_CHECK", 3)
     chance, model = random.Random(2), {}
     for step in range(9):
         new = [(chance.randrange(6), chance.choice([f"v{step}", None])) for _ in range(chance.randrange(5))]
@@ -55,6 +55,14 @@ def test_upserts_behave_like_a_dictionary_through_compactions(keyed, monkeypatch
     assert len(keyed.superseded_folders()) == 8
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, monkeypatch):
+    monkeypatch.setattr(keyed_table, "DELTAS_PER_CHECK", 1)
+    keyed.overwrite(spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"))
+    keyed.upsert(rows(keyed, [(1, "x")]))
+    assert keyed.superseded_folders() == []
+    assert rows_of(keyed.read().where("id = 1")) == [(1, "x")]
+
+
 def test_a_stopped_upsert_leaves_the_old_table(keyed, tmp_path):
     keyed.overwrite(rows(keyed, [(1, "a"), (2, "b")]))
     before = keyed.read()
