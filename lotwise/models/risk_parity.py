@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.models.series import return_series, to_lists, to_matrix, unit_rows
+from lotwise.models.series import lengths, return_series, to_lists, to_matrix, unit_rows
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.market import Market
@@ -86,7 +86,8 @@ def _equal_risk_weights(series: np.ndarray) -> np.ndarray:
 
     Damped Newton steps as in Spinu, "An algorithm for computing risk parity weights" (2013).
     """
-    units, identity = unit_rows(series), np.eye(series.shape[1])
+    scales, identity = lengths(series), np.eye(series.shape[1])
+    units = series / scales[..., None]
     risk = (units @ units.transpose(0, 2, 1) + identity) / 2
     y = np.ones_like(risk[:, :, :1]) * np.sqrt(len(identity) / risk.sum(axis=(1, 2), keepdims=True))
     for _ in range(MAX_STEPS):
@@ -94,7 +95,7 @@ def _equal_risk_weights(series: np.ndarray) -> np.ndarray:
         reach = np.abs(step / y).max(axis=1, keepdims=True)
         y -= step / (1 + reach)
         if reach.max() < PRECISION:
-            weights = y[:, :, 0] / np.linalg.norm(series, axis=2)
+            weights = y[:, :, 0] / scales
             return weights / weights.sum(axis=1, keepdims=True)
     raise ArithmeticError("Risk parity weights did not converge")
 
@@ -135,7 +136,7 @@ def _respond(rows: pa.Table, search: dict) -> tuple[np.ndarray, np.ndarray, np.n
     units = unit_rows(series)
     overlap = units @ search["trial"] if search["trial"] else np.zeros(len(units))
     y = np.sqrt(2) * np.exp(-np.arcsinh(overlap / np.sqrt(8)))
-    return units, y, y / np.linalg.norm(series, axis=1)
+    return units, y, y / lengths(series)
 
 
 def _block_sums(rows: pa.Table, searches: pa.Table) -> pa.Table:

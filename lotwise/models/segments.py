@@ -33,14 +33,20 @@ def asset_mix(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 def portfolio_segments(mix: DataFrame, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
     """Add `segment` to an `asset_mix`, from 1 for the style with the most stocks.
 
-    K-means can settle badly, so the best of several starts is kept.
+    K-means can settle badly, so the best of several starts is kept. With no more distinct mixes than segments,
+    each is a segment of its own.
     """
     shares = [column for column in mix.columns if column != "portfolio_id"]
     # The points are read on every iteration, so they are kept in partitions that suit their own size.
     points = materialize(mix.hint("rebalance", "portfolio_id").withColumn("features", array_to_vector(F.array(shares))))
-    if points.isEmpty():
-        return mix.withColumn("segment", F.lit(1))
-    models = (KMeans(k=segments, seed=seed, maxIter=100, tol=SETTLED).fit(points) for seed in range(starts))
+    few = sorted(points.select(shares).distinct().take(segments + 1), reverse=True)
+    if len(few) <= segments:
+        styles = F.lit([list(style) for style in few]).cast("array<array<double>>")
+        return points.select(*mix.columns, F.array_position(styles, F.array(shares)).cast("int").alias("segment"))
+
+    # A seeding step per segment finds rare mixes among masses of equal ones. The block solver fails on tiny inputs.
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=100, tol=SETTLED, solver="row")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [centre.tolist() for centre in best.clusterCenters()]
     in_order = sorted(range(len(centres)), key=centres.__getitem__, reverse=True)

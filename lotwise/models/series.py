@@ -51,9 +51,15 @@ def standard_series(quotes: DataFrame) -> DataFrame:
     return materialize(series.mapInArrow(standardise, "symbol STRING, series ARRAY<DOUBLE>"))
 
 
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The lengths of the non-zero vectors along the last axis. One absurd price does not make them overflow."""
+    largest = np.abs(matrix).max(axis=-1)
+    return largest * np.linalg.norm(matrix / largest[..., None], axis=-1)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The vectors along the last axis, each scaled to length 1."""
-    return matrix / np.linalg.norm(matrix, axis=-1, keepdims=True)
+    return matrix / lengths(matrix)[..., None]
 
 
 def to_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:

@@ -11,7 +11,7 @@ from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
 from lotwise.operators.prices import latest_prices
 from lotwise.operators.ranking import MOVERS, top_gainers, top_losers
 from lotwise.operators.skew import join_lookup
-from lotwise.operators.valuation import pooled_return, position_value, sum_returns, weekly_market
+from lotwise.operators.valuation import pooled_return, pooled_sums, position_value, sum_returns, weekly_market
 
 MAX_WEEKS_IN_YEAR = 53
 
@@ -84,7 +84,7 @@ def broker_asset_totals(positions: DataFrame, bars: DataFrame) -> DataFrame:
     return (
         values.unionByName(counts, allowMissingColumns=True)
         .groupBy("week_start", *group)
-        .agg(*(F.sum(name).alias(name) for name in ("lots", "portfolios", "total_value", "gain")))
+        .agg(F.sum("lots").alias("lots"), F.sum("portfolios").alias("portfolios"), *pooled_sums())
         .withColumn("return_pct", pooled_return())
         .drop("gain")
     )
@@ -102,8 +102,7 @@ def recipient_digest(returns: DataFrame, recipients: DataFrame) -> DataFrame:
         .groupBy("address", "week_start")
         .agg(
             F.count("*").alias("portfolios"),
-            F.sum("total_value").alias("total_value"),
-            F.sum("gain").alias("gain"),
+            *pooled_sums(),
             F.max("return_pct").alias("best_pct"),
             F.min("return_pct").alias("worst_pct"),
         )

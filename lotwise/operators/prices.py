@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import is_weekday
-from lotwise.functions.numbers import is_positive
+from lotwise.functions.numbers import finite, is_positive
 from lotwise.functions.text import LOCAL_INDEX
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.calendar import broadcast_calendar
@@ -38,8 +38,8 @@ def latest_prices(quotes: DataFrame, price: str = "close") -> DataFrame:
 
 def daily_moves(quotes: DataFrame) -> DataFrame:
     """Priced days with `daily_return`, the fraction gained since the priced day before; null on the first."""
-    move = F.col("adj_close") / F.lag("adj_close").over(by_date()) - 1
-    return priced_days(quotes, "adj_close").withColumn("daily_return", move)
+    days = priced_days(quotes, "adj_close").withColumn("previous", F.lag("adj_close").over(by_date()))
+    return days.withColumn("daily_return", finite(F.col("adj_close") / F.col("previous") - 1)).drop("previous")
 
 
 def daily_returns(quotes: DataFrame) -> DataFrame:

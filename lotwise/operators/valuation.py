@@ -68,6 +68,11 @@ def value_sums() -> list[Column]:
     return [or_zero(finite(F.sum("market_value"))).alias("total_value"), or_zero(finite(gain)).alias("gain")]
 
 
+def pooled_sums() -> list[Column]:
+    """Aggregates that add up rows of `value_sums`."""
+    return [or_zero(finite(F.sum(name))).alias(name) for name in ("total_value", "gain")]
+
+
 def pooled_return() -> Column:
     """The value-weighted return of a row of `value_sums`; 0 if nothing has a value."""
     return or_zero(ratio("gain", "total_value"))

@@ -20,8 +20,8 @@ from lotwise.plans.inputs import (
     weekly_returns,
     window_lines,
 )
-from lotwise.sources import workbooks
-from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, REPORT_RUNS, SHEET_ROWS, WORKBOOKS
+from lotwise.sources import panels, workbooks
+from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, PRICE_PANELS, REPORT_RUNS, SHEET_ROWS, WORKBOOKS
 from lotwise.workspace import scratch_folder
 
 
@@ -75,6 +75,11 @@ def scan_benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.scan_benchmark_quotes(DAILY_QUOTES.read(spark, data_dir)).drop("dividends")
 
 
+def unpivot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the accepted wide downloads, by week, symbol and field."""
+    return panels.unpivot_quotes(panels.parse_panels(PRICE_PANELS.read(spark, data_dir)))
+
+
 def weekly_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's dividends per week, whether or not the week has a bar."""
     return bars.weekly_dividends(DAILY_QUOTES.read(spark, data_dir))

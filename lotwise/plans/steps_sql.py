@@ -6,6 +6,7 @@ from lotwise.plans.inputs_sql import (
     HOLDINGS,
     INDEX_SYMBOLS,
     LOTS,
+    PANELS,
     RETURNS,
     RUN_WEEK,
     TICKER_OF_SYMBOL,
@@ -38,6 +39,7 @@ SELECT symbol, trade_date, open, close, adj_close, dividends FROM daily_quotes
 WHERE symbol IN (SELECT ticker || '.SA' FROM positions)"""
 SCAN_BENCHMARK_QUOTES_SQL = f"""
 SELECT symbol, trade_date, open, close, adj_close FROM daily_quotes WHERE symbol IN {INDEX_SYMBOLS}"""
+UNPIVOT_QUOTES_SQL = f"WITH {PANELS} SELECT * FROM panel_cells"
 WEEKLY_DIVIDENDS_SQL = f"{_BAR}, paid AS dividends FROM bars_weeks"
 ADJUST_PRICES_SQL = f"{_BAR}, base AS open, price AS close FROM bars_weeks"
 DROP_INCOMPLETE_BARS_SQL = f"{_BAR}, base AS open, price AS close FROM bars"

@@ -88,6 +88,16 @@ def test_every_ticker_contributes_the_same_risk(spark, data_dir):
         np.testing.assert_allclose(contributions, contributions[0], rtol=1e-8)
 
 
+def test_one_absurd_price_does_not_stop_the_models(spark):
+    noise = np.random.default_rng(4).normal(0, 0.01, (2, 70))
+    quotes = quotes_from_returns("A.SA", noise[0]) + quotes_from_returns("B.SA", noise[1])
+    quotes[10]["adj_close"], quotes[20]["adj_close"] = 1e-200, 1e-320
+    quotes, positions = frame(spark, "daily_quotes", quotes), frame(spark, "positions", [(1, "A"), (1, "B")])
+    for result in (risk_parity_weights(positions, quotes), return_factors(quotes), volatility_forecast(quotes, MONDAY)):
+        numbers = result.toPandas().select_dtypes("float").to_numpy()
+        assert len(numbers) and np.isfinite(numbers).all()
+
+
 def test_a_portfolio_solved_across_tasks_gets_the_same_weights(spark, sample_dir):
     positions, quotes = positions_and_quotes(spark, sample_dir)
     pooled = positions.withColumn("portfolio_id", F.floor(F.log2(F.pmod("portfolio_id", F.lit(4096)) + 1)))
@@ -126,11 +136,11 @@ def test_segments_are_settled_and_close_to_the_best_of_many_starts(spark, data_d
     assert ((points - centres_of(segments)[segments]) ** 2).sum() <= 1.2 * best
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_every_distinct_mix_gets_a_segment_however_rare(spark, distinct):
-    shares = [1.0] * 300 + [0.1 * step for step in range(distinct - 1)]
+@pytest.mark.parametrize("distinct", [1, 3, 5, 7])
+def test_as_many_segments_as_possible_are_used_however_rare_a_mix(spark, distinct):
+    shares = [1.0] * 300 + [1 - 0.05**step for step in range(distinct - 1)]
     mix = spark.createDataFrame([(n, x, 1 - x) for n, x in enumerate(shares)], "portfolio_id long, a double, b double")
-    assert portfolio_segments(mix).select("segment").distinct().count() == distinct
+    assert portfolio_segments(mix).select("segment").distinct().count() == min(distinct, 5)
 
 
 def test_recommendations_are_complete_and_beat_popularity(spark, data_dir):
