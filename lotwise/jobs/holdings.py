@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import finite
 from lotwise.jobs.outputs import Outputs
 from lotwise.operators.exports import LOT_KEY, holdings_history, newer_snapshots, parse_lots, typed_lots
+from lotwise.operators.skew import join_lookup
 from lotwise.sources.tables import POSITIONS, SHEET_ROWS, WORKBOOKS
 from lotwise.sources.workbooks import read_workbook_folder, scan_workbooks
 
@@ -52,6 +53,6 @@ def update_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     sheet_rows = SHEET_ROWS.read(spark, data_dir)
     outputs.lots.upsert(parse_lots(sheet_rows).dropDuplicates(LOT_KEY))
     portfolios = sheet_rows.select("portfolio_id").distinct()
-    history = holdings_history(outputs.lots.read().join(portfolios, "portfolio_id", "left_semi"))
+    history = holdings_history(join_lookup(outputs.lots.read(), portfolios, "portfolio_id", "left_semi"))
     outputs.holdings_history.upsert(history, replacing=portfolios)
     return outputs.holdings_history.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.bars import by_ticker
-from lotwise.operators.holdings import count_holders, distinct_tickers
+from lotwise.operators.holdings import count_holders, count_tickers, distinct_tickers
 from lotwise.operators.market import Market
 from lotwise.operators.ranking import number_rows
 from lotwise.operators.tiles import cut_into_tiles, pairs_inside_tiles
@@ -32,7 +32,7 @@ def hide_one_holding(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     return held.withColumn("is_hidden", (size >= MIN_TICKERS_TO_HIDE) & is_chosen)
 
 
-def tested_recommendations(positions: DataFrame, quotes: DataFrame) -> DataFrame:
+def recommend_and_score(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Recommendations made without the hidden holdings; `hit` marks those that found one."""
     held = materialize(hide_one_holding(positions, quotes))
     recommended = recommend(held.where("NOT is_hidden").select("portfolio_id", "ticker"))
@@ -47,7 +47,7 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     A ticker without an affinity scores its popularity alone. So the true best are always among those with an
     affinity and the `n` most popular ones that the portfolio does not hold; no other needs to be scored.
     """
-    sizes = materialize(held.groupBy("portfolio_id").agg(F.count("*").alias("size")))
+    sizes = materialize(count_tickers(held))
     portfolios = sizes.agg(F.count("*")).scalar()
     tickers = materialize(count_holders(held).withColumn("popularity", F.col("holders") / portfolios))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import WEEKDAYS, is_weekday, report_window, week_of
 from lotwise.functions.numbers import finite, or_zero, percent_change
 from lotwise.functions.text import INDICES, MARKET_SUFFIX, to_ticker
+from lotwise.operators.skew import join_lookup
 
 BAR_KEY = ["symbol", "week_start"]
 BAR_MEASURES = ["open", "close", "dividends", "return_pct"]
@@ -25,7 +26,7 @@ def scan_quotes(
     quotes: DataFrame, symbols: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The quotes of the symbols in `symbols`, between two inclusive dates; a missing bound is open."""
-    return _between(quotes, start, end).join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return join_lookup(_between(quotes, start, end), symbols.select("symbol").distinct(), "symbol", "left_semi")
 
 
 def scan_benchmark_quotes(

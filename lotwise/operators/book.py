@@ -18,6 +18,7 @@ MAX_WEEKS_IN_YEAR = 53
 # 2 ** 14 registers give a standard error of 0.8%; small groups are counted exactly.
 HLL_BITS = 14
 
+# A ticker is popular from this share of all lots, which at most 666 can reach.
 POPULAR_SHARE = 0.0015
 
 

@@ -26,6 +26,11 @@ def count_holders(held: DataFrame) -> DataFrame:
     return held.groupBy("ticker").agg(F.count("*").alias("holders"))
 
 
+def count_tickers(held: DataFrame) -> DataFrame:
+    """`portfolio_id, size` from distinct `portfolio_id, ticker` pairs."""
+    return held.groupBy("portfolio_id").agg(F.count("*").alias("size"))
+
+
 def merge_lots(positions: DataFrame, *by: str) -> DataFrame:
     """One holding per portfolio, ticker and `by`, with its `lots` and the sum of their known quantities.
 

@@ -33,9 +33,9 @@ class Market:
         size = self.rows.agg(or_zero(F.sum(_row_bytes(rows.schema)))).first()[0]
         self.is_small = size <= _broadcast_limit(rows.sparkSession)
 
-    def join(self, lots: DataFrame, on: Sequence[str] = ("ticker",), how: str = "inner") -> DataFrame:
-        """Join `lots` on the left to the market data on the right."""
-        return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on), how)
+    def join(self, lots: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
+        """An inner join that leaves `lots` where they are if the market is small."""
+        return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on))
 
     def join_by_portfolio(self, holdings: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
         """An inner join for work that continues per portfolio. Lots must be merged per ticker first.

@@ -100,14 +100,14 @@ def _count_on_portfolios(runs: DataFrame, arrivals: DataFrame, exposed: DataFram
     previous = F.lag("at").over(Window.partitionBy(WINDOW).orderBy("at", "id"))
     steps = F.expr(f"stack(3, at - {HORIZON}, 1, 0, greatest(at - {HORIZON}, previous), 0, 1, at, -1, -1)")
     marks = (
-        arrivals.join(exposed.select(WINDOW).distinct(), WINDOW, "left_semi")
+        join_lookup(arrivals, exposed.select(WINDOW).distinct(), WINDOW, "left_semi")
         .withColumn("previous", previous)
         .join(exposed, WINDOW)
         .select(*RUN, *AGES, steps.alias("at", "sign", "symbols"))
         .withColumns({age: F.col("sign") * F.col(age) for age in AGES})
     )
     counters = [*AGES, "symbols"]
-    readings = runs.join(exposed.select(REQUEST).distinct(), REQUEST, "left_semi")
+    readings = join_lookup(runs, exposed.select(REQUEST).distinct(), REQUEST, "left_semi")
     timeline = materialize(marks.unionByName(readings, allowMissingColumns=True).fillna(0, counters))
     totals = {f"total_{counter}": counter for counter in counters}
     return (

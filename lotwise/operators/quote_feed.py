@@ -13,6 +13,7 @@ from lotwise.operators.calendar import distinct_weeks
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
 from lotwise.operators.prices import by_date, has_usable
+from lotwise.operators.skew import join_lookup
 from lotwise.operators.valuation import REPORT_KEY
 from lotwise.workspace import materialize
 
@@ -76,7 +77,7 @@ def touched_bars(messages: DataFrame) -> DataFrame:
 def quotes_of_bars(quotes: DataFrame, bar_keys: DataFrame) -> DataFrame:
     """The quotes of the symbols and weeks in `bar_keys`."""
     dated = quotes.withColumn("week_start", week_of("trade_date"))
-    return dated.join(bar_keys, BAR_KEY, "left_semi").drop("week_start")
+    return join_lookup(dated, bar_keys, BAR_KEY, "left_semi").drop("week_start")
 
 
 def corrected_bars(quotes: DataFrame, winners: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_of, ra
 from lotwise.operators.bars import by_ticker, drop_incomplete_bars
 from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
 from lotwise.operators.market import Market
-from lotwise.operators.skew import join_around_hot_keys
+from lotwise.operators.skew import join_around_hot_keys, join_lookup
 
 REPORT_KEY = ["portfolio_id", "week_start"]
 LOT_COLUMNS = [*REPORT_KEY, "ticker", "asset_type", "quantity"]
@@ -140,7 +140,7 @@ def complete_basket_weeks(positions: DataFrame, bars: DataFrame) -> DataFrame:
 def panel_portfolio_returns(positions: DataFrame, panel_bars: DataFrame) -> DataFrame:
     """Value and return per download and week, from the bars that were downloaded for that one portfolio."""
     own_bars = by_ticker(drop_incomplete_bars(panel_bars))
-    valued = position_value(own_bars.join(merge_lots(positions), ["portfolio_id", "ticker"]))
+    valued = position_value(join_lookup(own_bars, merge_lots(positions), ["portfolio_id", "ticker"]))
     return sum_returns(valued, ["download_id", "week_start", "portfolio_id"]).drop("gain")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import baskets, book, copies, links, similarity
+from lotwise.operators import book, co_holding, copies, frequent_sets, links, similarity
 from lotwise.operators.bars import weekly_bars
 from lotwise.plans.inputs import positions_and_bars, positions_and_quotes, weekly_returns
 from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS
@@ -41,12 +41,12 @@ def approx_popular_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_held_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of tickers that investors hold together, and how much more often than by chance."""
-    return baskets.co_held_tickers(POSITIONS.read(spark, data_dir))
+    return co_holding.co_held_tickers(POSITIONS.read(spark, data_dir))
 
 
 def frequent_ticker_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of tickers, of any size, that many investors hold in common."""
-    return baskets.frequent_ticker_sets(POSITIONS.read(spark, data_dir))
+    return frequent_sets.frequent_ticker_sets(POSITIONS.read(spark, data_dir))
 
 
 def duplicate_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def portfolio_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten further tickers for each investor, tested on one hidden holding each."""
-    return recommendations.tested_recommendations(*positions_and_quotes(spark, data_dir))
+    return recommendations.recommend_and_score(*positions_and_quotes(spark, data_dir))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, first_week: date = FIRST_FORECAST_WEEK) -> DataFrame:

@@ -8,6 +8,7 @@ place, so a stop leaves the old table or the new one, and an upsert costs as muc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.skew import join_lookup
 from lotwise.sinks import files
 from lotwise.sinks.table import Table
 
@@ -39,7 +40,7 @@ class KeyedTable(Table):
         if len(deltas) > 1:
             last_writes = changes.groupBy(key).agg(F.max("_write").alias("_write"))
             current = current.join(last_writes, [*key, "_write"], "left_semi")
-        untouched = rows.join(changes.select(key).distinct(), key, "left_anti")
+        untouched = join_lookup(rows, changes.select(key).distinct(), key, "left_anti")
         return untouched.select(*self.schema.names).union(current.select(*self.schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.outdated_runs import outdated_runs
 from lotwise.operators.requests import REQUEST, run_queue, with_run_date
+from lotwise.operators.skew import join_lookup
 from lotwise.sources.tables import POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS
 from lotwise.streaming.base import Journal, UpsertJob
 from lotwise.workspace import materialize
@@ -35,7 +36,7 @@ class RunQueue(UpsertJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(with_run_date(batch.distinct()))
-        known = self.runs.record(arrived).join(arrived.select(REQUEST).distinct(), REQUEST, "left_semi")
+        known = join_lookup(self.runs.record(arrived), arrived.select(REQUEST).distinct(), REQUEST, "left_semi")
         self.table.upsert(run_queue(known, self.recipients))
 
 

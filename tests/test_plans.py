@@ -14,6 +14,7 @@ from lotwise.operators.ranking import top_gainers
 from lotwise.operators.valuation import portfolio_returns, position_weights
 from lotwise.plans import reports, steps
 from lotwise.plans.inputs import positions_and_bars
+from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import DAILY_QUOTES
 from lotwise.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import SATURDAY
@@ -82,6 +83,16 @@ def test_a_huge_group_of_copies_is_split_over_tasks(settings, plan_of, lopsided_
     assert "skew=true" in plan_of(duplicates)
 
 
+def test_reading_a_table_splits_a_key_with_most_of_its_rows(spark, settings, plan_of, lopsided_lots, tmp_path):
+    settings(MINIATURE)
+    table = KeyedTable(spark, str(tmp_path), "ticker STRING, portfolio_id BIGINT", ("ticker",))
+    table.overwrite(lopsided_lots)
+    table.upsert(lopsided_lots.where("portfolio_id = 1"))
+    stored = table.read()
+    assert stored.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(stored)
+
+
 def test_the_lots_of_a_huge_portfolio_are_weighed_where_they_lie(spark, sample_dir, plan_of, monkeypatch):
     positions, bars = positions_and_bars(spark, sample_dir)
     merged = positions.withColumn("portfolio_id", F.expr("if(portfolio_id % 3 = 0, 0, portfolio_id)"))

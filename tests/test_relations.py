@@ -7,7 +7,8 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.operators import baskets, tiles
+from lotwise.operators import co_holding, tiles
+from lotwise.operators.frequent_sets import frequent_ticker_sets
 from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.links import connected_components, resolve_ticker_changes
 from lotwise.operators.outdated_runs import outdated_runs
@@ -24,7 +25,7 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "TILE_SIZE", 4)
-    monkeypatch.setattr(baskets, "TILE_SIZE", 4)
+    monkeypatch.setattr(co_holding, "TILE_SIZE", 4)
 
 
 @pytest.fixture
@@ -45,16 +46,16 @@ def random_sets(seed, universe, sizes):
 def test_co_held_counts_include_tiled_and_set_aside_baskets(spark, small_tiles):
     sets = random_sets(1, 30, [30, 29, 28, 27, 20, 20, 12, *[3] * 40]) + [{"T1", "T2"}] * 9
     together = Counter(pair for tickers in sets for pair in combinations(sorted(tickers), 2))
-    result = baskets.co_held_tickers(positions_of(spark, sets))
+    result = co_holding.co_held_tickers(positions_of(spark, sets))
     expected = sorted((*pair, count) for pair, count in together.items() if count >= 5)
     assert rows_of(result, "ticker_a", "ticker_b", "together") == expected
 
 
-@pytest.mark.parametrize("baskets_per_task", [12, 1000])
-def test_frequent_sets_are_the_same_however_far_spark_splits_them(spark, baskets_per_task):
-    sets = random_sets(2, 9, [9, *[5] * 30, *[2] * 10])
+@pytest.mark.parametrize("rests_per_task", [3, 1000])
+def test_frequent_sets_are_the_same_however_far_spark_splits_them(spark, rests_per_task):
+    sets = random_sets(2, 9, [9, *[5] * 30, *[2] * 10]) + [{"T1", "T3", "T4", "T6", "T8"}] * 37
     counts = Counter(part for tickers in sets for size in range(2, 10) for part in combinations(sorted(tickers), size))
-    result = baskets.frequent_ticker_sets(positions_of(spark, sets), 4, baskets_per_task)
+    result = frequent_ticker_sets(positions_of(spark, sets), 4, rests_per_task)
     assert rows_of(result, "tickers", "portfolios") == sorted((list(part), n) for part, n in counts.items() if n >= 4)
 
 
