@@ -10,6 +10,9 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application needs no class loader per session, and one streaming batch can compile over 100 classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SQL_DEFAULTS = {
