@@ -52,6 +52,7 @@ OPTIONS = {
     "run_date": {"required": True, "type": date.fromisoformat, "help": "date of the run, usually a Saturday"},
     "sender": {"required": True, "help": "address that the reports come from"},
     "workbook_dir": {"help": "folder of <portfolio_id>.xlsx files, to read instead of the uploads table"},
+    "merged": {"action": "store_true", "help": "use the results of replace-snapshots and merge-feed, if any"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files to take into one batch"},
 }

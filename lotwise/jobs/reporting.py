@@ -1,4 +1,8 @@
-"""The weekly report: addressed HTML messages in an outbox table. Sending them is another system's work."""
+"""The weekly report: addressed HTML messages in an outbox table. Sending them is another system's work.
+
+With `merged`, a job takes holdings and quotes from the tables that `replace_snapshots` and `merge_feed` keep in the
+output folder, where those exist, and so reflects the latest exports and corrections.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -17,58 +21,74 @@ from lotwise.operators.holdings import merge_lots
 from lotwise.operators.rendering import SUBJECT, render_report
 from lotwise.operators.reports import report_lines
 from lotwise.operators.valuation import portfolio_values, value_holdings, weekly_market
+from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WeeklyTable
-from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS
+from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS, InputTable
 from lotwise.sources.workbooks import scan_workbooks
 
 CONTENT_TYPE = "text/html"
 
 
-def run_weekly_report(spark: SparkSession, data_dir: str, output_dir: str, run_date: date, sender: str) -> DataFrame:
+def run_weekly_report(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, sender: str, merged: bool = False
+) -> DataFrame:
     """Write the report on the five days before the run date for every stored portfolio.
 
     Returns the messages as stored. A rerun replaces its whole week and keeps the others.
     """
-    holdings = merge_lots(POSITIONS.read(spark, data_dir), "asset_type")
-    return _report_window(holdings, data_dir, Outputs(spark, output_dir).outbox, run_date, sender)
+    outputs = Outputs(spark, output_dir)
+    holdings = merge_lots(_read(POSITIONS, data_dir, outputs.holdings, merged), "asset_type")
+    quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged)
+    reports = _window_reports(_addressed(holdings, RECIPIENTS.read(spark, data_dir)), quotes, run_date)
+    return write_outbox(as_messages(reports, sender), outputs.outbox, weeks_in_window(run_date))
 
 
 def run_workbook_report(
-    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, sender: str, workbook_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_date: date,
+    sender: str,
+    workbook_dir: str | None = None,
+    merged: bool = False,
 ) -> DataFrame:
     """Write the weekly report from each portfolio's latest readable workbook, and quarantine unreadable ones.
 
     Workbooks come from the uploads table, or from the files in `workbook_dir`.
     """
     outputs = Outputs(spark, output_dir)
+    quotes, recipients = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged), RECIPIENTS.read(spark, data_dir)
     scanned = scan_workbooks(read_uploads(spark, data_dir, workbook_dir), LOT_HEADERS)
-    outputs.unreadable_uploads.upsert(scanned.unreadable)
+    outputs.unreadable_uploads.upsert(scanned.unreadable, replacing=scanned.readable)
     holdings = merge_lots(workbook_lots(scanned.cells, latest_uploads(scanned.readable)), "asset_type", "upload_id")
-    return _report_window(holdings, data_dir, outputs.outbox, run_date, sender, carry=["upload_id"])
+    reports = _window_reports(_addressed(holdings, recipients), quotes, run_date, carry=["upload_id"])
+    return write_outbox(as_messages(reports, sender), outputs.outbox, weeks_in_window(run_date))
 
 
-def run_catch_up(spark: SparkSession, data_dir: str, output_dir: str, run_date: date, sender: str) -> DataFrame:
-    """Add the reports of all finished weeks after each recipient's last sent one, and return the outbox.
+def run_catch_up(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, sender: str, merged: bool = False
+) -> DataFrame:
+    """Add the reports of all finished weeks after each recipient's last sent one.
 
-    Today's holdings stand in for those of past weeks. Other messages in the outbox stay as they are.
+    Returns the outbox, whose other messages stay as they are. Today's holdings stand in for those of past weeks.
     """
-    last_day = F.lit(last_friday_before(run_date))
-    quotes = DAILY_QUOTES.read(spark, data_dir).where(F.col("trade_date") <= last_day)
+    outputs, last_day = Outputs(spark, output_dir), F.lit(last_friday_before(run_date))
+    holdings = merge_lots(_read(POSITIONS, data_dir, outputs.holdings, merged), "asset_type")
+    quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged).where(F.col("trade_date") <= last_day)
     behind = RECIPIENTS.read(spark, data_dir, "last_sent_week").where(_is_owed(week_of(last_day)))
-    holdings = _addressed(merge_lots(POSITIONS.read(spark, data_dir), "asset_type"), behind)
-    owed = _priced(holdings, quotes).where(_is_owed(F.col("week_start")))
-    reports = _rendered(owed, quotes, format_period("week_start", friday_of("week_start")), ["recipient"])
-    outbox = Outputs(spark, output_dir).outbox
-    outbox.upsert(as_messages(reports, sender))
-    return outbox.read()
+    owed = _priced(_addressed(holdings, behind), quotes).where(_is_owed(F.col("week_start")))
+    reports = _rendered(owed, quotes, format_period("week_start", friday_of("week_start")))
+    outputs.outbox.upsert(as_messages(reports, sender))
+    return outputs.outbox.read()
 
 
-def store_portfolio_values(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def store_portfolio_values(spark: SparkSession, data_dir: str, output_dir: str, merged: bool = False) -> DataFrame:
     """Write every portfolio's weekly value and return, replacing the weeks that the quotes cover."""
-    quotes = DAILY_QUOTES.read(spark, data_dir)
-    table = Outputs(spark, output_dir).portfolio_values
-    table.replace_weeks(portfolio_values(POSITIONS.read(spark, data_dir), weekly_bars(quotes)), quoted_weeks(quotes))
-    return table.read()
+    outputs = Outputs(spark, output_dir)
+    positions = _read(POSITIONS, data_dir, outputs.holdings, merged)
+    quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged)
+    outputs.portfolio_values.replace_weeks(portfolio_values(positions, weekly_bars(quotes)), quoted_weeks(quotes))
+    return outputs.portfolio_values.read()
 
 
 def as_messages(reports: DataFrame, sender: str, subject: str = SUBJECT) -> DataFrame:
@@ -88,28 +108,29 @@ def write_outbox(messages: DataFrame, outbox: WeeklyTable, weeks: list[date]) ->
     return outbox.read(weeks)
 
 
-def _report_window(
-    holdings: DataFrame, data_dir: str, outbox: WeeklyTable, run_date: date, sender: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """A window that touches two weeks gives a report for each, headed by the days that it really covers."""
-    quotes = quotes_in_window(DAILY_QUOTES.read(outbox.spark, data_dir), run_date)
-    priced = _priced(_addressed(holdings, RECIPIENTS.read(outbox.spark, data_dir)), quotes)
-    start, end = report_window(F.lit(run_date))
-    heading = format_period(F.greatest("week_start", start), F.least(friday_of("week_start"), end))
-    reports = _rendered(priced, quotes, heading, ["recipient", *carry])
-    return write_outbox(as_messages(reports, sender), outbox, weeks_in_window(run_date))
+def _read(source: InputTable, data_dir: str, kept: KeyedTable, merged: bool) -> DataFrame:
+    return kept.read() if merged and kept.exists() else source.read(kept.spark, data_dir)
 
 
 def _addressed(holdings: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Recipients are joined before rendering: no report is made in vain, and no HTML is ever shuffled."""
+    """Recipients are joined before rendering: no report is made in vain, and no HTML is shuffled to find its own."""
     return holdings.join(recipients.where(is_filled("recipient")), "portfolio_id")
 
 
+def _window_reports(holdings: DataFrame, quotes: DataFrame, run_date: date, carry: Sequence[str] = ()) -> DataFrame:
+    """A window that touches two weeks gives a report for each, headed by the days that it really covers."""
+    quotes = quotes_in_window(quotes, run_date)
+    start, end = report_window(F.lit(run_date))
+    heading = format_period(F.greatest("week_start", start), F.least(friday_of("week_start"), end))
+    return _rendered(_priced(holdings, quotes), quotes, heading, carry)
+
+
 def _priced(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     return value_holdings(holdings, weekly_market(weekly_bars(quotes), "dividends"))
 
 
-def _rendered(priced: DataFrame, quotes: DataFrame, heading: Column, carry: list[str]) -> DataFrame:
+def _rendered(priced: DataFrame, quotes: DataFrame, heading: Column, carry: Sequence[str] = ()) -> DataFrame:
+    carry = ["recipient", *carry]
     return render_report(report_lines(priced, index_bars(quotes), carry), heading, carry)
 
 

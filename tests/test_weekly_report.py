@@ -5,6 +5,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from lotwise.jobs.holdings import replace_snapshots
+from lotwise.jobs.market_data import merge_feed
 from lotwise.jobs.outputs import Outputs
 from lotwise.jobs.reporting import run_catch_up, run_weekly_report, run_workbook_report
 from lotwise.plans import reports, steps
@@ -18,6 +20,7 @@ from tests.builders import (
     TICKER,
     arrow_table,
     day,
+    export,
     lots_workbook,
     moment,
     quote,
@@ -25,6 +28,7 @@ from tests.builders import (
     workbook,
     write_tables,
 )
+from tests.builders import message as feed_message
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.documents import parse_report
 
@@ -143,6 +147,20 @@ def test_a_rerun_replaces_its_whole_week_and_keeps_the_others(spark, tmp_path, d
     assert stored() == [(day(-7), 1), (day(-7), 2)]
 
 
+def test_merged_exports_and_corrections_reach_the_report_on_request(spark, tmp_path, data_dir, output_dir):
+    def listed(merged):
+        outbox = run_weekly_report(spark, data_dir, output_dir, SATURDAY, SENDER, merged)
+        return parse_report(outbox.where("portfolio_id = 2").first().html)[1]["Retornos Carteira"][1:]
+
+    correction = feed_message(1, moment(5), "BBBB4.SA", day(4), 60)
+    write_tables(tmp_path / "in", sheet_rows=export(2, MONDAY, [("BBBB4", 1)]), quote_feed=[correction])
+    replace_snapshots(spark, data_dir, output_dir)
+    assert listed(merged=True) == [["BBBB4", "Acoes", "R$ 45.0", "-10.0%|red"]]
+    merge_feed(spark, data_dir, output_dir)
+    assert listed(merged=True) == [["BBBB4", "Acoes", "R$ 60.0", "20.0%|green"]]
+    assert listed(merged=False) == [["AAAA3", "Acoes", "R$ 11.0", "10.0%|green"]]
+
+
 def test_a_midweek_run_reports_on_the_parts_of_two_weeks(spark, data_dir, output_dir):
     outbox = run_weekly_report(spark, data_dir, output_dir, day(2), SENDER).where("portfolio_id = 2")
     assert rows_of(outbox, "heading") == [("2024-06-21 a 2024-06-21",), ("2024-06-24 a 2024-06-25",)]
