@@ -62,12 +62,13 @@ class ClosedWeekBars(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query copies the session's settings as it starts, so the caller's can be put back at once.
-        before = self.spark.conf.get(MERGE_BEFORE_SHUFFLE)
-        self.spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+        before = self.spark.conf.get(MERGE_BEFORE_SHUFFLE, None)
+        self.spark.conf.set(MERGE_BEFORE_SHUFFLE, before or "true")
         try:
             return super().start(stream, every)
         finally:
-            self.spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
+            if before is None:
+                self.spark.conf.unset(MERGE_BEFORE_SHUFFLE)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return closed_week_bars(stream).writeStream.format("parquet").option("path", f"{self.folder}/table")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from lotwise.plans import streams_sql
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import QUOTE_FEED
-from lotwise.streaming.closed_weeks import ClosedWeekBars
+from lotwise.streaming.closed_weeks import MERGE_BEFORE_SHUFFLE, ClosedWeekBars
 from lotwise.streaming.feed_health import FeedHealth
 from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
 from lotwise.streaming.requests import OutdatedRuns, RunQueue
@@ -88,6 +88,7 @@ def test_a_week_closes_exactly_at_its_deadline_and_stays_closed(spark, tmp_path)
     assert deliver(message(1, moment(0), "A", MONDAY, 10), message(2, moment(7, 23.9999), "A", MONDAY, 11)) == ([], 1)
     assert deliver(message(3, moment(8), None, None, None)) == ([(11.0,)], 0)
     assert deliver(message(4, moment(8), "A", MONDAY, 12), message(5, moment(1), "A", day(1), 13)) == ([(11.0,)], 0)
+    assert MERGE_BEFORE_SHUFFLE not in spark.conf.getAll
 
 
 def test_a_running_stream_picks_up_the_first_file_of_an_empty_folder(spark, tmp_path):
