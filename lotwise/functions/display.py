@@ -22,10 +22,10 @@ def round_display(value: ColumnOrName) -> Column:
 
 
 def format_decimal(value: ColumnOrName, decimals: int) -> Column:
-    """The number without exponent, grouping or trailing zeros, but with at least one decimal."""
+    """The number without exponent, grouping or trailing zeros, but with at least one decimal. Zero has no sign."""
     value = as_column(value)
     padded = F.format_string(f"%.{decimals}f", value)
-    return F.when(value.isNotNull(), F.regexp_replace(padded, r"(?<=[0-9])0+\z", ""))
+    return F.when(value.isNotNull(), F.regexp_replace(padded, r"\A-(?=[0.]+\z)|(?<=[0-9])0+\z", ""))
 
 
 def format_percent(value: ColumnOrName) -> Column:

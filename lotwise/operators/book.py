@@ -119,18 +119,20 @@ def approx_distinct_holders(positions: DataFrame) -> DataFrame:
     the rest: their many groups make Spark sort its rows, which the few large groups can do without.
     """
     lots = held_tickers(positions)
+    holders = F.hll_sketch_estimate(F.hll_sketch_agg("portfolio_id", HLL_BITS)).alias("holders")
 
     def estimate(members: str) -> DataFrame:
         return (
             lots.selectExpr("portfolio_id", f"{members} AS (dimension, member)")
             .where(F.col("member").isNotNull())
             .groupBy("member", "dimension")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("portfolio_id", HLL_BITS)).alias("holders"))
+            .agg(holders)
             .select("dimension", "member", "holders")
         )
 
-    others = "stack(3, 'asset_type', asset_type, 'broker', broker, 'all', 'all')"
-    return estimate("stack(1, 'ticker', ticker)").union(estimate(others))
+    others = "stack(2, 'asset_type', asset_type, 'broker', broker)"
+    everyone = lots.select(F.lit("all"), F.lit("all"), holders)
+    return estimate("stack(1, 'ticker', ticker)").union(estimate(others)).union(everyone)
 
 
 def popular_tickers(positions: DataFrame, share: float = POPULAR_SHARE) -> DataFrame:

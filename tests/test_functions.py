@@ -30,6 +30,7 @@ def test_rounding_agrees_with_numpy(spark):
 def test_money_has_no_exponent_grouping_or_padding(spark):
     check(spark, display.format_money, "double", [(12345678.9, "R$ 12345678.9"), (10.0, "R$ 10.0"), (None, None)])
     cases = [(0.0005, "R$ 0.0005"), (0.1 + 0.2, "R$ 0.3"), (1e-11, "R$ 0.0"), (20.0, "R$ 20.0")]
+    cases += [(-1e-12, "R$ 0.0"), (-0.0, "R$ 0.0"), (-0.001, "R$ -0.001")]
     check(spark, lambda value: display.format_money(value, rounded=False), "double", cases)
 
 

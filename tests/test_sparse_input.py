@@ -29,6 +29,6 @@ def test_every_query_runs(spark, tmp_path, empty):
     with ThreadPoolExecutor(4) as pool:
         sizes = dict(zip(COMPOSITE, pool.map(lambda query: len(query(spark, data_dir).collect()), COMPOSITE.values())))
     if empty:
-        assert {name: size for name, size in sizes.items() if size} == {"held_symbols": 2}
+        assert {name: size for name, size in sizes.items() if size} == {"held_symbols": 2, "approx_distinct_holders": 1}
     else:
         assert sizes["weekly_report_outbox"] == sizes["asset_type_classifier"] == sizes["portfolio_segments"] == 1

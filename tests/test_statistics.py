@@ -7,7 +7,7 @@ from lotwise.operators import book, risk, symbol_stats
 from lotwise.plans import performance
 from lotwise.plans import book as book_queries
 from lotwise.plans.steps_sql import PORTFOLIO_RETURN_SQL
-from tests.builders import MONDAY, frame, quote, quotes_from_returns
+from tests.builders import MONDAY, day, frame, quote, quotes_from_returns
 from tests.comparing import rows_of, run_sql
 
 
@@ -31,6 +31,18 @@ def test_distinct_holders_of_a_large_group_are_close(spark):
     assert [row.holders for row in estimates] == pytest.approx([200_000] * 3, rel=0.03)
 
 
+def test_the_row_of_all_holders_is_there_without_any_ticker(spark):
+    lots = frame(spark, "positions", [(1, None, "Outros", 1)])
+    assert rows_of(book.approx_distinct_holders(lots)) == [("all", "all", 0)]
+
+
+def test_a_return_that_overflows_does_not_add_to_the_exposure(spark):
+    # The first two prices are absurd on purpose.
+    quotes = [quote("A.SA", day(offset), price) for offset, price in enumerate([1e-300, 1e300, 10])]
+    tables = frame(spark, "positions", [(1, "A", "FII", 1)]), frame(spark, "daily_quotes", quotes)
+    assert rows_of(risk.portfolio_value_at_risk(*tables), "exposure") == [(10.0,)]
+
+
 def test_return_quantiles_are_within_half_a_percentile(spark, sample_dir):
     weeks = dict(list(run_sql(PORTFOLIO_RETURN_SQL, sample_dir).to_pandas().groupby("week_start").return_pct))
     estimates = rows_of(performance.approx_return_quantiles(spark, sample_dir))
