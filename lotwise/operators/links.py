@@ -85,12 +85,13 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node joins the first of itself and its
     neighbours in an order that changes from pass to pass, which shrinks the graph by a constant factor. A hub
-    only ever meets an aggregate and a many-to-one join. Before each pass, tasks shorten the chains they can see.
+    only ever meets an aggregate and a many-to-one join. Before each pass, tasks shorten the chains they can see,
+    and once no more than one chunk of links is left, that finishes the job.
     """
     moves = []
     for attempt in count():
         links = materialize(links.hint("rebalance", "node").mapInArrow(_shortener(links_per_chunk), links.schema))
-        if moves and links.isEmpty():
+        if links.count() <= links_per_chunk:
             break
         ends = F.array("node", "neighbour")
         choices = links.select(F.explode(ends).alias("end"), ends.alias("ends")).withColumn("choice", F.explode("ends"))
@@ -106,7 +107,9 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
             .distinct()
         )
 
-    components = moves.pop()
+    stars = links.repartition(1).mapInArrow(_shortener(links_per_chunk), links.schema)
+    members = stars.select(F.explode(F.array("node", "neighbour")), "neighbour").toDF("node", "component")
+    components = materialize(members.distinct())
     for earlier in reversed(moves):
         followed = earlier.join(components.toDF("component", "later"), "component", "left")
         components = materialize(followed.select("node", F.coalesce("later", "component").alias("component")))
