@@ -2,7 +2,8 @@
 
 Sets grow from their rarest ticker towards the most common. Each `stem` is paired with the `rest` of every basket that
 holds it, so the most held tickers have the least left to search, and equal rests are merged into one with a `weight`.
-While a stem has too many rests for one task, Spark extends it by another ticker; then a task finishes it.
+While a stem has too many rests for one task, or turns out to lead to too many sets, Spark extends it by another
+ticker; then a task finishes it.
 """
 
 from collections import defaultdict
@@ -26,11 +27,14 @@ MIN_BASKETS = 20
 ONE_BASKET_IN = 500
 
 RESTS_PER_TASK = 100_000
-SETS_PER_BATCH = 10_000
+SETS_PER_STEM = 50_000
 
 
 def frequent_ticker_sets(
-    positions: DataFrame, min_baskets: int = MIN_BASKETS, rests_per_task: int = RESTS_PER_TASK
+    positions: DataFrame,
+    min_baskets: int = MIN_BASKETS,
+    rests_per_task: int = RESTS_PER_TASK,
+    sets_per_stem: int = SETS_PER_STEM,
 ) -> DataFrame:
     """All frequent sets of two or more tickers, with the number and share of portfolios that hold them."""
     held = materialize(distinct_tickers(positions))
@@ -43,10 +47,12 @@ def frequent_ticker_sets(
         counts = grown.groupBy("stem").agg(F.sum("weight").alias("portfolios"), F.count("*").alias("rests"))
         stems = materialize(counts.where(F.col("portfolios") >= threshold))
         fitting, crowded = stems.where(F.col("rests") <= rests_per_task), stems.where(F.col("rests") > rests_per_task)
-        found += [stems.drop("rests"), _mine_supersets(grown.join(fitting, "stem", "left_semi"), threshold)]
-        if crowded.isEmpty():
+        mined = materialize(_mine_supersets(grown.join(fitting, "stem", "left_semi"), threshold, sets_per_stem))
+        found += [stems.drop("rests"), mined.dropna()]
+        unfinished = crowded.select("stem").union(mined.where("portfolios IS NULL").select("stem"))
+        if unfinished.isEmpty():
             break
-        growing = grown.join(crowded, "stem", "left_semi")
+        growing = grown.join(unfinished, "stem", "left_semi")
 
     return (
         reduce(DataFrame.union, found)
@@ -81,8 +87,11 @@ def _extend_stems(rows: DataFrame) -> DataFrame:
     )
 
 
-def _mine_supersets(rests: DataFrame, threshold: int) -> DataFrame:
-    """The frequent sets that extend each stem. A ticker is a bitmap of the stem's rests that have it."""
+def _mine_supersets(rests: DataFrame, threshold: int, limit: int) -> DataFrame:
+    """The frequent sets that extend each stem, or if there are over `limit`, the stem itself without a count.
+
+    A ticker is a bitmap of the stem's rests that have it.
+    """
 
     def mine(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows_of = pa.Table.from_batches(batches), defaultdict(list)
@@ -90,9 +99,10 @@ def _mine_supersets(rests: DataFrame, threshold: int) -> DataFrame:
             for ticker in rest:
                 rows_of[ticker].append(row)
         bitmaps = [(ticker, _bitmap(rows)) for ticker, rows in rows_of.items()]
-        sets = _supersets(key[0].as_py(), bitmaps, _weigher(group["weight"].to_numpy()), threshold)
-        while chunk := list(islice(sets, SETS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk)
+        stem = key[0].as_py()
+        sets = list(islice(_supersets(stem, bitmaps, _weigher(group["weight"].to_numpy()), threshold), limit + 1))
+        schema = pa.schema({"stem": pa.list_(pa.string()), "portfolios": pa.int64()})
+        yield pa.RecordBatch.from_pylist(sets if len(sets) <= limit else [{"stem": stem}], schema)
 
     by_stem = rests.repartition(shuffle_partitions(rests.sparkSession), "stem").groupBy("stem")
     return by_stem.applyInArrow(mine, "stem ARRAY<STRING>, portfolios BIGINT")

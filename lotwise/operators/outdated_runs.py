@@ -7,12 +7,12 @@ along a timeline and counted with running totals instead, and each holding takes
 * on the portfolio's timeline, every message of a held ticker marks the week of requests that it outdates.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import WINDOW_DAYS, epoch_micros, runs_that_see
 from lotwise.operators.bars import by_ticker
-from lotwise.operators.ranking import running_totals
+from lotwise.operators.ranking import running_totals, with_previous
 from lotwise.operators.requests import REQUEST, with_run_date
 from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
@@ -97,11 +97,10 @@ def _count_on_tickers(runs: DataFrame, arrivals: DataFrame, exposed: DataFrame)
 def _count_on_portfolios(runs: DataFrame, arrivals: DataFrame, exposed: DataFrame) -> DataFrame:
     """Per run, the messages of each age and their `symbols`, over all its tickers in `exposed`."""
     # A ticker counts once: for a request that its previous message outdates too, that message stands for it.
-    previous = F.lag("at").over(Window.partitionBy(WINDOW).orderBy("at", "id"))
     steps = F.expr(f"stack(3, at - {HORIZON}, 1, 0, greatest(at - {HORIZON}, previous), 0, 1, at, -1, -1)")
+    wanted = join_lookup(arrivals, exposed.select(WINDOW).distinct(), WINDOW, "left_semi")
     marks = (
-        join_lookup(arrivals, exposed.select(WINDOW).distinct(), WINDOW, "left_semi")
-        .withColumn("previous", previous)
+        with_previous(wanted, WINDOW, "at", ["id"])
         .join(exposed, WINDOW)
         .select(*RUN, *AGES, steps.alias("at", "sign", "symbols"))
         .withColumns({age: F.col("sign") * F.col(age) for age in AGES})

@@ -1,11 +1,12 @@
 """Ranks, best and worst lists, and running totals over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
+from lotwise.operators.skew import hot_keys
 from lotwise.workspace import materialize
 
 MOVERS = 3
@@ -16,11 +17,23 @@ def best_first(group: Sequence[str], ties: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(F.desc_nulls_last("return_pct"), *ties)
 
 
-def rank_by_return(rows: DataFrame, group: Sequence[str], ties: Sequence[str]) -> DataFrame:
-    """Add `rank`, from 1 for the best return of each group."""
+def rank_by_return(rows: DataFrame, group: Sequence[str], ties: Sequence[str], split: bool = False) -> DataFrame:
+    """Add `rank`, from 1 for the best return of each group. With `split`, a group is ranked across tasks."""
+    if split:
+        return count_best_first(rows, group, ties, {"rank": F.lit(True)})
     return rows.withColumn("rank", F.row_number().over(best_first(group, ties)))
 
 
+def count_best_first(
+    rows: DataFrame, group: Sequence[str], ties: Sequence[str], conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Add, for each condition, how many rows of the group meet it from the best return down to this row."""
+    ones = {f"_{name}": condition.eqNullSafe(True).cast("int") for name, condition in conditions.items()}
+    order = [F.desc_nulls_last("return_pct"), *ties]
+    counted = running_totals(rows.withColumns(ones), group, order, {name: f"_{name}" for name in conditions})
+    return counted.select(*rows.columns, *(F.col(name).cast("int") for name in conditions))
+
+
 def top_gainers(rows: DataFrame, group: Sequence[str], ties: Sequence[str], n: int = MOVERS) -> DataFrame:
     """The `n` best known returns of each group, whatever their sign. Each task passes on only its own best."""
     return rank_by_return(rows.where(F.col("return_pct").isNotNull()), group, ties).where(F.col("rank") <= n)
@@ -43,24 +56,52 @@ def running_totals(
     gathered in earlier ranges. End `order` with a column that tells rows apart, so that ties can be cut too.
     Finding the ranges reads `rows` once more; materialize them first if they are costly.
     """
+    cut, in_range = _cut_into_ranges(rows, group, order, F.sum, totals)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: or_zero(name) + F.sum(column).over(so_far) for name, column in totals.items()}
+    return cut.withColumns(sums).drop("_range")
+
+
+def with_previous(rows: DataFrame, group: Sequence[str], column: str, ties: Sequence[str]) -> DataFrame:
+    """Add `previous`, the value before this row's when a group is sorted by `column`. Ranges split a large group."""
+    cut, in_range = _cut_into_ranges(rows, group, [column, *ties], F.max, {"previous": column})
+    return cut.withColumn("previous", F.coalesce(F.lag(column).over(in_range), "previous")).drop("_range")
+
+
+def number_by_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add `place`, from 1 within each key. Hot keys are numbered across tasks; looking for them reads `rows` twice."""
+    hot = hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    numbered = rows.where(~is_hot).withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    if not hot:
+        return numbered
+    split = running_totals(rows.where(is_hot).withColumn("_one", F.lit(1)), [key], order, {"place": "_one"})
+    return numbered.unionByName(split.drop("_one"))
+
+
+def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `place`, counting all rows from 1 along `order`, without bringing them into one task."""
+    return running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, {"place": "_one"}).drop("_one")
+
+
+def _cut_into_ranges(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    combine: Callable[[str], Column],
+    carried_columns: Mapping[str, str],
+) -> tuple[DataFrame, WindowSpec]:
+    """The rows with what `combine` makes of their group's earlier ranges, and the window of a group in one range."""
     cut = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
 
-    pieces = cut.groupBy(*piece).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    pieces = cut.groupBy(*piece).agg(*(combine(column).alias(name) for name, column in carried_columns.items()))
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(
         *piece,
         F.count("*").over(earlier).alias("_earlier"),
-        *(F.sum(name).over(earlier).alias(name) for name in totals),
+        *(combine(name).over(earlier).alias(name) for name in carried_columns),
     )
     # Only the first group of a range can have begun in an earlier one: at most one row per range is left.
     carried = F.broadcast(carried.where(F.col("_earlier") > 0).drop("_earlier"))
-
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: or_zero(name) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return cut.join(carried, piece, "left").withColumns(sums).drop("_range")
-
-
-def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add `place`, counting all rows from 1 along `order`, without bringing them into one task."""
-    return running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, {"place": "_one"}).drop("_one")
+    return cut.join(carried, piece, "left"), Window.partitionBy(*piece).orderBy(*order)

@@ -11,11 +11,12 @@ from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.copies import FINGERPRINT, extend_to_copies, fingerprint, group_copies
 from lotwise.operators.holdings import count_holders, distinct_tickers
+from lotwise.operators.ranking import number_by_key
 from lotwise.operators.skew import join_lookup
 from lotwise.operators.tiles import cut_into_tiles, items_after
 from lotwise.session import shuffle_partitions
@@ -68,12 +69,10 @@ def _without_lone_giants(sets: DataFrame) -> DataFrame:
 
 def _rarest_tickers(held: DataFrame, sets: DataFrame) -> DataFrame:
     """For each set, as many of its `rarest` tickers, in order, as a signature can draw on."""
-    place = F.row_number().over(Window.partitionBy("portfolio_id").orderBy("holders", "ticker"))
+    counted = materialize(join_lookup(held, count_holders(held), "ticker").join(sets, "portfolio_id"))
     widest = max(width for _, _, width in SIGNATURE_WIDTHS)
     return materialize(
-        join_lookup(held, count_holders(held), "ticker")
-        .join(sets, "portfolio_id")
-        .withColumn("place", place)
+        number_by_key(counted, "portfolio_id", ["holders", "ticker"])
         .where(F.col("place") <= _own_tickers(LARGER_SLACK) + widest)
         .groupBy("portfolio_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("place", F.xxhash64("ticker").alias("id"))))["id"].alias("rarest"))

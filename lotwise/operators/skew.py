@@ -1,4 +1,4 @@
-"""Many-to-one joins in which one key, such as a popular ticker or a huge portfolio, may hold most rows."""
+"""Keeping work even where one key, such as a popular ticker or a huge portfolio, may hold most rows."""
 
 from collections.abc import Sequence
 
@@ -20,16 +20,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key` that would fill a shuffle partition alone. There are no more of them than partitions."""
+    counts = rows.groupBy(key).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    return [row[key] for row in counts.where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).collect()]
+
+
 def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """An inner join that leaves the rows of hot keys where they are and broadcasts their entries of `lookup`.
 
-    For rows that multiply afterwards, which adaptive execution cannot foresee from their size. A key is hot if it
-    would fill a shuffle partition alone, so no more entries are broadcast than there are partitions.
+    For rows that multiply afterwards, which adaptive execution cannot foresee from their size.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(key).count()
-    fair_share = F.greatest(counts.agg(F.sum("count")).scalar() / partitions, F.lit(MIN_HOT_ROWS))
-    hot_keys = [row[key] for row in counts.where(F.col("count") > fair_share).collect()]
-    is_hot = F.col(key).isin(hot_keys)
+    partitions, hot = shuffle_partitions(rows.sparkSession), hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot)
     shuffled = rows.where(~is_hot).repartition(partitions, key).join(lookup.where(~is_hot).hint("merge"), key)
-    return shuffled.union(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)) if hot_keys else shuffled
+    return shuffled.union(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)) if hot else shuffled
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Shuffle a scan only if it has too few splits to keep half of the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

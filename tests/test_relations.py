@@ -13,7 +13,7 @@ from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.links import connected_components, resolve_ticker_changes
 from lotwise.operators.outdated_runs import outdated_runs
 from lotwise.operators.performance import portfolio_peer_ranks
-from lotwise.operators.ranking import running_totals
+from lotwise.operators.ranking import number_by_key, running_totals, with_previous
 from lotwise.operators.similarity import similar_portfolios
 from lotwise.plans.streams_sql import STREAM_OUTDATED_RUNS_SQL
 from lotwise.sources.tables import POSITIONS, QUOTE_FEED, REPORT_RUNS
@@ -51,14 +51,20 @@ def test_co_held_counts_include_tiled_and_set_aside_baskets(spark, small_tiles):
     assert rows_of(result, "ticker_a", "ticker_b", "together") == expected
 
 
-@pytest.mark.parametrize("rests_per_task", [3, 1000])
-def test_frequent_sets_are_the_same_however_far_spark_splits_them(spark, rests_per_task):
+@pytest.mark.parametrize("rests_per_task, sets_per_stem", [(3, 1000), (1000, 1000), (1000, 8)])
+def test_frequent_sets_are_the_same_however_far_spark_splits_them(spark, rests_per_task, sets_per_stem):
     sets = random_sets(2, 9, [9, *[5] * 30, *[2] * 10]) + [{"T1", "T3", "T4", "T6", "T8"}] * 37
     counts = Counter(part for tickers in sets for size in range(2, 10) for part in combinations(sorted(tickers), size))
-    result = frequent_ticker_sets(positions_of(spark, sets), 4, rests_per_task)
+    result = frequent_ticker_sets(positions_of(spark, sets), 4, rests_per_task, sets_per_stem)
     assert rows_of(result, "tickers", "portfolios") == sorted((list(part), n) for part, n in counts.items() if n >= 4)
 
 
+def test_the_sets_of_one_much_copied_basket_are_mined_across_tasks(spark):
+    sets = frequent_ticker_sets(positions_of(spark, random_sets(0, 12, [12]) * 20), sets_per_stem=300)
+    per_task = [row["count"] for row in sets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2**12 - 13 and max(per_task) < 2**10
+
+
 def test_no_similar_pair_is_missed_at_any_size(spark, small_tiles):
     chance, sets = random.Random(3), []
     for model in random_sets(3, 150, [4, 5, 6, 9, 10, 15, 16, 17, 20, 21, 40, 64, 66, 80, 82, 120]):
@@ -105,6 +111,21 @@ def test_running_totals_carry_across_ranges(spark, many_ranges):
     assert rows_of(totals, "g", "place", "total") == expected
 
 
+def test_previous_values_carry_across_the_ranges_of_a_large_group(spark, many_ranges):
+    rows = spark.range(900).selectExpr("id", "id < 800 AS g", "id div 3 AS at")
+    lagged = with_previous(rows, ["g"], "at", ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.previous == (None if row.id in (0, 800) else (row.id - 1) // 3) for row in lagged)
+    assert len(lagged) == 900 and max(Counter(row.task for row in lagged).values()) < 600
+
+
+def test_a_hot_key_is_numbered_across_tasks_like_the_others(spark, many_ranges, monkeypatch):
+    monkeypatch.setattr("lotwise.operators.skew.MIN_HOT_ROWS", 0)
+    rows = spark.range(900).selectExpr("id", "least(id div 10, 10) AS key")
+    numbered = number_by_key(rows, "key", ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.place == row.id - 10 * row.key + 1 for row in numbered)
+    assert len(numbered) == 900 and max(Counter(row.task for row in numbered).values()) < 600
+
+
 def test_peer_ranks_with_a_mass_of_ties_and_a_ladder_of_near_ties(spark, many_ranges):
     returns = [0.0] * 100 + [1 + step * 0.4e-9 for step in range(60)] + [-3.5, 7.0]
     rows = [(number, day(0), value) for number, value in enumerate(returns)]
