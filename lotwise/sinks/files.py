@@ -8,7 +8,17 @@ SUCCESS = "_SUCCESS"
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
     file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    # Joined in the JVM, because each call into it costs far more than listing a path.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")) if paths else []
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark listed for a scan, as a URI."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).toDF("path")
 
 
 def total_bytes(spark: SparkSession, folders: list[str]) -> int:

@@ -1,20 +1,20 @@
 """A Parquet table that changes all at once, for merges and streaming upserts.
 
-Every write goes to a new numbered folder and counts only once Spark has marked it with `_SUCCESS`. A folder
-holds either the whole table (`-full`) or the keys that one upsert replaced (`-delta`). Nothing is changed in
-place, so a stop leaves the old table or the new one, and an upsert costs as much as its own rows.
+Every write goes to a new numbered folder and counts only once Spark has marked it with `_SUCCESS`. A folder holds
+either the whole table (`-full`) or the keys replaced since an earlier folder (`-after-<its number>`). Nothing is
+changed in place, so a stop leaves the old table or the new one, and an upsert costs as much as its own rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.skew import join_lookup
 from lotwise.sinks import files
 from lotwise.sinks.table import Table
 
-# Reading joins the deltas to the last full folder. After every so many they are measured, and folded into a new full
-# folder if they have reached this share of it. Rewriting the table thus costs a fixed multiple of what was upserted.
-DELTAS_PER_CHECK = 16
+# Reading joins the deltas to the last full folder. When there are more than this, the newest are merged, or all are
+# folded into a new full folder if they have reached this share of it.
+MAX_DELTAS = 8
 COMPACTION_SHARE = 0.25
 
 
@@ -25,24 +25,28 @@ class KeyedTable(Table):
         """Whether any write has finished."""
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The result stays valid, and the same, through later writes."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The table as it is now. The result stays valid, and the same, through later writes.
+
+        `keys` is a condition on key columns. It reaches every scan, where the sort order lets Parquet skip the rest.
+        """
         folders = self._live_folders()
         if not folders:
             return self._empty()
-        full, *deltas = folders
-        rows = self.spark.read.schema(self.schema).parquet(full)
+        (full, *deltas), keys = folders, F.lit(True) if keys is None else keys
+        rows = self.spark.read.schema(self.schema).parquet(full).where(keys)
         if not deltas:
             return rows
-        key = list(self.key)
-        changes = self.spark.read.schema(f"{self.columns}, _write INT, _removed BOOLEAN").parquet(*deltas)
-        current = changes.where(~F.col("_removed"))
-        if len(deltas) > 1:
-            last_writes = changes.groupBy(key).agg(F.max("_write").alias("_write"))
-            current = current.join(last_writes, [*key, "_write"], "left_semi")
+        changes, key = self._changes(deltas).where(keys), list(self.key)
+        current = (self._latest(changes) if len(deltas) > 1 else changes).where(~F.col("_removed"))
         untouched = join_lookup(rows, changes.select(key).distinct(), key, "left_anti")
         return untouched.select(*self.schema.names).union(current.select(*self.schema.names))
 
+    def read_last_write(self) -> DataFrame:
+        """The rows of the latest write, with those of earlier ones if it was merged with them."""
+        rows = self._changes(self._live_folders()[-1:])
+        return rows.where(~F.col("_removed").eqNullSafe(True)).select(*self.schema.names)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._write(self._conform(rows), files.next_number(self.spark, self.path), "full")
@@ -57,23 +61,53 @@ class KeyedTable(Table):
         if replacing is not None:
             removals = replacing.select(*self.key).distinct().withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = files.next_number(self.spark, self.path)
-        self._write(changes.withColumn("_write", F.lit(number)), number, "delta")
-        if len(folders) % DELTAS_PER_CHECK == 0:
-            full, *deltas = self._live_folders()
-            if files.total_bytes(self.spark, deltas) >= COMPACTION_SHARE * files.total_bytes(self.spark, [full]):
-                self.overwrite(self.read())
+        self._write_delta(changes, after=folders[-1])
+        if len(folders) > MAX_DELTAS:
+            self._compact()
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. The table deletes nothing; retention is up to its owner."""
         live = self._live_folders()
-        return [folder for folder in files.glob(self.spark, f"{self.path}/[0-9]*") if live and folder < live[0]]
+        return [folder for folder in self._folders() if live and folder < live[-1] and folder not in live]
+
+    def _compact(self) -> None:
+        """Merge the newest deltas, back to one that outweighs them, so that no row is rewritten often."""
+        folders = self._live_folders()
+        sizes = [files.total_bytes(self.spark, [folder]) for folder in folders]
+        if sum(sizes[1:]) >= COMPACTION_SHARE * sizes[0]:
+            self.overwrite(self.read())
+            return
+        first = len(folders) - 2
+        while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._write_delta(self._latest(self._changes(folders[first:])).hint("rebalance"), after=folders[first - 1])
+
+    def _changes(self, deltas: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.columns}, _write INT, _removed BOOLEAN").parquet(*deltas)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        last_writes = changes.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+        return changes.join(last_writes, [*self.key, "_write"], "left_semi")
+
+    def _folders(self) -> list[str]:
+        return files.glob(self.spark, f"{self.path}/[0-9]*")
 
     def _live_folders(self) -> list[str]:
-        """The last finished full folder and the finished deltas after it."""
-        finished = files.marked_folders(self.spark, f"{self.path}/[0-9]*")
-        fulls = [place for place, folder in enumerate(finished) if folder.endswith("-full")]
-        return finished[fulls[-1] :] if fulls else []
+        """The chain from a full folder to the newest finished one. Superseded folders are not looked into."""
+        by_number = {_number(folder): folder for folder in self._folders()}
+        finished = (folder for folder in reversed(by_number.values()) if files.marked_folders(self.spark, folder))
+        chain = [newest] if (newest := next(finished, None)) else []
+        while chain and not chain[0].endswith("-full"):
+            chain.insert(0, by_number[chain[0].rpartition("-")[2]])
+        return chain
+
+    def _write_delta(self, changes: DataFrame, after: str) -> None:
+        number = files.next_number(self.spark, self.path)
+        self._write(changes.withColumn("_write", F.lit(number)), number, f"after-{_number(after)}")
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         files.marking_writer(rows.sortWithinPartitions(*self.key)).parquet(f"{self.path}/{number:08d}-{kind}")
+
+
+def _number(folder: str) -> str:
+    return folder.rpartition("/")[2].partition("-")[0]

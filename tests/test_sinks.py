@@ -44,7 +44,7 @@ def test_an_unwritten_table_is_empty(spark, keyed, tmp_path):
 
 
 def test_upserts_behave_like_a_dictionary_through_compactions(keyed, monkeypatch):
-    monkeypatch.setattr(keyed_table, "DELTAS_PER_CHECK", 3)
+    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 2)
     chance, model = random.Random(2), {}
     for step in range(9):
         new = [(chance.randrange(6), chance.choice([f"v{step}", None])) for _ in range(chance.randrange(5))]
@@ -55,12 +55,16 @@ def test_upserts_behave_like_a_dictionary_through_compactions(keyed, monkeypatch
     assert len(keyed.superseded_folders()) == 8
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, monkeypatch):
-    monkeypatch.setattr(keyed_table, "DELTAS_PER_CHECK", 1)
+def test_small_upserts_neither_rewrite_a_large_table_nor_pile_up(spark, keyed, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 2)
     keyed.overwrite(spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"))
-    keyed.upsert(rows(keyed, [(1, "x")]))
-    assert keyed.superseded_folders() == []
-    assert rows_of(keyed.read().where("id = 1")) == [(1, "x")]
+    for step in range(5):
+        keyed.upsert(rows(keyed, [(0, f"v{step}"), (step + 2, "new")]), replacing=rows(keyed, [(step + 1, "")]))
+        assert len({path.rpartition("/")[0] for path in keyed.read().inputFiles()}) <= 3
+    for folder in keyed.superseded_folders():
+        assert not folder.endswith("-full")
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert rows_of(keyed.read(F.col("id") < 7)) == [(0, "v4"), (6, "new")]
 
 
 def test_a_stopped_upsert_leaves_the_old_table(keyed, tmp_path):
