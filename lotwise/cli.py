@@ -3,10 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from lotwise.functions.dates import WINDOW_DAYS
 from lotwise.jobs import holdings, market_data, reporting
 from lotwise.plans import RUN_DATE
 from lotwise.plans.catalog import named_queries
@@ -53,6 +54,9 @@ OPTIONS = {
     "sender": {"required": True, "help": "address that the reports come from"},
     "workbook_dir": {"help": "folder of <portfolio_id>.xlsx files, to read instead of the uploads table"},
     "merged": {"action": "store_true", "help": "use the results of replace-snapshots and merge-feed, if any"},
+    "held_only": {"action": "store_true", "help": "build bars for held symbols only, which suits a small book"},
+    "start": {"type": date.fromisoformat, "help": "first day of the quotes that a report table covers"},
+    "end": {"type": date.fromisoformat, "help": "last day of the quotes that a report table covers"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files to take into one batch"},
 }
@@ -90,18 +94,30 @@ def _parser() -> argparse.ArgumentParser:
         add(name, stream.run, described=stream)
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--as-of", type=date.fromisoformat, help=f"run date, if the query has one (default {RUN_DATE})")
+    query.add_argument("--as-of", type=date.fromisoformat, help=f"run date (where one is needed: {RUN_DATE})")
     query.add_argument("--save-to", help="new folder for the result, as Parquet")
     add("list", _list)
     return parser
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, as_of: date | None, save_to: str | None) -> None:
+def _query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    as_of: date | None,
+    start: date | None,
+    end: date | None,
+    save_to: str | None,
+) -> None:
     """Run a named query, and save its result or show its first rows."""
     query = named_queries()[name]
-    if as_of and "run_date" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{name} covers the whole history and takes no run date")
-    result = query(spark, data_dir, run_date=as_of) if as_of else query(spark, data_dir)
+    accepted = inspect.signature(query).parameters
+    if as_of and "start" in accepted:
+        as_of, start, end = None, start or as_of - timedelta(WINDOW_DAYS), end or as_of - timedelta(1)
+    dates = {option: day for option, day in {"run_date": as_of, "start": start, "end": end}.items() if day}
+    if refused := [option.replace("_", " ") for option in dates if option not in accepted]:
+        raise SystemExit(f"{name} takes no {' or '.join(refused)}")
+    result = query(spark, data_dir, **dates)
     if save_to:
         result.write.parquet(save_to)
     else:

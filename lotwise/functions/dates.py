@@ -27,6 +27,13 @@ def friday_of(week_start: ColumnOrName) -> Column:
     return F.date_add(week_start, WEEKDAYS - 1)
 
 
+def mondays_between(first_day: Column, last_day: Column) -> Column:
+    """The Mondays from one day to another, both inclusive; null if there is none."""
+    first = F.unix_date(week_of(F.date_add(first_day, 6)))
+    days = F.when(first <= F.unix_date(last_day), F.sequence(first, F.unix_date(last_day), F.lit(7)))
+    return F.transform(days, lambda day: F.date_from_unix_date(day))
+
+
 def report_window(run_date: ColumnOrName) -> tuple[Column, Column]:
     """The first and last day, both inclusive, that a run on `run_date` reports on."""
     return F.date_sub(run_date, WINDOW_DAYS), F.date_sub(run_date, 1)
@@ -43,6 +50,11 @@ def weeks_in_window(run_date: date) -> list[date]:
     return sorted({day - timedelta(day.weekday()) for day in days if day.weekday() < WEEKDAYS})
 
 
+def covers_whole_week(run_date: date) -> bool:
+    """Whether the window of `run_date` is one Monday to Friday."""
+    return (run_date - timedelta(WINDOW_DAYS)).weekday() == 0
+
+
 def last_friday_before(run_date: date) -> date:
     """The end of the latest trading week that is over on `run_date`."""
     return run_date - timedelta((run_date.weekday() - WEEKDAYS) % 7 + 1)

@@ -8,7 +8,7 @@ from lotwise.jobs.outputs import Outputs
 from lotwise.operators.exports import LOT_KEY, holdings_history, newer_snapshots, parse_lots, typed_lots
 from lotwise.operators.skew import join_lookup
 from lotwise.sources.tables import POSITIONS, SHEET_ROWS, WORKBOOKS
-from lotwise.sources.workbooks import read_workbook_folder, scan_workbooks
+from lotwise.sources.workbooks import ScannedWorkbooks, decode_workbooks, read_workbook_folder
 
 
 def read_uploads(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
@@ -19,10 +19,10 @@ def read_uploads(spark: SparkSession, data_dir: str, workbook_dir: str | None =
 def import_workbooks(spark: SparkSession, data_dir: str, output_dir: str, workbook_dir: str | None = None) -> DataFrame:
     """Store the cells of every readable workbook and quarantine the others. Returns the stored cells."""
     outputs = Outputs(spark, output_dir)
-    scanned = scan_workbooks(read_uploads(spark, data_dir, workbook_dir))
+    outputs.decoded_workbooks.upsert(decode_workbooks(read_uploads(spark, data_dir, workbook_dir)))
+    scanned = ScannedWorkbooks.of(outputs.decoded_workbooks.read_last_write())
     outputs.unreadable_uploads.upsert(scanned.unreadable, replacing=scanned.readable)
-    outputs.workbook_cells.upsert(scanned.cells, replacing=scanned.uploads)
-    return outputs.workbook_cells.read()
+    return ScannedWorkbooks.of(outputs.decoded_workbooks.read()).cells.drop("is_number", "is_leftmost")
 
 
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import week_of
 from lotwise.functions.text import to_ticker
 from lotwise.jobs.outputs import Outputs
-from lotwise.operators.bars import BAR_KEY, quoted_weeks, weekly_bars
+from lotwise.operators.bars import BAR_KEY, null_non_finite, quoted_weeks, weekly_bars
 from lotwise.operators.quote_feed import (
     QUOTE_KEY,
     bar_changes,
     corrected_bars,
+    corrected_quotes,
     has_quote_key,
-    null_non_finite,
     quote_updates,
+    quotes_of_bars,
     touched_bars,
-    winning_messages,
 )
 from lotwise.operators.quote_quality import broken_rules, check_quotes
 from lotwise.sources.panels import panel_bars, parse_panels, rejected_panels, unpivot_quotes
@@ -24,25 +24,28 @@ from lotwise.workspace import materialize
 
 
 def store_weekly_bars(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the adjusted weekly bars, replacing the weeks that the quotes cover."""
-    quotes = DAILY_QUOTES.read(spark, data_dir)
-    table = Outputs(spark, output_dir).weekly_bars
-    table.replace_weeks(_with_ticker(weekly_bars(quotes)), quoted_weeks(quotes))
-    return table.read()
+    """Write the adjusted weekly bars, replacing the weeks that the quotes cover. Merged corrections are kept."""
+    outputs, quotes = Outputs(spark, output_dir), DAILY_QUOTES.read(spark, data_dir)
+    if outputs.quote_history.exists():
+        quotes = corrected_quotes(quotes, _corrections(outputs))
+    outputs.weekly_bars.replace_weeks(_with_ticker(weekly_bars(quotes)), quoted_weeks(quotes))
+    return outputs.weekly_bars.read()
 
 
 def refresh_bars(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Rebuild the stored bars that the feed touches, and return those that changed.
+    """Merge the feed into the quote history, rebuild the stored bars that it touches, and return those that changed.
 
-    The feed must hold all messages that are not yet merged into the daily quotes. If there is no bars table, it is
-    built from the daily quotes first.
+    The history remembers earlier corrections, so the feed needs to hold only the new ones, in any order. If there is
+    no bars table, it is built first.
     """
-    table = Outputs(spark, output_dir).weekly_bars
+    outputs = Outputs(spark, output_dir)
+    table = outputs.weekly_bars
     if not table.exists():
         store_weekly_bars(spark, data_dir, output_dir)
-    winners = materialize(winning_messages(QUOTE_FEED.read(spark, data_dir)))
-    touched = touched_bars(winners)
-    new_bars = materialize(corrected_bars(DAILY_QUOTES.read(spark, data_dir), winners))
+    _merge_into_history(spark, data_dir, outputs)
+    touched = materialize(touched_bars(QUOTE_FEED.read(spark, data_dir)))
+    corrections = quotes_of_bars(_corrections(outputs), touched)
+    new_bars = materialize(corrected_bars(DAILY_QUOTES.read(spark, data_dir), corrections))
     changes = materialize(bar_changes(table.read_weeks_of(touched).join(touched, BAR_KEY, "left_semi"), new_bars))
     table.upsert(_with_ticker(new_bars), replacing=touched)
     return changes
@@ -55,18 +58,8 @@ def merge_feed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
     message that they came from, so an older message never displaces a newer one, even in a later run.
     """
     outputs = Outputs(spark, output_dir)
-    history = outputs.quote_history
-    if not history.exists():
-        quotes = null_non_finite(DAILY_QUOTES.read(spark, data_dir, *RANGE_AND_VOLUME)).dropDuplicates(QUOTE_KEY)
-        history.overwrite(quotes.withColumns({"message_id": F.lit(None), "received_at": F.lit(None)}))
-
-    messages = QUOTE_FEED.read(spark, data_dir, *RANGE_AND_VOLUME)
-    reason = F.when(F.col("symbol").isNull(), "no_symbol").otherwise("no_trade_date")
-    outputs.rejected_messages.upsert(messages.where(~has_quote_key()).distinct().withColumn("reason", reason))
-
-    updates = materialize(quote_updates(history.read(), messages))
-    history.upsert(updates)
-    merged = history.read().join(updates.select(*QUOTE_KEY, "action"), QUOTE_KEY, "left").fillna({"action": "kept"})
+    actions = _merge_into_history(spark, data_dir, outputs).select(*QUOTE_KEY, "action")
+    merged = outputs.quote_history.read().join(actions, QUOTE_KEY, "left").fillna({"action": "kept"})
     return merged.select(*DAILY_QUOTES.columns, "message_id", "action")
 
 
@@ -89,5 +82,28 @@ def import_price_panels(spark: SparkSession, data_dir: str, output_dir: str) ->
     return outputs.panel_bars.read()
 
 
+def _merge_into_history(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """Store the messages that are newer than the history and return them. Those without a key are quarantined."""
+    history = outputs.quote_history
+    if not history.exists():
+        quotes = null_non_finite(DAILY_QUOTES.read(spark, data_dir, *RANGE_AND_VOLUME)).dropDuplicates(QUOTE_KEY)
+        history.overwrite(quotes.withColumns({"message_id": F.lit(None), "received_at": F.lit(None)}))
+
+    messages = QUOTE_FEED.read(spark, data_dir, *RANGE_AND_VOLUME)
+    reason = F.when(F.col("symbol").isNull(), "no_symbol").otherwise("no_trade_date")
+    keyless = messages.where(~has_quote_key()).join(outputs.rejected_messages.read(), "message_id", "left_anti")
+    if not keyless.isEmpty():
+        outputs.rejected_messages.upsert(keyless.distinct().withColumn("reason", reason))
+    updates = materialize(quote_updates(history.read(), messages))
+    if not updates.isEmpty():
+        history.upsert(updates)
+    return updates
+
+
+def _corrections(outputs: Outputs) -> DataFrame:
+    """The quotes of the history that came from the feed."""
+    return outputs.quote_history.read().where(F.col("message_id").isNotNull())
+
+
 def _with_ticker(bars: DataFrame) -> DataFrame:
     return bars.withColumn("ticker", to_ticker("symbol"))

@@ -1,7 +1,10 @@
 """The tables that the batch jobs keep in an output folder."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
+from lotwise.functions.dates import covers_whole_week
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WEEK, WeeklyTable
 from lotwise.sources.tables import DAILY_QUOTES, QUOTE_FEED, RANGE_AND_VOLUME
@@ -9,6 +12,10 @@ from lotwise.sources.tables import DAILY_QUOTES, QUOTE_FEED, RANGE_AND_VOLUME
 QUOTE = DAILY_QUOTES.schema(*RANGE_AND_VOLUME)
 MESSAGE = QUOTE_FEED.schema(*RANGE_AND_VOLUME)
 BAR = "ticker STRING, open DOUBLE, close DOUBLE, dividends DOUBLE, return_pct DOUBLE"
+REPORT = (
+    "portfolio_id BIGINT, week_start DATE, sender STRING, recipient STRING, subject STRING, content_type STRING, "
+    "heading STRING, table_rows BIGINT, return_pct DOUBLE, upload_id BIGINT, html STRING"
+)
 SHEET_ROW = "portfolio_id BIGINT, export_date DATE, asset_type STRING, row_no INT"
 SHEET_ROW_KEY = ("export_date", "portfolio_id", "asset_type", "row_no")
 
@@ -23,14 +30,9 @@ class Outputs:
         def keyed(name: str, columns: str, *key: str) -> KeyedTable:
             return KeyedTable(spark, f"{output_dir}/{name}", columns, key)
 
-        self.outbox = weekly(
-            "outbox",
-            "portfolio_id BIGINT, week_start DATE, sender STRING, recipient STRING, subject STRING, "
-            "content_type STRING, heading STRING, table_rows BIGINT, return_pct DOUBLE, upload_id BIGINT, "
-            "html STRING",
-            "portfolio_id",
-            gather_weeks=False,
-        )
+        self._spark, self._output_dir = spark, output_dir
+        self.outbox = weekly("outbox", REPORT, "portfolio_id", gather_weeks=False)
+        self.workbook_outbox = weekly("workbook_outbox", REPORT, "portfolio_id", gather_weeks=False)
         self.portfolio_values = weekly(
             "portfolio_values",
             "portfolio_id BIGINT, week_start DATE, total_value DOUBLE, return_pct DOUBLE, priced_lots BIGINT, "
@@ -52,10 +54,10 @@ class Outputs:
             "rejected_panels", "download_id BIGINT, portfolio_id BIGINT, reason STRING", "download_id"
         )
 
-        self.workbook_cells = keyed(
-            "workbook_cells",
-            "upload_id BIGINT, portfolio_id BIGINT, sheet STRING, row_no INT, col_no INT, header STRING, "
-            "value STRING",
+        self.decoded_workbooks = keyed(
+            "decoded_workbooks",
+            "upload_id BIGINT, portfolio_id BIGINT, uploaded_at TIMESTAMP_NTZ, file_name STRING, reason STRING, "
+            "sheet STRING, row_no INT, col_no INT, header STRING, value STRING, is_number BOOLEAN, is_leftmost BOOLEAN",
             "upload_id",
         )
         self.unreadable_uploads = keyed(
@@ -82,3 +84,7 @@ class Outputs:
             "portfolio_id BIGINT, ticker STRING, valid_from DATE, valid_to DATE, quantity DOUBLE, exports BIGINT",
             "portfolio_id",
         )
+
+    def of_run(self, run_date: date) -> "Outputs":
+        """Where a run's reports go: here if they cover a whole week, else under `interim/<run date>`."""
+        return self if covers_whole_week(run_date) else Outputs(self._spark, f"{self._output_dir}/interim/{run_date}")

@@ -1,5 +1,8 @@
 """The weekly report: addressed HTML messages in an outbox table. Sending them is another system's work.
 
+Reports from stored holdings and from workbooks have an outbox each. A run on another day than Saturday covers no whole
+week, so it writes to outboxes of its own and leaves the finished reports alone.
+
 With `merged`, a job takes holdings and quotes from the tables that `replace_snapshots` and `merge_feed` keep in the
 output folder, where those exist, and so reflects the latest exports and corrections.
 """
@@ -15,32 +18,41 @@ from lotwise.functions.display import format_period
 from lotwise.functions.text import is_filled
 from lotwise.jobs.holdings import read_uploads
 from lotwise.jobs.outputs import Outputs
-from lotwise.operators.bars import index_bars, quoted_weeks, quotes_in_window, weekly_bars
+from lotwise.operators.bars import index_bars, quoted_weeks, quotes_in_window, quotes_of_held, weekly_bars
 from lotwise.operators.exports import LOT_HEADERS, latest_uploads, workbook_lots
 from lotwise.operators.holdings import merge_lots
+from lotwise.operators.market import TICKER_WEEK
 from lotwise.operators.rendering import SUBJECT, render_report
-from lotwise.operators.reports import report_lines
-from lotwise.operators.valuation import portfolio_values, value_holdings, weekly_market
+from lotwise.operators.reports import PricedHoldings, report_lines
+from lotwise.operators.valuation import portfolio_values, weekly_market
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WeeklyTable
 from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS, InputTable
 from lotwise.sources.workbooks import scan_workbooks
+from lotwise.workspace import materialize
 
 CONTENT_TYPE = "text/html"
 
 
 def run_weekly_report(
-    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, sender: str, merged: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_date: date,
+    sender: str,
+    merged: bool = False,
+    held_only: bool = False,
 ) -> DataFrame:
     """Write the report on the five days before the run date for every stored portfolio.
 
-    Returns the messages as stored. A rerun replaces its whole week and keeps the others.
+    Returns the messages as stored. A rerun replaces its whole week and keeps the others. With `held_only`, bars are
+    built for the held symbols alone, which pays when they are a small part of the market.
     """
     outputs = Outputs(spark, output_dir)
     holdings = merge_lots(_read(POSITIONS, data_dir, outputs.holdings, merged), "asset_type")
     quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged)
-    reports = _window_reports(_addressed(holdings, RECIPIENTS.read(spark, data_dir)), quotes, run_date)
-    return write_outbox(as_messages(reports, sender), outputs.outbox, weeks_in_window(run_date))
+    reports = _window_reports(_addressed(holdings, RECIPIENTS.read(spark, data_dir)), quotes, run_date, held_only)
+    return write_outbox(as_messages(reports, sender), outputs.of_run(run_date).outbox, weeks_in_window(run_date))
 
 
 def run_workbook_report(
@@ -54,15 +66,16 @@ def run_workbook_report(
 ) -> DataFrame:
     """Write the weekly report from each portfolio's latest readable workbook, and quarantine unreadable ones.
 
-    Workbooks come from the uploads table, or from the files in `workbook_dir`.
+    Workbooks come from the uploads table, or from the files in `workbook_dir`. Only the symbols in them are priced.
     """
     outputs = Outputs(spark, output_dir)
     quotes, recipients = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged), RECIPIENTS.read(spark, data_dir)
     scanned = scan_workbooks(read_uploads(spark, data_dir, workbook_dir), LOT_HEADERS)
     outputs.unreadable_uploads.upsert(scanned.unreadable, replacing=scanned.readable)
     holdings = merge_lots(workbook_lots(scanned.cells, latest_uploads(scanned.readable)), "asset_type", "upload_id")
-    reports = _window_reports(_addressed(holdings, recipients), quotes, run_date, carry=["upload_id"])
-    return write_outbox(as_messages(reports, sender), outputs.outbox, weeks_in_window(run_date))
+    addressed = materialize(_addressed(holdings, recipients))
+    messages = as_messages(_window_reports(addressed, quotes, run_date, held_only=True, carry=["upload_id"]), sender)
+    return write_outbox(messages, outputs.of_run(run_date).workbook_outbox, weeks_in_window(run_date))
 
 
 def run_catch_up(
@@ -76,8 +89,10 @@ def run_catch_up(
     holdings = merge_lots(_read(POSITIONS, data_dir, outputs.holdings, merged), "asset_type")
     quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged).where(F.col("trade_date") <= last_day)
     behind = RECIPIENTS.read(spark, data_dir, "last_sent_week").where(_is_owed(week_of(last_day)))
-    owed = _priced(_addressed(holdings, behind), quotes).where(_is_owed(F.col("week_start")))
-    reports = _rendered(owed, quotes, format_period("week_start", friday_of("week_start")))
+    market = weekly_market(weekly_bars(quotes), "dividends")
+    owed = market.in_weeks(_addressed(holdings, behind), F.date_add("last_sent_week", 1), last_day)
+    heading = format_period("week_start", friday_of("week_start"))
+    reports = _rendered(PricedHoldings.of(owed, market, TICKER_WEEK), quotes, heading)
     outputs.outbox.upsert(as_messages(reports, sender))
     return outputs.outbox.read()
 
@@ -117,19 +132,18 @@ def _addressed(holdings: DataFrame, recipients: DataFrame) -> DataFrame:
     return holdings.join(recipients.where(is_filled("recipient")), "portfolio_id")
 
 
-def _window_reports(holdings: DataFrame, quotes: DataFrame, run_date: date, carry: Sequence[str] = ()) -> DataFrame:
+def _window_reports(
+    holdings: DataFrame, quotes: DataFrame, run_date: date, held_only: bool, carry: Sequence[str] = ()
+) -> DataFrame:
     """A window that touches two weeks gives a report for each, headed by the days that it really covers."""
     quotes = quotes_in_window(quotes, run_date)
     start, end = report_window(F.lit(run_date))
     heading = format_period(F.greatest("week_start", start), F.least(friday_of("week_start"), end))
-    return _rendered(_priced(holdings, quotes), quotes, heading, carry)
-
-
-def _priced(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
-    return value_holdings(holdings, weekly_market(weekly_bars(quotes), "dividends"))
+    market = weekly_market(weekly_bars(quotes_of_held(quotes, holdings) if held_only else quotes), "dividends")
+    return _rendered(PricedHoldings.of(holdings, market), quotes, heading, carry)
 
 
-def _rendered(priced: DataFrame, quotes: DataFrame, heading: Column, carry: Sequence[str] = ()) -> DataFrame:
+def _rendered(priced: PricedHoldings, quotes: DataFrame, heading: Column, carry: Sequence[str] = ()) -> DataFrame:
     carry = ["recipient", *carry]
     return render_report(report_lines(priced, index_bars(quotes), carry), heading, carry)
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.bars import by_ticker
+from lotwise.operators.co_holding import co_held_tickers
 from lotwise.operators.holdings import count_holders, count_tickers, distinct_tickers
 from lotwise.operators.market import Market
-from lotwise.operators.ranking import number_rows
-from lotwise.operators.tiles import cut_into_tiles, pairs_inside_tiles
+from lotwise.operators.ranking import number_by_key, number_rows
+from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
 RECOMMENDATIONS = 10
@@ -25,11 +26,11 @@ MIN_AFFINITY = 0.08
 
 def hide_one_holding(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The quoted tickers of each portfolio; in those with five or more, one `is_hidden` to test the model."""
-    held = distinct_tickers(positions).join(by_ticker(quotes.select("symbol").distinct()), "ticker", "left_semi")
-    in_order = Window.partitionBy("portfolio_id").orderBy("ticker")
-    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_chosen = F.row_number().over(in_order) - 1 == F.pmod("portfolio_id", size)
-    return held.withColumn("is_hidden", (size >= MIN_TICKERS_TO_HIDE) & is_chosen)
+    quoted = by_ticker(quotes.select("symbol").distinct())
+    held = materialize(distinct_tickers(positions).join(quoted, "ticker", "left_semi"))
+    numbered = join_lookup(number_by_key(held, "portfolio_id", ["ticker"]), count_tickers(held), "portfolio_id")
+    is_hidden = (F.col("size") >= MIN_TICKERS_TO_HIDE) & (F.col("place") - 1 == F.pmod("portfolio_id", "size"))
+    return numbered.select("portfolio_id", "ticker", is_hidden.alias("is_hidden"))
 
 
 def recommend_and_score(positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -52,13 +53,13 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     tickers = materialize(count_holders(held).withColumn("popularity", F.col("holders") / portfolios))
 
     ranked = number_rows(tickers, F.desc("holders"), "ticker")
-    by_place = Market(ranked.select("place", F.col("ticker").alias("candidate"), "popularity"))
+    by_place = Market(ranked.select("place", F.col("ticker").alias("candidate"), "popularity"), "place")
     places = sizes.select("portfolio_id", F.explode(F.sequence(F.lit(1), F.col("size") + n)).alias("place"))
     popular = by_place.join_by_portfolio(places, ["place"])
 
     # Every ticker also points to itself, which marks it as held in the same aggregation.
     itself = tickers.select("ticker", F.col("ticker").alias("candidate"), "popularity", F.lit(0.0))
-    related = Market(_affinities(held.join(sizes, "portfolio_id"), tickers).union(itself)).join_by_portfolio(held)
+    related = Market(affinities(held).union(itself)).join_by_portfolio(held)
 
     key = ["portfolio_id", "candidate"]
     votes = related.select(*key, "popularity", "affinity", (F.col("candidate") == F.col("ticker")).alias("is_held"))
@@ -74,23 +75,18 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     )
 
 
-def _affinities(held: DataFrame, tickers: DataFrame) -> DataFrame:
+def affinities(held: DataFrame) -> DataFrame:
     """`ticker, candidate, popularity, affinity` where holding the ticker makes the candidate more likely.
 
-    A very large portfolio is learned from as several baskets, one per tile. All its holdings count, and the
-    work stays in proportion to their number.
+    Every pair that two or more portfolios hold is counted exactly, however large they are.
     """
-    baskets = cut_into_tiles(held, ["portfolio_id"], "ticker", "size").select("members")
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("ticker", "candidate")
+    both_ways = F.expr("stack(2, ticker_a, holders_a, ticker_b, holders_b, ticker_b, holders_b, ticker_a, holders_a)")
+    portfolios = held.agg(F.count_distinct("portfolio_id")).scalar()
     excess = F.col("together") - F.col("holders") * F.col("popularity")
     return (
-        pairs_inside_tiles(baskets)
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") > 1)
-        .select(both_ways, "together")
-        .join(tickers.select("ticker", "holders"), "ticker")
-        .join(tickers.select(F.col("ticker").alias("candidate"), "popularity"), "candidate")
+        co_held_tickers(held, min_together=2)
+        .select(both_ways.alias("ticker", "holders", "candidate", "candidate_holders"), "together")
+        .withColumn("popularity", F.col("candidate_holders") / portfolios)
         .select("ticker", "candidate", "popularity", (excess / (F.col("holders") + PRIOR_HOLDERS)).alias("affinity"))
         .where(F.col("affinity") >= MIN_AFFINITY)
     )

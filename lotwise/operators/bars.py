@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.dates import WEEKDAYS, is_weekday, report_window, week_of
 from lotwise.functions.numbers import finite, or_zero, percent_change
-from lotwise.functions.text import INDICES, MARKET_SUFFIX, to_ticker
+from lotwise.functions.text import INDICES, MARKET_SUFFIX, to_symbol, to_ticker
 from lotwise.operators.skew import join_lookup
 
 BAR_KEY = ["symbol", "week_start"]
@@ -25,8 +25,19 @@ def quotes_in_window(quotes: DataFrame, run_date: date) -> DataFrame:
 def scan_quotes(
     quotes: DataFrame, symbols: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The quotes of the symbols in `symbols`, between two inclusive dates; a missing bound is open."""
-    return join_lookup(_between(quotes, start, end), symbols.select("symbol").distinct(), "symbol", "left_semi")
+    """The quotes of the symbols in `symbols` between two inclusive dates, with null for NaN and infinity."""
+    wanted = symbols.select("symbol").distinct()
+    return null_non_finite(join_lookup(quotes_between(quotes, start, end), wanted, "symbol", "left_semi"))
+
+
+def quotes_of_held(quotes: DataFrame, lots: DataFrame) -> DataFrame:
+    """`scan_quotes` for the symbols of the tickers in `lots`."""
+    return scan_quotes(quotes, lots.select(to_symbol("ticker").alias("symbol")))
+
+
+def null_non_finite(rows: DataFrame) -> DataFrame:
+    """Replace NaN and infinity by null in all double columns."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def scan_benchmark_quotes(
@@ -36,7 +47,7 @@ def scan_benchmark_quotes(
     symbols: Iterable[str] = INDICES.values(),
 ) -> DataFrame:
     """The quotes of the benchmark indices, between two inclusive dates; a missing bound is open."""
-    return _between(quotes, start, end).where(F.col("symbol").isin(*symbols))
+    return quotes_between(quotes, start, end).where(F.col("symbol").isin(*symbols))
 
 
 def resample_weeks(quotes: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
@@ -114,7 +125,8 @@ def quoted_weeks(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_weekday("trade_date")).select(week_of("trade_date").alias("week_start")).distinct()
 
 
-def _between(quotes: DataFrame, start: date | None, end: date | None) -> DataFrame:
+def quotes_between(quotes: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The quotes between two inclusive dates; a missing bound is open. The filter reaches the scan."""
     if start:
         quotes = quotes.where(F.col("trade_date") >= start)
     return quotes.where(F.col("trade_date") <= end) if end else quotes

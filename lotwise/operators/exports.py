@@ -33,18 +33,11 @@ AMOUNT_DECIMALS = 6
 def union_sheets(cells: DataFrame) -> DataFrame:
     """Stack all sheets of scanned workbooks by header name: one row per sheet row, with a map of its cells.
 
-    Sheets need not share columns. Cells without a header are left out, and of equal headers the leftmost
-    filled cell counts.
+    Sheets need not share columns. Cells without a header are left out. Of equal headers the leftmost column counts,
+    even in the rows where it is empty.
     """
-    row = ["upload_id", "portfolio_id", "sheet", "row_no"]
-    return (
-        cells.where(F.col("header").isNotNull())
-        .repartition(*row)
-        .groupBy(*row, "header")
-        .agg(F.min_by("value", "col_no").alias("value"))
-        .groupBy(*row)
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("header", "value")))).alias("cells"))
-    )
+    by_header = F.map_from_entries(F.sort_array(F.collect_list(F.struct("header", "value")))).alias("cells")
+    return cells.where("is_leftmost").groupBy("upload_id", "portfolio_id", "sheet", "row_no").agg(by_header)
 
 
 def latest_uploads(readable: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from lotwise.functions.dates import mondays_between
 from lotwise.functions.numbers import or_zero
 from lotwise.operators.skew import join_lookup
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
+TICKER_WEEK = ("ticker", "week_start")
+
 BROADCAST_LIMIT = "spark.lotwise.marketBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
@@ -22,21 +25,32 @@ HASH_ENTRY_BYTES = 64
 
 
 class Market:
-    """Market data by ticker, computed once and measured to choose how it is joined.
+    """Market data by ticker or another `key`, computed once and measured to choose how it is joined.
 
     Up to `spark.lotwise.marketBroadcastBytes` it is broadcast. Beyond that, or if the session has turned
     broadcasts off, both sides are shuffled and adaptive execution splits the partitions of popular tickers.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
-        size = self.rows.agg(or_zero(F.sum(_row_bytes(rows.schema)))).first()[0]
+    def __init__(self, rows: DataFrame, key: str = "ticker"):
+        self.rows, self.key = materialize(rows), key
+        measures = or_zero(F.sum(_row_bytes(rows.schema))), F.count("*"), F.approx_count_distinct(key, rsd=0.15)
+        size, self.row_count, self.keys = self.rows.agg(*measures).first()
         self.is_small = size <= _broadcast_limit(rows.sparkSession)
 
     def join(self, lots: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
         """An inner join that leaves `lots` where they are if the market is small."""
         return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on))
 
+    def in_weeks(self, holdings: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """Each holding once per `week_start` of the market between two days, to be joined on `TICKER_WEEK`.
+
+        A null day leaves that end open. Holdings that count for a short while so never meet the whole history.
+        """
+        ends = self.rows.agg(F.min("week_start"), F.max("week_start")).first()
+        earliest, latest = (F.lit(end).cast("date") for end in ends)
+        weeks = mondays_between(F.greatest(first_day, earliest), F.least(last_day, latest))
+        return holdings.withColumn("week_start", F.explode(weeks))
+
     def join_by_portfolio(self, holdings: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
         """An inner join for work that continues per portfolio. Lots must be merged per ticker first.
 
@@ -47,8 +61,7 @@ class Market:
         partitions = shuffle_partitions(holdings.sparkSession)
         if self.is_small:
             return self.join(holdings.repartition(partitions, "portfolio_id"), on)
-        rows, keys = self.rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*on))).first()
-        if rows < MIN_ROWS_TO_PACK * keys:
+        if list(on) != [self.key] or self.row_count < MIN_ROWS_TO_PACK * self.keys:
             return self.join(holdings, on)
 
         # A ticker's history travels as one row of arrays. Ranges keep a portfolio together, yet cut a huge one.

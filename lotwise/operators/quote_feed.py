@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.dates import is_weekday, week_of
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_change, ratio
-from lotwise.operators.bars import BAR_KEY, BAR_MEASURES, by_ticker, weekly_bars
+from lotwise.operators.bars import BAR_KEY, BAR_MEASURES, by_ticker, null_non_finite, weekly_bars
 from lotwise.operators.calendar import distinct_weeks
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
@@ -31,11 +31,6 @@ def has_quote_key() -> Column:
     return F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()
 
 
-def null_non_finite(rows: DataFrame) -> DataFrame:
-    """Replace NaN and infinity by null in all double columns."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-
-
 def winning_messages(messages: DataFrame) -> DataFrame:
     """The latest message for each quote. Each task reduces its own messages before the shuffle."""
     content = F.struct(*(column for column in messages.columns if column not in QUOTE_KEY))
@@ -80,10 +75,14 @@ def quotes_of_bars(quotes: DataFrame, bar_keys: DataFrame) -> DataFrame:
     return join_lookup(dated, bar_keys, BAR_KEY, "left_semi").drop("week_start")
 
 
+def corrected_quotes(quotes: DataFrame, winners: DataFrame) -> DataFrame:
+    """The quotes with every winning message added, or in the place of its day's quote."""
+    return quotes.join(winners, QUOTE_KEY, "left_anti").unionByName(winners, allowMissingColumns=True)
+
+
 def corrected_bars(quotes: DataFrame, winners: DataFrame) -> DataFrame:
-    """The touched bars, rebuilt with every winning message in the place of its day's quote."""
-    kept = quotes_of_bars(quotes, touched_bars(winners)).join(winners, QUOTE_KEY, "left_anti")
-    return weekly_bars(kept.unionByName(winners, allowMissingColumns=True))
+    """The bars that the winning messages touch, rebuilt from the corrected quotes."""
+    return weekly_bars(corrected_quotes(quotes_of_bars(quotes, touched_bars(winners)), winners))
 
 
 def bar_changes(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """From report lines to one HTML document per portfolio and week, with Spark's string functions."""
 
-from collections.abc import Sequence
+import html
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.display import escape_html, format_money, format_percent, return_colour
+from lotwise.functions.numbers import ColumnOrName, as_column
 from lotwise.operators.reports import PORTFOLIO_LABEL, Section
 from lotwise.operators.valuation import REPORT_KEY
 
@@ -44,9 +46,25 @@ def format_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def render_table(lines: DataFrame, section: Section) -> DataFrame:
-    """One section as a titled table in `html`, for every report in `lines`, even if it has no row there."""
-    return _with_markup(lines).groupBy(*REPORT_KEY).agg(_table(section).alias("html"))
+def render_table(
+    rows: DataFrame,
+    title: str,
+    columns: Mapping[str, ColumnOrName],
+    reports: DataFrame | None = None,
+    key: Sequence[str] = REPORT_KEY,
+    colour: Column | None = None,
+) -> DataFrame:
+    """Per `key`, a titled table in `html`: the rows by their `rank`, with a cell under each header of `columns`.
+
+    Everything is escaped, and null is an empty cell. `colour` colours a row's last cell. Keys that are in `reports`
+    but have no rows get the title and headers alone.
+    """
+    texts = [F.coalesce(escape_html(as_column(cell).cast("string")), F.lit("")) for cell in columns.values()]
+    markup = _row(texts[:-1], texts[-1], F.lit(None) if colour is None else escape_html(colour))
+    marked = rows.select(*key, F.struct("rank", markup.alias("markup")).alias("row"))
+    if reports is not None:
+        marked = marked.unionByName(reports.select(*key), allowMissingColumns=True)
+    return marked.groupBy(*key).agg(_table(title, list(columns), F.col("row")).alias("html"))
 
 
 def render_report(
@@ -70,7 +88,7 @@ def render_report(
         .agg(
             F.count("*").alias("table_rows"),
             F.max(F.when(is_own_return, F.col("percent"))).alias("return_pct"),
-            F.concat(*map(_table, Section)).alias("tables"),
+            F.concat(*map(_section_table, Section)).alias("tables"),
         )
         .withColumn("heading", heading)
         .select(*REPORT_KEY, *carry, "heading", "table_rows", "return_pct", document.alias("html"))
@@ -79,31 +97,25 @@ def render_report(
 
 def _with_markup(lines: DataFrame) -> DataFrame:
     """Add `markup`, the line's table row. Cells that a section lacks are null and drop out of it."""
-    coloured = F.concat(F.lit('<td style="color: '), "colour", F.lit(';">'))
-    markup = F.concat_ws(
-        "",
-        F.lit("<tr>"),
-        _cell(escape_html("label")),
-        _cell(escape_html("asset_type")),
-        _cell(F.col("money_text")),
-        F.coalesce(coloured, F.lit("<td>")),
-        "percent_text",
-        F.lit("</td></tr>\n"),
-    )
-    return format_lines(lines).withColumn("markup", markup)
+    cells = [escape_html("label"), escape_html("asset_type"), F.col("money_text")]
+    return format_lines(lines).withColumn("markup", _row(cells, F.col("percent_text"), F.col("colour")))
+
+
+def _row(cells: Sequence[Column], last_cell: Column, colour: Column) -> Column:
+    plain = (F.concat(F.lit("<td>"), text, F.lit("</td>")) for text in cells)
+    opening = F.coalesce(F.concat(F.lit('<td style="color: '), colour, F.lit(';">')), F.lit("<td>"))
+    return F.concat_ws("", F.lit("<tr>"), *plain, opening, last_cell, F.lit("</td></tr>\n"))
 
 
-def _cell(text: Column) -> Column:
-    return F.concat(F.lit("<td>"), text, F.lit("</td>"))
+def _section_table(section: Section) -> Column:
+    return _table(*TABLES[section], F.when(F.col("section") == section.value, F.struct("rank", "markup")))
 
 
-def _table(section: Section) -> Column:
-    """An aggregate that joins the section's rows in rank order under its title and headers."""
-    title, headers = TABLES[section]
-    header_cells = "".join(f"<th>{header}</th>" for header in headers)
-    rows = F.sort_array(F.collect_list(F.when(F.col("section") == section.value, F.struct("rank", "markup"))))
+def _table(title: str, headers: Sequence[str], row: Column) -> Column:
+    """An aggregate that joins the structs of rank and markup in order under a title and headers."""
+    header_cells = "".join(f"<th>{html.escape(header)}</th>" for header in headers)
     return F.concat(
-        F.lit(f"<h2>{title}</h2>\n<table><thead><tr>{header_cells}</tr></thead><tbody>\n"),
-        F.array_join(rows["markup"], ""),
+        F.lit(f"<h2>{html.escape(title)}</h2>\n<table><thead><tr>{header_cells}</tr></thead><tbody>\n"),
+        F.array_join(F.sort_array(F.collect_list(row))["markup"], ""),
         F.lit("</tbody></table>\n"),
     )

@@ -1,22 +1,25 @@
 """The tables of the weekly report, for every portfolio and week at once.
 
-The ranking windows see holdings, not lots: at most one row per quoted ticker and asset type of a portfolio.
+The reports see holdings, not lots. An ordinary portfolio is brought into one task before its holdings multiply by
+weeks, and is ranked there. One that would overload a task is ranked across tasks instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import classify_return, finite, or_zero, percent_of, ratio
+from lotwise.operators import skew
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
-from lotwise.operators.ranking import MOVERS, best_first, rank_by_return
-from lotwise.operators.skew import join_lookup
-from lotwise.operators.valuation import REPORT_KEY, value_holdings, weekly_market
+from lotwise.operators.ranking import MOVERS, best_first, count_best_first, rank_by_return, top_gainers, top_losers
+from lotwise.operators.valuation import REPORT_KEY, position_value, weekly_market
+from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
 # The name of the portfolio's own row among the indices.
@@ -35,9 +38,37 @@ class Section(IntEnum):
     HOLDINGS = 5
 
 
-def priced_holdings(positions: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row per portfolio, week, ticker and asset type: repeated lots are weighed together, listed once."""
-    return value_holdings(merge_lots(positions, "asset_type"), weekly_market(bars, "dividends"))
+@dataclass(frozen=True)
+class PricedHoldings:
+    """One valued row per portfolio, week, ticker and asset type, with those of `huge` portfolios kept apart."""
+
+    ordinary: DataFrame
+    huge: DataFrame | None = None
+
+    @classmethod
+    def of(cls, holdings: DataFrame, market: Market, on: Sequence[str] = ("ticker",)) -> "PricedHoldings":
+        """Join merged lots to the market. One with few tickers can price no huge portfolio, so none is looked for."""
+        huge = skew.hot_keys(holdings, "portfolio_id") if market.keys > skew.MIN_HOT_ROWS // 4 else []
+        if not huge:
+            return cls(position_value(market.join_by_portfolio(holdings, on)))
+        is_huge = F.col("portfolio_id").isin(huge).eqNullSafe(True)
+        gathered = market.join_by_portfolio(holdings.where(~is_huge), on)
+        spread = holdings.where(is_huge).repartition(shuffle_partitions(holdings.sparkSession), *HOLDING)
+        return cls(position_value(gathered), position_value(market.join(spread, on)))
+
+    def apply(self, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """The results of a step for both kinds of portfolio. Its second argument says whether it must split them."""
+        result = step(self.ordinary, False)
+        return result if self.huge is None else result.unionByName(step(self.huge, True))
+
+    def ranked(self) -> DataFrame:
+        """All rows with their `rank` in the portfolio's week."""
+        return self.apply(lambda rows, split: rank_by_return(rows, REPORT_KEY, HOLDING, split))
+
+
+def priced_holdings(positions: DataFrame, bars: DataFrame) -> PricedHoldings:
+    """The holdings of every week with a bar: repeated lots are weighed together and listed once."""
+    return PricedHoldings.of(merge_lots(positions, "asset_type"), weekly_market(bars, "dividends"))
 
 
 def dividend_payers(rows: DataFrame) -> DataFrame:
@@ -63,28 +94,27 @@ def benchmark_summary(returns: DataFrame, index_bars: DataFrame) -> DataFrame:
     return append_portfolio_row(index_bars, returns).withColumn("trend", classify_return("return_pct"))
 
 
-def holdings_report(holdings: DataFrame) -> DataFrame:
+def holdings_report(holdings: PricedHoldings) -> DataFrame:
     """Every priced holding with its price and return, best first."""
-    return rank_by_return(holdings, REPORT_KEY, HOLDING).select(
+    return holdings.ranked().select(
         *REPORT_KEY, "rank", *HOLDING, "close", "return_pct", classify_return("return_pct").alias("trend")
     )
 
 
-def dividends_report(holdings: DataFrame) -> DataFrame:
+def dividends_report(holdings: PricedHoldings) -> DataFrame:
     """The priced holdings that paid a dividend, with their yield, in the order of their return."""
-    ranked = rank_by_return(dividend_payers(holdings), REPORT_KEY, HOLDING)
+    ranked = holdings.apply(lambda rows, split: rank_by_return(dividend_payers(rows), REPORT_KEY, HOLDING, split))
     return dividend_yield(ranked).select(*REPORT_KEY, "rank", *HOLDING, "dividends", "dividend_yield_pct")
 
 
-def movers_report(holdings: DataFrame, n: int = MOVERS) -> DataFrame:
-    """The `n` best and `n` worst priced holdings, from one sort. The two sides of a short list overlap."""
-    sides = F.expr("stack(2, 'gainer', gainer_rank, 'loser', loser_rank)").alias("side", "rank")
+def movers_report(holdings: PricedHoldings, n: int = MOVERS) -> DataFrame:
+    """The `n` best and `n` worst priced holdings. Tasks pass on only their own; the sides of a short list overlap."""
+    gainers = holdings.apply(lambda rows, _: top_gainers(rows, REPORT_KEY, HOLDING, n))
+    losers = holdings.apply(lambda rows, _: top_losers(rows, REPORT_KEY, HOLDING, n))
     return (
-        _with_mover_ranks(holdings, n)
-        .where("gainer_rank IS NOT NULL OR loser_rank IS NOT NULL")
-        .select(*REPORT_KEY, sides, *HOLDING, "return_pct")
-        .where(F.col("rank").isNotNull())
-        .withColumn("trend", classify_return("return_pct"))
+        gainers.withColumn("side", F.lit("gainer"))
+        .union(losers.withColumn("side", F.lit("loser")))
+        .select(*REPORT_KEY, "side", "rank", *HOLDING, "return_pct", classify_return("return_pct").alias("trend"))
     )
 
 
@@ -98,8 +128,8 @@ def holdings_collapsed_by_value(positions: DataFrame, bars: DataFrame) -> DataFr
     ties = moves.groupBy("move").count().where(F.col("count") > 1)
     holdings = merge_lots(positions, "asset_type")
     unique, tied = (
-        Market(join_lookup(moves, ties, "move", how).select("ticker", "close", "move.*")).join_by_portfolio(holdings)
-        for how in ("left_anti", "left_semi")
+        Market(part.select("ticker", "close", "move.*")).join_by_portfolio(holdings)
+        for part in (skew.join_lookup(moves, ties, "move", how) for how in ("left_anti", "left_semi"))
     )
     line, smallest = [*REPORT_KEY, "asset_type", "return_pct"], F.min("ticker").alias("ticker")
     return (
@@ -112,22 +142,20 @@ def holdings_collapsed_by_value(positions: DataFrame, bars: DataFrame) -> DataFr
     )
 
 
-def report_lines(holdings: DataFrame, index_bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def report_lines(holdings: PricedHoldings, index_bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The rows of all five tables: `section, rank, label, asset_type, money, percent` per portfolio and week.
 
     These are the rows of the four reports above, but from a single sort of the priced holdings: each holding
     lists the places at which it appears, and the first one of a report also brings the summary. Columns in
     `carry`, such as the recipient, are copied to every line.
     """
-    order = best_first(REPORT_KEY, HOLDING)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pays = F.col("dividends") > 0
-    ranked = _with_mover_ranks(holdings, MOVERS).withColumns(
+    rank = F.col("rank")
+    from_end = F.col("known_returns") - rank + 1
+    ranked = holdings.apply(_with_ranks_and_totals).withColumns(
         {
-            "payer_rank": F.when(pays, F.count_if(pays).over(so_far).cast("int")),
-            "gain": F.sum(finite(F.col("return_pct") * F.col("market_value"))).over(whole),
-            "total_value": F.sum("market_value").over(whole),
+            "payer_rank": F.when(F.col("dividends") > 0, F.col("payers")),
+            "gainer_rank": F.when((rank <= MOVERS) & (from_end >= 1), rank),
+            "loser_rank": F.when(from_end.between(1, MOVERS), from_end),
         }
     )
 
@@ -152,21 +180,23 @@ def report_lines(holdings: DataFrame, index_bars: DataFrame, carry: Sequence[str
     )
 
 
-def _with_mover_ranks(holdings: DataFrame, n: int) -> DataFrame:
-    """Add `rank`, and `gainer_rank` and `loser_rank`, which are null outside the first and last `n`."""
-    whole = best_first(REPORT_KEY, HOLDING).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank, from_end = F.col("rank"), F.col("from_end")
-    return (
-        rank_by_return(holdings, REPORT_KEY, HOLDING)
-        .withColumn("known_returns", F.count("return_pct").over(whole))
-        .withColumn("from_end", (F.col("known_returns") - rank + 1).cast("int"))
-        .withColumns(
-            {
-                "gainer_rank": F.when((rank <= n) & (from_end >= 1), rank),
-                "loser_rank": F.when(from_end.between(1, n), from_end),
-            }
-        )
-    )
+def _with_ranks_and_totals(holdings: DataFrame, split: bool) -> DataFrame:
+    """Add `rank` and `payers` so far, and the whole report's `known_returns`, `gain` and `total_value`."""
+    pays = F.col("dividends") > 0
+    totals = {
+        "known_returns": F.count("return_pct"),
+        "gain": F.sum(finite(F.col("return_pct") * F.col("market_value"))),
+        "total_value": F.sum("market_value"),
+    }
+    if split:
+        ranked = count_best_first(holdings, REPORT_KEY, HOLDING, {"rank": F.lit(True), "payers": pays})
+        sums = ranked.groupBy(REPORT_KEY).agg(*(total.alias(name) for name, total in totals.items()))
+        return skew.join_lookup(ranked, sums, REPORT_KEY)
+    order = best_first(REPORT_KEY, HOLDING)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"rank": F.row_number().over(order), "payers": F.count_if(pays).over(so_far)}
+    return holdings.withColumns(counts | {name: total.over(whole) for name, total in totals.items()})
 
 
 def _with_indices(rows: DataFrame, index_bars: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from lotwise.functions.numbers import or_zero
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.exports import dated_holdings
 from lotwise.operators.holdings import sized_holdings
-from lotwise.operators.market import Market
+from lotwise.operators.market import TICKER_WEEK, Market
 from lotwise.operators.prices import payments, prices_as_of, trading_days
-from lotwise.operators.valuation import REPORT_KEY, sum_returns, value_holdings, weekly_market
+from lotwise.operators.valuation import REPORT_KEY, position_value, sum_returns, weekly_market
 
 # The weekly rate is looked for between minus and plus this bound, if the balance at the two ends is at least
 # a cent away from zero on opposite sides.
@@ -22,9 +22,9 @@ BISECTIONS = 32
 
 def point_in_time_returns(lots: DataFrame, bars: DataFrame) -> DataFrame:
     """Weekly returns from the export that was the portfolio's latest when each week began."""
-    week = F.col("week_start")
-    in_force = (F.col("export_date") <= week) & (F.col("next_date").isNull() | (week < F.col("next_date")))
-    valued = value_holdings(dated_holdings(lots), weekly_market(bars)).where(in_force)
+    market = weekly_market(bars)
+    in_force = market.in_weeks(dated_holdings(lots), F.col("export_date"), F.date_sub("next_date", 1))
+    valued = position_value(market.join(in_force, TICKER_WEEK))
     returns = sum_returns(valued, [*REPORT_KEY, "export_date"])
     return returns.select(*REPORT_KEY, "export_date", "total_value", "return_pct")
 

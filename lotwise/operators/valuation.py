@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_of, ratio
 from lotwise.operators.bars import by_ticker, drop_incomplete_bars
 from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
-from lotwise.operators.market import Market
+from lotwise.operators.market import TICKER_WEEK, Market
 from lotwise.operators.skew import join_around_hot_keys, join_lookup
 
 REPORT_KEY = ["portfolio_id", "week_start"]
@@ -180,5 +180,4 @@ def asset_type_attribution(positions: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _join_measure(lot_weeks: DataFrame, bars: DataFrame, measure: str) -> DataFrame:
-    key = ("ticker", "week_start")
-    return Market(by_ticker(bars).select(*key, measure)).join(lot_weeks, key)
+    return Market(by_ticker(bars).select(*TICKER_WEEK, measure)).join(lot_weeks, TICKER_WEEK)

@@ -4,29 +4,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators.bars import index_bars, quotes_in_window, weekly_bars
+from lotwise.operators.bars import index_bars, quotes_between, quotes_in_window, weekly_bars
 from lotwise.operators.exports import typed_lots
 from lotwise.operators.reports import priced_holdings, report_lines
+from lotwise.operators.skew import spread_over_cores
 from lotwise.operators.valuation import portfolio_returns
 from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, SHEET_ROWS
 
 
-def positions_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored lots and the daily quotes."""
-    return POSITIONS.read(spark, data_dir), DAILY_QUOTES.read(spark, data_dir)
+def positions_and_quotes(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored lots, and the daily quotes of a period or of the whole history."""
+    return POSITIONS.read(spark, data_dir), quotes_between(DAILY_QUOTES.read(spark, data_dir), start, end)
 
 
-def positions_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored lots and the weekly bars of the whole history."""
-    positions, quotes = positions_and_quotes(spark, data_dir)
+def positions_and_bars(spark: SparkSession, data_dir: str, *period: date | None) -> tuple[DataFrame, DataFrame]:
+    """The stored lots and the weekly bars."""
+    positions, quotes = positions_and_quotes(spark, data_dir, *period)
     return positions, weekly_bars(quotes)
 
 
-def spread_lots_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def spread_lots_and_bars(spark: SparkSession, data_dir: str, *period: date | None) -> tuple[DataFrame, DataFrame]:
     """The same, for queries that multiply lots by weeks without a shuffle. A small table is spread over all cores."""
-    positions, bars = positions_and_bars(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    return positions.repartition(cores) if 2 * positions.rdd.getNumPartitions() <= cores else positions, bars
+    positions, bars = positions_and_bars(spark, data_dir, *period)
+    return spread_over_cores(positions), bars
 
 
 def weekly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +36,9 @@ def weekly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_returns(*positions_and_bars(spark, data_dir))
 
 
-def returns_and_index_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def returns_and_index_bars(spark: SparkSession, data_dir: str, *period: date | None) -> tuple[DataFrame, DataFrame]:
     """Weekly portfolio returns, and the bars of the indices to compare them with."""
-    positions, quotes = positions_and_quotes(spark, data_dir)
+    positions, quotes = positions_and_quotes(spark, data_dir, *period)
     return portfolio_returns(positions, weekly_bars(quotes)), index_bars(quotes)
 
 

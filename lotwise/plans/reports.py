@@ -1,4 +1,7 @@
-"""The weekly report: its tables, its formatted rows and its outbox."""
+"""The weekly report: its tables, its formatted rows and its outbox.
+
+The tables cover the whole history, or with `start` and `end` the quotes between these days, both inclusive.
+"""
 
 from datetime import date
 
@@ -19,6 +22,8 @@ from lotwise.plans.inputs import (
 from lotwise.sources.tables import POSITIONS, RECIPIENTS, REPORT_RUNS, TICKER_CHANGES
 from lotwise.workspace import scratch_folder
 
+Bound = date | None
+
 
 def weekly_report_outbox(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The Saturday run: one addressed HTML report per stored portfolio."""
@@ -45,29 +50,29 @@ def report_table_rows(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     )
 
 
-def enrich_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_positions(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every lot with each week's return, close and dividends."""
-    return valuation.enrich_positions(*spread_lots_and_bars(spark, data_dir))
+    return valuation.enrich_positions(*spread_lots_and_bars(spark, data_dir, start, end))
 
 
-def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_summary(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Each portfolio's weekly return ranked against the two indices."""
-    return reports.benchmark_summary(*returns_and_index_bars(spark, data_dir))
+    return reports.benchmark_summary(*returns_and_index_bars(spark, data_dir, start, end))
 
 
-def movers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def movers_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Each portfolio's three best and three worst holdings of every week."""
-    return reports.movers_report(reports.priced_holdings(*positions_and_bars(spark, data_dir)))
+    return reports.movers_report(reports.priced_holdings(*positions_and_bars(spark, data_dir, start, end)))
 
 
-def holdings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every holding of each portfolio and week with its price and return, best first."""
-    return reports.holdings_report(reports.priced_holdings(*positions_and_bars(spark, data_dir)))
+    return reports.holdings_report(reports.priced_holdings(*positions_and_bars(spark, data_dir, start, end)))
 
 
-def dividends_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dividends_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """The holdings that paid a dividend in each portfolio and week, with their yield."""
-    positions, bars = positions_and_bars(spark, data_dir)
+    positions, bars = positions_and_bars(spark, data_dir, start, end)
     return reports.dividends_report(reports.priced_holdings(positions, reports.dividend_payers(bars)))
 
 

@@ -22,7 +22,9 @@ from lotwise.plans.inputs import (
 )
 from lotwise.sources import panels, workbooks
 from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, PRICE_PANELS, REPORT_RUNS, SHEET_ROWS, WORKBOOKS
-from lotwise.workspace import scratch_folder
+from lotwise.workspace import materialize, scratch_folder
+
+RANKED = [*REPORT_KEY, *HOLDING, "return_pct", "rank"]
 
 
 def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def report_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily quotes of all held symbols."""
     positions, quotes = positions_and_quotes(spark, data_dir)
-    return bars.scan_quotes(quotes, positions.select(text.to_symbol("ticker").alias("symbol")))
+    return bars.quotes_of_held(quotes, positions)
 
 
 def scan_benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,7 @@ def join_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot with each week's return, and then its close."""
     positions, weekly = spread_lots_and_bars(spark, data_dir)
+    weekly = materialize(weekly)
     joined = valuation.join_close(valuation.join_returns(positions, weekly), weekly)
     return joined.select(*LOT_COLUMNS, "return_pct", "close")
 
@@ -132,6 +135,7 @@ def join_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot with each week's return, and then its dividends."""
     positions, weekly = spread_lots_and_bars(spark, data_dir)
+    weekly = materialize(weekly)
     joined = valuation.join_dividends(valuation.join_returns(positions, weekly), weekly)
     return joined.select(*LOT_COLUMNS, "return_pct", "dividends")
 
@@ -170,29 +174,27 @@ def append_portfolio_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's holdings in each week, with repeated lots listed once."""
-    priced = reports.priced_holdings(*positions_and_bars(spark, data_dir))
-    return priced.select(*REPORT_KEY, *HOLDING, "close", "return_pct")
+    return _priced(spark, data_dir).apply(lambda rows, _: rows.select(*REPORT_KEY, *HOLDING, "close", "return_pct"))
 
 
 def distinct_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holding's weekly dividend per unit, with repeated lots listed once."""
-    priced = reports.priced_holdings(*positions_and_bars(spark, data_dir))
-    return priced.select(*REPORT_KEY, *HOLDING, "close", "dividends")
+    return _priced(spark, data_dir).apply(lambda rows, _: rows.select(*REPORT_KEY, *HOLDING, "close", "dividends"))
 
 
 def rank_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's holdings in each week, numbered from the best return."""
-    return ranking.rank_by_return(distinct_holdings(spark, data_dir).drop("close"), REPORT_KEY, HOLDING)
+    return _priced(spark, data_dir).ranked().select(RANKED)
 
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's three best holdings of each week."""
-    return ranking.top_gainers(distinct_holdings(spark, data_dir).drop("close"), REPORT_KEY, HOLDING)
+    return _priced(spark, data_dir).apply(lambda rows, _: ranking.top_gainers(rows, REPORT_KEY, HOLDING)).select(RANKED)
 
 
 def top_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's three worst holdings of each week."""
-    return ranking.top_losers(distinct_holdings(spark, data_dir).drop("close"), REPORT_KEY, HOLDING)
+    return _priced(spark, data_dir).apply(lambda rows, _: ranking.top_losers(rows, REPORT_KEY, HOLDING)).select(RANKED)
 
 
 def round_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +225,11 @@ def format_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each portfolio's dividend table for the run's week, as HTML."""
-    return rendering.render_table(window_lines(spark, data_dir, run_date), reports.Section.DIVIDENDS)
+    lines, section = window_lines(spark, data_dir, run_date), reports.Section.DIVIDENDS
+    title, headers = rendering.TABLES[section]
+    cells = dict(zip(headers, ["label", "asset_type", "money_text", "percent_text"], strict=True))
+    rows = rendering.format_lines(lines.where(F.col("section") == section.value))
+    return rendering.render_table(rows, title, cells, reports=lines)
 
 
 def render_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -238,5 +244,9 @@ def write_outbox(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return outbox.select(*REPORT_KEY, "sender", "recipient", "subject", "content_type")
 
 
+def _priced(spark: SparkSession, data_dir: str) -> reports.PricedHoldings:
+    return reports.priced_holdings(*positions_and_bars(spark, data_dir))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.weekly_bars(DAILY_QUOTES.read(spark, data_dir))

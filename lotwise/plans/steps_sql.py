@@ -11,6 +11,7 @@ from lotwise.plans.inputs_sql import (
     RUN_WEEK,
     TICKER_OF_SYMBOL,
     WORST_FIRST,
+    finite,
     printed,
     ratio,
     rounded,
@@ -34,9 +35,10 @@ TO_TICKER_SQL = f"SELECT DISTINCT symbol, {TICKER_OF_SYMBOL} AS ticker FROM dail
 REPORT_WINDOW_SQL = """
 SELECT DISTINCT run_id, requested_at::DATE - 5 AS period_start, requested_at::DATE - 1 AS period_end FROM report_runs"""
 
-SCAN_QUOTES_SQL = """
-SELECT symbol, trade_date, open, close, adj_close, dividends FROM daily_quotes
-WHERE symbol IN (SELECT ticker || '.SA' FROM positions)"""
+SCAN_QUOTES_SQL = f"""
+SELECT symbol, trade_date, {finite("open")} AS open, {finite("close")} AS close,
+       {finite("adj_close")} AS adj_close, {finite("dividends")} AS dividends
+FROM daily_quotes WHERE symbol IN (SELECT ticker || '.SA' FROM positions)"""
 SCAN_BENCHMARK_QUOTES_SQL = f"""
 SELECT symbol, trade_date, open, close, adj_close FROM daily_quotes WHERE symbol IN {INDEX_SYMBOLS}"""
 UNPIVOT_QUOTES_SQL = f"WITH {PANELS} SELECT * FROM panel_cells"

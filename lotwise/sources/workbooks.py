@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotwise.session import shuffle_partitions
+from lotwise.operators.skew import spread_over_cores
+from lotwise.sinks.files import input_files
 from lotwise.sources import xlsx
 from lotwise.workspace import materialize
 
@@ -23,6 +24,7 @@ CELL_FIELDS = pa.schema(
         "header": pa.string(),
         "value": pa.string(),
         "is_number": pa.bool_(),
+        "is_leftmost": pa.bool_(),
     }
 )
 DECODED = pa.schema([*UPLOAD_FIELDS, *STATUS_FIELDS, *CELL_FIELDS])
@@ -30,8 +32,13 @@ DECODED = pa.schema([*UPLOAD_FIELDS, *STATUS_FIELDS, *CELL_FIELDS])
 ZIP_SIGNATURE = b"PK"
 ROWS_PER_BATCH = 20_000
 
-# A file in a folder is named `<portfolio_id>.xlsx`, or has more text after the id and a separator.
-PORTFOLIO_IN_NAME = r"\A([0-9]+)[._ -]"
+# A file in a folder is named `<portfolio_id>.xlsx`, or `portfolio-<portfolio_id>` with any text after a separator.
+# A number that merely starts a name may be a year or a day, and would give one investor's holdings to another.
+BARE_ID = r"\A([0-9]+)[.][A-Za-z]+\z"
+LABELLED_ID = r"(?i)\Aportfolio-([0-9]+)(?![._-][0-9])[._ -]"
+
+# Eight digits that read as a date of this century, with the year first or last.
+COMPACT_DATE = r"\A(20[0-9]{2}[01][0-9][0-3][0-9]|[0-3][0-9][0-3][0-9]20[0-9]{2})[.]"
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,14 @@ class ScannedWorkbooks:
     uploads: DataFrame
     cells: DataFrame
 
+    @classmethod
+    def of(cls, decoded: DataFrame) -> "ScannedWorkbooks":
+        """Tell apart the two kinds of row that `decode_workbooks` gives."""
+        return cls(
+            uploads=decoded.where(F.col("sheet").isNull()).select(*UPLOAD_FIELDS.names, *STATUS_FIELDS.names),
+            cells=decoded.where(F.col("sheet").isNotNull()).select(*UPLOAD_FIELDS.names, *CELL_FIELDS.names),
+        )
+
     @property
     def readable(self) -> DataFrame:
         """The uploads that could be read, even those without a data row."""
@@ -48,20 +63,27 @@ class ScannedWorkbooks:
 
     @property
     def unreadable(self) -> DataFrame:
-        """The uploads that gave no cells because they are empty, damaged or of another format."""
+        """The uploads that gave no cells: empty, damaged, of another format or of no known portfolio."""
         return self.uploads.where(F.col("reason").isNotNull())
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files under `folder` in the shape of the uploads table, dated by their last change.
+    """All files under `folder` in the shape of the uploads table, dated by their last change.
 
-    Spark skips files of zero bytes, so those do not even reach the quarantine.
+    Empty files have no date, and those whose name gives no portfolio have no `portfolio_id`. As everywhere in Spark,
+    names that start with a dot or an underscore are hidden.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    # Spark lists files of zero bytes, but gives no row for them.
+    scanned = files.select(_without_scheme("_metadata.file_path").alias("path"))
+    empty = input_files(files).select(_without_scheme("path").alias("path")).join(scanned, "path", "left_anti")
+    empty = empty.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+
     name = F.substring_index("path", "/", -1)
-    return files.select(
+    bare_id, labelled_id = (F.regexp_extract(name, pattern, 1).try_cast("bigint") for pattern in (BARE_ID, LABELLED_ID))
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.regexp_extract(name, PORTFOLIO_IN_NAME, 1).try_cast("bigint").alias("portfolio_id"),
+        F.when(~name.rlike(COMPACT_DATE), F.coalesce(bare_id, labelled_id)).alias("portfolio_id"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("uploaded_at"),
         name.alias("file_name"),
         "content",
@@ -69,20 +91,23 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_workbooks(uploads: DataFrame, headers: Collection[str] | None = None) -> ScannedWorkbooks:
-    """Decode every upload once into its non-empty cells below row 1, each with the header above it.
+    """`decode_workbooks`, done once for any number of uses."""
+    return ScannedWorkbooks.of(materialize(decode_workbooks(uploads, headers)))
+
+
+def decode_workbooks(uploads: DataFrame, headers: Collection[str] | None = None) -> DataFrame:
+    """A status row per upload, and a row for each non-empty cell below row 1 with the header above it.
 
-    With `headers`, only the leftmost column under each of them is kept, which prunes the rest inside the task.
+    `is_leftmost` marks the cells of the first column with their header. With `headers`, only that column is kept for
+    each of them, which prunes the rest inside the task.
     """
-    # Decoding costs far more per byte than moving the files, so they are spread evenly first.
-    spread = uploads.select(*UPLOAD_FIELDS.names, "uploaded_at", "file_name", "content").repartition(
-        shuffle_partitions(uploads.sparkSession), "upload_id"
-    )
+    files = spread_over_cores(uploads.select(*UPLOAD_FIELDS.names, "uploaded_at", "file_name", "content"))
     schema = from_arrow_schema(DECODED, prefer_timestamp_ntz=True)
-    decoded = materialize(spread.mapInArrow(lambda batches: _decode(batches, headers), schema))
-    return ScannedWorkbooks(
-        uploads=decoded.where(F.col("sheet").isNull()).select(*UPLOAD_FIELDS.names, *STATUS_FIELDS.names),
-        cells=decoded.where(F.col("sheet").isNotNull()).select(*UPLOAD_FIELDS.names, *CELL_FIELDS.names),
-    )
+    return files.mapInArrow(lambda batches: _decode(batches, headers), schema)
+
+
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, r"\A[^/]*/+", "/")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], headers: Collection[str] | None) -> Iterator[pa.RecordBatch]:
@@ -102,6 +127,8 @@ def _decode_file(
         return [], "no_content"
     if not content.startswith(ZIP_SIGNATURE):
         return [], "not_xlsx"
+    if upload["portfolio_id"] is None:
+        return [], "no_portfolio_id"
     try:
         cells, batches = _headed_cells(content, headers), []
         while chunk := list(islice(cells, ROWS_PER_BATCH)):
@@ -117,12 +144,15 @@ def _decode_file(
 def _headed_cells(content: bytes, headers: Collection[str] | None) -> Iterator[tuple]:
     for sheet, cells in xlsx.read_sheets(content):
         header_of: dict[int, str] = {}
+        leftmost: dict[str, int] = {}
         for row_no, col_no, text, is_number in cells:
-            if row_no > 1:
-                if headers is None or col_no in header_of:
-                    yield sheet, row_no, col_no, header_of.get(col_no), text, is_number
-            elif headers is None or (text in headers and text not in header_of.values()):
-                header_of[col_no] = text
+            if row_no == 1:
+                header_of[col_no], leftmost[text] = text, min(col_no, leftmost.get(text, col_no))
+                continue
+            header = header_of.get(col_no)
+            is_leftmost = leftmost.get(header) == col_no
+            if headers is None or (is_leftmost and header in headers):
+                yield sheet, row_no, col_no, header, text, is_number, is_leftmost
 
 
 def _cell_batch(upload: dict, cells: list[tuple]) -> pa.RecordBatch:

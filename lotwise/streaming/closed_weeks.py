@@ -6,8 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotwise.functions.dates import WEEKDAYS, epoch_micros, is_weekday, week_of
 from lotwise.functions.numbers import or_zero
-from lotwise.operators.bars import BAR_KEY, BAR_MEASURES, adjust_prices, drop_incomplete_bars, weekly_return
-from lotwise.operators.quote_feed import VERSION, has_quote_key, null_non_finite
+from lotwise.operators.bars import (
+    BAR_KEY,
+    BAR_MEASURES,
+    adjust_prices,
+    drop_incomplete_bars,
+    null_non_finite,
+    weekly_return,
+)
+from lotwise.operators.quote_feed import VERSION, has_quote_key
 from lotwise.sources.tables import QUOTE_FEED
 from lotwise.streaming.base import StreamJob
 

@@ -42,6 +42,12 @@ def test_only_a_query_of_one_run_takes_a_run_date(data_dir, capsys):
         cli.main(["query", "weekly_bars", "--data-dir", data_dir, "--as-of", "2024-06-22"])
 
 
+def test_a_report_table_takes_a_period_or_a_run_date(data_dir, capsys):
+    for dates, shown in [(["--as-of", "2024-06-29"], "| 11.0|"), (["--end", "2024-06-25"], "| 10.0|")]:
+        cli.main(["query", "holdings_report", "--data-dir", data_dir, *dates])
+        assert shown in capsys.readouterr().out
+
+
 def test_a_missing_column_ends_with_a_plain_message(spark, tmp_path, data_dir, capsys):
     runs = frame(spark, "report_runs", [(1, 1, moment(0))])
     runs.drop("requested_at").write.parquet(f"{data_dir}/report_runs.parquet")

@@ -8,7 +8,7 @@ from lotwise.jobs.reporting import store_portfolio_values
 from lotwise.plans.holdings_sql import HOLDINGS_HISTORY_SQL, REPLACE_PORTFOLIO_SNAPSHOTS_SQL
 from lotwise.plans.market_data_sql import MERGE_QUOTE_FEED_SQL, WEEKLY_BARS_SQL
 from tests.awkward import PANEL_BODIES, write_awkward_tables
-from tests.builders import MONDAY, QUANTITY, TICKER, day, export, moment, quote, week_of_quotes, write_tables
+from tests.builders import MONDAY, QUANTITY, TICKER, day, export, message, moment, quote, week_of_quotes, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -71,6 +71,19 @@ def test_refreshed_bars_equal_a_rebuild_and_stay_so(spark, tmp_path, awkward_dir
     assert set((tmp_path / "out").rglob("*.parquet")) == files
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["in order", "reversed"])
+def test_separate_feeds_keep_each_others_corrections(spark, tmp_path, output_dir, order):
+    feeds = [
+        [message(1, moment(5), "A.SA", MONDAY, 20), message(2, moment(5), "A.SA", day(4), 25)],
+        [message(3, moment(6), "A.SA", day(4), 30)],
+    ]
+    for number, feed in enumerate(feeds[::order]):
+        data_dir = write_tables(tmp_path / str(number), daily_quotes=week_of_quotes("A.SA", 10, 11), quote_feed=feed)
+        market_data.refresh_bars(spark, data_dir, output_dir)
+    assert rows_of(Outputs(spark, output_dir).weekly_bars.read(), "open", "close") == [(20.0, 30.0)]
+    assert rows_of(market_data.store_weekly_bars(spark, data_dir, output_dir), "open", "close") == [(20.0, 30.0)]
+
+
 def test_the_order_of_feed_messages_does_not_matter(spark, tmp_path, awkward_dir, output_dir):
     quotes = records(awkward_dir, "daily_quotes")
     for number, part in enumerate([1, 0, 1]):

@@ -13,12 +13,14 @@ from lotwise.operators.market import BROADCAST_LIMIT, Market
 from lotwise.operators.ranking import top_gainers
 from lotwise.operators.valuation import portfolio_returns, position_weights
 from lotwise.plans import reports, steps
+from lotwise.plans.catalog import equivalent_sql
 from lotwise.plans.inputs import positions_and_bars
+from lotwise.plans.valuation import point_in_time_returns
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import DAILY_QUOTES
 from lotwise.workspace import materialize, scratch_folder, shared_folder
-from tests.builders import SATURDAY
-from tests.comparing import assert_same_rows
+from tests.builders import SATURDAY, day, export, week_of_quotes, write_tables
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 # A cluster in miniature: nothing is broadcast, and a few kilobytes make a large partition.
 MINIATURE = {
@@ -109,6 +111,66 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+@pytest.fixture(scope="module")
+def one_huge_portfolio(tmp_path_factory):
+    """Portfolio 0 holds all 1,200 tickers, with ties, payers and missing returns; 100 others hold three each."""
+    bars = [(f"T{n}.SA", 10 * (n % 50 > 0), 5 + n % 300, n % 2) for n in range(1200)]
+    lots = [(0, f"T{n}", "FII", 1) for n in range(1200)] + [(1 + n % 100, f"T{n}", "ETF", 2) for n in range(300)]
+    quotes = [row for bar in bars for row in week_of_quotes(*bar)]
+    return write_tables(tmp_path_factory.mktemp("huge"), positions=lots, daily_quotes=quotes)
+
+
+RANKED = [reports.holdings_report, reports.dividends_report, reports.report_table_rows, steps.rank_by_return]
+
+
+@pytest.mark.parametrize("query", [*RANKED, reports.movers_report])
+def test_a_huge_portfolio_is_ranked_across_tasks(spark, settings, monkeypatch, plan_of, one_huge_portfolio, query):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 500)
+    result = query(spark, one_huge_portfolio)
+    rows = result.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(rows.drop_columns("task"), run_sql(equivalent_sql(query), one_huge_portfolio))
+    if query in RANKED:
+        assert rows.to_pandas().query("portfolio_id == 0").task.value_counts(normalize=True).max() < 0.4
+    else:
+        assert len(re.findall("WindowGroupLimit.*Partial", plan_of(result))) == 2
+
+
+@pytest.mark.parametrize(
+    "query", [*RANKED[:2], reports.movers_report, reports.enrich_positions, reports.benchmark_summary]
+)
+def test_a_period_reaches_the_scan_of_a_report_table(spark, settings, monkeypatch, plan_of, sample_dir, query):
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    plans = []
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr("lotwise.operators.market.materialize", recording)
+    one_week = f"SELECT * FROM ({equivalent_sql(query)}) WHERE week_start = DATE '{day(-7)}'"
+    assert_same_rows(query(spark, sample_dir, day(-7), day(-3)), run_sql(one_week, sample_dir))
+    assert "GreaterThanOrEqual(trade_date,2024-06-17), LessThanOrEqual(trade_date,2024-06-21)" in plans[0]
+
+
+@pytest.mark.parametrize("query", [point_in_time_returns, reports.outbox_catch_up])
+def test_holdings_meet_only_the_weeks_in_which_they_count(spark, tmp_path, monkeypatch, query):
+    def counting(market, *arguments):
+        joined.append(join(market, *arguments))
+        return joined[-1]
+
+    join, joined = Market.join, []
+    monkeypatch.setattr(Market, "join", counting)
+    data_dir = write_tables(
+        tmp_path,
+        daily_quotes=[row for week in range(20) for row in week_of_quotes("A.SA", 10, 11, monday=day(-7 * week))],
+        sheet_rows=export(1, day(-16), [("A", 1)]) + export(1, day(-7), [("A", 2)]),
+        positions=[(1, "A", "FII", 1)],
+        recipients=[(1, "made-up@example.com", day(-21))],
+    )
+    assert rows_of(query(spark, data_dir), "week_start") == [(day(-14),), (day(-7),), (day(0),)]
+    assert [rows.count() for rows in joined] == [3]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "result")

@@ -5,10 +5,13 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from lotwise.functions.display import format_percent, return_colour
 from lotwise.jobs.holdings import replace_snapshots
 from lotwise.jobs.market_data import merge_feed
 from lotwise.jobs.outputs import Outputs
 from lotwise.jobs.reporting import run_catch_up, run_weekly_report, run_workbook_report
+from lotwise.operators.bars import weekly_bars
+from lotwise.operators.rendering import render_table
 from lotwise.plans import reports, steps
 from lotwise.plans.reports_sql import REPORT_TABLE_ROWS_SQL
 from lotwise.plans.steps_sql import PORTFOLIO_RETURN_SQL
@@ -166,6 +169,30 @@ def test_a_midweek_run_reports_on_the_parts_of_two_weeks(spark, data_dir, output
     assert rows_of(outbox, "heading") == [("2024-06-21 a 2024-06-21",), ("2024-06-24 a 2024-06-25",)]
 
 
+def test_no_other_run_destroys_the_reports_of_a_finished_week(spark, tmp_path, data_dir, output_dir):
+    write_tables(tmp_path / "in", workbooks=[(1, 2, moment(-9), "made-up.xlsx", lots_workbook(("AAAA3", 1)))])
+    finished = run_weekly_report(spark, data_dir, output_dir, day(-2), SENDER).toArrow()
+    from_files = run_workbook_report(spark, data_dir, output_dir, day(-2), SENDER).toArrow()
+    for job in (run_weekly_report, run_workbook_report):
+        assert job(spark, data_dir, output_dir, day(2), SENDER).where("portfolio_id = 2").count() == 2
+    assert (finished.num_rows, from_files.num_rows) == (2, 1)
+    assert_same_rows(Outputs(spark, output_dir).outbox.read(), finished)
+    assert_same_rows(Outputs(spark, output_dir).workbook_outbox.read(), from_files)
+
+
+def test_pricing_only_the_held_symbols_gives_the_same_report(spark, tmp_path, output_dir, monkeypatch):
+    def recording(quotes):
+        priced.append({row.symbol for row in quotes.collect()})
+        return weekly_bars(quotes)
+
+    priced = []
+    monkeypatch.setattr("lotwise.jobs.reporting.weekly_bars", recording)
+    data_dir = write_tables(tmp_path, positions=POSITIONS[:3], daily_quotes=QUOTES, recipients=RECIPIENTS)
+    whole = run_weekly_report(spark, data_dir, output_dir, SATURDAY, SENDER).toArrow()
+    assert_same_rows(run_weekly_report(spark, data_dir, output_dir, SATURDAY, SENDER, held_only=True), whole)
+    assert priced == [{bar[0] for bar in BARS}, {"AAAA3.SA", "ITSA4.SA"}]
+
+
 def test_a_missing_column_stops_the_run_unless_it_is_not_needed(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, daily_quotes=QUOTES, recipients=RECIPIENTS)
     positions = arrow_table("positions", POSITIONS)
@@ -222,6 +249,19 @@ def test_a_table_renders_alone_as_it_does_in_the_report(spark, data_dir):
         assert tables[portfolio_id] in html
 
 
+def test_a_table_takes_any_title_and_columns(spark):
+    schema = "desk INT, rank INT, name STRING, move DOUBLE"
+    rows = spark.createDataFrame([(1, 2, "<b>", None), (1, 1, "A", 1.5)], schema)
+    columns = {"Name": "name", "<Move>": format_percent("move")}
+    desks = spark.createDataFrame([(1,), (2,)], "desk INT")
+    opening = "<h2>P&amp;L</h2>\n<table><thead><tr><th>Name</th><th>&lt;Move&gt;</th></tr></thead><tbody>\n"
+    body = '<tr><td>A</td><td style="color: green;">1.5%</td></tr>\n<tr><td>&lt;b&gt;</td><td></td></tr>\n'
+    assert rows_of(render_table(rows, "P&L", columns, desks, ["desk"], return_colour("move"))) == [
+        (1, f"{opening}{body}</tbody></table>\n"),
+        (2, f"{opening}</tbody></table>\n"),
+    ]
+
+
 def test_every_sample_document_holds_its_table_rows(spark, sample_dir):
     expected = defaultdict(list)
     for row in run_sql(f"{REPORT_TABLE_ROWS_SQL} ORDER BY rank", sample_dir).to_pylist():

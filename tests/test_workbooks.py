@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from lotwise.jobs.holdings import import_workbooks
 from lotwise.jobs.outputs import Outputs
-from lotwise.operators.exports import LOT_HEADERS, union_sheets, workbook_lots
+from lotwise.operators.exports import LOT_HEADERS, project_columns, union_sheets, workbook_lots
 from lotwise.plans import holdings, reports, streams
 from lotwise.sources import xlsx
 from lotwise.sources.workbooks import ROWS_PER_BATCH, read_workbook_folder, scan_workbooks
@@ -96,7 +96,11 @@ def test_lots_come_from_the_leftmost_of_exactly_matching_headers(spark):
         ["no", "D", None, 5, "no"],
         ["no", None, 3, 5, "no"],
     ]
-    scanned = scan(spark, workbook({"FII": rows, "Bonds": [[QUANTITY], [1]]}), headers=LOT_HEADERS)
+    book = workbook({"FII": rows, "Bonds": [[QUANTITY], [1]]})
+    stacked = project_columns(union_sheets(scan(spark, book).cells)).where("ticker IS NOT NULL")
+    assert rows_of(stacked, "ticker", "quantity") == [(" c ", " 12 "), ("A", "1e-07"), ("B", "1e-07"), ("D", None)]
+
+    scanned = scan(spark, book, headers=LOT_HEADERS)
     lots = workbook_lots(scanned.cells, scanned.readable)
     assert rows_of(lots, "row_no", "asset_type", "ticker", "quantity") == [
         (2, "FII", "A", 1e-07),
@@ -116,7 +120,7 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
     folder = tmp_path / "files"
     (folder / "june").mkdir(parents=True)
     (folder / "12.xlsx").write_bytes(lots_workbook(("AAAA3", 1)))
-    (folder / "june" / "34-final.xlsx").write_bytes(lots_workbook(("BBBB4", 2)))
+    (folder / "june" / "portfolio-34-final.xlsx").write_bytes(lots_workbook(("BBBB4", 2)))
     (folder / "56.xlsx").write_bytes(b"made-up error page")
     (folder / "notes.txt").write_text("not a workbook")
     os.utime(folder / "12.xlsx", (86_400, 86_400))
@@ -126,7 +130,28 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
     cells = import_workbooks(spark, "unused", str(tmp_path / "out"), str(folder))
     assert rows_of(cells, "portfolio_id", "value") == [(12, "1"), (12, "AAAA3"), (34, "2"), (34, "BBBB4")]
     quarantine = Outputs(spark, str(tmp_path / "out")).unreadable_uploads.read()
-    assert rows_of(quarantine, "file_name", "reason") == [("56.xlsx", "not_xlsx")]
+    assert rows_of(quarantine, "file_name", "reason") == [("56.xlsx", "not_xlsx"), ("notes.txt", "not_xlsx")]
+
+
+def test_every_file_of_a_folder_is_read_or_quarantined_and_no_date_is_an_id(spark, tmp_path):
+    nameless = ["posicao-2024.xlsx", "2024-06-28 posicao.xlsx", "2024 posição+1.xlsx", "20240628.xlsx", "28.06.xlsx"]
+    nameless += ["28062024.xlsx", "portfolio-2024-06-28.xlsx", "9" * 30 + ".xlsx"]
+    contents = dict.fromkeys([*nameless, "1.XLSX"], lots_workbook(("AAAA3", 1)))
+    contents |= {"2.xlsx": b"", "portfolio-4 100% vazio+ç.xlsx": b"", "3.xls": b"made-up legacy format"}
+    folder = tmp_path / "new files"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+
+    cells = import_workbooks(spark, "unused", str(tmp_path / "out"), str(folder))
+    assert rows_of(cells, "portfolio_id") == [(1,), (1,)]
+    quarantine = Outputs(spark, str(tmp_path / "out")).unreadable_uploads.read()
+    assert rows_of(quarantine, "portfolio_id", "file_name", "reason") == [
+        (2, "2.xlsx", "no_content"),
+        (3, "3.xls", "not_xlsx"),
+        (4, "portfolio-4 100% vazio+ç.xlsx", "no_content"),
+        *((None, name, "no_portfolio_id") for name in sorted(nameless)),
+    ]
 
 
 def test_a_repaired_upload_leaves_the_quarantine(spark, tmp_path):
