@@ -1,8 +1,8 @@
 """How a streaming job is started and resumed.
 
 Most jobs here must accept a message however late it comes, so no watermark could ever shrink their state. They keep
-it in tables instead of Spark's state store: a batch is appended to a journal that is partitioned by week, the results
-that it touches are computed anew from those weeks, and they are upserted by key. Repeating any of these steps changes
+it in tables instead of Spark's state store, reduced to one row per key and sorted by it. A batch reads the state near
+its own keys, computes anew the results that it touches, and upserts them. Repeating any of these steps changes
 nothing, so the batch that Spark replays after a stop is neither lost nor counted twice.
 """
 
@@ -10,13 +10,15 @@ from abc import ABC, abstractmethod
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lotwise.functions.dates import week_of
+from lotwise.operators.skew import join_lookup
 from lotwise.sinks.keyed_table import KeyedTable
-from lotwise.sinks.weekly_table import WEEK, WeeklyTable
 from lotwise.sources.tables import InputTable
 
+MAX_FILTER_VALUES = 256
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its result, its state and its checkpoint in `<output_dir>/<NAME>`.
@@ -83,26 +85,26 @@ class UpsertJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _state(self, name: str, columns: str, *key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.merge)
 
 
-class Journal:
-    """An append-only table of input rows, by the week of the date column `dated_by`.
+def read_near(table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """At least the rows of `table` that agree with a row of `wanted`, whose columns are some of the table's key.
 
-    A replayed batch is in it twice, so whoever reads it must tolerate repeated rows.
+    Each column in which a batch has few values becomes a filter of the scan, so a small batch reads little.
     """
+    condition = F.lit(True)
+    for column in wanted.columns if table.exists() else ():
+        values = wanted.select(column).distinct().take(MAX_FILTER_VALUES + 1)
+        if len(values) <= MAX_FILTER_VALUES:
+            condition &= F.col(column).isin([row[0] for row in values])
+    return table.read(condition)
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, dated_by: str):
-        self.table = WeeklyTable(spark, path, f"{columns}, {WEEK} DATE", (WEEK,))
-        self.dated_by = dated_by
-
-    def record(self, arrived: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-        """Append `arrived` and return it with the earlier rows of its weeks, or of the weeks of `wanted`."""
-        arrived = self._in_week(arrived).select(self.table.schema.names)
-        earlier = self.table.read_weeks_of(arrived if wanted is None else self._in_week(wanted))
-        self.table.append(arrived)
-        return earlier.union(arrived)
 
-    def _in_week(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(WEEK, week_of(self.dated_by))
+def look_up(table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows of `table` that agree with a row of `wanted`."""
+    return join_lookup(read_near(table, wanted), wanted.distinct(), wanted.columns, "left_semi")

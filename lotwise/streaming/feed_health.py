@@ -7,17 +7,15 @@ from lotwise.functions.numbers import is_positive
 from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.quote_feed import has_quote_key
 from lotwise.sources.tables import QUOTE_FEED
-from lotwise.streaming.base import Journal, UpsertJob
+from lotwise.streaming.base import UpsertJob, look_up, read_near
 from lotwise.workspace import materialize
 
 # A message may come this many days after its trade date without being late.
 GRACE_DAYS = 1
 
 HOUR = ["received_date", "received_hour"]
-DELIVERY_COLUMNS = (
-    "received_date DATE, received_hour INT, message_id BIGINT, is_broken BOOLEAN, delay INT, batch_id BIGINT, "
-    "deliveries BIGINT"
-)
+MESSAGE = [*HOUR, "message_id"]
+SEEN_COLUMNS = "received_date DATE, received_hour INT, message_id BIGINT"
 
 
 class FeedHealth(UpsertJob):
@@ -28,18 +26,27 @@ class FeedHealth(UpsertJob):
     KEY = tuple(HOUR)
     COLUMNS = (
         "received_date DATE, received_hour INT, deliveries BIGINT, messages BIGINT, broken BIGINT, late BIGINT, "
-        "max_delay_days INT"
+        "max_delay_days INT, batch_id BIGINT"
     )
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.journal = Journal(spark, f"{self.folder}/deliveries", DELIVERY_COLUMNS, dated_by="received_date")
+        self.seen = self._state("seen", SEEN_COLUMNS, *MESSAGE)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_deliveries(batch).withColumn("batch_id", F.lit(batch_id)))
-        touched_hours = broadcast_calendar(arrived.select(HOUR).distinct())
-        # A redelivery differs from the first one in its batch; the rows of a replayed batch differ in nothing.
-        self.table.upsert(_hourly_counts(self.journal.record(arrived).join(touched_hours, HOUR).distinct()))
+        """Add the batch to the counts of its hours. They remember the batch, so that a replay is not added again."""
+        arrived = materialize(_deliveries(batch))
+        stored = look_up(self.table, arrived.select(HOUR))
+        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+            earlier = read_near(self.seen, arrived.select(MESSAGE)).withColumn("was_seen", F.lit(True))
+            counts = stored.drop("batch_id").unionByName(_counts(arrived.join(earlier, MESSAGE, "left")))
+            sums = (F.sum(count).alias(count) for count in ("deliveries", "messages", "broken", "late"))
+            hours = counts.groupBy(HOUR).agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
+            self.table.upsert(hours.withColumn("batch_id", F.lit(batch_id)))
+        self.seen.upsert(arrived)
 
 
 def _deliveries(messages: DataFrame) -> DataFrame:
@@ -55,13 +62,13 @@ def _deliveries(messages: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("deliveries"))
 
 
-def _hourly_counts(deliveries: DataFrame) -> DataFrame:
-    total = F.sum("deliveries").alias("deliveries")
-    messages = deliveries.groupBy(*HOUR, "message_id", "is_broken", "delay").agg(total)
-    return messages.groupBy(HOUR).agg(
-        total,
-        F.count("*").alias("messages"),
-        F.count_if("is_broken").alias("broken"),
-        F.count_if(F.col("delay") > GRACE_DAYS).alias("late"),
+def _counts(deliveries: DataFrame) -> DataFrame:
+    """What each message adds to its hour. One that was seen before only adds its deliveries."""
+    is_new = F.col("was_seen").isNull()
+    return deliveries.groupBy(HOUR).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count_if(is_new).alias("messages"),
+        F.count_if(is_new & F.col("is_broken")).alias("broken"),
+        F.count_if(is_new & (F.col("delay") > GRACE_DAYS)).alias("late"),
         F.max("delay").alias("max_delay_days"),
     )

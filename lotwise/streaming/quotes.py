@@ -5,14 +5,16 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import is_weekday
-from lotwise.operators.bars import BAR_KEY, by_ticker, weekly_bars
+from lotwise.functions.dates import WEEKDAYS, is_weekday
+from lotwise.functions.text import to_symbol
+from lotwise.operators.bars import by_ticker, weekly_bars
 from lotwise.operators.holdings import long_holdings, merge_lots
+from lotwise.operators.market import TICKER_WEEK, Market
 from lotwise.operators.prices import has_usable
-from lotwise.operators.quote_feed import QUOTE_KEY, latest_closes, touched_bars, winning_messages
-from lotwise.operators.valuation import REPORT_KEY, sum_returns, value_holdings, weekly_market
+from lotwise.operators.quote_feed import QUOTE_KEY, corrected_quotes, latest_closes, touched_bars, winning_messages
+from lotwise.operators.valuation import REPORT_KEY, position_value, sum_returns, weekly_market
 from lotwise.sources.tables import POSITIONS, QUOTE_FEED
-from lotwise.streaming.base import Journal, UpsertJob
+from lotwise.streaming.base import UpsertJob, look_up
 from lotwise.workspace import materialize
 
 
@@ -23,15 +25,23 @@ class QuoteJob(UpsertJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.journal = Journal(spark, f"{self.folder}/messages", QUOTE_FEED.schema(), dated_by="trade_date")
+        self.winners = self._state("winners", QUOTE_FEED.schema(), "trade_date", "symbol")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(winning_messages(batch.where(is_weekday("trade_date"))))
-        self.update(arrived, self.journal.record(arrived))
+        arrived = materialize(winning_messages(batch.where(is_weekday("trade_date")).select(self.winners.schema.names)))
+        if self.winners.exists():
+            rivals = look_up(self.winners, arrived.select(QUOTE_KEY))
+            arrived = materialize(winning_messages(arrived.unionByName(rivals)))
+        self.update(arrived)
+        self.winners.upsert(arrived)
 
     @abstractmethod
-    def update(self, arrived: DataFrame, known: DataFrame) -> None:
-        """Upsert what `arrived` can have changed. `known` has all messages so far for the same weeks."""
+    def update(self, arrived: DataFrame) -> None:
+        """Upsert what can have changed, given the winners of the quotes that the batch has a message for."""
+
+    def _known(self, arrived: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The arrived winners, and the earlier ones that agree with a row of `wanted`."""
+        return corrected_quotes(look_up(self.winners, wanted), arrived) if self.winners.exists() else arrived
 
 
 class WeeklyBars(QuoteJob):
@@ -41,9 +51,9 @@ class WeeklyBars(QuoteJob):
     KEY = ("week_start", "symbol")
     COLUMNS = "symbol STRING, week_start DATE, open DOUBLE, close DOUBLE, dividends DOUBLE, return_pct DOUBLE, days INT"
 
-    def update(self, arrived: DataFrame, known: DataFrame) -> None:
+    def update(self, arrived: DataFrame) -> None:
         touched = touched_bars(arrived)
-        self.table.upsert(weekly_bars(winning_messages(known.join(touched, BAR_KEY, "left_semi"))), replacing=touched)
+        self.table.upsert(weekly_bars(self._known(arrived, _days_of(touched))), replacing=touched)
 
 
 class LatestPrices(QuoteJob):
@@ -59,13 +69,12 @@ class LatestPrices(QuoteJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("previous_date")
 
-    def update(self, arrived: DataFrame, known: DataFrame) -> None:
+    def update(self, arrived: DataFrame) -> None:
         """A symbol's two stored days and the arrived ones decide. Its history is read only if one was withdrawn."""
         day = [*QUOTE_KEY, "close", "message_id"]
-        fresh = materialize(winning_messages(known.join(arrived, QUOTE_KEY, "left_semi")).select(day))
+        fresh = arrived.select(day)
         stored = (
-            self.table.read()
-            .join(arrived, "symbol", "left_semi")
+            look_up(self.table, arrived.select("symbol"))
             .selectExpr("symbol", "stack(2, trade_date, close, message_id, previous_date, previous_close, NULL)")
             .toDF(*day)
         )
@@ -73,13 +82,13 @@ class LatestPrices(QuoteJob):
 
         withdrawn = stored.join(fresh.where(~has_usable("close").eqNullSafe(True)), QUOTE_KEY, "left_semi")
         if not withdrawn.isEmpty():
-            histories = winning_messages(self.journal.table.read().join(withdrawn, "symbol", "left_semi"))
+            histories = self._known(arrived, withdrawn.select("symbol")).join(withdrawn, "symbol", "left_semi")
             days = days.join(withdrawn, "symbol", "left_anti").union(histories.select(day))
         self.table.upsert(latest_closes(days), replacing=withdrawn)
 
 
 class PortfolioReturns(QuoteJob):
-    """Keep every portfolio's week-to-date value and return. Only the holders of a touched bar are written again."""
+    """Keep every portfolio's week-to-date value and return. Only the holders of a touched bar are valued again."""
 
     NAME = "current_returns"
     FIXED = (POSITIONS,)
@@ -90,15 +99,16 @@ class PortfolioReturns(QuoteJob):
         super().__init__(spark, output_dir)
         self.holdings = materialize(merge_lots(positions))
 
-    def update(self, arrived: DataFrame, known: DataFrame) -> None:
-        # A withdrawn bar stays in the market without prices, so that its holders are found too.
-        touched = touched_bars(arrived).withColumn("is_touched", F.lit(True))
-        market = weekly_market(weekly_bars(winning_messages(known)).join(touched, BAR_KEY, "full"), "is_touched")
-        priced_lots = F.when(F.col("close").isNotNull(), F.col("lots"))
-        valued = value_holdings(self.holdings, market).withColumn("lots", priced_lots)
-        returns = sum_returns(valued, REPORT_KEY, F.bool_or("is_touched").alias("is_touched"))
-        affected = materialize(returns.where("is_touched"))
-        self.table.upsert(affected.where("lots IS NOT NULL"), replacing=affected.where("lots IS NULL"))
+    def update(self, arrived: DataFrame) -> None:
+        touched = Market(by_ticker(touched_bars(arrived)))
+        affected = Market(touched.join(self.holdings).select(REPORT_KEY).distinct(), "portfolio_id")
+        if not affected.row_count:
+            return
+        held = affected.join(self.holdings, ["portfolio_id"])
+        needed = materialize(held.select(to_symbol("ticker").alias("symbol"), "week_start").distinct())
+        market = weekly_market(weekly_bars(self._known(arrived, _days_of(needed))))
+        returns = sum_returns(position_value(market.join(held, TICKER_WEEK)), REPORT_KEY)
+        self.table.upsert(returns, replacing=affected.rows)
 
 
 class DividendNotices(QuoteJob):
@@ -113,8 +123,14 @@ class DividendNotices(QuoteJob):
         super().__init__(spark, output_dir)
         self.holdings = materialize(long_holdings(positions))
 
-    def update(self, arrived: DataFrame, known: DataFrame) -> None:
-        paying = winning_messages(known.join(arrived, QUOTE_KEY, "left_semi")).where(has_usable("dividends"))
+    def update(self, arrived: DataFrame) -> None:
+        paying = Market(by_ticker(arrived.where(has_usable("dividends"))).select(*self.KEY, "dividends"))
         cash = F.col("quantity") * F.col("dividends")
-        notices = self.holdings.join(by_ticker(paying), "ticker").withColumn("cash", cash)
+        notices = paying.join(self.holdings).withColumn("cash", cash)
         self.table.upsert(notices, replacing=by_ticker(arrived))
+
+
+def _days_of(bars: DataFrame) -> DataFrame:
+    """The keys of the quotes that make up these bars."""
+    days = F.array(*(F.date_add("week_start", day) for day in range(WEEKDAYS)))
+    return bars.select("symbol", F.explode(days).alias("trade_date"))

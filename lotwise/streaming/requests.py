@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import report_window, runs_that_see
-from lotwise.operators.calendar import broadcast_calendar
+from lotwise.functions.dates import WINDOW_DAYS, runs_that_see
+from lotwise.functions.text import to_symbol
+from lotwise.operators.bars import by_ticker
 from lotwise.operators.holdings import distinct_tickers
+from lotwise.operators.market import Market
 from lotwise.operators.outdated_runs import outdated_runs
 from lotwise.operators.requests import REQUEST, run_queue, with_run_date
-from lotwise.operators.skew import join_lookup
 from lotwise.sources.tables import POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS
-from lotwise.streaming.base import Journal, UpsertJob
+from lotwise.streaming.base import UpsertJob, look_up
 from lotwise.workspace import materialize
 
 RUN_COLUMNS = f"{REPORT_RUNS.schema()}, run_date DATE"
+RUN_KEY = ("run_date", "portfolio_id", "run_id")
 ARRIVAL_COLUMNS = "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
 
 
@@ -32,12 +34,13 @@ class RunQueue(UpsertJob):
     def __init__(self, spark: SparkSession, output_dir: str, recipients: DataFrame):
         super().__init__(spark, output_dir)
         self.recipients = recipients
-        self.runs = Journal(spark, f"{self.folder}/runs", RUN_COLUMNS, dated_by="run_date")
+        self.runs = self._state("runs", RUN_COLUMNS, *RUN_KEY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(with_run_date(batch.distinct()))
-        known = join_lookup(self.runs.record(arrived), arrived.select(REQUEST).distinct(), REQUEST, "left_semi")
+        known = look_up(self.runs, arrived.select(REQUEST)).unionByName(arrived)
         self.table.upsert(run_queue(known, self.recipients))
+        self.runs.upsert(arrived)
 
 
 class OutdatedRuns(UpsertJob):
@@ -52,19 +55,34 @@ class OutdatedRuns(UpsertJob):
     def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
         super().__init__(spark, output_dir)
         self.held = materialize(distinct_tickers(positions))
-        self.runs = Journal(spark, f"{self.folder}/runs", RUN_COLUMNS, dated_by="run_date")
-        self.messages = Journal(spark, f"{self.folder}/messages", ARRIVAL_COLUMNS, dated_by="trade_date")
+        self.runs = self._state("runs", RUN_COLUMNS, *RUN_KEY)
+        self.messages = self._state("messages", ARRIVAL_COLUMNS, "trade_date", "symbol", "message_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Look again at the run dates that got a request, or that had begun when a quote of their window came."""
+        """Count for the new runs, and again for the runs of holders whose window got a quote after their day began."""
         is_run, received_date = F.col("run_id").isNotNull(), F.col("received_at").cast("date")
-        arrived = materialize(with_run_date(batch.where(is_run | (received_date > F.col("trade_date"))).distinct()))
+        is_late = F.col("symbol").isNotNull() & (received_date > F.col("trade_date"))
+        arrived = materialize(with_run_date(batch.where(is_run | is_late).distinct()))
+        runs = new_runs = arrived.where(is_run).select(self.runs.schema.names)
+        messages = new_messages = arrived.where(~is_run).select(self.messages.schema.names)
 
-        begun = F.filter(runs_that_see("trade_date"), lambda run_date: run_date <= received_date)
-        affected = F.explode(F.when(is_run, F.array("run_date")).otherwise(begun))
-        run_dates = arrived.select(affected.alias("run_date")).distinct()
-        window_ends = run_dates.select(F.explode(F.array(*report_window("run_date"))).alias("trade_date"))
+        if self.runs.exists():
+            begun = F.filter(runs_that_see("trade_date"), lambda run_date: run_date <= received_date)
+            touched = Market(by_ticker(new_messages).select("ticker", F.explode(begun).alias("run_date")).distinct())
+            holders = materialize(touched.join(self.held).select(REQUEST).distinct())
+            runs = materialize(runs.unionByName(look_up(self.runs, holders)))
+        asking = Market(runs.select("portfolio_id").distinct(), "portfolio_id")
+        if asking.row_count:
+            held = asking.join(self.held, ["portfolio_id"])
+            if self.messages.exists():
+                messages = messages.unionByName(look_up(self.messages, _quotes_seen(runs, held)))
+            self.table.upsert(outdated_runs(runs, messages, held))
+        self.runs.upsert(new_runs)
+        self.messages.upsert(new_messages)
 
-        runs = self.runs.record(arrived.where(is_run), wanted=run_dates).join(broadcast_calendar(run_dates), "run_date")
-        messages = self.messages.record(arrived.where(~is_run), wanted=window_ends)
-        self.table.upsert(outdated_runs(runs, messages, self.held))
+
+def _quotes_seen(runs: DataFrame, held: DataFrame) -> DataFrame:
+    """The symbols and days that these runs report on."""
+    windows = held.join(runs.select(REQUEST).distinct(), "portfolio_id").select("ticker", "run_date").distinct()
+    days = F.array(*(F.date_sub("run_date", back) for back in range(1, WINDOW_DAYS + 1)))
+    return materialize(windows.select(to_symbol("ticker").alias("symbol"), F.explode(days).alias("trade_date")))

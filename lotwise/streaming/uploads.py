@@ -7,7 +7,7 @@ from lotwise.operators.exports import LOT_HEADERS, latest_uploads, workbook_lots
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import WORKBOOKS
 from lotwise.sources.workbooks import scan_workbooks
-from lotwise.streaming.base import UpsertJob
+from lotwise.streaming.base import UpsertJob, look_up
 from lotwise.workspace import materialize
 
 
@@ -29,7 +29,7 @@ class WorkbookPositions(UpsertJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         scanned = scan_workbooks(batch, LOT_HEADERS)
         arrived = scanned.readable.select(self.in_force.schema.names)
-        rivals = self.in_force.read().join(arrived, "portfolio_id", "left_semi")
+        rivals = look_up(self.in_force, arrived.select("portfolio_id"))
         winners = materialize(latest_uploads(arrived.unionByName(rivals)).join(arrived, "upload_id", "left_semi"))
         self.quarantine.upsert(scanned.unreadable)
         self.table.upsert(workbook_lots(scanned.cells, winners), replacing=winners)

@@ -5,9 +5,11 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lotwise.operators.valuation import position_value
 from lotwise.plans import streams_sql
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import QUOTE_FEED
+from lotwise.streaming.base import read_near
 from lotwise.streaming.closed_weeks import MERGE_BEFORE_SHUFFLE, ClosedWeekBars
 from lotwise.streaming.feed_health import FeedHealth
 from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
@@ -118,6 +120,36 @@ def test_a_correction_withdraws_a_result_and_an_older_message_cannot_restore_it(
     assert merge(spark, job, message(3, moment(1), "A.SA", MONDAY, 10, dividends=1)).isEmpty()
 
 
+def test_a_batch_values_only_the_holders_of_its_symbols(spark, tmp_path, monkeypatch):
+    def counting(lots):
+        valued.append(lots.count())
+        return position_value(lots)
+
+    valued = []
+    monkeypatch.setattr("lotwise.streaming.quotes.position_value", counting)
+    lots = [(owner, "A", "FII", 1) for owner in range(50)] + [(7, "B", "FII", 2)]
+    job = PortfolioReturns(spark, str(tmp_path), frame(spark, "positions", lots))
+    for number, symbol in enumerate(["A.SA", "UNHELD.SA", "B.SA"]):
+        result = merge(spark, job, message(number, moment(0), symbol, MONDAY, 10))
+    assert valued == [50, 2]
+    assert rows_of(result.groupBy("total_value").count()) == [(10.0, 49), (30.0, 1)]
+
+
+def test_repeated_corrections_do_not_add_to_what_a_batch_reads(spark, tmp_path, monkeypatch, settings, capsys):
+    monkeypatch.setattr("lotwise.sinks.keyed_table.MAX_DELTAS", 1)
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    job = WeeklyBars(spark, str(tmp_path))
+    merge(spark, job, *(message(number, moment(0), f"S{number}", MONDAY, 10) for number in range(20)))
+    for number in range(20, 24):
+        bars = merge(spark, job, message(number, moment(1), "S1", MONDAY, number))
+        assert spark.read.parquet(*job.winners.read().inputFiles()).count() <= 21
+    assert rows_of(bars.where("symbol = 'S1'"), "close") == [(23.0,)]
+
+    read_near(job.winners, spark.sql("SELECT 'S1' AS symbol")).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(symbol,S1)" in scan for scan in scans)
+
+
 def test_withdrawn_prices_uncover_older_ones(spark, tmp_path):
     def latest(*messages):
         return rows_of(merge(spark, job, *messages), "close", "message_id", "previous_close")
