@@ -5,6 +5,8 @@ signal usually is gets learned from all portfolios, and then adapted to each one
 trader is allowed more change than a saver.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ USUAL_QUANTILE = 0.95
 # No signal is expected to stay below this, or any change at all in a calm signal would be suspect.
 MIN_USUAL = 0.1
 
+# These signals are improbabilities in orders of magnitude, and need no learned norm. So a fault that hits every
+# tenth export at once cannot pass as usual.
+USUAL_IMPROBABILITY = {"lost_sheets": 0.28, "lost_rows": 0.62}
+
 # The experience of all portfolios weighs as much as this many exports of the portfolio itself.
 PRIOR_EXPORTS = 6
 
@@ -36,7 +42,8 @@ FIRST_UNREADABLE = 0.5
 def unusual_exports(sheet_rows: DataFrame, quotes: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Every export with its `score`, whether it is `suspect`, and the `reasons`, strongest first."""
     signals = materialize(export_signals(sheet_rows, quotes))
-    common = F.greatest(F.percentile_approx("size", USUAL_QUANTILE), F.lit(MIN_USUAL))
+    fixed = (F.when(F.col("signal") == signal, usual) for signal, usual in USUAL_IMPROBABILITY.items())
+    common = F.coalesce(*fixed, F.greatest(F.percentile_approx("size", USUAL_QUANTILE), F.lit(MIN_USUAL)))
     norm_per_signal = F.broadcast(signals.groupBy("signal").agg(common.alias("common")))
 
     own_past = Window.partitionBy("portfolio_id", "signal").orderBy("export_date")
@@ -59,10 +66,11 @@ def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per export and `signal`, with its `size`: 0 for an export just like the ones before.
 
     `new_tickers` and `new_accounts` are the shares of rows with a value that the portfolio never had.
-    `lost_sheets` is the share of the previous export's rows on sheets that are gone. `row_count` and `value`
-    are the orders of magnitude by which these changed; both exports are valued at the same prices, so market
-    moves do not count. `unreadable_rows` is the rise in the share without ticker or quantity, and the only
-    signal that a first export has.
+    `lost_sheets` and `lost_rows` say how unlikely sales at the rate of all portfolios are to explain the sheets that
+    are gone and the fall in rows. A sheet that held just one holding goes with a single sale, and so proves nothing.
+    `row_count` and `value` are the orders of magnitude by which these changed; both exports are valued at the same
+    prices, so market moves do not count. `unreadable_rows` is the rise in the share without ticker or quantity, and
+    the only signal that a first export has.
     """
     lots = materialize(typed_lots(sheet_rows, "account_no", "status"))
     calendar = export_calendar(lots)
@@ -74,7 +82,10 @@ def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy(EXPORT)
         .agg(F.sum(F.abs("quantity") * F.col("price")).alias("worth"))
     )
-    for facts in (values, _first_seen(lots, "ticker"), _first_seen(lots, "account_no"), _lost_rows(lots, calendar)):
+    sheets = materialize(_fate_of_sheets(lots, calendar))
+    sale_rate = _sale_rate(sheets)
+    lost = sheets.where("is_missing AND gone > 0").groupBy(EXPORT).agg(F.sum(F.col("gone") - 1).alias("lost"))
+    for facts in (values, _first_seen(lots, "ticker"), _first_seen(lots, "account_no"), lost):
         exports = exports.join(facts, EXPORT, "left")
 
     def previous(column: str) -> Column:
@@ -84,10 +95,14 @@ def export_signals(sheet_rows: DataFrame, quotes: DataFrame) -> DataFrame:
         return F.abs(F.log10((F.col(column) + 1) / (previous(column) + 1)))
 
     rows, rows_before = F.col("rows") + PRIOR_ROWS, previous("rows") + PRIOR_ROWS
+    # The Chernoff bound on the chance that ordinary sales take so many rows.
+    sales = sale_rate * rows_before
+    fall = F.greatest(rows_before - rows, sales)
     changes = {
         "new_tickers": F.col("new_ticker") / rows,
         "new_accounts": F.col("new_account_no") / rows,
-        "lost_sheets": F.col("lost") / rows_before,
+        "lost_sheets": F.col("lost") * -math.log10(sale_rate),
+        "lost_rows": (fall * F.ln(fall / sales) - fall + sales) / math.log(10),
         "row_count": magnitudes("rows"),
         "value": magnitudes("worth"),
     }
@@ -113,8 +128,32 @@ def _first_seen(lots: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _lost_rows(lots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per export, the previous export's rows on sheets that this one lacks."""
-    sheets = lots.groupBy(*EXPORT, "asset_type").count()
-    expected = sheets.join(calendar.dropna(subset="next_date"), EXPORT).withColumn("export_date", F.col("next_date"))
-    return expected.join(sheets, [*EXPORT, "asset_type"], "left_anti").groupBy(EXPORT).agg(F.sum("count").alias("lost"))
+def _sale_rate(sheets: DataFrame) -> float:
+    """The share of holdings sold between two exports. Those that lost most may be faulty, and are left out."""
+    gone, holdings = (or_zero(F.sum(count)) for count in ("gone", "holdings"))
+    exports = sheets.groupBy(EXPORT).agg(gone.alias("gone"), holdings.alias("holdings"))
+    return exports.where(2 * F.col("gone") <= F.col("holdings")).agg((gone + 1) / (holdings + 2)).first()[0]
+
+
+def _fate_of_sheets(lots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per export, each sheet of the one before: its `holdings`, how many are `gone`, and whether it `is_missing`.
+
+    A ticker that moved to another sheet is not gone. A bond has no ticker, and goes only with its sheet.
+    """
+    sheet = [*EXPORT, "asset_type"]
+    holding = F.coalesce("ticker", F.when(F.col("quantity").isNotNull(), F.col("row_no").cast("string")))
+    expected = (
+        lots.select(*sheet, "ticker", holding.alias("holding"))
+        .dropna(subset="holding")
+        .distinct()
+        .join(calendar.dropna(subset="next_date"), EXPORT)
+        .withColumn("export_date", F.col("next_date"))
+    )
+    for column in ("ticker", "asset_type"):
+        present = lots.select(*EXPORT, column, F.lit(True).alias(f"has_{column}")).distinct()
+        expected = expected.join(present, [*EXPORT, column], "left")
+    is_missing = F.isnull("has_asset_type")
+    is_gone = F.when(F.isnull("ticker"), is_missing).otherwise(F.isnull("has_ticker"))
+    return expected.groupBy(*sheet, is_missing.alias("is_missing")).agg(
+        F.count("*").alias("holdings"), F.count_if(is_gone).alias("gone")
+    )

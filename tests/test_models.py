@@ -5,16 +5,18 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.models.correlation import correlated_symbols
 from lotwise.models.factors import return_factors
+from lotwise.models.recommendations import MIN_AFFINITY, PRIOR_HOLDERS, affinities
 from lotwise.models.risk_parity import risk_parity_weights
 from lotwise.models.segments import portfolio_segments
 from lotwise.models.unusual_exports import unusual_exports
 from lotwise.models.volatility import volatility_forecast
-from lotwise.operators import tiles
+from lotwise.operators import co_holding, tiles
 from lotwise.plans import models
 from lotwise.plans.inputs import positions_and_quotes
 from lotwise.plans.inputs_sql import CLOSES, DAILY_RETURNS
@@ -22,6 +24,7 @@ from lotwise.sources.tables import DAILY_QUOTES
 from tests.awkward import write_awkward_tables
 from tests.builders import MONDAY, day, export, frame, quote, quotes_from_returns
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.faults import FAULTS, SMALL_SHEET_LOST, plant_faults
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -164,6 +167,21 @@ def test_recommendations_are_complete_and_beat_popularity(spark, data_dir):
     assert len(hidden) < 1000 or result.hit.sum() > 1.5 * popular_hits
 
 
+@pytest.mark.parametrize("tile_size, large", [(4, 30), (256, 300)])
+def test_affinities_count_every_pair_of_portfolios_larger_than_a_tile(spark, monkeypatch, tile_size, large):
+    monkeypatch.setattr(tiles, "TILE_SIZE", tile_size)
+    monkeypatch.setattr(co_holding, "TILE_SIZE", tile_size)
+    holds = np.random.default_rng(0).random((30, large)) < np.array([0.95] * 4 + [0.05] * 26)[:, None]
+    together, holders = holds.T.astype(int) @ holds, holds.sum(axis=0)
+    affinity = (together - np.outer(holders, holders / holds.any(axis=1).sum())) / (holders[:, None] + PRIOR_HOLDERS)
+    ticker, candidate = np.nonzero((together > 1) & (affinity >= MIN_AFFINITY) & ~np.eye(large, dtype=bool))
+    expected = pa.table({"ticker": ticker, "candidate": candidate, "affinity": affinity[ticker, candidate]})
+
+    held = spark.createDataFrame(np.argwhere(holds).tolist(), "portfolio_id BIGINT, ticker BIGINT")
+    assert_same_rows(affinities(held).drop("popularity"), expected)
+    assert expected.num_rows > large**2 / 2
+
+
 def test_the_forecast_beats_last_weeks_move(spark, data_dir):
     moves = f"""
         WITH {DAILY_RETURNS},
@@ -233,7 +251,7 @@ def test_planted_faults_in_exports_are_flagged_for_the_right_reason(spark):
     assert len(scored) == 120
     assert {(row.portfolio_id, row.export_date): set(row.reasons) for row in scored if row.suspect} == {
         (1, MONDAY): {"new_accounts", "new_tickers"},
-        (2, MONDAY): {"lost_sheets", "row_count"},
+        (2, MONDAY): {"lost_sheets", "lost_rows", "row_count"},
         (3, MONDAY): {"value"},
         (4, MONDAY): {"unreadable_rows", "value"},
     }
@@ -243,3 +261,12 @@ def test_few_ordinary_exports_are_suspect(spark, sample_dir):
     scored = models.unusual_exports(spark, sample_dir).toPandas()
     assert len(scored) == run_sql("SELECT DISTINCT portfolio_id, export_date FROM sheet_rows", sample_dir).num_rows
     assert 0 < scored.suspect.mean() < 0.06
+
+
+def test_faults_planted_in_the_sample_exports_are_found_with_few_false_alarms(spark, sample_dir):
+    rows, planted = plant_faults(run_sql("FROM sheet_rows", sample_dir).to_pylist(), share=0.6, seed=1)
+    scored = unusual_exports(frame(spark, "sheet_rows", rows), DAILY_QUOTES.read(spark, sample_dir)).toPandas()
+    fault = [planted.get(export, "none") for export in zip(scored.portfolio_id, scored.export_date)]
+    found = scored.suspect.groupby(fault).mean()
+    assert set(found.index) == {"none", SMALL_SHEET_LOST, *FAULTS} and found["none"] < 0.03
+    assert found["swapped"] == 1 and found["one sheet lost"] >= 0.9 and found[["one sheet left", "cut"]].min() >= 0.7
