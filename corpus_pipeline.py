@@ -5,6 +5,8 @@ the columns that they were given. Null and empty texts pass every filter and end
 and text are reduced to one with the near duplicates, and no documents in give none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from lotwise.llm.line_dedup import drop_common_lines
 from lotwise.llm.near_dedup import drop_near_duplicates
 from lotwise.llm.queries import TOXIC_FROM, byte_pair_codec, toxicity_model
 from lotwise.llm.tables import BENCHMARK, DOCUMENTS
+from lotwise.session import build_session
+from lotwise.sinks.files import marked_folders, marking_writer, next_number
 from lotwise.workspace import scratch_folder
 
 
@@ -56,11 +60,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read from there."""
-    docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored as Parquet and read from there.
+
+    Results go to `<output_dir>/<stage>/<attempt>`, or else to a new place in the shared folder. Another run with the
+    same `output_dir` resumes after the stages that were finished, so give changed input a new one. Nothing is deleted.
+    """
+    docs, output_dir = DOCUMENTS.read(spark, sf_dir), output_dir or scratch_folder(spark, "corpus")
+    is_resuming = True
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        folder = f"{output_dir}/{name}"
+        finished = marked_folders(spark, f"{folder}/[0-9]*")
+        is_resuming &= bool(finished)
+        if not is_resuming:
+            finished.append(f"{folder}/{next_number(spark, folder):04d}")
+            marking_writer(stage(spark, docs, sf_dir)).parquet(finished[-1])
+        docs = spark.read.parquet(finished[-1])
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output-dir", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus"), options.data_dir, options.output_dir)
