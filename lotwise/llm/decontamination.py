@@ -32,7 +32,7 @@ FILTER_WORDS_PER_WINDOW = 8
 FILTER_SHIFTS = (46, 52, 58)
 
 WINDOWS = (
-    "reading INT, size INT, hash BIGINT, place BIGINT, length BIGINT, start BIGINT, end BIGINT, "
+    "reading INT, hash BIGINT, size INT, place BIGINT, length BIGINT, start BIGINT, end BIGINT, "
     "slot_kinds ARRAY<TINYINT>, slot_values ARRAY<BIGINT>"
 )
 FINDINGS = ("item_id", "match_kind", "coverage", "match_start", "match_end")
@@ -70,10 +70,8 @@ def flag_contaminated(
     is_refilled = (
         (F.col("matched") >= enough) & (F.col("coverage") >= min_coverage) & (F.col("conflicts") <= max_conflicts)
     )
-    kind = (
-        F.when(is_refilled & (F.col("unchanged") < F.col("matched")), "reparameterised")
-        .when(F.col("unchanged") >= enough, "copied")
-    )
+    has_changed = F.col("unchanged") < F.col("matched")
+    kind = F.when(is_refilled & has_changed, "reparameterised").when(F.col("unchanged") >= enough, "copied")
     best = (
         alignments.withColumn("match_kind", kind)
         .where(F.col("match_kind").isNotNull())
@@ -118,11 +116,12 @@ def _alignments(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     fillings = F.array_distinct(F.flatten("matches.fillings"))
     names = F.filter(fillings, lambda filling: filling["slot_kinds"] == NAME)
     unchanged = F.filter("matches", lambda window: window["is_unchanged"])
+    span = F.min("start").alias("match_start"), F.max("end").alias("match_end")
     return (
         doc_windows.drop("slot_kinds")
         .join(item_windows, ["hash", "size", "reading"])
         .groupBy("row_key", "item", "item_length", "reading", F.col("place") - F.col("item_place"))
-        .agg(F.collect_set(match).alias("matches"), F.min("start").alias("match_start"), F.max("end").alias("match_end"))
+        .agg(F.collect_set(match).alias("matches"), *span)
         .withColumns(
             {
                 "item_id": F.col("item.item_id"),
@@ -155,8 +154,8 @@ def _windows(rows: DataFrame, key: str, sizes: list[int], choose: Callable[[np.n
                     firsts, hashes = hash_windows(tokens, template.bounds, size)
                     chosen = choose(hashes)
                     text, details = _describe(template, firsts[chosen], size)
-                    labels = {"reading": np.full(len(text), reading, np.int32), "size": np.full(len(text), size, np.int32)}
-                    yield pa.record_batch({key: chunk[key].take(text), **labels, "hash": hashes[chosen].view(np.int64), **details})
+                    origin = {key: chunk[key].take(text), "reading": np.full(len(text), reading, np.int32)}
+                    yield pa.record_batch({**origin, "hash": hashes[chosen].view(np.int64), **details})
 
     return rows.select(key, "text").mapInArrow(windows, f"{rows.select(key).schema.toDDL()}, {WINDOWS}")
 
@@ -168,6 +167,7 @@ def _describe(template: Template, firsts: np.ndarray, size: int) -> tuple[np.nda
     is_slot = template.kinds[tokens] != WORD
     slots, offsets = tokens[is_slot], offsets_of(is_slot.sum(axis=1))
     return text, {
+        "size": np.full(len(text), size, np.int32),
         "place": firsts - template.bounds[text],
         "length": np.diff(template.bounds)[text],
         "start": template.starts[firsts],

@@ -137,7 +137,8 @@ def _search_shard(visit: pa.StructScalar, k: int, width: int | None) -> Iterator
         nodes, scores = (np.take_along_axis(values, best, axis=1).ravel() for values in (nodes, scores))
         counts = np.minimum(np.diff(bounds)[nodes], k + 1) * (nodes >= 0)
         asking, found = query_ids.repeat(best.shape[1]).repeat(counts), ids[ranges(bounds[nodes], counts)]
-        yield pa.record_batch({"query_id": asking, "vec_id": found, "score": scores.repeat(counts)}).filter(asking != found)
+        results = pa.record_batch({"query_id": asking, "vec_id": found, "score": scores.repeat(counts)})
+        yield results.filter(asking != found)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

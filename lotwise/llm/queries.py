@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a data folder with its production settings, reduced to a result that can be audited."""
+"""Each corpus operator applied to a data folder with its production settings, reduced to a result for auditing."""
 
 import os
 from pathlib import Path

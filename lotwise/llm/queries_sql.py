@@ -36,7 +36,8 @@ repeats AS (
     FROM windows
 ),
 judged AS (
-    SELECT row_no, place, word, bool_or(is_repeat) OVER (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT row_no, place, word,
+           bool_or(is_repeat) OVER (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -164,7 +164,7 @@ def _occurrences(texts: pa.Array, vocabulary: HashSet) -> tuple[np.ndarray, np.n
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A column of hashes for each word, its own and those of the pairs it starts (0 for none), and the texts' bounds."""
+    """A column of hashes per word, its own and those of the pairs it starts (0 for none), and the texts' bounds."""
     words = Characters.of(texts).folded_words()[0]
     hashes = np.zeros((1 + len(PAIR_DISTANCES), len(words.starts)), np.uint64)
     hashes[0] = single = words.hashes()

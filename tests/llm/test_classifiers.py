@@ -57,7 +57,8 @@ def test_toxic_words_pairs_and_skip_grams_are_learned_across_shards(spark):
 
     def example():
         phrase = chance.choice(insults + harmless)
-        return f"{ordinary(chance, 20)} {phrase.format(*chance.sample(VOCABULARY, 3))} {ordinary(chance, 20)}", int(phrase in insults)
+        filled = phrase.format(*chance.sample(VOCABULARY, 3))
+        return f"{ordinary(chance, 20)} {filled} {ordinary(chance, 20)}", int(phrase in insults)
 
     model = fit(spark, ToxicityModel, [example() for _ in range(2000)], shard_bytes=400_000)
     texts, labels = zip(*(example() for _ in range(300)))
@@ -88,9 +89,11 @@ def test_compression_tells_prose_from_junk_at_any_length_and_is_calibrated(spark
     # Made-up texts; one label in five is wrong on purpose, so a calibrated score stays near 0.8 or 0.2.
     examples = [(ordinary(chance) if n % 2 else junk(), (n + (chance.random() < 0.2)) % 2) for n in range(1200)]
     model = fit(spark, QualityModel, examples, dictionary_bytes=4096)
-    good, bad = (model.probabilities(pa.array([make() for _ in range(50)])) for make in (lambda: ordinary(chance), junk))
+    good = model.probabilities(pa.array([ordinary(chance) for _ in range(50)]))
+    bad = model.probabilities(pa.array([junk() for _ in range(50)]))
     assert good.mean() == pytest.approx(0.8, abs=0.1) and bad.mean() == pytest.approx(0.2, abs=0.1)
-    long_prose, junk_tail = model.probabilities(pa.array([ordinary(chance, 50_000), ordinary(chance, 900) + junk(50_000)]))
+    long_texts = [ordinary(chance, 50_000), ordinary(chance, 900) + junk(50_000)]
+    long_prose, junk_tail = model.probabilities(pa.array(long_texts))
     assert long_prose > 0.5 > junk_tail
 
 

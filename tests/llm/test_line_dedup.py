@@ -31,7 +31,8 @@ def test_a_common_line_stays_only_in_its_last_document(spark):
 def test_length_counts_characters_and_documents_count_once(spark):
     short, long, rare = "é" * 39, "🙂" * 40, "r" * 40
     rows = [(n, f"{short}\n{long}") for n in range(5)] + [(n, f"{rare}\n{rare}") for n in (10, 11, 12, 13, 13, None)]
-    assert bag(drop_common_lines(documents(spark, rows)).where("n_dropped > 0")) == bag((n, short, 2, 1) for n in range(4))
+    shortened = drop_common_lines(documents(spark, rows)).where("n_dropped > 0")
+    assert bag(shortened) == bag((n, short, 2, 1) for n in range(4))
 
 
 def test_a_text_of_very_many_lines_is_rebuilt_in_order(spark):

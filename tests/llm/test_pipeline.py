@@ -76,3 +76,21 @@ def test_odd_rows_and_clashing_columns_pass_all_stages(spark, sample_dir, tmp_pa
         docs = spark.read.parquet(str(tmp_path / name))
     outcome = docs.select("doc_id", F.col("n_tokens") > 0, *extras)
     assert bag(outcome) == bag((doc_id, bool(text), *extras.values()) for doc_id, text in set(rows))
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, sample_dir, tmp_path, monkeypatch):
+    def thinning(divisor):
+        def stage(session, docs, data_dir):
+            calls.append(divisor)
+            kept = docs.where(F.col("doc_id") % divisor == 0)
+            return kept.withColumn("text", F.raise_error("stopped").cast("string")) if len(calls) == 2 else kept
+
+        return stage
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", thinning(2)), ("second", thinning(3))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    ids = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).select("doc_id")
+    assert bag(ids) == bag(row for row in sample_rows(sample_dir, "documents", "doc_id") if row[0] % 6 == 0)
+    assert calls == [2, 3, 3]

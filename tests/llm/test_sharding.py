@@ -33,7 +33,11 @@ def test_shares_follow_the_weights(spark):
 
 @pytest.mark.parametrize(
     "after, end, shard, share",
-    [(5, "to_shard", 4, 1 / 5), ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4), ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4)],
+    [
+        (5, "to_shard", 4, 1 / 5),
+        ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4),
+        ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4),
+    ],
     ids=["added", "retired", "heavier"],
 )
 def test_a_change_moves_only_the_records_that_it_must(spark, after, end, shard, share):
@@ -44,7 +48,8 @@ def test_a_change_moves_only_the_records_that_it_must(spark, after, end, shard,
 def test_places_depend_on_neither_partitioning_nor_the_type_of_the_key(spark):
     rows = [(n % 50 or None, str(n % 120)) for n in range(300)]
     first = assign_shards(documents(spark, rows, 1), 3, ties=["text"]).toPandas()
-    second = assign_shards(documents(spark, rows[::-1], 5).withColumn("doc_id", F.expr("int(doc_id)")), 3, ties=["text"])
+    narrower = documents(spark, rows[::-1], 5).withColumn("doc_id", F.expr("int(doc_id)"))
+    second = assign_shards(narrower, 3, ties=["text"])
     assert bag(first.fillna(-1).values) == bag(second.toPandas().fillna(-1).values)
     assert (first.groupby("doc_id", dropna=False).shard.nunique() == 1).all()
     assert_gapless(first)

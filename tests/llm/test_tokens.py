@@ -1,7 +1,7 @@
-import hashlib
 import struct
 import unicodedata
 from dataclasses import replace
+from hashlib import sha256
 from string import punctuation
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from lotwise.llm.token_counts import WordPieceCounter, sentencepiece_vocabulary
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, sample_rows
 
 TRICKY_CHARACTERS = " \t\n\r\xa0\x85\x1c 'stlre.,!/+1²é漢。_🙂"
+PIECES = st.builds(str.__add__, st.sampled_from(["", "##", "##"]), st.text("abé", min_size=1, max_size=4))
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +31,13 @@ def eager_codec(codec):
 
 @pytest.fixture(scope="module")
 def encode_whole(codec):
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_the_sample_digests_equal_those_of_tiktoken(spark, sample_dir, encode_whole):
     expected = [
-        (doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())))
+        (doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")
         for ids in [encode_whole(text)]
     ]
@@ -79,20 +81,22 @@ def greedy_counts(text, vocabulary):
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.sets(st.builds(str.__add__, st.sampled_from(["", "##", "##"]), st.text("abé", min_size=1, max_size=4)), max_size=30),
+    st.sets(PIECES, max_size=30),
     st.sampled_from([set(), {"a", "b", "##a", "##b"}]),
     st.lists(st.text("aabbéè .", max_size=14), min_size=1, max_size=4),
 )
 def test_the_automaton_counts_as_greedy_matching_does(pieces, letters, texts):
     texts.append("".join(filter(str.isalpha, texts[0])) * 100)
     counts = WordPieceCounter(pieces | letters).count_batch(pa.array(texts))
-    assert [tuple(row.values()) for row in counts.to_pylist()] == [greedy_counts(text, pieces | letters) for text in texts]
+    expected = [greedy_counts(text, pieces | letters) for text in texts]
+    assert [tuple(row.values()) for row in counts.to_pylist()] == expected
 
 
 def test_the_sample_counts_equal_greedy_matching(spark, sample_dir, tokenizer_dir):
     vocabulary = sentencepiece_vocabulary(tokenizer_dir / queries.PIECE_MODEL)
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    assert bag(queries.token_counts(spark, sample_dir)) == bag((n, *greedy_counts(text, vocabulary)) for n, text in rows)
+    expected = [(doc_id, *greedy_counts(text, vocabulary)) for doc_id, text in rows]
+    assert bag(queries.token_counts(spark, sample_dir)) == bag(expected)
 
 
 def test_odd_texts_are_counted_with_a_vocabulary_file(spark, tmp_path):
