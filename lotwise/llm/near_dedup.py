@@ -7,8 +7,9 @@ Documents that meet in a bucket are candidates, and every link is confirmed on t
 No bucket is capped, yet a large group of copies costs work in proportion to its size:
 
 - Equal sets are searched for once.
-- A first pass over a few tables confirms at most two likely partners per document, which all but settles the groups.
-- A second pass over all tables compares only documents that are still in different groups.
+- Buckets with much the same members, which a group fills in table after table, are merged into one.
+- A first pass confirms at most two likely partners per document, which all but settles the groups.
+- A second pass compares all documents of a bucket that are still in different groups.
 - Buckets are cut into tiles, and a lossless bitmap test discards dissimilar pairs before they become rows.
 """
 
@@ -69,17 +70,16 @@ def near_duplicate_groups(
     signed = materialize(docs.select("node", sign("text").alias("signature")).select("node", "signature.*"))
 
     distinct_sets, copies = _collapse_equal_sets(signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0)))
-    entries = materialize(_shared(_table_keys(distinct_sets, bands.per_side), "key"))
+    entries = materialize(_merged_buckets(_table_keys(distinct_sets, bands.per_side)))
     texts = materialize(docs.join(entries.select("node").distinct(), "node", "left_semi").distinct())
     bitmaps = materialize(texts.select("node", F.inline(chunk_udf(similarity.bitmaps, BITMAPS)("text"))))
 
-    ungrouped = entries.where("is_independent").withColumn("group", F.col("node"))
-    likely = _likely_partners(_tiles(ungrouped, bitmaps, tile_size), similarity)
+    likely = _likely_partners(_tiles(entries.withColumn("group", F.col("node")), bitmaps, tile_size), similarity)
     groups = connected_components(copies.union(_confirmed(likely, texts, similarity)))
 
     grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     remaining = _possible_partners(materialize(_tiles(grouped, bitmaps, tile_size)), similarity)
-    groups = _merged(groups, materialize(_confirmed(remaining, texts, similarity)))
+    groups = _with_links(groups, materialize(_confirmed(remaining, texts, similarity)))
 
     firsts = groups.groupBy("component").agg(F.min("node").alias("first"))
     members = signed.join(join_lookup(groups, firsts, "component"), "node", "left")
@@ -110,25 +110,27 @@ def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _table_keys(sets: DataFrame, per_side: int) -> DataFrame:
     """`node, key` for the pairs of a left and a right half. A half that no other set has can make no shared key."""
-    halves = _shared(sets.select("node", F.posexplode("halves").alias("place", "half")), "half")
-    half = F.struct((F.col("place") % per_side).alias("place"), "half")
-    is_left = F.col("place") < per_side
+    halves = sets.select("node", F.posexplode("halves").alias("place", "half"))
+    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
+    sides = {"left": F.col("place") < per_side, "right": F.col("place") >= per_side}
     return (
-        halves.groupBy("node")
-        .agg(F.collect_list(F.when(is_left, half)).alias("left"), F.collect_list(F.when(~is_left, half)).alias("right"))
+        join_lookup(halves, shared, "half", "left_semi")
+        .groupBy("node")
+        .agg(*(F.collect_list(F.when(on_side, F.col("half"))).alias(side) for side, on_side in sides.items()))
         .withColumn("left", F.explode("left"))
         .withColumn("right", F.explode("right"))
-        .select(
-            "node",
-            F.xxhash64("left.half", "right.half").alias("key"),
-            (F.col("left.place") == F.col("right.place")).alias("is_independent"),
-        )
+        .select("node", F.xxhash64("left", "right").alias("key"))
     )
 
 
-def _shared(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in `column` occurs more than once."""
-    return join_lookup(rows, rows.groupBy(column).count().where(F.col("count") > 1).select(column), column, "left_semi")
+def _merged_buckets(keys: DataFrame) -> DataFrame:
+    """`node, key` for the buckets of several documents, with those merged whose members have the same minhash.
+
+    Merging separates no candidates, and spares a group from being shipped and compared once for every table.
+    """
+    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.xxhash64("node")).alias("merged"))
+    shared = buckets.where(F.col("members") > 1).select("key", "merged")
+    return join_lookup(keys, shared, "key").select("node", F.col("merged").alias("key")).distinct()
 
 
 def _tiles(entries: DataFrame, bitmaps: DataFrame, tile_size: int) -> DataFrame:
@@ -198,7 +200,7 @@ def _possible_partners(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     mixed = tiles.where(F.col("tile") < F.col("mixed_tiles"))
     earlier = F.explode(F.sequence(F.lit(0), F.least("tile", "mixed_tiles") - 1))
-    later = tiles.where(F.col("tile") > 0).select("key", "width", F.col("members").alias("others"), earlier.alias("tile"))
+    later = tiles.where(F.col("tile") > 0).withColumn("tile", earlier).withColumnRenamed("members", "others")
     across = mixed.join(later, ["key", "width", "tile"]).select("members", "others")
     # Tiles are few bytes but much work, and one mixed tile may meet every tile of a huge group.
     across = across.repartition(shuffle_partitions(tiles.sparkSession), "members.node", "others.node")
@@ -244,7 +246,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
     return with_texts.mapInArrow(confirm, "node BIGINT, neighbour BIGINT")
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The components `node, component` after adding links."""
     if links.isEmpty():
         return groups
