@@ -11,6 +11,7 @@ import numpy as np
 from lotwise.llm.words import offsets_of, ranges
 
 BATCH = 512
+COSINES_AT_ONCE = 1 << 20
 
 # An entry of a beam sorts by distance: the distance's bits, then the node, then whether it has been expanded.
 EMPTY = np.iinfo(np.int64).max
@@ -78,20 +79,24 @@ class Graph:
         layer[touched] = merged[:, :room]
         sizes = (merged >= 0).sum(axis=1)
         overfull = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > room)]
-        for start in range(0, len(overfull), BATCH):
-            rows = overfull[start : start + BATCH]
-            layer[touched[rows]] = self._diverse(touched[rows], merged[rows, : sizes[rows[0]]], room)
+        while len(overfull):
+            widest = sizes[overfull[0]]
+            rows, overfull = np.split(overfull, [max(1, COSINES_AT_ONCE // widest**2)])
+            layer[touched[rows]] = self._diverse(touched[rows], merged[rows, :widest], room)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Choose neighbours from the nearest on, skipping those that are nearer to a chosen one than to the node."""
+        """Choose neighbours from the nearest on, but those that are nearer to a chosen one than to the node last.
+
+        They only fill spare room. Without them, vectors around a common centre would link to that alone.
+        """
         vectors, rows = self.points[candidates], np.arange(len(nodes))
         closeness = np.where(candidates >= 0, np.matvec(vectors, self.points[nodes]), -np.inf)
         between = vectors @ np.ascontiguousarray(vectors.mT)
-        chosen = np.full((len(nodes), count), -1, np.int32)
+        chosen, is_covered = np.full((len(nodes), count), -1, np.int32), np.zeros(candidates.shape, bool)
         for place in range(count):
-            best = closeness.argmax(axis=1)
+            best = (closeness - 4.0 * is_covered).argmax(axis=1)
             chosen[:, place] = np.where(closeness[rows, best] > -np.inf, candidates[rows, best], -1)
-            closeness[between[rows, best] > closeness] = -np.inf
+            is_covered |= between[rows, best] > closeness
             closeness[rows, best] = -np.inf
         return chosen
 

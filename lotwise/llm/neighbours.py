@@ -122,7 +122,7 @@ def _search_shard(visit: pa.StructScalar, k: int, width: int | None) -> Iterator
     )
     vectors = _scaled(vectors.reshape(len(bounds) - 1, -1))
     graph = Graph.from_flat(_unit(vectors), neighbours, visit["degree"].as_py())
-    block = visit["queries"].values
+    block, lengths = visit["queries"].values, np.linalg.norm(vectors, axis=1)
     for start in range(0, len(block), BATCH):
         query_ids, queries = block[start : start + BATCH].flatten()
         query_ids, queries = query_ids.to_numpy(), _scaled(_matrix(queries))
@@ -130,7 +130,9 @@ def _search_shard(visit: pa.StructScalar, k: int, width: int | None) -> Iterator
             nodes = np.tile(np.arange(len(vectors)), (len(queries), 1))
         else:
             nodes = graph.search(_unit(queries), max(width, k + 1))
-        scores = np.array([_cosines(vectors[row], query) for row, query in zip(nodes, queries, strict=True)])
+        # Summed row by row, so that equal vectors tie exactly in whichever shard they lie.
+        products = [(vectors[row] * query).sum(axis=1) for row, query in zip(nodes, queries, strict=True)]
+        scores = products / (lengths[nodes] * np.linalg.norm(queries, axis=1, keepdims=True))
 
         # One node and one id more than asked for, since the query may find itself.
         best = np.lexsort((ids[bounds[:-1][nodes]], -scores, nodes < 0), axis=1)[:, : k + 1]
@@ -152,8 +154,3 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-
-
-def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Summed row by row, so that equal vectors tie exactly in whichever shard they lie."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))

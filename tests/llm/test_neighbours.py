@@ -69,3 +69,13 @@ def test_a_graph_has_thinning_layers_and_finds_its_way_between_clusters():
         assert layer.max() < len(layer) and (layer.max(axis=1) >= 0).all()
         assert all(len({node, *row[row >= 0]}) == 1 + (row >= 0).sum() for node, row in enumerate(layer))
     assert (graph.search(points[-500:], 20)[:, 0] == np.arange(2500, 3000)).mean() == pytest.approx(1, abs=0.02)
+
+
+def test_a_third_of_the_vectors_around_one_centre_stay_reachable():
+    points = np.random.default_rng(2).normal(size=(3000, 32))
+    points[3::3] = points[0] + 0.1 * points[3::3]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    found = Graph.build(points, neighbours.DEGREE, neighbours.BUILD_WIDTH).search(points[:450], neighbours.SEARCH_WIDTH)
+    nearest = np.argsort(-points[:450] @ points.T, axis=1)[:, :5]
+    shares = np.array([np.isin(true, row).mean() for true, row in zip(nearest, found[:, :5], strict=True)])
+    assert shares[::3].mean() >= 0.9 and shares.mean() >= 0.9
