@@ -19,8 +19,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
 
     Labels other than 0 and 1 are ignored, and so are ids that have both. Copies of a text count once per label.
     """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    # Only the ids whose hash is low enough to stand a chance are shuffled, however many labels there are.
+    expected_rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * usable.agg(F.approx_count_distinct("doc_id")).first()[0]
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+        usable.where(expected_rank <= 2 * max_examples + 100)
         .groupBy("doc_id")
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))

@@ -6,11 +6,13 @@ weights. Scoring broadcasts the weights that are not zero and shuffles nothing.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import broadcast, chunk_udf, chunks, deal, total_bytes
@@ -106,11 +108,15 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The scores of one batch of texts."""
-        text, feature, damping = _occurrences(texts, HashSet(self.features))
+        text, feature, damping = _occurrences(texts, self._vocabulary)
         return sigmoid(self.intercept + damping * np.bincount(text, self.weights[feature], len(texts)))
 
-    def _scorer(self, docs: DataFrame):
-        model = broadcast(docs.sparkSession, self)
+    @cached_property
+    def _vocabulary(self) -> HashSet:
+        return HashSet(self.features)
+
+    def _scorer(self, docs: DataFrame) -> Callable[[str], Column]:
+        model = broadcast(docs.sparkSession, replace(self))
         return chunk_udf(lambda texts: pa.array(model.value.probabilities(texts)), "DOUBLE")
 
 
