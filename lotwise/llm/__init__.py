@@ -2,7 +2,7 @@
 
 Nothing else in the library imports this package. Its operators share these rules:
 
-- Documents are rows with a `doc_id` and a `text`. Other columns pass through untouched, whatever their names, except
+- Documents are rows with an integer `doc_id` and a `text`. Other columns pass through, whatever their names, except
   that a result column replaces an input column of the same name.
 - Every input row gives one output row, so repeated rows stay repeated, unless the operator is there to drop rows.
 - A null text is treated as an empty one, texts are read whole at any length, and no rows in give no rows out.
