@@ -6,7 +6,7 @@ weights. Scoring broadcasts the weights that are not zero and shuffles nothing.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -37,6 +37,12 @@ PRIOR_EXAMPLES = 4
 # Chance matches add up with the root of a text's length, so features are damped by it beyond this many words.
 UNDAMPED_WORDS = 400
 
+EPOCHS = 6
+DROPOUT = 0.5
+
+# Distinct coordinates, their values, and the label.
+Example = tuple[np.ndarray, np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -46,18 +52,16 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.0
-    epochs: int = 6
 
-    def fit(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
-        """The `size` weights for sparse examples, each a pair of distinct coordinates and their values."""
+    def fit(self, examples: Iterable[Example], size: int) -> np.ndarray:
+        """The `size` weights after one step for each example."""
         pull, squares = np.zeros(size), np.zeros(size)
-        for _ in range(self.epochs):
-            for (coordinates, values), label in zip(examples, labels, strict=True):
-                before = squares[coordinates]
-                weights = self._weights(pull[coordinates], before)
-                gradient = (sigmoid(weights @ values) - label) * values
-                squares[coordinates] = after = before + gradient**2
-                pull[coordinates] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
+        for coordinates, values, label in examples:
+            before = squares[coordinates]
+            weights = self._weights(pull[coordinates], before)
+            gradient = (sigmoid(weights @ values) - label) * values
+            squares[coordinates] = after = before + gradient**2
+            pull[coordinates] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
         return self._weights(pull, squares)
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -143,12 +147,27 @@ def _fit_shard(examples: pa.Table, optimiser: Ftrl) -> pa.Table:
     values = (toxic - harmless) / 3 * np.where(vocabulary.known >= PAIR_BIT, PAIR_VALUE, 1)
 
     telling = (features[values[features] > 0] for features in present)
-    rows = [(np.append(f, size), np.append(values[f] * d, 1)) for f, d in zip(telling, damping, strict=True)]
-    weights = optimiser.fit(rows, labels, size + 1) * np.append(values, 1)
+    rows = [(row, values[row] * scale, label) for row, scale, label in zip(telling, damping, labels, strict=True)]
+    weights = optimiser.fit(_epochs(rows, intercept=size), size + 1) * np.append(values, 1)
     features = pa.concat_arrays([pa.array(vocabulary.known.view(np.int64)), pa.nulls(1, pa.int64())])
     return pa.table({"feature": features, "weight": weights}).filter(weights != 0)
 
 
+def _epochs(examples: list[Example], intercept: int) -> Iterator[Example]:
+    """The examples over and over, with the intercept's coordinate added.
+
+    Slurs come in company and would share their weight, so that none sufficed alone. So each time a toxic example
+    loses features at random, though never all of its strongest.
+    """
+    chance = np.random.default_rng(0)
+    for coordinates, values, label in examples * EPOCHS:
+        if label and len(values):
+            stays = chance.random(len(values)) >= DROPOUT
+            stays[(values * chance.uniform(0.7, 1, len(values))).argmax()] = True
+            coordinates, values = coordinates[stays], values[stays]
+        yield np.append(coordinates, intercept), np.append(values, 1), label
+
+
 def _recurring_features(texts: pa.ChunkedArray) -> np.ndarray:
     """The sorted features that occur in at least `MIN_TOXIC_EXAMPLES` of these texts."""
     per_text = [np.empty(0, np.uint64)]

@@ -74,8 +74,8 @@ def test_ftrl_finds_the_true_weights_and_zeroes_the_noise():
     chance, true = np.random.default_rng(0), np.array([2.0, -2.0, *[0.0] * 200])
     present = chance.random((4000, len(true))) < [0.5, 0.5, *[0.002] * 200]
     labels = chance.random(len(present)) < sigmoid(present @ true)
-    examples = [(np.flatnonzero(row), np.ones(row.sum())) for row in present]
-    sparse, dense = (Ftrl(alpha=0.5, l1=l1, epochs=1).fit(examples, labels, len(true)) for l1 in (3.0, 0.0))
+    examples = [(np.flatnonzero(row), np.ones(row.sum()), label) for row, label in zip(present, labels)]
+    sparse, dense = (Ftrl(alpha=0.5, l1=l1).fit(examples, len(true)) for l1 in (3.0, 0.0))
     assert sparse[:2] == pytest.approx(true[:2], abs=0.4)
     assert np.count_nonzero(sparse) < 20 and np.count_nonzero(dense) > 190
 
