@@ -39,7 +39,8 @@ class Passthrough:
     def restore(self, rows: DataFrame, *results: str) -> DataFrame:
         """The caller's columns under their own names, then the `results`, which replace columns of equal name."""
         pairs = zip(self._aliases, self._names, strict=True)
-        return rows.select(*(F.col(alias).alias(name) for alias, name in pairs if name.lower() not in results), *results)
+        own = [F.col(alias).alias(name) for alias, name in pairs if name.lower() not in results]
+        return rows.select(*own, *results)
 
 
 class _WithItsCode:
@@ -87,8 +88,8 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def tasks_for(spark: SparkSession, buckets: int) -> int:
-    """How many tasks share this many buckets of work."""
-    return min(buckets, max(shuffle_partitions(spark), math.ceil(buckets / MAX_BUCKETS_PER_TASK)))
+    """How many tasks share this many buckets of work, so that all get about as many."""
+    return math.ceil(buckets / min(max(buckets // shuffle_partitions(spark), 1), MAX_BUCKETS_PER_TASK))
 
 
 def deal(rows: DataFrame, bucket: str, buckets: int) -> GroupedData:

@@ -4,13 +4,13 @@ Nearly all word windows are unique, and grouping them all would shuffle several
 are dealt into blocks once, and each block is read three times:
 
 1. It sends a sparse sketch of its windows, four bytes for each. These are merged into one count-min sketch.
-2. It sends the 128-bit fingerprints of the windows estimated to repeat, which are grouped to find the first
+2. It sends the 96-bit fingerprints of the windows estimated to repeat, which are grouped to find the first
    document of each. Estimates are never too low, so no repeat is lost.
 3. It removes the words of the windows that an earlier document has.
 
 A sketch of fixed size would fill up, and one that fits the corpus could not be broadcast. So it is cut by hash into
 slices that are merged in separate tasks, and each slice answers the blocks that wrote to it. A block reports a window
-once, however many of its documents have it.
+once, however many of its documents have it, and answers refer to it by its place in the block.
 """
 
 import math
@@ -23,7 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.llm.batches import Passthrough, chunks, deal, struct_of, total_bytes
-from lotwise.llm.words import HashSet, Words, as_bytes, hash_windows, offsets_of, owners, random_odd, runs, split_at_spaces
+from lotwise.llm.words import (
+    HashSet,
+    Words,
+    as_bytes,
+    hash_windows,
+    offsets_of,
+    owners,
+    random_odd,
+    ranges,
+    runs,
+    split_at_spaces,
+)
 from lotwise.session import shuffle_partitions
 
 WINDOW_WORDS = 13
@@ -33,12 +44,16 @@ WINDOW_WORDS = 13
 BLOCK_BYTES = 8 * 1024 * 1024
 SLICE_BYTES = 16 * 1024 * 1024
 
+# Less text than this is not worth a task of its own.
+MIN_TASK_BYTES = 128 * 1024
+
 # With these, about one unique window in a hundred is estimated to repeat.
 SKETCH_DEPTH = 3
 COUNTERS_PER_WINDOW = 4
 
 SKETCH_PIECES = "block BIGINT, slice BIGINT, keys BINARY"
-HOLDERS = "block BIGINT, high BIGINT, low BIGINT, first_id BIGINT, last_id BIGINT"
+ESTIMATES = "block BIGINT, slice BIGINT, keys BIGINT, repeats BINARY"
+HOLDERS = "high BIGINT, low INT, place INT, first_id BIGINT, is_shared BOOLEAN, block BIGINT"
 RESULTS = "kept_text STRING, n_words BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
@@ -59,42 +74,123 @@ def remove_repeated_passages(
     later than any other.
     """
     columns = Passthrough(docs, "doc_id", "text")
-    size, partitions = total_bytes(columns.rows), shuffle_partitions(docs.sparkSession)
-    blocks, slices = (max(partitions, math.ceil(size / limit)) for limit in (block_bytes, slice_bytes))
+    size = total_bytes(columns.rows)
+    tasks = min(shuffle_partitions(docs.sparkSession), 1 + size // MIN_TASK_BYTES)
+    blocks, slices = (max(tasks, math.ceil(size / limit)) for limit in (block_bytes, slice_bytes))
     blocked = columns.rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     by_block = deal(blocked, "block", blocks)
 
-    pieces = by_block.applyInArrow(lambda block: sketch_block(block, window, slices), SKETCH_PIECES)
-    answers = deal(pieces, "slice", slices).applyInArrow(lambda rows: estimated_repeats(rows), SKETCH_PIECES)
-    holders = by_block.cogroup(deal(answers, "block", blocks)).applyInArrow(
-        lambda block, repeats: _holders(block, repeats, window, slices), HOLDERS
-    )
-    taken = (
-        holders.withColumn("first_id", F.min("first_id").over(Window.partitionBy("high", "low")))
-        .where(F.col("first_id") < F.col("last_id"))
-        .drop("last_id")
+    pieces = by_block.applyInArrow(lambda rows: Block(rows, window).sketch(slices), SKETCH_PIECES)
+    estimates = deal(pieces, "slice", slices).applyInArrow(lambda rows: estimate_repeats(rows), ESTIMATES)
+    holders = by_block.cogroup(deal(estimates, "block", blocks)).applyInArrow(
+        lambda rows, answers: Block(rows, window).holders(answers), HOLDERS
     )
-    cut = by_block.cogroup(deal(taken, "block", blocks)).applyInArrow(
-        lambda block, windows: _cut_block(block, windows, window, single_spaces),
+    came_first = F.col("first_id") == F.min("first_id").over(Window.partitionBy("high", "low"))
+    repeated = holders.withColumn("came_first", came_first).where("is_shared OR NOT came_first")
+    cut = by_block.cogroup(deal(repeated.select("block", "came_first", "place"), "block", blocks)).applyInArrow(
+        lambda rows, answers: Block(rows, window).cut(answers, single_spaces),
         StructType([*columns.rows.drop("text").schema, *StructType.fromDDL(RESULTS)]),
     )
     return columns.restore(cut.withColumnRenamed("kept_text", "text"), "n_words", "n_removed", "removed_spans")
 
 
-def sketch_block(block: pa.Table, window: int, slices: int) -> pa.Table:
-    """A block's sketch in sparse form: for each slice, the keys to count. Counts stop at 2, which is all that matters."""
-    texts = block["text"]
-    hashes = np.concatenate([_windows(split_at_spaces(as_bytes(texts[part])), window)[1] for part in chunks(texts)])
-    hashes.sort()
-    addresses = _addresses(np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]]), slices)
-    slice_of = (addresses >> 32).view(np.int64)
-    starts = np.flatnonzero(np.diff(slice_of, prepend=-1))
-    keys = _packed(addresses.astype(np.uint32), np.append(starts, len(addresses)))
-    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "slice": slice_of[starts], "keys": keys})
+class Block:
+    """The documents of one block. They are sorted, so that a window has the same place in every pass and attempt."""
+
+    def __init__(self, rows: pa.Table, window: int):
+        self.rows, self.window = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), window
+        self.texts = [as_bytes(self.rows["text"][part]) for part in chunks(self.rows["text"])]
+        self.words = [split_at_spaces(texts) for texts in self.texts]
+        self.windows = [np.maximum(np.diff(words.bounds) - window + 1, 0) for words in self.words]
+        self.bounds = offsets_of(np.concatenate(self.windows))
+        self.ids = self.rows["doc_id"].drop_null().cast(pa.int64()).to_numpy()
+
+    def sketch(self, slices: int) -> pa.Table:
+        """The block's sketch in sparse form: for each slice, the keys from which its windows' counters follow."""
+        counted = _counted(self._hashes())
+        slice_of = ((counted >> 32) * np.uint64(slices) >> 32).view(np.int64)
+        starts = np.flatnonzero(np.diff(slice_of, prepend=-1))
+        keys = [piece.tobytes() for piece in np.split(counted.astype(np.uint32), starts)[1:]]
+        return self._labelled({"slice": slice_of[starts], "keys": pa.array(keys, pa.binary())})
+
+    def holders(self, estimates: pa.Table) -> pa.Table:
+        """Each window that is estimated to repeat: its first place and id here, and whether a later id has it too."""
+        answers = estimates.sort_by("slice").to_pylist()
+        bits = [np.unpackbits(np.frombuffer(row["repeats"], np.uint8), count=row["keys"]) for row in answers]
+        high = self._hashes()
+        places = HashSet(_counted(high)[np.frombuffer(b"".join(bits), bool)]).find(high)[0]
+        found = {"high": high[places].view(np.int64), "low": self._low_bits()[places], "place": places.astype(np.int32)}
+        windows = pa.table(found).group_by(["high", "low"], use_threads=False)
+        ends = windows.aggregate([("place", "min"), ("place", "max")])
+        first, last = (self._id_at(ends[end].to_numpy()) for end in ("place_min", "place_max"))
+        where = {"place": ends["place_min"], "first_id": first, "is_shared": first < last}
+        return self._labelled({"high": ends["high"], "low": ends["low"], **where})
+
+    def cut(self, repeated: pa.Table, single_spaces: bool) -> pa.Table:
+        """The rows with their results, given the first `place` of each repeated window and whether it `came_first`."""
+        high, low = self._hashes(), self._low_bits()
+        repeated = repeated.take(np.argsort(high[repeated["place"].to_numpy()]))
+        first_places, came_first = repeated["place"].to_numpy(), repeated["came_first"].to_numpy()
+        places, entry = HashSet(high[first_places]).find_all(high)
+        stays = came_first[entry] & (self._id_at(places) == self._id_at(first_places)[entry])
+        is_late = np.zeros(self.bounds[-1], bool)
+        is_late[places[(low[places] == low[first_places[entry]]) & ~stays]] = True
+
+        late_by_chunk = np.split(is_late, np.cumsum([windows.sum() for windows in self.windows])[:-1])
+        parts = zip(self.texts, self.words, self.windows, late_by_chunk, strict=True)
+        results = pa.concat_tables(self._cut_chunk(*part, single_spaces) for part in parts)
+        passing = self.rows.drop_columns(["text", "block", "task"])
+        return pa.table(passing.columns + results.columns, passing.column_names + results.column_names)
+
+    def _cut_chunk(
+        self, texts: list[bytes], words: Words, windows: np.ndarray, is_late: np.ndarray, single_spaces: bool
+    ) -> pa.Table:
+        # Numbering the words with a gap after each text keeps the spans of neighbouring texts apart.
+        bounds = words.bounds + np.arange(len(words.bounds))
+        late = ranges(bounds[:-1], windows)[is_late]
+        steps = np.zeros(bounds[-1] + 1, np.int32)
+        steps[late] += 1
+        steps[late + self.window] -= 1
+        starts, ends = runs(np.cumsum(steps) > 0)
+        span_bounds = starts.searchsorted(bounds)
+        text_of = owners(span_bounds)
+
+        offsets = offsets_of([len(text) + 1 for text in texts])[text_of]
+        cut_from = (words.starts[starts - text_of] - offsets).tolist()
+        resume_at = (np.append(words.starts, len(words.data))[ends - text_of] - offsets).tolist()
+        kept = []
+        for text, first, last in zip(texts, span_bounds, span_bounds[1:], strict=False):
+            stretches = zip([0, *resume_at[first:last]], [*cut_from[first:last], len(text)], strict=True)
+            rest = b"".join(text[start:end] for start, end in stretches)
+            kept.append(b" ".join(rest.split()) if single_spaces else rest)
+        spans = struct_of(start=starts - bounds[text_of], end=ends - bounds[text_of])
+        return pa.table(
+            {
+                "kept_text": pa.array(kept, pa.binary()).view(pa.string()),
+                "n_words": np.diff(words.bounds),
+                "n_removed": np.diff(offsets_of(ends - starts)[span_bounds]),
+                "removed_spans": pa.ListArray.from_arrays(span_bounds, spans),
+            }
+        )
+
+    def _hashes(self, seed: int = 0) -> np.ndarray:
+        """A hash for each place. Rows without an id come last and are left out."""
+        hashes = [hash_windows(words.hashes(seed), words.bounds, self.window)[1] for words in self.words]
+        return np.concatenate(hashes)[: self.bounds[len(self.ids)]]
+
+    def _low_bits(self) -> np.ndarray:
+        return self._hashes(seed=1).astype(np.int32)
+
+    def _id_at(self, places: np.ndarray) -> np.ndarray:
+        return self.ids[self.bounds.searchsorted(places, "right") - 1]
 
+    def _labelled(self, columns: dict) -> pa.Table:
+        table = pa.table(columns)
+        return table.append_column("block", pa.repeat(self.rows["block"][0], len(table)))
 
-def estimated_repeats(pieces: pa.Table) -> pa.Table:
-    """Merge the blocks' pieces of one slice, and leave in each piece the keys whose estimated count is over 1."""
+
+def estimate_repeats(pieces: pa.Table) -> pa.Table:
+    """Merge the blocks' pieces of one slice, and answer each with a bit per key: whether its estimate is over 1."""
     keys = np.frombuffer(b"".join(pieces["keys"].to_pylist()), np.uint32)
     width_bits = (COUNTERS_PER_WINDOW * len(keys) - 1).bit_length()
     estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
@@ -103,104 +199,12 @@ def estimated_repeats(pieces: pa.Table) -> pa.Table:
         counters = np.zeros(1 << width_bits, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
         np.minimum(estimates, counters[cells], out=estimates)
-    repeats = np.flatnonzero(estimates > 1)
-    bounds = offsets_of(pc.binary_length(pieces["keys"]).to_numpy() // keys.itemsize)
-    answers = pieces.select(["block", "slice"]).append_column("keys", _packed(keys[repeats], repeats.searchsorted(bounds)))
-    return answers.filter(pc.greater(pc.binary_length(answers["keys"]), 0))
-
-
-def _holders(block: pa.Table, answers: pa.Table, window: int, slices: int) -> pa.Table:
-    """The first and last id of this block for each of its windows that is estimated to repeat."""
-    keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint32)
-    slice_of = np.repeat(answers["slice"].to_numpy(), pc.binary_length(answers["keys"]).to_numpy() // keys.itemsize)
-    repeats = HashSet(np.sort(slice_of.view(np.uint64) << 32 | keys))
-    found = []
-    for part in chunks(block["text"]):
-        words = split_at_spaces(as_bytes(block["text"][part]))
-        found.append(_fingerprints(block[part], words, window, lambda high: repeats.find(_addresses(high, slices))[0]))
-    grouped = pa.concat_tables(found).group_by(["block", "high", "low"], use_threads=False)
-    ends = grouped.aggregate([("doc_id", "min"), ("doc_id", "max")])
-    return ends.rename_columns({"doc_id_min": "first_id", "doc_id_max": "last_id"})
-
-
-def _cut_block(block: pa.Table, taken: pa.Table, window: int, single_spaces: bool) -> pa.Table:
-    """The block's rows with their results, given the `first_id` of the windows that some of them must give up."""
-    taken = taken.take(np.argsort(taken["high"].to_numpy().view(np.uint64)))
-    high, low, first_id = (taken[name].to_numpy() for name in ("high", "low", "first_id"))
-    wanted = HashSet(high.view(np.uint64))
-    results = []
-    for part in chunks(block["text"]):
-        texts = as_bytes(block["text"][part])
-        words = split_at_spaces(texts)
-        found = _fingerprints(block[part], words, window, lambda hashes: wanted.find(hashes)[0])
-        occurrence, entry = wanted.find_all(found["high"].to_numpy().view(np.uint64))
-        is_late = (found["low"].to_numpy()[occurrence] == low[entry]) & (
-            found["doc_id"].to_numpy()[occurrence] > first_id[entry]
-        )
-        late = found["word"].to_numpy()[occurrence[is_late]]
-        results.append(_cut_texts(texts, words, late, window, single_spaces))
-    passing, results = block.drop_columns(["text", "block", "task"]), pa.concat_tables(results)
-    return pa.table(passing.columns + results.columns, passing.column_names + results.column_names)
-
-
-def _cut_texts(texts: list[bytes], words: Words, late: np.ndarray, window: int, single_spaces: bool) -> pa.Table:
-    """Remove the windows that start at the words `late`."""
-    # Numbering the words with a gap after each text keeps the spans of neighbouring texts apart.
-    bounds = words.bounds + np.arange(len(words.bounds))
-    late = late + words.bounds.searchsorted(late, "right") - 1
-    steps = np.zeros(bounds[-1] + 1, np.int32)
-    steps[late] += 1
-    steps[late + window] -= 1
-    starts, ends = runs(np.cumsum(steps) > 0)
-    span_bounds = starts.searchsorted(bounds)
-    text_of = owners(span_bounds)
-
-    offsets = offsets_of([len(text) + 1 for text in texts])[text_of]
-    cut_from = (words.starts[starts - text_of] - offsets).tolist()
-    resume_at = (np.append(words.starts, len(words.data))[ends - text_of] - offsets).tolist()
-    kept = []
-    for text, first, last in zip(texts, span_bounds, span_bounds[1:], strict=False):
-        stretches = zip([0, *resume_at[first:last]], [*cut_from[first:last], len(text)], strict=True)
-        rest = b"".join(text[start:end] for start, end in stretches)
-        kept.append(b" ".join(rest.split()) if single_spaces else rest)
-    spans = struct_of(start=starts - bounds[text_of], end=ends - bounds[text_of])
-    return pa.table(
-        {
-            "kept_text": pa.array(kept, pa.binary()).view(pa.string()),
-            "n_words": np.diff(words.bounds),
-            "n_removed": np.diff(offsets_of(ends - starts)[span_bounds]),
-            "removed_spans": pa.ListArray.from_arrays(span_bounds, spans),
-        }
-    )
-
-
-def _fingerprints(rows: pa.Table, words: Words, window: int, choose) -> pa.Table:
-    """The windows that `choose` picks by the high half of their fingerprints, in the rows that have an id."""
-    firsts, high = _windows(words, window)
-    chosen = choose(high)
-    low = _windows(words, window, seed=1)[1]
-    row = words.bounds.searchsorted(firsts[chosen], "right") - 1
-    columns = {
-        "block": rows["block"].take(row),
-        "high": high[chosen].view(np.int64),
-        "low": low[chosen].view(np.int64),
-        "doc_id": rows["doc_id"].cast(pa.int64()).take(row),
-        "word": firsts[chosen],
-    }
-    return pa.table(columns).drop_null()
-
-
-def _windows(words: Words, window: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    return hash_windows(words.hashes(seed), words.bounds, window)
-
-
-def _addresses(hashes: np.ndarray, slices: int) -> np.ndarray:
-    """A window's slice in the high half, and in the low half the key from which its counters follow."""
-    low_half = np.uint64(0xFFFFFFFF)
-    return ((hashes >> 32) * np.uint64(slices) & ~low_half) | (hashes & low_half)
+    counts = pc.binary_length(pieces["keys"]).cast(pa.int64()).to_numpy() // keys.itemsize
+    repeats = [np.packbits(part).tobytes() for part in np.split(estimates > 1, offsets_of(counts)[1:-1])]
+    return pa.table({"block": pieces["block"], "slice": pieces["slice"], "keys": counts, "repeats": repeats})
 
 
-def _packed(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The keys between each two bounds as one binary value."""
-    offsets = (bounds * keys.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
+def _counted(hashes: np.ndarray) -> np.ndarray:
+    """The hashes in order, each twice at most: all that matters of a count is whether it is over 1."""
+    hashes = np.sort(hashes)
+    return np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])

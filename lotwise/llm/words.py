@@ -90,9 +90,9 @@ class HashSet:
 
     def find_all(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """As `find`, with every place of a hash that is known more than once."""
-        starts = self.known.searchsorted(hashes)
-        counts = self.known.searchsorted(hashes, "right") - starts
-        return owners(offsets_of(counts)), ranges(starts, counts)
+        found, starts = self.find(hashes)
+        counts = self.known.searchsorted(self.known, "right")[starts] - starts
+        return found.repeat(counts), ranges(starts, counts)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & (len(self._occupied) - 1)
