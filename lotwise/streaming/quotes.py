@@ -41,7 +41,9 @@ class QuoteJob(UpsertJob):
 
     def _known(self, arrived: DataFrame, wanted: DataFrame) -> DataFrame:
         """The arrived winners, and the earlier ones that agree with a row of `wanted`."""
-        return corrected_quotes(look_up(self.winners, wanted), arrived) if self.winners.exists() else arrived
+        if not self.winners.exists():
+            return arrived
+        return corrected_quotes(look_up(self.winners, materialize(wanted)), arrived)
 
 
 class WeeklyBars(QuoteJob):
@@ -105,7 +107,7 @@ class PortfolioReturns(QuoteJob):
         if not affected.row_count:
             return
         held = affected.join(self.holdings, ["portfolio_id"])
-        needed = materialize(held.select(to_symbol("ticker").alias("symbol"), "week_start").distinct())
+        needed = held.select(to_symbol("ticker").alias("symbol"), "week_start").distinct()
         market = weekly_market(weekly_bars(self._known(arrived, _days_of(needed))))
         returns = sum_returns(position_value(market.join(held, TICKER_WEEK)), REPORT_KEY)
         self.table.upsert(returns, replacing=affected.rows)
