@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_positive
-from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.quote_feed import has_quote_key
 from lotwise.sources.tables import QUOTE_FEED
 from lotwise.streaming.base import UpsertJob, look_up, read_near
