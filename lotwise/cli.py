@@ -16,13 +16,14 @@ from lotwise.sources.tables import MissingColumnsError
 from lotwise.streaming.closed_weeks import ClosedWeekBars
 from lotwise.streaming.feed_health import FeedHealth
 from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
-from lotwise.streaming.requests import OutdatedRuns, RunQueue
+from lotwise.streaming.requests import OutdatedRuns, RequestedReports, RunQueue
 from lotwise.streaming.uploads import WorkbookPositions
 
 JOBS = {
     "weekly-report": reporting.run_weekly_report,
     "workbook-report": reporting.run_workbook_report,
     "catch-up": reporting.run_catch_up,
+    "period-tables": reporting.store_period_tables,
     "store-values": reporting.store_portfolio_values,
     "import-workbooks": holdings.import_workbooks,
     "load-exports": holdings.load_exports,
@@ -33,6 +34,7 @@ JOBS = {
     "merge-feed": market_data.merge_feed,
     "screen-quotes": market_data.screen_quotes,
     "import-panels": market_data.import_price_panels,
+    "backfill-bars": market_data.backfill_bars,
 }
 STREAMS = {
     "stream-bars": WeeklyBars,
@@ -43,6 +45,7 @@ STREAMS = {
     "stream-health": FeedHealth,
     "stream-workbooks": WorkbookPositions,
     "stream-queue": RunQueue,
+    "stream-reports": RequestedReports,
     "stream-outdated": OutdatedRuns,
 }
 
@@ -117,6 +120,8 @@ def _query(
     dates = {option: day for option, day in {"run_date": as_of, "start": start, "end": end}.items() if day}
     if refused := [option.replace("_", " ") for option in dates if option not in accepted]:
         raise SystemExit(f"{name} takes no {' or '.join(refused)}")
+    if start or end:
+        dates |= {"start": start, "end": end}
     result = query(spark, data_dir, **dates)
     if save_to:
         result.write.parquet(save_to)

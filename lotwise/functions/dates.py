@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.functions.numbers import ColumnOrName
+from lotwise.functions.numbers import ColumnOrName, as_column
 
 # A run reports on the five days before it: Monday to Friday when it runs on a Saturday.
 WINDOW_DAYS = 5
@@ -27,6 +27,11 @@ def friday_of(week_start: ColumnOrName) -> Column:
     return F.date_add(week_start, WEEKDAYS - 1)
 
 
+def sunday_of(week_start: ColumnOrName) -> Column:
+    """The last day of the week that starts on the given Monday."""
+    return F.date_add(week_start, 6)
+
+
 def mondays_between(first_day: Column, last_day: Column) -> Column:
     """The Mondays from one day to another, both inclusive; null if there is none."""
     first = F.unix_date(week_of(F.date_add(first_day, 6)))
@@ -55,6 +60,12 @@ def covers_whole_week(run_date: date) -> bool:
     return (run_date - timedelta(WINDOW_DAYS)).weekday() == 0
 
 
+def is_whole_week(week_start: ColumnOrName, start: date | None, end: date | None) -> Column:
+    """Whether a period includes the week's Monday and Friday. Its days are inclusive, and a missing one is open."""
+    from_monday = as_column(week_start) >= start if start else F.lit(True)
+    return from_monday & (friday_of(week_start) <= end) if end else from_monday
+
+
 def last_friday_before(run_date: date) -> date:
     """The end of the latest trading week that is over on `run_date`."""
     return run_date - timedelta((run_date.weekday() - WEEKDAYS) % 7 + 1)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import week_of
 from lotwise.functions.text import to_ticker
 from lotwise.jobs.outputs import Outputs
-from lotwise.operators.bars import BAR_KEY, null_non_finite, quoted_weeks, weekly_bars
+from lotwise.operators.bar_history import FROM_QUOTES, bar_candidates, consolidate_bars
+from lotwise.operators.bars import BAR_KEY, null_non_finite, quoted_weeks, resample_weeks, weekly_bars
+from lotwise.operators.calendar import distinct_weeks
 from lotwise.operators.quote_feed import (
     QUOTE_KEY,
     bar_changes,
@@ -18,6 +20,7 @@ from lotwise.operators.quote_feed import (
     touched_bars,
 )
 from lotwise.operators.quote_quality import broken_rules, check_quotes
+from lotwise.operators.skew import join_lookup
 from lotwise.sources.panels import panel_bars, parse_panels, rejected_panels, unpivot_quotes
 from lotwise.sources.tables import DAILY_QUOTES, PRICE_PANELS, QUOTE_FEED, RANGE_AND_VOLUME
 from lotwise.workspace import materialize
@@ -82,6 +85,31 @@ def import_price_panels(spark: SparkSession, data_dir: str, output_dir: str) ->
     return outputs.panel_bars.read()
 
 
+def backfill_bars(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Merge wide downloads and daily quotes into one history of weekly bars, and quarantine unusable downloads.
+
+    Every downloaded bar is remembered, so the input needs to hold only further downloads, of any age. Only the bars
+    that the input touches are decided again. One that came from quotes stays when those are no longer in the input.
+    """
+    outputs, quotes = Outputs(spark, output_dir), DAILY_QUOTES.read(spark, data_dir)
+    downloads = PRICE_PANELS.read(spark, data_dir, "fetched_at")
+    panels = parse_panels(downloads)
+    outputs.rejected_panels.upsert(rejected_panels(panels))
+    outputs.bar_candidates.upsert(bar_candidates(panel_bars(unpivot_quotes(panels)), downloads))
+
+    quoted = resample_weeks(quotes).select(BAR_KEY)
+    touched = materialize(outputs.bar_candidates.read_last_write().select(BAR_KEY).union(quoted).distinct())
+    in_touched_weeks = F.col("week_start").isin(distinct_weeks(touched))
+    candidates, stored = (
+        join_lookup(table.read(in_touched_weeks), touched, BAR_KEY, "left_semi")
+        for table in (outputs.bar_candidates, outputs.bar_history)
+    )
+    quoted_before = stored.where(F.col("source") == FROM_QUOTES).join(quoted, BAR_KEY, "left_anti")
+    quoted_bars = weekly_bars(quotes).unionByName(quoted_before, allowMissingColumns=True)
+    outputs.bar_history.upsert(consolidate_bars(candidates, quoted_bars), replacing=touched)
+    return outputs.bar_history.read()
+
+
 def _merge_into_history(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Store the messages that are newer than the history and return them. Those without a key are quarantined."""
     history = outputs.quote_history

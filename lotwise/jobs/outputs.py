@@ -39,6 +39,20 @@ class Outputs:
             "unpriced_lots BIGINT",
             "portfolio_id",
         )
+        self.period_lots = weekly(
+            "period_lots",
+            "portfolio_id BIGINT, week_start DATE, ticker STRING, asset_type STRING, quantity DOUBLE, "
+            "return_pct DOUBLE, close DOUBLE, dividends DOUBLE, whole_week BOOLEAN",
+            "portfolio_id",
+            gather_weeks=False,
+        )
+        self.period_tables = weekly(
+            "period_tables",
+            "portfolio_id BIGINT, week_start DATE, section INT, rank INT, label STRING, asset_type STRING, "
+            "money DOUBLE, value_pct DOUBLE, whole_week BOOLEAN",
+            "portfolio_id",
+            gather_weeks=False,
+        )
 
         self.weekly_bars = weekly("weekly_bars", f"symbol STRING, week_start DATE, {BAR}, days INT", "symbol")
         self.clean_quotes = weekly("clean_quotes", f"{QUOTE}, week_start DATE", "symbol", "trade_date")
@@ -53,6 +67,21 @@ class Outputs:
         self.rejected_panels = keyed(
             "rejected_panels", "download_id BIGINT, portfolio_id BIGINT, reason STRING", "download_id"
         )
+        self.bar_candidates = keyed(
+            "bar_candidates",
+            "symbol STRING, week_start DATE, download_id BIGINT, fetched_at TIMESTAMP_NTZ, open DOUBLE, close DOUBLE, "
+            "dividends DOUBLE",
+            WEEK,
+            "symbol",
+            "download_id",
+        )
+        self.bar_history = keyed(
+            "bar_history",
+            "symbol STRING, week_start DATE, source STRING, download_id BIGINT, open DOUBLE, close DOUBLE, "
+            "dividends DOUBLE, return_pct DOUBLE, downloads BIGINT, conflicts BIGINT",
+            WEEK,
+            "symbol",
+        )
 
         self.decoded_workbooks = keyed(
             "decoded_workbooks",

@@ -7,23 +7,39 @@ With `merged`, a job takes holdings and quotes from the tables that `replace_sna
 output folder, where those exist, and so reflects the latest exports and corrections.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import friday_of, last_friday_before, report_window, week_of, weeks_in_window
+from lotwise.functions.dates import (
+    friday_of,
+    is_whole_week,
+    last_friday_before,
+    report_window,
+    week_of,
+    weeks_in_window,
+)
 from lotwise.functions.display import format_period
 from lotwise.functions.text import is_filled
 from lotwise.jobs.holdings import read_uploads
 from lotwise.jobs.outputs import Outputs
-from lotwise.operators.bars import index_bars, quoted_weeks, quotes_in_window, quotes_of_held, weekly_bars
+from lotwise.operators.bars import (
+    index_bars,
+    quoted_weeks,
+    quotes_between,
+    quotes_in_window,
+    quotes_of_held,
+    weekly_bars,
+)
+from lotwise.operators.calendar import distinct_weeks, weeks_frame
 from lotwise.operators.exports import LOT_HEADERS, latest_uploads, workbook_lots
-from lotwise.operators.holdings import merge_lots
+from lotwise.operators.holdings import clean_lots, merge_lots
 from lotwise.operators.market import TICKER_WEEK
-from lotwise.operators.rendering import SUBJECT, render_report
+from lotwise.operators.rendering import CONTENT_TYPE, SUBJECT, render_report
 from lotwise.operators.reports import PricedHoldings, report_lines
+from lotwise.operators.skew import spread_over_cores
 from lotwise.operators.valuation import portfolio_values, weekly_market
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WeeklyTable
@@ -31,8 +47,6 @@ from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS, InputTab
 from lotwise.sources.workbooks import scan_workbooks
 from lotwise.workspace import materialize
 
-CONTENT_TYPE = "text/html"
-
 
 def run_weekly_report(
     spark: SparkSession,
@@ -106,6 +120,35 @@ def store_portfolio_values(spark: SparkSession, data_dir: str, output_dir: str,
     return outputs.portfolio_values.read()
 
 
+def store_period_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    merged: bool = False,
+) -> DataFrame:
+    """Write the enriched lots and the five report tables of every portfolio for each week of a period.
+
+    Both days are inclusive, and a missing one is open. Only the period's quotes of held symbols and of the indices are
+    used, so its first and last week may not be a `whole_week`. The weeks with quotes are replaced and others are kept,
+    but part of a week never replaces a stored whole one. Returns the report tables of these weeks as stored.
+    """
+    outputs = Outputs(spark, output_dir)
+    positions = _read(POSITIONS, data_dir, outputs.holdings, merged)
+    quotes = quotes_between(_read(DAILY_QUOTES, data_dir, outputs.quote_history, merged), start, end)
+    market = weekly_market(weekly_bars(quotes_of_held(quotes, positions)), "dividends")
+    lots = market.join(spread_over_cores(clean_lots(positions)))
+    lines = report_lines(PricedHoldings.of(merge_lots(positions, "asset_type"), market), index_bars(quotes))
+
+    whole_week = is_whole_week("week_start", start, end)
+    weeks = dict(quoted_weeks(quotes).select("week_start", whole_week).collect())
+    _replace_but_keep_whole(outputs.period_lots, lots.withColumn("whole_week", whole_week), weeks)
+    tables = lines.withColumnRenamed("percent", "value_pct").withColumn("whole_week", whole_week)
+    _replace_but_keep_whole(outputs.period_tables, tables, weeks)
+    return outputs.period_tables.read(weeks)
+
+
 def as_messages(reports: DataFrame, sender: str, subject: str = SUBJECT) -> DataFrame:
     """Put rendered, addressed reports in their envelopes."""
     if not sender:
@@ -118,11 +161,18 @@ def as_messages(reports: DataFrame, sender: str, subject: str = SUBJECT) -> Data
 
 def write_outbox(messages: DataFrame, outbox: WeeklyTable, weeks: list[date]) -> DataFrame:
     """Make `messages` the whole outbox of the given weeks, and return them as stored."""
-    covered = outbox.spark.range(1).select(F.explode(F.lit(weeks)).alias("week_start"))
-    outbox.replace_weeks(messages, covered)
+    outbox.replace_weeks(messages, weeks_frame(outbox.spark, weeks))
     return outbox.read(weeks)
 
 
+def _replace_but_keep_whole(table: WeeklyTable, rows: DataFrame, is_whole: Mapping[date, bool]) -> None:
+    """Replace the weeks in `is_whole`, except those that `rows` cover in part and the table holds whole."""
+    partial = [week for week, whole in is_whole.items() if not whole]
+    kept = distinct_weeks(table.read(partial).where("whole_week")) if partial and table.exists() else []
+    replaced = [week for week in is_whole if week not in kept]
+    table.replace_weeks(rows.where(~F.col("week_start").isin(kept)), weeks_frame(table.spark, replaced))
+
+
 def _read(source: InputTable, data_dir: str, kept: KeyedTable, merged: bool) -> DataFrame:
     return kept.read() if merged and kept.exists() else source.read(kept.spark, data_dir)
 

@@ -5,7 +5,7 @@ Fifty years are 2,600 weeks or 18,000 days, so these are the tables that may be
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def distinct_weeks(rows: DataFrame) -> list[date]:
     return [row.week_start for row in rows.select("week_start").distinct().collect()]
 
 
+def weeks_frame(spark: SparkSession, weeks: list[date]) -> DataFrame:
+    """The given Mondays as the column `week_start`."""
+    return spark.range(1).select(F.explode(F.lit(weeks).cast("array<date>")).alias("week_start"))
+
+
 def numbered_days(days: DataFrame) -> DataFrame:
     """The distinct values of `trade_date` with their `day_no`, from 0, and the `day_count`."""
     dates = days.select("trade_date").distinct().agg(F.sort_array(F.collect_list("trade_date")).alias("dates"))

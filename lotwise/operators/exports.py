@@ -139,6 +139,12 @@ def dated_holdings(lots: DataFrame) -> DataFrame:
     return merge_lots(lots, "export_date").join(export_calendar(lots), EXPORT)
 
 
+def dated_amounts(lots: DataFrame) -> DataFrame:
+    """The `dated_holdings` whose rounded quantity is known and not zero."""
+    amounts = dated_holdings(lots).withColumn("quantity", F.round(or_zero("quantity"), AMOUNT_DECIMALS))
+    return amounts.where(F.col("quantity") != 0)
+
+
 def newer_snapshots(lots: DataFrame, stored: DataFrame) -> DataFrame:
     """The lots of each portfolio's latest export, unless `stored` has that export or a later one."""
     dates = lots.select(*EXPORT).unionByName(
@@ -177,7 +183,7 @@ def holdings_changes(lots: DataFrame) -> DataFrame:
     old, new = F.col("old_quantity"), F.col("new_quantity")
     change = F.when(old == 0, "opened").when(new == 0, "closed").when(new > old, "increased").otherwise("reduced")
     return (
-        _amounts(lots)
+        dated_amounts(lots)
         .select("portfolio_id", "ticker", F.inline(sides))
         .dropna(subset=["export_date", "previous_date"])
         .groupBy(*EXPORT, "ticker", "previous_date")
@@ -193,7 +199,7 @@ def holdings_history(lots: DataFrame) -> DataFrame:
     # Within a run the export's number and the row's number rise together, so their difference names the run.
     run = F.col("export_no") - F.row_number().over(Window.partitionBy(same_amount).orderBy("export_no"))
     return (
-        _amounts(lots)
+        dated_amounts(lots)
         .withColumn("run", run)
         .groupBy(*same_amount, "run")
         .agg(
@@ -203,8 +209,3 @@ def holdings_history(lots: DataFrame) -> DataFrame:
         )
         .select("portfolio_id", "ticker", "valid_from", "valid_to", "quantity", "exports")
     )
-
-
-def _amounts(lots: DataFrame) -> DataFrame:
-    amounts = dated_holdings(lots).withColumn("quantity", F.round(or_zero("quantity"), AMOUNT_DECIMALS))
-    return amounts.where(F.col("quantity") != 0)

@@ -37,9 +37,9 @@ class Market:
         size, self.row_count, self.keys = self.rows.agg(*measures).first()
         self.is_small = size <= _broadcast_limit(rows.sparkSession)
 
-    def join(self, lots: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
-        """An inner join that leaves `lots` where they are if the market is small."""
-        return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on))
+    def join(self, lots: DataFrame, on: Sequence[str] = ("ticker",), how: str = "inner") -> DataFrame:
+        """An inner or left join that leaves `lots` where they are if the market is small."""
+        return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on), how)
 
     def in_weeks(self, holdings: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
         """Each holding once per `week_start` of the market between two days, to be joined on `TICKER_WEEK`.
@@ -56,11 +56,12 @@ class Market:
 
         A portfolio's holdings are brought together before they multiply, so that its sums shrink inside the task.
         With a small market nothing needs a shuffle after that, and the market's size bounds the work of the
-        largest portfolio.
+        largest portfolio. Holdings that are joined on a date as well are brought together per portfolio and date.
         """
         partitions = shuffle_partitions(holdings.sparkSession)
         if self.is_small:
-            return self.join(holdings.repartition(partitions, "portfolio_id"), on)
+            dates = [column for column in on if column != self.key]
+            return self.join(holdings.repartition(partitions, "portfolio_id", *dates), on)
         if list(on) != [self.key] or self.row_count < MIN_ROWS_TO_PACK * self.keys:
             return self.join(holdings, on)
 

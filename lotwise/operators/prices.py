@@ -36,6 +36,12 @@ def latest_prices(quotes: DataFrame, price: str = "close") -> DataFrame:
     return by_ticker(quotes.where(has_usable(price)).groupBy("symbol").agg(latest))
 
 
+def first_and_last_prices(quotes: DataFrame) -> DataFrame:
+    """Each ticker's earliest and latest usable close, as `first_price` and `last_price`."""
+    ends = F.min_by("close", "trade_date").alias("first_price"), F.max_by("close", "trade_date").alias("last_price")
+    return by_ticker(quotes.where(has_usable("close")).groupBy("symbol").agg(*ends))
+
+
 def daily_moves(quotes: DataFrame) -> DataFrame:
     """Priced days with `daily_return`, the fraction gained since the priced day before; null on the first."""
     days = priced_days(quotes, "adj_close").withColumn("previous", F.lag("adj_close").over(by_date()))

@@ -1,4 +1,4 @@
-"""From report lines to one HTML document per portfolio and week, with Spark's string functions."""
+"""Reports, exported sheets and any other rows as HTML, with Spark's string functions."""
 
 import html
 from collections.abc import Mapping, Sequence
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.display import escape_html, format_money, format_percent, return_colour
 from lotwise.functions.numbers import ColumnOrName, as_column
+from lotwise.operators.exports import EXPORT
 from lotwise.operators.reports import PORTFOLIO_LABEL, Section
 from lotwise.operators.valuation import REPORT_KEY
 
+CONTENT_TYPE = "text/html"
+
 # The wording that investors see: the subject, and each table's title and column headers.
 SUBJECT = "Rentabilidade da carteira na semana"
 TABLES = {
@@ -67,6 +70,40 @@ def render_table(
     return marked.groupBy(*key).agg(_table(title, list(columns), F.col("row")).alias("html"))
 
 
+def html_table(title: ColumnOrName, headers: ColumnOrName, rows: ColumnOrName) -> Column:
+    """A table under a main heading, for when title and columns differ from one table to the next.
+
+    `headers` is an array of texts and `rows` an array of maps from header to text, both in the order to show. All text
+    is escaped, an absent or null value is an empty cell, and a table without rows keeps its title and headers.
+    """
+
+    def markup(cells: Column) -> Column:
+        texts = F.transform(headers, lambda header: F.try_element_at(cells, header))
+        return F.concat(F.lit("<tr>"), _cells("td", texts), F.lit("</tr>\n"))
+
+    return _titled("h1", escape_html(title), _cells("th", headers), F.array_join(F.transform(rows, markup), ""))
+
+
+def render_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """Each sheet of each export with its `headers` in code point order, its `table_rows` and their `html` table.
+
+    Redelivered rows are dropped by the aggregate that gathers a sheet, so there is one shuffle. The result holds a
+    sheet in one row, and the workbook format ends a sheet at about a million rows.
+    """
+    numbered = F.sort_array(F.collect_set(F.struct("row_no", F.sort_array(F.map_entries("cells")).alias("entries"))))
+    sheets = sheet_rows.groupBy(*EXPORT, "sheet").agg(
+        F.transform(numbered, lambda row: F.map_from_entries(row.entries)).alias("rows"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.map_keys("cells"))))).alias("headers"),
+    )
+    return sheets.select(
+        *EXPORT,
+        "sheet",
+        "headers",
+        F.array_size("rows").cast("long").alias("table_rows"),
+        html_table("sheet", "headers", "rows").alias("html"),
+    )
+
+
 def render_report(
     lines: DataFrame, heading: Column, carry: Sequence[str] = (), stylesheet: str = STYLESHEET
 ) -> DataFrame:
@@ -114,8 +151,15 @@ def _section_table(section: Section) -> Column:
 def _table(title: str, headers: Sequence[str], row: Column) -> Column:
     """An aggregate that joins the structs of rank and markup in order under a title and headers."""
     header_cells = "".join(f"<th>{html.escape(header)}</th>" for header in headers)
-    return F.concat(
-        F.lit(f"<h2>{html.escape(title)}</h2>\n<table><thead><tr>{header_cells}</tr></thead><tbody>\n"),
-        F.array_join(F.sort_array(F.collect_list(row))["markup"], ""),
-        F.lit("</tbody></table>\n"),
-    )
+    body = F.array_join(F.sort_array(F.collect_list(row))["markup"], "")
+    return _titled("h2", F.lit(html.escape(title)), F.lit(header_cells), body)
+
+
+def _cells(tag: str, texts: ColumnOrName) -> Column:
+    cells = F.transform(texts, lambda text: F.concat_ws("", F.lit(f"<{tag}>"), escape_html(text), F.lit(f"</{tag}>")))
+    return F.array_join(cells, "")
+
+
+def _titled(tag: str, title: Column, header_cells: Column, body: Column) -> Column:
+    opening = F.concat_ws("", F.lit(f"<{tag}>"), title, F.lit(f"</{tag}>\n<table><thead><tr>"), header_cells)
+    return F.concat_ws("", opening, F.lit("</tr></thead><tbody>\n"), body, F.lit("</tbody></table>\n"))

@@ -142,16 +142,19 @@ def holdings_collapsed_by_value(positions: DataFrame, bars: DataFrame) -> DataFr
     )
 
 
-def report_lines(holdings: PricedHoldings, index_bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def report_lines(
+    holdings: PricedHoldings, index_bars: DataFrame, carry: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of all five tables: `section, rank, label, asset_type, money, percent` per portfolio and week.
 
     These are the rows of the four reports above, but from a single sort of the priced holdings: each holding
     lists the places at which it appears, and the first one of a report also brings the summary. Columns in
-    `carry`, such as the recipient, are copied to every line.
+    `carry`, such as the recipient, are copied to every line. Dates in `by`, which both inputs have, tell apart
+    several reports of one portfolio and week, such as those of different runs.
     """
     rank = F.col("rank")
     from_end = F.col("known_returns") - rank + 1
-    ranked = holdings.apply(_with_ranks_and_totals).withColumns(
+    ranked = holdings.apply(lambda rows, split: _with_ranks_and_totals(rows, [*REPORT_KEY, *by], split)).withColumns(
         {
             "payer_rank": F.when(F.col("dividends") > 0, F.col("payers")),
             "gainer_rank": F.when((rank <= MOVERS) & (from_end >= 1), rank),
@@ -174,13 +177,13 @@ def report_lines(holdings: PricedHoldings, index_bars: DataFrame, carry: Sequenc
     )
     lines = F.when(F.col("rank") == 1, F.concat(own_lines, summary_lines)).otherwise(own_lines)
     return (
-        _with_indices(dividend_yield(ranked), index_bars)
-        .select(*REPORT_KEY, *carry, F.inline(lines))
+        _with_indices(dividend_yield(ranked), index_bars, by)
+        .select(*REPORT_KEY, *by, *carry, F.inline(lines))
         .where(F.col("rank").isNotNull())
     )
 
 
-def _with_ranks_and_totals(holdings: DataFrame, split: bool) -> DataFrame:
+def _with_ranks_and_totals(holdings: DataFrame, report: list[str], split: bool) -> DataFrame:
     """Add `rank` and `payers` so far, and the whole report's `known_returns`, `gain` and `total_value`."""
     pays = F.col("dividends") > 0
     totals = {
@@ -189,20 +192,21 @@ def _with_ranks_and_totals(holdings: DataFrame, split: bool) -> DataFrame:
         "total_value": F.sum("market_value"),
     }
     if split:
-        ranked = count_best_first(holdings, REPORT_KEY, HOLDING, {"rank": F.lit(True), "payers": pays})
-        sums = ranked.groupBy(REPORT_KEY).agg(*(total.alias(name) for name, total in totals.items()))
-        return skew.join_lookup(ranked, sums, REPORT_KEY)
-    order = best_first(REPORT_KEY, HOLDING)
+        ranked = count_best_first(holdings, report, HOLDING, {"rank": F.lit(True), "payers": pays})
+        sums = ranked.groupBy(report).agg(*(total.alias(name) for name, total in totals.items()))
+        return skew.join_lookup(ranked, sums, report)
+    order = best_first(report, HOLDING)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {"rank": F.row_number().over(order), "payers": F.count_if(pays).over(so_far)}
     return holdings.withColumns(counts | {name: total.over(whole) for name, total in totals.items()})
 
 
-def _with_indices(rows: DataFrame, index_bars: DataFrame) -> DataFrame:
+def _with_indices(rows: DataFrame, index_bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `indices`, the week's index entries."""
     entries = F.collect_list(_entry(F.col("symbol"), F.col("return_pct"))).alias("indices")
-    return rows.join(broadcast_calendar(index_bars.groupBy("week_start").agg(entries)), "week_start", "left")
+    dates = ["week_start", *by]
+    return rows.join(broadcast_calendar(index_bars.groupBy(dates).agg(entries)), dates, "left")
 
 
 def _comparison(portfolio_return: Column) -> Column:

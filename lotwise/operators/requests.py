@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import report_window, runs_that_see
+from lotwise.functions.dates import report_window, runs_that_see, sunday_of
 from lotwise.functions.display import format_period
 from lotwise.functions.text import INDICES, is_filled
-from lotwise.operators.bars import index_bars, indices_side_by_side, weekly_bars
+from lotwise.operators.bars import index_bars, indices_side_by_side, quotes_of_held, weekly_bars
 from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import merge_lots
+from lotwise.operators.market import Market
+from lotwise.operators.rendering import render_report
+from lotwise.operators.reports import PricedHoldings, report_lines
 from lotwise.operators.valuation import position_value, sum_returns, weekly_market
 
 REQUEST = ["portfolio_id", "run_date"]
@@ -19,6 +22,12 @@ def with_run_date(runs: DataFrame) -> DataFrame:
     return runs.withColumn("run_date", F.col("requested_at").cast("date"))
 
 
+def first_requests(runs: DataFrame) -> DataFrame:
+    """The request that counts for each portfolio and run date: the earliest, then that with the smallest id."""
+    first = F.min(F.struct("requested_at", "run_id", "sender")).alias("first")
+    return with_run_date(runs).groupBy(REQUEST).agg(first).select(*REQUEST, "first.*")
+
+
 def run_queue(runs: DataFrame, recipients: DataFrame) -> DataFrame:
     """One addressed job per portfolio and run date, in the name of the day's first request."""
     first = F.min(F.struct("requested_at", "run_id", "sender")).alias("first")
@@ -44,9 +53,7 @@ def requested_run_returns(runs: DataFrame, positions: DataFrame, quotes: DataFra
     """
     view = ["run_date", "week_start"]
     runs = with_run_date(runs).select("run_id", *REQUEST)
-    seen = quotes.withColumn("run_date", F.explode(runs_that_see("trade_date"))).join(
-        broadcast_calendar(runs.select("run_date").distinct()), "run_date", "left_semi"
-    )
+    seen = _quotes_by_run_date(quotes, runs)
     market = weekly_market(weekly_bars(seen, by=["run_date"]), "run_date")
     holdings = merge_lots(positions).join(runs.select(REQUEST).distinct(), "portfolio_id")
     valued = position_value(market.join(holdings, ["ticker", "run_date"]))
@@ -64,3 +71,29 @@ def requested_run_returns(runs: DataFrame, positions: DataFrame, quotes: DataFra
             *(F.col(index).alias(f"{index}_pct") for index in INDICES),
         )
     )
+
+
+def requested_reports(jobs: DataFrame, holdings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """A rendered report for each job of `run_queue` and each week of its window in which a holding has a bar.
+
+    `holdings` are lots merged by asset type. Only those of the asking portfolios are shuffled, and bars are built once
+    per run date, for their symbols alone. The heading names the window's days within the week, Monday to Sunday.
+    """
+    envelope, by = ["run_id", "sender", "recipient"], ["run_date"]
+    asking = Market(jobs.select(*REQUEST, *envelope), "portfolio_id")
+    held = asking.join(holdings, ["portfolio_id"])
+
+    start, end = report_window("run_date")
+    span = (F.lit(day).cast("date") for day in asking.rows.agg(F.min(start), F.max(end)).first())
+    quotes = quotes.where(F.col("trade_date").between(*span))
+    bars = weekly_bars(_quotes_by_run_date(quotes_of_held(quotes, held), asking.rows), by)
+    priced = PricedHoldings.of(held, weekly_market(bars, "dividends", *by), ["ticker", *by])
+    lines = report_lines(priced, index_bars(_quotes_by_run_date(quotes, asking.rows), by), envelope, by)
+    heading = format_period(F.greatest("week_start", start), F.least(sunday_of("week_start"), end))
+    return render_report(lines, heading, [*by, *envelope])
+
+
+def _quotes_by_run_date(quotes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each quote once for every `run_date` of the runs whose window holds it."""
+    run_dates = broadcast_calendar(runs.select("run_date").distinct())
+    return quotes.withColumn("run_date", F.explode(runs_that_see("trade_date"))).join(run_dates, "run_date", "semi")

@@ -10,4 +10,5 @@ from datetime import date
 
 # What the queries assume unless they are told otherwise.
 RUN_DATE = date(2024, 6, 29)
+PERIOD_START, PERIOD_END = date(2024, 5, 1), date(2024, 5, 31)
 SENDER = "relatorios@carteira.example"

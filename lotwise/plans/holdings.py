@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import holdings as jobs
-from lotwise.operators import coverage, exports, links
+from lotwise.operators import coverage, exports, links, rendering
 from lotwise.plans.inputs import exported_lots, positions_and_quotes
 from lotwise.sources.tables import POSITIONS, SHEET_ROWS, TICKER_CHANGES
 from lotwise.workspace import scratch_folder
@@ -24,6 +24,11 @@ def sheet_header_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.sheet_header_profile(SHEET_ROWS.read(spark, data_dir))
 
 
+def render_export_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported sheet as an HTML table with its own title and columns, to show investors what was read."""
+    return rendering.render_sheets(SHEET_ROWS.read(spark, data_dir))
+
+
 def replace_portfolio_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored holdings after each portfolio's latest export has replaced its lots."""
     return jobs.replace_snapshots(spark, data_dir, scratch_folder(spark, "holdings"))

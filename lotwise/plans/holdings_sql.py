@@ -1,6 +1,6 @@
 """The holdings queries in DuckDB SQL."""
 
-from lotwise.plans.inputs_sql import EXPORTS, finite
+from lotwise.plans.inputs_sql import EXPORTS, escaped, finite
 
 _AMOUNTS = f"""{EXPORTS},
     amounts AS (
@@ -109,3 +109,21 @@ SELECT portfolio_id, export_date, ticker, round(coalesce(kept.amount, 0), 6) AS
        round(coalesce(sent.amount, 0), 6) AS exported_quantity
 FROM kept FULL JOIN sent USING (portfolio_id, export_date, ticker)
 WHERE ticker IS NOT NULL AND stored_quantity <> exported_quantity"""
+
+RENDER_EXPORT_SHEETS_SQL = f"""
+WITH {EXPORTS},
+sheets AS (
+    SELECT portfolio_id, export_date, sheet, list_sort(list_distinct(flatten(list(map_keys(cells))))) AS headers
+    FROM export_rows GROUP BY ALL
+),
+marked AS (
+    SELECT *, list_transform(headers, lambda name: '<th>' || {escaped("name")} || '</th>') AS header_cells,
+           list_transform(headers, lambda name: concat('<td>', {escaped("cells[name]")}, '</td>')) AS row_cells
+    FROM export_rows JOIN sheets USING (portfolio_id, export_date, sheet)
+)
+SELECT portfolio_id, export_date, sheet, headers, count(*) AS table_rows,
+       concat('<h1>', {escaped("sheet")}, '</h1>\n<table><thead><tr>', array_to_string(header_cells, ''),
+              '</tr></thead><tbody>\n',
+              string_agg(concat('<tr>', array_to_string(row_cells, ''), '</tr>\n'), '' ORDER BY row_no),
+              '</tbody></table>\n') AS html
+FROM marked GROUP BY portfolio_id, export_date, sheet, headers, header_cells"""

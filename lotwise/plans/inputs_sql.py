@@ -30,6 +30,13 @@ def printed(value: str, decimals: int = 2) -> str:
     return rf"regexp_replace(({value})::DECIMAL(38, {decimals})::VARCHAR, '([.][0-9]+?)0*$', '\1')"
 
 
+def escaped(text: str) -> str:
+    """The text as it stands inside an HTML element."""
+    for character, entity in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\r", "&#13;")]:
+        text = f"replace({text}, chr({ord(character)}), '{entity}')"
+    return text
+
+
 def bars_of(quotes: str, name: str = "bars", by: str = "") -> str:
     """`<name>_weeks`, with incomplete weeks, and `<name>` from a relation of quotes."""
     return f"""

@@ -24,6 +24,11 @@ def unpivot_price_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.import_price_panels(spark, data_dir, scratch_folder(spark, "panels"))
 
 
+def backfill_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of weekly bars from daily quotes and archived downloads, with where the downloads disagree."""
+    return jobs.backfill_bars(spark, data_dir, scratch_folder(spark, "bars"))
+
+
 def merge_quote_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history after the feed's new, late and corrected quotes are merged into it."""
     return jobs.merge_feed(spark, data_dir, scratch_folder(spark, "quotes"))

@@ -147,3 +147,26 @@ slopes AS (
 SELECT symbol, count(*)::INTEGER AS days, avg(y - beta_bvsp * b - beta_dji * d) AS alpha, beta_bvsp, beta_dji,
        sqrt(var_pop(y - beta_bvsp * b - beta_dji * d) * days / (days - 3)) AS residual_volatility
 FROM points JOIN slopes USING (symbol) GROUP BY symbol, beta_bvsp, beta_dji"""
+
+BACKFILL_BAR_HISTORY_SQL = f"""
+WITH {BARS}, {PANELS},
+offers AS (
+    SELECT symbol, week_start, 'panel' AS source, download_id, fetched_at, base, price, dividends, move
+    FROM panel_bars JOIN price_panels USING (download_id)
+    WHERE isodow(week_start) = 1 AND base IS NOT NULL AND price IS NOT NULL AND dividends IS NOT NULL
+    UNION ALL
+    SELECT symbol, week_start, 'quotes', NULL, NULL, base, price, dividends, move FROM bars
+),
+chosen AS (
+    SELECT * FROM offers
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, week_start
+        ORDER BY source = 'quotes' DESC, base > 0 AND price > 0 DESC, fetched_at DESC, download_id DESC
+    ) = 1
+)
+SELECT symbol, week_start, c.source, c.download_id, c.base AS open, c.price AS close, c.dividends,
+       {finite("c.move")} AS return_pct, count(o.download_id) AS downloads,
+       count(o.download_id) FILTER (
+           greatest(abs(o.base - c.base), abs(o.price - c.price), abs(o.dividends - c.dividends)) > 1e-9
+       ) AS conflicts
+FROM chosen c JOIN offers o USING (symbol, week_start) GROUP BY ALL"""

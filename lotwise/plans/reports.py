@@ -11,7 +11,7 @@ from lotwise.jobs import reporting
 from lotwise.operators import coverage, rendering, reports, requests, valuation
 from lotwise.operators.bars import quotes_in_window
 from lotwise.operators.valuation import REPORT_KEY
-from lotwise.plans import RUN_DATE, SENDER
+from lotwise.plans import PERIOD_END, PERIOD_START, RUN_DATE, SENDER
 from lotwise.plans.inputs import (
     positions_and_bars,
     positions_and_quotes,
@@ -50,6 +50,13 @@ def report_table_rows(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     )
 
 
+def period_report_tables(
+    spark: SparkSession, data_dir: str, start: Bound = PERIOD_START, end: Bound = PERIOD_END
+) -> DataFrame:
+    """The stored, unrounded rows of all five tables for each week of a period, which by default is May 2024."""
+    return reporting.store_period_tables(spark, data_dir, scratch_folder(spark, "period"), start, end)
+
+
 def enrich_positions(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every lot with each week's return, close and dividends."""
     return valuation.enrich_positions(*spread_lots_and_bars(spark, data_dir, start, end))

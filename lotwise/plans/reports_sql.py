@@ -80,6 +80,23 @@ SELECT portfolio_id, section, rank, label, asset_type, 'R$ ' || money AS money_t
        CASE trend WHEN 'up' THEN 'green' WHEN 'down' THEN 'red' END AS colour
 FROM lines WHERE week_start = {RUN_WEEK}"""
 
+PERIOD_REPORT_TABLES_SQL = f"""
+WITH daily_quotes AS (SELECT * FROM main.daily_quotes WHERE trade_date BETWEEN '2024-05-01' AND '2024-05-31'),
+{HOLDINGS}
+SELECT *, week_start >= '2024-05-01' AND week_start + 4 <= '2024-05-31' AS whole_week
+FROM (
+    SELECT portfolio_id, week_start, 1 AS section, rank, ticker AS label, asset_type, dividends AS money,
+           dividend_yield_pct AS value_pct
+    FROM ({_PAYERS})
+    UNION ALL
+    SELECT portfolio_id, week_start, 2, rank, asset, NULL, NULL, return_pct FROM ({_SUMMARY})
+    UNION ALL
+    SELECT portfolio_id, week_start, if(side = 'gainer', 3, 4), rank, ticker, asset_type, NULL, return_pct
+    FROM ({_MOVERS})
+    UNION ALL
+    SELECT portfolio_id, week_start, 5, rank, ticker, asset_type, close, return_pct FROM ({_LISTING})
+)"""
+
 HOLDINGS_COLLAPSED_BY_VALUE_SQL = f"""
 WITH {LOTS}
 SELECT portfolio_id, week_start, asset_type, min(ticker) AS ticker, move AS return_pct,

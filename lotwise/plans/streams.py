@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.streaming.closed_weeks import ClosedWeekBars
 from lotwise.streaming.feed_health import FeedHealth
 from lotwise.streaming.quotes import DividendNotices, LatestPrices, PortfolioReturns, WeeklyBars
-from lotwise.streaming.requests import OutdatedRuns, RunQueue
+from lotwise.streaming.requests import OutdatedRuns, RequestedReports, RunQueue
 from lotwise.streaming.uploads import WorkbookPositions
 from lotwise.workspace import scratch_folder
 
@@ -50,6 +50,11 @@ def stream_run_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunQueue.run(spark, data_dir, scratch_folder(spark, "stream"))
 
 
+def requests_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addressed HTML reports that answer each portfolio's first request of a day."""
+    return RequestedReports.run(spark, data_dir, scratch_folder(spark, "stream")).drop("subject", "content_type")
+
+
 def stream_outdated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that went stale because quotes for their window came after the request."""
     return OutdatedRuns.run(spark, data_dir, scratch_folder(spark, "stream"))

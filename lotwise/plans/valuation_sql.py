@@ -102,3 +102,35 @@ FROM (
     WHERE isfinite(quantity) AND isfinite(dividends) AND dividends > 0 AND isodow(trade_date) <= 5
     GROUP BY portfolio_id, month_start
 )"""
+
+AVERAGE_COST_GAINS_SQL = f"""
+WITH RECURSIVE {EXPORTS}, {CLOSES},
+amounts AS (
+    SELECT portfolio_id, ticker, ticker || '.SA' AS symbol, export_date,
+           greatest(coalesce(round(sum(quantity), 6), 0), 0) AS amount
+    FROM exports
+    JOIN (SELECT DISTINCT portfolio_id, ticker FROM export_lots WHERE ticker IS NOT NULL) USING (portfolio_id)
+    LEFT JOIN export_lots USING (portfolio_id, export_date, ticker)
+    GROUP BY ALL
+),
+trades AS MATERIALIZED (
+    SELECT portfolio_id, ticker, amount,
+           coalesce(arg_max(close, trade_date) FILTER (trade_date <= export_date), arg_min(close, trade_date)) AS price,
+           row_number() OVER (PARTITION BY portfolio_id, ticker ORDER BY export_date) AS step
+    FROM amounts JOIN closes USING (symbol) GROUP BY portfolio_id, ticker, export_date, amount
+),
+books AS (
+    SELECT portfolio_id, ticker, step, amount AS held, amount * price AS cost, 0::DOUBLE AS realised, cost AS bought
+    FROM trades WHERE step = 1
+    UNION ALL
+    SELECT portfolio_id, ticker, t.step, amount,
+           if(amount < held, cost * amount / held, cost + (amount - held) * price),
+           realised + if(amount < held, (held - amount) * (price - cost / held), 0),
+           bought + greatest(amount - held, 0) * price
+    FROM books b JOIN trades t USING (portfolio_id, ticker) WHERE t.step = b.step + 1
+)
+SELECT portfolio_id, ticker, held AS quantity, {ratio("cost", "held")} AS average_cost,
+       if(abs(realised) < 1e-9 * bought, 0, realised) AS realised_gain,
+       if(abs(held * price - cost) < 1e-9 * bought, 0, held * price - cost) AS unrealised_gain
+FROM books JOIN prices ON symbol = ticker || '.SA' WHERE bought > 0
+QUALIFY step = max(step) OVER (PARTITION BY portfolio_id, ticker)"""

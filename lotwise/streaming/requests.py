@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import WINDOW_DAYS, runs_that_see
 from lotwise.functions.text import to_symbol
 from lotwise.operators.bars import by_ticker
-from lotwise.operators.holdings import distinct_tickers
+from lotwise.operators.holdings import distinct_tickers, merge_lots
 from lotwise.operators.market import Market
 from lotwise.operators.outdated_runs import outdated_runs
-from lotwise.operators.requests import REQUEST, run_queue, with_run_date
-from lotwise.sources.tables import POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS
+from lotwise.operators.rendering import CONTENT_TYPE, SUBJECT
+from lotwise.operators.requests import REQUEST, first_requests, requested_reports, run_queue, with_run_date
+from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS
 from lotwise.streaming.base import UpsertJob, look_up
 from lotwise.workspace import materialize
 
 RUN_COLUMNS = f"{REPORT_RUNS.schema()}, run_date DATE"
 RUN_KEY = ("run_date", "portfolio_id", "run_id")
+UNSERVED_COLUMNS = "portfolio_id BIGINT, run_date DATE, run_id BIGINT, reason STRING"
 ARRIVAL_COLUMNS = "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
 
 
@@ -43,6 +45,50 @@ class RunQueue(UpsertJob):
         self.runs.upsert(arrived)
 
 
+class RequestedReports(UpsertJob):
+    """Answer each portfolio's first request of a day with addressed reports, in an outbox of their own.
+
+    A request that arrives late but was made earlier replaces the messages of its portfolio and run date; other repeats
+    cause no work. Requests that count but get no message are listed in `unserved` with a reason. No mail is sent.
+    """
+
+    NAME = "requested_outbox"
+    STREAMED = (REPORT_RUNS,)
+    FIXED = (RECIPIENTS, POSITIONS, DAILY_QUOTES)
+    KEY = ("run_date", "portfolio_id")
+    COLUMNS = (
+        "portfolio_id BIGINT, run_date DATE, week_start DATE, run_id BIGINT, sender STRING, recipient STRING, "
+        "subject STRING, content_type STRING, heading STRING, return_pct DOUBLE, table_rows BIGINT, html STRING"
+    )
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, recipients: DataFrame, positions: DataFrame, quotes: DataFrame
+    ):
+        super().__init__(spark, output_dir)
+        self.recipients, self.quotes = recipients, quotes
+        self.holdings = materialize(merge_lots(positions, "asset_type"))
+        self.answered = self._state("answered", RUN_COLUMNS, *self.KEY)
+        self.unserved = self._state("unserved", UNSERVED_COLUMNS, *self.KEY)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Requests are marked as answered last, so that a batch stopped before then is done again in full."""
+        due = materialize(first_requests(batch))
+        if self.answered.exists():
+            known = look_up(self.answered, due.select(REQUEST))
+            due = materialize(first_requests(due.unionByName(known)).join(known, [*REQUEST, "run_id"], "left_anti"))
+        if due.isEmpty():
+            return
+        jobs, is_ready = materialize(run_queue(due, self.recipients)), F.col("status") == "ready"
+        reports = requested_reports(jobs.where(is_ready), self.holdings, self.quotes)
+        messages = reports.withColumns({"subject": F.lit(SUBJECT), "content_type": F.lit(CONTENT_TYPE)})
+        self.table.upsert(messages, replacing=due)
+
+        reason = F.when(is_ready, "nothing_priced").otherwise(F.col("status"))
+        unserved = jobs.join(self.table.read_last_write().select(REQUEST), REQUEST, "left_anti")
+        self.unserved.upsert(unserved.withColumn("reason", reason), replacing=due)
+        self.answered.upsert(due)
+
+
 class OutdatedRuns(UpsertJob):
     """Keep the list of runs that later quotes made stale. Either stream may run ahead of the other."""
 
