@@ -11,6 +11,7 @@ No bucket is capped, yet a large group of copies costs work in proportion to its
 - A first pass confirms at most two likely partners per document, which all but settles the groups.
 - A second pass compares all documents of a bucket that are still in different groups.
 - Buckets are cut into tiles, and a lossless bitmap test discards dissimilar pairs before they become rows.
+- The text of a document that many others resemble is copied, so that its links are confirmed by many tasks.
 """
 
 from collections.abc import Iterator
@@ -20,13 +21,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Passthrough, chunk_udf
 from lotwise.llm.shingles import BITMAPS, SIGNATURE, Similarity, differing_bits
 from lotwise.llm.words import as_bytes, mix
 from lotwise.operators.links import connected_components
+from lotwise.operators.market import Market
 from lotwise.operators.skew import join_lookup
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
@@ -34,6 +36,7 @@ from lotwise.workspace import materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TILE_SIZE = 256
+PARTNERS_PER_COPY = 32
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,36 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return columns.restore(columns.rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
+def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The unordered pairs `node, neighbour` with their `text` and `other_text`, from `node, text`.
+
+    The original of many near copies is in a pair with each. Such pairs are too narrow for adaptive execution to see
+    the work in them, so this hub gets a copy of its text for every few partners, and becomes their `neighbour`.
+    """
+    ends = pairs.select(F.explode(F.array("node", "neighbour")).alias("node"))
+    needed = ends.groupBy("node").agg(F.ceil(F.count("*") / PARTNERS_PER_COPY).alias("copies"))
+    hubs, copies = Market(needed.where(F.col("copies") > 1), "node"), F.coalesce("copies", F.lit(1))
+
+    def end(partner: str) -> Column:
+        return F.struct(copies.alias("copies"), "node", F.pmod(F.xxhash64(partner), copies).alias("copy"))
+
+    turned = hubs.join(pairs, ["node"], "left").select(end("neighbour").alias("one"), F.col("neighbour").alias("node"))
+    both = hubs.join(turned, ["node"], "left").select("one", end("one.node").alias("other"))
+    lesser, greater = F.least("one", "other"), F.greatest("one", "other")
+    salted = both.select(lesser["node"], lesser["copy"], greater["node"], greater["copy"])
+
+    copied = texts.select("node", F.lit(0).cast("long").alias("copy"), "text")
+    if hubs.row_count:
+        further = F.explode(F.sequence(F.lit(1), copies - 1))
+        copied = copied.union(hubs.join(texts, ["node"]).select("node", further, "text"))
+    return (
+        salted.toDF("node", "copy", "neighbour", "other_copy")
+        .join(copied, ["node", "copy"])
+        .join(copied.toDF("neighbour", "other_copy", "other_text"), ["neighbour", "other_copy"])
+        .select("node", "neighbour", "text", "other_text")
+    )
+
+
 def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set with its `halves`, and the links to it from the others."""
     same_set = ["set_high", "set_low"]
@@ -242,8 +275,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
             yield batch.select(["node", "neighbour"]).filter(pa.array(similar, pa.bool_()))
 
     pairs = candidates.select(F.greatest("node", "neighbour"), F.least("node", "neighbour")).toDF("node", "neighbour")
-    with_texts = pairs.distinct().join(texts, "node").join(texts.toDF("neighbour", "other_text"), "neighbour")
-    return with_texts.mapInArrow(confirm, "node BIGINT, neighbour BIGINT")
+    return with_both_texts(materialize(pairs.distinct()), texts).mapInArrow(confirm, "node BIGINT, neighbour BIGINT")
 
 
 def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
