@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Passthrough, broadcast, chunks, with_row_key
 from lotwise.llm.templates import NAME, WORD, Canonicaliser, Template
+from lotwise.llm.window_matches import matching_windows
 from lotwise.llm.words import hash_windows, offsets_of
 from lotwise.workspace import materialize
 
@@ -56,7 +57,8 @@ def flag_contaminated(
 
     The best match covers most of its item, and ties go to the smaller `item_id`. Start and end count characters
     from 0, the end exclusive. Null and empty texts are clean. Items with under `MIN_ITEM_TOKENS` tokens match nothing,
-    and copies of an item count as the first. Each row is judged by its own text, whatever its id.
+    and copies of an item count as the first. A part that many items share is also judged by itself, as a part of the
+    shortest of them. Each row is judged by its own text, whatever its id.
     """
     columns = Passthrough(docs, "doc_id", "text")
     rows = with_row_key(columns.rows)
@@ -65,7 +67,7 @@ def flag_contaminated(
     bloom = broadcast(docs.sparkSession, _bloom_filter(item_windows, sum(windows_by_size.values())))
     doc_windows = _windows(rows, "row_key", sorted(windows_by_size), lambda hashes: _may_hold(bloom.value, hashes))
 
-    alignments = _alignments(doc_windows, item_windows)
+    alignments = _alignments(matching_windows(doc_windows.drop("slot_kinds", "length"), item_windows))
     enough = F.least("item_length", F.lit(min_tokens))
     is_refilled = (
         (F.col("matched") >= enough) & (F.col("coverage") >= min_coverage) & (F.col("conflicts") <= max_conflicts)
@@ -92,10 +94,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each distinct item; a short item is one window. Those that are nearly all slots fit any list."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = items.withColumn("item", F.struct("item_id", F.xxhash64("text").alias("text_hash")))
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"), F.lit(False).alias("is_stem"))
     sizes = list(range(min(MIN_ITEM_TOKENS, window), window + 1))
     return materialize(
-        _windows(items, "item", sizes, lambda hashes: np.arange(len(hashes)))
+        _windows(items.withColumn("item", item), "item", sizes, lambda hashes: np.arange(len(hashes)))
         .where((F.col("size") == F.least("length", F.lit(window))) & (F.col("length") >= MIN_ITEM_TOKENS))
         .where(4 * F.array_size("slot_kinds") <= 3 * F.col("size"))
         .withColumnsRenamed({"place": "item_place", "length": "item_length", "slot_values": "item_values"})
@@ -103,7 +105,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _alignments(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's tokens `matched` and `unchanged`, and the `conflicts` among its slots.
 
     An alignment gathers no more windows than its item has.
@@ -118,9 +120,7 @@ def _alignments(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     unchanged = F.filter("matches", lambda window: window["is_unchanged"])
     span = F.min("start").alias("match_start"), F.max("end").alias("match_end")
     return (
-        doc_windows.drop("slot_kinds")
-        .join(item_windows, ["hash", "size", "reading"])
-        .groupBy("row_key", "item", "item_length", "reading", F.col("place") - F.col("item_place"))
+        matches.groupBy("row_key", "item", "item_length", "reading", F.col("place") - F.col("item_place"))
         .agg(F.collect_set(match).alias("matches"), *span)
         .withColumns(
             {
