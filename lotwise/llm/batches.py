@@ -82,9 +82,14 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def row_bytes() -> Column:
+    """What a document weighs in a task."""
+    return or_zero(F.octet_length("text")).cast("long") + ROW_BYTES
+
+
 def total_bytes(docs: DataFrame) -> int:
     """The size of all documents, from which the number of their blocks is chosen."""
-    return docs.agg(or_zero(F.sum(or_zero(F.octet_length("text")).cast("long") + ROW_BYTES))).first()[0]
+    return docs.agg(or_zero(F.sum(row_bytes()))).first()[0]
 
 
 def tasks_for(spark: SparkSession, buckets: int) -> int:

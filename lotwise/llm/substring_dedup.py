@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwise.llm.batches import Passthrough, chunks, deal, struct_of, total_bytes
+from lotwise.llm.batches import Passthrough, chunks, deal, row_bytes, struct_of
 from lotwise.llm.words import (
     HashSet,
     Words,
@@ -36,6 +36,7 @@ from lotwise.llm.words import (
     split_at_spaces,
 )
 from lotwise.session import shuffle_partitions
+from lotwise.workspace import materialize
 
 WINDOW_WORDS = 13
 
@@ -74,11 +75,10 @@ def remove_repeated_passages(
     later than any other.
     """
     columns = Passthrough(docs, "doc_id", "text")
-    size = total_bytes(columns.rows)
+    size, most_repeated = _sizes(columns.rows)
     tasks = min(shuffle_partitions(docs.sparkSession), 1 + size // MIN_TASK_BYTES)
     blocks, slices = (max(tasks, math.ceil(size / limit)) for limit in (block_bytes, slice_bytes))
-    blocked = columns.rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    by_block = deal(blocked, "block", blocks)
+    by_block = deal(assign_blocks(columns.rows, blocks, part_equal_rows=most_repeated > block_bytes), "block", blocks)
 
     pieces = by_block.applyInArrow(lambda rows: Block(rows, window).sketch(slices), SKETCH_PIECES)
     estimates = deal(pieces, "slice", slices).applyInArrow(lambda rows: estimate_repeats(rows), ESTIMATES)
@@ -94,6 +94,17 @@ def remove_repeated_passages(
     return columns.restore(cut.withColumnRenamed("kept_text", "text"), "n_words", "n_removed", "removed_spans")
 
 
+def assign_blocks(docs: DataFrame, blocks: int, part_equal_rows: bool) -> DataFrame:
+    """Add a `block` that is the same in every pass and attempt.
+
+    A hash of id and text gives that for free, but keeps equal rows together. Only their positions can part them, and
+    those may change when a task is rerun, so such an assignment is stored.
+    """
+    if part_equal_rows:
+        return materialize(docs.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))))
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+
 class Block:
     """The documents of one block. They are sorted, so that a window has the same place in every pass and attempt."""
 
@@ -204,6 +215,14 @@ def estimate_repeats(pieces: pa.Table) -> pa.Table:
     return pa.table({"block": pieces["block"], "slice": pieces["slice"], "keys": counts, "repeats": repeats})
 
 
+def _sizes(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of one row add to it."""
+    equal_rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), row_bytes().alias("bytes")).groupBy("row")
+    weighed = equal_rows.agg(F.sum("bytes").alias("all"), F.max("bytes").alias("one"))
+    size, most_repeated = weighed.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    return size or 0, most_repeated or 0
+
+
 def _counted(hashes: np.ndarray) -> np.ndarray:
     """The hashes in order, each twice at most: all that matters of a count is whether it is over 1."""
     hashes = np.sort(hashes)

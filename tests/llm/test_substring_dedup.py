@@ -5,7 +5,7 @@ import pytest
 
 from lotwise.llm import queries
 from lotwise.llm.queries_sql import SUBSTRING_DEDUP_SQL
-from lotwise.llm.substring_dedup import Block, estimate_repeats, remove_repeated_passages
+from lotwise.llm.substring_dedup import Block, assign_blocks, estimate_repeats, remove_repeated_passages
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, split_words
 
@@ -62,3 +62,19 @@ def test_the_merged_sketch_passes_every_repeat_and_few_others():
     for number, block in enumerate(blocks):
         passed = set(block.holders(estimates[number : number + 1])["place"].to_pylist())
         assert set(range(100)) <= passed and len(passed) < 100 + 0.02 * 5000
+
+
+def test_a_much_repeated_row_is_spread_over_blocks(spark, monkeypatch):
+    earlier, own = prose(1, 20), prose(2, 20)
+    rows = [(1, earlier), *[(2, f"{earlier} {own}")] * 400, (3, f"{own} end"), *[(None, own)] * 200]
+    dealt = []
+
+    def recording(*arguments, **options):
+        dealt.append(assign_blocks(*arguments, **options))
+        return dealt[-1]
+
+    monkeypatch.setattr("lotwise.llm.substring_dedup.assign_blocks", recording)
+    cleaned = remove_repeated_passages(documents(spark, rows), single_spaces=True, block_bytes=20_000)
+    earlier, own = (" ".join(text.split()) for text in (earlier, own))
+    assert bag(cleaned.select("doc_id", "text")) == {(1, earlier): 1, (2, own): 400, (3, "end"): 1, (None, own): 200}
+    assert max(bag(dealt[0].select("block")).values()) < 120
