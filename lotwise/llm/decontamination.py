@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Passthrough, broadcast, chunks, with_row_key
+from lotwise.llm.bloom import BloomFilter, without_rare_keys
 from lotwise.llm.templates import NAME, WORD, Canonicaliser, Template
 from lotwise.llm.window_matches import matching_windows
 from lotwise.llm.words import hash_windows, offsets_of
@@ -25,13 +26,6 @@ MIN_COVERAGE = 0.5
 # A shorter item occurs in harmless text by chance.
 MIN_ITEM_TOKENS = 5
 
-# The filter takes 32 MiB at most. A benchmark that overfills it only lets more windows through to the join.
-MAX_FILTER_WORDS = 1 << 22
-FILTER_WORDS_PER_WINDOW = 8
-
-# A hash picks a 64-bit word of the filter with its low bits, and three bits of that word with these high ones.
-FILTER_SHIFTS = (46, 52, 58)
-
 WINDOWS = (
     "reading INT, hash BIGINT, size INT, place BIGINT, length BIGINT, start BIGINT, end BIGINT, "
     "slot_kinds ARRAY<TINYINT>, slot_values ARRAY<BIGINT>"
@@ -39,7 +33,21 @@ WINDOWS = (
 FINDINGS = ("item_id", "match_kind", "coverage", "match_start", "match_end")
 
 
-def flag_contaminated(
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Add `contaminated` and the findings of `find_leaks`, which are null for a clean document."""
+    columns = Passthrough(docs, "doc_id", "text")
+    judged = with_row_key(columns.rows).join(find_leaks(columns.rows, benchmark, **options), "row_key", "left")
+    return columns.restore(judged.withColumn("contaminated", F.isnotnull("match_kind")), "contaminated", *FINDINGS)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents in which `find_leaks` finds nothing, with their own columns. Nearly none of them is shuffled."""
+    columns = Passthrough(docs, "doc_id", "text")
+    leaks = find_leaks(columns.rows, benchmark, **options)
+    return columns.restore(without_rare_keys(with_row_key(columns.rows), leaks, "row_key"))
+
+
+def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_TOKENS,
@@ -47,7 +55,7 @@ def flag_contaminated(
     min_coverage: float = MIN_COVERAGE,
     max_conflicts: int = 0,
 ) -> DataFrame:
-    """Add `contaminated` and, for the best match, `item_id`, `match_kind`, `coverage`, `match_start` and `match_end`.
+    """Per contaminated `row_key`, the best match: `item_id`, `match_kind`, `coverage`, `match_start`, `match_end`.
 
     The benchmark has `item_id` and `text`. A match takes `min_tokens` tokens of an item, or all of a shorter one:
 
@@ -60,12 +68,11 @@ def flag_contaminated(
     and copies of an item count as the first. A part that many items share is also judged by itself, as a part of the
     shortest of them. Each row is judged by its own text, whatever its id.
     """
-    columns = Passthrough(docs, "doc_id", "text")
-    rows = with_row_key(columns.rows)
+    rows = with_row_key(docs.select("doc_id", "text"))
     item_windows = _item_windows(benchmark, window)
     windows_by_size = dict(item_windows.groupBy("size").count().collect())
-    bloom = broadcast(docs.sparkSession, _bloom_filter(item_windows, sum(windows_by_size.values())))
-    doc_windows = _windows(rows, "row_key", sorted(windows_by_size), lambda hashes: _may_hold(bloom.value, hashes))
+    bloom = broadcast(docs.sparkSession, BloomFilter.of(item_windows, sum(windows_by_size.values())))
+    doc_windows = _windows(rows, "row_key", sorted(windows_by_size), lambda hashes: bloom.value.passing(hashes))
 
     alignments = _alignments(matching_windows(doc_windows.drop("slot_kinds", "length"), item_windows))
     enough = F.least("item_length", F.lit(min_tokens))
@@ -74,21 +81,14 @@ def flag_contaminated(
     )
     has_changed = F.col("unchanged") < F.col("matched")
     kind = F.when(is_refilled & has_changed, "reparameterised").when(F.col("unchanged") >= enough, "copied")
-    best = (
+    return (
         alignments.withColumn("match_kind", kind)
         .where(F.col("match_kind").isNotNull())
         .groupBy("row_key")
         .agg(F.min(F.struct((-F.col("coverage")).alias("order"), *FINDINGS)).alias("best"))
         .select("row_key", "best.*")
+        .drop("order")
     )
-    flagged = rows.join(best, "row_key", "left").withColumn("contaminated", F.col("match_kind").isNotNull())
-    return columns.restore(flagged, "contaminated", *FINDINGS)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that `flag_contaminated` finds clean, with their own columns."""
-    columns = Passthrough(docs, "doc_id", "text")
-    return columns.restore(flag_contaminated(columns.rows, benchmark, **options).where("NOT contaminated"))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -175,20 +175,3 @@ def _describe(template: Template, firsts: np.ndarray, size: int) -> tuple[np.nda
         "slot_kinds": pa.ListArray.from_arrays(offsets, template.kinds[slots]),
         "slot_values": pa.ListArray.from_arrays(offsets, template.values[slots].view(np.int64)),
     }
-
-
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    words = np.zeros(min(MAX_FILTER_WORDS, 1 << (FILTER_WORDS_PER_WINDOW * count).bit_length()), np.int64)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in FILTER_SHIFTS))
-    filled = windows.groupBy(F.pmod("hash", F.lit(len(words)))).agg(F.bit_or(bits)).toArrow()
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words
-
-
-def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes pass the filter."""
-    passing, hashes = np.arange(len(hashes)), hashes.view(np.int64)
-    for shift in FILTER_SHIFTS:
-        has_bit = np.flatnonzero((bloom.take(hashes & (len(bloom) - 1)) >> (hashes >> shift & 63) & 1) != 0)
-        passing, hashes = passing[has_bit], hashes[has_bit]
-    return passing
