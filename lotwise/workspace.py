@@ -35,3 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """As `materialize`, but as Parquet: far smaller for many narrow rows, and read by column."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
