@@ -58,10 +58,10 @@ def broadcast(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
-def chunks(values: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Runs of texts or lists of about `CHUNK_BYTES` bytes or items. No value is cut."""
+def chunks(values: pa.Array | pa.ChunkedArray, size: int | None = None) -> Iterator[slice]:
+    """Runs of texts or lists of about `size` bytes or items, by default `CHUNK_BYTES`. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    chunk = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES) // CHUNK_BYTES
+    chunk = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES) // (size or CHUNK_BYTES)
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 

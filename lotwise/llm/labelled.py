@@ -9,9 +9,9 @@ from lotwise.workspace import materialize
 FOLDS = 5
 
 
-def is_held_out(doc_id: str = "doc_id") -> Column:
-    """True for the fifth of all ids whose labels are kept back for evaluation; false for a null id."""
-    return (F.crc32(F.col(doc_id).cast("string")) % FOLDS).eqNullSafe(0)
+def is_held_out(fold: int = 0) -> Column:
+    """True for the fifth of all ids that is kept back for evaluation; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.byte_pairs import BytePairCodec
+from lotwise.llm.centroids import cluster_vectors
+from lotwise.llm.class_model import ClassModel
 from lotwise.llm.decontamination import flag_contaminated
 from lotwise.llm.labelled import is_held_out
 from lotwise.llm.line_dedup import drop_common_lines
@@ -28,6 +30,10 @@ GOOD_FROM = 0.3
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 QUERY_EVERY = 50
+UNSEEN_FOLD = 1
+DIMENSION = 64
+CLUSTERS = 8
+CLUSTER_SEED = 3
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,6 +97,19 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under word classes learned from four fifths of them, and under word counts alone."""
+    docs = _texts(spark, sf_dir).withColumn("held_out", is_held_out(UNSEEN_FOLD))
+    return ClassModel.fit(docs.where("NOT held_out")).score(docs).drop("text")
+
+
+def centroid_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster among eight, with its distance, the inertia and a digest of its centroid."""
+    clustering = cluster_vectors(EMBEDDINGS.read(spark, sf_dir), CLUSTERS, DIMENSION, seed=CLUSTER_SEED)
+    digests = F.array(*(F.sha2(F.lit(",".join(map(str, centroid))), 256) for centroid in clustering.centroids))
+    return clustering.with_inertia().withColumn("centroid_sha256", digests[F.col("cluster")].cast("string"))
+
+
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The model fitted on the folder's labels that are not held out."""
     return ToxicityModel.fit(_texts(spark, sf_dir), LABELS.read(spark, sf_dir, "toxic").where(~is_held_out()))

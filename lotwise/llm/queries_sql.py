@@ -44,3 +44,19 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM (SELECT row_no, doc_id FROM split) LEFT JOIN judged USING (row_no) GROUP BY row_no, doc_id
 """
+
+# The language-model scores that do not depend on word classes. The table `folds` has `doc_id, held_out`.
+WORD_COUNT_SCORES_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, held_out,
+           list_append(regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                    'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), '') AS parts
+    FROM documents JOIN folds USING (doc_id)
+),
+tokens AS (SELECT row_no, doc_id, held_out, unnest(parts) AS token FROM split),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS words FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.5) / (train_tokens + 0.5 * (words + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY row_no, doc_id, held_out, train_tokens
+"""
