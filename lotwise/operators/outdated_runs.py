@@ -1,120 +1,136 @@
 """Reports that went stale because a quote for their window and holdings arrived in the week after the request.
 
-A popular ticker has many holders and many messages, so runs are never joined to messages. Either side can be laid
-along a timeline and counted with running totals instead, and each holding takes the cheaper way:
+A popular ticker has many holders and many messages, so runs are never joined to messages. Instead, a message marks the
+part of a run date whose requests it outdates, and a run reads the running total of the marks at its time of day. Each
+holding takes the cheaper of two ways:
 
-* on the ticker's timeline, every run of a holder reads how many messages have come, at the request and a week later;
-* on the portfolio's timeline, every message of a held ticker marks the week of requests that it outdates.
+* the portfolio's runs go to the ticker's timeline;
+* the ticker's marks go to the portfolio's timeline.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import WINDOW_DAYS, epoch_micros, runs_that_see
+from lotwise.functions.dates import WINDOW_DAYS, runs_that_see
+from lotwise.functions.numbers import or_zero
 from lotwise.operators.bars import by_ticker
-from lotwise.operators.ranking import running_totals, with_previous
+from lotwise.operators.ranking import running_totals
 from lotwise.operators.requests import REQUEST, with_run_date
 from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
-# A quote that comes later than this after a request no longer counts against its report. Times are in microseconds.
-HORIZON_DAYS = 7
-HORIZON = HORIZON_DAYS * 24 * 3600 * 1_000_000
+# Times are microseconds since the start of the run date.
+DAY = 24 * 3600 * 1_000_000
+
+# A quote that comes later than this after a request no longer counts against its report.
+HORIZON = 7 * DAY
 
 # Up to this many requests of a portfolio in a day, the ticker's timeline is cheap enough.
 FEW_REQUESTS = 32
 
 WINDOW = ["ticker", "run_date"]
-RUN = ["id", *REQUEST]
+RUN = ["run_id", *REQUEST]
 
 # Messages are counted apart by how many days before the run date their quote is.
 AGES = {f"aged_{days}": days for days in range(1, WINDOW_DAYS + 1)}
+COUNTERS = [*AGES, "symbols"]
 
 
-def outdated_runs(runs: DataFrame, messages: DataFrame, held: DataFrame, few_requests: int = FEW_REQUESTS) -> DataFrame:
+def outdated_runs(
+    runs: DataFrame,
+    messages: DataFrame,
+    held: DataFrame,
+    few_requests: int = FEW_REQUESTS,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Each stale run with its outdating `messages`, their `symbols` and their `first_trade_date`.
 
-    `held` has the distinct `portfolio_id, ticker` pairs. Repeated runs and messages count once.
+    `held` has the distinct `portfolio_id, ticker` pairs. Repeated runs and messages count once. Given the
+    `safe_periods` of `earlier` messages, a symbol counts only where those had not, so that the two results add up.
     """
-    requested = epoch_micros("requested_at").alias("at")
-    runs = with_run_date(runs).select(F.col("run_id").alias("id"), *REQUEST, requested).distinct()
-    arrivals = _arrivals(messages)
-    exposed = materialize(
-        join_lookup(
-            held.join(runs.groupBy(REQUEST).agg(F.count("*").alias("requests")), "portfolio_id"),
-            arrivals.groupBy(WINDOW).agg(F.count("*").alias("arrivals")),
-            WINDOW,
-        )
-    )
-    is_busy = F.col("requests") > F.greatest("arrivals", F.lit(few_requests))
-    counts = _count_on_tickers(runs, arrivals, exposed.where(~is_busy))
-    if not exposed.where(is_busy).isEmpty():
-        counts = counts.unionByName(_count_on_portfolios(runs, arrivals, exposed.where(is_busy)))
+    runs = with_run_date(runs).select(*RUN, _time("requested_at").alias("at")).distinct()
+    marks = materialize(_marks(_reaches(messages), earlier))
+    asked = join_lookup(held, runs.groupBy(REQUEST).agg(F.count("*").alias("requests")), "portfolio_id")
+    exposed = materialize(join_lookup(asked, marks.groupBy(WINDOW).agg(F.count("*").alias("marks")), WINDOW))
+
+    is_busy = F.col("requests") > F.greatest("marks", F.lit(few_requests))
+    counts, busy = _read(marks, exposed.where(~is_busy).join(runs, REQUEST), WINDOW), exposed.where(is_busy)
+    if not busy.isEmpty():
+        busy_runs = join_lookup(runs, busy.select(REQUEST).distinct(), REQUEST, "left_semi")
+        counts = counts.union(_read(_added(marks.join(busy, WINDOW), *REQUEST, "at"), busy_runs, REQUEST))
 
     greatest_age = F.greatest(*(F.when(F.col(age) > 0, days) for age, days in AGES.items()))
     return (
-        counts.groupBy(RUN)
-        .agg(*(F.sum(count).alias(count) for count in [*AGES, "symbols"]))
-        .where(F.col("symbols") > 0)
-        .select(
-            F.col("id").alias("run_id"),
-            "portfolio_id",
-            _all_ages().alias("messages"),
-            "symbols",
-            F.date_sub("run_date", greatest_age).alias("first_trade_date"),
-        )
+        _added(counts, *RUN)
+        .withColumns({"messages": F.expr(" + ".join(AGES)), "first_trade_date": F.date_sub("run_date", greatest_age)})
+        .where(F.col("messages") > 0)
+        .select("run_id", "portfolio_id", "messages", "symbols", "first_trade_date")
     )
 
 
-def _arrivals(messages: DataFrame) -> DataFrame:
-    """Each message once for every run date on which it can outdate a request, with a 1 in the column of its age."""
-    delay = F.datediff(F.col("received_at").cast("date"), "run_date")
-    ages = ((F.datediff("run_date", "trade_date") == days).cast("int").alias(age) for age, days in AGES.items())
+def safe_periods(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per `ticker, run_date` that these messages reach, the requests that neither they nor `earlier` ones outdate.
+
+    Those are made from `safe_from` to before `safe_until`, because every message reaches one end of the day.
+    """
+    periods = _safe_periods(_reaches(messages))
+    return periods if earlier is None else _overlap(periods.unionByName(earlier))
+
+
+def _reaches(messages: DataFrame) -> DataFrame:
+    """Each message once for every run date on which it outdates the requests from `since` to before `until`."""
+    received = _time("received_at")
     return (
-        by_ticker(messages)
+        by_ticker(messages.select("message_id", "received_at", "symbol", "trade_date").distinct())
         .withColumn("run_date", F.explode(runs_that_see("trade_date")))
-        .where(delay.between(0, HORIZON_DAYS))
-        .select(*WINDOW, F.col("message_id").alias("id"), epoch_micros("received_at").alias("at"), *ages)
-        .distinct()
+        .withColumns({"since": F.greatest(received - HORIZON, F.lit(0)), "until": F.least(received, F.lit(DAY))})
+        .where(F.col("received_at").isNotNull() & (F.col("since") < F.col("until")))
     )
 
 
-def _count_on_tickers(runs: DataFrame, arrivals: DataFrame, exposed: DataFrame) -> DataFrame:
-    """Per run and held ticker, the messages of each age, and 1 in `symbols` if there are any."""
-    both_ends = F.expr(f"stack(2, at, -1, at + {HORIZON}, 1)").alias("at", "sign")
-    readings = exposed.join(runs, REQUEST).select(*RUN, "ticker", both_ends)
-    timeline = materialize(arrivals.unionByName(readings, allowMissingColumns=True).fillna(0, list(AGES)))
-    totals = {f"total_{age}": age for age in AGES}
-    return (
-        running_totals(timeline, WINDOW, ["at", F.asc_nulls_first("sign"), "id"], totals)
-        .where(F.col("sign").isNotNull())
-        .groupBy(*RUN, "ticker")
-        .agg(*(F.sum(F.col("sign") * F.col(total)).alias(age) for total, age in totals.items()))
-        .select(*RUN, *AGES, (_all_ages() > 0).cast("long").alias("symbols"))
-    )
+def _safe_periods(reaches: DataFrame) -> DataFrame:
+    ends = "if(since = 0, until, 0) AS safe_from", f"if(since = 0, {DAY}, since) AS safe_until"
+    return _overlap(reaches.selectExpr(*WINDOW, *ends))
+
 
+def _overlap(periods: DataFrame) -> DataFrame:
+    return periods.groupBy(WINDOW).agg(F.max("safe_from").alias("safe_from"), F.min("safe_until").alias("safe_until"))
 
-def _count_on_portfolios(runs: DataFrame, arrivals: DataFrame, exposed: DataFrame) -> DataFrame:
-    """Per run, the messages of each age and their `symbols`, over all its tickers in `exposed`."""
-    # A ticker counts once: for a request that its previous message outdates too, that message stands for it.
-    steps = F.expr(f"stack(3, at - {HORIZON}, 1, 0, greatest(at - {HORIZON}, previous), 0, 1, at, -1, -1)")
-    wanted = join_lookup(arrivals, exposed.select(WINDOW).distinct(), WINDOW, "left_semi")
-    marks = (
-        with_previous(wanted, WINDOW, "at", ["id"])
-        .join(exposed, WINDOW)
-        .select(*RUN, *AGES, steps.alias("at", "sign", "symbols"))
-        .withColumns({age: F.col("sign") * F.col(age) for age in AGES})
+
+def _marks(reaches: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """By how much the counters of a ticker and run date change `at` each time of that day."""
+    age = F.datediff("run_date", "trade_date")
+    messages = reaches.selectExpr("*", "stack(2, since, 1, until, -1) AS (at, step)").select(
+        *WINDOW, "at", *(F.when(age == days, F.col("step")).alias(name) for name, days in AGES.items())
+    )
+    periods = _safe_periods(reaches)
+    before = (periods.limit(0) if earlier is None else earlier).select(*WINDOW, "safe_from", "safe_until")
+    # The ticker counts for the requests that were safe from it, less those that still are.
+    steps = "was_from, 1, greatest(was_from, was_until), -1, safe_from, -1, greatest(safe_from, safe_until), 1"
+    symbols = (
+        periods.join(before.toDF(*WINDOW, "was_from", "was_until"), WINDOW, "left")
+        .fillna({"was_from": 0, "was_until": DAY})
+        .withColumn("safe_from", F.greatest("safe_from", "was_from"))
+        .withColumn("safe_until", F.least("safe_until", "was_until"))
+        .selectExpr(*WINDOW, f"stack(4, {steps}) AS (at, symbols)")
     )
-    counters = [*AGES, "symbols"]
-    readings = join_lookup(runs, exposed.select(REQUEST).distinct(), REQUEST, "left_semi")
-    timeline = materialize(marks.unionByName(readings, allowMissingColumns=True).fillna(0, counters))
-    totals = {f"total_{counter}": counter for counter in counters}
+    return _added(messages.unionByName(symbols, allowMissingColumns=True).where(F.col("at") < DAY), *WINDOW, "at")
+
+
+def _read(marks: DataFrame, runs: DataFrame, timeline: list[str]) -> DataFrame:
+    """The counters that each row of `runs` finds on its timeline."""
+    events = marks.unionByName(runs.drop("requests", "marks"), allowMissingColumns=True).fillna(0, COUNTERS)
+    totals = {f"total_{counter}": counter for counter in COUNTERS}
     return (
-        running_totals(timeline, REQUEST, ["at", F.asc_nulls_last("sign"), "id"], totals)
-        .where(F.col("sign").isNull())
+        running_totals(materialize(events), timeline, ["at", F.asc_nulls_first("run_id")], totals)
+        .where(F.col("run_id").isNotNull())
         .select(*RUN, *(F.col(total).alias(counter) for total, counter in totals.items()))
     )
 
 
-def _all_ages() -> Column:
-    return F.expr(" + ".join(AGES))
+def _added(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*(or_zero(F.sum(counter)).alias(counter) for counter in COUNTERS))
+
+
+def _time(moment: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.col("run_date").cast("timestamp_ntz"), moment)

@@ -9,15 +9,18 @@ nothing, so the batch that Spark replays after a stop is neither lost nor counte
 from abc import ABC, abstractmethod
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from lotwise.operators.skew import join_lookup
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sources.tables import InputTable
+from lotwise.workspace import materialize
 
 MAX_FILTER_VALUES = 256
+MAX_FILTER_NUMBERS = 4096
 
 
 class StreamJob(ABC):
@@ -92,19 +95,35 @@ class UpsertJob(StreamJob):
         return stream.writeStream.foreachBatch(self.merge)
 
 
-def read_near(table: KeyedTable, wanted: DataFrame) -> DataFrame:
-    """At least the rows of `table` that agree with a row of `wanted`, whose columns are some of the table's key.
+def near(wanted: DataFrame) -> Column:
+    """A condition that at least the rows meet which agree with a row of `wanted`.
 
     Each column in which a batch has few values becomes a filter of the scan, so a small batch reads little.
     """
     condition = F.lit(True)
-    for column in wanted.columns if table.exists() else ():
-        values = wanted.select(column).distinct().take(MAX_FILTER_VALUES + 1)
-        if len(values) <= MAX_FILTER_VALUES:
-            condition &= F.col(column).isin([row[0] for row in values])
-    return table.read(condition)
+    for field in wanted.schema:
+        is_number = isinstance(field.dataType, IntegralType)
+        limit = MAX_FILTER_NUMBERS if is_number else MAX_FILTER_VALUES
+        values = [value for (value,) in wanted.select(field.name).dropna().distinct().take(limit + 1)]
+        if is_number and 0 < len(values) <= limit:
+            # As text the list takes one call into the JVM, not one for each value.
+            condition &= F.expr(f"{field.name} IN ({', '.join(map(str, values))})")
+        elif len(values) <= limit:
+            condition &= F.col(field.name).isin(values)
+    return condition
+
+
+def read_near(table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """At least the rows of `table` that agree with a row of `wanted`, whose columns are some of the table's key."""
+    return table.read(near(wanted) if table.exists() else None)
 
 
 def look_up(table: KeyedTable, wanted: DataFrame) -> DataFrame:
     """Exactly the rows of `table` that agree with a row of `wanted`."""
     return join_lookup(read_near(table, wanted), wanted.distinct(), wanted.columns, "left_semi")
+
+
+def unseen(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The rows whose key is not in `table` yet, with its columns."""
+    rows, key = rows.select(table.schema.names), list(table.key)
+    return materialize(rows.join(read_near(table, rows.select(key)), key, "left_anti")) if table.exists() else rows

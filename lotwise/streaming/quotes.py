@@ -15,6 +15,7 @@ from lotwise.operators.quote_feed import QUOTE_KEY, corrected_quotes, latest_clo
 from lotwise.operators.valuation import REPORT_KEY, position_value, sum_returns, weekly_market
 from lotwise.sources.tables import POSITIONS, QUOTE_FEED
 from lotwise.streaming.base import UpsertJob, look_up
+from lotwise.streaming.holdings import StoredHoldings
 from lotwise.workspace import materialize
 
 
@@ -99,14 +100,14 @@ class PortfolioReturns(QuoteJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
         super().__init__(spark, output_dir)
-        self.holdings = materialize(merge_lots(positions))
+        self.holdings = StoredHoldings(self.folder, positions, merge_lots, "portfolio_id", "ticker")
 
     def update(self, arrived: DataFrame) -> None:
         touched = Market(by_ticker(touched_bars(arrived)))
-        affected = Market(touched.join(self.holdings).select(REPORT_KEY).distinct(), "portfolio_id")
+        affected = Market(self.holdings.join(touched).select(REPORT_KEY).distinct(), "portfolio_id")
         if not affected.row_count:
             return
-        held = affected.join(self.holdings, ["portfolio_id"])
+        held = self.holdings.join(affected)
         needed = held.select(to_symbol("ticker").alias("symbol"), "week_start").distinct()
         market = weekly_market(weekly_bars(self._known(arrived, _days_of(needed))))
         returns = sum_returns(position_value(market.join(held, TICKER_WEEK)), REPORT_KEY)
@@ -123,12 +124,12 @@ class DividendNotices(QuoteJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
         super().__init__(spark, output_dir)
-        self.holdings = materialize(long_holdings(positions))
+        self.holdings = StoredHoldings(self.folder, positions, long_holdings, "ticker")
 
     def update(self, arrived: DataFrame) -> None:
         paying = Market(by_ticker(arrived.where(has_usable("dividends"))).select(*self.KEY, "dividends"))
         cash = F.col("quantity") * F.col("dividends")
-        notices = paying.join(self.holdings).withColumn("cash", cash)
+        notices = self.holdings.join(paying).withColumn("cash", cash)
         self.table.upsert(notices, replacing=by_ticker(arrived))
 
 

@@ -1,24 +1,27 @@
 """Tables that follow the requests for reports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import WINDOW_DAYS, runs_that_see
+from lotwise.functions.dates import WINDOW_DAYS
 from lotwise.functions.text import to_symbol
-from lotwise.operators.bars import by_ticker
 from lotwise.operators.holdings import distinct_tickers, merge_lots
 from lotwise.operators.market import Market
-from lotwise.operators.outdated_runs import outdated_runs
+from lotwise.operators.outdated_runs import WINDOW, outdated_runs, safe_periods
 from lotwise.operators.rendering import CONTENT_TYPE, SUBJECT
 from lotwise.operators.requests import REQUEST, first_requests, requested_reports, run_queue, with_run_date
 from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, QUOTE_FEED, RECIPIENTS, REPORT_RUNS
-from lotwise.streaming.base import UpsertJob, look_up
+from lotwise.streaming.base import UpsertJob, look_up, near, unseen
+from lotwise.streaming.holdings import StoredHoldings
 from lotwise.workspace import materialize
 
 RUN_COLUMNS = f"{REPORT_RUNS.schema()}, run_date DATE"
 RUN_KEY = ("run_date", "portfolio_id", "run_id")
 UNSERVED_COLUMNS = "portfolio_id BIGINT, run_date DATE, run_id BIGINT, reason STRING"
 ARRIVAL_COLUMNS = "message_id BIGINT, received_at TIMESTAMP_NTZ, symbol STRING, trade_date DATE"
+SAFE_PERIOD_COLUMNS = "ticker STRING, run_date DATE, safe_from BIGINT, safe_until BIGINT"
 
 
 class RunQueue(UpsertJob):
@@ -66,7 +69,9 @@ class RequestedReports(UpsertJob):
     ):
         super().__init__(spark, output_dir)
         self.recipients, self.quotes = recipients, quotes
-        self.holdings = materialize(merge_lots(positions, "asset_type"))
+        self.holdings = StoredHoldings(
+            self.folder, positions, lambda lots: merge_lots(lots, "asset_type"), "portfolio_id"
+        )
         self.answered = self._state("answered", RUN_COLUMNS, *self.KEY)
         self.unserved = self._state("unserved", UNSERVED_COLUMNS, *self.KEY)
 
@@ -78,8 +83,9 @@ class RequestedReports(UpsertJob):
             due = materialize(first_requests(due.unionByName(known)).join(known, [*REQUEST, "run_id"], "left_anti"))
         if due.isEmpty():
             return
-        jobs, is_ready = materialize(run_queue(due, self.recipients)), F.col("status") == "ready"
-        reports = requested_reports(jobs.where(is_ready), self.holdings, self.quotes)
+        jobs = materialize(run_queue(due, self.recipients.where(near(due.select("portfolio_id")))))
+        is_ready = F.col("status") == "ready"
+        reports = requested_reports(jobs.where(is_ready), self.holdings.near(due, "portfolio_id"), self.quotes)
         messages = reports.withColumns({"subject": F.lit(SUBJECT), "content_type": F.lit(CONTENT_TYPE)})
         self.table.upsert(messages, replacing=due)
 
@@ -90,41 +96,71 @@ class RequestedReports(UpsertJob):
 
 
 class OutdatedRuns(UpsertJob):
-    """Keep the list of runs that later quotes made stale. Either stream may run ahead of the other."""
+    """Keep the list of runs that later quotes made stale. Either stream may run ahead of the other.
+
+    A run is counted in full once, when it arrives. After that, a new message only adds to the runs that it outdates,
+    and neither their other holdings nor their earlier messages are read again.
+    """
 
     NAME = "outdated_runs"
     STREAMED = (REPORT_RUNS, QUOTE_FEED)
     FIXED = (POSITIONS,)
     KEY = ("run_id",)
-    COLUMNS = "run_id BIGINT, portfolio_id BIGINT, messages BIGINT, symbols BIGINT, first_trade_date DATE"
+    COLUMNS = (
+        "run_id BIGINT, portfolio_id BIGINT, messages BIGINT, symbols BIGINT, first_trade_date DATE, batch_id BIGINT"
+    )
 
     def __init__(self, spark: SparkSession, output_dir: str, positions: DataFrame):
         super().__init__(spark, output_dir)
-        self.held = materialize(distinct_tickers(positions))
+        self.holdings = StoredHoldings(self.folder, positions, distinct_tickers, "portfolio_id", "ticker")
         self.runs = self._state("runs", RUN_COLUMNS, *RUN_KEY)
         self.messages = self._state("messages", ARRIVAL_COLUMNS, "trade_date", "symbol", "message_id")
+        self.safe = self._state("safe_periods", SAFE_PERIOD_COLUMNS, "run_date", "ticker")
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Count for the new runs, and again for the runs of holders whose window got a quote after their day began."""
-        is_run, received_date = F.col("run_id").isNotNull(), F.col("received_at").cast("date")
-        is_late = F.col("symbol").isNotNull() & (received_date > F.col("trade_date"))
+        """The counts are written first and the messages last, so that a repeated batch finds them still new."""
+        is_run = F.col("run_id").isNotNull()
+        is_late = F.col("symbol").isNotNull() & (F.col("received_at").cast("date") > F.col("trade_date"))
         arrived = materialize(with_run_date(batch.where(is_run | is_late).distinct()))
-        runs = new_runs = arrived.where(is_run).select(self.runs.schema.names)
-        messages = new_messages = arrived.where(~is_run).select(self.messages.schema.names)
-
-        if self.runs.exists():
-            begun = F.filter(runs_that_see("trade_date"), lambda run_date: run_date <= received_date)
-            touched = Market(by_ticker(new_messages).select("ticker", F.explode(begun).alias("run_date")).distinct())
-            holders = materialize(touched.join(self.held).select(REQUEST).distinct())
-            runs = materialize(runs.unionByName(look_up(self.runs, holders)))
+        runs, messages = unseen(self.runs, arrived.where(is_run)), unseen(self.messages, arrived.where(~is_run))
+
+        counts, was_safe = self._count_new_runs(runs, messages), None
+        if self.safe.exists() and (reached := Market(safe_periods(messages).select(WINDOW))).row_count:
+            was_safe, exposed = look_up(self.safe, reached.rows), materialize(self.holdings.join(reached))
+            earlier_runs = materialize(look_up(self.runs, exposed.select(REQUEST)))
+            counts.append(outdated_runs(earlier_runs, messages, distinct_tickers(exposed), earlier=was_safe))
+        if counts:
+            self._add(reduce(DataFrame.union, counts), batch_id)
+        self.safe.upsert(safe_periods(messages, was_safe))
+        self.runs.upsert(runs)
+        self.messages.upsert(messages)
+
+    def _count_new_runs(self, runs: DataFrame, messages: DataFrame) -> list[DataFrame]:
         asking = Market(runs.select("portfolio_id").distinct(), "portfolio_id")
-        if asking.row_count:
-            held = asking.join(self.held, ["portfolio_id"])
-            if self.messages.exists():
-                messages = messages.unionByName(look_up(self.messages, _quotes_seen(runs, held)))
-            self.table.upsert(outdated_runs(runs, messages, held))
-        self.runs.upsert(new_runs)
-        self.messages.upsert(new_messages)
+        if not asking.row_count:
+            return []
+        held = self.holdings.join(asking)
+        if self.messages.exists():
+            messages = materialize(messages.unionByName(look_up(self.messages, _quotes_seen(runs, held))))
+        return [outdated_runs(runs, messages, held)]
+
+    def _add(self, counts: DataFrame, batch_id: int) -> None:
+        """A row names the last batch that added to it, and takes nothing from that batch again."""
+        if self.table.exists():
+            counts = materialize(counts)
+            counts = (
+                counts.unionByName(look_up(self.table, counts.select("run_id")), allowMissingColumns=True)
+                .groupBy("run_id", "portfolio_id")
+                .agg(
+                    *(F.sum(count).alias(count) for count in ("messages", "symbols")),
+                    *(F.min(first).alias(first) for first in ("first_trade_date", "batch_id")),
+                )
+                .where(~F.col("batch_id").eqNullSafe(batch_id))
+            )
+        self.table.upsert(counts.withColumn("batch_id", F.lit(batch_id)))
 
 
 def _quotes_seen(runs: DataFrame, held: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.links import connected_components, resolve_ticker_changes
 from lotwise.operators.outdated_runs import outdated_runs
 from lotwise.operators.performance import portfolio_peer_ranks
-from lotwise.operators.ranking import number_by_key, running_totals, with_previous
+from lotwise.operators.ranking import number_by_key, running_totals
 from lotwise.operators.similarity import similar_portfolios
 from lotwise.plans.streams_sql import STREAM_OUTDATED_RUNS_SQL
 from lotwise.sources.tables import POSITIONS, QUOTE_FEED, REPORT_RUNS
@@ -111,13 +111,6 @@ def test_running_totals_carry_across_ranges(spark, many_ranges):
     assert rows_of(totals, "g", "place", "total") == expected
 
 
-def test_previous_values_carry_across_the_ranges_of_a_large_group(spark, many_ranges):
-    rows = spark.range(900).selectExpr("id", "id < 800 AS g", "id div 3 AS at")
-    lagged = with_previous(rows, ["g"], "at", ["id"]).withColumn("task", F.spark_partition_id()).collect()
-    assert all(row.previous == (None if row.id in (0, 800) else (row.id - 1) // 3) for row in lagged)
-    assert len(lagged) == 900 and max(Counter(row.task for row in lagged).values()) < 600
-
-
 def test_a_hot_key_is_numbered_across_tasks_like_the_others(spark, many_ranges, monkeypatch):
     monkeypatch.setattr("lotwise.operators.skew.MIN_HOT_ROWS", 0)
     rows = spark.range(900).selectExpr("id", "least(id div 10, 10) AS key")
