@@ -25,15 +25,15 @@ def growth_against_indices(returns: DataFrame, index_bars: DataFrame) -> DataFra
     indices = indices_side_by_side(index_bars, ["week_start"], "return_pct")
     return returns.join(broadcast_calendar(indices), "week_start", "left").select(
         *REPORT_KEY,
-        _compounded("return_pct").alias("growth"),
-        *(_compounded(index).alias(f"{index}_growth") for index in INDICES),
+        compounded("return_pct").alias("growth"),
+        *(compounded(index).alias(f"{index}_growth") for index in INDICES),
     )
 
 
 def portfolio_drawdowns(returns: DataFrame) -> DataFrame:
     """Each portfolio's deepest fall from an earlier peak of its growth, and its worst week."""
     return (
-        returns.withColumn("growth", _compounded("return_pct"))
+        returns.withColumn("growth", compounded("return_pct"))
         .withColumn("peak", F.greatest(F.max("growth").over(_weeks_so_far()), F.lit(1.0)))
         .groupBy("portfolio_id")
         .agg(
@@ -125,6 +125,11 @@ def approx_return_quantiles(returns: DataFrame, percentiles: Sequence[int] = PER
     )
 
 
+def compounded(return_pct: str, *by: str) -> Column:
+    """What one unit has grown to by each week of a portfolio, separately for the values of `by`."""
+    return finite(F.product(1 + or_zero(return_pct) / 100).over(_weeks_so_far(*by)))
+
+
 def _against_indices(returns: DataFrame, index_bars: DataFrame) -> DataFrame:
     """One row per portfolio, week and index with a known return in that week."""
     indices = index_bars.select(
@@ -136,7 +141,3 @@ def _against_indices(returns: DataFrame, index_bars: DataFrame) -> DataFrame:
 def _weeks_so_far(*by: str) -> WindowSpec:
     weeks = Window.partitionBy("portfolio_id", *by).orderBy("week_start")
     return weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _compounded(return_pct: str) -> Column:
-    return finite(F.product(1 + or_zero(return_pct) / 100).over(_weeks_so_far()))

@@ -1,12 +1,12 @@
 """Ranks, best and worst lists, and running totals over groups too large for one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
-from lotwise.operators.skew import hot_keys
+from lotwise.operators.skew import hot_keys, join_lookup
 from lotwise.workspace import materialize
 
 MOVERS = 3
@@ -24,6 +24,19 @@ def rank_by_return(rows: DataFrame, group: Sequence[str], ties: Sequence[str], s
     return rows.withColumn("rank", F.row_number().over(best_first(group, ties)))
 
 
+def rank_from_both_ends(rows: DataFrame, group: Sequence[str], ties: Sequence[str], split: bool = False) -> DataFrame:
+    """The rows with a known return, with their `rank` and their `rank_from_end`, both from one sort."""
+    known = rows.where(F.col("return_pct").isNotNull())
+    if split:
+        ranked = rank_by_return(known, group, ties, split)
+        ranked = join_lookup(ranked, ranked.groupBy(*group).agg(F.count("*").alias("_size")), group)
+    else:
+        order = best_first(group, ties)
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = known.withColumns({"rank": F.row_number().over(order), "_size": F.count("*").over(whole)})
+    return ranked.withColumn("rank_from_end", (F.col("_size") - F.col("rank") + 1).cast("int")).drop("_size")
+
+
 def count_best_first(
     rows: DataFrame, group: Sequence[str], ties: Sequence[str], conditions: Mapping[str, Column]
 ) -> DataFrame:
@@ -46,6 +59,22 @@ def top_losers(rows: DataFrame, group: Sequence[str], ties: Sequence[str], n: in
     return ranked.where(F.col("rank") <= n)
 
 
+def movers(
+    rows: DataFrame, group: Sequence[str], ties: Sequence[str], n: int = MOVERS, split: bool = False
+) -> DataFrame:
+    """The rows of `top_gainers` and of `top_losers`, with their `side`.
+
+    A group that lies in one task gives both ends of a single sort. With `split`, each side is cut by itself instead,
+    because only then do the tasks that share a group pass on no more than their own `n`.
+    """
+    if split:
+        gainers, losers = top_gainers(rows, group, ties, n), top_losers(rows, group, ties, n)
+        return gainers.withColumn("side", F.lit("gainer")).union(losers.withColumn("side", F.lit("loser")))
+    sides = F.stack(F.lit(2), "rank", F.lit("gainer"), "rank_from_end", F.lit("loser")).alias("rank", "side")
+    ends = rank_from_both_ends(rows, group, ties).where(F.least("rank", "rank_from_end") <= n)
+    return ends.select(*rows.columns, sides).where(F.col("rank") <= n)
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:
@@ -56,16 +85,21 @@ def running_totals(
     gathered in earlier ranges. End `order` with a column that tells rows apart, so that ties can be cut too.
     Finding the ranges reads `rows` once more; materialize them first if they are costly.
     """
-    cut, in_range = _cut_into_ranges(rows, group, order, F.sum, totals)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: or_zero(name) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return cut.withColumns(sums).drop("_range")
-
+    cut = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    piece = [*group, "_range"]
 
-def with_previous(rows: DataFrame, group: Sequence[str], column: str, ties: Sequence[str]) -> DataFrame:
-    """Add `previous`, the value before this row's when a group is sorted by `column`. Ranges split a large group."""
-    cut, in_range = _cut_into_ranges(rows, group, [column, *ties], F.max, {"previous": column})
-    return cut.withColumn("previous", F.coalesce(F.lag(column).over(in_range), "previous")).drop("_range")
+    pieces = cut.groupBy(*piece).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(
+        *piece,
+        F.count("*").over(earlier).alias("_earlier"),
+        *(F.sum(name).over(earlier).alias(name) for name in totals),
+    )
+    # Only the first group of a range can have begun in an earlier one: at most one row per range is left.
+    carried = F.broadcast(carried.where(F.col("_earlier") > 0).drop("_earlier"))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: or_zero(name) + F.sum(column).over(so_far) for name, column in totals.items()}
+    return cut.join(carried, piece, "left").withColumns(sums).drop("_range")
 
 
 def number_by_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
@@ -82,26 +116,3 @@ def number_by_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> D
 def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `place`, counting all rows from 1 along `order`, without bringing them into one task."""
     return running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, {"place": "_one"}).drop("_one")
-
-
-def _cut_into_ranges(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    combine: Callable[[str], Column],
-    carried_columns: Mapping[str, str],
-) -> tuple[DataFrame, WindowSpec]:
-    """The rows with what `combine` makes of their group's earlier ranges, and the window of a group in one range."""
-    cut = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    piece = [*group, "_range"]
-
-    pieces = cut.groupBy(*piece).agg(*(combine(column).alias(name) for name, column in carried_columns.items()))
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(
-        *piece,
-        F.count("*").over(earlier).alias("_earlier"),
-        *(combine(name).over(earlier).alias(name) for name in carried_columns),
-    )
-    # Only the first group of a range can have begun in an earlier one: at most one row per range is left.
-    carried = F.broadcast(carried.where(F.col("_earlier") > 0).drop("_earlier"))
-    return cut.join(carried, piece, "left"), Window.partitionBy(*piece).orderBy(*order)

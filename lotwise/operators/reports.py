@@ -17,7 +17,7 @@ from lotwise.operators.bars import by_ticker
 from lotwise.operators.calendar import broadcast_calendar
 from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
-from lotwise.operators.ranking import MOVERS, best_first, count_best_first, rank_by_return, top_gainers, top_losers
+from lotwise.operators.ranking import MOVERS, best_first, count_best_first, movers, rank_by_return
 from lotwise.operators.valuation import REPORT_KEY, position_value, weekly_market
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
@@ -108,14 +108,10 @@ def dividends_report(holdings: PricedHoldings) -> DataFrame:
 
 
 def movers_report(holdings: PricedHoldings, n: int = MOVERS) -> DataFrame:
-    """The `n` best and `n` worst priced holdings. Tasks pass on only their own; the sides of a short list overlap."""
-    gainers = holdings.apply(lambda rows, _: top_gainers(rows, REPORT_KEY, HOLDING, n))
-    losers = holdings.apply(lambda rows, _: top_losers(rows, REPORT_KEY, HOLDING, n))
-    return (
-        gainers.withColumn("side", F.lit("gainer"))
-        .union(losers.withColumn("side", F.lit("loser")))
-        .select(*REPORT_KEY, "side", "rank", *HOLDING, "return_pct", classify_return("return_pct").alias("trend"))
-    )
+    """The `n` best and `n` worst priced holdings, whatever their sign. The sides of a short list overlap."""
+    listed = holdings.apply(lambda rows, split: movers(rows, REPORT_KEY, HOLDING, n, split))
+    trend = classify_return("return_pct").alias("trend")
+    return listed.select(*REPORT_KEY, "side", "rank", *HOLDING, "return_pct", trend)
 
 
 def holdings_collapsed_by_value(positions: DataFrame, bars: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import reporting
-from lotwise.operators import coverage, rendering, reports, requests, valuation
+from lotwise.operators import backtest, coverage, rendering, reports, requests, valuation
 from lotwise.operators.bars import quotes_in_window
+from lotwise.operators.ranking import MOVERS
 from lotwise.operators.valuation import REPORT_KEY
 from lotwise.plans import PERIOD_END, PERIOD_START, RUN_DATE, SENDER
 from lotwise.plans.inputs import (
@@ -67,9 +68,18 @@ def benchmark_summary(spark: SparkSession, data_dir: str, start: Bound = None, e
     return reports.benchmark_summary(*returns_and_index_bars(spark, data_dir, start, end))
 
 
-def movers_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+def movers_report(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, top: int = MOVERS
+) -> DataFrame:
     """Each portfolio's three best and three worst holdings of every week."""
-    return reports.movers_report(reports.priced_holdings(*positions_and_bars(spark, data_dir, start, end)))
+    return reports.movers_report(reports.priced_holdings(*positions_and_bars(spark, data_dir, start, end)), top)
+
+
+def movers_backtest(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, top: int = MOVERS
+) -> DataFrame:
+    """What buying each week's listed gainers or losers earned in the next, against buying all holdings."""
+    return backtest.movers_backtest(*positions_and_bars(spark, data_dir, start, end), top)
 
 
 def holdings_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:

@@ -60,6 +60,21 @@ MOVERS_REPORT_SQL = f"WITH {HOLDINGS} {_MOVERS}"
 HOLDINGS_REPORT_SQL = f"WITH {HOLDINGS} {_LISTING}"
 DIVIDENDS_REPORT_SQL = f"WITH {HOLDINGS} {_PAYERS}"
 
+MOVERS_BACKTEST_SQL = f"""
+WITH {HOLDINGS},
+picks AS (
+    SELECT portfolio_id, side AS strategy, week_start + 7 AS week_start, ticker || '.SA' AS symbol FROM ({_MOVERS})
+    UNION
+    SELECT portfolio_id, 'all', week_start + 7, ticker || '.SA' FROM holdings WHERE move IS NOT NULL
+)
+SELECT *, product(1 + return_pct / 100) OVER (PARTITION BY portfolio_id, strategy ORDER BY week_start) AS growth
+FROM (
+    SELECT portfolio_id, strategy, week_start, count(*) AS picks, count(*) - count(move) AS unpriced,
+           if(abs(avg(coalesce(move, 0))) <= 1e-9, 0, avg(coalesce(move, 0))) AS return_pct
+    FROM picks LEFT JOIN bars USING (symbol, week_start) WHERE week_start IN (SELECT week_start FROM bars)
+    GROUP BY portfolio_id, strategy, week_start
+)"""
+
 REPORT_TABLE_ROWS_SQL = f"""
 WITH {HOLDINGS},
 lines AS (

@@ -11,6 +11,7 @@ from lotwise.operators.bars import quotes_in_window, weekly_bars
 from lotwise.operators.copies import duplicate_portfolios
 from lotwise.operators.market import BROADCAST_LIMIT, Market
 from lotwise.operators.ranking import top_gainers
+from lotwise.operators.risk import capped_weights
 from lotwise.operators.valuation import portfolio_returns, position_weights
 from lotwise.plans import reports, steps
 from lotwise.plans.catalog import equivalent_sql
@@ -55,13 +56,30 @@ def test_a_weekly_run_scans_only_its_days_and_columns(spark, settings, sample_di
     assert "volume" not in plan and plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("query", [reports.benchmark_summary, reports.movers_report, steps.render_report])
+@pytest.mark.parametrize(
+    "query", [reports.benchmark_summary, reports.movers_report, reports.movers_backtest, steps.render_report]
+)
 def test_reports_stay_in_the_jvm_and_never_shuffle_multiplied_rows(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
     assert not re.search(r"hashpartitioning\(portfolio_id\S+ week_start", plan)
 
 
+@pytest.mark.parametrize("query", [reports.movers_report, reports.movers_backtest])
+def test_both_sides_of_the_movers_come_from_one_join_and_one_sort(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert [len(re.findall(step, plan)) for step in ("FileScan", "Join ", r"Sort \[.*return_pct")] == [1, 1, 1]
+
+
+def test_the_holdings_of_a_huge_portfolio_are_capped_by_many_tasks(settings, lopsided_lots):
+    settings(MINIATURE)
+    owner = "if(ticker = 'HOT', 0, portfolio_id) AS portfolio_id"
+    values = lopsided_lots.selectExpr(owner, "md5(string(portfolio_id)) AS ticker", "1d + portfolio_id AS value")
+    rows = capped_weights(materialize(values)).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    huge = rows.query("portfolio_id == 0")
+    assert huge.capped_weight.sum() == pytest.approx(1) and huge.task.value_counts(normalize=True).max() <= 0.51
+
+
 def test_a_market_is_broadcast_only_within_its_limit(spark, settings, plan_of):
     settings({BROADCAST_LIMIT: "100000"})
     short, long = (spark.range(100).select(F.repeat(F.lit("x"), length).alias("ticker")) for length in (5, 5000))
@@ -136,6 +154,18 @@ def test_a_huge_portfolio_is_ranked_across_tasks(spark, settings, monkeypatch, p
         assert len(re.findall("WindowGroupLimit.*Partial", plan_of(result))) == 2
 
 
+def test_a_huge_portfolio_is_backtested_across_tasks(spark, settings, monkeypatch, plan_of, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    bars = [(f"T{n}.SA", 10 * (n % 50 != w), 5 + n * w % 90, 0, day(7 * w)) for n in range(300) for w in (1, 2, 3)]
+    quotes = [row for bar in bars for row in week_of_quotes(*bar)]
+    lots = [(0, f"T{n}", kind, 1) for n in range(300) for kind in ("FII", "ETF")[: 1 + n % 2]] + [(1, "T7", "FII", 1)]
+    data_dir = write_tables(tmp_path, positions=lots, daily_quotes=quotes)
+    result = reports.movers_backtest(spark, data_dir)
+    assert "Union" in plan_of(result)
+    assert_same_rows(result, run_sql(equivalent_sql(reports.movers_backtest), data_dir))
+
+
 @pytest.mark.parametrize(
     "query", [*RANKED[:2], reports.movers_report, reports.enrich_positions, reports.benchmark_summary]
 )
