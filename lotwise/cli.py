@@ -25,6 +25,7 @@ JOBS = {
     "catch-up": reporting.run_catch_up,
     "period-tables": reporting.store_period_tables,
     "store-values": reporting.store_portfolio_values,
+    "close-months": reporting.close_months,
     "import-workbooks": holdings.import_workbooks,
     "load-exports": holdings.load_exports,
     "replace-snapshots": holdings.replace_snapshots,
@@ -58,8 +59,9 @@ OPTIONS = {
     "workbook_dir": {"help": "folder of <portfolio_id>.xlsx files, to read instead of the uploads table"},
     "merged": {"action": "store_true", "help": "use the results of replace-snapshots and merge-feed, if any"},
     "held_only": {"action": "store_true", "help": "build bars for held symbols only, which suits a small book"},
-    "start": {"type": date.fromisoformat, "help": "first day of the quotes that a report table covers"},
-    "end": {"type": date.fromisoformat, "help": "last day of the quotes that a report table covers"},
+    "start": {"type": date.fromisoformat, "help": "first day of the period to cover"},
+    "end": {"type": date.fromisoformat, "help": "last day of the period to cover"},
+    "top": {"type": int, "help": "how many gainers and how many losers to list or to buy"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files to take into one batch"},
 }
@@ -110,6 +112,7 @@ def _query(
     as_of: date | None,
     start: date | None,
     end: date | None,
+    top: int | None,
     save_to: str | None,
 ) -> None:
     """Run a named query, and save its result or show its first rows."""
@@ -117,12 +120,13 @@ def _query(
     accepted = inspect.signature(query).parameters
     if as_of and "start" in accepted:
         as_of, start, end = None, start or as_of - timedelta(WINDOW_DAYS), end or as_of - timedelta(1)
-    dates = {option: day for option, day in {"run_date": as_of, "start": start, "end": end}.items() if day}
-    if refused := [option.replace("_", " ") for option in dates if option not in accepted]:
+    given = {"run_date": as_of, "start": start, "end": end, "top": top}
+    options = {option: value for option, value in given.items() if value is not None}
+    if refused := [option.replace("_", " ") for option in options if option not in accepted]:
         raise SystemExit(f"{name} takes no {' or '.join(refused)}")
     if start or end:
-        dates |= {"start": start, "end": end}
-    result = query(spark, data_dir, **dates)
+        options |= {"start": start, "end": end}
+    result = query(spark, data_dir, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -53,6 +53,12 @@ class Outputs:
             "portfolio_id",
             gather_weeks=False,
         )
+        self.monthly_statements = keyed(
+            "monthly_statements",
+            "portfolio_id BIGINT, month_start DATE, opening_value DOUBLE, purchases DOUBLE, sales DOUBLE, "
+            "market_gain DOUBLE, closing_value DOUBLE, dividend_cash DOUBLE",
+            "month_start",
+        )
 
         self.weekly_bars = weekly("weekly_bars", f"symbol STRING, week_start DATE, {BAR}, days INT", "symbol")
         self.clean_quotes = weekly("clean_quotes", f"{QUOTE}, week_start DATE", "symbol", "trade_date")

@@ -31,19 +31,21 @@ from lotwise.operators.bars import (
     quotes_between,
     quotes_in_window,
     quotes_of_held,
+    scan_benchmark_quotes,
     weekly_bars,
 )
 from lotwise.operators.calendar import distinct_weeks, weeks_frame
-from lotwise.operators.exports import LOT_HEADERS, latest_uploads, workbook_lots
+from lotwise.operators.exports import LOT_HEADERS, latest_uploads, typed_lots, workbook_lots
 from lotwise.operators.holdings import clean_lots, merge_lots
 from lotwise.operators.market import TICKER_WEEK
+from lotwise.operators.month_end import monthly_statements
 from lotwise.operators.rendering import CONTENT_TYPE, SUBJECT, render_report
 from lotwise.operators.reports import PricedHoldings, report_lines
 from lotwise.operators.skew import spread_over_cores
 from lotwise.operators.valuation import portfolio_values, weekly_market
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WeeklyTable
-from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS, InputTable
+from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS, SHEET_ROWS, InputTable
 from lotwise.sources.workbooks import scan_workbooks
 from lotwise.workspace import materialize
 
@@ -131,24 +133,46 @@ def store_period_tables(
     """Write the enriched lots and the five report tables of every portfolio for each week of a period.
 
     Both days are inclusive, and a missing one is open. Only the period's quotes of held symbols and of the indices are
-    used, so its first and last week may not be a `whole_week`. The weeks with quotes are replaced and others are kept,
-    but part of a week never replaces a stored whole one. Returns the report tables of these weeks as stored.
+    used, so its first and last week may not be a `whole_week`. The weeks with such quotes are replaced and others are
+    kept, but part of a week never replaces a stored whole one. Returns the report tables of these weeks as stored.
     """
     outputs = Outputs(spark, output_dir)
     positions = _read(POSITIONS, data_dir, outputs.holdings, merged)
     quotes = quotes_between(_read(DAILY_QUOTES, data_dir, outputs.quote_history, merged), start, end)
-    market = weekly_market(weekly_bars(quotes_of_held(quotes, positions)), "dividends")
+    held_quotes = quotes_of_held(quotes, materialize(positions.select("ticker").distinct()))
+    market = weekly_market(weekly_bars(held_quotes), "dividends")
     lots = market.join(spread_over_cores(clean_lots(positions)))
     lines = report_lines(PricedHoldings.of(merge_lots(positions, "asset_type"), market), index_bars(quotes))
 
     whole_week = is_whole_week("week_start", start, end)
-    weeks = dict(quoted_weeks(quotes).select("week_start", whole_week).collect())
+    covered = quoted_weeks(held_quotes.unionByName(scan_benchmark_quotes(quotes)))
+    weeks = dict(covered.select("week_start", whole_week).collect())
     _replace_but_keep_whole(outputs.period_lots, lots.withColumn("whole_week", whole_week), weeks)
     tables = lines.withColumnRenamed("percent", "value_pct").withColumn("whole_week", whole_week)
     _replace_but_keep_whole(outputs.period_tables, tables, weeks)
     return outputs.period_tables.read(weeks)
 
 
+def close_months(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    merged: bool = False,
+) -> DataFrame:
+    """Write every portfolio's monthly statements, from its dated exports.
+
+    `start` and `end` are any days of the first and the last month to close. The months for which the run has
+    statements are replaced whole, all at once, and others are kept. Returns all stored statements.
+    """
+    outputs = Outputs(spark, output_dir)
+    lots = materialize(typed_lots(SHEET_ROWS.read(spark, data_dir)).drop("asset_type", "row_no"))
+    quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged)
+    outputs.monthly_statements.upsert(monthly_statements(lots, quotes, start, end))
+    return outputs.monthly_statements.read()
+
+
 def as_messages(reports: DataFrame, sender: str, subject: str = SUBJECT) -> DataFrame:
     """Put rendered, addressed reports in their envelopes."""
     if not sender:

@@ -134,3 +134,56 @@ SELECT portfolio_id, ticker, held AS quantity, {ratio("cost", "held")} AS averag
        if(abs(held * price - cost) < 1e-9 * bought, 0, held * price - cost) AS unrealised_gain
 FROM books JOIN prices ON symbol = ticker || '.SA' WHERE bought > 0
 QUALIFY step = max(step) OVER (PARTITION BY portfolio_id, ticker)"""
+
+MONTHLY_STATEMENTS_SQL = f"""
+WITH {EXPORTS}, {CLOSES},
+months AS (
+    SELECT date_trunc('month', trade_date)::DATE AS month_start FROM daily_quotes
+    UNION SELECT date_trunc('month', export_date)::DATE FROM exports
+),
+amounts AS MATERIALIZED (
+    SELECT portfolio_id, ticker || '.SA' AS symbol, export_date, coalesce(next_date, DATE '9999-12-31') AS next_date,
+           coalesce(round(sum(quantity), 6), 0) AS amount
+    FROM exports
+    JOIN (SELECT DISTINCT portfolio_id, ticker FROM export_lots SEMI JOIN prices ON symbol = ticker || '.SA')
+        USING (portfolio_id)
+    LEFT JOIN export_lots USING (portfolio_id, export_date, ticker)
+    GROUP BY ALL
+),
+events AS (
+    SELECT portfolio_id, symbol, export_date AS day, 'trade' AS kind,
+           amount - lag(amount, 1, 0) OVER (PARTITION BY portfolio_id, symbol ORDER BY export_date) AS units
+    FROM amounts
+    UNION ALL
+    SELECT portfolio_id, symbol, last_day(month_start), 'close', amount
+    FROM amounts JOIN months ON last_day(month_start) >= export_date AND last_day(month_start) < next_date
+),
+entries AS (
+    SELECT portfolio_id, day, kind,
+           units * coalesce(arg_max(close, trade_date) FILTER (trade_date <= day), arg_min(close, trade_date)) AS cash
+    FROM events JOIN closes USING (symbol) GROUP BY portfolio_id, symbol, day, kind, units
+    UNION ALL
+    SELECT portfolio_id, trade_date, 'dividend', amount * dividends
+    FROM amounts JOIN (SELECT DISTINCT symbol, trade_date, dividends FROM daily_quotes) USING (symbol)
+    WHERE isodow(trade_date) <= 5 AND isfinite(dividends) AND dividends > 0
+      AND trade_date - 1 >= export_date AND trade_date - 1 < next_date
+),
+sums AS (
+    SELECT portfolio_id, month_start, coalesce(sum(cash) FILTER (kind = 'trade' AND cash > 0), 0) AS purchases,
+           coalesce(sum(-cash) FILTER (kind = 'trade' AND cash < 0), 0) AS sales,
+           coalesce(sum(cash) FILTER (kind = 'close'), 0) AS closing_value,
+           coalesce(sum(cash) FILTER (kind = 'dividend'), 0) AS dividend_cash
+    FROM (SELECT DISTINCT portfolio_id, month_start FROM exports JOIN months ON last_day(month_start) >= export_date)
+    LEFT JOIN (SELECT *, date_trunc('month', day)::DATE AS month_start FROM entries) USING (portfolio_id, month_start)
+    GROUP BY portfolio_id, month_start
+),
+opened AS (
+    SELECT *, lag(closing_value, 1, 0) OVER (PARTITION BY portfolio_id ORDER BY month_start) AS opening_value,
+           closing_value - opening_value - purchases + sales AS gain
+    FROM sums
+)
+SELECT portfolio_id, month_start, opening_value, purchases, sales,
+       if(abs(gain) < 1e-9 * greatest(abs(closing_value), abs(opening_value), purchases, sales), 0, gain)
+           AS market_gain,
+       closing_value, dividend_cash
+FROM opened"""

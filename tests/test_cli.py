@@ -48,6 +48,13 @@ def test_a_report_table_takes_a_period_or_a_run_date(data_dir, capsys):
         assert shown in capsys.readouterr().out
 
 
+def test_only_the_movers_take_the_length_of_their_lists(data_dir, capsys):
+    cli.main(["query", "movers_report", "--data-dir", data_dir, "--top", "1"])
+    assert "gainer" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no top"):
+        cli.main(["query", "holdings_report", "--data-dir", data_dir, "--top", "1"])
+
+
 def test_a_missing_column_ends_with_a_plain_message(spark, tmp_path, data_dir, capsys):
     runs = frame(spark, "report_runs", [(1, 1, moment(0))])
     runs.drop("requested_at").write.parquet(f"{data_dir}/report_runs.parquet")

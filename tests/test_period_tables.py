@@ -37,3 +37,13 @@ def test_part_of_a_week_never_replaces_the_whole(store):
     assert store(day(-5), day(2)) == whole
     assert store(day(-7), day(2)) == whole
     assert store(day(-2), day(-1)) == whole
+
+
+def test_a_quote_that_nobody_holds_does_not_cost_its_week(spark, tmp_path, store):
+    store()
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    before = [rows_of(table.read()) for table in (outputs.period_tables, outputs.period_lots)]
+    quotes = [*week_of_quotes("A.SA", 10, 12), quote("UNHELD.SA", day(-7), 5)]
+    rerun = write_tables(tmp_path / "rerun", positions=[(1, "A", "FII", 1)] * 2, daily_quotes=quotes)
+    store_period_tables(spark, rerun, str(tmp_path / "out"))
+    assert [rows_of(table.read()) for table in (outputs.period_tables, outputs.period_lots)] == before
