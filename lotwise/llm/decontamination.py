@@ -17,14 +17,16 @@ from lotwise.llm.bloom import BloomFilter, without_rare_keys
 from lotwise.llm.templates import NAME, WORD, Canonicaliser, Template
 from lotwise.llm.window_matches import matching_windows
 from lotwise.llm.words import hash_windows, offsets_of
+from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
 WINDOW_TOKENS = 8
 MIN_TOKENS = 13
 MIN_COVERAGE = 0.5
 
-# A shorter item occurs in harmless text by chance.
-MIN_ITEM_TOKENS = 5
+# A template with fewer tokens or a greater share of slots would fit harmless text, so its values must match as well.
+MIN_TEMPLATE_TOKENS = 5
+MAX_SLOT_SHARE = 0.75
 
 WINDOWS = (
     "reading INT, hash BIGINT, size INT, place BIGINT, length BIGINT, start BIGINT, end BIGINT, "
@@ -36,7 +38,7 @@ FINDINGS = ("item_id", "match_kind", "coverage", "match_start", "match_end")
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Add `contaminated` and the findings of `find_leaks`, which are null for a clean document."""
     columns = Passthrough(docs, "doc_id", "text")
-    judged = with_row_key(columns.rows).join(find_leaks(columns.rows, benchmark, **options), "row_key", "left")
+    judged = join_lookup(with_row_key(columns.rows), find_leaks(columns.rows, benchmark, **options), "row_key", "left")
     return columns.restore(judged.withColumn("contaminated", F.isnotnull("match_kind")), "contaminated", *FINDINGS)
 
 
@@ -64,9 +66,9 @@ def find_leaks(
       `max_conflicts`, where a conflict is a value replaced in two ways, or two names replaced by the same one.
 
     The best match covers most of its item, and ties go to the smaller `item_id`. Start and end count characters
-    from 0, the end exclusive. Null and empty texts are clean. Items with under `MIN_ITEM_TOKENS` tokens match nothing,
-    and copies of an item count as the first. A part that many items share is also judged by itself, as a part of the
-    shortest of them. Each row is judged by its own text, whatever its id.
+    from 0, the end exclusive. An item of under `MIN_TEMPLATE_TOKENS` tokens, and a stretch of nearly nothing but slots,
+    match only as they stand; so an item of one word flags every text with that word. Copies of an item count as the
+    first. Texts and items without letters or digits match nothing. Each row is judged by its own text, whatever its id.
     """
     rows = with_row_key(docs.select("doc_id", "text"))
     item_windows = _item_windows(benchmark, window)
@@ -85,21 +87,19 @@ def find_leaks(
         alignments.withColumn("match_kind", kind)
         .where(F.col("match_kind").isNotNull())
         .groupBy("row_key")
-        .agg(F.min(F.struct((-F.col("coverage")).alias("order"), *FINDINGS)).alias("best"))
+        .agg(F.min(F.struct((-F.col("coverage")).alias("order"), "item", *FINDINGS)).alias("best"))
         .select("row_key", "best.*")
-        .drop("order")
+        .drop("order", "item")
     )
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each distinct item; a short item is one window. Those that are nearly all slots fit any list."""
+    """The windows of each distinct item; a short item is one window."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"), F.lit(False).alias("is_stem"))
-    sizes = list(range(min(MIN_ITEM_TOKENS, window), window + 1))
+    item, sizes = F.struct("item_id", F.xxhash64("text").alias("text_hash")), list(range(1, window + 1))
     return materialize(
         _windows(items.withColumn("item", item), "item", sizes, lambda hashes: np.arange(len(hashes)))
-        .where((F.col("size") == F.least("length", F.lit(window))) & (F.col("length") >= MIN_ITEM_TOKENS))
-        .where(4 * F.array_size("slot_kinds") <= 3 * F.col("size"))
+        .where(F.col("size") == F.least("length", F.lit(window)))
         .withColumnsRenamed({"place": "item_place", "length": "item_length", "slot_values": "item_values"})
         .drop("start", "end")
     )
@@ -149,9 +149,8 @@ def _windows(rows: DataFrame, key: str, sizes: list[int], choose: Callable[[np.n
         canonicaliser = Canonicaliser()
         for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
             for reading, template in enumerate(canonicaliser.readings(chunk["text"])):
-                tokens = template.hashes()
                 for size in sizes:
-                    firsts, hashes = hash_windows(tokens, template.bounds, size)
+                    firsts, hashes = _hashed_windows(template, size)
                     chosen = choose(hashes)
                     text, details = _describe(template, firsts[chosen], size)
                     origin = {key: chunk[key].take(text), "reading": np.full(len(text), reading, np.int32)}
@@ -160,6 +159,18 @@ def _windows(rows: DataFrame, key: str, sizes: list[int], choose: Callable[[np.n
     return rows.select(key, "text").mapInArrow(windows, f"{rows.select(key).schema.toDDL()}, {WINDOWS}")
 
 
+def _hashed_windows(template: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's first token, and the hash of its template or, if that says too little, of its values."""
+    if size < MIN_TEMPLATE_TOKENS:
+        return hash_windows(template.values + template.kinds.astype(np.uint64), template.bounds, size)
+    firsts, hashes = hash_windows(template.hashes(), template.bounds, size)
+    slots = offsets_of(template.kinds != WORD)
+    vague = np.flatnonzero(slots[firsts + size] - slots[firsts] > MAX_SLOT_SHARE * size)
+    values = template.values[firsts[vague, None] + np.arange(size)].ravel()
+    hashes[vague] ^= hash_windows(values, np.arange(len(vague) + 1) * size, size)[1]
+    return firsts, hashes
+
+
 def _describe(template: Template, firsts: np.ndarray, size: int) -> tuple[np.ndarray, dict]:
     """The text of each window that starts at the tokens `firsts`, and its position and slots."""
     text = template.bounds.searchsorted(firsts, "right") - 1

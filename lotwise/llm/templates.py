@@ -42,6 +42,9 @@ OPENERS = """
 # These change with the person's name, so they all count as one word.
 PRONOUNS = "he she him her his hers himself herself"
 
+# Signs of arithmetic. Between two figures they are words, which gives a sum a template.
+OPERATORS = "+-*/^=<>×÷−"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -59,7 +62,7 @@ class Template:
 
 
 class Canonicaliser:
-    """Reads texts as templates. Case and punctuation are dropped."""
+    """Reads texts as templates. Case and punctuation are dropped, and unspaced scripts are read by character."""
 
     def __init__(self):
         lists = {OPENER: OPENERS, NUMBER: NUMBER_WORDS, UNIT: UNIT_NAMES, UNIT_SYMBOL: UNIT_SYMBOLS}
@@ -74,7 +77,7 @@ class Canonicaliser:
     def readings(self, texts: pa.Array) -> tuple[Template, Template]:
         """The texts with their capitalised words as names, and as plain words, which survives any change of case."""
         characters = Characters.of(texts)
-        words, starts, ends = characters.folded_words()
+        words, starts, ends = characters.folded_words(np.append(characters.unspaced(), _operators(characters)))
         values, kinds = words.hashes(), np.zeros(len(starts), np.int8)
         listed, entry = self._listed.find(values)
         kinds[listed], values[listed] = self._kinds[entry], self._values[entry]
@@ -88,16 +91,42 @@ class Canonicaliser:
         is_name = is_capital & ((kinds == WORD) | (kinds == UNIT_SYMBOL))
         kinds[kinds > UNIT] = WORD
 
+        continues_number, continues_name = _continuations(characters, starts, ends, kinds == NUMBER, is_name)
         starts, ends = starts - characters.offsets[text], ends - characters.offsets[text]
         with_names = Template(np.where(is_name, np.int8(NAME), kinds), values, starts, ends, words.bounds)
-        return _join_parts(with_names), _join_parts(Template(kinds, values, starts, ends, words.bounds))
-
-
-def _join_parts(parts: Template) -> Template:
-    """Make one slot of "1,250.5", "twenty-five" or "Mary Ann": parts of one kind with one character between."""
-    continues = np.zeros(len(parts.kinds) + 1, bool)
-    continues[1:-1] = (parts.kinds[1:] == parts.kinds[:-1]) & (parts.starts[1:] - parts.ends[:-1] == 1)
-    continues[:-1] &= (parts.kinds == NUMBER) | (parts.kinds == NAME)
+        plain = Template(kinds, values, starts, ends, words.bounds)
+        return _join_parts(with_names, continues_number | continues_name), _join_parts(plain, continues_number)
+
+
+def _operators(characters: Characters) -> np.ndarray:
+    """The places of the `OPERATORS` whose nearest letter or digit on both sides, within their text, is a digit."""
+    signs = np.flatnonzero(characters.table(OPERATORS.__contains__, bool).take(characters.codes))
+    if not len(signs):
+        return signs
+    is_stop = characters.table(str.isalnum, bool).take(characters.codes)
+    is_stop[characters.offsets - 1] = True
+    stops, is_digit = np.flatnonzero(is_stop), characters.table(str.isdecimal, bool)
+    after = stops.searchsorted(signs)
+    return signs[is_digit[characters.codes[stops[after - 1]]] & is_digit[characters.codes[stops[after]]]]
+
+
+def _continuations(
+    characters: Characters, starts: np.ndarray, ends: np.ndarray, is_number: np.ndarray, is_name: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which words go on with a number, as in "1,250.5", "twenty-five" or "3 million", and which with a name.
+
+    Figures with a space between them stay apart: they are a list.
+    """
+    gap, before = starts - np.roll(ends, 1), characters.codes[starts - 1]
+    is_figure = characters.table(str.isdecimal, bool).take(characters.codes[starts])
+    joins_figure, joins_word = (characters.table(marks.__contains__, bool).take(before) for marks in (".,:", " -"))
+    is_attached = (gap == 0) | (gap == 1) & np.where(is_figure, joins_figure, joins_word)
+    return is_number & np.roll(is_number, 1) & is_attached, is_name & np.roll(is_name, 1) & (gap == 1)
+
+
+def _join_parts(parts: Template, continues: np.ndarray) -> Template:
+    """Make one slot of a part and those that continue it."""
+    continues = np.append(continues, False)
     continues[parts.bounds] = False
     edges, later = np.flatnonzero(~continues), np.flatnonzero(continues)
     firsts, token = edges[:-1], later - np.arange(1, len(later) + 1)

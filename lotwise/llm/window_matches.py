@@ -1,19 +1,21 @@
 """Joining the template windows of documents to those of benchmark items, without pairing all holders of a phrase.
 
 Thousands of items may open with one instruction, or be one question with other numbers. Joining such a stock window
-to every item would pair them all with every document that quotes it. Instead:
+to every item would pair them all with every document that quotes it. So items with the same stock windows, at the same
+distances and with their slots repeating alike, form a family, ranked from its shortest item, the stem. Where a document
+has a family's windows, only these members are aligned with it:
 
-- Items with the same stock windows, at the same distances and with their slots repeating alike, form a family. These
-  windows are joined once, as the family's stem, under the name of its shortest item, which they cover best.
-- Another member is aligned only where a document has something that tells it from the stem: a window that is not
-  stock, or its own slot values. Its stock windows are then looked up at their places in that document.
+- those that the document singles out, by a window that is not stock or by slot values that the stem lacks;
+- the stem, which is copied there at least as far as any other member;
+- the first member that no window outside the stock singles out, which fits at least as well as any later such one.
 
-An alignment that is left out matches no better than the stem's, so no contaminated document is lost.
+Each of them is aligned in full, and no other can be the best match. So the findings are those of the plain join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.ranking import number_by_key
 from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
@@ -21,6 +23,7 @@ from lotwise.workspace import materialize
 MAX_PLAIN_HOLDERS = 16
 
 TEMPLATE = ["hash", "size", "reading"]
+ITEM = ["item", "reading"]
 
 
 def matching_windows(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -31,35 +34,63 @@ def matching_windows(doc_windows: DataFrame, item_windows: DataFrame) -> DataFra
 
     counted = materialize(join_lookup(item_windows, crowded, TEMPLATE, "left"))
     rare, stock = (counted.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
-    members = materialize(_beside_stems(stock))
-    stems = members.where(F.col("own.item") == F.col("stem.item")).select("stem.*")
-    stems = stems.withColumn("item", F.col("item").withField("is_stem", F.lit(True)))
-    refilled = members.where(F.col("own.item_values") != F.col("stem.item_values")).select("own.*")
+    members = materialize(number_by_key(materialize(_with_families(stock)), "family", ["item_length", "item"]))
+    stems = members.where(F.col("place") == 1).select("family", "offset", F.col("own").alias("stem"))
+    refilled = (
+        members.join(stems, "family")
+        .select(F.inline(F.arrays_zip("own", "stem")))
+        .where(F.col("own.item_values") != F.col("stem.item_values"))
+        .select("own.*", F.col("own.item_values").alias("slot_values"))
+    )
 
     doc_windows = materialize(doc_windows.distinct())
-    as_filled = doc_windows.join(refilled.withColumn("slot_values", F.col("item_values")), [*TEMPLATE, "slot_values"])
-    telling = doc_windows.join(rare, TEMPLATE).unionByName(as_filled)
-    completing = (
-        telling.select("row_key", "item", "reading", (F.col("place") - F.col("item_place")).alias("shift"))
+    by_rare_windows = materialize(doc_windows.join(rare, TEMPLATE))
+    singled_out = _alignments_of(by_rare_windows)
+    by_stock_windows = (
+        singled_out.union(_alignments_of(doc_windows.join(refilled, [*TEMPLATE, "slot_values"])))
+        .union(_stand_ins(doc_windows, stems, members.drop("own"), singled_out))
         .distinct()
-        .join(stock, ["item", "reading"])
+        .join(stock, ITEM)
         .withColumn("place", F.col("item_place") + F.col("shift"))
         .join(doc_windows, ["row_key", "place", *TEMPLATE])
-        .drop("shift")
     )
-    return telling.unionByName(completing).unionByName(doc_windows.join(stems, TEMPLATE))
+    return by_rare_windows.unionByName(by_stock_windows.drop("shift"))
 
 
-def _beside_stems(stock: DataFrame) -> DataFrame:
-    """Each stock window as `own`, with the corresponding window of its family's `stem`."""
+def _with_families(stock: DataFrame) -> DataFrame:
+    """Each item with its `own` stock windows, the `offset` of the first, and its `family`."""
     window = F.struct("item_place", *(name for name in stock.columns if name != "item_place"))
-    distances = F.transform("own.item_place", lambda place: place - F.col("own")[0]["item_place"])
+    distances = F.transform("own.item_place", lambda place: place - F.col("offset"))
     slot_pattern = F.transform("values", lambda value: F.array_position("values", value))
-    items = (
-        stock.groupBy("item", "reading", "item_length")
-        .agg(F.sort_array(F.collect_list(window)).alias("own"))
+    return (
+        stock.groupBy(*ITEM, "item_length")
+        .agg(F.sort_array(F.collect_list(window)).alias("own"), F.min("item_place").alias("offset"))
         .withColumn("values", F.flatten("own.item_values"))
         .withColumn("family", F.xxhash64("reading", "own.hash", distances, slot_pattern))
+        .drop("values")
+    )
+
+
+def _stand_ins(doc_windows: DataFrame, stems: DataFrame, members: DataFrame, singled_out: DataFrame) -> DataFrame:
+    """Wherever a document meets a family, the alignments of the stem and of the first member not `singled_out`."""
+    anchor = (F.col("shift") + F.col("offset")).alias("anchor")
+    met = doc_windows.join(stems.select("family", "offset", F.inline("stem")), TEMPLATE).withColumn("shift", _shift())
+    taken = singled_out.join(members, ITEM).select("row_key", "family", anchor, "place")
+    first_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.array_size("taken") + 1), "taken"))
+    return (
+        met.select("row_key", "family", anchor)
+        .unionByName(taken, allowMissingColumns=True)
+        .groupBy("row_key", "family", "anchor")
+        .agg(F.collect_set("place").alias("taken"))
+        .withColumn("place", F.explode(F.array(F.lit(1), first_free)))
+        .join(members, ["family", "place"])
+        .select("row_key", *ITEM, F.col("anchor") - F.col("offset"))
     )
-    stems = items.groupBy("family").agg(F.min_by("own", F.struct("item_length", "item")).alias("stem"))
-    return join_lookup(items, stems, "family").select(F.inline(F.arrays_zip("own", "stem")))
+
+
+def _alignments_of(matches: DataFrame) -> DataFrame:
+    return matches.select("row_key", *ITEM, _shift().alias("shift"))
+
+
+def _shift() -> Column:
+    return F.col("place") - F.col("item_place")

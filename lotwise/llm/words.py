@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words and hashing them, without making a Python object per word."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ SPACE = ord(" ")
 # Words are hashed eight bytes at a time, all in step. The few that are longer than this are hashed one by one.
 LONG_WORD_BYTES = 48
 
+# The Unicode blocks of Thai, Lao, Tibetan, Myanmar, Khmer, Japanese kana and Han ideographs.
+UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -62,10 +66,25 @@ class Characters:
         values[self.alphabet] = [function(chr(code)) for code in self.alphabet]
         return values
 
-    def folded_words(self) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The runs of letters and digits in lower case, and where each starts and ends among the characters."""
+    def unspaced(self) -> np.ndarray:
+        """The places of the letters and numerals of scripts that put no spaces between words."""
+        table = self.table(lambda c: c.isalnum() and not c.isdecimal() and bool(UNSPACED.match(c)), bool)
+        return np.flatnonzero(table.take(self.codes) if table.any() else [])
+
+    def folded_words(self, alone: np.ndarray | None = None) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The runs of letters and digits in lower case, and where each starts and ends among the characters.
+
+        The characters at the places `alone` are words by themselves, whatever they are.
+        """
         folded = self.table(lambda c: ord(c.lower()[0]) if c.isalnum() else SPACE, np.uint32).take(self.codes)
-        starts, ends = runs(folded != SPACE)
+        if alone is None or not len(alone):
+            starts, ends = runs(folded != SPACE)
+        else:
+            folded[alone] = SPACE
+            starts, ends = runs(folded != SPACE)
+            starts, ends = np.sort(np.append(starts, alone)), np.sort(np.append(ends, alone + 1))
+            folded[alone] = self.codes[alone]
+            folded = np.insert(folded, np.append(alone, alone + 1), SPACE)
         # These two letters have no capital of their own, so they would not survive a change of case.
         data = str(folded.data, "utf-32-le").replace("ß", "ss").replace("ς", "σ").encode()
         byte_runs = runs(np.frombuffer(data, np.uint8) != SPACE)

@@ -30,6 +30,13 @@ def test_folded_words_know_their_place_in_the_text(texts):
     assert list(map(len, spelt(words))) == [len(re.findall(r"[^\W_]+", text)) for text in texts]
 
 
+def test_unspaced_scripts_can_be_read_by_character():
+    characters = Characters.of(pa.array(["ab漢字12か。x", "한국 어"]))
+    words, starts, ends = characters.folded_words(characters.unspaced())
+    assert spelt(words) == [["ab", "漢", "字", "12", "か", "x"], ["한국", "어"]]
+    assert list(zip(starts, ends))[:6] == [(0, 2), (2, 3), (3, 4), (4, 6), (6, 7), (8, 9)]
+
+
 def test_folding_undoes_a_change_of_case():
     text = "Große École, οδός 12!"
     plain, shouted = spelt(Characters.of(pa.array([text, text.upper()])).folded_words()[0])
