@@ -25,8 +25,8 @@ LEVEL = 3
 # A long text would soon serve as its own dictionary, so every text is compressed in independent blocks.
 BLOCK_BYTES = 1024
 
-# The sample that zstandard advises for a dictionary, as a multiple of its size.
-SAMPLE_FACTOR = 100
+# With texts of a few kilobytes, this gives the hundredfold of a dictionary's size that zstandard advises.
+DICTIONARY_EXAMPLES = 4000
 
 # One example in this many calibrates instead of going into a dictionary.
 CALIBRATION_SHARE = 3
@@ -51,12 +51,17 @@ class QualityModel:
         label: str = "quality",
         max_examples: int = MAX_EXAMPLES,
         dictionary_bytes: int = DICTIONARY_BYTES,
+        dictionary_examples: int = DICTIONARY_EXAMPLES,
     ) -> "QualityModel":
-        """Learn from at most `max_examples` labelled documents. Without any, every text scores one half."""
+        """Learn from at most `max_examples` labelled documents. Without any, every text scores one half.
+
+        A third of them calibrate. Each dictionary is built in one process, from the whole texts of at most
+        `dictionary_examples` of the others; lower that bound if the labelled texts are very long.
+        """
         examples = labelled_sample(docs, labels, label, max_examples)
         calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
         by_label = (examples.where(~calibrates & (F.col("label") == value)) for value in (0, 1))
-        raw = cls(*(_dictionary(texts, dictionary_bytes) for texts in by_label))
+        raw = cls(*(_dictionary(texts, dictionary_bytes, dictionary_examples) for texts in by_label))
 
         shared = broadcast(docs.sparkSession, raw)
         measure = chunk_udf(lambda texts: pa.array(shared.value.evidence(texts).tolist()), "ARRAY<DOUBLE>")
@@ -92,16 +97,17 @@ class QualityModel:
         ]
 
 
-def _dictionary(examples: DataFrame, size: int) -> bytes:
-    """A dictionary from at most `SAMPLE_FACTOR` times its size in blocks, drawn from all parts of all examples."""
+def _dictionary(examples: DataFrame, size: int, max_examples: int) -> bytes:
+    """A dictionary from all blocks of some examples, in a mixed order so that no long text fills a part of it."""
     starts = F.sequence(F.lit(1), F.length("data"), F.lit(BLOCK_BYTES))
     sample = (
-        examples.select(F.col("text").cast("binary").alias("data"))
+        examples.orderBy(F.xxhash64("text"))
+        .limit(max_examples)
+        .select(F.col("text").cast("binary").alias("data"))
         .where(F.length("data") > 0)
         .withColumn("start", F.explode(starts))
         .select(F.substring("data", "start", BLOCK_BYTES).alias("block"))
         .orderBy(F.xxhash64("block"))
-        .limit(SAMPLE_FACTOR * size // BLOCK_BYTES)
     )
     blocks = sample.toArrow()["block"].to_pylist()
     try:

@@ -1,8 +1,10 @@
 """Toxicity scores from logistic regression on hashed words, word pairs and skip-grams.
 
-The model is fitted by FTRL-Proximal (McMahan et al., KDD 2013): every feature has its own learning rate, and the L1
-term leaves most weights at exactly zero. Shards of the examples are fitted in parallel and Spark averages their
-weights. Scoring broadcasts the weights that are not zero and shuffles nothing.
+Shards of the labelled sample are turned into features in parallel, and Spark counts those over the whole sample. One
+task then takes the cheap steps of FTRL-Proximal in a fixed order, so the model is the same however the sample is split.
+
+A text scores as its worst passage, and no weight is negative. So harmless text around some abuse can never hide it, and
+the faint signs scattered over a long harmless text do not add up. Scoring broadcasts the weights and shuffles nothing.
 """
 
 import math
@@ -15,13 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.batches import broadcast, chunk_udf, chunks, deal, total_bytes
+from lotwise.llm.batches import broadcast, chunk_udf, chunks, total_bytes
+from lotwise.llm.ftrl import Example, Ftrl
 from lotwise.llm.labelled import labelled_sample, sigmoid
-from lotwise.llm.words import Characters, HashSet, distinct, mix, offsets_of, owners
+from lotwise.llm.words import Characters, HashSet, distinct, mix, owners
+from lotwise.workspace import materialize
 
 MAX_EXAMPLES = 30_000
-MAX_WEIGHTS = 1 << 20
-SHARD_BYTES = 24 * 1024 * 1024
+SHARD_BYTES = 8 * 1024 * 1024
+
+# While the model is fitted, 8 bytes are broadcast for each feature.
+MAX_FEATURES = 1 << 23
 
 # Distance 1 gives the bigrams, the others the skip-grams. The top bit of a feature's hash marks it as a pair.
 PAIR_DISTANCES = (1, 2, 3)
@@ -34,47 +40,23 @@ PAIR_VALUE = 0.25
 MIN_TOXIC_EXAMPLES = 2
 PRIOR_EXAMPLES = 4
 
-# Chance matches add up with the root of a text's length, so features are damped by it beyond this many words.
-UNDAMPED_WORDS = 400
+PASSAGE_WORDS = 250
+
+# Weights are added as multiples of this, which is exact, so that no score depends on the texts beside it in a batch.
+WEIGHT_STEP = 2.0**-30
 
 EPOCHS = 6
 DROPOUT = 0.5
 
-# Distinct coordinates, their values, and the label.
-Example = tuple[np.ndarray, np.ndarray, int]
-
-
-@dataclass(frozen=True)
-class Ftrl:
-    """FTRL-Proximal for logistic loss. A coordinate's rate is `alpha / (beta + root of its squared gradients)`."""
-
-    alpha: float = 4.0
-    beta: float = 1.0
-    l1: float = 1.0
-    l2: float = 0.0
-
-    def fit(self, examples: Iterable[Example], size: int) -> np.ndarray:
-        """The `size` weights after one step for each example."""
-        pull, squares = np.zeros(size), np.zeros(size)
-        for coordinates, values, label in examples:
-            before = squares[coordinates]
-            weights = self._weights(pull[coordinates], before)
-            gradient = (sigmoid(weights @ values) - label) * values
-            squares[coordinates] = after = before + gradient**2
-            pull[coordinates] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
-        return self._weights(pull, squares)
-
-    def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        return (pull.clip(-self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that matter, their weights and the intercept."""
+    """The sorted hashes of the features that matter, their weights, the intercept and the length of a passage."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    passage_words: int = PASSAGE_WORDS
 
     @classmethod
     def fit(
@@ -85,25 +67,26 @@ class ToxicityModel:
         max_examples: int = MAX_EXAMPLES,
         optimiser: Ftrl = Ftrl(),
         shard_bytes: int = SHARD_BYTES,
+        max_features: int = MAX_FEATURES,
     ) -> "ToxicityModel":
         """Learn from at most `max_examples` labelled documents. Without any, every text scores one half.
 
-        The model keeps no more than `MAX_WEIGHTS` weights (16 MiB); the L1 term usually leaves far fewer.
+        If over `max_features` features recur in the toxic examples, that is an error; none is dropped to make room.
         """
-        examples = labelled_sample(docs, labels, label, max_examples).withColumn("order", F.xxhash64("text", "label"))
-        shards = max(1, math.ceil(total_bytes(examples) / shard_bytes))
-        fitted = deal(examples.withColumn("shard", F.pmod("order", F.lit(shards))), "shard", shards).applyInArrow(
-            lambda shard: _fit_shard(shard.sort_by("order"), optimiser), "feature BIGINT, weight DOUBLE"
-        )
-        averaged = fitted.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-        largest = averaged.orderBy(F.isnotnull("feature"), -F.abs("weight"), "feature").limit(MAX_WEIGHTS).toArrow()
-        intercept = sum(largest["weight"].filter(largest["feature"].is_null()).to_pylist())
-        features, weights = (column.to_numpy() for column in largest.drop_null().columns)
-        order = np.argsort(features.view(np.uint64))
-        return cls(features.view(np.uint64)[order], weights[order], intercept)
+        examples = labelled_sample(docs, labels, label, max_examples)
+        features = _recurring_features(examples.where(F.col("label") == 1), max_features)
+        shards = examples.repartition(max(1, math.ceil(total_bytes(examples) / shard_bytes)))
+        encoded = materialize(_encoded(shards, features))
+        values = _feature_values(encoded, features)
+        fitted = _fitted_weights(encoded, values, optimiser)
+        weights = fitted[:-1] * values
+        return cls(features[weights != 0], weights[weights != 0], float(fitted[-1]))
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
-        """Add the probability that each text is toxic. Texts without words get that of the intercept."""
+        """Add the probability that each text is toxic: the highest of any `passage_words` words in a row.
+
+        A feature counts once in a passage where it starts. Null texts and those without words score the intercept.
+        """
         return docs.withColumn(output, self._scorer(docs)("text"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -112,8 +95,17 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The scores of one batch of texts."""
-        text, feature, damping = _occurrences(texts, self._vocabulary)
-        return sigmoid(self.intercept + damping * np.bincount(text, self.weights[feature], len(texts)))
+        hashes, bounds = hashed_features(texts)
+        found, feature = self._vocabulary.find(hashes.ravel())
+        order, size = np.argsort(feature, kind="stable"), bounds[-1] + 1
+        word, feature = found[order] % max(bounds[-1], 1), feature[order]
+        # An occurrence counts for the passages that start near enough before it, but after the previous occurrence.
+        after_previous = np.where(np.diff(feature, prepend=-1) == 0, np.roll(word, 1) + 1, 0)
+        text_start = bounds[bounds.searchsorted(word, "right") - 1]
+        first = np.maximum.reduce([word - self.passage_words + 1, after_previous, text_start])
+        weights = np.round(self.weights[feature] / WEIGHT_STEP) * WEIGHT_STEP
+        passages = np.cumsum(np.bincount(first, weights, size) - np.bincount(word + 1, weights, size))
+        return sigmoid(self.intercept + np.maximum.reduceat(passages, bounds[:-1]) * (np.diff(bounds) > 0))
 
     @cached_property
     def _vocabulary(self) -> HashSet:
@@ -124,78 +116,120 @@ class ToxicityModel:
         return chunk_udf(lambda texts: pa.array(model.value.probabilities(texts)), "DOUBLE")
 
 
-def _fit_shard(examples: pa.Table, optimiser: Ftrl) -> pa.Table:
-    """One shard's weights that are not zero; the intercept has no feature.
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A column of hashes per word, its own and those of the pairs it starts (0 for none), and the texts' bounds."""
+    characters = Characters.of(texts)
+    words = characters.folded_words(characters.unspaced())[0]
+    hashes = np.zeros((1 + len(PAIR_DISTANCES), len(words.starts)), np.uint64)
+    hashes[0] = single = words.hashes()
+    text = owners(words.bounds)
+    for row, distance in enumerate(PAIR_DISTANCES, start=1):
+        pairs = mix(single[:-distance] * np.uint64(2 * distance + 1) + single[distance:]) | PAIR_BIT
+        hashes[row, :-distance] = pairs * (text[:-distance] == text[distance:])
+    hashes[0] &= ~PAIR_BIT
+    return hashes, words.bounds
+
+
+def _recurring_features(examples: DataFrame, limit: int) -> np.ndarray:
+    """The sorted features that occur in at least `MIN_TOXIC_EXAMPLES` of these examples."""
+
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
+            hashes, bounds = hashed_features(texts)
+            per_text = [distinct(rows[rows != 0]) for rows in np.split(hashes.T, bounds[1:-1])]
+            yield pa.record_batch({"feature": np.concatenate(per_text).view(np.int64)})
+
+    counts = examples.select("text").mapInArrow(list_features, "feature BIGINT").groupBy("feature").count()
+    recurring = materialize(counts.where(F.col("count") >= MIN_TOXIC_EXAMPLES).select("feature"))
+    if (found := recurring.count()) > limit:
+        raise ValueError(f"{found} features recur in the toxic examples. Raise max_features or lower max_examples.")
+    return np.sort(recurring.toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def _encoded(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Each example's `label`, its place in a fixed random `order`, and the numbers of the features `present` in it."""
+    shared = broadcast(examples.sparkSession, features)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = HashSet(shared.value)
+        for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            text, feature = _occurrences(chunk["text"], vocabulary)
+            present = np.split(feature.astype(np.int32), text.searchsorted(np.arange(1, len(chunk))))
+            yield _with_present(chunk, present)
 
-    A feature's value is its naive Bayes log-count ratio (Wang and Manning, ACL 2012), so a rare slur needs few
-    examples. Features that lean harmless get none: padding a text with them must not hide its abuse.
+    ordered = examples.withColumn("order", F.xxhash64("text", "label"))
+    return ordered.mapInArrow(encode, "order BIGINT, label INT, present BINARY")
+
+
+def _with_present(examples: pa.RecordBatch, present: list[np.ndarray]) -> pa.RecordBatch:
+    return examples.select(["order", "label"]).append_column("present", [row.tobytes() for row in present])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    return ((np.frombuffer(row["present"], np.int32), row["label"]) for batch in batches for row in batch.to_pylist())
+
+
+def _feature_values(examples: DataFrame, features: np.ndarray) -> np.ndarray:
+    """Each feature's naive Bayes log-count ratio (Wang and Manning, ACL 2012), or 0 if it leans harmless.
+
+    With that as its value, a rare slur needs few examples.
     """
-    texts, labels = examples["text"], examples["label"].to_numpy()
-    vocabulary = HashSet(_recurring_features(texts.filter(labels == 1)))
-    present, damping = [], []
-    for part in chunks(texts):
-        text, feature, part_damping = _occurrences(texts[part], vocabulary)
-        present += np.split(feature.astype(np.int32), offsets_of(np.bincount(text, minlength=len(part_damping)))[1:-1])
-        damping += part_damping.tolist()
-
-    size = len(vocabulary.known)
-    counts = np.zeros((2, size))
-    for features, label in zip(present, labels, strict=True):
-        counts[label, features] += 1
-    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    harmless, toxic = np.log(counts / shares[:, None] + PRIOR_EXAMPLES)
-    values = (toxic - harmless) / 3 * np.where(vocabulary.known >= PAIR_BIT, PAIR_VALUE, 1)
-
-    telling = (features[values[features] > 0] for features in present)
-    rows = [(row, values[row] * scale, label) for row, scale, label in zip(telling, damping, labels, strict=True)]
-    weights = optimiser.fit(_epochs(rows, intercept=size), size + 1) * np.append(values, 1)
-    features = pa.concat_arrays([pa.array(vocabulary.known.view(np.int64)), pa.nulls(1, pa.int64())])
-    return pa.table({"feature": features, "weight": weights}).filter(weights != 0)
-
-
-def _epochs(examples: list[Example], intercept: int) -> Iterator[Example]:
-    """The examples over and over, with the intercept's coordinate added.
+    size = len(features)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more column counts the examples themselves.
+        counts = np.zeros((2, size + 1), np.int64)
+        for present, label in _decoded(batches):
+            counts[label, np.append(present, size)] += 1
+        yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    sums = examples.mapInArrow(count, "place BIGINT, count BIGINT").groupBy("place").sum("count")
+    counts = _as_vector(sums, 2 * (size + 1)).reshape(2, -1)
+    shares = (counts[:, -1:] + 1) / (counts[:, -1].sum() + 2)
+    harmless, toxic = np.log(counts[:, :-1] / shares + PRIOR_EXAMPLES)
+    return np.maximum(toxic - harmless, 0) / 3 * np.where(features >= PAIR_BIT, PAIR_VALUE, 1)
+
+
+def _fitted_weights(examples: DataFrame, values: np.ndarray, optimiser: Ftrl) -> np.ndarray:
+    """The weight of each feature's value, and last the intercept."""
+    shared, size = broadcast(examples.sparkSession, values), len(values)
+
+    def keep_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _with_present(batch, [present[shared.value[present] > 0] for present, _ in _decoded([batch])])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        floors = np.append(np.zeros(size), -np.inf)
+        weights = optimiser.fit(_epochs(list(_decoded(batches)), shared.value), size + 1, floors)
+        yield pa.record_batch({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+    in_order = examples.mapInArrow(keep_telling, examples.schema).repartition(1).sortWithinPartitions("order")
+    return _as_vector(in_order.mapInArrow(learn, "place BIGINT, weight DOUBLE"), size + 1)
+
+
+def _epochs(examples: list[tuple[np.ndarray, int]], feature_values: np.ndarray) -> Iterator[Example]:
+    """The examples over and over, with their values and the intercept's coordinate.
 
     Slurs come in company and would share their weight, so that none sufficed alone. So each time a toxic example
     loses features at random, though never all of its strongest.
     """
     chance = np.random.default_rng(0)
-    for coordinates, values, label in examples * EPOCHS:
+    for coordinates, label in examples * EPOCHS:
+        values = feature_values[coordinates]
         if label and len(values):
             stays = chance.random(len(values)) >= DROPOUT
             stays[(values * chance.uniform(0.7, 1, len(values))).argmax()] = True
             coordinates, values = coordinates[stays], values[stays]
-        yield np.append(coordinates, intercept), np.append(values, 1), label
+        yield np.append(coordinates, len(feature_values)), np.append(values, 1), label
 
 
-def _recurring_features(texts: pa.ChunkedArray) -> np.ndarray:
-    """The sorted features that occur in at least `MIN_TOXIC_EXAMPLES` of these texts."""
-    per_text = [np.empty(0, np.uint64)]
-    for part in chunks(texts):
-        hashes, bounds = _features(texts[part])
-        per_text += [distinct(rows[rows != 0]) for rows in np.split(hashes.T, bounds[1:-1])]
-    features = np.concatenate(per_text)
-    features.sort()
-    later = features[MIN_TOXIC_EXAMPLES - 1 :]
-    return distinct(later[later == features[: len(later)]])
+def _as_vector(entries: DataFrame, size: int) -> np.ndarray:
+    return np.bincount(*(column.to_numpy() for column in entries.toArrow().columns), size)
 
 
-def _occurrences(texts: pa.Array, vocabulary: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a known feature that it has, in order, and each text's damping."""
-    hashes, bounds = _features(texts)
+def _occurrences(texts: pa.Array, vocabulary: HashSet) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a known feature that it has, in order."""
+    hashes, bounds = hashed_features(texts)
     found, feature = vocabulary.find(hashes.ravel())
     pairs = distinct(owners(bounds)[found % max(bounds[-1], 1)] << 32 | feature)
-    return pairs >> 32, pairs & 0xFFFFFFFF, np.sqrt(UNDAMPED_WORDS / np.maximum(np.diff(bounds), UNDAMPED_WORDS))
-
-
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A column of hashes per word, its own and those of the pairs it starts (0 for none), and the texts' bounds."""
-    words = Characters.of(texts).folded_words()[0]
-    hashes = np.zeros((1 + len(PAIR_DISTANCES), len(words.starts)), np.uint64)
-    hashes[0] = single = words.hashes()
-    text = owners(words.bounds)
-    for row, distance in enumerate(PAIR_DISTANCES, start=1):
-        pairs = mix(single[:-distance] * np.uint64(2 * distance + 1) + single[distance:]) | PAIR_BIT
-        hashes[row, :-distance] = pairs * (text[:-distance] == text[distance:])
-    hashes[0] &= ~PAIR_BIT
-    return hashes, words.bounds
+    return pairs >> 32, pairs & 0xFFFFFFFF

@@ -1,15 +1,20 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from lotwise.llm import queries
+from lotwise.llm.ftrl import Ftrl
 from lotwise.llm.labelled import labelled_sample, sigmoid
 from lotwise.llm.quality import QualityModel
-from lotwise.llm.toxicity import Ftrl, ToxicityModel
+from lotwise.llm.toxicity import ToxicityModel, hashed_features
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, bag, documents, sample_rows, words
 
@@ -67,7 +72,87 @@ def test_toxic_words_pairs_and_skip_grams_are_learned_across_shards(spark):
 
     padding = ordinary(chance, 50_000)
     clean, abusive = model.probabilities(pa.array([padding, f"{padding} grumble"]))
-    assert clean < abusive
+    assert clean < 0.5 <= abusive
+
+
+def test_toxicity_scores_equal_a_plain_search_for_the_worst_passage(spark, sample_dir):
+    model = queries.toxicity_model(spark, sample_dir)
+    weights = dict(zip(model.features.tolist(), model.weights.tolist()))
+    scores = dict(queries.toxicity_scores(spark, sample_dir).select("doc_id", "score").collect())
+    for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
+        parts = re.findall(r"[^\W_]+", text.lower())
+        # Each word and each pair is hashed by itself, as the shortest text that starts with it.
+        spans = [(at, gap) for at in range(len(parts)) for gap in range(min(4, len(parts) - at))]
+        alone = [f"{parts[at]} {'x ' * (gap - 1)}{parts[at + gap]}" for at, gap in spans]
+        hashes, bounds = hashed_features(pa.array(alone, pa.string()))
+        features = [(at, int(hashes[gap, first])) for (at, gap), first in zip(spans, bounds)]
+        known = [(at, feature) for at, feature in features if feature in weights]
+        passages = ({feature for at, feature in known if start <= at < start + 250} for start, _ in known)
+        logit = model.intercept + max((sum(map(weights.get, passage)) for passage in passages), default=0)
+        assert scores[doc_id] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_faint_signs_add_up_within_a_passage_but_not_over_a_long_text():
+    signs = np.sort(hashed_features(pa.array(["soggy turnip"]))[0][0])
+    model = ToxicityModel(signs, np.array([2.0, 2.0]), -3.0, passage_words=4)
+    texts = ["soggy a b turnip", "soggy a b c turnip", "soggy soggy", None, "turnip"]
+    texts.append("soggy a b c turnip a b c " * 9000)
+    assert model.probabilities(pa.array(texts)).tolist() == sigmoid(np.array([1.0, -1, -1, -3, -1, -1])).tolist()
+
+
+def test_rare_slurs_are_found_whatever_the_shards_and_the_padding(spark):
+    # Made-up slurs, each in only three examples, so that most shards never meet it.
+    chance, slurs = random.Random(3), words(1, 80)
+    examples = [(f"{ordinary(chance, 30)} {slur} {ordinary(chance, 30)}", 1) for slur in slurs * 3]
+    examples += [(ordinary(chance), 0) for _ in range(2000)]
+    whole, model = (fit(spark, ToxicityModel, examples, shard_bytes=size) for size in (10**9, 10**5))
+    assert np.array_equal(model.weights, whole.weights) and model.intercept == whole.intercept
+    padding = ordinary(chance, 20_000)
+    alone, padded = (model.probabilities(pa.array([f"{slur} {rest}" for slur in slurs])) for rest in ("", padding))
+    assert (alone >= 0.5).mean() >= 0.95 and (padded >= alone).all() and model.probabilities(pa.array([padding])) < 0.5
+
+
+def test_too_many_features_are_an_error_and_not_a_cut(spark):
+    with pytest.raises(ValueError, match="max_features"):
+        fit(spark, ToxicityModel, [("a b c", 1), ("a b c d", 1)], max_features=5)
+
+
+def test_ftrl_equals_the_published_update_rule():
+    chance = random.Random(4)
+    rows = [(chance.sample(range(9), 3), [chance.uniform(-1, 2) for _ in range(3)], n % 2) for n in range(200)]
+    alpha, beta, l1, l2 = rates = (0.5, 1.0, 0.7, 0.1)
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        return 0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    for coordinates, values, label in rows * 2:
+        error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in zip(coordinates, values)))) - label
+        for i, x in zip(coordinates, values):
+            z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / alpha * weight(i)
+            n[i] += (error * x) ** 2
+    examples = [(np.array(coordinates), np.array(values), label) for coordinates, values, label in rows]
+    assert Ftrl(*rates).fit(examples * 2, 9) == pytest.approx([weight(i) for i in range(9)])
+
+
+def test_quality_scores_equal_sizes_measured_directly(spark, sample_dir, monkeypatch):
+    def recording(*arguments):
+        models.append(fitted(*arguments))
+        return models[-1]
+
+    def packed_size(data, compressor):
+        return sum(len(compressor.compress(data[at : at + 1024])) for at in range(0, len(data), 1024))
+
+    fitted, models = QualityModel.fit, []
+    monkeypatch.setattr(QualityModel, "fit", recording)
+    scores = dict(queries.quality_scores(spark, sample_dir).select("doc_id", "score").collect())
+    *dictionaries, (per_percent, per_weight, offset) = vars(models[0]).values()
+    bad, good = (zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(content)) for content in dictionaries)
+    for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
+        data = text.encode()
+        saved = packed_size(data, bad) - packed_size(data, good)
+        logit = (per_percent * 100 * saved + per_weight * len(data)) / (len(data) + 256) + offset
+        assert scores[doc_id] == pytest.approx(1 / (1 + math.exp(-logit)))
 
 
 def test_ftrl_finds_the_true_weights_and_zeroes_the_noise():
