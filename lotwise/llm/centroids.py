@@ -54,9 +54,8 @@ class Clustering:
         exact = F.when(F.count("distance") == F.count("*"), F.sum(F.col("distance").cast("decimal(38, 0)")))
         sums = dict(self.assignments.rollup("cluster").agg(exact.try_cast("long")).collect())
         by_cluster = F.array(*(F.lit(sums.get(cluster)) for cluster in range(len(self.centroids))))
-        return self.assignments.withColumns(
-            {"cluster_inertia": by_cluster[F.col("cluster")].cast("long"), "inertia": F.lit(sums.get(None)).cast("long")}
-        )
+        own, overall = by_cluster[F.col("cluster")], F.lit(sums.get(None))
+        return self.assignments.withColumns({"cluster_inertia": own.cast("long"), "inertia": overall.cast("long")})
 
 
 def cluster_vectors(

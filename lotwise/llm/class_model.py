@@ -42,7 +42,7 @@ SUMMARY = "STRUCT<tokens: BIGINT, known: BIGINT, log_counts: DOUBLE, log_steps:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The table `word, count` of all training tokens, its lexicon, the number of words in each unit, and the classes."""
+    """The table `word, count` of all training tokens, its lexicon, each unit's number of words, and the classes."""
 
     vocabulary: DataFrame
     lexicon: Lexicon
@@ -90,13 +90,14 @@ class ClassModel:
         key = F.coalesce("word", F.concat(F.lit(" "), F.hash("row_key").cast("string")).cast("binary"))
         parts = self._summaries_and_rare_words(rows).withColumn("word", key)
         copies, times, count = F.count("summary"), F.col("times"), or_zero("count")
+        log_counts = F.max("summary.log_counts") + F.sum(times * F.log10(count + PRIOR_COUNT)) / copies
         sums = (
             parts.join(self.vocabulary.hint("merge"), "word", "left")
             .groupBy("row_key")
             .agg(
                 F.max("summary.tokens").alias("n_tokens"),
                 (F.max("summary.known") + F.sum(times * F.sign(count)) / copies).cast("long").alias("n_known"),
-                (F.max("summary.log_counts") + F.sum(times * F.log10(count + PRIOR_COUNT)) / copies).alias("log_counts"),
+                log_counts.alias("log_counts"),
                 F.max("summary.log_steps").alias("log_steps"),
             )
         )
@@ -131,7 +132,8 @@ class ClassModel:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon, of_unit, log_steps = shared.value
             # The last entry stands for the words that are not listed.
-            is_known, log_counts = np.append(lexicon.counts > 0, 0), np.append(np.log10(lexicon.counts + PRIOR_COUNT), 0)
+            is_known = np.append(lexicon.counts > 0, 0)
+            log_counts = np.append(np.log10(lexicon.counts + PRIOR_COUNT), 0)
             for chunk in text_chunks(batches):
                 tokens, bounds = tokens_of(chunk["text"])
                 places, units = lexicon.look_up(tokens)
@@ -149,7 +151,8 @@ class ClassModel:
                 words = tokens.take(rare).dictionary_encode()
                 owners = bounds.searchsorted(rare, "right") - 1
                 pairs, times = np.unique(owners << 32 | words.indices.to_numpy(), return_counts=True)
-                found = {"row_key": chunk["row_key"].take(pairs >> 32), "word": words.dictionary.take(pairs & 0xFFFFFFFF)}
+                owner, word = np.divmod(pairs, 1 << 32)
+                found = {"row_key": chunk["row_key"].take(owner), "word": words.dictionary.take(word)}
                 yield pa.record_batch({**found, "times": times, "summary": pa.nulls(len(pairs), summary.type)})
 
         schema = f"{rows.select('row_key').schema.toDDL()}, word BINARY, times BIGINT, summary {SUMMARY}"

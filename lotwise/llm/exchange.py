@@ -79,7 +79,8 @@ class Slice:
             unit, other, count = self.unit[own.start], self.other[own], self.count[own]
             if not may_move[unit]:
                 continue
-            by_class = np.bincount(self.side[own] * len(pairs) + of_unit[other], count * (other != unit), 2 * len(pairs))
+            cells = self.side[own] * len(pairs) + of_unit[other]
+            by_class = np.bincount(cells, count * (other != unit), 2 * len(pairs))
             context = Context(*by_class.reshape(2, -1), count[other == unit].sum() / 2)
             context.add_to(pairs, of_unit[unit], -1)
             gains = context.gains(pairs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotwise.llm import queries, queries_sql, tables
+from lotwise.llm.class_model import ClassModel
 from lotwise.llm.decontamination import flag_contaminated
 from lotwise.llm.line_dedup import drop_common_lines
 from lotwise.llm.near_dedup import drop_near_duplicates
@@ -29,12 +30,13 @@ PER_DOCUMENT = [
     queries.byte_pair_encoding,
     queries.token_counts,
     queries.substring_dedup,
+    queries.language_model_scores,
 ]
 
 # Names that the operators work with, and some that need quoting.
 CLASHES = (
     "row_key place line lines dropped high low block task node key one origin order counts encoded kept kept_text "
-    "component_id label _range _earlier _passing_0 a.b Back`tick"
+    "component_id label word count others log_counts _range _earlier _passing_0 a.b Back`tick"
 ).split()
 
 
@@ -51,7 +53,7 @@ def run_all(spark, data_dir, functions):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    functions = [corpus_pipeline.run, queries.nearest_neighbours, *PER_DOCUMENT]
+    functions = [corpus_pipeline.run, queries.nearest_neighbours, queries.centroid_clusters, *PER_DOCUMENT]
     assert {result.num_rows for result in run_all(spark, write_corpus(spark, tmp_path), functions).values()} == {0}
 
 
@@ -78,6 +80,7 @@ OPERATORS = {
     "token_ids": lambda docs: queries.byte_pair_codec().encode(docs),
     "score": lambda docs: ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0).score(docs),
     "quality": lambda docs: QualityModel(b"bad", b"good").score(docs, "quality"),
+    "perplexity": lambda docs: ClassModel.fit(docs, rounds=1).score(docs),
     "doc_id": drop_near_duplicates,
 }
 

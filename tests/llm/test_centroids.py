@@ -2,7 +2,6 @@ import hashlib
 import math
 
 import numpy as np
-import pytest
 
 from lotwise.llm import centroids, queries
 from lotwise.llm.centroids import cluster_vectors

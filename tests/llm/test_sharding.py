@@ -1,8 +1,10 @@
+import math
 import re
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lotwise.llm import queries
@@ -26,6 +28,25 @@ def test_the_sample_manifest_describes_every_document_without_python(spark, samp
     assert not re.search("Python|Arrow|SinglePartition", capsys.readouterr().out)
 
 
+def highest_bidder(key, weights):
+    """Spark hashes several values by taking each hash as the next seed, from 42, and skips nulls."""
+    seed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    draws = {shard: xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12 for shard in weights}
+    return max(weights, key=lambda shard: -weights[shard] / math.log((draws[shard] + 0.5) / 2**52))
+
+
+def test_the_sample_goes_to_the_highest_bidders(spark, sample_dir):
+    for row in queries.rendezvous_shards(spark, sample_dir).collect():
+        expected = (highest_bidder(row.doc_id, dict.fromkeys(range(shards), 1)) for shards in (24, 25))
+        assert (row.shard, row.grown_shard) == tuple(expected)
+
+
+def test_weighted_bids_take_null_and_very_long_keys_whole(spark):
+    weights, texts = {3: 1, 5: 2.5, 9: 0.5}, [None, "", *("é" * 200_000 + str(number) for number in range(20))]
+    assigned = assign_shards(documents(spark, enumerate(texts)), weights, key="text").select("text", "shard")
+    assert bag(assigned) == bag((text, highest_bidder(text, weights)) for text in texts)
+
+
 def test_shares_follow_the_weights(spark):
     counts = spark.range(40_000).groupBy(shard_of(F.col("id"), {3: 1, 5: 2.0, 9: 5})).count().collect()
     assert dict(counts) == pytest.approx({3: 5000, 5: 10_000, 9: 25_000}, rel=0.05)
