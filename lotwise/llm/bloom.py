@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import broadcast
@@ -43,11 +43,9 @@ class BloomFilter:
         return places
 
 
-def without_rare_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """An exact anti join for wide rows of which few go: they are read twice, but only the suspects are shuffled."""
-    unwanted = materialize(unwanted.select(key))
-    hashed = unwanted.select(F.xxhash64(key).alias("hash"))
-    bloom = broadcast(rows.sparkSession, BloomFilter.of(hashed, unwanted.count()))
+def may_be_among(keys: DataFrame, key: str) -> Column:
+    """A test of the column `key` that all of its values in `keys` pass, and few others. `keys` is read twice."""
+    bloom = broadcast(keys.sparkSession, BloomFilter.of(keys.select(F.xxhash64(key).alias("hash")), keys.count()))
 
     @F.arrow_udf("BOOLEAN")
     def passes(hashes: pa.Array) -> pa.Array:
@@ -55,5 +53,11 @@ def without_rare_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFra
         mask[bloom.value.passing(hashes.to_numpy())] = True
         return pa.array(mask)
 
-    is_suspect = passes(F.xxhash64(key))
+    return passes(F.xxhash64(key))
+
+
+def without_rare_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An exact anti join for wide rows of which few go: they are read twice, but only the suspects are shuffled."""
+    unwanted = materialize(unwanted.select(key))
+    is_suspect = may_be_among(unwanted, key)
     return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(unwanted, key, "left_anti"))

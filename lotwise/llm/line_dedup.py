@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Passthrough, with_row_key
+from lotwise.llm.bloom import may_be_among
 from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
@@ -18,7 +19,7 @@ def drop_common_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documen
 
     Lines end at a line feed. They are compared by a 128-bit hash, without ASCII white space at their ends and with
     A-Z in lower case. One of at least `min_length` characters that occurs in at least `min_documents` documents
-    stays only in the one with the largest id.
+    stays only in the one with the largest id. Hardly any text that keeps all its lines is shuffled.
 
     A null or empty text is one empty line and stays as it is; a text that loses every line becomes empty. Rows
     that share an id count as one document. Rows without an id count as none, but do lose common lines.
@@ -39,7 +40,7 @@ def drop_common_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documen
         .agg(F.count_distinct(doc_id).alias("documents"), F.max(doc_id).alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
-    drops = (
+    drops = materialize(
         join_lookup(hashed, common, ["high", "low"])
         .where(~doc_id.eqNullSafe(F.col("keeper")))
         .groupBy("row_key")
@@ -53,8 +54,10 @@ def drop_common_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documen
         "n_lines": F.array_size("lines").cast("long"),
         "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
     }
-    rebuilt = rows.join(drops, "row_key", "left").withColumn("lines", lines).withColumns(results)
-    return columns.restore(rebuilt, "n_lines", "n_dropped")
+    may_lose = may_be_among(drops, "row_key")
+    losing = rows.where(may_lose).join(drops, "row_key", "left")
+    judged = losing.unionByName(rows.where(~may_lose), allowMissingColumns=True)
+    return columns.restore(judged.withColumn("lines", lines).withColumns(results), "n_lines", "n_dropped")
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -1,8 +1,11 @@
+import random
+from collections import defaultdict
+
 from lotwise.llm import queries
 from lotwise.llm.line_dedup import drop_common_lines
 from lotwise.llm.queries_sql import LINE_DEDUP_SQL
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import bag, documents
+from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, bag, documents, prose, sample_rows
 
 NOTICE = "Subscribe to our made-up newsletter, café"
 
@@ -11,6 +14,25 @@ def test_the_sample_equals_sql(spark, sample_dir):
     assert_same_rows(queries.line_dedup(spark, sample_dir), run_sql(LINE_DEDUP_SQL, sample_dir))
 
 
+def test_the_sample_and_odd_rows_equal_plain_python(spark, sample_dir):
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").translate(ASCII_LOWER)
+
+    chance, lines = random.Random(0), [prose(seed, 5) for seed in range(60)] + ODD_TEXTS[1:]
+    lines += [f" {line.upper()}\r" for line in lines]
+    rows = [(chance.choice([None, *range(-60, 0)]), "\n".join(chance.choices(lines, k=4))) for _ in range(150)]
+    rows += sample_rows(sample_dir, "documents", "doc_id", "text")
+    holders, expected = defaultdict(set), []
+    for doc_id, text in rows:
+        for line in text.split("\n"):
+            holders[key(line)] |= {doc_id} - {None}
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    for doc_id, text in rows:
+        kept = [line for line in text.split("\n") if keepers.get(key(line), doc_id) == doc_id]
+        expected.append((doc_id, "\n".join(kept), text.count("\n") + 1, text.count("\n") + 1 - len(kept)))
+    assert bag(drop_common_lines(documents(spark, rows))) == bag(expected)
+
+
 def test_a_common_line_stays_only_in_its_last_document(spark):
     rows = [
         (1, f"{NOTICE}\nown\n", "own\n", 3, 1),
