@@ -1,15 +1,16 @@
 """Near-duplicate groups by MinHash with tensored banding (Christiani, SISAP 2019).
 
 A document gets a left and a right collection of half keys, and each pair of a left and a right one is the key of one
-hash table. So 2 x 16 half keys of 3 minhashes make 256 tables, which would take 1,536 minhashes of their own.
+hash table. So 2 x 28 half keys of 5 minhashes make 784 tables, which would take 7,840 minhashes of their own.
 Documents that meet in a bucket are candidates, and every link is confirmed on the full shingle sets.
 
 No bucket is capped, yet a large group of copies costs work in proportion to its size:
 
-- Equal sets are searched for once.
+- Texts that are equal but for case, and so have the same SHA-256 in lower case, are searched for once.
 - Buckets with much the same members, which a group fills in table after table, are merged into one.
 - A first pass confirms at most two likely partners per document, which all but settles the groups.
 - A second pass compares all documents of a bucket that are still in different groups.
+- A bucket that is still crowded by then is split by a lossless prefix filter.
 - Buckets are cut into tiles, and a lossless bitmap test discards dissimilar pairs before they become rows.
 - The text of a document that many others resemble is copied, so that its links are confirmed by many tasks.
 """
@@ -25,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Passthrough, chunk_udf
+from lotwise.llm.bloom import may_be_among
+from lotwise.llm.crowds import split_crowds
 from lotwise.llm.shingles import BITMAPS, SIGNATURE, Similarity, differing_bits
 from lotwise.llm.words import as_bytes, mix
 from lotwise.operators.links import connected_components
@@ -38,16 +41,19 @@ THRESHOLD = 0.8
 TILE_SIZE = 256
 PARTNERS_PER_COPY = 32
 
+# Up to this many tiles of several groups, comparing a bucket's bitmaps is cheaper than ordering its shingles.
+MAX_MIXED_TILES = 8
+
 
 @dataclass(frozen=True)
 class TensoredBands:
     """Two collections of `per_side` half keys, each made of `hashes_per_half` minhashes."""
 
-    per_side: int = 16
-    hashes_per_half: int = 3
+    per_side: int = 28
+    hashes_per_half: int = 5
 
     def miss_chance(self, jaccard: float) -> float:
-        """That two sets share no bucket. By default it is 2 in 100,000 at 0.8, and 2 in a billion at 0.9."""
+        """That two sets share no bucket. By default it is 3 in 100,000 at 0.8, and 2 in ten million at 0.85."""
         return 1 - (1 - (1 - jaccard**self.hashes_per_half) ** self.per_side) ** 2
 
 
@@ -63,7 +69,7 @@ def near_duplicate_groups(
     Words are runs of anything but ASCII white space, with A-Z in lower case. Documents are linked if their shingle
     sets have a Jaccard index of `threshold` or more; check `bands.miss_chance` before lowering it. A text without
     words is linked with nothing. Rows that share an id are one document, linked through any of their texts. A row
-    without an id is linked with nothing, has no component and is kept.
+    without an id is linked with nothing, has no component and is kept. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word.")
@@ -72,15 +78,19 @@ def near_duplicate_groups(
     sign = chunk_udf(lambda texts: similarity.signatures(texts, 2 * bands.per_side, bands.hashes_per_half), SIGNATURE)
     signed = materialize(docs.select("node", sign("text").alias("signature")).select("node", "signature.*"))
 
-    distinct_sets, copies = _collapse_equal_sets(signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0)))
+    distinct_sets, copies = _collapse_copies(signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0)))
     entries = materialize(_merged_buckets(_table_keys(distinct_sets, bands.per_side)))
-    texts = materialize(docs.join(entries.select("node").distinct(), "node", "left_semi").distinct())
+    candidates = materialize(entries.select("node").distinct())
+    texts = materialize(docs.where(may_be_among(candidates, "node")).join(candidates, "node", "left_semi").distinct())
     bitmaps = materialize(texts.select("node", F.inline(chunk_udf(similarity.bitmaps, BITMAPS)("text"))))
 
     likely = _likely_partners(_tiles(entries.withColumn("group", F.col("node")), bitmaps, tile_size), similarity)
     groups = connected_components(copies.union(_confirmed(likely, texts, similarity)))
 
-    grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = entries.join(groups, "node", "left").select("node", "key", F.coalesce("component", "node").alias("group"))
+    crowded = materialize(_mixed_buckets(grouped, tile_size).where(F.col("mixed_tiles") > MAX_MIXED_TILES))
+    if not crowded.isEmpty():
+        grouped = materialize(split_crowds(grouped, crowded, texts, similarity))
     remaining = _possible_partners(materialize(_tiles(grouped, bitmaps, tile_size)), similarity)
     groups = _with_links(groups, materialize(_confirmed(remaining, texts, similarity)))
 
@@ -96,10 +106,24 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The document that `near_duplicate_groups` keeps of each group. Of rows equal in id and text, one stays."""
+    """The document that `near_duplicate_groups` keeps of each group, with its own columns.
+
+    Of rows equal in id and text one stays: that whose other columns come first when written as JSON. Apart from the
+    dropped rows and those that share an id, hardly any is shuffled.
+    """
     columns = Passthrough(docs, "doc_id", "text")
-    dropped = near_duplicate_groups(columns.rows, **options).where("NOT kept").select("doc_id")
-    return columns.restore(columns.rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]))
+    rows, groups = columns.rows, near_duplicate_groups(columns.rows, **options)
+    notable = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    is_notable = may_be_among(notable.select(F.col("doc_id").cast(rows.schema["doc_id"].dataType)), "doc_id")
+    others = F.struct(*rows.drop("text").columns)
+    chosen = (
+        rows.where(is_notable)
+        .join(notable.where("NOT kept"), "doc_id", "left_anti")
+        .groupBy("doc_id", "text")
+        .agg(F.min_by(others, F.to_json(others)).alias("others"))
+        .select("text", "others.*")
+    )
+    return columns.restore(rows.where(~is_notable).unionByName(chosen))
 
 
 def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,12 +156,11 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first document of each distinct set with its `halves`, and the links to it from the others."""
-    same_set = ["set_high", "set_low"]
-    sets = signed.groupBy(same_set).agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
-    copies = join_lookup(signed, sets.where(F.col("holders") > 1), same_set).where(F.col("node") != F.col("neighbour"))
-    firsts = signed.groupBy(same_set).agg(F.min("node").alias("node"), F.first("halves").alias("halves"))
+def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document of each distinct text with its `halves`, and the links to it from the others."""
+    sets = signed.groupBy("digest").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
+    copies = join_lookup(signed, sets.where(F.col("holders") > 1), "digest").where(F.col("node") != F.col("neighbour"))
+    firsts = signed.groupBy("digest").agg(F.min("node").alias("node"), F.first("halves").alias("halves"))
     return firsts, copies.select("node", "neighbour")
 
 
@@ -166,13 +189,9 @@ def _merged_buckets(keys: DataFrame) -> DataFrame:
     return join_lookup(keys, shared, "key").select("node", F.col("merged").alias("key")).distinct()
 
 
-def _tiles(entries: DataFrame, bitmaps: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets that hold several groups, as tiles of `members` with equally wide bitmaps.
-
-    The tiles numbered below `mixed_tiles` may hold any group. If the bucket's largest group fills tiles of its own,
-    they come after those and need no comparison with each other.
-    """
-    buckets = (
+def _mixed_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that hold several groups, with the tiles that their `largest` group and the others fill."""
+    return (
         entries.groupBy("key", "group")
         .count()
         .groupBy("key")
@@ -185,11 +204,19 @@ def _tiles(entries: DataFrame, bitmaps: DataFrame, tile_size: int) -> DataFrame:
         )
         .where(F.col("mixed_tiles") > 0)
     )
+
+
+def _tiles(entries: DataFrame, bitmaps: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that hold several groups, as tiles of `members` with equally wide bitmaps.
+
+    The tiles numbered below `mixed_tiles` may hold any group. If the bucket's largest group fills tiles of its own,
+    they come after those and need no comparison with each other.
+    """
     spread = F.xxhash64("node", "key")
     is_apart = (F.col("group") == F.col("largest")) & (F.col("own_tiles") > 0)
     tile = F.when(is_apart, F.col("mixed_tiles") + F.pmod(spread, "own_tiles")).otherwise(F.pmod(spread, "mixed_tiles"))
     return (
-        join_lookup(entries, buckets, "key")
+        join_lookup(entries, _mixed_buckets(entries, tile_size), "key")
         .join(bitmaps, "node")
         .groupBy("key", "width", "mixed_tiles", tile.alias("tile"))
         .agg(F.collect_list(F.struct("node", "group", "size", "bits")).alias("members"))

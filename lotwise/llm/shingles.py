@@ -1,5 +1,6 @@
 """Sets of word shingles: their MinHash signatures, a bitmap that bounds their difference, and their exact overlap."""
 
+import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from lotwise.llm.batches import struct_of
 from lotwise.llm.words import as_bytes, distinct, hash_windows, mix, offsets_of, random_odd, split_at_spaces
 
-SIGNATURE = "n_shingles BIGINT, set_high BIGINT, set_low BIGINT, halves ARRAY<BIGINT>"
+SIGNATURE = "n_shingles BIGINT, digest BINARY, halves ARRAY<BIGINT>"
 BITMAPS = "ARRAY<STRUCT<width: BIGINT, size: BIGINT, bits: BINARY>>"
 
 # At this width a bitmap shows about 95% of the difference between two sets near the threshold.
@@ -36,8 +37,11 @@ class Similarity:
         return self.threshold.denominator * (total - difference) >= self.threshold.numerator * (total + difference)
 
     def signatures(self, texts: pa.Array, halves: int, hashes_per_half: int) -> pa.StructArray:
-        """Each set's size, its 128-bit fingerprint, and `halves` half keys made of `hashes_per_half` minhashes."""
-        sets = self._hashed_sets(texts)
+        """Each set's size, the SHA-256 of its lowered text, and `halves` half keys of `hashes_per_half` minhashes."""
+        digests = [hashlib.sha256(text.lower()).digest() for text in as_bytes(texts)]
+        # Words can be made to collide under a known seed, so sizes are counted under one that the texts determine.
+        seed = int.from_bytes(hashlib.sha256(b"".join(digests)).digest()[:4]) >> 1
+        sets = self.hashed_sets(texts)
         sizes = np.array([len(members) for members in sets], np.int64)
         members = np.concatenate([members if len(members) else np.zeros(1, np.uint64) for members in sets])
         starts = offsets_of(np.maximum(sizes, 1))[:-1]
@@ -49,9 +53,8 @@ class Similarity:
             np.multiply(short, factors[half, factor], out=permuted)
             keys[half] = mix(keys[half] ^ np.minimum.reduceat(permuted, starts))
         return struct_of(
-            n_shingles=sizes,
-            set_high=np.add.reduceat(members, starts).view(np.int64),
-            set_low=np.add.reduceat(mix(members), starts).view(np.int64),
+            n_shingles=np.array(list(map(len, self.hashed_sets(texts, seed))), np.int64),
+            digest=pa.array(digests, pa.binary()),
             halves=pa.ListArray.from_arrays(np.arange(len(sets) + 1) * halves, keys.T.ravel().view(np.int64)),
         )
 
@@ -62,7 +65,7 @@ class Similarity:
         gets the narrower bitmaps of the smaller sets that it could be similar to.
         """
         rows = []
-        for members in self._hashed_sets(texts):
+        for members in self.hashed_sets(texts):
             rows.append([])
             width = _bitmap_width(int(len(members) * self.threshold))
             while width <= _bitmap_width(len(members)):
@@ -71,9 +74,10 @@ class Similarity:
                 width *= 2
         return pa.array(rows, pa.list_(pa.struct({"width": pa.int64(), "size": pa.int64(), "bits": pa.binary()})))
 
-    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def hashed_sets(self, texts: pa.Array, seed: int = 0) -> list[np.ndarray]:
+        """Each set as sorted 64-bit hashes."""
         words = split_at_spaces([text.lower() for text in as_bytes(texts)])
-        firsts, hashes = hash_windows(words.hashes(), words.bounds, self.words, keep_short=True)
+        firsts, hashes = hash_windows(words.hashes(seed), words.bounds, self.words, keep_short=True)
         return [distinct(members) for members in np.split(hashes, firsts.searchsorted(words.bounds[1:-1]))]
 
 
