@@ -8,8 +8,10 @@ No bucket is capped, yet a large group of copies costs work in proportion to its
 
 - Texts that are equal but for case, and so have the same SHA-256 in lower case, are searched for once.
 - Buckets with much the same members, which a group fills in table after table, are merged into one.
-- A first pass confirms at most two likely partners per document, which all but settles the groups.
-- A second pass compares all documents of a bucket that are still in different groups.
+- A first pass over the tables of the diagonal confirms at most two likely partners per document, which all but
+  settles the groups.
+- All tables are then formed, but only from halves that several groups hold. Their large buckets get that pass again.
+- A last pass compares all documents of a bucket that are still in different groups.
 - A bucket that is still crowded by then is split by a lossless prefix filter.
 - Buckets are cut into tiles, and a lossless bitmap test discards dissimilar pairs before they become rows.
 - The text of a document that many others resemble is copied, so that its links are confirmed by many tasks.
@@ -34,12 +36,13 @@ from lotwise.operators.links import connected_components
 from lotwise.operators.market import Market
 from lotwise.operators.skew import join_lookup
 from lotwise.session import shuffle_partitions
-from lotwise.workspace import materialize
+from lotwise.workspace import materialize, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TILE_SIZE = 256
 PARTNERS_PER_COPY = 32
+LARGE_BUCKET = 32
 
 # Up to this many tiles of several groups, comparing a bucket's bitmaps is cheaper than ordering its shingles.
 MAX_MIXED_TILES = 8
@@ -79,19 +82,25 @@ def near_duplicate_groups(
     signed = materialize(docs.select("node", sign("text").alias("signature")).select("node", "signature.*"))
 
     distinct_sets, copies = _collapse_copies(signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0)))
-    entries = materialize(_merged_buckets(_table_keys(distinct_sets, bands.per_side)))
-    candidates = materialize(entries.select("node").distinct())
+    halves = stored(_shared_halves(distinct_sets, bands.per_side), "halves")
+    candidates = materialize(halves.groupBy("node").agg(_has_both_sides()).where("has_both").select("node"))
     texts = materialize(docs.where(may_be_among(candidates, "node")).join(candidates, "node", "left_semi").distinct())
     bitmaps = materialize(texts.select("node", F.inline(chunk_udf(similarity.bitmaps, BITMAPS)("text"))))
 
-    likely = _likely_partners(_tiles(entries.withColumn("group", F.col("node")), bitmaps, tile_size), similarity)
-    groups = connected_components(copies.union(_confirmed(likely, texts, similarity)))
+    def likely_links(entries: DataFrame) -> DataFrame:
+        return _confirmed(_likely_partners(_tiles(entries, bitmaps, tile_size), similarity), texts, similarity)
 
-    grouped = entries.join(groups, "node", "left").select("node", "key", F.coalesce("component", "node").alias("group"))
-    crowded = materialize(_mixed_buckets(grouped, tile_size).where(F.col("mixed_tiles") > MAX_MIXED_TILES))
-    if not crowded.isEmpty():
-        grouped = materialize(split_crowds(grouped, crowded, texts, similarity))
-    remaining = _possible_partners(materialize(_tiles(grouped, bitmaps, tile_size)), similarity)
+    diagonal = materialize(_diagonal_buckets(halves))
+    groups = connected_components(copies.union(likely_links(diagonal.withColumn("group", F.col("node")))))
+
+    entries = materialize(_open_buckets(halves, _with_groups(candidates, groups), diagonal))
+    large = materialize(_mixed_buckets(entries, tile_size).where(F.col("total") > min(LARGE_BUCKET, tile_size)))
+    if not large.isEmpty():
+        groups = _with_links(groups, materialize(likely_links(entries.join(large, "key", "left_semi"))))
+        entries = materialize(_with_groups(entries, groups))
+        crowded = materialize(_mixed_buckets(entries, tile_size).where(F.col("mixed_tiles") > MAX_MIXED_TILES))
+        entries = entries if crowded.isEmpty() else materialize(split_crowds(entries, crowded, texts, similarity))
+    remaining = _possible_partners(materialize(_tiles(entries, bitmaps, tile_size)), similarity)
     groups = _with_links(groups, materialize(_confirmed(remaining, texts, similarity)))
 
     firsts = groups.groupBy("component").agg(F.min("node").alias("first"))
@@ -164,29 +173,59 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts, copies.select("node", "neighbour")
 
 
-def _table_keys(sets: DataFrame, per_side: int) -> DataFrame:
-    """`node, key` for the pairs of a left and a right half. A half that no other set has can make no shared key."""
+def _shared_halves(sets: DataFrame, per_side: int) -> DataFrame:
+    """`node, half, is_left, place` for the halves that several sets have. No other can be part of a shared key."""
     halves = sets.select("node", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
-    sides = {"left": F.col("place") < per_side, "right": F.col("place") >= per_side}
-    return (
-        join_lookup(halves, shared, "half", "left_semi")
-        .groupBy("node")
-        .agg(*(F.collect_list(F.when(on_side, F.col("half"))).alias(side) for side, on_side in sides.items()))
-        .withColumn("left", F.explode("left"))
-        .withColumn("right", F.explode("right"))
-        .select("node", F.xxhash64("left", "right").alias("key"))
-    )
+    sides = {"is_left": F.col("place") < per_side, "place": F.col("place") % per_side}
+    return join_lookup(halves, shared, "half", "left_semi").withColumns(sides)
+
+
+def _has_both_sides() -> Column:
+    return (F.min("is_left") < F.max("is_left")).alias("has_both")
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _merged_buckets(keys: DataFrame) -> DataFrame:
-    """`node, key` for the buckets of several documents, with those merged whose members have the same minhash.
+def _diagonal_buckets(halves: DataFrame) -> DataFrame:
+    """`node, key` for the shared buckets of the tables that pair each left half with the right one in its place.
 
-    Merging separates no candidates, and spares a group from being shipped and compared once for every table.
+    A bucket is named by the least hash of its members, which merges those that a group fills in table after table.
     """
-    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.xxhash64("node")).alias("merged"))
-    shared = buckets.where(F.col("members") > 1).select("key", "merged")
-    return join_lookup(keys, shared, "key").select("node", F.col("merged").alias("key")).distinct()
+    paired = halves.groupBy("node", "place").agg(F.bit_xor("half").alias("key"), _has_both_sides())
+    keys = paired.where("has_both").select("node", "key")
+    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.xxhash64("node")).alias("name"))
+    shared = buckets.where(F.col("members") > 1).select("key", "name")
+    return join_lookup(keys, shared, "key").select("node", F.col("name").alias("key")).distinct()
+
+
+def _open_buckets(halves: DataFrame, grouped: DataFrame, diagonal: DataFrame) -> DataFrame:
+    """`node, key, group` for the buckets of all tables in which several groups meet.
+
+    A bucket is named by the least name that its members have on the diagonal. Merging by name separates no candidates.
+    The many keys of a large group's members are turned into their few names where they are made, without a shuffle.
+    """
+    homes = diagonal.groupBy("node").agg(F.min("key").alias("home"))
+    nodes = grouped.join(homes, "node", "left").withColumn("home", F.coalesce("home", F.xxhash64("node")))
+    held, is_open = halves.join(nodes, "node"), (F.min("group") < F.max("group")).alias("is_open")
+    sides = {"left": F.col("is_left"), "right": ~F.col("is_left")}
+    collections = materialize(
+        join_lookup(held, held.groupBy("half").agg(is_open).where("is_open"), "half", "left_semi")
+        .groupBy("node", "group", "home")
+        .agg(*(F.collect_list(F.when(on_side, F.col("half"))).alias(side) for side, on_side in sides.items()))
+    )
+    keys = (
+        collections.withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
+        .select("node", "group", "home", F.col("left").bitwiseXOR(F.col("right")).alias("key"))
+    )
+    is_huge = (F.count("*") > TILE_SIZE).alias("is_huge")
+    buckets = materialize(keys.groupBy("key").agg(F.min("home").alias("name"), is_huge, is_open).where("is_open"))
+    named = Market(buckets.where("is_huge").select("key", "name"), "key").join(keys, ["key"], "left")
+    others = named.where("name IS NULL").drop("name").join(buckets.select("key", "name"), "key")
+    return named.dropna().unionByName(others).select("node", F.col("name").alias("key"), "group").distinct()
 
 
 def _mixed_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -198,6 +237,7 @@ def _mixed_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
         .agg(F.sum("count").alias("total"), F.max(F.struct("count", "group")).alias("largest"))
         .select(
             "key",
+            "total",
             F.col("largest.group").alias("largest"),
             F.ceil((F.col("total") - F.col("largest.count")) / tile_size).alias("mixed_tiles"),
             F.floor(F.col("largest.count") / tile_size).alias("own_tiles"),
