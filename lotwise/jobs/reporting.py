@@ -114,11 +114,12 @@ def run_catch_up(
 
 
 def store_portfolio_values(spark: SparkSession, data_dir: str, output_dir: str, merged: bool = False) -> DataFrame:
-    """Write every portfolio's weekly value and return, replacing the weeks that the quotes cover."""
+    """Write each portfolio's weekly value and return, replacing weeks with quotes of held symbols or indices."""
     outputs = Outputs(spark, output_dir)
     positions = _read(POSITIONS, data_dir, outputs.holdings, merged)
     quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged)
-    outputs.portfolio_values.replace_weeks(portfolio_values(positions, weekly_bars(quotes)), quoted_weeks(quotes))
+    covered = _covered_weeks(quotes_of_held(quotes, positions), quotes)
+    outputs.portfolio_values.replace_weeks(portfolio_values(positions, weekly_bars(quotes)), covered)
     return outputs.portfolio_values.read()
 
 
@@ -145,8 +146,7 @@ def store_period_tables(
     lines = report_lines(PricedHoldings.of(merge_lots(positions, "asset_type"), market), index_bars(quotes))
 
     whole_week = is_whole_week("week_start", start, end)
-    covered = quoted_weeks(held_quotes.unionByName(scan_benchmark_quotes(quotes)))
-    weeks = dict(covered.select("week_start", whole_week).collect())
+    weeks = dict(_covered_weeks(held_quotes, quotes).select("week_start", whole_week).collect())
     _replace_but_keep_whole(outputs.period_lots, lots.withColumn("whole_week", whole_week), weeks)
     tables = lines.withColumnRenamed("percent", "value_pct").withColumn("whole_week", whole_week)
     _replace_but_keep_whole(outputs.period_tables, tables, weeks)
@@ -189,6 +189,11 @@ def write_outbox(messages: DataFrame, outbox: WeeklyTable, weeks: list[date]) ->
     return outbox.read(weeks)
 
 
+def _covered_weeks(held_quotes: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The weeks that a run replaces. A stray quote of a symbol that nobody holds must not empty a stored week."""
+    return quoted_weeks(held_quotes.unionByName(scan_benchmark_quotes(quotes)))
+
+
 def _replace_but_keep_whole(table: WeeklyTable, rows: DataFrame, is_whole: Mapping[date, bool]) -> None:
     """Replace the weeks in `is_whole`, except those that `rows` cover in part and the table holds whole."""
     partial = [week for week, whole in is_whole.items() if not whole]

@@ -60,6 +60,13 @@ def test_a_rerun_replaces_the_weeks_that_its_quotes_cover(spark, tmp_path, outpu
     assert rows_of(run("second", {7: 15, 14: None}), "week_start", "return_pct") == [(day(0), 10.0), (day(7), 50.0)]
 
 
+def test_stored_values_outlast_a_quote_that_nobody_holds(spark, tmp_path, output_dir):
+    for symbol in ("A.SA", "UNHELD.SA"):
+        tables = {"daily_quotes": week_of_quotes(symbol, 10, 11), "positions": [(1, "A", "FII", 1)]}
+        stored = store_portfolio_values(spark, write_tables(tmp_path / symbol, **tables), output_dir)
+        assert rows_of(stored, "week_start", "total_value") == [(MONDAY, 11.0)]
+
+
 def test_refreshed_bars_equal_a_rebuild_and_stay_so(spark, tmp_path, awkward_dir, output_dir):
     merged = write_tables(tmp_path / "merged", daily_quotes=run_sql(MERGE_QUOTE_FEED_SQL, awkward_dir).to_pylist())
     changes = market_data.refresh_bars(spark, awkward_dir, output_dir)
