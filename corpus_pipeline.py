@@ -1,8 +1,9 @@
 """From raw documents to training tokens: toxicity, boilerplate, near duplicates, benchmark leaks, encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given. Null and empty texts pass every filter and end with no tokens, rows that repeat in id
-and text are reduced to one with the near duplicates, and no documents in give none out.
+the columns that they were given, whatever their names. Texts of any length are read whole. Null and empty texts pass
+every filter and end with no tokens, nulls in other columns stay, rows that repeat in id and text are reduced to one
+with the near duplicates, and no documents in give none out.
 """
 
 import argparse
@@ -22,12 +23,18 @@ from lotwise.workspace import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by a model of the folder's labelled ones."""
+    """Drop the documents rejected by a model of the folder's labelled ones.
+
+    A long text goes if any passage of it is rejected. Repeated rows share their fate, and no column is added.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and correct `n_chars` where that shortens one."""
+    """Take boilerplate lines out of the texts, and correct `n_chars` where that shortens one.
+
+    Every row stays, however many lines it has or loses. Columns named like the operator's results keep their values.
+    """
     columns = Passthrough(docs, "doc_id", "text", "n_chars")
     cleaned = drop_common_lines(columns.rows)
     if "n_chars" in cleaned.columns:
@@ -37,17 +44,27 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by five-word shingles at a similarity of 0.8."""
+    """Keep the first document of each group linked by five-word shingles at a similarity of 0.8.
+
+    Long texts are compared by all their shingles. Of rows equal in id and text, that stays whose other columns come
+    first when written as JSON. No column is added.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    The item may stand anywhere in a text of any length. Repeated rows share their fate, and no column is added.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with checksums of the ids and of the bytes that they decode to."""
+    """Replace each text by its token ids, with checksums of the ids and of the bytes that they decode to.
+
+    A long text gives one row with all its ids. The four result columns replace any that have their names.
+    """
     return byte_pair_codec().encode(docs).drop("text")
 
 
