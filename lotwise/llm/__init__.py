@@ -1,9 +1,10 @@
-"""Preparing text for language-model training: filters, duplicate removal, tokens, shards and vector search.
+"""Preparing text for language-model training: filters, duplicates, scores, tokens, shards, manifests, vectors.
 
 Nothing else in the library imports this package. Its operators share these rules:
 
-- Documents are rows with an integer `doc_id` and a `text`. Other columns pass through, whatever their names, except
-  that a result column replaces an input column of the same name.
+- Documents are rows with an integer `doc_id` and a `text`. Where an operator returns documents, other columns pass
+  through, whatever their names, except that a result column replaces an input column of the same name.
+- Groups, neighbours, clusters and proofs are tables of their own, to be joined by id. They ignore other columns.
 - Every input row gives one output row, so repeated rows stay repeated, unless the operator is there to drop rows.
 - A null text is treated as an empty one, texts are read whole at any length, and no rows in give no rows out.
 """

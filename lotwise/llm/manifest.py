@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,6 +99,20 @@ class Manifest:
         nodes = lower.where(~is_summit).union(upper).drop("width")
         return cls(leaves, nodes, trees.row_count, arity, summit.digest if summit else None)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Manifest":
+        """The manifest that `write` stored, from which proofs can be made without the records."""
+        summary, leaves, nodes = (spark.read.parquet(f"{path}/{name}") for name in ("summary", "leaves", "nodes"))
+        return cls(leaves, nodes, *summary.first())
+
+    def write(self, path: str) -> None:
+        """Store the manifest as Parquet under a new path. The summary with the root comes last, and marks it whole."""
+        self.leaves.write.parquet(f"{path}/leaves")
+        self.nodes.write.parquet(f"{path}/nodes")
+        values = F.lit(self.trees), F.lit(self.arity), F.lit(self.root).cast("string")
+        summary = self.leaves.sparkSession.range(0, 1, 1, 1).select(*values).toDF("trees", "arity", "root")
+        summary.write.parquet(f"{path}/summary")
+
     def prove(self, wanted: DataFrame | None = None, partition_leaves: int = PARTITION_LEAVES) -> DataFrame:
         """`doc_id, leaf, note, subroot, proof` for every leaf, or for those whose `doc_id` is in `wanted`.
 

@@ -31,7 +31,7 @@ def test_changed_copies_of_the_sample_fail_and_the_others_verify(spark, sample_d
 
 
 @pytest.mark.parametrize("arity, broadcast_limit", [(3, "10m"), (2, "-1")])
-def test_odd_records_in_small_spans_equal_a_whole_tree(spark, settings, monkeypatch, arity, broadcast_limit):
+def test_odd_records_in_small_spans_equal_a_whole_tree(spark, settings, monkeypatch, tmp_path, arity, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"})
     monkeypatch.setattr(manifest, "MAX_SPAN", 9)
@@ -43,7 +43,8 @@ def test_odd_records_in_small_spans_equal_a_whole_tree(spark, settings, monkeypa
     expected = [(record[0], merkle_trees.leaf(record), subroot, proof) for record, subroot, proof in proved]
     assert built.root == root and proof_rows(built.prove(partition_leaves=7)) == bag(expected)
 
-    some = built.prove(docs.where("doc_id % 7 = 0"))
+    built.write(str(tmp_path))
+    some = Manifest.read(spark, str(tmp_path)).prove(docs.where("doc_id % 7 = 0"))
     assert proof_rows(some) == bag(row for row in expected if row[0] is not None and row[0] % 7 == 0)
     assert set(bag(some.select(fold_proof("leaf")))) == {(root,)}
 
