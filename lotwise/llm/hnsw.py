@@ -11,29 +11,49 @@ import numpy as np
 from lotwise.llm.words import offsets_of, ranges
 
 BATCH = 512
-COSINES_AT_ONCE = 1 << 20
+COSINES_AT_ONCE = 1 << 18
+
+# This many pairs of vectors fit a processor's cache.
+CACHED_PAIRS = 448
+
+# A beam expands a node for every so many of its entries before it is sorted again.
+WIDTH_PER_EXPANSION = 16
+
+# Beams are tried between these widths, each a quarter wider than the last, and judged by this many nearest nodes.
+MIN_WIDTH = 64
+MAX_WIDTH = 2048
+TUNED_NEAREST = 5
 
 # An entry of a beam sorts by distance: the distance's bits, then the node, then whether it has been expanded.
 EMPTY = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
+class Tuning:
+    """A beam's `width`, the `recall` measured with it, and the `cosines` that it took per query."""
+
+    width: int
+    recall: float
+    cosines: float
+
+
+@dataclass
 class Graph:
-    """Unit vectors and their layers, the full one first. That has twice `degree` neighbours per node."""
+    """Unit vectors and their layers, the full one first. That has twice `degree` neighbours per node.
+
+    The first `size` points have been inserted. `cosines` counts those that all searches so far have computed.
+    """
 
     points: np.ndarray
     layers: list[np.ndarray]
+    size: int
+    cosines: int = 0
 
     @classmethod
-    def build(cls, points: np.ndarray, degree: int, width: int) -> "Graph":
-        """Insert all points, looking for each one's neighbours with a beam of this width."""
-        graph = cls(points, [np.full(shape, -1, np.int32) for shape in _layer_shapes(len(points), degree)])
-        done = 1
-        for level in reversed(range(len(graph.layers))):
-            while done < len(graph.layers[level]):
-                end = min(done + BATCH, 2 * done, len(graph.layers[level]))
-                graph._insert(np.arange(done, end), level, degree, width)
-                done = end
+    def build(cls, points: np.ndarray, degree: int, width: int, held_back: int = 0) -> "Graph":
+        """Insert all points but the last `held_back`, looking for each one's neighbours with a beam of this width."""
+        graph = cls(points, [np.full(shape, -1, np.int32) for shape in _layer_shapes(len(points), degree)], size=1)
+        graph.grow(len(points) - held_back, width)
         return graph
 
     @classmethod
@@ -41,7 +61,15 @@ class Graph:
         """The graph whose `flat_neighbours` these are."""
         shapes = _layer_shapes(len(points), degree)
         layers = np.split(neighbours, offsets_of([nodes * room for nodes, room in shapes])[1:-1])
-        return cls(points, [layer.reshape(shape) for layer, shape in zip(layers, shapes, strict=True)])
+        return cls(points, [layer.reshape(shape) for layer, shape in zip(layers, shapes, strict=True)], len(points))
+
+    def grow(self, size: int, width: int) -> None:
+        """Insert the next points until there are `size`."""
+        for level in reversed(range(len(self.layers))):
+            while self.size < (last := min(size, len(self.layers[level]))):
+                end = min(self.size + BATCH, 2 * self.size, last)
+                self._insert(np.arange(self.size, end), level, self.layers[0].shape[1] // 2, width)
+                self.size = end
 
     def flat_neighbours(self) -> np.ndarray:
         """All layers in one array."""
@@ -54,6 +82,22 @@ class Graph:
             nearest = self._beam_search(layer, queries, nearest, layer.shape[1] if level else width)
         return nearest
 
+    def tune(self, recall: float) -> Tuning:
+        """The narrowest beam that reaches this recall against brute force, asked by the points not yet inserted.
+
+        If none does, as among points that single precision cannot tell apart, the beam takes in all points.
+        """
+        probes, points = self.points[self.size :], self.points[: self.size]
+        nearest, width = min(TUNED_NEAREST, self.size), MIN_WIDTH
+        true = [np.argpartition(-((points - probe) ** 2).sum(axis=1), -nearest)[-nearest:] for probe in probes]
+        while true and width <= min(MAX_WIDTH, self.size):
+            before, found = self.cosines, self.search(probes, width)
+            share = np.mean([np.isin(*pair) for pair in zip(true, found, strict=True)])
+            if share >= recall:
+                return Tuning(width, share, (self.cosines - before) / len(probes))
+            width += width // 4
+        return Tuning(len(self.points), 1.0, float(len(self.points)))
+
     def _insert(self, nodes: np.ndarray, top_level: int, degree: int, width: int) -> None:
         points = self.points[nodes]
         # The graph cannot lead to the nodes of this batch yet, so they are compared with each other directly.
@@ -89,40 +133,56 @@ class Graph:
 
         They only fill spare room. Without them, vectors around a common centre would link to that alone.
         """
-        vectors, rows = self.points[candidates], np.arange(len(nodes))
-        closeness = np.where(candidates >= 0, np.matvec(vectors, self.points[nodes]), -np.inf)
-        between = vectors @ np.ascontiguousarray(vectors.mT)
+        vectors, rows = self.points.take(candidates, axis=0), np.arange(len(nodes))
+        closeness = np.matvec(vectors, self.points[nodes])
+        covers = vectors @ np.ascontiguousarray(vectors.mT) > closeness[:, None]
+        merit = np.where(candidates >= 0, closeness, -np.inf)
         chosen, is_covered = np.full((len(nodes), count), -1, np.int32), np.zeros(candidates.shape, bool)
         for place in range(count):
-            best = (closeness - 4.0 * is_covered).argmax(axis=1)
-            chosen[:, place] = np.where(closeness[rows, best] > -np.inf, candidates[rows, best], -1)
-            is_covered |= between[rows, best] > closeness
-            closeness[rows, best] = -np.inf
+            best = (merit - np.float32(4) * is_covered).argmax(axis=1)
+            chosen[:, place] = np.where(merit[rows, best] > -np.inf, candidates[rows, best], -1)
+            is_covered |= covers[rows, best]
+            merit[rows, best] = -np.inf
         return chosen
 
     def _beam_search(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
-        """Expand each query's nearest unexpanded node until its `width` nearest are all expanded."""
-        # The extra column stands for the padding.
-        unseen = np.ones((len(queries), len(layer) + 1), bool)
-        unseen[:, -1] = False
-        beams, active, reached = np.full((len(queries), width), EMPTY), np.arange(len(queries)), entries
+        """Expand each query's nearest unexpanded nodes, a few at a time, until its `width` nearest are all expanded."""
+        # The first column stands for the padding.
+        seen = np.zeros((len(queries), min(len(layer), self.size + BATCH) + 1), bool)
+        seen[:, 0] = True
+        beams, active, reached = np.full((len(queries), width), EMPTY), np.arange(len(queries)), [entries]
         while len(active):
-            row, place = np.nonzero(unseen[active[:, None], reached])
-            query, node = active[row], reached[row, place].astype(np.int64)
-            unseen[query, node] = False
-            cosines = np.einsum("ij,ij->i", self.points.take(node, axis=0), queries.take(query, axis=0))
-            merged = np.hstack([beams[active], np.full(reached.shape, EMPTY)])
-            merged[row, width + place] = np.abs(1 - cosines).view(np.int32).astype(np.int64) << 32 | node << 1
-            merged = np.sort(merged, axis=1)[:, :width]
-
-            rows, place = np.arange(len(active)), (merged & 1).argmin(axis=1)
-            expanded = merged[rows, place]
-            merged[rows, place] |= 1
-            beams[active] = merged
-            goes_on = expanded & 1 == 0
-            active, reached = active[goes_on], layer[_node(expanded[goes_on])]
+            row, entry = np.hstack([self._visit(queries, active, nodes, seen) for nodes in reached])
+            better = np.flatnonzero(entry < beams[active[row], -1])
+            better = better[np.argsort(row[better], kind="stable")]
+            counts = np.bincount(row[better], minlength=len(active))
+            merged = np.hstack([beams[active], np.full((len(active), counts.max()), EMPTY)])
+            merged[row[better], ranges(np.full(len(active), width), counts)] = entry[better]
+            merged = np.sort(merged, axis=1, kind="stable")[:, :width]
+
+            rows, is_open, reached = np.arange(len(active)), merged & 1 == 0, []
+            goes_on = is_open.any(axis=1)
+            for _ in range(max(1, width // WIDTH_PER_EXPANSION)):
+                place = is_open.argmax(axis=1)
+                is_open[rows, place] = False
+                merged[rows, place] |= 1
+                reached.append(layer[_node(merged[rows, place][goes_on])])
+            beams[active], active = merged, active[goes_on]
         return np.where(beams == EMPTY, -1, _node(beams))
 
+    def _visit(self, queries: np.ndarray, active: np.ndarray, reached: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The row and the beam entry of each node in `reached` that the row's query meets for the first time."""
+        cells = (reached + (active * seen.shape[1] + 1)[:, None]).ravel()
+        fresh = np.flatnonzero(~seen.take(cells))
+        seen.put(cells, True)
+        row, node = fresh // reached.shape[1], reached.take(fresh).astype(np.int64)
+        query, cosines = active[row], np.empty(len(node), np.float32)
+        for part in (slice(start, start + CACHED_PAIRS) for start in range(0, len(node), CACHED_PAIRS)):
+            pair = self.points.take(node[part], axis=0), queries.take(query[part], axis=0)
+            np.einsum("ij,ij->i", *pair, out=cosines[part])
+        self.cosines += len(node)
+        return np.stack([row, np.abs(1 - cosines).view(np.int32).astype(np.int64) << 32 | node << 1])
+
 
 def _node(entries: np.ndarray) -> np.ndarray:
     return (entries & 0xFFFFFFFF) >> 1

@@ -1,59 +1,87 @@
 """Nearest neighbours by cosine: an HNSW graph per shard, searched by blocks of queries, with the results merged.
 
 The index is an ordinary DataFrame with a row of flat arrays per shard, so it can be stored as Parquet and used again.
-Every query visits every shard; larger shards make searches cheaper and take more memory and time to build.
+Every query visits every shard, and computes the smaller a share of its cosines the larger the shard is. So shards grow
+with the collection until they fill a budget of memory, and each measures how narrow a beam it can be searched with.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.numbers import or_zero
 from lotwise.llm.batches import deal, tasks_for
-from lotwise.llm.hnsw import BATCH, Graph
-from lotwise.llm.words import mix, offsets_of, ranges
+from lotwise.llm.hnsw import BATCH, COSINES_AT_ONCE, MAX_WIDTH, Graph
+from lotwise.llm.words import offsets_of, ranges
 from lotwise.workspace import materialize
 
-SHARD_SIZE = 8192
+# The size of a shard's row. Building one takes about eight times as much.
+SHARD_BYTES = 64 * 1024 * 1024
+
+# A collection that would fit fewer shards is still built by this many tasks, if each gets enough vectors.
+MIN_SHARDS = 4
+MIN_SHARD_SIZE = 2048
+
 DEGREE = 16
 BUILD_WIDTH = 64
-SEARCH_WIDTH = 192
+RECALL = 0.93
+PROBES = 256
 QUERIES_PER_BLOCK = 4096
 
+# As the width of a search: each shard's own.
+TUNED = 0
+
 
 def build_index(
-    vectors: DataFrame, shard_size: int = SHARD_SIZE, degree: int = DEGREE, width: int = BUILD_WIDTH
+    vectors: DataFrame,
+    shard_size: int | None = None,
+    degree: int = DEGREE,
+    width: int = BUILD_WIDTH,
+    target_recall: float = RECALL,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Index all `usable_vectors`, dealt into shards by a hash of their id.
+    """Index all `usable_vectors`, dealt by a hash into shards of up to about `shard_bytes`, or of `shard_size` vectors.
 
     In a row, `vectors` holds the original vector of each node, and `neighbours` the layers of the graph. Equal vectors
     share a node, whose ids lie in `ids` between two of the `id_bounds`; as separate nodes they would trap a search.
+
+    Before a shard's last `PROBES` vectors are inserted, they serve as queries to find the narrowest beam that reaches
+    `target_recall` against brute force. The row records that `width`, its `recall` and its `cosines` per query.
     """
     if degree < 2:
         raise ValueError("The degree must be at least 2.")
     usable = materialize(usable_vectors(vectors))
-    shards = max(1, math.ceil(usable.count() / shard_size))
+    vector_type = usable.schema["embedding"].dataType.simpleString()
+    node_bytes = F.col("dimension") * (4 if vector_type == "array<float>" else 8) + 8 * degree + 16
+    count, size = usable.agg(F.count("*"), or_zero(F.sum(node_bytes))).first()
+    by_memory = max(size / shard_bytes, min(MIN_SHARDS, count / MIN_SHARD_SIZE))
+    shards = max(1, math.ceil(count / shard_size if shard_size else by_memory))
     schema = (
-        f"shard BIGINT, dimension INT, degree INT, vectors {usable.schema['embedding'].dataType.simpleString()}, "
-        "neighbours ARRAY<INT>, ids ARRAY<BIGINT>, id_bounds ARRAY<BIGINT>"
+        "shard BIGINT, dimension INT, degree BIGINT, width BIGINT, recall DOUBLE, cosines DOUBLE, "
+        f"vectors {vector_type}, neighbours ARRAY<INT>, ids ARRAY<BIGINT>, id_bounds ARRAY<BIGINT>"
     )
 
     def build(rows: pa.Table) -> pa.Table:
         sizes = rows["dimension"].to_numpy()
-        return pa.concat_tables(_index_row(rows.filter(sizes == size), degree, width) for size in np.unique(sizes))
+        by_dimension = (rows.filter(sizes == size).sort_by("lot") for size in np.unique(sizes))
+        return pa.concat_tables(_index_row(part, degree, width, target_recall) for part in by_dimension)
 
-    dealt = deal(usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))), "shard", shards)
+    lot = F.xxhash64("vec_id", "embedding")
+    dealt = deal(usable.withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(shards))}), "shard", shards)
     return materialize(dealt.applyInArrow(build, schema))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 5, width: int | None = SEARCH_WIDTH) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 5, width: int | None = TUNED) -> DataFrame:
     """`query_id, rank, vec_id, score` for the `k` nearest found to each usable query, other than its own id.
 
-    The score is the cosine of the original vectors in double precision, and ties go to the smaller id. Vectors of
-    another dimension are no candidates. A wider beam finds more; without a `width`, every vector is compared.
+    The score is the cosine of the original vectors in double precision, and ties go to the smaller id. Ids with several
+    vectors count by their nearest two. Vectors of another dimension are no candidates, and other columns are ignored.
+    A wider beam finds more; with a `width` of None, every vector is compared.
     """
     queries = materialize(usable_vectors(queries))
     blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
@@ -74,12 +102,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, width: int | None =
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         visits.mapInArrow(visit, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def recall(index: DataFrame, queries: DataFrame, k: int = 5, width: int = SEARCH_WIDTH) -> float | None:
+def recall(index: DataFrame, queries: DataFrame, k: int = 5, width: int = TUNED) -> float | None:
     """The share of the true `k` nearest, by brute force, that a search finds; None if there are none."""
     found = search(index, queries, k, width).select("query_id", "vec_id", F.lit(1).alias("found"))
     compared = search(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
@@ -89,53 +119,60 @@ def recall(index: DataFrame, queries: DataFrame, k: int = 5, width: int = SEARCH
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id, embedding, dimension` without null ids and vectors that are null, zero or not finite throughout.
 
-    Of several vectors under one id, the first in sort order counts.
+    Repeated rows count once. Different vectors under one id all count.
     """
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return (
         rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
+        .select(F.col("vec_id").cast("long"), "embedding")
+        .distinct()
         .withColumn("dimension", F.array_size("embedding"))
     )
 
 
-def _index_row(rows: pa.Table, degree: int, width: int) -> pa.Table:
-    rows = rows.take(np.argsort(mix(rows["vec_id"].to_numpy().view(np.uint64))))
+def _index_row(rows: pa.Table, degree: int, width: int, target_recall: float) -> pa.Table:
     ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks())
     _, firsts, copy_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     nodes, node_of, counts = np.unique(firsts[copy_of], return_inverse=True, return_counts=True)
+    graph = Graph.build(_unit(_scaled(vectors[nodes])), degree, width, held_back=min(PROBES, len(nodes) // 8))
+    tuning = graph.tune(target_recall)
+    graph.grow(len(nodes), width)
     arrays = {
         "vectors": vectors[nodes].ravel(),
-        "neighbours": Graph.build(_unit(_scaled(vectors[nodes])), degree, width).flat_neighbours(),
+        "neighbours": graph.flat_neighbours(),
         "ids": ids[np.lexsort((ids, node_of))],
         "id_bounds": offsets_of(counts),
     }
-    labels = {"shard": rows["shard"][:1], "dimension": rows["dimension"][:1], "degree": pa.array([degree], pa.int32())}
+    labels = {"shard": rows["shard"][:1], "dimension": rows["dimension"][:1], "degree": [degree]}
+    labels |= {name: [value] for name, value in asdict(tuning).items()}
     return pa.table(labels | {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})
 
 
 def _search_shard(visit: pa.StructScalar, k: int, width: int | None) -> Iterator[pa.RecordBatch]:
-    """At least the `k` best of one shard for each query of one block."""
+    """At least the `k` best ids of one shard for each query of one block."""
     vectors, neighbours, ids, bounds = (
         visit[name].values.to_numpy() for name in ("vectors", "neighbours", "ids", "id_bounds")
     )
     vectors = _scaled(vectors.reshape(len(bounds) - 1, -1))
     graph = Graph.from_flat(_unit(vectors), neighbours, visit["degree"].as_py())
     block, lengths = visit["queries"].values, np.linalg.norm(vectors, axis=1)
-    for start in range(0, len(block), BATCH):
-        query_ids, queries = block[start : start + BATCH].flatten()
+    # The query may find itself, and an id may be found at several nodes.
+    needed = min(k + 1 + len(ids) - len(np.unique(ids)), len(vectors))
+    beam = len(vectors) if width is None else max(width or visit["width"].as_py(), needed)
+    scans_all = beam >= len(vectors) or beam > MAX_WIDTH
+    step = max(1, COSINES_AT_ONCE // len(vectors)) if scans_all else BATCH
+    for start in range(0, len(block), step):
+        query_ids, queries = block[start : start + step].flatten()
         query_ids, queries = query_ids.to_numpy(), _scaled(_matrix(queries))
-        if width is None:
+        if scans_all:
             nodes = np.tile(np.arange(len(vectors)), (len(queries), 1))
         else:
-            nodes = graph.search(_unit(queries), max(width, k + 1))
+            nodes = graph.search(_unit(queries), beam)
         # Summed row by row, so that equal vectors tie exactly in whichever shard they lie.
         products = [(vectors[row] * query).sum(axis=1) for row, query in zip(nodes, queries, strict=True)]
         scores = products / (lengths[nodes] * np.linalg.norm(queries, axis=1, keepdims=True))
 
-        # One node and one id more than asked for, since the query may find itself.
-        best = np.lexsort((ids[bounds[:-1][nodes]], -scores, nodes < 0), axis=1)[:, : k + 1]
+        best = np.lexsort((ids[bounds[:-1][nodes]], -scores, nodes < 0), axis=1)[:, :needed]
         nodes, scores = (np.take_along_axis(values, best, axis=1).ravel() for values in (nodes, scores))
         counts = np.minimum(np.diff(bounds)[nodes], k + 1) * (nodes >= 0)
         asking, found = query_ids.repeat(best.shape[1]).repeat(counts), ids[ranges(bounds[nodes], counts)]

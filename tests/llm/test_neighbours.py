@@ -46,7 +46,7 @@ def test_a_stored_index_of_many_shards_finds_nearly_all_and_ties_go_to_small_ids
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    rows = [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [3e-200, 4e-200]), (2, [9.0, 9.0]), (3, [-1.0, 0.0])]
+    rows = [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [3e-200, 4e-200]), (3, [-1.0, 0.0])]
     rows += [(4, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     table = vectors(spark, rows).selectExpr("*", "'clash' AS shard", "'clash' AS dimension", "'clash' AS score")
     assert rows_of(search(build_index(table), table)) == [
@@ -59,6 +59,25 @@ def test_unusable_vectors_take_no_part(spark):
     ]
 
 
+@pytest.mark.parametrize("shard_size", [None, 4])
+def test_an_id_with_several_vectors_counts_once_by_its_nearest(spark, shard_size):
+    rows = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [3.0, 4.0]), (4, [0.0, 1.0])]
+    rows += [(2, [1.0, n / 100]) for n in range(9)]
+    found = search(build_index(vectors(spark, rows), shard_size), vectors(spark, rows[:1]), k=2)
+    assert rows_of(found) == [(1, 1, 2, 1.0), (1, 2, 3, 0.6)]
+
+
+def test_cosines_per_query_grow_far_slower_than_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_SHARD_SIZE", 500)
+    matrix, cosines = np.random.default_rng(3).normal(size=(24_000, 16)), []
+    for count in (3000, 24_000):
+        table = vectors(spark, enumerate(matrix[:count].tolist()))
+        index = build_index(table)
+        cosines.append(index.groupBy().sum("cosines").first()[0])
+    assert cosines[1] < 3 * cosines[0] and recall(index, table.where("vec_id % 200 = 0")) >= 0.9
+    assert build_index(table.where("vec_id < 400"), shard_bytes=10_000).count() == 11
+
+
 def test_a_graph_has_thinning_layers_and_finds_its_way_between_clusters():
     chance = np.random.default_rng(1)
     points = chance.normal(size=(30, 16))[chance.integers(30, size=3000)] + 0.05 * chance.normal(size=(3000, 16))
@@ -75,7 +94,17 @@ def test_a_third_of_the_vectors_around_one_centre_stay_reachable():
     points = np.random.default_rng(2).normal(size=(3000, 32))
     points[3::3] = points[0] + 0.1 * points[3::3]
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-    found = Graph.build(points, neighbours.DEGREE, neighbours.BUILD_WIDTH).search(points[:450], neighbours.SEARCH_WIDTH)
+    graph = Graph.build(points, neighbours.DEGREE, neighbours.BUILD_WIDTH, held_back=neighbours.PROBES)
+    width = graph.tune(neighbours.RECALL).width
+    graph.grow(len(points), neighbours.BUILD_WIDTH)
+    found = graph.search(points[:450], width)
     nearest = np.argsort(-points[:450] @ points.T, axis=1)[:, :5]
     shares = np.array([np.isin(true, row).mean() for true, row in zip(nearest, found[:, :5], strict=True)])
     assert shares[::3].mean() >= 0.9 and shares.mean() >= 0.9
+
+
+def test_near_copies_that_the_graph_cannot_order_are_still_found(spark):
+    matrix = np.random.default_rng(4).normal(size=(1500, 16))
+    matrix[::2] = matrix[0] + 1e-5 * matrix[::2]
+    table = vectors(spark, enumerate(matrix.tolist()))
+    assert recall(build_index(table), table.where("vec_id % 15 = 0")) >= 0.9
