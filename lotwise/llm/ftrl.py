@@ -3,13 +3,12 @@
 Every coordinate has its own learning rate, and the L1 term leaves most weights at exactly zero.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-from lotwise.llm.labelled import sigmoid
-
 # Distinct coordinates, their values, and the label.
 Example = tuple[np.ndarray, np.ndarray, int]
 
@@ -25,14 +24,13 @@ class Ftrl:
 
     def fit(self, examples: Iterable[Example], size: int, floors: np.ndarray | float = -np.inf) -> np.ndarray:
         """The `size` weights after one step for each example. None ever goes below its floor."""
-        pull, squares, floors = np.zeros(size), np.zeros(size), np.broadcast_to(floors, size)
+        (weights, pull, roots), floors = np.zeros((3, size)), np.full(size, floors)
         for coordinates, values, label in examples:
-            before = squares[coordinates]
-            weights = np.maximum(self._weights(pull[coordinates], before), floors[coordinates])
-            gradient = (sigmoid(weights @ values) - label) * values
-            squares[coordinates] = after = before + gradient**2
-            pull[coordinates] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
-        return np.maximum(self._weights(pull, squares), floors)
-
-    def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        return (pull.clip(-self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+            own, before = weights[coordinates], roots[coordinates]
+            gradient = ((1 + math.tanh(own @ values / 2)) / 2 - label) * values
+            roots[coordinates] = after = np.sqrt(before * before + gradient * gradient)
+            pull[coordinates] = total = pull[coordinates] + gradient - own * (after - before) / self.alpha
+            shrunk = np.minimum(np.maximum(total, -self.l1), self.l1) - total
+            unbounded = shrunk / (after / self.alpha + (self.beta / self.alpha + self.l2))
+            weights[coordinates] = np.maximum(unbounded, floors[coordinates])
+        return weights

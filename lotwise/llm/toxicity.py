@@ -183,7 +183,8 @@ def _feature_values(examples: DataFrame, features: np.ndarray) -> np.ndarray:
             counts[label, np.append(present, size)] += 1
         yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    sums = examples.mapInArrow(count, "place BIGINT, count BIGINT").groupBy("place").sum("count")
+    parts = examples.mapInArrow(count, "place BIGINT, count BIGINT")
+    sums = parts.groupBy(F.col("place").cast("int")).agg(F.sum("count").cast("int"))
     counts = _as_vector(sums, 2 * (size + 1)).reshape(2, -1)
     shares = (counts[:, -1:] + 1) / (counts[:, -1].sum() + 2)
     harmless, toxic = np.log(counts[:, :-1] / shares + PRIOR_EXAMPLES)
@@ -200,27 +201,28 @@ def _fitted_weights(examples: DataFrame, values: np.ndarray, optimiser: Ftrl) ->
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors = np.append(np.zeros(size), -np.inf)
-        weights = optimiser.fit(_epochs(list(_decoded(batches)), shared.value), size + 1, floors)
+        weights = optimiser.fit(_epochs(_decoded(batches), shared.value), size + 1, floors)
         yield pa.record_batch({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     in_order = examples.mapInArrow(keep_telling, examples.schema).repartition(1).sortWithinPartitions("order")
     return _as_vector(in_order.mapInArrow(learn, "place BIGINT, weight DOUBLE"), size + 1)
 
 
-def _epochs(examples: list[tuple[np.ndarray, int]], feature_values: np.ndarray) -> Iterator[Example]:
+def _epochs(examples: Iterable[tuple[np.ndarray, int]], feature_values: np.ndarray) -> Iterator[Example]:
     """The examples over and over, with their values and the intercept's coordinate.
 
     Slurs come in company and would share their weight, so that none sufficed alone. So each time a toxic example
     loses features at random, though never all of its strongest.
     """
     chance = np.random.default_rng(0)
+    examples = [(np.append(present, len(feature_values)), label) for present, label in examples]
+    feature_values = np.append(feature_values, 1)
     for coordinates, label in examples * EPOCHS:
-        values = feature_values[coordinates]
-        if label and len(values):
-            stays = chance.random(len(values)) >= DROPOUT
-            stays[(values * chance.uniform(0.7, 1, len(values))).argmax()] = True
-            coordinates, values = coordinates[stays], values[stays]
-        yield np.append(coordinates, len(feature_values)), np.append(values, 1), label
+        if label and (count := len(coordinates) - 1):
+            stays = np.append(chance.random(count) >= DROPOUT, True)
+            stays[(feature_values[coordinates[:-1]] * chance.uniform(0.7, 1, count)).argmax()] = True
+            coordinates = coordinates[stays]
+        yield coordinates, feature_values[coordinates], label
 
 
 def _as_vector(entries: DataFrame, size: int) -> np.ndarray:
