@@ -11,8 +11,8 @@ No bucket is capped, yet a large group of copies costs work in proportion to its
 - A first pass over the tables of the diagonal confirms at most two likely partners per document, which all but
   settles the groups.
 - All tables are then formed, but only from halves that several groups hold. Their large buckets get that pass again.
-- A last pass compares all documents of a bucket that are still in different groups.
 - A bucket that is still crowded by then is split by a lossless prefix filter.
+- A last pass compares all documents of a bucket that are still in different groups.
 - Buckets are cut into tiles, and a lossless bitmap test discards dissimilar pairs before they become rows.
 - The text of a document that many others resemble is copied, so that its links are confirmed by many tasks.
 """
@@ -87,20 +87,22 @@ def near_duplicate_groups(
     texts = materialize(docs.where(may_be_among(candidates, "node")).join(candidates, "node", "left_semi").distinct())
     bitmaps = materialize(texts.select("node", F.inline(chunk_udf(similarity.bitmaps, BITMAPS)("text"))))
 
-    def likely_links(entries: DataFrame) -> DataFrame:
-        return _confirmed(_likely_partners(_tiles(entries, bitmaps, tile_size), similarity), texts, similarity)
+    def likely_links(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        return _confirmed(_likely_partners(_tiles(entries, buckets, bitmaps), similarity), texts, similarity)
 
-    diagonal = materialize(_diagonal_buckets(halves))
-    groups = connected_components(copies.union(likely_links(diagonal.withColumn("group", F.col("node")))))
+    diagonal = materialize(_diagonal_buckets(halves)).withColumn("group", F.col("node"))
+    groups = connected_components(copies.union(likely_links(diagonal, _mixed_buckets(diagonal, tile_size))))
 
     entries = materialize(_open_buckets(halves, _with_groups(candidates, groups), diagonal))
-    large = materialize(_mixed_buckets(entries, tile_size).where(F.col("total") > min(LARGE_BUCKET, tile_size)))
-    if not large.isEmpty():
-        groups = _with_links(groups, materialize(likely_links(entries.join(large, "key", "left_semi"))))
+    buckets = materialize(_mixed_buckets(entries, tile_size))
+    if not (large := buckets.where(F.col("total") > min(LARGE_BUCKET, tile_size))).isEmpty():
+        groups = _with_links(groups, materialize(likely_links(entries, large)))
         entries = materialize(_with_groups(entries, groups))
-        crowded = materialize(_mixed_buckets(entries, tile_size).where(F.col("mixed_tiles") > MAX_MIXED_TILES))
-        entries = entries if crowded.isEmpty() else materialize(split_crowds(entries, crowded, texts, similarity))
-    remaining = _possible_partners(materialize(_tiles(entries, bitmaps, tile_size)), similarity)
+        buckets = materialize(_mixed_buckets(entries, tile_size))
+    if not (crowded := buckets.where(F.col("mixed_tiles") > MAX_MIXED_TILES)).isEmpty():
+        entries = materialize(split_crowds(entries, crowded, texts, similarity))
+        buckets = _mixed_buckets(entries, tile_size)
+    remaining = _possible_partners(materialize(_tiles(entries, buckets, bitmaps)), similarity)
     groups = _with_links(groups, materialize(_confirmed(remaining, texts, similarity)))
 
     firsts = groups.groupBy("component").agg(F.min("node").alias("first"))
@@ -222,10 +224,11 @@ def _open_buckets(halves: DataFrame, grouped: DataFrame, diagonal: DataFrame) ->
         .select("node", "group", "home", F.col("left").bitwiseXOR(F.col("right")).alias("key"))
     )
     is_huge = (F.count("*") > TILE_SIZE).alias("is_huge")
-    buckets = materialize(keys.groupBy("key").agg(F.min("home").alias("name"), is_huge, is_open).where("is_open"))
-    named = Market(buckets.where("is_huge").select("key", "name"), "key").join(keys, ["key"], "left")
-    others = named.where("name IS NULL").drop("name").join(buckets.select("key", "name"), "key")
-    return named.dropna().unionByName(others).select("node", F.col("name").alias("key"), "group").distinct()
+    buckets = keys.groupBy("key").agg(F.min("home").alias("name"), is_huge, is_open)
+    buckets = materialize(buckets.where("is_open OR is_huge"))
+    named = Market(buckets.where("is_huge"), "key").join(keys, ["key"], "left")
+    others = named.where("name IS NULL").select(keys.columns).join(buckets, "key")
+    return named.unionByName(others).where("is_open").select("node", F.col("name").alias("key"), "group").distinct()
 
 
 def _mixed_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -246,8 +249,8 @@ def _mixed_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _tiles(entries: DataFrame, bitmaps: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets that hold several groups, as tiles of `members` with equally wide bitmaps.
+def _tiles(entries: DataFrame, buckets: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The entries of these `_mixed_buckets`, as tiles of `members` with equally wide bitmaps.
 
     The tiles numbered below `mixed_tiles` may hold any group. If the bucket's largest group fills tiles of its own,
     they come after those and need no comparison with each other.
@@ -256,7 +259,7 @@ def _tiles(entries: DataFrame, bitmaps: DataFrame, tile_size: int) -> DataFrame:
     is_apart = (F.col("group") == F.col("largest")) & (F.col("own_tiles") > 0)
     tile = F.when(is_apart, F.col("mixed_tiles") + F.pmod(spread, "own_tiles")).otherwise(F.pmod(spread, "mixed_tiles"))
     return (
-        join_lookup(entries, _mixed_buckets(entries, tile_size), "key")
+        join_lookup(entries, buckets, "key")
         .join(bitmaps, "node")
         .groupBy("key", "width", "mixed_tiles", tile.alias("tile"))
         .agg(F.collect_list(F.struct("node", "group", "size", "bits")).alias("members"))
