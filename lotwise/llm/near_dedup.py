@@ -44,6 +44,9 @@ TILE_SIZE = 256
 PARTNERS_PER_COPY = 32
 LARGE_BUCKET = 32
 
+# A half is typical of the home that most of its holders have, if at least this share of them do.
+TYPICAL_SHARE = 0.125
+
 # Up to this many tiles of several groups, comparing a bucket's bitmaps is cheaper than ordering its shingles.
 MAX_MIXED_TILES = 8
 
@@ -206,29 +209,33 @@ def _diagonal_buckets(halves: DataFrame) -> DataFrame:
 def _open_buckets(halves: DataFrame, grouped: DataFrame, diagonal: DataFrame) -> DataFrame:
     """`node, key, group` for the buckets of all tables in which several groups meet.
 
-    A bucket is named by the least name that its members have on the diagonal. Merging by name separates no candidates.
-    The many keys of a large group's members are turned into their few names where they are made, without a shuffle.
+    A document's home is the least name of its buckets on the diagonal. Halves that are typical of one home are merged
+    before they are paired, so a near copy makes a few keys and not hundreds. Buckets are then named by their least
+    home. Neither merger separates any candidates.
     """
     homes = diagonal.groupBy("node").agg(F.min("key").alias("home"))
     nodes = grouped.join(homes, "node", "left").withColumn("home", F.coalesce("home", F.xxhash64("node")))
-    held, is_open = halves.join(nodes, "node"), (F.min("group") < F.max("group")).alias("is_open")
-    sides = {"left": F.col("is_left"), "right": ~F.col("is_left")}
-    collections = materialize(
-        join_lookup(held, held.groupBy("half").agg(is_open).where("is_open"), "half", "left_semi")
-        .groupBy("node", "group", "home")
-        .agg(*(F.collect_list(F.when(on_side, F.col("half"))).alias(side) for side, on_side in sides.items()))
+    held, ends = halves.join(nodes, "node"), (F.min("group").alias("first"), F.max("group").alias("last"))
+    commonest = F.min(F.struct(-F.col("holders"), "home"))["home"]
+    is_typical = F.max("holders") >= TYPICAL_SHARE * F.sum("holders")
+    open_halves = (
+        held.groupBy("half", "home")
+        .agg(F.count("*").alias("holders"), *ends)
+        .groupBy("half")
+        .agg(F.when(is_typical, commonest).alias("merged"), (F.min("first") < F.max("last")).alias("is_open"))
+        .where("is_open")
     )
-    keys = (
-        collections.withColumn("left", F.explode("left"))
+    sides, name = {"left": F.col("is_left"), "right": ~F.col("is_left")}, F.coalesce("merged", "half")
+    keys = materialize(
+        join_lookup(held, open_halves, "half")
+        .groupBy("node", "group", "home")
+        .agg(*(F.collect_set(F.when(on_side, name)).alias(side) for side, on_side in sides.items()))
+        .withColumn("left", F.explode("left"))
         .withColumn("right", F.explode("right"))
-        .select("node", "group", "home", F.col("left").bitwiseXOR(F.col("right")).alias("key"))
+        .select("node", "group", "home", F.xxhash64("left", "right").alias("key"))
     )
-    is_huge = (F.count("*") > TILE_SIZE).alias("is_huge")
-    buckets = keys.groupBy("key").agg(F.min("home").alias("name"), is_huge, is_open)
-    buckets = materialize(buckets.where("is_open OR is_huge"))
-    named = Market(buckets.where("is_huge"), "key").join(keys, ["key"], "left")
-    others = named.where("name IS NULL").select(keys.columns).join(buckets, "key")
-    return named.unionByName(others).where("is_open").select("node", F.col("name").alias("key"), "group").distinct()
+    buckets = keys.groupBy("key").agg(F.min("home").alias("name"), *ends).where("first < last")
+    return join_lookup(keys, buckets, "key").select("node", F.col("name").alias("key"), "group").distinct()
 
 
 def _mixed_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
