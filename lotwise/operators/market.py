@@ -51,12 +51,14 @@ class Market:
         weeks = mondays_between(F.greatest(first_day, earliest), F.least(last_day, latest))
         return holdings.withColumn("week_start", F.explode(weeks))
 
-    def join_by_portfolio(self, holdings: DataFrame, on: Sequence[str] = ("ticker",)) -> DataFrame:
+    def join_by_portfolio(self, holdings: DataFrame, on: Sequence[str] = ("ticker",), whole: bool = False) -> DataFrame:
         """An inner join for work that continues per portfolio. Lots must be merged per ticker first.
 
         A portfolio's holdings are brought together before they multiply, so that its sums shrink inside the task.
         With a small market nothing needs a shuffle after that, and the market's size bounds the work of the
         largest portfolio. Holdings that are joined on a date as well are brought together per portfolio and date.
+
+        A caller that has set huge portfolios aside can ask for `whole` ones, which need no further shuffle either.
         """
         partitions = shuffle_partitions(holdings.sparkSession)
         if self.is_small:
@@ -68,12 +70,12 @@ class Market:
         # A ticker's history travels as one row of arrays. Ranges keep a portfolio together, yet cut a huge one.
         measures = [column for column in self.rows.columns if column not in on]
         histories = self.rows.groupBy(*on).agg(F.collect_list(F.struct(*measures)).alias("history"))
-        return (
-            join_lookup(holdings, histories.select(*on, *(f"history.{measure}" for measure in measures)), on)
-            .repartitionByRange(partitions, "portfolio_id", *on)
-            .sortWithinPartitions("portfolio_id")
-            .select(*holdings.columns, F.inline(F.arrays_zip(*measures)))
-        )
+        packed = join_lookup(holdings, histories.select(*on, *(f"history.{measure}" for measure in measures)), on)
+        if whole:
+            packed = packed.repartition(partitions, "portfolio_id")
+        else:
+            packed = packed.repartitionByRange(partitions, "portfolio_id", *on)
+        return packed.sortWithinPartitions("portfolio_id").select(*holdings.columns, F.inline(F.arrays_zip(*measures)))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -50,9 +50,9 @@ class PricedHoldings:
         """Join merged lots to the market. One with few tickers can price no huge portfolio, so none is looked for."""
         huge = skew.hot_keys(holdings, "portfolio_id") if market.keys > skew.MIN_HOT_ROWS // 4 else []
         if not huge:
-            return cls(position_value(market.join_by_portfolio(holdings, on)))
+            return cls(position_value(market.join_by_portfolio(holdings, on, whole=True)))
         is_huge = F.col("portfolio_id").isin(huge).eqNullSafe(True)
-        gathered = market.join_by_portfolio(holdings.where(~is_huge), on)
+        gathered = market.join_by_portfolio(holdings.where(~is_huge), on, whole=True)
         spread = holdings.where(is_huge).repartition(shuffle_partitions(holdings.sparkSession), *HOLDING)
         return cls(position_value(gathered), position_value(market.join(spread, on)))
 

@@ -71,6 +71,13 @@ def test_both_sides_of_the_movers_come_from_one_join_and_one_sort(spark, sample_
     assert [len(re.findall(step, plan)) for step in ("FileScan", "Join ", r"Sort \[.*return_pct")] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("query", [reports.movers_report, reports.movers_backtest, reports.holdings_report])
+def test_a_market_too_large_to_broadcast_still_needs_no_shuffle_by_week(spark, settings, sample_dir, plan_of, query):
+    settings(MINIATURE)
+    above_the_weeks = plan_of(query(spark, sample_dir)).partition("Generate inline(arrays_zip")[0]
+    assert "Window" in above_the_weeks and "Exchange" not in above_the_weeks
+
+
 def test_the_holdings_of_a_huge_portfolio_are_capped_by_many_tasks(settings, lopsided_lots):
     settings(MINIATURE)
     owner = "if(ticker = 'HOT', 0, portfolio_id) AS portfolio_id"
