@@ -62,8 +62,8 @@ class ClassModel:
     ) -> "ClassModel":
         """Learn from every token of every `text`; a repeated row counts each time.
 
-        Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and then one end, which has a
-        class to itself. The `single_words` most frequent ones that occur `min_count` times are clustered one by one,
+        Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and then one end, in a class of
+        its own. Up to `single_words` of the most frequent, if seen `min_count` times, are clustered one by one,
         and all others in groups by their last bytes. `broadcast_words` trades memory for shuffle and changes no score.
         """
         if classes < 2 or single_words + endings >= MAX_UNITS:

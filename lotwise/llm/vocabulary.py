@@ -17,6 +17,7 @@ END = b""
 
 ENDING_BYTES = 3
 MAX_LISTED_WORD_BYTES = 32
+BINS_PER_DOUBLING = 32
 
 # Looking words up hashes the lexicon anew for every chunk, so chunks are large.
 CHUNK_BYTES = 6 * 1024 * 1024
@@ -61,17 +62,25 @@ class Lexicon:
 
     @classmethod
     def of(cls, vocabulary: DataFrame, words: int, single: int, min_count: int, endings: int) -> "Lexicon":
-        """At most this many `words` and `endings`; at most `single` words seen `min_count` times are units."""
-        short = vocabulary.where(F.length("word") <= MAX_LISTED_WORD_BYTES)
-        listed = short.orderBy(F.col("word") != END, F.desc("count"), "word").limit(max(words, single, 1)).toArrow()
-        listed = listed if len(listed) else pa.table({"word": [END], "count": [0]})
-        counts = listed["count"].to_numpy()
+        """At most this many `words` and `endings`; at most `single` words seen `min_count` times are units.
+
+        Words are chosen by a threshold from a histogram of the counts, which sends no others to any one place.
+        """
+        is_end = F.col("word") == END
+        short = vocabulary.where((F.length("word") <= MAX_LISTED_WORD_BYTES) & ~is_end)
+        bins = short.groupBy(F.floor(BINS_PER_DOUBLING * F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
+        _, highest, sizes = np.array([*sorted(bins, reverse=True), (0, 0, 0)]).T
+        too_rare, too_rare_alone = highest[np.cumsum(sizes[:-1]).searchsorted([max(words, single), single], "right")]
+
+        listed = short.where(F.col("count") > int(too_rare)).toArrow()
+        listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
+        counts = np.append(sum(row["count"] for row in vocabulary.where(is_end).collect()), listed["count"].to_numpy())
         by_ending = vocabulary.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")).count()
         commonest = by_ending.where(F.col("count") >= min_count).orderBy(F.desc("count"), "ending").limit(endings)
         return cls(
-            listed["word"].combine_chunks().cast(pa.binary()),
+            pa.concat_arrays([pa.array([END]), *listed["word"].cast(pa.binary()).chunks]),
             counts,
-            1 + int(np.count_nonzero(counts[1:single] >= min_count)),
+            1 + int(np.count_nonzero(counts[1:] >= max(min_count, too_rare_alone + 1))),
             commonest.toArrow()["ending"].combine_chunks().cast(pa.binary()),
         )
 
