@@ -6,7 +6,8 @@ cluster keeps a min-heap of gaps plus the drift at which they were measured. So
 the entries that the drift has reached, and compares only their vectors with the centroids.
 
 Vectors stay where they were read, in blocks that carry their own heaps. A round shuffles nothing but the changes to the
-clusters' sums. All arithmetic is exact, so the result is that of plain Lloyd iterations however the data is split.
+sums of clusters that gained or lost a vector. All arithmetic is exact, so the result is that of plain Lloyd iterations
+however the data is split.
 """
 
 import heapq
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.batches import struct_of
 from lotwise.workspace import materialize
 
 ROUNDS = 10
@@ -38,7 +40,15 @@ BLOCK_SIZE = 1 << PLACE_BITS
 MAX_KEY = 1 << 48
 ROUNDING_MARGIN = 1e-12
 
-BLOCK = "ids ARRAY<BIGINT>, points BINARY, heaps ARRAY<BINARY>, changes ARRAY<DECIMAL(38, 0)>"
+# A scan holds about this many distances at a time, however many centroids there are.
+DISTANCES_AT_ONCE = 1 << 20
+
+# Cells number the clusters' sums and sizes row by row. This further one counts the vectors scanned.
+SCANNED = -1
+NO_CLUSTER = -1
+
+CHANGE = "STRUCT<cell: BIGINT, change: DECIMAL(38, 0)>"
+BLOCK = f"ids ARRAY<BIGINT>, points BINARY, heaps ARRAY<BINARY>, changes ARRAY<{CHANGE}>"
 
 
 @dataclass(frozen=True)
@@ -77,8 +87,7 @@ def cluster_vectors(
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
         (F.array_size("embedding") == dimension) & is_finite
     )
-    lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    starts = [row.embedding for row in usable.orderBy(lot.asc_nulls_last(), "embedding").take(k)]
+    starts = _starts(usable, k, seed, at_most=vectors.count())
     if not starts:
         return Clustering([], vectors.sparkSession.createDataFrame([], "vec_id LONG, cluster INT, distance LONG"), [])
 
@@ -86,10 +95,10 @@ def cluster_vectors(
     blocks, earlier = materialize(_first_pass(usable, centroids, scale)), None
     sums, rescanned = np.zeros((len(starts), dimension + 1), object), []
     for done in count():
-        changes = blocks.select(F.posexplode("changes")).groupBy("pos").agg(F.sum("col")).collect()
-        *moved, scanned = (int(total) for _, total in sorted(changes))
-        sums += np.array(moved, object).reshape(sums.shape)
-        rescanned.append(scanned)
+        changes = dict(blocks.select(F.inline("changes")).groupBy("cell").agg(F.sum("change")).collect())
+        rescanned.append(int(changes.pop(SCANNED)))
+        for cell, change in changes.items():
+            sums.flat[cell] += int(change)
         if earlier is not None:
             earlier.unpersist()
         following = centroids.moved_to_means(sums)
@@ -123,12 +132,8 @@ class Centroids:
     def scan(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest centroid, and the drift of that cluster below which it is sure to stay the nearest."""
         points, centres = _exact(points, self.points)
-        squares = (points * points).sum(axis=1)[:, None] - 2 * (points @ centres.T) + (centres * centres).sum(axis=1)
-        rows, nearest, distances = np.arange(len(points)), squares.argmin(axis=1), np.sqrt(squares.astype(float))
-        upper = distances[rows, nearest] * (1 + ROUNDING_MARGIN)
-        distances[rows, nearest] = np.inf
-        lower = distances.min(axis=1) * (1 - ROUNDING_MARGIN)
-        gaps = np.clip(TICKS * (lower - upper), 0, MAX_KEY).astype(np.int64)
+        pieces = np.array_split(points, 1 + len(points) * len(centres) // DISTANCES_AT_ONCE)
+        nearest, gaps = np.hstack([_nearest_and_gaps(piece, centres) for piece in pieces])
         return nearest, gaps + np.minimum(self.drift, MAX_KEY).astype(np.int64)[nearest]
 
 
@@ -157,18 +162,18 @@ class Block:
             clusters += [cluster] * (len(entries) - len(clusters))
         return np.array(entries, np.int64) % BLOCK_SIZE, np.array(clusters, np.int64)
 
-    def rescan(self, centroids: Centroids, places: np.ndarray, before: np.ndarray | None = None) -> pa.RecordBatch:
+    def rescan(self, centroids: Centroids, places: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
         """Push these vectors on their nearest cluster's heap. Returns the block as a row.
 
-        Its `changes` are what the clusters' sums and sizes gain by that, and last the number of vectors scanned.
+        Its `changes` are what the sums and sizes gain by the vectors that are now in another cluster than `before`.
         """
         nearest, keys = centroids.scan(self.points[places])
         for cluster, entry in zip(nearest.tolist(), (keys << PLACE_BITS | places).tolist(), strict=True):
             heapq.heappush(self.heaps[cluster], entry)
-        clusters = np.arange(len(self.heaps))[:, None]
-        signs = (clusters == nearest).astype(int) - (0 if before is None else clusters == before)
-        signs, points = _exact(signs, self.points[places])
-        changes = _integers(np.column_stack([signs @ points, signs.sum(axis=1)]))
+        moved = nearest != before
+        terms = np.column_stack([self.points[places[moved]], np.ones(moved.sum())])
+        cells, sums = _cell_sums(np.vstack([terms, -terms]), np.append(nearest[moved], before[moved]))
+        changes = struct_of(cell=np.append(cells, SCANNED), change=pa.array([*sums, len(places)], pa.decimal128(38, 0)))
 
         packed = io.BytesIO()
         np.save(packed, self.points)
@@ -176,17 +181,32 @@ class Block:
             "ids": pa.ListArray.from_arrays([0, len(self.ids)], self.ids),
             "points": [packed.getvalue()],
             "heaps": [[np.array(heap, np.int64).tobytes() for heap in self.heaps]],
-            "changes": pa.array([[*changes.ravel(), len(places)]], pa.list_(pa.decimal128(38, 0))),
+            "changes": pa.ListArray.from_arrays([0, len(changes)], changes),
         }
         return pa.record_batch(row)
 
 
+def _starts(vectors: DataFrame, k: int, seed: int, at_most: int) -> list[list[float]]:
+    """The `k` of `at_most` vectors with the smallest hashes.
+
+    Only those under a bound are ranked, or every partition would send its own `k`. It widens until enough are found.
+    """
+    lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    share = (2 * k + 32) / max(at_most, 1)
+    while True:
+        drawn = vectors if share >= 1 else vectors.where(lot < f"{int(share * 2**64):016x}")
+        starts = drawn.orderBy(lot.asc_nulls_last(), "embedding").take(k)
+        if len(starts) == k or share >= 1:
+            return [row.embedding for row in starts]
+        share *= 16
+
+
 def _first_pass(vectors: DataFrame, centroids: Centroids, scale: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch.slice(start, BLOCK_SIZE) for batch in batches for start in range(0, len(batch), BLOCK_SIZE)):
             points = _quantised(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1), scale)
             block = Block(rows["vec_id"], points, [[] for _ in centroids.points])
-            yield block.rescan(centroids, np.arange(len(rows)))
+            yield block.rescan(centroids, np.arange(len(rows)), np.full(len(rows), NO_CLUSTER))
 
     return vectors.mapInArrow(pack, BLOCK)
 
@@ -215,6 +235,26 @@ def _assignments(blocks: DataFrame, centroids: Centroids) -> DataFrame:
     return blocks.drop("changes").mapInArrow(read_heaps, "vec_id BIGINT, cluster INT, distance BIGINT")
 
 
+def _nearest_and_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Two rows: each point's nearest centre, and at least how many ticks further away all others are."""
+    squares = (points * points).sum(axis=1)[:, None] - 2 * (points @ centres.T) + (centres * centres).sum(axis=1)
+    rows, nearest, distances = np.arange(len(points)), squares.argmin(axis=1), np.sqrt(squares.astype(float))
+    upper = distances[rows, nearest] * (1 + ROUNDING_MARGIN)
+    distances[rows, nearest] = np.inf
+    lower = distances.min(axis=1) * (1 - ROUNDING_MARGIN)
+    return np.stack([nearest, np.clip(TICKS * (lower - upper), 0, MAX_KEY).astype(np.int64)])
+
+
+def _cell_sums(terms: np.ndarray, clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the clusters that have a row of terms, and their exact sums."""
+    counted, width = clusters != NO_CLUSTER, terms.shape[1]
+    (terms,) = _exact(terms[counted])
+    touched, row = np.unique(clusters[counted], return_inverse=True)
+    sums = np.zeros((len(touched), width), terms.dtype)
+    np.add.at(sums, row, terms)
+    return (touched[:, None] * width + np.arange(width)).ravel(), _integers(sums).ravel()
+
+
 def _quantised(values: np.ndarray, scale: int) -> np.ndarray:
     """Whole numbers, in two bytes each if they fit."""
     points = np.floor(values.astype(float) * scale)

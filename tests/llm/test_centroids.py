@@ -1,10 +1,12 @@
 import hashlib
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from lotwise.llm import centroids, queries
-from lotwise.llm.centroids import cluster_vectors
+from lotwise.llm.centroids import BLOCK_SIZE, NO_CLUSTER, SCANNED, Block, Centroids, cluster_vectors
 from tests.llm.corpus import bag, sample_rows
 
 
@@ -73,6 +75,30 @@ def test_unusable_vectors_take_no_part_and_few_vectors_make_few_clusters(spark):
     assert cluster_vectors(table, 8, 5).with_inertia().count() == 0
 
 
+def test_the_starts_are_found_even_if_every_small_hash_belongs_to_an_unusable_vector(spark):
+    ids = sorted(range(3000), key=lambda vec_id: sha256(f"0:{vec_id}"))
+    rows = [(vec_id, [float(vec_id)]) for vec_id in [ids[0], ids[300], *ids[-5:]]]
+    table = vectors(spark, [*rows, *((vec_id, None) for vec_id in ids)])
+    assert cluster_vectors(table, 4, 1, rounds=0).centroids == lloyd(rows, 4, rounds=0)[0]
+
+
+def test_thousands_of_clusters_need_little_memory_and_only_changed_ones_are_reported():
+    points, k = np.random.default_rng(2).integers(-30_000, 30_000, size=(BLOCK_SIZE, 2)), 4000
+    centres = Centroids(points[:k].astype(object), np.zeros(k, object))
+    block = Block(pa.array(range(BLOCK_SIZE)), points.astype(np.int16), [[] for _ in range(k)])
+    tracemalloc.start()
+    block.rescan(centres, np.arange(BLOCK_SIZE), np.full(BLOCK_SIZE, NO_CLUSTER))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 * 1024 * 1024
+
+    places, clusters = block.pop_expired(np.full(k, centroids.MAX_KEY, object))
+    assert clusters.tolist() == [((points[:k] - point) ** 2).sum(axis=1).argmin() for point in points[places]]
+    changes = block.rescan(centres, places, np.where(places == 0, 1, clusters))["changes"][0].as_py()
+    x, y = points[0].tolist()
+    assert [tuple(entry.values()) for entry in changes] == [*enumerate([x, y, 1, -x, -y, -1]), (SCANNED, BLOCK_SIZE)]
+
+
 def test_huge_components_stay_exact_and_what_fits_no_long_is_null(spark):
     rows = [(n, [1e12 + n * 1000.25, -3e5 * (n % 3)]) for n in range(20)] + [(20, [1e30, 0.0])]
     centres, assigned = lloyd(rows, 3)
