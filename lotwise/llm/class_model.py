@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
@@ -73,6 +73,37 @@ class ClassModel:
         learned = exchange_classes(lexicon.count_bigrams(docs), lexicon.units, classes, rounds)
         return cls(vocabulary, lexicon, lexicon.count_members(vocabulary), learned)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "ClassModel":
+        """The model that `write` stored, so that one fit on trusted text can score every later corpus."""
+        stored = spark.read.parquet(f"{path}/parameters").toArrow()
+        words, endings = (stored[name][0].values.cast(pa.binary()) for name in ("words", "endings"))
+        counts, members, of_unit, transitions = (
+            stored[name][0].values.to_numpy() for name in ("counts", "members", "of_unit", "transitions")
+        )
+        lexicon = Lexicon(words, counts, len(members) - len(endings) - 1, endings)
+        classes = WordClasses(of_unit, transitions.reshape(math.isqrt(len(transitions)), -1))
+        return cls(spark.read.parquet(f"{path}/vocabulary"), lexicon, members, classes)
+
+    def write(self, path: str) -> None:
+        """Store the model as Parquet under a new path. The row of parameters comes last, and marks it whole."""
+        arrays = {
+            "words": self.lexicon.words,
+            "counts": self.lexicon.counts,
+            "endings": self.lexicon.endings,
+            "members": self.members,
+            "of_unit": self.classes.of_unit,
+            "transitions": self.classes.transitions.ravel(),
+        }
+        row = pa.table({name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        self.vocabulary.sparkSession.createDataFrame(row).write.parquet(f"{path}/parameters")
+
+    def word_classes(self) -> DataFrame:
+        """`word, count, word_class` for every training token. The end of a text is the empty word, in class 0."""
+        word_class = F.lit(self.classes.of_unit)[F.col("unit")].cast("int").alias("word_class")
+        return self.lexicon.with_units(self.vocabulary).select(F.col("word").cast("string"), "count", word_class)
+
     def classes_of(self, text: str) -> list[int]:
         """The class of each token of a text."""
         return self.classes.of_unit[self.lexicon.look_up(tokens_of(pa.array([text]))[0])[1]].tolist()

@@ -123,15 +123,19 @@ class Lexicon:
             .selectExpr(f"int(pair DIV {size}) AS left", f"pair % {size} AS right", "count")
         )
 
-    def count_members(self, vocabulary: DataFrame) -> np.ndarray:
-        """The number of distinct words in each unit."""
-        shared, members = broadcast(vocabulary.sparkSession, self._units_only()), np.zeros(self.units, np.int64)
+    def with_units(self, vocabulary: DataFrame) -> DataFrame:
+        """Add the `unit` of each `word`."""
+        shared = broadcast(vocabulary.sparkSession, self._units_only())
 
         @F.arrow_udf("INT")
         def unit_of(words: pa.Array) -> pa.Array:
             return pa.array(shared.value.look_up(words.cast(pa.binary()))[1])
 
-        sizes = vocabulary.select(unit_of("word").alias("unit")).groupBy("unit").count().toArrow()
+        return vocabulary.withColumn("unit", unit_of("word"))
+
+    def count_members(self, vocabulary: DataFrame) -> np.ndarray:
+        """The number of distinct words in each unit."""
+        sizes, members = self.with_units(vocabulary).groupBy("unit").count().toArrow(), np.zeros(self.units, np.int64)
         members[sizes["unit"].to_numpy()] = sizes["count"].to_numpy()
         return members
 

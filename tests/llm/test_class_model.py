@@ -91,6 +91,15 @@ def test_classes_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, mode
     assert (again.classes.of_unit == model.classes.of_unit).all() and (again.log_steps() == model.log_steps()).all()
 
 
+def test_a_stored_model_scores_alike_and_lists_the_class_of_every_word(spark, model, tmp_path):
+    model.write(str(tmp_path))
+    stored = ClassModel.read(spark, str(tmp_path))
+    docs = documents(spark, enumerate([*ODD_TEXTS, sentences(300, 5), prose(9, 320)]))
+    assert_same_rows(stored.score(docs).drop("text").toArrow(), model.score(docs).drop("text").toArrow())
+    counts = Counter(token for text in TRAINING for token in tokens(text))
+    assert bag(stored.word_classes()) == bag((word, count, model.classes_of(word)[0]) for word, count in counts.items())
+
+
 def test_a_unit_moves_to_the_class_with_the_highest_likelihood():
     ring = np.random.default_rng(0).zipf(1.5, 600) % 15
     pairs = Counter(zip(np.roll(ring, 1), ring))
@@ -106,6 +115,13 @@ def test_a_unit_moves_to_the_class_with_the_highest_likelihood():
         assert chosen == max((1, 2, 3), key=lambda target: with_unit_in(unit, target).likelihood())
 
 
+def test_a_model_of_no_text_can_be_stored(spark, tmp_path):
+    empty = ClassModel.fit(documents(spark, []), rounds=0)
+    empty.write(str(tmp_path))
+    stored = ClassModel.read(spark, str(tmp_path))
+    assert stored.word_classes().isEmpty() and (stored.log_steps() == empty.log_steps()).all()
+
+
 def test_a_model_of_no_text_gives_finite_scores(spark):
     scored = ClassModel.fit(documents(spark, []), rounds=1).score(documents(spark, [(1, None), (2, "a b")])).collect()
     assert bag(row[2:6] for row in scored) == bag([(1, 0, 0, 0.0), (3, 0, 0, 0.0)])

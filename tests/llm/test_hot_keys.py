@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.llm.class_model import ClassModel
 from lotwise.llm.decontamination import flag_contaminated
 from lotwise.llm.line_dedup import drop_common_lines
 from lotwise.llm.manifest import audit_copies
@@ -17,6 +18,7 @@ OPERATORS = {
     "decontamination": lambda docs: flag_contaminated(
         docs, documents(docs.sparkSession, [(1, LINE)]).toDF("item_id", "text")
     ),
+    "language model": lambda docs: ClassModel.fit(docs, rounds=0).score(docs),
     "manifest": lambda docs: audit_copies(docs.selectExpr("*", "'' AS source", "'' AS lang", "0 AS n_chars"), "text"),
 }
 
