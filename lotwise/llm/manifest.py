@@ -10,7 +10,7 @@ derive, one join fetches them, and it then writes out each of its proofs by itse
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from lotwise.llm.batches import deal
 from lotwise.llm.merkle import TOP, Multiproof, digest_of, width_above
 from lotwise.operators.market import Market
 from lotwise.operators.ranking import number_rows
+from lotwise.operators.skew import join_lookup
 from lotwise.workspace import materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -141,6 +142,18 @@ class Manifest:
         schema = StructType([*leaves.select(kept).schema, *StructType.fromDDL(PROOF)])
         return deal(leaves, "part", partitions).cogroup(deal(fetched, "part", partitions)).applyInArrow(expand, schema)
 
+    def verify(self, copies: DataFrame, root: str | None, fields: Sequence[str] = FIELDS) -> DataFrame:
+        """`doc_id, leaf, verified` for each row: whether a proof leads from its `fields` to a root that is trusted.
+
+        The originals are not needed, and the manifest need not be trusted: a forged node can only fail the proofs that
+        rest on it. Changed and foreign records fail, repeated rows share their result, and other columns are ignored.
+        """
+        records = materialize(copies.select("doc_id", leaf_of(*fields).alias("leaf")))
+        claimed = materialize(join_lookup(self.leaves, records.select("leaf").distinct(), "leaf", "left_semi"))
+        proved = replace(self, leaves=claimed).prove().where(fold_proof("leaf") == root)
+        judged = join_lookup(records, proved.select("leaf", F.lit(True).alias("verified")).distinct(), "leaf", "left")
+        return judged.select("doc_id", "leaf", F.isnotnull("verified").alias("verified"))
+
 
 def audit_copies(docs: DataFrame, copied_text: str, arity: int = ARITY) -> DataFrame:
     """Hold a copy of each text, such as one read back from other storage, against the manifest of the originals.

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -49,6 +51,21 @@ def test_odd_records_in_small_spans_equal_a_whole_tree(spark, settings, monkeypa
     assert set(bag(some.select(fold_proof("leaf")))) == {(root,)}
 
 
+def test_a_stored_manifest_verifies_copies_without_the_originals_and_cannot_be_forged(spark, tmp_path):
+    records = [(n, SOURCES[n % 4], "en", n, ODD_TEXTS[n % 9]) for n in range(40)] + [(None,) * 5] * 2
+    Manifest.build(table(spark, records)).write(str(tmp_path))
+    stored, root = Manifest.read(spark, str(tmp_path)), merkle_trees.proofs(records)[0]
+    # These copies are corrupted on purpose: an empty text for a null one, another source, and a record never listed.
+    corrupted = [(*records[0][:4], ""), (1, "a", *records[1][2:]), (99, "a", "en", 1, "x")]
+    copies = [*records[2:], records[2], *corrupted]
+    judged = stored.verify(table(spark, copies).selectExpr("*", "0 AS leaf", "true AS verified"), root)
+    assert bag(judged) == bag((copy[0], merkle_trees.leaf(copy), copy not in corrupted) for copy in copies)
+
+    swapped = stored.leaves.replace(merkle_trees.leaf(records[0]), merkle_trees.leaf(corrupted[0]), "leaf")
+    assert not replace(stored, leaves=swapped).verify(table(spark, corrupted[:1]), root).first().verified
+    assert stored.verify(table(spark, []), root).isEmpty()
+
+
 def test_one_record_is_its_own_root_and_none_have_no_root(spark):
     record = (1, None, None, None, None)
     assert bag(audit_copies(table(spark, [record]), "text")) == bag(merkle_trees.audit([record], lambda _: None))
