@@ -1,27 +1,31 @@
 """Perplexity under a class-based bigram model (Brown et al., 1992).
 
 A token's probability is that of its class after the class before it, times that of the word within its class. The
-classes come from exchange clustering. A word with too few contexts to be placed alone moves with the other words of
-its ending, which also gives a class to words never seen.
+classes come from exchange clustering. They take shape from the most frequent words and from groups of the others by
+ending; then every word seen often enough may leave its group. Rarer words stay, and unseen ones join their ending's.
 
-Every training word keeps its exact count, in a table that grows with the corpus. Scoring broadcasts the transitions and
-the most frequent words, which leaves no hot word in a shuffle, and looks all other words up by a join.
+Every training word keeps its exact count and its class, in a table that grows with the corpus. Scoring broadcasts the
+transitions and the most frequent words, which leaves no hot word in a shuffle, and looks all other words up by a join.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwise.functions.numbers import or_zero
-from lotwise.llm.batches import Passthrough, broadcast, struct_of, with_row_key
+from lotwise.llm.batches import Passthrough, struct_of, with_row_key
+from lotwise.llm.class_map import OCCURRENCE, ClassMap, occurrences, word_or_filler
 from lotwise.llm.exchange import ROUNDS, WordClasses, exchange_classes
-from lotwise.llm.vocabulary import Lexicon, count_words, text_chunks, tokens_of
+from lotwise.llm.tail_exchange import MAX_CLASSES, exchange_tail
+from lotwise.llm.vocabulary import Lexicon, count_words, text_chunks
 from lotwise.operators.skew import join_lookup
+from lotwise.workspace import stored
 
 CLASSES = 64
 SINGLE_WORDS = 4096
@@ -31,7 +35,7 @@ MIN_COUNT = 16
 # A pair of units is numbered by a 32-bit integer.
 MAX_UNITS = 46_000
 
-# With their counts, these take 22 MiB at most.
+# With their counts and classes, these take 24 MiB at most.
 BROADCAST_WORDS = 1 << 19
 
 # Added to every word's count, and the count of an unseen word.
@@ -42,10 +46,10 @@ SUMMARY = "STRUCT<tokens: BIGINT, known: BIGINT, log_counts: DOUBLE, log_steps:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The table `word, count` of all training tokens, its lexicon, each unit's number of words, and the classes."""
+    """The table `word, count, word_class` of all training tokens, the classes, and how many `members` each has."""
 
     vocabulary: DataFrame
-    lexicon: Lexicon
+    class_map: ClassMap
     members: np.ndarray
     classes: WordClasses
 
@@ -63,27 +67,36 @@ class ClassModel:
         """Learn from every token of every `text`; a repeated row counts each time.
 
         Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and then one end, in a class of
-        its own. Up to `single_words` of the most frequent, if seen `min_count` times, are clustered one by one,
-        and all others in groups by their last bytes. `broadcast_words` trades memory for shuffle and changes no score.
+        its own. Every word seen `min_count` times chooses its class: up to `single_words` of the most frequent in
+        each of the `rounds`, and all others once after them, unless that lowers the likelihood. `broadcast_words`
+        trades memory for shuffle and changes no score.
         """
-        if classes < 2 or single_words + endings >= MAX_UNITS:
-            raise ValueError(f"There must be at least two classes, and under {MAX_UNITS} single words and endings.")
-        vocabulary = count_words(docs)
-        lexicon = Lexicon.of(vocabulary, broadcast_words, single_words, min_count, endings)
-        learned = exchange_classes(lexicon.count_bigrams(docs), lexicon.units, classes, rounds)
-        return cls(vocabulary, lexicon, lexicon.count_members(vocabulary), learned)
+        if not 2 <= classes <= MAX_CLASSES or single_words + endings >= MAX_UNITS:
+            raise ValueError(f"There must be 2 to {MAX_CLASSES} classes, and under {MAX_UNITS} words and endings.")
+        counts = count_words(docs)
+        lexicon = Lexicon.of(counts, broadcast_words, single_words, min_count, endings)
+        grouped = exchange_classes(lexicon.count_bigrams(docs), lexicon.units, classes, rounds)
+        class_map = ClassMap(lexicon, grouped.of_unit, exchange_tail(docs, lexicon, grouped, min_count))
+        learned = replace(grouped, transitions=class_map.count_transitions(docs, classes))
+        if learned.likelihood() < grouped.likelihood():
+            class_map, learned = ClassMap(lexicon, grouped.of_unit, class_map.moved.limit(0)), grouped
+
+        vocabulary = stored(class_map.with_classes(counts), "word-classes")
+        sizes = dict(vocabulary.groupBy("word_class").count().collect())
+        return cls(vocabulary, class_map, np.array([sizes.get(number, 0) for number in range(classes)]), learned)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "ClassModel":
         """The model that `write` stored, so that one fit on trusted text can score every later corpus."""
-        stored = spark.read.parquet(f"{path}/parameters").toArrow()
-        words, endings = (stored[name][0].values.cast(pa.binary()) for name in ("words", "endings"))
+        row = spark.read.parquet(f"{path}/parameters").toArrow()
+        words, endings = (row[name][0].values.cast(pa.binary()) for name in ("words", "endings"))
         counts, members, of_unit, transitions = (
-            stored[name][0].values.to_numpy() for name in ("counts", "members", "of_unit", "transitions")
+            row[name][0].values.to_numpy() for name in ("counts", "members", "of_unit", "transitions")
         )
-        lexicon = Lexicon(words, counts, len(members) - len(endings) - 1, endings)
-        classes = WordClasses(of_unit, transitions.reshape(math.isqrt(len(transitions)), -1))
-        return cls(spark.read.parquet(f"{path}/vocabulary"), lexicon, members, classes)
+        lexicon = Lexicon(words, counts, len(of_unit) - len(endings) - 1, endings)
+        vocabulary, moved = (spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "moved"))
+        classes = WordClasses(of_unit, transitions.reshape(len(members), -1))
+        return cls(vocabulary, ClassMap(lexicon, of_unit, moved), members, classes)
 
     def write(self, path: str) -> None:
         """Store the model as Parquet under a new path. The row of parameters comes last, and marks it whole."""
@@ -97,16 +110,21 @@ class ClassModel:
         }
         row = pa.table({name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})
         self.vocabulary.write.parquet(f"{path}/vocabulary")
+        self.class_map.moved.write.parquet(f"{path}/moved")
         self.vocabulary.sparkSession.createDataFrame(row).write.parquet(f"{path}/parameters")
 
+    @property
+    def lexicon(self) -> Lexicon:
+        """The words that are broadcast."""
+        return self.class_map.listed.lexicon
+
     def word_classes(self) -> DataFrame:
         """`word, count, word_class` for every training token. The end of a text is the empty word, in class 0."""
-        word_class = F.lit(self.classes.of_unit)[F.col("unit")].cast("int").alias("word_class")
-        return self.lexicon.with_units(self.vocabulary).select(F.col("word").cast("string"), "count", word_class)
+        return self.vocabulary.withColumn("word", F.col("word").cast("string"))
 
     def classes_of(self, text: str) -> list[int]:
         """The class of each token of a text."""
-        return self.classes.of_unit[self.lexicon.look_up(tokens_of(pa.array([text]))[0])[1]].tolist()
+        return self.class_map.classes_of(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `n_tokens`, `n_known`, `train_tokens`, `base_score`, `score` and `perplexity`.
@@ -117,19 +135,16 @@ class ClassModel:
         """
         columns = Passthrough(docs, "doc_id", "text")
         rows = with_row_key(columns.rows)
-        # A summary passes the join under a key of its own, which has a space and so is no word.
-        key = F.coalesce("word", F.concat(F.lit(" "), F.hash("row_key").cast("string")).cast("binary"))
-        parts = self._summaries_and_rare_words(rows).withColumn("word", key)
         copies, times, count = F.count("summary"), F.col("times"), or_zero("count")
         log_counts = F.max("summary.log_counts") + F.sum(times * F.log10(count + PRIOR_COUNT)) / copies
         sums = (
-            parts.join(self.vocabulary.hint("merge"), "word", "left")
+            self._with_counts_and_steps(self._summaries_and_rare_words(rows))
             .groupBy("row_key")
             .agg(
                 F.max("summary.tokens").alias("n_tokens"),
                 (F.max("summary.known") + F.sum(times * F.sign(count)) / copies).cast("long").alias("n_known"),
                 log_counts.alias("log_counts"),
-                F.max("summary.log_steps").alias("log_steps"),
+                (F.max("summary.log_steps") + F.sum(times * F.col("log_steps")) / copies).alias("log_steps"),
             )
         )
         train_tokens, score = int(self.classes.transitions.sum()), F.col("log_counts") + F.col("log_steps")
@@ -150,41 +165,47 @@ class ClassModel:
         """
         of_unit, pairs = self.classes.of_unit, self.classes.transitions
         takes_unseen = np.bincount(of_unit[self.lexicon.single :], minlength=len(pairs)) > 0
-        words = np.bincount(of_unit, [1, *self.members[1:]], len(pairs)) + takes_unseen
+        words = np.append(1, self.members[1:]) + takes_unseen
         masses = pairs.sum(axis=0) + PRIOR_COUNT * words
         novelty = np.maximum(np.count_nonzero(pairs, axis=1, keepdims=True), 1)
         smoothed = pairs / np.maximum(masses, PRIOR_COUNT) + novelty / masses.sum()
         return np.log10(smoothed / (pairs.sum(axis=1, keepdims=True) + novelty))
 
     def _summaries_and_rare_words(self, rows: DataFrame) -> DataFrame:
-        """Per row: a `summary` of all that the lexicon can tell, and each other `word` with the `times` it occurs."""
-        shared = broadcast(rows.sparkSession, (self.lexicon, self.classes.of_unit, self.log_steps()))
+        """Per row: a `summary` of all that the lexicon can tell, and an `OCCURRENCE` for each other word."""
+        shared, log_steps = self.class_map.shared, self.log_steps()
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lexicon, of_unit, log_steps = shared.value
             # The last entry stands for the words that are not listed.
-            is_known = np.append(lexicon.counts > 0, 0)
-            log_counts = np.append(np.log10(lexicon.counts + PRIOR_COUNT), 0)
+            is_known = np.append(shared.value.lexicon.counts > 0, 0)
+            log_counts = np.append(np.log10(shared.value.lexicon.counts + PRIOR_COUNT), 0)
             for chunk in text_chunks(batches):
-                tokens, bounds = tokens_of(chunk["text"])
-                places, units = lexicon.look_up(tokens)
-                classes = of_unit[units]
+                tokens, keys = shared.value.read(chunk["text"]), chunk["row_key"]
+                steps, starts = log_steps[np.roll(tokens.classes, 1), tokens.classes], tokens.bounds[:-1]
                 summary = struct_of(
-                    tokens=np.diff(bounds).astype(np.int64),
-                    known=np.add.reduceat(is_known[places], bounds[:-1]),
-                    log_counts=np.add.reduceat(log_counts[places], bounds[:-1]),
-                    log_steps=np.add.reduceat(log_steps[np.roll(classes, 1), classes], bounds[:-1]),
+                    tokens=np.diff(tokens.bounds).astype(np.int64),
+                    known=np.add.reduceat(is_known[tokens.places], starts),
+                    log_counts=np.add.reduceat(log_counts[tokens.places], starts),
+                    log_steps=np.add.reduceat(steps * tokens.is_settled(), starts),
                 )
-                nothing = {"word": pa.nulls(len(chunk), pa.binary()), "times": np.zeros(len(chunk), np.int64)}
-                yield pa.record_batch({"row_key": chunk["row_key"], **nothing, "summary": summary})
-
-                rare = np.flatnonzero(places < 0)
-                words = tokens.take(rare).dictionary_encode()
-                owners = bounds.searchsorted(rare, "right") - 1
-                pairs, times = np.unique(owners << 32 | words.indices.to_numpy(), return_counts=True)
-                owner, word = np.divmod(pairs, 1 << 32)
-                found = {"row_key": chunk["row_key"].take(owner), "word": words.dictionary.take(word)}
-                yield pa.record_batch({**found, "times": times, "summary": pa.nulls(len(pairs), summary.type)})
-
-        schema = f"{rows.select('row_key').schema.toDDL()}, word BINARY, times BIGINT, summary {SUMMARY}"
+                no_words = occurrences(np.zeros(len(chunk), np.int64))
+                yield no_words.append_column("row_key", keys).append_column("summary", summary)
+
+                texts, rare = tokens.unlisted(by_text=True)
+                no_summary = pa.nulls(len(rare), summary.type)
+                yield rare.append_column("row_key", keys.take(texts)).append_column("summary", no_summary)
+
+        schema = f"{from_arrow_schema(OCCURRENCE).toDDL()}, {rows.select('row_key').schema.toDDL()}, summary {SUMMARY}"
         return rows.select("row_key", "text").mapInArrow(read, schema)
+
+    def _with_counts_and_steps(self, rare: DataFrame) -> DataFrame:
+        """Add each rare word's training `count`, and the `log_steps` into its class and on to a listed word's."""
+        keyed = self.class_map.settle(rare, "previous", "before").withColumn("word", word_or_filler("word", "row_key"))
+        found = keyed.join(self.vocabulary.hint("merge"), "word", "left")
+        steps = self.log_steps()
+        by_class = pa.table({"own": np.arange(len(steps), dtype=np.int32), "into": [*steps.T], "onward": [*steps]})
+        return (
+            found.withColumn("own", F.coalesce("word_class", "own"))
+            .join(F.broadcast(rare.sparkSession.createDataFrame(by_class)), "own", "left")
+            .withColumn("log_steps", or_zero(F.get("into", "before")) + or_zero(F.get("onward", "after")))
+        )

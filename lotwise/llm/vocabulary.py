@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import broadcast, chunks
@@ -99,7 +99,7 @@ class Lexicon:
 
     def count_bigrams(self, docs: DataFrame) -> DataFrame:
         """`left, right, count` for the units of all neighbouring tokens. A text's first token follows `END`."""
-        shared, size = broadcast(docs.sparkSession, self._units_only()), self.units
+        shared, size = broadcast(docs.sparkSession, self.units_only()), self.units
 
         def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
             return pa.record_batch(list(np.unique(np.concatenate(pairs), return_counts=True)), ["pair", "count"])
@@ -125,7 +125,7 @@ class Lexicon:
 
     def with_units(self, vocabulary: DataFrame) -> DataFrame:
         """Add the `unit` of each `word`."""
-        shared = broadcast(vocabulary.sparkSession, self._units_only())
+        shared = broadcast(vocabulary.sparkSession, self.units_only())
 
         @F.arrow_udf("INT")
         def unit_of(words: pa.Array) -> pa.Array:
@@ -133,11 +133,11 @@ class Lexicon:
 
         return vocabulary.withColumn("unit", unit_of("word"))
 
-    def count_members(self, vocabulary: DataFrame) -> np.ndarray:
-        """The number of distinct words in each unit."""
-        sizes, members = self.with_units(vocabulary).groupBy("unit").count().toArrow(), np.zeros(self.units, np.int64)
-        members[sizes["unit"].to_numpy()] = sizes["count"].to_numpy()
-        return members
+    def lists_word(self) -> Column:
+        """Whether a training `word` with its `count` is among the words."""
+        lowest = self.counts[1:].min(initial=np.iinfo(np.int64).max)
+        return (F.length("word") <= MAX_LISTED_WORD_BYTES) & (F.col("count") >= int(lowest))
 
-    def _units_only(self) -> "Lexicon":
+    def units_only(self) -> "Lexicon":
+        """A much smaller lexicon that gives the same units."""
         return replace(self, words=self.words.take(np.arange(self.single)), counts=self.counts[: self.single])

@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lotwise.llm import queries
+from lotwise.llm import class_model, queries
 from lotwise.llm.class_model import ClassModel
 from lotwise.llm.exchange import Slice, WordClasses
 from lotwise.llm.queries_sql import WORD_COUNT_SCORES_SQL
+from lotwise.operators.market import BROADCAST_LIMIT
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, bag, documents, prose, sample_rows, split_words, words
 
@@ -29,6 +30,11 @@ def tokens(text):
     return [*split_words((text or "").translate(ASCII_LOWER)), ""]
 
 
+def classes_by_token(model, texts):
+    distinct = sorted({token for text in texts for token in tokens(text)} - {""})
+    return dict(zip([*distinct, ""], model.classes_of(" ".join(distinct)), strict=True))
+
+
 TRAINING = [*(sentences(seed, 20) for seed in range(60)), *ODD_TEXTS, prose(9, 300), prose(9, 300)]
 
 
@@ -53,24 +59,23 @@ def test_exchange_tells_the_kinds_of_words_apart(model):
     assert sum(map(len, classes)) == len(set.union(*classes)) and model.classes_of("") == [0]
 
 
-def test_scores_equal_a_plain_model_with_the_same_classes(spark, model):
-    counts = Counter(token for text in TRAINING for token in tokens(text))
-    pairs = Counter(pair for text in TRAINING for pair in pairwise([0, *model.classes_of(text or "")]))
+def assert_scores_of_a_plain_model(spark, model, training, rows):
+    class_of = classes_by_token(model, [*training, *(text for _, text in rows)])
+    counts = Counter(token for text in training for token in tokens(text))
+    pairs = Counter(pair for text in training for pair in pairwise([0, *map(class_of.get, tokens(text))]))
     masses = Counter(dict.fromkeys(model.classes.of_unit[model.lexicon.single :].tolist(), 0.5))
     for word, count in counts.items():
-        masses[model.classes_of(word)[0]] += count + 0.5
+        masses[class_of[word]] += count + 0.5
 
     def transition(before, after):
         followers = [count for (left, _), count in pairs.items() if left == before]
         novelty = max(len(followers), 1)
         return (pairs[before, after] + novelty * masses[after] / masses.total()) / (sum(followers) + novelty)
 
-    texts = [*ODD_TEXTS, sentences(100, 5), prose(9, 320), f"{prose(9, 3)} " * 40_000, prose(10, 30)]
-    rows = [*enumerate(texts), (10, texts[10]), (10, texts[9]), (None, texts[10]), (None, texts[12])]
     scored = model.score(documents(spark, rows)).collect()
     assert bag(row[:2] for row in scored) == bag(rows)
     for row in scored:
-        seen, classes = [counts[token] for token in tokens(row.text)], model.classes_of(row.text or "")
+        seen, classes = [counts[token] for token in tokens(row.text)], [*map(class_of.get, tokens(row.text))]
         steps = Counter(zip(seen, [0, *classes], classes))
         score = sum(n * math.log10(transition(a, b) * (count + 0.5) / masses[b]) for (count, a, b), n in steps.items())
         base = np.log10((np.array(seen) + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))).sum()
@@ -78,6 +83,64 @@ def test_scores_equal_a_plain_model_with_the_same_classes(spark, model):
         assert row[5:] == pytest.approx((base, score, 10 ** (-score / len(seen))), rel=1e-9)
 
 
+def test_scores_equal_a_plain_model_with_the_same_classes(spark, model):
+    texts = [*ODD_TEXTS, sentences(100, 5), prose(9, 320), f"{prose(9, 3)} " * 40_000, prose(10, 30)]
+    rows = [*enumerate(texts), (10, texts[10]), (10, texts[9]), (None, texts[10]), (None, texts[12])]
+    assert_scores_of_a_plain_model(spark, model, TRAINING, rows)
+
+
+# Each kind has three frequent made-up words and a tail of others, whose common ending tells nothing about them.
+TAILS = [[f"{'long' * 9 * (n == 0)}{kind}x{n}ing" for n in range(30)] for kind in range(4)]
+TAIL_SETTINGS = {"classes": 8, "single_words": 12, "min_count": 8, "rounds": 4}
+
+
+def long_tailed(seed):
+    chance = random.Random(seed)
+    kinds = [*zip(KINDS, TAILS)] * 40
+    return " ".join(chance.choice(tail if chance.random() < 0.3 else head[:3]) for head, tail in kinds)
+
+
+LONG_TAILED = [long_tailed(seed) for seed in range(60)]
+
+
+@pytest.fixture(scope="module")
+def tail_model(spark):
+    return ClassModel.fit(documents(spark, enumerate(LONG_TAILED)), **TAIL_SETTINGS, broadcast_words=60)
+
+
+def test_words_beyond_the_most_frequent_find_their_kind_and_lower_held_out_perplexity(spark, tail_model):
+    class_of = classes_by_token(tail_model, LONG_TAILED)
+    for head, tail in zip(KINDS, TAILS):
+        assert {*map(class_of.get, tail)} <= {*map(class_of.get, head[:3])}
+    by_ending = ClassModel.fit(documents(spark, enumerate(LONG_TAILED)), **TAIL_SETTINGS | {"min_count": 100})
+    held_out = documents(spark, [(1, long_tailed(100))])
+    assert tail_model.score(held_out).first().perplexity < 0.7 * by_ending.score(held_out).first().perplexity
+
+
+def test_runs_of_moved_words_that_are_not_broadcast_score_as_in_a_plain_model(spark, tail_model, tmp_path):
+    only_tails = " ".join(word for sentence in zip(*TAILS) for word in sentence)
+    rows = [*enumerate([long_tailed(101), only_tails, f"{TAILS[0][0]} " * 5000, None]), (1, only_tails)]
+    tail_model.write(str(tmp_path))
+    assert_scores_of_a_plain_model(spark, ClassModel.read(spark, str(tmp_path)), LONG_TAILED, rows)
+
+
+def test_shuffled_lookups_and_tiny_batches_give_the_same_model(spark, settings, tail_model):
+    settings({BROADCAST_LIMIT: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    shuffled = ClassModel.fit(documents(spark, enumerate(LONG_TAILED), 5), **TAIL_SETTINGS, broadcast_words=0)
+    assert bag(shuffled.word_classes()) == bag(tail_model.word_classes())
+    assert_scores_of_a_plain_model(spark, shuffled, LONG_TAILED, [(1, long_tailed(102)), (2, "")])
+
+
+def test_moves_that_lower_the_likelihood_are_undone(spark, monkeypatch):
+    def all_into_one_class(docs, *_):
+        return class_model.count_words(docs).where("length(word) > 0").selectExpr("*", "1 AS word_class")
+
+    monkeypatch.setattr(class_model, "exchange_tail", all_into_one_class)
+    undone = ClassModel.fit(documents(spark, enumerate(LONG_TAILED)), **TAIL_SETTINGS | {"rounds": 1})
+    assert undone.class_map.moved.isEmpty()
+    assert_scores_of_a_plain_model(spark, undone, LONG_TAILED, [(1, long_tailed(103))])
+
+
 def test_word_order_and_unseen_words_raise_the_perplexity(spark, model):
     text = sentences(200, 30)
     rows = enumerate([text, " ".join(reversed(text.split())), prose(11, 120)])
@@ -97,7 +160,8 @@ def test_a_stored_model_scores_alike_and_lists_the_class_of_every_word(spark, mo
     docs = documents(spark, enumerate([*ODD_TEXTS, sentences(300, 5), prose(9, 320)]))
     assert_same_rows(stored.score(docs).drop("text").toArrow(), model.score(docs).drop("text").toArrow())
     counts = Counter(token for text in TRAINING for token in tokens(text))
-    assert bag(stored.word_classes()) == bag((word, count, model.classes_of(word)[0]) for word, count in counts.items())
+    class_of = classes_by_token(model, TRAINING)
+    assert bag(stored.word_classes()) == bag((word, count, class_of[word]) for word, count in counts.items())
 
 
 def test_a_unit_moves_to_the_class_with_the_highest_likelihood():
