@@ -83,20 +83,26 @@ def cluster_vectors(
     """
     if k < 1 or dimension < 1 or rounds < 0:
         raise ValueError("There must be at least one cluster and one dimension, and no negative number of rounds.")
-    is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
-        (F.array_size("embedding") == dimension) & is_finite
-    )
-    starts = _starts(usable, k, seed, at_most=vectors.count())
+    starts = _starts(_usable(vectors, dimension), k, seed, at_most=vectors.count())
     if not starts:
         return Clustering([], vectors.sparkSession.createDataFrame([], "vec_id LONG, cluster INT, distance LONG"), [])
+    return cluster_from(vectors, _integers(_quantised(np.array(starts), scale)).tolist(), rounds, scale)
+
 
-    centroids = Centroids(_integers(_quantised(np.array(starts), scale)), np.zeros(len(starts), object))
-    blocks, earlier = materialize(_first_pass(usable, centroids, scale)), None
+def cluster_from(vectors: DataFrame, starts: list[list[int]], rounds: int = ROUNDS, scale: int = SCALE) -> Clustering:
+    """As `cluster_vectors`, but from given centroids, such as those of an earlier `Clustering` at the same `scale`.
+
+    Clusters keep their numbers, so a run can be continued, or refreshed when the vectors have changed. With no `rounds`
+    the centroids stay, and new vectors are only assigned to them. Without usable vectors they stay too.
+    """
+    if len({*map(len, starts)}) != 1 or not len(starts[0]) or rounds < 0:
+        raise ValueError("There must be centroids, all of one dimension, and no negative number of rounds.")
+    centroids, dimension = Centroids(_integers(np.array(starts, object)), np.zeros(len(starts), object)), len(starts[0])
+    blocks, earlier = materialize(_first_pass(_usable(vectors, dimension), centroids, scale)), None
     sums, rescanned = np.zeros((len(starts), dimension + 1), object), []
     for done in count():
         changes = dict(blocks.select(F.inline("changes")).groupBy("cell").agg(F.sum("change")).collect())
-        rescanned.append(int(changes.pop(SCANNED)))
+        rescanned.append(int(changes.pop(SCANNED, 0)))
         for cell, change in changes.items():
             sums.flat[cell] += int(change)
         if earlier is not None:
@@ -186,6 +192,12 @@ class Block:
         return pa.record_batch(row)
 
 
+def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
+    is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    return rows.where((F.array_size("embedding") == dimension) & is_finite)
+
+
 def _starts(vectors: DataFrame, k: int, seed: int, at_most: int) -> list[list[float]]:
     """The `k` of `at_most` vectors with the smallest hashes.
 

@@ -4,9 +4,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from lotwise.llm import centroids, queries
-from lotwise.llm.centroids import BLOCK_SIZE, NO_CLUSTER, SCANNED, Block, Centroids, cluster_vectors
+from lotwise.llm.centroids import BLOCK_SIZE, NO_CLUSTER, SCANNED, Block, Centroids, cluster_from, cluster_vectors
 from tests.llm.corpus import bag, sample_rows
 
 
@@ -105,3 +106,30 @@ def test_huge_components_stay_exact_and_what_fits_no_long_is_null(spark):
     clustering = cluster_vectors(vectors(spark, rows), 3, 2)
     assert clustering.centroids == centres and bag(clustering.assignments) == bag(assigned)
     assert bag(cluster_vectors(vectors(spark, rows), 1, 2).with_inertia().drop("vec_id")) == {(0, None, None, None): 21}
+
+
+def test_a_continued_run_ends_where_an_unbroken_one_does(spark):
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(300, 3)).tolist()))
+    halfway = cluster_vectors(vectors(spark, rows), 6, 3, rounds=2)
+    continued = cluster_from(vectors(spark, rows), halfway.centroids, rounds=2)
+    centres, assigned = lloyd(rows, 6, rounds=4)
+    assert halfway.centroids != continued.centroids == centres and bag(continued.assignments) == bag(assigned)
+
+
+def test_new_vectors_are_assigned_to_centroids_that_stay(spark):
+    centres = [[0, 0], [1024, 0]]
+    rows = [(1, [0.25, 0.0]), (2, [0.5, 0.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (4, None), (5, [1.0])]
+    assigned = cluster_from(vectors(spark, rows), centres, rounds=0)
+    assert assigned.centroids == centres
+    assert bag(assigned.assignments) == bag([(1, 0, 256**2), (2, 0, 512**2), (3, 1, 1024**2), (3, 1, 1024**2)])
+
+
+def test_given_centroids_outlast_a_table_without_usable_vectors(spark):
+    clustering = cluster_from(vectors(spark, [(1, None)]), [[3, 4]])
+    assert clustering.centroids == [[3, 4]] and clustering.with_inertia().isEmpty()
+
+
+@pytest.mark.parametrize("centres", [[], [[]], [[1], [1, 2]]])
+def test_missing_or_ragged_centroids_are_refused(spark, centres):
+    with pytest.raises(ValueError, match="one dimension"):
+        cluster_from(vectors(spark, []), centres)
