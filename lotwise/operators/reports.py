@@ -48,7 +48,7 @@ class PricedHoldings:
     @classmethod
     def of(cls, holdings: DataFrame, market: Market, on: Sequence[str] = ("ticker",)) -> "PricedHoldings":
         """Join merged lots to the market. One with few tickers can price no huge portfolio, so none is looked for."""
-        huge = skew.hot_keys(holdings, "portfolio_id") if market.keys > skew.MIN_HOT_ROWS // 4 else []
+        huge = skew.hot_keys(holdings, "portfolio_id", sample_by=on) if market.keys > skew.MIN_HOT_ROWS // 4 else []
         if not huge:
             return cls(position_value(market.join_by_portfolio(holdings, on, whole=True)))
         is_huge = F.col("portfolio_id").isin(huge).eqNullSafe(True)

@@ -10,6 +10,9 @@ from lotwise.session import shuffle_partitions
 # Fewer rows than this are no burden for one task.
 MIN_HOT_ROWS = 20_000
 
+# A sample keeps about this many rows of the smallest hot key, which tells its size to within a tenth or so.
+SAMPLED_HOT_ROWS = 300
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate by the same key, so that adaptive execution can split the hot keys.
@@ -20,9 +23,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that would fill a shuffle partition alone. There are no more of them than partitions."""
-    counts = rows.groupBy(key).count()
+def hot_keys(rows: DataFrame, key: str, sample_by: Sequence[str] = ()) -> list:
+    """The values of `key` that would fill a shuffle partition alone. There are no more of them than partitions.
+
+    If the columns in `sample_by` tell a key's rows apart, sizes are estimated from a sample by their hash. That filter
+    passes through any grouping on these columns to the scan, so the steps that make `rows` shuffle only the sample.
+    """
+    every = max(MIN_HOT_ROWS // SAMPLED_HOT_ROWS, 1) if sample_by else 1
+    sample = rows.where(F.xxhash64(key, *sample_by) % every == 0) if every > 1 else rows
+    counts = sample.groupBy(key).agg((F.count("*") * every).alias("count"))
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
     return [row[key] for row in counts.where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).collect()]
 

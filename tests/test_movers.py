@@ -4,7 +4,10 @@ import random
 
 import pytest
 
+from lotwise.operators.holdings import merge_lots
 from lotwise.operators.ranking import movers
+from lotwise.operators.reports import movers_report, priced_holdings
+from lotwise.operators.skew import hot_keys
 from lotwise.plans.reports import movers_backtest
 from tests.builders import day, week_of_quotes, write_tables
 from tests.comparing import rows_of
@@ -24,6 +27,40 @@ def test_both_ends_equal_a_plain_sort_with_ties_gaps_and_short_lists(spark, n, s
     assert rows_of(movers(holdings, ["owner"], ["ticker"], n, split)) == sorted(expected)
 
 
+@pytest.fixture
+def uneven_lots(spark):
+    """Portfolio 0 holds 40,000 tickers, 1 has as many lots of 50 tickers, 2 holds 10,000, and others ten each."""
+    owner = "CASE WHEN id < 80000 THEN id DIV 40000 WHEN id < 90000 THEN 2 ELSE id DIV 10 END AS portfolio_id"
+    ticker = "'T' || id % if(id DIV 40000 = 1, 50, 40000) AS ticker"
+    return spark.range(120_000).selectExpr(owner, ticker, "'FII' AS asset_type", "1d AS quantity")
+
+
+def test_huge_portfolios_are_found_without_shuffling_all_holdings(uneven_lots, monkeypatch, capsys):
+    def explaining(rows):
+        rows.explain()
+        return collect(rows)
+
+    collect, holdings = type(uneven_lots).collect, merge_lots(uneven_lots, "asset_type")
+    assert hot_keys(holdings, "portfolio_id") == [0]
+    monkeypatch.setattr(type(uneven_lots), "collect", explaining)
+    assert hot_keys(holdings, "portfolio_id", sample_by=["ticker"]) == [0]
+    assert "xxhash64" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_the_movers_of_huge_and_ordinary_portfolios_come_from_all_their_holdings(spark, uneven_lots):
+    bar = "DATE '2024-06-24' AS week_start", "1d AS close", "0d AS dividends", "double(id * 7919 % 9973) AS return_pct"
+    holdings = priced_holdings(uneven_lots, spark.range(40_000).selectExpr("'T' || id || '.SA' AS symbol", *bar))
+    assert rows_of(holdings.huge.select("portfolio_id").distinct()) == [(0,)]
+
+    expected = []
+    for owner, tickers in uneven_lots.toArrow().to_pandas().groupby("portfolio_id").ticker:
+        best_first = sorted(set(tickers), key=lambda ticker: (-(int(ticker[1:]) * 7919 % 9973), ticker))
+        for side, listed in (("gainer", best_first), ("loser", best_first[::-1])):
+            expected += [(owner, side, rank, ticker) for rank, ticker in enumerate(listed[:3], 1)]
+    found = movers_report(holdings).select("portfolio_id", "side", "rank", "ticker").collect()
+    assert sorted(found) == sorted(expected)
+
+
 def backtest(spark, folder, lots, closes_by_week, **options):
     """Every bar opens at 100; a close of None leaves it out."""
     quotes = [
