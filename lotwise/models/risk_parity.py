@@ -16,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.models.series import lengths, return_series, to_lists, to_matrix, unit_rows
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.holdings import distinct_tickers
 from lotwise.operators.market import Market
-from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
 MIN_RETURNS = 20
@@ -56,15 +55,18 @@ def _solve_in_tasks(held: DataFrame, market: Market) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_portfolios(batches):
             series, weights = to_matrix(rows["series"]), np.empty(len(rows))
-            _, starts, sizes = np.unique(rows["portfolio_id"].to_numpy(), return_index=True, return_counts=True)
+            starts = np.flatnonzero(rows["place"].to_numpy() == 1)
+            sizes = np.diff(starts, append=len(rows))
             for size in np.unique(sizes):
                 places = starts[sizes == size, None] + np.arange(size)
                 weights[places] = _equal_risk_weights(series[places])
             yield rows.select(["portfolio_id", "ticker"]).append_column("weight", pa.array(weights))
 
-    # Spark drops this shuffle when the join has left the rows gathered by portfolio.
-    gathered = market.join_by_portfolio(held).repartition(shuffle_partitions(held.sparkSession), "portfolio_id")
-    return gathered.sortWithinPartitions("portfolio_id").mapInArrow(solve, WEIGHTS)
+    lookup = market.lookup_for(held)
+    gathered = lookup.attach(held).repartition(lookup.partitions, "portfolio_id")
+    # Numbering sorts the holdings before the broadcast series widen them, and Spark then drops the sort below.
+    numbered = gathered.withColumn("place", F.row_number().over(Window.partitionBy("portfolio_id").orderBy("ticker")))
+    return lookup.complete(numbered).sortWithinPartitions("portfolio_id", "ticker").mapInArrow(solve, WEIGHTS)
 
 
 def _whole_portfolios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +126,7 @@ def _solve_across_tasks(blocks: DataFrame, portfolios: DataFrame) -> DataFrame:
 def _per_block(blocks: DataFrame, searches: DataFrame, task, schema: str) -> DataFrame:
     """Run `task` on each block of the portfolios in `searches`, together with the portfolio's search."""
     key = ["portfolio_id", "block"]
-    rows = blocks.join(searches, "portfolio_id", "left_semi")
+    rows = blocks.join(F.broadcast(searches.select("portfolio_id")), "portfolio_id", "left_semi")
     states = blocks.select(key).distinct().join(searches, "portfolio_id")
     # Both sides stem from the same rows; naming the columns anew lets Spark tell them apart.
     return rows.groupBy(key).cogroup(states.toDF(*states.columns).groupBy(key)).applyInArrow(task, schema)

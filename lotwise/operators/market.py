@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lotwise.functions.dates import mondays_between
 from lotwise.functions.numbers import or_zero
+from lotwise.operators.lookup import SplitLookup
 from lotwise.operators.skew import join_lookup
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
@@ -41,6 +42,11 @@ class Market:
         """An inner or left join that leaves `lots` where they are if the market is small."""
         return lots.join(F.broadcast(self.rows) if self.is_small else self.rows, list(on), how)
 
+    def lookup_for(self, holdings: DataFrame) -> SplitLookup:
+        """A market with one wide row per key, of which as much is broadcast as the limit allows."""
+        limit = _broadcast_limit(holdings.sparkSession)
+        return SplitLookup(self.rows, self.key, _row_bytes(self.rows.schema), holdings, limit)
+
     def in_weeks(self, holdings: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
         """Each holding once per `week_start` of the market between two days, to be joined on `TICKER_WEEK`.
 

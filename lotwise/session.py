@@ -1,5 +1,6 @@
 """The Spark session that the command line uses. The library itself runs on any session."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,8 @@ def build_session(app_name: str = "lotwise", settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the deployment chose for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, amount: float, per_task: int) -> int:
+    """The deployment's number of partitions, or more if a task would get over `per_task` of the `amount`."""
+    return max(shuffle_partitions(spark), math.ceil(amount / per_task))
