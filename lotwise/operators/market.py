@@ -1,6 +1,6 @@
 """The join of holdings to market data, which multiplies every holding by the weeks or days of history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lotwise.functions.dates import mondays_between
 from lotwise.functions.numbers import or_zero
+from lotwise.operators import skew
 from lotwise.operators.lookup import SplitLookup
-from lotwise.operators.skew import join_lookup
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
 
@@ -29,7 +29,8 @@ class Market:
     """Market data by ticker or another `key`, computed once and measured to choose how it is joined.
 
     Up to `spark.lotwise.marketBroadcastBytes` it is broadcast. Beyond that, or if the session has turned
-    broadcasts off, both sides are shuffled and adaptive execution splits the partitions of popular tickers.
+    broadcasts off, `join` shuffles both sides and adaptive execution splits the partitions of popular tickers.
+    The other joins pack each ticker's history into one row, and broadcast the most held ones up to the same limit.
     """
 
     def __init__(self, rows: DataFrame, key: str = "ticker"):
@@ -37,6 +38,9 @@ class Market:
         measures = or_zero(F.sum(_row_bytes(rows.schema))), F.count("*"), F.approx_count_distinct(key, rsd=0.15)
         size, self.row_count, self.keys = self.rows.agg(*measures).first()
         self.is_small = size <= _broadcast_limit(rows.sparkSession)
+        self._is_packed = not self.is_small and self.row_count >= MIN_ROWS_TO_PACK * self.keys
+        self._arrays = {measure: f"{measure}_history" for measure in rows.columns if measure != key}
+        self._histories: SplitLookup | None = None
 
     def join(self, lots: DataFrame, on: Sequence[str] = ("ticker",), how: str = "inner") -> DataFrame:
         """An inner or left join that leaves `lots` where they are if the market is small."""
@@ -57,31 +61,65 @@ class Market:
         weeks = mondays_between(F.greatest(first_day, earliest), F.least(last_day, latest))
         return holdings.withColumn("week_start", F.explode(weeks))
 
-    def join_by_portfolio(self, holdings: DataFrame, on: Sequence[str] = ("ticker",), whole: bool = False) -> DataFrame:
+    def huge_portfolios(self, holdings: DataFrame, on: Sequence[str] = ("ticker",)) -> list:
+        """The portfolios that would overload a task. A market with few tickers can price none, so it does not look."""
+        return skew.hot_keys(holdings, "portfolio_id", sample_by=on) if self.keys > skew.MIN_HOT_ROWS // 4 else []
+
+    def join_by_portfolio(
+        self, holdings: DataFrame, on: Sequence[str] = ("ticker",), whole: bool = False, tasks: int | None = None
+    ) -> DataFrame:
         """An inner join for work that continues per portfolio. Lots must be merged per ticker first.
 
-        A portfolio's holdings are brought together before they multiply, so that its sums shrink inside the task.
-        With a small market nothing needs a shuffle after that, and the market's size bounds the work of the
-        largest portfolio. Holdings that are joined on a date as well are brought together per portfolio and date.
+        A portfolio's holdings are brought together before they multiply, so that nothing needs a shuffle after that.
+        Holdings that are joined on a date as well are brought together per portfolio and date. A small market bounds
+        the work of the largest portfolio; with a large one, huge portfolios are cut and their sums shuffled.
 
-        A caller that has set huge portfolios aside can ask for `whole` ones, which need no further shuffle either.
+        A caller that has set huge portfolios aside can ask for `whole` ones, and none is looked for.
+        One that knows how much work follows can name the number of `tasks` that share it.
         """
-        partitions = shuffle_partitions(holdings.sparkSession)
+        together = ["portfolio_id", *(column for column in on if column != self.key)]
         if self.is_small:
-            dates = [column for column in on if column != self.key]
-            return self.join(holdings.repartition(partitions, "portfolio_id", *dates), on)
-        if list(on) != [self.key] or self.row_count < MIN_ROWS_TO_PACK * self.keys:
-            return self.join(holdings, on)
-
-        # A ticker's history travels as one row of arrays. Ranges keep a portfolio together, yet cut a huge one.
-        measures = [column for column in self.rows.columns if column not in on]
-        histories = self.rows.groupBy(*on).agg(F.collect_list(F.struct(*measures)).alias("history"))
-        packed = join_lookup(holdings, histories.select(*on, *(f"history.{measure}" for measure in measures)), on)
-        if whole:
-            packed = packed.repartition(partitions, "portfolio_id")
-        else:
-            packed = packed.repartitionByRange(partitions, "portfolio_id", *on)
-        return packed.sortWithinPartitions("portfolio_id").select(*holdings.columns, F.inline(F.arrays_zip(*measures)))
+            return self.join(holdings.repartition(tasks or shuffle_partitions(holdings.sparkSession), *together), on)
+        if list(on) != [self.key] or not self._is_packed:
+            joined = self.join(holdings, on)
+            return joined.repartition(tasks, *together) if whole and tasks else joined
+        if not whole and (huge := self.huge_portfolios(holdings, on)):
+            together.append(F.when(F.col("portfolio_id").isin(huge), F.col(self.key)))
+        return self.join_after(holdings, lambda rows, partitions: rows.repartition(tasks or partitions, *together))
+
+    def join_after(self, holdings: DataFrame, move: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        """An inner join on the key that multiplies `holdings` only after `move` has shuffled them.
+
+        `move` gets the holdings, whose columns it must keep, and the number of partitions that the result needs.
+        """
+        if not self._is_packed:
+            return self.join(move(holdings, shuffle_partitions(holdings.sparkSession)), [self.key])
+        histories = self._histories_for(holdings)
+        packed = histories.complete(move(histories.attach(holdings), histories.partitions))
+        # Spark keeps all arrays that are zipped. Those read by place are left behind if nothing uses their measure.
+        (first, leading), *others = self._arrays.items()
+        places = F.sequence(F.lit(0), F.array_size(leading) - 1)
+        rows = packed.select("*", F.inline(F.arrays_zip(leading, places)).alias(first, "_place"))
+        return self._read_at_place(rows, [measure for measure, _ in others])
+
+    def _histories_for(self, holdings: DataFrame) -> SplitLookup:
+        """Each key's rows as one row of arrays. The first holdings to ask decide which of them are broadcast."""
+        if self._histories is None:
+            measures = self.rows.drop(self.key).schema
+            histories = self.rows.groupBy(self.key).agg(
+                F.collect_list(F.struct(*measures.names)).alias("history"),
+                F.sum(_row_bytes(measures) - HASH_ENTRY_BYTES).alias("_bytes"),
+            )
+            arrays = (F.col("history")[measure].alias(array) for measure, array in self._arrays.items())
+            size = _row_bytes(self.rows.select(self.key).schema) + WORD_BYTES * len(measures) + F.col("_bytes")
+            packed, limit = histories.select(self.key, *arrays, "_bytes"), _broadcast_limit(holdings.sparkSession)
+            self._histories = SplitLookup(packed, self.key, size, holdings, limit)
+        return self._histories
+
+    def _read_at_place(self, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """Replace a history by the `measures` of its entry number `_place`."""
+        values = (F.get(self._arrays[measure], "_place").alias(measure) for measure in measures)
+        return rows.select("*", *values).drop("_place", "_bytes", *self._arrays.values())
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -46,13 +46,15 @@ class PricedHoldings:
     huge: DataFrame | None = None
 
     @classmethod
-    def of(cls, holdings: DataFrame, market: Market, on: Sequence[str] = ("ticker",)) -> "PricedHoldings":
-        """Join merged lots to the market. One with few tickers can price no huge portfolio, so none is looked for."""
-        huge = skew.hot_keys(holdings, "portfolio_id", sample_by=on) if market.keys > skew.MIN_HOT_ROWS // 4 else []
+    def of(
+        cls, holdings: DataFrame, market: Market, on: Sequence[str] = ("ticker",), tasks: int | None = None
+    ) -> "PricedHoldings":
+        """Join merged lots to the market, as `Market.join_by_portfolio` does."""
+        huge = market.huge_portfolios(holdings, on)
         if not huge:
-            return cls(position_value(market.join_by_portfolio(holdings, on, whole=True)))
+            return cls(position_value(market.join_by_portfolio(holdings, on, whole=True, tasks=tasks)))
         is_huge = F.col("portfolio_id").isin(huge).eqNullSafe(True)
-        gathered = market.join_by_portfolio(holdings.where(~is_huge), on, whole=True)
+        gathered = market.join_by_portfolio(holdings.where(~is_huge), on, whole=True, tasks=tasks)
         spread = holdings.where(is_huge).repartition(shuffle_partitions(holdings.sparkSession), *HOLDING)
         return cls(position_value(gathered), position_value(market.join(spread, on)))
 

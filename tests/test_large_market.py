@@ -76,3 +76,26 @@ def test_only_holdings_of_the_rarest_tickers_carry_their_row(spark, settings):
 def test_risk_parity_sorts_holdings_before_their_series_are_broadcast_to_them(checked_plan):
     above, join, _ = checked_plan("risk_parity_weights").partition("BroadcastHashJoin")
     assert join and not re.search("Exchange|Sort", above)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "portfolio_risk_against_index",
+    ],
+)
+def test_popular_histories_reach_the_holdings_after_their_last_shuffle(checked_plan, name):
+    above, _, below = checked_plan(name).partition(UNPACKING)
+    assert "Exchange" not in above
+    assert "BroadcastHashJoin" in below.partition("Exchange")[0]
+
+
+def test_more_holdings_get_more_tasks_and_a_huge_portfolio_is_cut(spark, settings, monkeypatch):
+    settings(LIMIT)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    monkeypatch.setattr(lookup, "JOINED_BYTES_PER_TASK", 10_000)
+    market = Market(spark.range(8000).selectExpr("id DIV 8 AS ticker", "id % 8 AS week", "id AS close"))
+    held = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS portfolio_id", "id % 1000 AS ticker")
+    rows = market.join_by_portfolio(held).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(rows.drop_columns("task"), market.join(held))
+    assert rows.to_pandas().query("portfolio_id == 0").task.nunique() > 16
