@@ -85,6 +85,7 @@ def test_risk_parity_sorts_holdings_before_their_series_are_broadcast_to_them(ch
         "asset_type_attribution",
         "position_weights",
         "position_weight",
+        "weighted_contribution",
     ],
 )
 def test_popular_histories_reach_the_holdings_after_their_last_shuffle(checked_plan, name):
