@@ -8,12 +8,14 @@ model that Spark joins to the holdings.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.numbers import TOLERANCE
 from lotwise.operators.bars import by_ticker
 from lotwise.operators.co_holding import co_held_tickers
 from lotwise.operators.holdings import count_holders, count_tickers, distinct_tickers
 from lotwise.operators.market import Market
 from lotwise.operators.ranking import number_by_key, number_rows
 from lotwise.operators.skew import join_lookup
+from lotwise.session import partitions_for
 from lotwise.workspace import materialize
 
 RECOMMENDATIONS = 10
@@ -23,6 +25,9 @@ MIN_TICKERS_TO_HIDE = 5
 PRIOR_HOLDERS = 20
 MIN_AFFINITY = 0.08
 
+# A task adds up the votes of its holdings in memory.
+HOLDINGS_PER_TASK = 100_000
+
 
 def hide_one_holding(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The quoted tickers of each portfolio; in those with five or more, one `is_hidden` to test the model."""
@@ -37,8 +42,10 @@ def recommend_and_score(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Recommendations made without the hidden holdings; `hit` marks those that found one."""
     held = materialize(hide_one_holding(positions, quotes))
     recommended = recommend(held.where("NOT is_hidden").select("portfolio_id", "ticker"))
-    return recommended.join(held.where("is_hidden"), ["portfolio_id", "ticker"], "left").select(
-        "portfolio_id", "rank", "ticker", "score", F.col("is_hidden").isNotNull().alias("hit")
+    # A portfolio hides one ticker at most. Joined on the portfolio alone, its recommendations stay where they are.
+    hidden = held.where("is_hidden").select("portfolio_id", F.col("ticker").alias("hidden"))
+    return recommended.join(hidden, "portfolio_id", "left").select(
+        "portfolio_id", "rank", "ticker", "score", F.col("ticker").eqNullSafe(F.col("hidden")).alias("hit")
     )
 
 
@@ -52,14 +59,15 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     portfolios = sizes.agg(F.count("*")).scalar()
     tickers = materialize(count_holders(held).withColumn("popularity", F.col("holders") / portfolios))
 
+    tasks = partitions_for(held.sparkSession, held.count(), HOLDINGS_PER_TASK)
     ranked = number_rows(tickers, F.desc("holders"), "ticker")
     by_place = Market(ranked.select("place", F.col("ticker").alias("candidate"), "popularity"), "place")
     places = sizes.select("portfolio_id", F.explode(F.sequence(F.lit(1), F.col("size") + n)).alias("place"))
-    popular = by_place.join_by_portfolio(places, ["place"])
+    popular = by_place.join_by_portfolio(places, ["place"], tasks=tasks)
 
     # Every ticker also points to itself, which marks it as held in the same aggregation.
     itself = tickers.select("ticker", F.col("ticker").alias("candidate"), "popularity", F.lit(0.0))
-    related = Market(affinities(held).union(itself)).join_by_portfolio(held)
+    related = Market(affinities(held).union(itself)).join_by_portfolio(held, tasks=tasks)
 
     key = ["portfolio_id", "candidate"]
     votes = related.select(*key, "popularity", "affinity", (F.col("candidate") == F.col("ticker")).alias("is_held"))
@@ -78,13 +86,15 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
 def affinities(held: DataFrame) -> DataFrame:
     """`ticker, candidate, popularity, affinity` where holding the ticker makes the candidate more likely.
 
-    Every pair that two or more portfolios hold is counted exactly, however large they are.
+    Every pair that two or more portfolios hold, and enough of them to reach `MIN_AFFINITY`, is counted exactly,
+    however large they are.
     """
     both_ways = F.expr("stack(2, ticker_a, holders_a, ticker_b, holders_b, ticker_b, holders_b, ticker_a, holders_a)")
     portfolios = held.agg(F.count_distinct("portfolio_id")).scalar()
     excess = F.col("together") - F.col("holders") * F.col("popularity")
+    needed = F.ceil(MIN_AFFINITY * (F.col("holders") + PRIOR_HOLDERS) - TOLERANCE)
     return (
-        co_held_tickers(held, min_together=2)
+        co_held_tickers(held, min_together=2, needed=needed)
         .select(both_ways.alias("ticker", "holders", "candidate", "candidate_holders"), "together")
         .withColumn("popularity", F.col("candidate_holders") / portfolios)
         .select("ticker", "candidate", "popularity", (excess / (F.col("holders") + PRIOR_HOLDERS)).alias("affinity"))

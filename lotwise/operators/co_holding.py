@@ -1,54 +1,75 @@
 """Tickers that are held together, counted exactly. A basket is the set of a portfolio's tickers.
 
 The counting is kept small in four ways. Tickers with too few holders are dropped first. Equal baskets are counted
-once, with a weight. Large baskets are cut into tiles. And the very largest, one fewer than a pair needs, are never
-paired up at all: a pair that matters also occurs in another basket, and then looks them up.
+once, with a weight. Large baskets are cut into tiles. And a ticker is never paired up in its very largest baskets, one
+fewer than its pairs need: a pair that matters also occurs in another basket, and then looks them up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import or_zero
 from lotwise.operators.holdings import count_holders, count_tickers, distinct_tickers
-from lotwise.operators.skew import join_lookup
-from lotwise.operators.tiles import TILE_SIZE, cut_into_tiles, pairs_between_tiles, pairs_inside_tiles
+from lotwise.operators.market import Market
+from lotwise.operators.tiles import TILE_SIZE, cut_into_tiles, pairs_across, pairs_between_tiles, pairs_inside_tiles
 from lotwise.workspace import materialize
 
 MIN_TOGETHER = 5
 
+# So many of the largest baskets are looked up. Any others are counted pair by pair.
+LOOKED_UP_BASKETS = 32
 
-def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
-    """The pairs of tickers that at least `min_together` portfolios hold, and their lift over chance."""
+
+def co_held_tickers(positions: DataFrame, min_together: int = MIN_TOGETHER, needed: Column | None = None) -> DataFrame:
+    """The pairs of tickers that at least `min_together` portfolios hold, and their lift over chance.
+
+    `needed` is a further minimum, as an expression over a ticker's `holders`. A pair must reach that of either ticker.
+    """
     held = materialize(distinct_tickers(positions))
     sizes = materialize(count_tickers(held))
     holders = count_holders(held).where(F.col("holders") >= min_together)
-    oversized = sizes.where(F.col("size") > TILE_SIZE).orderBy(F.desc("size"), "portfolio_id")
-    largest = [row.portfolio_id for row in oversized.take(min_together - 1)]
+    holders = holders.withColumn("needed", F.greatest(F.lit(min_together), F.lit(needed)).cast("int"))
+    oversized = sizes.where(F.col("size") > TILE_SIZE).dropna().orderBy(F.desc("size"), "portfolio_id")
+    largest = [row.portfolio_id for row in oversized.take(max(LOOKED_UP_BASKETS, min_together - 1))]
     is_largest = F.col("portfolio_id").isin(largest)
 
-    ordinary = join_lookup(held.where(~is_largest), holders, "ticker", "left_semi").join(sizes, "portfolio_id")
-    pairs = _count_pairs(ordinary).where(F.col("together") + len(largest) >= min_together)
-    in_largest = held.where(is_largest).groupBy("ticker").agg(F.collect_list("portfolio_id").alias("largest"))
-    tickers = holders.join(in_largest, "ticker", "left")
-    for side in "ab":
-        pairs = join_lookup(pairs, tickers.toDF(*(f"{column}_{side}" for column in tickers.columns)), f"ticker_{side}")
+    ids = F.lit(largest).cast(f"array<{dict(held.dtypes)['portfolio_id']}>")
+    largest_first = F.array_intersect(ids, F.collect_list("portfolio_id")).alias("largest")
+    tickers = Market(holders.join(held.where(is_largest).groupBy("ticker").agg(largest_first), "ticker", "left"))
+    tiles = materialize(_cut(tickers.join(held), sizes))
+    pairs = _pairs_of_baskets(tiles.where(~is_largest))
+    if largest:
+        pairs = pairs.unionByName(_pairs_to_look_up(tickers.rows, tiles.where(is_largest)))
+    pairs = pairs.groupBy("first", "second").agg(F.sum("weight").alias("together"))
+    pairs = pairs.where(F.col("together") + len(largest) >= min_together)
+    for member, side in (("first", "a"), ("second", "b")):
+        names = {column: f"{column}_{side}" for column in tickers.rows.columns}
+        pairs = tickers.join(pairs.withColumnRenamed(member, "ticker")).withColumnsRenamed(names)
 
     together, portfolios = F.col("together"), sizes.agg(F.count("*").cast("double")).scalar()
     return (
         pairs.withColumn("together", together + or_zero(F.array_size(F.array_intersect("largest_a", "largest_b"))))
-        .where(together >= min_together)
+        .where(together >= F.least("needed_a", "needed_b"))
         .select("ticker_a", "ticker_b", together, "holders_a", "holders_b")
         .withColumn("lift", together * portfolios / (F.col("holders_a").cast("double") * F.col("holders_b")))
     )
 
 
-def _count_pairs(held: DataFrame) -> DataFrame:
-    """`ticker_a, ticker_b, together` from holdings that carry the `size` of their basket."""
-    tiles = materialize(cut_into_tiles(held, ["portfolio_id"], "ticker", "size"))
+def _cut(held: DataFrame, sizes: DataFrame) -> DataFrame:
+    return cut_into_tiles(held.join(sizes, "portfolio_id"), ["portfolio_id"], "ticker", "size")
+
+
+def _pairs_of_baskets(tiles: DataFrame) -> DataFrame:
+    """`first, second` for all pairs in the tiled baskets, with the `weight` of the baskets that a row stands for."""
     inside = pairs_inside_tiles(tiles.groupBy("members").agg(F.count("*").alias("weight")))
     between = pairs_between_tiles(tiles, ["portfolio_id"]).select(F.lit(1).alias("weight"), "first", "second")
-    return (
-        inside.unionByName(between)
-        .groupBy(F.col("first").alias("ticker_a"), F.col("second").alias("ticker_b"))
-        .agg(F.sum("weight").alias("together"))
-    )
+    return inside.unionByName(between)
+
+
+def _pairs_to_look_up(tickers: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The pairs that could reach a ticker's minimum in the largest baskets alone. The lookup gives their weight."""
+    smaller = F.explode(F.slice("largest", F.col("needed"), F.array_size("largest")))
+    held = tickers.select("ticker", smaller.alias("portfolio_id"))
+    others = _cut(held, count_tickers(held)).select("portfolio_id", F.col("members").alias("others"))
+    pairs = pairs_across(tiles.join(others, "portfolio_id")).where(F.col("first") != F.col("second"))
+    return pairs.select(F.lit(0).alias("weight"), "first", "second")

@@ -86,6 +86,7 @@ def test_risk_parity_sorts_holdings_before_their_series_are_broadcast_to_them(ch
         "position_weights",
         "position_weight",
         "weighted_contribution",
+        "ticker_recommendations",
     ],
 )
 def test_popular_histories_reach_the_holdings_after_their_last_shuffle(checked_plan, name):
@@ -103,3 +104,19 @@ def test_more_holdings_get_more_tasks_and_a_huge_portfolio_is_cut(spark, setting
     rows = market.join_by_portfolio(held).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(rows.drop_columns("task"), market.join(held))
     assert rows.to_pandas().query("portfolio_id == 0").task.nunique() > 16
+
+
+@pytest.mark.parametrize("looked_up", [2, 32])
+def test_a_pair_needs_the_minimum_of_its_rarer_ticker_in_baskets_of_any_size(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(tiles, "TILE_SIZE", 8)
+    monkeypatch.setattr(co_holding, "TILE_SIZE", 8)
+    monkeypatch.setattr(co_holding, "LOOKED_UP_BASKETS", looked_up)
+    chance = random.Random(1)
+    baskets = [sorted(chance.sample(range(40), size)) for size in [12, 35, 20, 30, 25, *[3] * 30]]
+    holders = Counter(ticker for basket in baskets for ticker in basket)
+    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = [(a, b, n) for (a, b), n in together.items() if n >= max(2, min(holders[a], holders[b]) // 2)]
+    held = [(owner, ticker) for owner, basket in enumerate(baskets) for ticker in basket]
+    positions = spark.createDataFrame(held, "portfolio_id BIGINT, ticker BIGINT")
+    pairs = co_holding.co_held_tickers(positions, 2, needed=F.expr("holders DIV 2"))
+    assert rows_of(pairs, "ticker_a", "ticker_b", "together") == sorted(expected)
