@@ -102,6 +102,21 @@ class Market:
         rows = packed.select("*", F.inline(F.arrays_zip(leading, places)).alias(first, "_place"))
         return self._read_at_place(rows, [measure for measure, _ in others])
 
+    def join_by_week(self, lot_weeks: DataFrame) -> DataFrame:
+        """An inner join on the key and `week_start`, for rows that have been multiplied by weeks already.
+
+        A large market is joined on the key alone. Rows that an earlier join has left by key so stay where they are.
+        """
+        if self._is_packed:
+            histories, weeks = self._histories_for(lot_weeks), self._arrays["week_start"]
+            if histories.rows.where(F.array_size(F.array_distinct(weeks)) < F.array_size(weeks)).isEmpty():
+                place = F.array_position(weeks, F.col("week_start")).cast("int") - 1
+                found = histories.join(lot_weeks).withColumn("_place", place).where(F.col("_place") >= 0)
+                measures = [measure for measure in self._arrays if measure != "week_start"]
+                columns = dict.fromkeys([self.key, "week_start", *lot_weeks.columns, *measures])
+                return self._read_at_place(found, measures).select(*columns)
+        return self.join(lot_weeks, [self.key, "week_start"])
+
     def _histories_for(self, holdings: DataFrame) -> SplitLookup:
         """Each key's rows as one row of arrays. The first holdings to ask decide which of them are broadcast."""
         if self._histories is None:

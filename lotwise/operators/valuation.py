@@ -184,4 +184,4 @@ def asset_type_attribution(positions: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _join_measure(lot_weeks: DataFrame, bars: DataFrame, measure: str) -> DataFrame:
-    return Market(by_ticker(bars).select(*TICKER_WEEK, measure)).join(lot_weeks, TICKER_WEEK)
+    return Market(by_ticker(bars).select(*TICKER_WEEK, measure)).join_by_week(lot_weeks)

@@ -121,3 +121,15 @@ def test_a_pair_needs_the_minimum_of_its_rarer_ticker_in_baskets_of_any_size(spa
     positions = spark.createDataFrame(held, "portfolio_id BIGINT, ticker BIGINT")
     pairs = co_holding.co_held_tickers(positions, 2, needed=F.expr("holders DIV 2"))
     assert rows_of(pairs, "ticker_a", "ticker_b", "together") == sorted(expected)
+
+
+@pytest.mark.parametrize("name", ["join_dividends", "join_close"])
+def test_a_second_measure_is_joined_without_a_shuffle_by_week(checked_plan, name):
+    assert not re.search(r"hashpartitioning\(ticker\S+ week_start", checked_plan(name))
+
+
+def test_a_week_with_two_bars_is_joined_twice(spark, settings):
+    settings(LIMIT)
+    weeks = spark.range(400).selectExpr("id % 20 AS ticker", "date_from_unix_date(int(id DIV 40)) AS week_start", "id")
+    market, lot_weeks = Market(weeks), weeks.drop("id").distinct()
+    assert_same_rows(market.join_by_week(lot_weeks), market.join(lot_weeks, TICKER_WEEK))
