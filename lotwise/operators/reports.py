@@ -68,9 +68,15 @@ class PricedHoldings:
         return self.apply(lambda rows, split: rank_by_return(rows, REPORT_KEY, HOLDING, split))
 
 
-def priced_holdings(positions: DataFrame, bars: DataFrame) -> PricedHoldings:
-    """The holdings of every week with a bar: repeated lots are weighed together and listed once."""
-    return PricedHoldings.of(merge_lots(positions, "asset_type"), weekly_market(bars, "dividends"))
+def priced_holdings(positions: DataFrame, bars: DataFrame, by_portfolio: bool = True) -> PricedHoldings:
+    """The holdings of every week with a bar: repeated lots are weighed together and listed once.
+
+    Turn `by_portfolio` off if they are only listed, not ranked or summed. A large market then stays where it is.
+    """
+    holdings, market = merge_lots(positions, "asset_type"), weekly_market(bars, "dividends")
+    if by_portfolio or market.is_small:
+        return PricedHoldings.of(holdings, market)
+    return PricedHoldings(position_value(market.join(holdings)))
 
 
 def dividend_payers(rows: DataFrame) -> DataFrame:

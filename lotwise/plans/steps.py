@@ -174,7 +174,7 @@ def append_portfolio_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's holdings in each week, with repeated lots listed once."""
-    return _priced(spark, data_dir).apply(lambda rows, _: rows.select(*REPORT_KEY, *HOLDING, "close", "return_pct"))
+    return _listed(spark, data_dir, "close", "return_pct")
 
 
 def distinct_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,5 +248,10 @@ def _priced(spark: SparkSession, data_dir: str) -> reports.PricedHoldings:
     return reports.priced_holdings(*positions_and_bars(spark, data_dir))
 
 
+def _listed(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    priced = reports.priced_holdings(*positions_and_bars(spark, data_dir), by_portfolio=False)
+    return priced.apply(lambda rows, _: rows.select(*REPORT_KEY, *HOLDING, *measures))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.weekly_bars(DAILY_QUOTES.read(spark, data_dir))

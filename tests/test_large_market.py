@@ -135,3 +135,9 @@ def test_a_week_with_two_bars_is_joined_twice(spark, settings):
     weeks = spark.range(400).selectExpr("id % 20 AS ticker", "date_from_unix_date(int(id DIV 40)) AS week_start", "id")
     market, lot_weeks = Market(weeks), weeks.drop("id").distinct()
     assert_same_rows(market.join_by_week(lot_weeks), market.join(lot_weeks, TICKER_WEEK))
+
+
+@pytest.mark.parametrize("name", ["distinct_holdings"])
+def test_holdings_that_are_only_listed_are_not_gathered_by_portfolio(checked_plan, name):
+    above, join, _ = checked_plan(name).partition("SortMergeJoin")
+    assert join and "Exchange" not in above
