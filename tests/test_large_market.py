@@ -94,6 +94,7 @@ def test_risk_parity_sorts_holdings_before_their_series_are_broadcast_to_them(ch
         "rank_by_return",
         "portfolio_drawdowns",
         "top_losers",
+        "top_gainers",
     ],
 )
 def test_popular_histories_reach_the_holdings_after_their_last_shuffle(checked_plan, name):
