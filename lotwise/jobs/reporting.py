@@ -43,12 +43,16 @@ from lotwise.operators.rendering import CONTENT_TYPE, SUBJECT, render_report
 from lotwise.operators.reports import PricedHoldings, report_lines
 from lotwise.operators.skew import spread_over_cores
 from lotwise.operators.valuation import portfolio_values, weekly_market
+from lotwise.session import partitions_for
 from lotwise.sinks.keyed_table import KeyedTable
 from lotwise.sinks.weekly_table import WeeklyTable
 from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, RECIPIENTS, SHEET_ROWS, InputTable
 from lotwise.sources.workbooks import scan_workbooks
 from lotwise.workspace import materialize
 
+# A holding is a few bytes in a shuffle, but some two kilobytes in the task that ranks, renders and writes it.
+HOLDINGS_PER_TASK = 100_000
+
 
 def run_weekly_report(
     spark: SparkSession,
@@ -65,9 +69,12 @@ def run_weekly_report(
     built for the held symbols alone, which pays when they are a small part of the market.
     """
     outputs = Outputs(spark, output_dir)
-    holdings = merge_lots(_read(POSITIONS, data_dir, outputs.holdings, merged), "asset_type")
-    quotes = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged)
-    reports = _window_reports(_addressed(holdings, RECIPIENTS.read(spark, data_dir)), quotes, run_date, held_only)
+    positions = _read(POSITIONS, data_dir, outputs.holdings, merged)
+    quotes, recipients = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged), RECIPIENTS.read(spark, data_dir)
+    tasks = _rendering_tasks(positions)
+    # Reports are rendered in the partitions of the recipients' join, which adaptive execution must not merge.
+    holdings = merge_lots(positions, "asset_type").repartition(tasks, "portfolio_id")
+    reports = _window_reports(_addressed(holdings, recipients), quotes, run_date, tasks, held_only)
     return write_outbox(as_messages(reports, sender), outputs.of_run(run_date).outbox, weeks_in_window(run_date))
 
 
@@ -90,7 +97,9 @@ def run_workbook_report(
     outputs.unreadable_uploads.upsert(scanned.unreadable, replacing=scanned.readable)
     holdings = merge_lots(workbook_lots(scanned.cells, latest_uploads(scanned.readable)), "asset_type", "upload_id")
     addressed = materialize(_addressed(holdings, recipients))
-    messages = as_messages(_window_reports(addressed, quotes, run_date, held_only=True, carry=["upload_id"]), sender)
+    tasks = _rendering_tasks(addressed)
+    reports = _window_reports(addressed, quotes, run_date, tasks, held_only=True, carry=["upload_id"])
+    messages = as_messages(reports, sender)
     return write_outbox(messages, outputs.of_run(run_date).workbook_outbox, weeks_in_window(run_date))
 
 
@@ -108,7 +117,7 @@ def run_catch_up(
     market = weekly_market(weekly_bars(quotes), "dividends")
     owed = market.in_weeks(_addressed(holdings, behind), F.date_add("last_sent_week", 1), last_day)
     heading = format_period("week_start", friday_of("week_start"))
-    reports = _rendered(PricedHoldings.of(owed, market, TICKER_WEEK), quotes, heading)
+    reports = _rendered(PricedHoldings.of(owed, market, TICKER_WEEK, _rendering_tasks(owed)), quotes, heading)
     outputs.outbox.upsert(as_messages(reports, sender))
     return outputs.outbox.read()
 
@@ -211,15 +220,20 @@ def _addressed(holdings: DataFrame, recipients: DataFrame) -> DataFrame:
     return holdings.join(recipients.where(is_filled("recipient")), "portfolio_id")
 
 
+def _rendering_tasks(holdings: DataFrame) -> int:
+    """Enough tasks that the reports of each fit its memory, however many holdings there are."""
+    return partitions_for(holdings.sparkSession, holdings.count(), HOLDINGS_PER_TASK)
+
+
 def _window_reports(
-    holdings: DataFrame, quotes: DataFrame, run_date: date, held_only: bool, carry: Sequence[str] = ()
+    holdings: DataFrame, quotes: DataFrame, run_date: date, tasks: int, held_only: bool, carry: Sequence[str] = ()
 ) -> DataFrame:
     """A window that touches two weeks gives a report for each, headed by the days that it really covers."""
     quotes = quotes_in_window(quotes, run_date)
     start, end = report_window(F.lit(run_date))
     heading = format_period(F.greatest("week_start", start), F.least(friday_of("week_start"), end))
     market = weekly_market(weekly_bars(quotes_of_held(quotes, holdings) if held_only else quotes), "dividends")
-    return _rendered(PricedHoldings.of(holdings, market), quotes, heading, carry)
+    return _rendered(PricedHoldings.of(holdings, market, tasks=tasks), quotes, heading, carry)
 
 
 def _rendered(priced: PricedHoldings, quotes: DataFrame, heading: Column, carry: Sequence[str] = ()) -> DataFrame:

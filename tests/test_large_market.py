@@ -146,3 +146,14 @@ def test_a_week_with_two_bars_is_joined_twice(spark, settings):
 def test_holdings_that_are_only_listed_are_not_gathered_by_portfolio(checked_plan, name):
     above, join, _ = checked_plan(name).partition("SortMergeJoin")
     assert join and "Exchange" not in above
+
+
+def reports_per_file(outbox):
+    return [count for _, count in outbox.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
+
+
+def test_more_holdings_are_rendered_by_more_tasks(spark, settings, monkeypatch, book):
+    settings(LIMIT | {BROADCAST_LIMIT: "100"})
+    monkeypatch.setattr(reporting, "HOLDINGS_PER_TASK", 100)
+    counts = reports_per_file(named_queries()["weekly_report_outbox"](spark, book))
+    assert sum(counts) > 190 and len(counts) == 20 and max(counts) <= 20
