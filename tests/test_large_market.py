@@ -157,3 +157,11 @@ def test_more_holdings_are_rendered_by_more_tasks(spark, settings, monkeypatch,
     monkeypatch.setattr(reporting, "HOLDINGS_PER_TASK", 100)
     counts = reports_per_file(named_queries()["weekly_report_outbox"](spark, book))
     assert sum(counts) > 190 and len(counts) == 20 and max(counts) <= 20
+
+
+def test_the_tasks_that_render_are_not_merged_by_the_size_of_their_input(spark, settings, book):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    query = named_queries()["write_outbox"]
+    outbox = query(spark, book)
+    assert_same_rows(outbox, run_sql(equivalent_sql(query), book))
+    assert len(reports_per_file(outbox)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
