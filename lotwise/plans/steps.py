@@ -179,7 +179,7 @@ def distinct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holding's weekly dividend per unit, with repeated lots listed once."""
-    return _priced(spark, data_dir).apply(lambda rows, _: rows.select(*REPORT_KEY, *HOLDING, "close", "dividends"))
+    return _listed(spark, data_dir, "close", "dividends")
 
 
 def rank_by_return(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_a_week_with_two_bars_is_joined_twice(spark, settings):
     assert_same_rows(market.join_by_week(lot_weeks), market.join(lot_weeks, TICKER_WEEK))
 
 
-@pytest.mark.parametrize("name", ["distinct_holdings"])
+@pytest.mark.parametrize("name", ["distinct_holdings", "distinct_dividends"])
 def test_holdings_that_are_only_listed_are_not_gathered_by_portfolio(checked_plan, name):
     above, join, _ = checked_plan(name).partition("SortMergeJoin")
     assert join and "Exchange" not in above
