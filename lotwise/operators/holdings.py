@@ -1,5 +1,7 @@
 """Lots and holdings. A lot is a row of the positions table; a holding is a portfolio's lots of one ticker."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,18 @@ def count_tickers(held: DataFrame) -> DataFrame:
     return held.groupBy("portfolio_id").agg(F.count("*").alias("size"))
 
 
-def merge_lots(positions: DataFrame, *by: str) -> DataFrame:
+def merge_lots(positions: DataFrame, *by: str, carry: Sequence[str] = ()) -> DataFrame:
     """One holding per portfolio, ticker and `by`, with its `lots` and the sum of their known quantities.
 
     Lots are combined before they are shuffled, which is what keeps a huge portfolio or a much repeated lot
-    from weighing on any later step. `quantity` is null if no lot has one.
+    from weighing on any later step. `quantity` is null if no lot has one. Columns in `carry` must be equal
+    for all lots of a holding, and are kept.
     """
+    carried = (F.first(column).alias(column) for column in carry)
     return (
         held_tickers(positions)
         .groupBy("portfolio_id", "ticker", *by)
-        .agg(F.sum(finite("quantity")).alias("quantity"), F.count("*").alias("lots"))
+        .agg(F.sum(finite("quantity")).alias("quantity"), F.count("*").alias("lots"), *carried)
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from lotwise.functions.dates import mondays_between
 from lotwise.functions.numbers import or_zero
 from lotwise.operators import skew
+from lotwise.operators.holdings import held_tickers, merge_lots
 from lotwise.operators.lookup import SplitLookup
 from lotwise.session import shuffle_partitions
 from lotwise.workspace import materialize
@@ -38,7 +39,7 @@ class Market:
         measures = or_zero(F.sum(_row_bytes(rows.schema))), F.count("*"), F.approx_count_distinct(key, rsd=0.15)
         size, self.row_count, self.keys = self.rows.agg(*measures).first()
         self.is_small = size <= _broadcast_limit(rows.sparkSession)
-        self._is_packed = not self.is_small and self.row_count >= MIN_ROWS_TO_PACK * self.keys
+        self.is_packed = not self.is_small and self.row_count >= MIN_ROWS_TO_PACK * self.keys
         self._arrays = {measure: f"{measure}_history" for measure in rows.columns if measure != key}
         self._histories: SplitLookup | None = None
 
@@ -80,19 +81,52 @@ class Market:
         together = ["portfolio_id", *(column for column in on if column != self.key)]
         if self.is_small:
             return self.join(holdings.repartition(tasks or shuffle_partitions(holdings.sparkSession), *together), on)
-        if list(on) != [self.key] or not self._is_packed:
+        if list(on) != [self.key] or not self.is_packed:
             joined = self.join(holdings, on)
             return joined.repartition(tasks, *together) if whole and tasks else joined
         if not whole and (huge := self.huge_portfolios(holdings, on)):
             together.append(F.when(F.col("portfolio_id").isin(huge), F.col(self.key)))
         return self.join_after(holdings, lambda rows, partitions: rows.repartition(tasks or partitions, *together))
 
+    def per_portfolio(self, positions: DataFrame, step: Callable[[DataFrame], DataFrame], *by: str) -> DataFrame:
+        """What `step`, which works per portfolio, makes of lots that are merged per ticker and `by` and then joined.
+
+        With a packed market it gets huge portfolios apart from the others, so only their rows are shuffled again.
+        """
+        if not self.is_packed:
+            return step(self.join_by_portfolio(merge_lots(positions, *by)))
+        ordinary, huge = self.join_lots(positions, *by)
+        return step(ordinary) if huge is None else step(ordinary).unionByName(step(huge))
+
+    def join_lots(self, positions: DataFrame, *by: str) -> tuple[DataFrame, DataFrame | None]:
+        """Lots merged per ticker and `by` and joined to a packed market, in the two parts that `split_lots` makes.
+
+        Those of an ordinary portfolio are merged in the task that gathers them, which saves them a shuffle.
+        Those of a huge one are merged first and spread over all tasks.
+        """
+        lots = held_tickers(positions).select("portfolio_id", "ticker", *by, "quantity")
+
+        def gather(rows: DataFrame, partitions: int) -> DataFrame:
+            history = [column for column in rows.columns if column not in lots.columns]
+            return merge_lots(rows.repartition(partitions, "portfolio_id"), *by, carry=history)
+
+        def spread(rows: DataFrame, partitions: int) -> DataFrame:
+            return rows.repartition(partitions, "ticker", *by)
+
+        ordinary, huge = self.split_lots(lots)
+        gathered = self.join_after(ordinary, gather)
+        return gathered, None if huge is None else self.join_after(merge_lots(huge, *by), spread)
+
+    def split_lots(self, lots: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The lots of ordinary portfolios, and those of any that would overload a task of `join_after`."""
+        return skew.split_hot_keys(lots, "portfolio_id", self._histories_for(lots).partitions)
+
     def join_after(self, holdings: DataFrame, move: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         """An inner join on the key that multiplies `holdings` only after `move` has shuffled them.
 
         `move` gets the holdings, whose columns it must keep, and the number of partitions that the result needs.
         """
-        if not self._is_packed:
+        if not self.is_packed:
             return self.join(move(holdings, shuffle_partitions(holdings.sparkSession)), [self.key])
         histories = self._histories_for(holdings)
         packed = histories.complete(move(histories.attach(holdings), histories.partitions))
@@ -107,7 +141,7 @@ class Market:
 
         A large market is joined on the key alone. Rows that an earlier join has left by key so stay where they are.
         """
-        if self._is_packed:
+        if self.is_packed:
             histories, weeks = self._histories_for(lot_weeks), self._arrays["week_start"]
             if histories.rows.where(F.array_size(F.array_distinct(weeks)) < F.array_size(weeks)).isEmpty():
                 place = F.array_position(weeks, F.col("week_start")).cast("int") - 1

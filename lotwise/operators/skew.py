@@ -29,11 +29,20 @@ def hot_keys(rows: DataFrame, key: str, sample_by: Sequence[str] = ()) -> list:
     If the columns in `sample_by` tell a key's rows apart, sizes are estimated from a sample by their hash. That filter
     passes through any grouping on these columns to the scan, so the steps that make `rows` shuffle only the sample.
     """
-    every = max(MIN_HOT_ROWS // SAMPLED_HOT_ROWS, 1) if sample_by else 1
+    every = _sample_every() if sample_by else 1
     sample = rows.where(F.xxhash64(key, *sample_by) % every == 0) if every > 1 else rows
-    counts = sample.groupBy(key).agg((F.count("*") * every).alias("count"))
-    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    return [row[key] for row in counts.where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).collect()]
+    return _hot_in_sample(sample, key, every, shuffle_partitions(rows.sparkSession))
+
+
+def split_hot_keys(rows: DataFrame, key: str, partitions: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the keys that would fill one of `partitions` alone, if there are any.
+
+    Sizes are estimated from a sample of single rows, so a key is found even if all its rows are equal.
+    """
+    every = _sample_every()
+    hot = _hot_in_sample(rows.select(key).sample(1 / every, seed=0), key, every, partitions)
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    return (rows.where(~is_hot), rows.where(is_hot)) if hot else (rows, None)
 
 
 def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -51,3 +60,13 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Shuffle a scan only if it has too few splits to keep half of the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def _sample_every() -> int:
+    return max(MIN_HOT_ROWS // SAMPLED_HOT_ROWS, 1)
+
+
+def _hot_in_sample(sample: DataFrame, key: str, every: int, partitions: int) -> list:
+    counts = sample.groupBy(key).agg((F.count("*") * every).alias("count"))
+    fair_share = counts.agg(F.sum("count")).scalar() / partitions
+    return [row[key] for row in counts.where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).collect()]

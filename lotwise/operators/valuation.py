@@ -171,8 +171,11 @@ def buy_and_hold_returns(positions: DataFrame, bars: DataFrame) -> DataFrame:
 
 def asset_type_attribution(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each asset type's share of a portfolio, its own return, and what it added to the portfolio's."""
-    valued = value_holdings(merge_lots(positions, "asset_type"), weekly_market(bars))
-    by_type = valued.groupBy(*REPORT_KEY, "asset_type").agg(*value_sums())
+    return weekly_market(bars).per_portfolio(positions, _attribute_to_types, "asset_type")
+
+
+def _attribute_to_types(holdings: DataFrame) -> DataFrame:
+    by_type = position_value(holdings).groupBy(*REPORT_KEY, "asset_type").agg(*value_sums())
     return by_type.withColumn("whole", F.sum("total_value").over(Window.partitionBy(REPORT_KEY))).select(
         *REPORT_KEY,
         "asset_type",

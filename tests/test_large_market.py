@@ -44,14 +44,36 @@ def book(tmp_path_factory):
     return write_tables(folder, positions=lots, daily_quotes=quotes, quote_feed=feed, recipients=recipients)
 
 
+@pytest.fixture(scope="module")
+def lopsided_book(tmp_path_factory):
+    """Made-up portfolios, of which the first has most lots, and 60 tickers, of which some lack a week."""
+    chance = random.Random(2)
+    symbols = [f"T{number}.SA" for number in range(60)] + ["^BVSP", "^DJI"]
+    quotes = [
+        quote(symbol, date, chance.uniform(9, 11), open=chance.choice([0, *range(8, 13)]), dividends=date.day % 2)
+        for number, symbol in enumerate(symbols)
+        for date in weekdays(30)
+        if (number + date.isocalendar().week) % 13
+    ]
+    lots = [
+        (owner, f"T{chance.randrange(62)}", chance.choice(["FII", "ETF"]), chance.choice([None, 3, 50, 700]))
+        for owner in [*[0] * 600, *range(1, 100), *range(1, 80), *range(1, 60)]
+    ]
+    feed = [
+        quote(symbol, day(7 - n % 7 * 7), 12, open=[None, 11][n % 2], message_id=n, received_at=moment(5))
+        for n, symbol in enumerate(symbols)
+    ]
+    return write_tables(tmp_path_factory.mktemp("lopsided"), positions=lots, daily_quotes=quotes, quote_feed=feed)
+
+
 @pytest.fixture
 def checked_plan(spark, settings, book, capsys):
     """A query's plan under `LIMIT`, once its rows equal those of its SQL, or else those without that limit."""
 
-    def check(name):
+    def check(name, book=book, limit=LIMIT[BROADCAST_LIMIT]):
         query = named_queries()[name]
         expected = run_sql(sql, book) if (sql := equivalent_sql(query)) else query(spark, book).toArrow()
-        settings(LIMIT)
+        settings(LIMIT | {BROADCAST_LIMIT: limit})
         result = query(spark, book)
         capsys.readouterr()
         result.explain()
@@ -165,3 +187,20 @@ def test_the_tasks_that_render_are_not_merged_by_the_size_of_their_input(spark,
     outbox = query(spark, book)
     assert_same_rows(outbox, run_sql(equivalent_sql(query), book))
     assert len(reports_per_file(outbox)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+GATHERED_ONCE = [
+    "asset_type_attribution",
+]
+
+
+@pytest.mark.parametrize("name", GATHERED_ONCE)
+def test_lots_are_shuffled_by_portfolio_only_once(checked_plan, name):
+    assert checked_plan(name).count("hashpartitioning(portfolio_id") == 1
+
+
+@pytest.mark.parametrize("name", GATHERED_ONCE)
+def test_a_huge_portfolio_does_not_make_the_weeks_of_the_others_move(checked_plan, lopsided_book, monkeypatch, name):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    above_the_ordinary = checked_plan(name, lopsided_book).partition(UNPACKING)[0]
+    assert "Union" in above_the_ordinary and "Exchange" not in above_the_ordinary
