@@ -108,23 +108,17 @@ def portfolio_values(positions: DataFrame, bars: DataFrame) -> DataFrame:
 def position_weights(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """Every lot's value, share of its portfolio and contribution to the return, in every week.
 
-    A portfolio's weekly totals reach its lots as one map, before the lots multiply by weeks. No task has to
-    hold all lots of a portfolio, as a window would, and neither the maps nor the multiplied rows are shuffled.
+    A packed market is dear to join, so the lots of ordinary portfolios then meet it only once.
     """
-    market = weekly_market(bars)
-    totals = (
-        sum_returns(value_holdings(merge_lots(positions), market), REPORT_KEY)
-        .groupBy("portfolio_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week_start", "total_value"))).alias("totals"))
-    )
-
-    def with_totals(lots: DataFrame, partitions: int) -> DataFrame:
-        return join_around_hot_keys(lots, totals, "portfolio_id", partitions)
-
-    valued = position_value(market.join_after(clean_lots(positions), with_totals))
-    weighted = valued.withColumn("total_value", F.try_element_at("totals", "week_start")).withColumn(
-        "weight", ratio("market_value", "total_value")
-    )
+    market, lots = weekly_market(bars), clean_lots(positions).where(F.col("portfolio_id").isNotNull())
+    if market.is_packed:
+        ordinary, huge = market.split_lots(lots)
+        valued = _with_totals_in_place(ordinary, market)
+        if huge is not None:
+            valued = valued.unionByName(_with_joined_totals(huge, market))
+    else:
+        valued = _with_joined_totals(lots, market)
+    weighted = valued.withColumn("weight", ratio("market_value", "total_value"))
     return weighted_contribution(weighted).select(*LOT_COLUMNS, "market_value", "weight", "contribution_pct")
 
 
@@ -186,5 +180,41 @@ def _attribute_to_types(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _with_joined_totals(lots: DataFrame, market: Market) -> DataFrame:
+    """Every lot in every week, with its `market_value` and its portfolio's `total_value`.
+
+    A portfolio's weekly totals reach its lots as one map, before the lots multiply by weeks. No task has to
+    hold all lots of a portfolio, as a window would, and neither the maps nor the multiplied rows are shuffled.
+    """
+    totals = (
+        sum_returns(value_holdings(merge_lots(lots), market), REPORT_KEY)
+        .groupBy("portfolio_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week_start", "total_value"))).alias("totals"))
+    )
+
+    def with_totals(rows: DataFrame, partitions: int) -> DataFrame:
+        return join_around_hot_keys(rows, totals, "portfolio_id", partitions)
+
+    valued = position_value(market.join_after(lots, with_totals))
+    return valued.withColumn("total_value", F.try_element_at("totals", "week_start")).drop("totals")
+
+
+def _with_totals_in_place(lots: DataFrame, market: Market) -> DataFrame:
+    """The rows of `_with_joined_totals` from a single join, for portfolios that fit one task.
+
+    One lot of each holding brings the quantity of all to the total, so lots that cancel out add exactly nothing.
+    """
+    holding = Window.partitionBy("portfolio_id", "ticker").orderBy("quantity")
+    whole = holding.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = F.when(F.row_number().over(holding) == 1, F.sum("quantity").over(whole))
+
+    def gather(rows: DataFrame, partitions: int) -> DataFrame:
+        return rows.repartition(partitions, "portfolio_id").withColumn("_held", held)
+
+    total = F.sum(finite(F.col("_held") * F.col("close"))).over(Window.partitionBy(REPORT_KEY))
+    valued = position_value(market.join_after(lots, gather)).withColumn("total_value", total)
+    return valued.withColumn("total_value", or_zero(finite("total_value"))).drop("_held")
+
+
 def _join_measure(lot_weeks: DataFrame, bars: DataFrame, measure: str) -> DataFrame:
     return Market(by_ticker(bars).select(*TICKER_WEEK, measure)).join_by_week(lot_weeks)

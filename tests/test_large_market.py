@@ -191,6 +191,7 @@ def test_the_tasks_that_render_are_not_merged_by_the_size_of_their_input(spark,
 
 GATHERED_ONCE = [
     "asset_type_attribution",
+    "position_weight",
 ]
 
 
@@ -204,3 +205,11 @@ def test_a_huge_portfolio_does_not_make_the_weeks_of_the_others_move(checked_pla
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
     above_the_ordinary = checked_plan(name, lopsided_book).partition(UNPACKING)[0]
     assert "Union" in above_the_ordinary and "Exchange" not in above_the_ordinary
+
+
+def test_lots_that_cancel_out_have_no_weight_in_a_large_market(spark, settings, tmp_path):
+    quotes = [quote("A.SA", date, 10 + date.day / 7) for date in weekdays(30)]
+    lots = [(1, "A", "FII", 1000), (1, "A", "ETF", -301), (1, "A", "FII", -699), *[(2, "A", "FII", 5)] * 2]
+    settings({BROADCAST_LIMIT: "1"})
+    weights = named_queries()["position_weight"](spark, write_tables(tmp_path, positions=lots, daily_quotes=quotes))
+    assert rows_of(weights, "portfolio_id", "weight") == [(1, None)] * 18 + [(2, 0.5)] * 12
