@@ -21,15 +21,24 @@ class SplitLookup:
 
     Call `attach` before the holdings are shuffled and `complete` after it; together they are an inner join. Only
     holdings of the rarer keys then carry a wide row through the shuffle, which should have `partitions` parts.
+    Their number follows `joined_bytes`, for rows that grow when a holding uses them.
     """
 
-    def __init__(self, rows: DataFrame, key: str, row_bytes: Column, holdings: DataFrame, limit: int):
-        holders = or_zero("_holders")
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        row_bytes: Column,
+        holdings: DataFrame,
+        limit: int,
+        joined_bytes: Column | None = None,
+    ):
+        holders, joined_bytes = or_zero("_holders"), row_bytes if joined_bytes is None else joined_bytes
         # Keys that are held equally often are told apart by their hash, so that the limit can be used up.
         tie_break = SAMPLE_EVERY * (F.pmod(F.xxhash64(key), F.lit(1024)) + 1) / 1024
         step = F.floor(STEPS_PER_DOUBLING * F.log2(holders + tie_break))
         ranked = materialize(rows.join(_estimate_holders(holdings, key), key, "left").withColumn("_step", step))
-        steps = ranked.groupBy("_step").agg(F.sum(row_bytes), F.sum(holders.cast("double") * row_bytes)).collect()
+        steps = ranked.groupBy("_step").agg(F.sum(row_bytes), F.sum(holders.cast("double") * joined_bytes)).collect()
 
         room, fitting = limit, []
         for number, size, _ in sorted(steps, reverse=True):

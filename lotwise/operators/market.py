@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, ByteType, DateType, IntegerType, StringType, StructField, StructType
 
 from lotwise.functions.dates import mondays_between
 from lotwise.functions.numbers import or_zero
@@ -24,6 +24,10 @@ MIN_ROWS_TO_PACK = 4
 
 WORD_BYTES = 8
 HASH_ENTRY_BYTES = 64
+ARRAY_HEADER_BYTES = 16
+
+# In a row every value takes a word. In an array these take less.
+NARROW_BYTES = {ByteType: 1, DateType: 4, IntegerType: 4}
 
 
 class Market:
@@ -152,23 +156,31 @@ class Market:
         return self.join(lot_weeks, [self.key, "week_start"])
 
     def _histories_for(self, holdings: DataFrame) -> SplitLookup:
-        """Each key's rows as one row of arrays. The first holdings to ask decide which of them are broadcast."""
+        """Each key's rows as one row of arrays. The first holdings to ask decide which of them are broadcast.
+
+        The entries are sorted, so that the dates of different keys are alike and compress in a shuffle.
+        """
         if self._histories is None:
             measures = self.rows.drop(self.key).schema
             histories = self.rows.groupBy(self.key).agg(
-                F.collect_list(F.struct(*measures.names)).alias("history"),
-                F.sum(_row_bytes(measures) - HASH_ENTRY_BYTES).alias("_bytes"),
+                F.sort_array(F.collect_list(F.struct(*measures.names))).alias("history"),
+                F.struct(*(F.sum(_entry_bytes(field)).alias(field.name) for field in measures)).alias("bytes"),
+                F.sum(_row_bytes(measures) - HASH_ENTRY_BYTES).alias("_unpacked"),
             )
-            arrays = (F.col("history")[measure].alias(array) for measure, array in self._arrays.items())
-            size = _row_bytes(self.rows.select(self.key).schema) + WORD_BYTES * len(measures) + F.col("_bytes")
-            packed, limit = histories.select(self.key, *arrays, "_bytes"), _broadcast_limit(holdings.sparkSession)
-            self._histories = SplitLookup(packed, self.key, size, holdings, limit)
+            arrays = {measure: F.col("history")[measure] for measure in measures.names}
+            size = _row_bytes(self.rows.select(self.key).schema)
+            for measure in arrays:
+                size += WORD_BYTES + ARRAY_HEADER_BYTES + F.col("bytes")[measure]
+            named = (array.alias(self._arrays[measure]) for measure, array in arrays.items())
+            packed = histories.select(self.key, *named, size.alias("_bytes"), "_unpacked")
+            limit = _broadcast_limit(holdings.sparkSession)
+            self._histories = SplitLookup(packed, self.key, F.col("_bytes"), holdings, limit, F.col("_unpacked"))
         return self._histories
 
     def _read_at_place(self, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         """Replace a history by the `measures` of its entry number `_place`."""
         values = (F.get(self._arrays[measure], "_place").alias(measure) for measure in measures)
-        return rows.select("*", *values).drop("_place", "_bytes", *self._arrays.values())
+        return rows.select("*", *values).drop("_place", "_bytes", "_unpacked", *self._arrays.values())
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -186,3 +198,9 @@ def _row_bytes(schema: StructType) -> Column:
         elif isinstance(field.dataType, ArrayType):
             size += WORD_BYTES * or_zero(F.array_size(field.name))
     return size
+
+
+def _entry_bytes(field: StructField) -> Column:
+    """What one value takes in a packed history."""
+    narrow = NARROW_BYTES.get(type(field.dataType))
+    return F.lit(narrow) if narrow else _row_bytes(StructType([field])) - HASH_ENTRY_BYTES

@@ -192,6 +192,7 @@ def test_the_tasks_that_render_are_not_merged_by_the_size_of_their_input(spark,
 GATHERED_ONCE = [
     "asset_type_attribution",
     "position_weight",
+    "weighted_contribution",
 ]
 
 
@@ -213,3 +214,17 @@ def test_lots_that_cancel_out_have_no_weight_in_a_large_market(spark, settings,
     settings({BROADCAST_LIMIT: "1"})
     weights = named_queries()["position_weight"](spark, write_tables(tmp_path, positions=lots, daily_quotes=quotes))
     assert rows_of(weights, "portfolio_id", "weight") == [(1, None)] * 18 + [(2, 0.5)] * 12
+
+
+@pytest.mark.parametrize(("limit", "carried"), [(1, 100), (80_000, 0)])
+def test_histories_are_sorted_and_their_dates_count_as_four_bytes(spark, settings, limit, carried):
+    def noting(rows, _):
+        moved.extend(row.day_history for row in rows.collect() if row.asDict().get("day_history"))
+        return rows
+
+    settings({BROADCAST_LIMIT: limit})
+    moved, days = [], "date_from_unix_date(int(id * 7919 % 5000)) AS day"
+    market = Market(spark.range(5000).selectExpr("id % 100 AS ticker", days, "double(id) AS close"))
+    held = spark.range(100).toDF("ticker")
+    assert_same_rows(market.join_after(held, noting), market.join(held))
+    assert len(moved) == carried and all(dates == sorted(dates) for dates in moved)
