@@ -36,10 +36,11 @@ class Market:
     Up to `spark.lotwise.marketBroadcastBytes` it is broadcast. Beyond that, or if the session has turned
     broadcasts off, `join` shuffles both sides and adaptive execution splits the partitions of popular tickers.
     The other joins pack each ticker's history into one row, and broadcast the most held ones up to the same limit.
+    Spark broadcasts no measure that the result does not depend on; name these as `unread`, and more histories fit.
     """
 
-    def __init__(self, rows: DataFrame, key: str = "ticker"):
-        self.rows, self.key = materialize(rows), key
+    def __init__(self, rows: DataFrame, key: str = "ticker", unread: Sequence[str] = ()):
+        self.rows, self.key, self._unread = materialize(rows), key, unread
         measures = or_zero(F.sum(_row_bytes(rows.schema))), F.count("*"), F.approx_count_distinct(key, rsd=0.15)
         size, self.row_count, self.keys = self.rows.agg(*measures).first()
         self.is_small = size <= _broadcast_limit(rows.sparkSession)
@@ -170,7 +171,8 @@ class Market:
             arrays = {measure: F.col("history")[measure] for measure in measures.names}
             size = _row_bytes(self.rows.select(self.key).schema)
             for measure in arrays:
-                size += WORD_BYTES + ARRAY_HEADER_BYTES + F.col("bytes")[measure]
+                if measure not in self._unread:
+                    size += WORD_BYTES + ARRAY_HEADER_BYTES + F.col("bytes")[measure]
             named = (array.alias(self._arrays[measure]) for measure, array in arrays.items())
             packed = histories.select(self.key, *named, size.alias("_bytes"), "_unpacked")
             limit = _broadcast_limit(holdings.sparkSession)

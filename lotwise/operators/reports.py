@@ -68,12 +68,19 @@ class PricedHoldings:
         return self.apply(lambda rows, split: rank_by_return(rows, REPORT_KEY, HOLDING, split))
 
 
-def priced_holdings(positions: DataFrame, bars: DataFrame, by_portfolio: bool = True) -> PricedHoldings:
+def priced_holdings(
+    positions: DataFrame, bars: DataFrame, by_portfolio: bool = True, unread: Sequence[str] = ()
+) -> PricedHoldings:
     """The holdings of every week with a bar: repeated lots are weighed together and listed once.
 
     Turn `by_portfolio` off if they are only listed, not ranked or summed. A large market then stays where it is.
+    `unread` names the measures that the caller will not use, as for `Market`. It chooses the plan, never the rows.
     """
-    holdings, market = merge_lots(positions, "asset_type"), weekly_market(bars, "dividends")
+    market = weekly_market(bars, "dividends", unread=unread)
+    if by_portfolio and market.is_packed:
+        ordinary, huge = market.join_lots(positions, "asset_type")
+        return PricedHoldings(position_value(ordinary), None if huge is None else position_value(huge))
+    holdings = merge_lots(positions, "asset_type")
     if by_portfolio or market.is_small:
         return PricedHoldings.of(holdings, market)
     return PricedHoldings(position_value(market.join(holdings)))

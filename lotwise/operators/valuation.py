@@ -5,7 +5,7 @@ earned whenever its holdings move differently; `buy_and_hold_returns` shows by h
 undated snapshot and apply to every week.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ REPORT_KEY = ["portfolio_id", "week_start"]
 LOT_COLUMNS = [*REPORT_KEY, "ticker", "asset_type", "quantity"]
 
 
-def weekly_market(bars: DataFrame, *measures: str) -> Market:
+def weekly_market(bars: DataFrame, *measures: str, unread: Sequence[str] = ()) -> Market:
     """The bars' return and close, and any further `measures`, ready to be joined to holdings."""
-    return Market(by_ticker(bars).select("ticker", "week_start", "return_pct", "close", *measures))
+    return Market(by_ticker(bars).select("ticker", "week_start", "return_pct", "close", *measures), unread=unread)
 
 
 def join_returns(positions: DataFrame, bars: DataFrame) -> DataFrame:

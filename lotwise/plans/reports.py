@@ -84,7 +84,8 @@ def movers_backtest(
 
 def holdings_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every holding of each portfolio and week with its price and return, best first."""
-    return reports.holdings_report(reports.priced_holdings(*positions_and_bars(spark, data_dir, start, end)))
+    positions, bars = positions_and_bars(spark, data_dir, start, end)
+    return reports.holdings_report(reports.priced_holdings(positions, bars, unread=["dividends"]))
 
 
 def dividends_report(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:

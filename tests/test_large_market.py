@@ -194,6 +194,7 @@ GATHERED_ONCE = [
     "position_weight",
     "weighted_contribution",
     "index_beating_streaks",
+    "holdings_report",
 ]
 
 
@@ -229,3 +230,18 @@ def test_histories_are_sorted_and_their_dates_count_as_four_bytes(spark, setting
     held = spark.range(100).toDF("ticker")
     assert_same_rows(market.join_after(held, noting), market.join(held))
     assert len(moved) == carried and all(dates == sorted(dates) for dates in moved)
+
+
+# A limit that all histories of `book` fit only in their leanest form, and the measures that this form has.
+FITTING_LIMITS = {
+    "holdings_report": (17_000, {"return_pct", "close"}),
+}
+
+
+@pytest.mark.parametrize("name", FITTING_LIMITS)
+def test_only_what_a_query_needs_of_a_history_counts_against_the_limit(checked_plan, name):
+    limit, measures = FITTING_LIMITS[name]
+    plan = checked_plan(name, limit=limit)
+    assert UNPACKING in plan and "SortMergeJoin" not in plan
+    above_the_scans = re.sub("Scan ExistingRDD.*", "", plan)
+    assert set(re.findall(r"(\w+)_history#", above_the_scans)) == {"week_start", *measures}
