@@ -10,7 +10,6 @@ from lotwise.functions.dates import is_weekday, week_of
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_change, ratio
 from lotwise.operators.bars import BAR_KEY, BAR_MEASURES, by_ticker, null_non_finite, weekly_bars
 from lotwise.operators.calendar import distinct_weeks
-from lotwise.operators.holdings import merge_lots
 from lotwise.operators.market import Market
 from lotwise.operators.prices import by_date, has_usable
 from lotwise.operators.skew import join_lookup
@@ -25,6 +24,9 @@ VERSION = ["received_at", "message_id"]
 # Half of the last decimal that a report shows.
 NOTICEABLE_PCT = 0.005
 
+# The versions of the quotes that a bar belongs to: as stored, with the messages merged, or both.
+OLD, NEW, BOTH = range(3)
+
 
 def has_quote_key() -> Column:
     """Whether a message says which quote it is about."""
@@ -101,7 +103,7 @@ def bar_changes(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
 def restated_portfolio_returns(positions: DataFrame, quotes: DataFrame, messages: DataFrame) -> DataFrame:
     """The portfolio returns that change noticeably once the messages are merged, before and after.
 
-    Both versions of a bar travel in one row, so holdings are joined once, and only to weeks with a message.
+    Holdings are joined once, and only to weeks with a message. A bar that does not change serves both versions.
     """
     winners = materialize(winning_messages(messages))
     touched = touched_bars(winners)
@@ -114,14 +116,13 @@ def restated_portfolio_returns(positions: DataFrame, quotes: DataFrame, messages
         .join(corrected_bars(quotes, winners).select(*BAR_KEY, measures.alias("new")), BAR_KEY, "full")
         .withColumn("new", F.coalesce("new", F.when(F.col("is_touched").isNull(), F.col("old"))))
     )
-    flat = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in ("return_pct", "close"))
-    market = Market(by_ticker(versions).selectExpr("ticker", "week_start", *flat))
-    return (
-        market.join_by_portfolio(merge_lots(positions))
-        .groupBy(REPORT_KEY)
-        .agg(_version_return("old").alias("old_pct"), _version_return("new").alias("new_pct"))
-        .where(F.abs(F.col("new_pct") - F.col("old_pct")) > NOTICEABLE_PCT)
-    )
+    differs = ~F.col("old").eqNullSafe(F.col("new"))
+    sides = F.stack(F.lit(2), "old", F.when(differs, OLD).otherwise(BOTH), F.when(differs, F.col("new")), F.lit(NEW))
+    bars = versions.select(*BAR_KEY, sides.alias("bar", "version")).where(F.col("bar").isNotNull())
+    market = Market(by_ticker(bars).select("ticker", "week_start", F.col("version").cast("byte"), "bar.*"))
+    both = _version_return(OLD).alias("old_pct"), _version_return(NEW).alias("new_pct")
+    returns = market.per_portfolio(positions, lambda holdings: holdings.groupBy(REPORT_KEY).agg(*both))
+    return returns.where(F.abs(F.col("new_pct") - F.col("old_pct")) > NOTICEABLE_PCT)
 
 
 def latest_closes(winners: DataFrame) -> DataFrame:
@@ -141,8 +142,9 @@ def latest_closes(winners: DataFrame) -> DataFrame:
     )
 
 
-def _version_return(side: str) -> Column:
+def _version_return(version: int) -> Column:
     """The portfolio return from one version of the bars; null if no holding has a bar in it."""
-    value = finite(F.col("quantity") * F.col(f"{side}_close"))
-    gain = finite(F.col(f"{side}_return_pct") * value)
-    return F.when(F.count(f"{side}_close") > 0, or_zero(ratio(F.sum(gain), F.sum(value))))
+    close = F.when(F.col("version").isin(version, BOTH), F.col("close"))
+    value = finite(F.col("quantity") * close)
+    gain = finite(F.col("return_pct") * value)
+    return F.when(F.count(close) > 0, or_zero(ratio(F.sum(gain), F.sum(value))))

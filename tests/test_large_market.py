@@ -195,6 +195,7 @@ GATHERED_ONCE = [
     "weighted_contribution",
     "index_beating_streaks",
     "holdings_report",
+    "restated_portfolio_returns",
 ]
 
 
@@ -235,6 +236,7 @@ def test_histories_are_sorted_and_their_dates_count_as_four_bytes(spark, setting
 # A limit that all histories of `book` fit only in their leanest form, and the measures that this form has.
 FITTING_LIMITS = {
     "holdings_report": (17_000, {"return_pct", "close"}),
+    "restated_portfolio_returns": (18_000, {"version", "return_pct", "close"}),
 }
 
 
