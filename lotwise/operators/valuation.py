@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import TOLERANCE, finite, or_zero, percent_of, ratio
-from lotwise.operators.bars import by_ticker, drop_incomplete_bars
+from lotwise.operators.bars import by_ticker, drop_incomplete_bars, weekly_return
 from lotwise.operators.holdings import clean_lots, held_tickers, merge_lots
 from lotwise.operators.market import TICKER_WEEK, Market
 from lotwise.operators.skew import join_around_hot_keys, join_lookup
@@ -155,15 +155,23 @@ def panel_portfolio_returns(positions: DataFrame, panel_bars: DataFrame) -> Data
 
 
 def buy_and_hold_returns(positions: DataFrame, bars: DataFrame) -> DataFrame:
-    """The reported return beside the gain on the value at the week's open, without and with dividends."""
+    """The reported return beside the gain on the value at the week's open, without and with dividends.
+
+    A bar's return follows from its two prices, so it is worked out after the join and no history carries it.
+    """
     quantity, move = F.col("quantity"), F.col("close") - F.col("open")
-    sums = sum_returns(
-        value_holdings(merge_lots(positions), weekly_market(bars, "open", "dividends")),
-        REPORT_KEY,
-        F.sum(finite(quantity * F.col("open"))).alias("invested"),
-        F.sum(finite(quantity * move)).alias("earned"),
-        F.sum(finite(quantity * (move + F.col("dividends")))).alias("earned_with_dividends"),
-    )
+
+    def sum_gains(holdings: DataFrame) -> DataFrame:
+        return sum_returns(
+            position_value(weekly_return(holdings)),
+            REPORT_KEY,
+            F.sum(finite(quantity * F.col("open"))).alias("invested"),
+            F.sum(finite(quantity * move)).alias("earned"),
+            F.sum(finite(quantity * (move + F.col("dividends")))).alias("earned_with_dividends"),
+        )
+
+    market = Market(by_ticker(bars).select(*TICKER_WEEK, "open", "close", "dividends"))
+    sums = market.per_portfolio(positions, sum_gains)
     results = {
         "reported_pct": F.col("return_pct"),
         "held_pct": percent_of("earned", "invested"),

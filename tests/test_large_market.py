@@ -196,6 +196,7 @@ GATHERED_ONCE = [
     "index_beating_streaks",
     "holdings_report",
     "restated_portfolio_returns",
+    "buy_and_hold_returns",
 ]
 
 
@@ -237,6 +238,7 @@ def test_histories_are_sorted_and_their_dates_count_as_four_bytes(spark, setting
 FITTING_LIMITS = {
     "holdings_report": (17_000, {"return_pct", "close"}),
     "restated_portfolio_returns": (18_000, {"version", "return_pct", "close"}),
+    "buy_and_hold_returns": (20_000, {"open", "close", "dividends"}),
 }
 
 
