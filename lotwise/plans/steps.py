@@ -25,6 +25,7 @@ from lotwise.sources.tables import DAILY_QUOTES, POSITIONS, PRICE_PANELS, REPORT
 from lotwise.workspace import materialize, scratch_folder
 
 RANKED = [*REPORT_KEY, *HOLDING, "return_pct", "rank"]
+NOT_RANKED = ("close", "dividends")
 
 
 def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def distinct_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's holdings in each week, numbered from the best return."""
-    return _priced(spark, data_dir).ranked().select(RANKED)
+    return _priced(spark, data_dir, NOT_RANKED).ranked().select(RANKED)
 
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +245,8 @@ def write_outbox(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return outbox.select(*REPORT_KEY, "sender", "recipient", "subject", "content_type")
 
 
-def _priced(spark: SparkSession, data_dir: str) -> reports.PricedHoldings:
-    return reports.priced_holdings(*positions_and_bars(spark, data_dir))
+def _priced(spark: SparkSession, data_dir: str, unread: tuple[str, ...] = ()) -> reports.PricedHoldings:
+    return reports.priced_holdings(*positions_and_bars(spark, data_dir), unread=unread)
 
 
 def _listed(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

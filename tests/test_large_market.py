@@ -239,6 +239,7 @@ FITTING_LIMITS = {
     "holdings_report": (17_000, {"return_pct", "close"}),
     "restated_portfolio_returns": (18_000, {"version", "return_pct", "close"}),
     "buy_and_hold_returns": (20_000, {"open", "close", "dividends"}),
+    "rank_by_return": (12_000, {"return_pct"}),
 }
 
 
