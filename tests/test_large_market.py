@@ -197,6 +197,7 @@ GATHERED_ONCE = [
     "holdings_report",
     "restated_portfolio_returns",
     "buy_and_hold_returns",
+    "portfolio_drawdowns",
 ]
 
 
@@ -250,3 +251,16 @@ def test_only_what_a_query_needs_of_a_history_counts_against_the_limit(checked_p
     assert UNPACKING in plan and "SortMergeJoin" not in plan
     above_the_scans = re.sub("Scan ExistingRDD.*", "", plan)
     assert set(re.findall(r"(\w+)_history#", above_the_scans)) == {"week_start", *measures}
+
+
+@pytest.mark.parametrize("limit", [1, 20_000, 60_000])
+def test_only_histories_with_unusual_dates_need_room_for_them(spark, settings, capsys, limit):
+    settings(LIMIT | {BROADCAST_LIMIT: limit})
+    weeks = "date_from_unix_date(int(id DIV 100 * 7)) AS week_start"
+    bars = spark.range(3, 5002).selectExpr("id % 100 AS ticker", weeks, "double(id) AS close")
+    market, held = Market(bars), spark.range(101).toDF("ticker")
+    joined = market.join_after(held, lambda rows, _: rows)
+    joined.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == (limit < 60_000)
+    assert_same_rows(joined, bars)
+    assert_same_rows(market.join_by_week(spark.range(5200).selectExpr("id % 100 AS ticker", weeks)), bars)
