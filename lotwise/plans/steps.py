@@ -195,7 +195,8 @@ def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's three worst holdings of each week."""
-    return _priced(spark, data_dir).apply(lambda rows, _: ranking.top_losers(rows, REPORT_KEY, HOLDING)).select(RANKED)
+    priced = _priced(spark, data_dir, NOT_RANKED)
+    return priced.apply(lambda rows, _: ranking.top_losers(rows, REPORT_KEY, HOLDING)).select(RANKED)
 
 
 def round_display(spark: SparkSession, data_dir: str) -> DataFrame:

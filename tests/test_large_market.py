@@ -198,6 +198,7 @@ GATHERED_ONCE = [
     "restated_portfolio_returns",
     "buy_and_hold_returns",
     "portfolio_drawdowns",
+    "top_losers",
 ]
 
 
@@ -241,6 +242,7 @@ FITTING_LIMITS = {
     "restated_portfolio_returns": (18_000, {"version", "return_pct", "close"}),
     "buy_and_hold_returns": (20_000, {"open", "close", "dividends"}),
     "rank_by_return": (12_000, {"return_pct"}),
+    "top_losers": (12_000, {"return_pct"}),
 }
 
 
