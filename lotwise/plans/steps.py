@@ -190,7 +190,8 @@ def rank_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's three best holdings of each week."""
-    return _priced(spark, data_dir).apply(lambda rows, _: ranking.top_gainers(rows, REPORT_KEY, HOLDING)).select(RANKED)
+    priced = _priced(spark, data_dir, NOT_RANKED)
+    return priced.apply(lambda rows, _: ranking.top_gainers(rows, REPORT_KEY, HOLDING)).select(RANKED)
 
 
 def top_losers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +247,7 @@ def write_outbox(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return outbox.select(*REPORT_KEY, "sender", "recipient", "subject", "content_type")
 
 
-def _priced(spark: SparkSession, data_dir: str, unread: tuple[str, ...] = ()) -> reports.PricedHoldings:
+def _priced(spark: SparkSession, data_dir: str, unread: tuple[str, ...]) -> reports.PricedHoldings:
     return reports.priced_holdings(*positions_and_bars(spark, data_dir), unread=unread)
 
 

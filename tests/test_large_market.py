@@ -243,6 +243,7 @@ FITTING_LIMITS = {
     "buy_and_hold_returns": (20_000, {"open", "close", "dividends"}),
     "rank_by_return": (12_000, {"return_pct"}),
     "top_losers": (12_000, {"return_pct"}),
+    "top_gainers": (12_000, {"return_pct"}),
 }
 
 
