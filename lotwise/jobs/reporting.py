@@ -73,7 +73,7 @@ def run_weekly_report(
     quotes, recipients = _read(DAILY_QUOTES, data_dir, outputs.quote_history, merged), RECIPIENTS.read(spark, data_dir)
     tasks = _rendering_tasks(positions)
     # Reports are rendered in the partitions of the recipients' join, which adaptive execution must not merge.
-    holdings = merge_lots(positions, "asset_type").repartition(tasks, "portfolio_id")
+    holdings = merge_lots(positions, "asset_type", tasks=tasks)
     reports = _window_reports(_addressed(holdings, recipients), quotes, run_date, tasks, held_only)
     return write_outbox(as_messages(reports, sender), outputs.of_run(run_date).outbox, weeks_in_window(run_date))
 

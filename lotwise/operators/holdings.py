@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import finite, is_finite, is_positive
+from lotwise.operators.skew import split_hot_keys
 
 
 def held_tickers(positions: DataFrame) -> DataFrame:
@@ -33,19 +34,25 @@ def count_tickers(held: DataFrame) -> DataFrame:
     return held.groupBy("portfolio_id").agg(F.count("*").alias("size"))
 
 
-def merge_lots(positions: DataFrame, *by: str, carry: Sequence[str] = ()) -> DataFrame:
+def merge_lots(positions: DataFrame, *by: str, carry: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """One holding per portfolio, ticker and `by`, with its `lots` and the sum of their known quantities.
 
     Lots are combined before they are shuffled, which is what keeps a huge portfolio or a much repeated lot
     from weighing on any later step. `quantity` is null if no lot has one. Columns in `carry` must be equal
     for all lots of a holding, and are kept.
+
+    With `tasks`, the holdings lie by portfolio in that many partitions and are merged there, so the caller bounds
+    how many a task keeps in memory. Only the lots of huge portfolios are then combined before the shuffle.
     """
+    holding, lots, count = ["portfolio_id", "ticker", *by], held_tickers(positions), F.count("*")
+    if tasks:
+        ordinary, huge = split_hot_keys(lots, "portfolio_id", tasks)
+        counted = ordinary.select(*holding, "quantity", F.lit(1).alias("lots"), *carry)
+        if huge is not None:
+            counted = counted.union(merge_lots(huge, *by, carry=carry))
+        lots, count = counted.repartition(tasks, "portfolio_id"), F.sum("lots")
     carried = (F.first(column).alias(column) for column in carry)
-    return (
-        held_tickers(positions)
-        .groupBy("portfolio_id", "ticker", *by)
-        .agg(F.sum(finite("quantity")).alias("quantity"), F.count("*").alias("lots"), *carried)
-    )
+    return lots.groupBy(holding).agg(F.sum(finite("quantity")).alias("quantity"), count.alias("lots"), *carried)
 
 
 def sized_holdings(positions: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def lopsided_book(tmp_path_factory):
         quote(symbol, day(7 - n % 7 * 7), 12, open=[None, 11][n % 2], message_id=n, received_at=moment(5))
         for n, symbol in enumerate(symbols)
     ]
-    return write_tables(tmp_path_factory.mktemp("lopsided"), positions=lots, daily_quotes=quotes, quote_feed=feed)
+    recipients = [(owner, f"made-up-{owner}@example.com") for owner in range(100)]
+    folder = tmp_path_factory.mktemp("lopsided")
+    return write_tables(folder, positions=lots, daily_quotes=quotes, quote_feed=feed, recipients=recipients)
 
 
 @pytest.fixture
@@ -267,3 +269,21 @@ def test_only_histories_with_unusual_dates_need_room_for_them(spark, settings, c
     assert ("SortMergeJoin" in capsys.readouterr().out) == (limit < 60_000)
     assert_same_rows(joined, bars)
     assert_same_rows(market.join_by_week(spark.range(5200).selectExpr("id % 100 AS ticker", weeks)), bars)
+
+
+@pytest.mark.parametrize(("hot_rows", "merged_beforehand"), [(1000, 0), (200, 1)])
+def test_lots_are_merged_by_the_tasks_that_render_them(
+    spark, settings, monkeypatch, capsys, lopsided_book, hot_rows, merged_beforehand
+):
+    def explaining(messages, *where):
+        messages.explain()
+        return write_outbox(messages, *where)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    write_outbox, query = reporting.write_outbox, named_queries()["write_outbox"]
+    monkeypatch.setattr(reporting, "write_outbox", explaining)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", hot_rows)
+    outbox = query(spark, lopsided_book)
+    assert len(re.findall(r"hashpartitioning\(portfolio_id\S+ ticker", capsys.readouterr().out)) == merged_beforehand
+    assert_same_rows(outbox, run_sql(equivalent_sql(query), lopsided_book))
+    assert len(reports_per_file(outbox)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
