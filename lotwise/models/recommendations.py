@@ -28,6 +28,9 @@ MIN_AFFINITY = 0.08
 # A task adds up the votes of its holdings in memory.
 HOLDINGS_PER_TASK = 100_000
 
+# Affinities are added as whole numbers of these steps, so that the order of addition cannot break a tie.
+AFFINITY_STEPS = 2**40
+
 
 def hide_one_holding(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The quoted tickers of each portfolio; in those with five or more, one `is_hidden` to test the model."""
@@ -71,11 +74,12 @@ def recommend(held: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
 
     key = ["portfolio_id", "candidate"]
     votes = related.select(*key, "popularity", "affinity", (F.col("candidate") == F.col("ticker")).alias("is_held"))
+    affinity = F.sum(F.rint(F.col("affinity") * AFFINITY_STEPS).cast("long")) / AFFINITY_STEPS
     best_first = Window.partitionBy("portfolio_id").orderBy(F.desc("score"), "candidate")
     return (
         votes.union(popular.select(*key, "popularity", F.lit(0.0), F.lit(False)))
         .groupBy(key)
-        .agg((F.max("popularity") + F.sum("affinity")).alias("score"), F.bool_or("is_held").alias("is_held"))
+        .agg((F.max("popularity") + affinity).alias("score"), F.bool_or("is_held").alias("is_held"))
         .where("NOT is_held")
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= n)
